@@ -1,5 +1,7 @@
 """The selections of the input tables that several jobs share, so that they all work on the same rows."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,12 @@ from ratecraft.operators.trees import TreeEnsemble
 from ratecraft.sources.tables import read_table
 
 AREA_BANDS = ("A", "B", "C", "D", "E", "F")
+MODEL_YEAR = ("model_name", "accident_year")
 RATING_FEATURES = ("area_band", "ncd_years", "conviction_points", "vehicle_group", "driver_age", "annual_mileage")
 
+# The last days of the two periods that drift checks compare, unless they are given others.
+REFERENCE_END, CURRENT_END = date(2023, 11, 30), date(2024, 12, 31)
+
 
 def exposed_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policies that were on risk for some time."""
@@ -38,6 +44,12 @@ def latest_year(policies: DataFrame) -> int | None:
     return policies.agg(F.max("accident_year")).first()[0]
 
 
+def in_periods(policies: DataFrame, reference_end: date, current_end: date) -> DataFrame:
+    """The policies that started by ``current_end``, with ``is_current`` for those after ``reference_end``."""
+    start = F.col("policy_start")
+    return policies.where(start <= current_end).withColumn("is_current", start > reference_end)
+
+
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest scoring batch. It has one row per policy."""
     return at_greatest(read_table(spark, data_dir, "predictions"), "prediction_date")

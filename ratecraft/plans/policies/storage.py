@@ -1,14 +1,13 @@
 """Loading the policy table, merging the month-end feed into it, and reading its earlier states."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import map_levels
 from ratecraft.operators.merging import rows_after_each_batch, screen_feed
-from ratecraft.session import materialise
+from ratecraft.session import materialise, union_all
 from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import (
     POLICY_KEY,
@@ -53,7 +52,7 @@ def policy_table_load(
     second = table.append(source.where(F.col("accident_year") > last_initial_year))
     run.publish("history", table.history())
     audits = (_audit(table.read(stored), number, stored) for number, stored in enumerate([first, second], start=1))
-    return run.log("run_log", reduce(DataFrame.union, audits)).drop("stored_version")
+    return run.log("run_log", union_all(audits)).drop("stored_version")
 
 
 def _audit(policies: DataFrame, number: int, stored_version: int) -> DataFrame:

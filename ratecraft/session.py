@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,11 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack one or more frames that have the same columns."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of model parameters or summary figures, planned as a local relation."""
     struct = StructType.fromDDL(schema)

@@ -9,13 +9,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratecraft.session import small_frame
+from ratecraft.session import small_frame, union_all
 from ratecraft.sources import files
 from ratecraft.sources.tables import SchemaError
 
@@ -112,7 +111,7 @@ class VersionedTable:
             reader.parquet(f"{self.path}/{v.folder}").select(*schema.names, F.lit(v.number).alias("table_version"))
             for v in writes
         )
-        return reduce(DataFrame.union, parts)
+        return union_all(parts)
 
     def _commit(self, rows: DataFrame, operation: str, notes: dict) -> int:
         versions = self.versions()
