@@ -16,6 +16,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constants(values: Iterable[float]) -> Column:
+    """An array of doubles, passed to Spark in one piece rather than element by element."""
+    return F.split(F.lit(" ".join(repr(float(value)) for value in values)), " ").cast("array<double>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True when every condition holds, also when there is none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -110,12 +110,12 @@ def with_floors(rows: DataFrame, calibration: Calibration) -> DataFrame:
     return rows.withColumns({"floor_conformal": calibration.bounds(0.95)[1], "floor_practical": practical})
 
 
-def with_referrals(intervals: DataFrame, point: str = "point", above: float = 0.9) -> DataFrame:
-    """Add each interval's ``relative_width``, and ``referred`` for widths above the given quantile of them."""
-    width = (F.col("upper_bound") - F.col("lower_bound")) / F.greatest(point, F.lit(1e-6))
-    widths = intervals.withColumn("relative_width", width)
-    limited = lookup(widths, quantiles(widths, "relative_width", {"_limit": above}), ())
-    return limited.withColumn("referred", F.col("relative_width") > F.col("_limit")).drop("_limit")
+def with_referrals(intervals: DataFrame, relative_to: str | None = "point", above: float = 0.9) -> DataFrame:
+    """Add each interval's relative or absolute ``width``, and ``referred`` for widths above a quantile of them."""
+    unit = F.greatest(relative_to, F.lit(1e-6)) if relative_to else F.lit(1.0)
+    widths = intervals.withColumn("width", (F.col("upper_bound") - F.col("lower_bound")) / unit)
+    limited = lookup(widths, quantiles(widths, "width", {"_limit": above}), ())
+    return limited.withColumn("referred", F.col("width") > F.col("_limit")).drop("_limit")
 
 
 def decile_coverage(rows: DataFrame, covered: Mapping[str, Column], point: str = "point") -> DataFrame:

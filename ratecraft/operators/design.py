@@ -46,6 +46,14 @@ class Design:
         """The same design with all products of each pair's terms added."""
         return replace(self, interactions=(*self.interactions, *pairs))
 
+    def without(self, *features: str) -> "Design":
+        """The same design with some features, and their interactions, left out."""
+        return Design(
+            {name: levels for name, levels in self.levels.items() if name not in features},
+            tuple(name for name in self.numbers if name not in features),
+            tuple(pair for pair in self.interactions if not set(pair) & set(features)),
+        )
+
     @property
     def features(self) -> list[str]:
         """The input columns."""

@@ -80,6 +80,13 @@ def approved_model(spark: SparkSession, data_dir: str) -> TreeEnsemble:
     return TreeEnsemble.from_table(read_table(spark, data_dir, "boosted_trees"))
 
 
+def sector_totals(policies: DataFrame) -> DataFrame:
+    """``n_policies``, ``claims`` and ``exposure`` per postcode sector. Join these, not policies: a sector can be crowded."""
+    return policies.groupBy("postcode_sector").agg(
+        F.count("*").alias("n_policies"), F.sum("claim_count").alias("claims"), F.sum("exposure_years").alias("exposure")
+    )
+
+
 def with_territory_offset(policies: DataFrame, sectors: DataFrame, factor: str = "current_factor") -> DataFrame:
     """Add ``territory_log_offset``: the log of the sector's factor, or 0 where there is no usable one."""
     offsets = sectors.where(F.col(factor) > 0).select("postcode_sector", F.log(factor).alias("territory_log_offset"))

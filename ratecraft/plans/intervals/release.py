@@ -51,4 +51,4 @@ def recalibrate_intervals(run: Run, calibration_rows: DataFrame, policies: DataF
     passed, lowest, highest = coverage.agg(F.every("gate_passed"), F.min("coverage"), F.max("coverage")).first()
     run.record("coverage_gate", passed=passed, lowest_coverage=lowest, highest_coverage=highest)
     intervals = conformal.with_floors(calibration.with_interval(scored), calibration)
-    return run.publish("intervals", conformal.with_referrals(intervals).drop("relative_width"), coverage_level=0.9)
+    return run.publish("intervals", conformal.with_referrals(intervals).drop("width"), coverage_level=0.9)

@@ -44,11 +44,11 @@ def referral_profile(
     calibration, intervals = _intervals(spark, data_dir, calibration_year)
     kept = ["policy_id", "point", "lower_bound", "upper_bound", "driver_age", "vehicle_group", "ncd_years"]
     risks = conformal.with_referrals(materialise(intervals.select(*kept, calibration.covers(0.9).alias("covered"))))
-    referrals = risks.where("referred").select(*kept, "relative_width")
+    referrals = risks.where("referred").select(*kept, "width")
     Run.start(spark, "referral_profile", out_dir).publish("referred_policies", referrals)
     means = {
         "mean_point": F.col("point"),
-        "mean_width": F.col("relative_width"),
+        "mean_width": F.col("width"),
         "mean_age": F.col("driver_age"),
         "mean_vehicle_group": F.col("vehicle_group"),
         "mean_ncd_years": F.col("ncd_years"),

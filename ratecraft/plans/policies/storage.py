@@ -46,7 +46,7 @@ def policy_table_load(
     source = read_source(spark, table_path(data_dir, "motor_policies"), SCHEMAS["motor_policies"])
     require_values(source, *POLICY_REQUIRED)
     table = policy_table(spark, table_dir or run.path("policies"))
-    if not table.versions():
+    if not table.exists():
         table.overwrite(source.limit(0))
     first = table.overwrite(source.where(F.col("accident_year") <= last_initial_year))
     second = table.append(source.where(F.col("accident_year") > last_initial_year))
@@ -81,7 +81,7 @@ def apply_feed(run: Run, policies: DataFrame, feed: DataFrame) -> VersionedTable
     the table does not have yet.
     """
     table = policy_table(run.spark, run.path("policies"))
-    if not table.versions():
+    if not table.exists():
         table.overwrite(policies.withColumn("last_batch_date", F.lit(None).cast("date")))
     pending = feed.where(~F.col("batch_date").isin(list(batch_dates(table).values())))
     screened = screen_feed(pending, POLICY_KEY, POLICY_REQUIRED, "batch_date")

@@ -17,6 +17,11 @@ def _plain(value: object) -> object:
     return value.tolist() if isinstance(value, np.ndarray | np.generic) else str(value)
 
 
+def to_json(document: object, indent: int | None = None) -> str:
+    """JSON text, with arrays as lists and dates as text."""
+    return json.dumps(document, indent=indent, ensure_ascii=False, default=_plain)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -57,7 +62,7 @@ def write_json(spark: SparkSession, path: str, document: object, replace: bool =
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
-        stream.write(json.dumps(document, indent=1, ensure_ascii=False, default=_plain).encode())
+        stream.write(to_json(document, indent=1).encode())
     finally:
         stream.close()
     context = spark.sparkContext

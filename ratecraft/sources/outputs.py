@@ -45,7 +45,7 @@ class Run:
     def publish(self, name: str, rows: DataFrame, **stamps: object) -> DataFrame:
         """Overwrite a table with stamped rows, and return them as stored, without the stamps."""
         self.stamp(rows, **stamps).write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self.read(name, rows.schema)
 
     def log(self, name: str, rows: DataFrame, **stamps: object) -> DataFrame:
         """Append stamped rows to a log that is partitioned by run, and return them as stored."""
@@ -55,11 +55,14 @@ class Run:
         """Replace only the partitions that ``rows`` has values for, and return the whole table."""
         writer = self.stamp(rows, **stamps).write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
-
-    def read(self, name: str) -> DataFrame:
-        """Read a table or log, with every column that any run has written to it."""
-        return self.spark.read.option("mergeSchema", True).parquet(self.path(name))
+        return self.read(name, rows.schema)
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """Read a table or log: the columns of ``schema``, or else every column that any run has written."""
+        if schema is None:
+            return self.spark.read.option("mergeSchema", True).parquet(self.path(name))
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def record(self, name: str, **facts: object) -> None:
         """Keep a few figures or settings as ``<name>.json``, and report them to the ``ratecraft`` logger."""

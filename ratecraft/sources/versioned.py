@@ -45,10 +45,13 @@ class VersionedTable:
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
 
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self._n_versions() > 0
+
     def versions(self) -> list[Version]:
         """All committed versions, oldest first."""
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        return [Version(**files.read_json(self.spark, f"{self.path}/versions/{name}")) for name in names]
+        return [self._version(number) for number in range(self._n_versions())]
 
     def history(self) -> DataFrame:
         """One row per version, with its time, its kind of write, the rows it wrote and its notes as JSON."""
@@ -96,13 +99,24 @@ class VersionedTable:
         """Every row written since the last overwrite, with the ``table_version`` that wrote it."""
         return self._scan(self._writes_behind(None))
 
+    def _n_versions(self) -> int:
+        return len(files.list_names(self.spark, f"{self.path}/versions"))
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/versions/{number:06d}.json"
+
+    def _version(self, number: int) -> Version:
+        return Version(**files.read_json(self.spark, self._marker(number)))
+
     def _writes_behind(self, version: int | None) -> list[Version]:
-        versions = self.versions()
-        number = len(versions) - 1 if version is None else version
-        if not 0 <= number < len(versions):
-            raise UnknownVersion(f"{self.path} has no version {number}; it has {len(versions)}, numbered from 0")
-        start = max((v.number for v in versions[: number + 1] if v.operation == "overwrite"), default=0)
-        return versions[start : number + 1]
+        n_versions = self._n_versions()
+        number = n_versions - 1 if version is None else version
+        if not 0 <= number < n_versions:
+            raise UnknownVersion(f"{self.path} has no version {number}; it has {n_versions}, numbered from 0")
+        writes = [self._version(number)]
+        while writes[0].operation != "overwrite" and writes[0].number > 0:
+            writes.insert(0, self._version(writes[0].number - 1))
+        return writes
 
     def _scan(self, writes: Sequence[Version]) -> DataFrame:
         schema = StructType.fromJson(writes[0].schema)
@@ -114,15 +128,15 @@ class VersionedTable:
         return union_all(parts)
 
     def _commit(self, rows: DataFrame, operation: str, notes: dict) -> int:
-        versions = self.versions()
-        if versions and operation != "overwrite":
-            stored = StructType.fromJson(versions[-1].schema).simpleString()
+        number = self._n_versions()
+        if number and operation != "overwrite":
+            stored = StructType.fromJson(self._version(number - 1).schema).simpleString()
             if rows.schema.simpleString() != stored:
                 raise SchemaError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
-        number, folder = len(versions), f"data/{len(versions):06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"data/{number:06d}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
         written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}").count()
         now = datetime.now(UTC).isoformat()
         marker = Version(number, now, operation, written, notes, folder, rows.schema.jsonValue())
-        files.write_json(self.spark, f"{self.path}/versions/{number:06d}.json", asdict(marker), replace=False)
+        files.write_json(self.spark, self._marker(number), asdict(marker), replace=False)
         return number
