@@ -68,11 +68,10 @@ def band(value: ColumnOrName, cuts: Sequence[float], labels: Sequence | None = N
     return cases.otherwise(labels[-1])
 
 
-def bin_number(value: ColumnOrName, edges: ColumnOrName, n_edges: int) -> Column:
+def bin_number(value: str, edges: str, n_edges: int) -> Column:
     """1 plus the number of ``edges`` (an array column) at or below the value. Without edges there is one bin."""
-    value, edges = column(value), column(edges)
-    passed = add_up(F.when(edges[position] <= value, 1).otherwise(0) for position in range(n_edges))
-    return F.when(value.isNotNull(), passed + 1)
+    passed = "".join(f" + if(`{edges}`[{position}] <= `{value}`, 1, 0)" for position in range(n_edges))
+    return F.expr(f"if(`{value}` is null, null, 1{passed})")
 
 
 def map_levels(value: ColumnOrName, mapping: Mapping) -> Column:

@@ -22,9 +22,9 @@ from ratecraft.functions.draws import DEFAULT_SEED, uniform
 from ratecraft.operators.binning import Bins
 from ratecraft.operators.families import LogLink, Response
 from ratecraft.operators.growing import STATISTICS, BoostSettings, Grid, Grower
-from ratecraft.operators.passes import add_parts
+from ratecraft.operators.passes import FEW_TASKS, add_parts
 from ratecraft.operators.trees import Tree, TreeEnsemble
-from ratecraft.session import held
+from ratecraft.session import held, materialise, n_partitions, spread
 
 GRID_CELLS = 65_536
 GROWING_PASSES = 10
@@ -106,9 +106,10 @@ def boost(
     used = rows.where(part.isin(sorted({p for t in trials for p in (*t.train, *t.valid)})))
     fits_whole = math.prod(len(splits) + 1 for splits in bins.splits.values()) <= grid_cells
     grid = Grid(bins, {name: list(range(len(splits))) for name, splits in bins.splits.items() if fits_whole})
-    with held(response.cells(used, [*bins.codes(), part.alias("part")]).drop("squares")) as cells:
-        totals = cells.groupBy("part").sum("n_rows", "weight", "total", "least_loss").collect()
-        fits = [_start(trial, grid, response.family, totals) for trial in trials]
+    stored = materialise(response.cells(used, [*bins.codes(), part.alias("part")]).drop("squares"))
+    totals = stored.groupBy("part").sum("n_rows", "weight", "total", "least_loss").collect()
+    fits = [_start(trial, grid, response.family, totals) for trial in trials]
+    with held(stored if fits_whole else spread(stored)) as cells:
         while growing := [f for f in fits if not f.failure and len(f.trees) < f.trial.settings.n_trees]:
             _advance(cells, growing, response.family, grid_cells)
             idle = [len(fit.trees) - fit.best_size for fit in growing if fit.deviances]
@@ -156,12 +157,11 @@ def _advance(cells: DataFrame, fits: list[BoostedFit], family: LogLink, grid_cel
     """One pass: build every fit's histogram, and grow its next trees from it."""
     schema = ", ".join(["fit int", "slot int", *(f"{name} double" for name in STATISTICS)])
     orders = [(fit.grid, fit.trial.settings, _trees_to_grow(fit)) for fit in fits]
-    grown = (
-        cells.mapInPandas(partial(_histograms, fits, family), schema)
-        .groupBy("fit", "slot")
-        .agg(*(F.sum(name).alias(name) for name in STATISTICS))
-        .repartitionById(len(fits), "fit")
-        .mapInPandas(partial(_grow, orders, family, grid_cells), "fit int, growth binary, failure string")
+    histograms = cells.mapInPandas(partial(_histograms, fits, family), schema)
+    if n_partitions(cells) > FEW_TASKS:
+        histograms = histograms.groupBy("fit", "slot").agg(*(F.sum(name).alias(name) for name in STATISTICS))
+    grown = histograms.repartitionById(len(fits), "fit").mapInPandas(
+        partial(_grow, orders, family, grid_cells), "fit int, growth binary, failure string"
     )
     for number, growth, failure in grown.collect():
         fit = fits[number]
@@ -202,8 +202,7 @@ def _grow(
 ) -> Iterator[pd.DataFrame]:
     for number, slots in pd.concat(batches).groupby("fit"):
         grid, settings, n_trees = orders[number]
-        histogram = np.zeros((len(STATISTICS), grid.n_slots))
-        histogram[:, slots["slot"]] = slots[STATISTICS].to_numpy().T
+        histogram = np.array([np.bincount(slots["slot"], slots[name], grid.n_slots) for name in STATISTICS])
         trees, gains, loss_changes = [], [], []
         try:
             with np.errstate(over="raise", invalid="raise", divide="raise"):

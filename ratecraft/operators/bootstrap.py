@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratecraft.functions.draws import DEFAULT_SEED, bootstrap_weights, key_hash
-from ratecraft.session import materialise, spread
+from ratecraft.session import materialise
 
 
 def _labelled(rows: DataFrame, by: Sequence[str], key: str, seed: int, **values: Column) -> DataFrame:
@@ -43,7 +43,9 @@ def ratio_with_bounds(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Per group: ``n_rows``, the ``ratio`` of two sums, and its 95% percentile bounds."""
-    sums = spread(_labelled(rows, by, key, seed, top=top, bottom=bottom)).mapInPandas(
+    # Resampling costs far more than moving these narrow rows, so they are first spread evenly.
+    labelled = _labelled(rows, by, key, seed, top=top, bottom=bottom).repartition("bits")
+    sums = labelled.mapInPandas(
         partial(_resampled_sums, replicates), "group string, replicate int, n_rows long, top double, bottom double"
     )
     # Replicate 0 is the data as it is.

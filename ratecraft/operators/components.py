@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import one_row_each
 from ratecraft.operators.joins import lookup
-from ratecraft.session import materialise
+from ratecraft.session import materialise, n_partitions
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def _merge_locally(depth: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
 
 def _roots(edges: DataFrame, depth: int = 0) -> DataFrame:
     merged = materialise(edges.repartitionByRange("node", "neighbour").mapInPandas(partial(_merge_locally, depth), edges.schema))
-    if merged.rdd.getNumPartitions() <= 1:
+    if n_partitions(merged) <= 1:
         return merged.toDF("node", "root")
     roots = merged.groupBy("node").agg(F.min("neighbour").alias("root"))
     ties = merged.join(roots, "node").where("neighbour != root").select(F.col("root").alias("node"), "neighbour")

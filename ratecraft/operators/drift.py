@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import add_up, band, bin_number, one_row_each
+from ratecraft.functions.columns import band, bin_number, one_row_each
 from ratecraft.functions.distributions import two_sided_normal_tail
 from ratecraft.operators.bootstrap import gini_with_variance
 from ratecraft.operators.joins import lookup
@@ -16,6 +16,7 @@ from ratecraft.session import materialise
 
 N_BINS = 10
 EMPTY_SHARE = 0.0001
+PERIODS = ("reference", "current")
 
 
 @dataclass(frozen=True)
@@ -60,25 +61,20 @@ def stability_by_bin(cells: DataFrame, value: str, by: Sequence[str]) -> DataFra
     """
     current = F.col("is_current")
     binned = with_quantile_bin(cells, value, "bin_no", by, N_BINS, F.when(~current, F.col("n_rows")))
-    per_bin = binned.groupBy(*by, "is_current", "bin_no").agg(F.sum("weight").alias("weight"))
-
-    def shares(period: Column) -> Column:
-        weight = F.when(period, F.col("weight"))
-        in_bins = (F.sum(F.when(F.col("bin_no") == k + 1, weight)) for k in range(N_BINS))
-        return F.when(F.sum(weight) > 0, F.array(*(share(part, F.sum(weight)) for part in in_bins)))
-
-    groups = per_bin.groupBy(*by).agg(shares(~current).alias("reference"), shares(current).alias("current"))
-    psi = add_up(stability_term(F.col("reference")[k], F.col("current")[k]) for k in range(N_BINS))
-    bins = groups.dropna(subset=["reference", "current"]).select(
-        *by, psi.alias("psi"), F.posexplode(F.arrays_zip("reference", "current")).alias("position", "bin")
+    per_bin = binned.groupBy(*by, "bin_no").agg(
+        F.sum(F.when(~current, F.col("weight"))).alias("reference"), F.sum(F.when(current, F.col("weight"))).alias("current")
     )
-    return bins.select(
-        *by,
-        (F.col("position") + 1).alias("bin_no"),
-        F.col("bin.reference").alias("reference_share"),
-        F.col("bin.current").alias("current_share"),
-        stability_term(F.col("bin.reference"), F.col("bin.current")).alias("contribution"),
-        "psi",
+    groups = per_bin.groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct("bin_no", F.struct(*PERIODS)))).alias("bins"),
+        *(F.sum(period).alias(period) for period in PERIODS),
+    )
+    in_bin = F.try_element_at("bins", "bin_no")
+    return (
+        groups.dropna(subset=PERIODS)
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(N_BINS))))
+        .select(*by, "bin_no", *(share(in_bin[period], F.col(period)).alias(f"{period}_share") for period in PERIODS))
+        .withColumn("contribution", stability_term(F.col("reference_share"), F.col("current_share")))
+        .withColumn("psi", F.sum("contribution").over(Window.partitionBy(*by)))
     )
 
 
@@ -104,13 +100,12 @@ def feature_stability(rows: DataFrame, features: Sequence[str], by: Sequence[str
         .groupBy(*group, "number", "level")
         .agg(F.count_if(~F.col("is_current")).alias("reference"), F.count_if("is_current").alias("current"))
     )
-    periods = ("reference", "current")
     bins = (
         lookup(counts, quantile_edges(counts, "number", group, N_BINS, F.col("reference")), group)
         .groupBy(*group, bin_number("number", "edges", N_BINS - 1).alias("bin_no"), "level")
-        .agg(*(F.sum(period).alias(period) for period in periods))
+        .agg(*(F.sum(period).alias(period) for period in PERIODS))
     )
-    sizes = counts.groupBy(*group).agg(*(F.sum(period).alias(f"all_{period}") for period in periods))
+    sizes = counts.groupBy(*group).agg(*(F.sum(period).alias(f"all_{period}") for period in PERIODS))
 
     def only_outside(period: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col(period) == 0, F.col("level"))))
@@ -119,7 +114,7 @@ def feature_stability(rows: DataFrame, features: Sequence[str], by: Sequence[str
         lookup(bins, sizes.where("all_reference > 0 and all_current > 0"), group, "inner")
         .groupBy(*group)
         .agg(
-            F.sum(stability_term(*(share(F.col(period), F.col(f"all_{period}")) for period in periods))).alias("csi"),
+            F.sum(stability_term(*(share(F.col(period), F.col(f"all_{period}")) for period in PERIODS))).alias("csi"),
             only_outside("reference").alias("new_levels"),
             only_outside("current").alias("vanished_levels"),
         )

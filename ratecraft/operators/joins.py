@@ -16,9 +16,11 @@ _HOT_PARTS = 2000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table, as JSON text, against ``spark.ratecraft.broadcastBytes``."""
+    """Measure a table's uncompressed size against ``spark.ratecraft.broadcastBytes``."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+    texts = [f"`{n}`" if kind == "string" else f"to_json(`{n}`)" for n, kind in table.dtypes if kind == "string" or "<" in kind]
+    row_bytes = " + ".join([f"{16 + 8 * len(table.columns)}", *(f"coalesce(octet_length({text}), 0)" for text in texts)])
+    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
 
 
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,6 +1,6 @@
 """Measures of how well predictions rank and match outcomes, for any number of groups at once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -159,23 +159,27 @@ def decompose_deviance(rows: DataFrame, rate: str, claims: str, exposure: str, b
     )
 
 
-def correlations(rows: DataFrame, left: str, right: str, by: Sequence[str] = ()) -> DataFrame:
-    """``n_rows`` and the exact ``pearson`` and ``spearman`` correlations, null if a side is constant."""
-    pairs = materialise(rows.dropna(subset=[left, right]).groupBy(*by, left, right).agg(F.count("*").alias("rows")))
-    centred = pairs
-    for side in (left, right):
-        totals = running_totals(pairs, [side], by, {"n": F.col("rows"), "sum": F.col("rows") * F.col(side)})
-        varies = F.col("n") < F.col("n_total")
-        deviations = totals.select(
-            *by,
-            side,
-            F.when(varies, F.col(side) - F.col("sum_total") / F.col("n_total")).alias(f"pearson_{side}"),
-            (mid_rank() - (F.col("n_total") + 1) / 2).alias(f"spearman_{side}"),
-        )
-        centred = lookup(centred, deviations, [*by, side])
+def correlations(rows: DataFrame, values: Mapping[str, Column], other: str) -> DataFrame:
+    """Per named ``feature``: ``n_rows`` and its exact ``pearson`` and ``spearman`` correlations with ``other``.
+
+    Nothing may be null. The correlations are null if a side is constant.
+    """
 
-    def correlation_of(kind: str) -> Column:
-        a, b, n = F.col(f"{kind}_{left}"), F.col(f"{kind}_{right}"), F.col("rows")
-        return F.try_divide(F.sum(n * a * b), F.sqrt(F.sum(n * a * a) * F.sum(n * b * b))).alias(kind)
+    def deviations(name: str) -> dict[str, Column]:
+        from_mean = F.when(F.col("n") < F.col("n_total"), F.col(name) - F.col("sum_total") / F.col("n_total"))
+        return {"pearson": from_mean, "spearman": mid_rank() - (F.col("n_total") + 1) / 2}
 
-    return centred.groupBy(*by).agg(F.sum("rows").alias("n_rows"), *map(correlation_of, ("pearson", "spearman")))
+    others = running_totals(rows, [other], sums={"sum": F.col(other)}).withColumns(deviations(other))
+    kinds = ["pearson", "spearman"]
+    squares = others.agg(*(F.sum(F.col("n") * F.col(kind) ** 2).alias(kind) for kind in kinds)).first()
+    stacked = lookup(rows, others.select(other, *kinds), [other]).select(
+        *kinds, one_row_each({"feature": name, "value": value} for name, value in values.items())
+    )
+    totals = running_totals(stacked, ["value"], ["feature"], {"sum": F.col("value")} | {k: F.col(k) for k in kinds})
+    return totals.groupBy("feature").agg(
+        F.sum("n").alias("n_rows"),
+        *(
+            F.try_divide(F.sum(own * F.col(kind)), F.sqrt(F.sum(F.col("n") * own * own) * squares[kind])).alias(kind)
+            for kind, own in deviations("value").items()
+        ),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import bin_number
 from ratecraft.operators.joins import join_groups, lookup
-from ratecraft.session import materialise
+from ratecraft.session import materialise, n_partitions
 
 
 def running_totals(
@@ -32,26 +32,25 @@ def running_totals(
         steps.repartitionByRange(*by, *order).withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(0)})
     )
 
-    def sum_before(name: str, group: Sequence[str], position: Sequence[str]) -> Column:
-        earlier = Window.partitionBy(*group).orderBy(*position).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
-
-    group = [*by, "_all"]
-    offsets = (
-        sliced.groupBy(*group, "_slice")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .select(
-            *by,
-            "_slice",
-            *(sum_before(name, group, ["_slice"]).alias(f"_{name}_offset") for name in sums),
-            *(F.sum(name).over(Window.partitionBy(*group)).alias(f"{name}_total") for name in sums),
-        )
-    )
-    return join_groups(sliced, offsets, [*by, "_slice"]).select(
+    def sums_over(group: Sequence[str], position: Sequence[str], before: str) -> list[Column]:
+        whole = Window.partitionBy(*group)
+        earlier = whole.orderBy(*position).rowsBetween(Window.unboundedPreceding, -1)
+        return [
+            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_{before}") for name in sums),
+            *(F.sum(name).over(whole).alias(f"{name}_total") for name in sums),
+        ]
+
+    group = by or ["_all"]
+    if n_partitions(sliced) <= 1:
+        return sliced.select(*by, *order, *sums, *sums_over(group, order, "before"))
+    slice_totals = sliced.groupBy(*group, "_slice").agg(*(F.sum(name).alias(name) for name in sums))
+    offsets = slice_totals.select(*by, "_slice", *sums_over(group, ["_slice"], "offset"))
+    within = sliced.select("*", *sums_over([*by, "_slice"], order, "within")[: len(sums)])
+    return join_groups(within, offsets, [*by, "_slice"]).select(
         *by,
         *order,
         *sums,
-        *((F.col(f"_{n}_offset") + sum_before(n, [*by, "_slice"], order)).alias(f"{n}_before") for n in sums),
+        *(F.expr(f"{name}_offset + {name}_within as {name}_before") for name in sums),
         *(f"{name}_total" for name in sums),
     )
 
@@ -64,21 +63,23 @@ def share_of(count: Column, share: float) -> tuple[Column, Column]:
     return whole, scaled % fraction.denominator / fraction.denominator
 
 
-def value_at(value: str, position: Column, count: str = "n") -> Column:
+def value_at(value: str, position: Column) -> Column:
     """Aggregate over running totals: the value at a sorted position counted from 0, null beyond the last."""
-    return F.min(F.when(F.col(f"{count}_before") + F.col(count) > position, F.col(value)))
+    return F.min(F.when(F.expr("n_before + n") > position, F.col(value)))
 
 
-def quantile(value: str, probability: float, count: str = "n") -> Column:
-    """Aggregate over running totals: the linearly interpolated quantile."""
-    position, remainder = share_of(F.greatest(F.col(f"{count}_total") - 1, F.lit(0)), probability)
-    low, high = value_at(value, position, count), value_at(value, position + F.ceil(remainder), count)
-    return F.when(high > low, low + F.max(remainder) * (high - low)).otherwise(low).cast("double")
+def quantile(value: str, probability: float) -> Column:
+    """Aggregate over running totals: the linearly interpolated quantile. Positions are compared as whole numbers."""
+    share, whole = Fraction(probability).limit_denominator(10**6).as_integer_ratio()
+    low = f"min(if(n > 0 and (n_before + n) * {whole} > (n_total - 1) * {share}, `{value}`, null))"
+    high = f"min(if(n > 0 and (n_before + n - 1) * {whole} >= (n_total - 1) * {share}, `{value}`, null))"
+    remainder = f"(max(n_total) - 1) * {share} % {whole} / {whole}"
+    return F.expr(f"double(if({high} > {low}, {low} + {remainder} * ({high} - {low}), {low}))")
 
 
-def mid_rank(count: str = "n") -> Column:
+def mid_rank() -> Column:
     """Over running totals: the rank from 1, with tied rows sharing their mean rank."""
-    return F.col(f"{count}_before") + (F.col(count) + 1) / 2
+    return F.expr("n_before + (n + 1) / 2")
 
 
 def quantile_curve(totals: DataFrame, value: str, n_points: int) -> DataFrame:

@@ -4,21 +4,22 @@ import math
 import pickle
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.session import held
+from ratecraft.session import held, n_partitions
 
 Measure = Callable[[pd.DataFrame], Sequence[np.ndarray]]
 
 # An iterative method that yields each point it wants measured, is sent the measurement, and returns its result.
 Search = Generator
 
-# Beyond this many partitions, partial sums are combined on the executors before they are collected.
-_DIRECT_PARTITIONS = 64
+# The partial sums of up to this many tasks go straight to one place. More are combined in parallel first.
+FEW_TASKS = 64
 
 
 def add_parts(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
@@ -34,13 +35,13 @@ def _packed(total: list[np.ndarray]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"part": [pickle.dumps(total)]})
 
 
-def sum_batches(rows: DataFrame, measure: Measure, n_partitions: int | None = None) -> list[np.ndarray]:
-    """Apply ``measure`` to every Arrow batch of ``rows`` and add up the arrays that it returns."""
+def sum_batches(rows: DataFrame, measure: Measure, n_tasks: int | None = None) -> list[np.ndarray]:
+    """Apply ``measure`` to every Arrow batch of a scan or materialised frame, and add up the arrays it returns."""
     parts = rows.mapInPandas(lambda batches: _packed(add_parts(map(measure, batches))), "part binary")
-    n_partitions = rows.rdd.getNumPartitions() if n_partitions is None else n_partitions
-    if n_partitions > _DIRECT_PARTITIONS:
+    n_tasks = n_partitions(rows) if n_tasks is None else n_tasks
+    if n_tasks > FEW_TASKS:
         numbered = parts.withColumn("origin", F.spark_partition_id())
-        parts = numbered.repartition(math.isqrt(n_partitions), "origin").mapInPandas(
+        parts = numbered.repartition(math.isqrt(n_tasks), "origin").mapInPandas(
             lambda batches: _packed(add_parts(pickle.loads(part) for batch in batches for part in batch["part"])),
             "part binary",
         )
@@ -49,10 +50,9 @@ def sum_batches(rows: DataFrame, measure: Measure, n_partitions: int | None = No
 
 @contextmanager
 def passes_over(rows: DataFrame) -> Iterator[Callable[[Measure], list[np.ndarray]]]:
-    """Hold ``rows`` on the executors and yield a function that runs ``sum_batches`` over them."""
+    """Hold a scan or materialised frame on the executors, and yield a function that runs ``sum_batches`` over it."""
     with held(rows) as cached:
-        n_partitions = cached.rdd.getNumPartitions()
-        yield lambda measure: sum_batches(cached, measure, n_partitions)
+        yield partial(sum_batches, cached, n_tasks=n_partitions(cached))
 
 
 def in_lockstep(searches: Sequence[Search], evaluate: Callable[[list], Sequence]) -> list:

@@ -11,7 +11,7 @@ from ratecraft.operators.metrics import correlations
 from ratecraft.operators.ordering import top
 from ratecraft.operators.shapley import interaction_values, with_attributions
 from ratecraft.plans.inputs import CURRENT_END, RATING_FEATURES, REFERENCE_END, approved_model, in_periods
-from ratecraft.session import small_frame
+from ratecraft.session import small_frame, spread
 from ratecraft.sources.tables import read_table
 
 PHI_COLUMNS = tuple(f"phi_{name}" for name in RATING_FEATURES)
@@ -65,13 +65,10 @@ def proxy_correlation(spark: SparkSession, data_dir: str, *, flag_above: float =
     """Correlate each feature's contribution to price with neighbourhood deprivation, and flag possible proxies."""
     scores = read_table(spark, data_dir, "sectors").select("postcode_sector", "deprivation_score").dropna()
     policies = read_table(spark, data_dir, "motor_policies").select("postcode_sector", *RATING_FEATURES)
-    located = lookup(policies, scores, ["postcode_sector"], "inner")
+    located = lookup(spread(policies), scores, ["postcode_sector"], "inner")
     explained = with_attributions(located, approved_model(spark, data_dir), RATING_FEATURES)
     # Nine decimals let values that differ only by rounding error share a rank.
-    stacked = explained.select(
-        "deprivation_score",
-        one_row_each({"feature": name, "phi": F.rint(F.col(f"phi_{name}") * 1e9) / 1e9} for name in RATING_FEATURES),
-    )
-    found = correlations(stacked, "phi", "deprivation_score", ["feature"])
+    values = {name: F.rint(F.col(f"phi_{name}") * 1e9) / 1e9 for name in RATING_FEATURES}
+    found = correlations(explained, values, "deprivation_score")
     every_feature = small_frame(spark, zip(RATING_FEATURES), "feature string").join(found, "feature", "left")
     return every_feature.withColumn("flagged", F.abs("pearson") > flag_above).fillna({"n_rows": 0, "flagged": False})

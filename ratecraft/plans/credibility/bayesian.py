@@ -104,7 +104,7 @@ def predictive_check(spark: SparkSession, data_dir: str) -> DataFrame:
     n, total, ratio, n_thin = districts.agg(
         F.count("*"), F.sum("claims"), F.try_divide(F.var_pop("claims"), F.avg("claims")), F.count_if(is_thin)
     ).first()
-    totals, squares, covered = PooledModel.fit(districts).replicate(spread(districts), DISTRICT, is_thin)
+    totals, squares, covered = PooledModel.fit(districts).replicate(materialise(spread(districts)), DISTRICT, is_thin)
     p_total = float(np.mean(totals >= total)) if n else None
     p_ratio = float(np.mean(squares / np.maximum(totals, 1) - totals / n >= ratio - 1e-9)) if total else None
     row = n, total or 0, ratio, p_total, p_ratio, n_thin, covered / n_thin if n_thin else None

@@ -15,7 +15,7 @@ WITH scored AS (
     SELECT score_name, coalesce(list(score ORDER BY score)[((count(*) + 1) * 90 + 99) // 100], 'inf') AS q
     FROM errors WHERE accident_year = 2023 GROUP BY score_name
 ), deciles AS (
-    SELECT score_name, 1 + len([edge FOR edge IN edges IF round(edge, 10) <= round(sev_pred, 10)])::INT AS decile,
+    SELECT score_name, 1 + len([edge FOR edge IN edges IF edge <= sev_pred])::INT AS decile,
            count(*) AS n_rows, avg((score <= coalesce(q, 'inf'))::INT) AS coverage
     FROM errors LEFT JOIN calibration USING (score_name) WHERE accident_year = 2024 GROUP BY ALL
 )

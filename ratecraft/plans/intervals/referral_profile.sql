@@ -10,8 +10,8 @@ WITH scored AS (
     SELECT coalesce(list(score ORDER BY score)[((count(*) + 1) * 90 + 99) // 100], 'inf') AS q90
     FROM scored WHERE accident_year = 2023
 ), intervals AS (
-    SELECT *, (FROM calibration) AS q, greatest(point - q * point ** 0.75, 0) AS low, point + q * point ** 0.75 AS high
-    FROM scored WHERE accident_year = 2024
+    SELECT *, greatest(point - q * point ** 0.75, 0) AS low, point + q * point ** 0.75 AS high
+    FROM (SELECT *, (FROM calibration) AS q FROM scored WHERE accident_year = 2024)
 ), widths AS (
     SELECT *, (high - low) / greatest(point, 0.000001) AS width FROM intervals
 ), segments AS (

@@ -19,7 +19,7 @@ WITH scored AS (
     FROM stacked GROUP BY ALL HAVING count(DISTINCT is_current) = 2
 ), bins AS (
     SELECT model_name, feature, category, x IS NULL AS missing,
-           1 + len([edge FOR edge IN edges IF round(edge, 10) <= round(x, 10)])::INT AS bin_no,
+           1 + len([edge FOR edge IN edges IF edge <= x])::INT AS bin_no,
            sum(1 / all_before) FILTER (NOT is_current) AS r, sum(1 / all_now) FILTER (is_current) AS c
     FROM stacked JOIN cuts USING (model_name, feature) GROUP BY ALL
 )

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratecraft.operators import drift
 from ratecraft.operators.drift import Thresholds

@@ -17,7 +17,7 @@ WITH scored AS (
     FROM periods GROUP BY ALL HAVING count(DISTINCT is_current) = 2
 ), filled AS (
     SELECT model_name, period_end,
-           1 + len([edge FOR edge IN edges IF round(edge, 10) <= round(freq_pred, 10)])::INT AS bin_no,
+           1 + len([edge FOR edge IN edges IF edge <= freq_pred])::INT AS bin_no,
            sum(exposure_years / all_before) FILTER (NOT is_current) AS r,
            sum(exposure_years / all_now) FILTER (is_current) AS c
     FROM periods JOIN cuts USING (model_name, period_end) GROUP BY ALL

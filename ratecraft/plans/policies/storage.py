@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import map_levels
 from ratecraft.operators.merging import rows_after_each_batch, screen_feed
-from ratecraft.session import materialise, union_all
+from ratecraft.session import materialise, spread, union_all
 from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import (
     POLICY_KEY,
@@ -48,8 +48,8 @@ def policy_table_load(
     table = policy_table(spark, table_dir or run.path("policies"))
     if not table.exists():
         table.overwrite(source.limit(0))
-    first = table.overwrite(source.where(F.col("accident_year") <= last_initial_year))
-    second = table.append(source.where(F.col("accident_year") > last_initial_year))
+    first = table.overwrite(spread(source.where(F.col("accident_year") <= last_initial_year)))
+    second = table.append(spread(source.where(F.col("accident_year") > last_initial_year)))
     run.publish("history", table.history())
     audits = (_audit(table.read(stored), number, stored) for number, stored in enumerate([first, second], start=1))
     return run.log("run_log", union_all(audits)).drop("stored_version")
@@ -82,7 +82,7 @@ def apply_feed(run: Run, policies: DataFrame, feed: DataFrame) -> VersionedTable
     """
     table = policy_table(run.spark, run.path("policies"))
     if not table.exists():
-        table.overwrite(policies.withColumn("last_batch_date", F.lit(None).cast("date")))
+        table.overwrite(spread(policies).withColumn("last_batch_date", F.lit(None).cast("date")))
     pending = feed.where(~F.col("batch_date").isin(list(batch_dates(table).values())))
     screened = screen_feed(pending, POLICY_KEY, POLICY_REQUIRED, "batch_date")
     rejected = screened.where(F.col("reject_reason").isNotNull())

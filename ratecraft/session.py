@@ -59,20 +59,25 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def held(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in executor memory during a loop. Lost blocks are read back from its checkpoint."""
-    cached = materialise(frame).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+def n_partitions(frame: DataFrame) -> int:
+    """The partitions of a scan or a materialised frame. Asking this of a frame with shuffles would run them."""
+    return frame.rdd.getNumPartitions()
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share before heavy arithmetic. A frame that already has enough splits is left alone."""
+    """Give every core a share of a scan or materialised frame before heavy work, unless it has enough splits."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+    return frame.repartition(cores) if n_partitions(frame) < cores else frame
+
+
+@contextmanager
+def held(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a scan or materialised frame in executor memory during a loop. Lost blocks are simply read again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,9 +1,9 @@
 """Live A/E, score drift and breach alerts. Run a job again with the same ``out_dir`` to take in new files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import add_up, bin_number, positive
+from ratecraft.functions.columns import bin_number, positive
 from ratecraft.operators.drift import N_BINS, Thresholds, share, stability_term
 from ratecraft.operators.experience import with_ae_ratio
 from ratecraft.operators.joins import fits_broadcast, lookup
@@ -77,18 +77,32 @@ def stream_breach_alerts(
 
 
 def _frozen_reference(run: Run, data_dir: str) -> DataFrame:
-    """Each model's score ``edges`` and ``reference`` shares, computed by the first run and then left alone."""
+    """Each model's score ``edges`` and its scores per bin, computed by the first run and then left alone."""
     table = VersionedTable(run.spark, run.path("reference_bins"))
     if not table.exists():
         scores = latest_predictions(run.spark, data_dir).where(positive("freq_pred"))
         scores = materialise(scores.groupBy("model_name", "freq_pred").count())
         edges = quantile_edges(scores, "freq_pred", ["model_name"], N_BINS, F.col("count"))
-        binned = lookup(scores, edges, ["model_name"]).withColumn("bin_no", bin_number("freq_pred", "edges", N_BINS - 1))
-        shares = (share(F.sum(F.when(F.col("bin_no") == k + 1, F.col("count"))), F.sum("count")) for k in range(N_BINS))
-        table.overwrite(binned.groupBy("model_name", "edges").agg(F.array(*shares).alias("reference")))
+        bins = lookup(scores, edges, ["model_name"]).groupBy("model_name", "edges", _bin_no()).agg(F.sum("count").alias("count"))
+        table.overwrite(bins.groupBy("model_name", "edges").agg(_by_bin().alias("reference"), F.sum("count").alias("n_reference")))
     return table.read()
 
 
+def _bin_no() -> Column:
+    return bin_number("freq_pred", "edges", N_BINS - 1).alias("bin_no")
+
+
+def _by_bin() -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("bin_no", "count")))
+
+
+def _with_edges(quotes: DataFrame, edges: DataFrame) -> DataFrame:
+    if fits_broadcast(edges):
+        return quotes.join(F.broadcast(edges), "model_name")
+    copies = edges.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return quotes.withColumn("salt", F.pmod(F.hash("event_id"), F.lit(_SALTS))).join(copies, ["model_name", "salt"])
+
+
 def stream_daily_psi(
     spark: SparkSession,
     data_dir: str,
@@ -100,26 +114,23 @@ def stream_daily_psi(
     """The stability index of each UTC day's quoted scores, against deciles frozen from the stored predictions."""
     run = Run.start(spark, "stream_daily_psi", out_dir)
     reference = _frozen_reference(run, data_dir)
-    quotes = read_events(spark, table_path(data_dir, "risk_events"), ["quote"], files_per_batch).where(positive("freq_pred"))
-    edges = reference.select("model_name", "edges")
-    if fits_broadcast(edges):
-        quotes = quotes.join(F.broadcast(edges), "model_name")
-    else:
-        copies = edges.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        quotes = quotes.withColumn("salt", F.pmod(F.hash("event_id"), F.lit(_SALTS))).join(copies, ["model_name", "salt"])
+    quotes = read_events(spark, table_path(data_dir, "risk_events"), ["quote"], files_per_batch)
     counts = (
-        quotes.withColumn("bin_no", bin_number("freq_pred", "edges", N_BINS - 1))
-        .groupBy(*MODEL_DAY)
-        .agg(
-            F.count("*").alias("n_quotes"),
-            F.avg("freq_pred").alias("mean_score"),
-            F.array(*(F.count_if(F.col("bin_no") == k + 1) for k in range(N_BINS))).alias("in_bins"),
-        )
+        _with_edges(quotes.where(positive("freq_pred")), reference.select("model_name", "edges"))
+        .groupBy(*MODEL_DAY, _bin_no())
+        .agg(F.count("*").alias("count"), F.sum("freq_pred").alias("scores"))
     )
 
-    def indices(days: DataFrame) -> DataFrame:
-        terms = (stability_term(F.col("reference")[k], share(F.col("in_bins")[k], F.col("n_quotes"))) for k in range(N_BINS))
-        scored = days.join(reference, "model_name").select(*MODEL_DAY, "n_quotes", "mean_score", add_up(terms).alias("psi"))
+    def add_bin(index: Column, bin_no: Column) -> Column:
+        shares = (share(F.try_element_at(side, bin_no), F.col(f"n_{side}")) for side in ("reference", "quotes"))
+        return index + stability_term(*shares)
+
+    def indices(bins: DataFrame) -> DataFrame:
+        days = bins.groupBy(*MODEL_DAY).agg(
+            _by_bin().alias("quotes"), F.sum("count").alias("n_quotes"), (F.sum("scores") / F.sum("count")).alias("mean_score")
+        )
+        psi = F.aggregate(F.sequence(F.lit(1), F.lit(N_BINS)), F.lit(0.0), add_bin).alias("psi")
+        scored = days.join(reference, "model_name").select(*MODEL_DAY, "n_quotes", "mean_score", psi)
         return scored.withColumn("band", Thresholds().stability_band("psi"))
 
-    return maintain(run, counts, MODEL_DAY, indices, every)
+    return maintain(run, counts, [*MODEL_DAY, "bin_no"], indices, every)

@@ -7,12 +7,12 @@ WITH events AS (
     SELECT model_name, quantile_cont(freq_pred, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges, count(*) AS n
     FROM stored GROUP BY ALL
 ), frozen AS (
-    SELECT model_name, 1 + len([edge FOR edge IN edges IF round(edge, 10) <= round(freq_pred, 10)])::INT AS bin_no,
+    SELECT model_name, 1 + len([edge FOR edge IN edges IF edge <= freq_pred])::INT AS bin_no,
            sum(1 / n) AS stored_share
     FROM stored JOIN cuts USING (model_name) GROUP BY ALL
 ), days AS (
     SELECT model_name, event_date, count(*) AS n_quotes, avg(freq_pred) AS mean_score,
-           histogram(1 + len([edge FOR edge IN edges IF round(edge, 10) <= round(freq_pred, 10)])::INT) AS in_bin
+           histogram(1 + len([edge FOR edge IN edges IF edge <= freq_pred])::INT) AS in_bin
     FROM events JOIN cuts USING (model_name) WHERE event_type = 'quote' AND freq_pred > 0 GROUP BY ALL
 ), shares AS (
     SELECT *, coalesce(stored_share, 0.0001) AS r, coalesce(in_bin[bin_no] / n_quotes, 0.0001) AS c
