@@ -70,7 +70,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
         return join_groups(side, F.broadcast(hot), on, "left").withColumn("_salt", salt).drop("_salts")
 
     # Every salt finds the same table row, so the result does not depend on which one a row gets.
-    spread_rows = salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts))
+    spread_rows = salted(rows, F.pmod(F.spark_partition_id(), salts))
     copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_groups(spread_rows, copies, [*on, "_salt"], how).drop("_salt")
 

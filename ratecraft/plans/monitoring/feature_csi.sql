@@ -12,11 +12,16 @@ WITH scored AS (
            unnest([area_band, region_code]) AS category,
            unnest([NULL, NULL, driver_age, vehicle_age, vehicle_group, annual_mileage, ncd_years]) AS x
     FROM scored
-), cuts AS (
-    SELECT model_name, feature,
-           quantile_cont(x, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) FILTER (NOT is_current) AS edges,
+), ordered AS (
+    SELECT model_name, feature, list(x ORDER BY x) FILTER (NOT is_current AND x IS NOT NULL) AS sorted,
            count(*) FILTER (NOT is_current) AS all_before, count(*) FILTER (is_current) AS all_now
     FROM stacked GROUP BY ALL HAVING count(DISTINCT is_current) = 2
+), cuts AS (
+    -- Positions are whole tenths, so an edge that should equal a value does.
+    SELECT * EXCLUDE sorted,
+           [sorted[p // 10 + 1] + p % 10 / 10 * (sorted[(p + 9) // 10 + 1] - sorted[p // 10 + 1])
+            FOR p IN [k * (len(sorted) - 1) FOR k IN range(1, 10)]] AS edges
+    FROM ordered
 ), bins AS (
     SELECT model_name, feature, category, x IS NULL AS missing,
            1 + len([edge FOR edge IN edges IF edge <= x])::INT AS bin_no,

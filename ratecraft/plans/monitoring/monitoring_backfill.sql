@@ -9,12 +9,17 @@ WITH scored AS (
     FROM generate_series(1, 12) numbers(month)
 ), periods AS (
     SELECT *, policy_start > reference_date AS is_current FROM scored JOIN months ON policy_start <= period_end
-), cuts AS (
-    SELECT model_name, period_end,
-           quantile_cont(freq_pred, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) FILTER (NOT is_current) AS edges,
+), ordered AS (
+    SELECT model_name, period_end, list(freq_pred ORDER BY freq_pred) FILTER (NOT is_current) AS sorted,
            sum(exposure_years) FILTER (NOT is_current) AS all_before,
            sum(exposure_years) FILTER (is_current) AS all_now
     FROM periods GROUP BY ALL HAVING count(DISTINCT is_current) = 2
+), cuts AS (
+    -- Positions are whole tenths, so an edge that should equal a value does.
+    SELECT * EXCLUDE sorted,
+           [sorted[p // 10 + 1] + p % 10 / 10 * (sorted[(p + 9) // 10 + 1] - sorted[p // 10 + 1])
+            FOR p IN [k * (len(sorted) - 1) FOR k IN range(1, 10)]] AS edges
+    FROM ordered
 ), filled AS (
     SELECT model_name, period_end,
            1 + len([edge FOR edge IN edges IF edge <= freq_pred])::INT AS bin_no,

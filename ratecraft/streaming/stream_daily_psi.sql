@@ -3,9 +3,14 @@ WITH events AS (
 ), stored AS (
     FROM predictions
     WHERE prediction_date = (SELECT max(prediction_date) FROM predictions) AND freq_pred > 0 AND isfinite(freq_pred)
+), ordered AS (
+    SELECT model_name, list(freq_pred ORDER BY freq_pred) AS sorted, count(*) AS n FROM stored GROUP BY ALL
 ), cuts AS (
-    SELECT model_name, quantile_cont(freq_pred, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges, count(*) AS n
-    FROM stored GROUP BY ALL
+    -- Positions are whole tenths, so an edge that should equal a value does.
+    SELECT * EXCLUDE sorted,
+           [sorted[p // 10 + 1] + p % 10 / 10 * (sorted[(p + 9) // 10 + 1] - sorted[p // 10 + 1])
+            FOR p IN [k * (len(sorted) - 1) FOR k IN range(1, 10)]] AS edges
+    FROM ordered
 ), frozen AS (
     SELECT model_name, 1 + len([edge FOR edge IN edges IF edge <= freq_pred])::INT AS bin_no,
            sum(1 / n) AS stored_share
