@@ -1,4 +1,4 @@
-"""Gradient boosting for Poisson, Gamma and Tweedie responses, in about ten passes over the data.
+"""Gradient boosting for Poisson, Gamma and Tweedie responses, in at most seven passes over rating cells.
 
 MLlib's boosted trees have neither these losses nor an offset, and need a pass per level of every
 tree. Here one pass adds the loss up over a bounded grid of promising splits, which is enough to
@@ -26,8 +26,8 @@ from ratecraft.operators.passes import FEW_TASKS, add_parts
 from ratecraft.operators.trees import Tree, TreeEnsemble
 from ratecraft.session import held, materialise, n_partitions, spread
 
-GRID_CELLS = 65_536
-GROWING_PASSES = 10
+GRID_CELLS = 16_384
+GROWING_PASSES = 6
 
 
 @dataclass(frozen=True)

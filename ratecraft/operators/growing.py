@@ -74,15 +74,21 @@ def _split_gains(score: np.ndarray, curvature: np.ndarray, outcomes: np.ndarray,
     return (passed + failed - all_score**2 / (all_curvature + penalty)).sum(axis=0).astype(np.float32) / 2
 
 
-def choose_grid(bins: Bins, by_code: Mapping[str, np.ndarray], family: LogLink, penalty: float, max_cells: int) -> Grid:
-    """Fill a grid of at most ``max_cells`` with the splits that gain most for the cells they add."""
+def choose_grid(
+    bins: Bins, by_code: Mapping[str, np.ndarray], proven: Mapping[str, np.ndarray], penalty: float, max_cells: int
+) -> Grid:
+    """Fill a grid of at most ``max_cells`` with the splits that gain most for the cells they add.
+
+    A split's gain is judged from each feature's score and curvature ``by_code``. Those cannot show
+    an interaction, so the gain that a split has lately ``proven`` inside trees counts as well.
+    """
     chosen: dict[str, list[int]] = {name: [] for name in bins.splits}
 
     def best_addition(name: str) -> tuple[float, int]:
-        outcomes, (fitted, observed) = bins.outcomes(name), by_code[name]
+        outcomes, (score, curvature) = bins.outcomes(name), by_code[name]
         _, side = _sides(outcomes[:, chosen[name]])
         on_side = side == np.arange(side.max() + 1)[:, None]
-        gains = _split_gains(on_side * (observed - fitted), on_side * family.curvature(fitted, observed), outcomes, penalty)
+        gains = np.maximum(_split_gains(on_side * score, on_side * curvature, outcomes, penalty), proven[name])
         gains[chosen[name]] = -np.inf
         return gains.max() / math.log1p(1 / (len(chosen[name]) + 1)), int(gains.argmax())
 
@@ -110,6 +116,7 @@ class Grower:
         self.n_rows, self.training, self.validation = histogram[0, cells], histogram[1:3, cells], histogram[3:, cells]
         self.side = dict(zip(grid.chosen, map(np.ascontiguousarray, np.unravel_index(cells, grid.shape))))
         self.eta = np.zeros(len(cells))
+        self.proven = {name: np.zeros(len(splits)) for name, splits in grid.bins.splits.items()}
         self.penalty = max(settings.l2_penalty, 1e-6)
 
     def grow(self) -> tuple[Tree, list[float]]:
@@ -132,6 +139,7 @@ class Grower:
             leaf += (self.grid.outcomes[name][:, position].astype(int) << depth)[self.side[name]]
             splits.append(self.grid.bins.on_codes(name, self.grid.chosen[name][position]))
             gains.append(best_gain)
+            self.proven[name][self.grid.chosen[name][position]] = best_gain / 2**depth
         leaf_score, leaf_curvature, rows = (np.bincount(leaf, s, 2 ** len(splits)) for s in (score, curvature, self.n_rows))
         newton_step = np.clip(leaf_score / (leaf_curvature + self.penalty), -_LARGEST_NEWTON_STEP, _LARGEST_NEWTON_STEP)
         values = self.settings.learning_rate * newton_step
@@ -149,5 +157,6 @@ class Grower:
             n_sides = len(self.grid.outcomes[name])
             before, after = ([np.bincount(self.side[name], s, n_sides) for s in sums] for sums in (self.training, now))
             change = np.divide(after, np.maximum(before, np.finfo(float).tiny))
-            by_code[name] = self.histogram[1:3, slots] * change[:, self.grid.side_of_code[name]]
-        return choose_grid(self.grid.bins, by_code, self.family, self.penalty, max_cells)
+            fitted, observed = self.histogram[1:3, slots] * change[:, self.grid.side_of_code[name]]
+            by_code[name] = observed - fitted, self.family.curvature(fitted, observed)
+        return choose_grid(self.grid.bins, by_code, self.proven, self.penalty, max_cells)

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import constants
+from ratecraft.functions.columns import constants, weighted_mean
 from ratecraft.operators.hierarchical import ALPHA_PRIOR_SCALE, SIGMA_PRIOR_SCALE, overall_log_rate
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.posterior import (
@@ -30,7 +30,7 @@ _GRID_SIZE = 20
 
 @dataclass(frozen=True)
 class NestedFit:
-    """``groups`` has the ``mean``, ``variance`` and ``skewness`` of each log rate, and its ``parent_mean``."""
+    """``groups`` has each log rate's posterior ``mean`` and mixture ``components``, and its ``parent_mean``."""
 
     groups: DataFrame
     parent_sigma: float
@@ -77,36 +77,40 @@ class _GaussianModel:
         return prior + sums[2] + (sums[1] * self.alpha_mean + np.log(self.alpha_variance)) / 2
 
     def marginals(self, posterior: GridPosterior) -> DataFrame:
-        """Each group's ``mean``, ``variance`` and ``parent_mean``, mixed over the grid last passed to ``log_density``."""
+        """Each group's log rate, mixed over the grid last passed to ``log_density``."""
 
         def at_point(values: np.ndarray) -> Column:
             return constants(values.ravel())[F.col("i") * _GRID_SIZE + F.col("j")]
 
-        mass, shrinkage = at_point(posterior.weights), F.col("shrinkage")
-        level = shrinkage * at_point(self.alpha_mean) + (1 - shrinkage) * F.col("level")
-        level_variance = shrinkage * F.col("parent_variance") + shrinkage * shrinkage * at_point(self.alpha_variance)
-        parents = (
-            self._parents(**posterior.values)
-            .groupBy(self.parent, "j")
-            .agg(
-                F.sum(mass).alias("mass"),
-                F.sum(mass * level).alias("first"),
-                F.sum(mass * (level * level + level_variance)).alias("second"),
-            )
+        mass, shrinkage = at_point(np.maximum(posterior.weights, 1e-30)), F.col("shrinkage")
+        points = self._parents(**posterior.values).select(
+            self.parent,
+            "j",
+            mass.alias("mass"),
+            (shrinkage * at_point(self.alpha_mean) + (1 - shrinkage) * F.col("level")).alias("m"),
+            (shrinkage * F.col("parent_variance") + shrinkage * shrinkage * at_point(self.alpha_variance)).alias("v"),
         )
-        borrowed = 1 / (1 + F.col("precision") * F.col("group_variance"))
-        own, mass = (1 - borrowed) * F.col("level"), F.col("mass")
-        mean = F.sum(borrowed * F.col("first") + mass * own)
-        from_parent = borrowed * (borrowed * F.col("second") + 2 * own * F.col("first"))
-        square = F.sum(from_parent + mass * (own * own + borrowed * F.col("group_variance")))
-        return (
+        raw_moments = {"first": "m", "second": "m * m + v", "third": "m * (m * m + 3 * v)"}
+        parents = points.groupBy(self.parent, "j").agg(
+            F.sum("mass").alias("weight"), *(weighted_mean(F.expr(m), "mass").alias(n) for n, m in raw_moments.items())
+        )
+        # The skewness is what the group inherits from its parent, plus that of its own Poisson likelihood.
+        components = (
             lookup(self._groups(posterior.values["group_sigma"]), parents, [self.parent, "j"])
-            .groupBy(*self.groups.columns)
-            .agg(
-                (self.centre + mean).alias("mean"),
-                (square - mean * mean).alias("variance"),
-                (self.centre + F.sum("first")).alias("parent_mean"),
+            .selectExpr("*", "1 / (1 + precision * group_variance) as borrowed")
+            .selectExpr(
+                "*",
+                f"{self.centre!r}d + borrowed * first + (1 - borrowed) * level as mean",
+                "borrowed * (borrowed * (second - first * first) + group_variance) as variance",
+                "pow(borrowed, 3) * (third - 3 * first * second + 2 * pow(first, 3)) as inherited",
             )
+            .selectExpr("*", "inherited / pow(variance, 1.5) - precision * pow(variance, 1.5) as skewness")
+        )
+        return components.groupBy(*self.groups.columns).agg(
+            F.expr("sum(weight * mean) as mean"),
+            F.expr("sum(weight * (mean * mean + variance)) - pow(sum(weight * mean), 2) as variance"),
+            (self.centre + F.expr("sum(weight * first)")).alias("parent_mean"),
+            F.collect_list(F.struct("weight", "mean", "variance", "skewness")).alias("components"),
         )
 
     def _groups(self, group_sigma: np.ndarray) -> DataFrame:

@@ -4,14 +4,14 @@ import math
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import clip
 from ratecraft.operators.guards import GateFailed
 from ratecraft.operators.hierarchical import PooledModel
 from ratecraft.operators.nested import fit_nested
-from ratecraft.operators.posterior import rate_quantile
+from ratecraft.operators.posterior import central_bounds
 from ratecraft.plans.credibility.classical import DISTRICT
 from ratecraft.plans.inputs import exposed_policies, sector_totals
 from ratecraft.session import materialise, small_frame, spread
@@ -31,11 +31,6 @@ def _district_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     return _districts(sector_totals(exposed_policies(spark, data_dir)), read_table(spark, data_dir, "sectors"))
 
 
-def _bounds_90() -> list[Column]:
-    moments = F.col("mean"), F.col("variance"), F.col("skewness")
-    return [rate_quantile(0.05, *moments).alias("lower_90"), rate_quantile(0.95, *moments).alias("upper_90")]
-
-
 def credibility_release(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date | None = None
 ) -> DataFrame:
@@ -52,17 +47,16 @@ def credibility_release(
         raise GateFailed("The hierarchical model did not converge")
 
     grand_rate = math.exp(model.posterior.mean("alpha"))
-    observed, rate = F.col("claims") / F.col("exposure"), F.exp("mean")
+    observed, rate = F.col("claims") / F.col("exposure"), F.col("posterior_rate")
     gap = F.abs(observed - grand_rate)
     estimates = model.with_rates(districts).select(
         DISTRICT,
         "claims",
         "exposure",
         observed.alias("observed_rate"),
-        rate.alias("posterior_rate"),
+        rate,
         F.lit(grand_rate).alias("grand_rate"),
-        "posterior_sd",
-        *_bounds_90(),
+        *("posterior_sd", "lower_90", "upper_90"),
         (rate / grand_rate).alias("relativity"),
         F.when(gap > 1e-6, clip(1 - F.abs(rate - grand_rate) / gap, 0.0, 1.0)).otherwise(1.0).alias("shrinkage"),
     )
@@ -84,13 +78,15 @@ def nested_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """District claim rates that borrow strength first from their postcode area, and then from the portfolio."""
     fit = fit_nested(_district_experience(spark, data_dir), DISTRICT, "postcode_area")
     Run.start(spark, "nested_rates", out_dir).record("fit", converged=fit.converged, refinements=fit.refinements)
+    lower, upper = central_bounds("components", 0.9)
     return fit.groups.select(
         DISTRICT,
         "postcode_area",
         "claims",
         "exposure",
         F.exp("mean").alias("posterior_rate"),
-        *_bounds_90(),
+        F.exp(lower).alias("lower_90"),
+        F.exp(upper).alias("upper_90"),
         F.exp("parent_mean").alias("area_rate"),
         F.lit(fit.parent_sigma).alias("sigma_area"),
         F.lit(fit.group_sigma).alias("sigma_district"),

@@ -84,7 +84,7 @@ def test_each_kind_of_limit_is_met_at_the_greatest_profit(spark, odd, as_if_larg
     frame = read_table(spark, odd, "pricing_book").where(can_be_priced() & (F.col("p_demand") < 1))
     frame = frame.withColumn("claims_variance", tweedie_variance("expected_loss_cost", 1.2))
     loose = Limits(max_loss_ratio=0.99, min_retention=0.0)
-    (free,) = optimise(frame, [loose])
+    free, logistic = optimise(frame, [loose, replace(loose, demand_model="logistic")])
     kept = replace(loose, min_retention=free.retention + 0.05)
     (retaining,) = optimise(frame, [kept])
     cases = {
@@ -94,7 +94,7 @@ def test_each_kind_of_limit_is_met_at_the_greatest_profit(spark, odd, as_if_larg
         replace(loose, min_gwp=1.03 * free.gwp): {"gwp"},
         replace(kept, max_loss_ratio=retaining.loss_ratio - 0.002): {"retention", "loss_ratio"},
         replace(kept, max_loss_ratio=retaining.loss_ratio + 0.028, safety=3.0): {"retention", "loss_ratio"},
-        replace(loose, min_retention=0.85, demand_model="logistic"): {"retention"},
+        replace(logistic.limits, min_retention=logistic.retention + 0.01): {"retention"},
     }
     solutions, book = optimise(frame, list(cases)), priceable(odd).query("p_demand < 1")
     prices = frame.select(*(solution.price() for solution in solutions)).toPandas().to_numpy().T

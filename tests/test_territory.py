@@ -126,7 +126,9 @@ def test_elimination_over_several_levels_equals_the_dense_solution(spark, as_if_
     assert np.diff(found_evidence) == approx(np.diff(evidence)) and found_coefficients == approx(np.array(coefficients))
     found = field.marginals(settings).toPandas().set_index("postcode_sector").loc[sectors.postcode_sector]
     assert found[["mean", "effect"]].to_numpy().T == approx(raw[0])
-    assert found[["variance", "effect_variance"]].to_numpy().T == approx(raw[1] - raw[0] ** 2)
+    assert found.variance.to_numpy() == approx(raw[1, 0] - raw[0, 0] ** 2)
+    squares = [sum(c["weight"] * (c["mean"] ** 2 + c["variance"]) for c in parts) for parts in found.components]
+    assert squares == approx(raw[1, 1])
 
 
 @pytest.mark.parametrize("tables", ["odd", "small"])
