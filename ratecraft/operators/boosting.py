@@ -70,7 +70,12 @@ class BoostedFit:
         return 1 + int(np.argmin(self.deviances[1:])) if len(self.deviances) > 1 else len(self.trees)
 
     def model(self, n_trees: int | None = None) -> TreeEnsemble:
-        """The model, or its first ``n_trees`` trees. The first tree carries the intercept."""
+        """The model, or its first ``n_trees`` trees. The first tree carries the intercept.
+
+        Without training rows there is nothing to predict from, and the model predicts null.
+        """
+        if not self.n_train:
+            return TreeEnsemble([Tree([], np.array([math.nan]), np.zeros(1))])
         if self.failure:
             raise ValueError(f"The model could not be trained: {self.failure}")
         first, *rest = (t._replace(splits=list(map(self.grid.bins.on_values, t.splits))) for t in self.trees[:n_trees])

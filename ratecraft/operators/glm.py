@@ -68,7 +68,8 @@ class Glm:
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """``feature, factor_level, coefficient, se``, with zeros for the base levels."""
-        rows = [(*term, c, se) for term, c, se in zip(self.design.terms, self.coefficients, self.standard_errors)]
+        estimates = zip(self.design.terms, self.coefficients, self.standard_errors)
+        rows = [(*term, None if math.isnan(value) else value, error) for term, value, error in estimates]
         rows += [(name, levels[0], 0.0, 0.0) for name, levels in self.design.levels.items() if levels]
         return small_frame(spark, rows, "feature string, factor_level string, coefficient double, se double")
 
@@ -151,7 +152,7 @@ def scaled_inverse(information: np.ndarray) -> np.ndarray:
 
 def _without_data(design: Design, family: Family) -> Glm:
     size = len(design.terms)
-    return Glm(design, family, [0.0] * size, [None] * size, design.terms, 0, 0.0, 0.0, 0.0, False, 0)
+    return Glm(design, family, [math.nan] * size, [None] * size, design.terms, 0, 0.0, 0.0, 0.0, False, 0)
 
 
 def _derivatives(family: Family, trials: list[tuple[Design, np.ndarray]], batch: pd.DataFrame) -> list[np.ndarray]:

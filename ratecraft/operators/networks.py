@@ -27,14 +27,14 @@ Weights = list[np.ndarray]
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """``sparsity`` shrinks unneeded first-layer weights to 0. ``absorb_main_effects`` adds a linear bypass."""
+    """``sparsity`` pulls a unit's unneeded features to 0. ``absorb_main_effects`` adds a linear bypass."""
 
     hidden: Sequence[int] = (32, 16)
     n_networks: int = 3
     max_epochs: int = 300
     patience: int = 30
     learning_rate: float = 0.02
-    sparsity: float = 0.1
+    sparsity: float = 0.15
     absorb_main_effects: bool = False
     seed: int = DEFAULT_SEED
 
@@ -121,6 +121,10 @@ def _train(input_features: Sequence[str], settings: NetworkSettings, member: int
     sizes = [len(input_features), *settings.hidden]
     weights = [random.uniform(-1, 1, (n_in + 1, n_out)) / np.sqrt(n_in) for n_in, n_out in pairwise(sizes)]
     weights += [np.zeros((sizes[-1] + 1, 1)), np.zeros((sizes[0], 1))]
+    # Every feature starts with the same weight norm, so that many levels alone do not raise its rank.
+    same_feature = np.equal.outer(input_features, input_features)
+    n_inputs = same_feature.sum(axis=1, keepdims=True)
+    weights[0][:-1] /= np.sqrt(n_inputs)
     momenta, energies = [0.0] * len(weights), [0.0] * len(weights)
     history, best, best_epoch = [], weights, 0
     for epoch in range(settings.max_epochs + 1):
@@ -136,7 +140,8 @@ def _train(input_features: Sequence[str], settings: NetworkSettings, member: int
             break
         # In units of the score's standard deviation, pure noise pulls equally hard at any size of book.
         gradients = [gradient / np.sqrt(max(information, 1.0)) for gradient in gradients]
-        gradients[0][:-1] += settings.sparsity * np.sign(weights[0][:-1])
+        first = weights[0][:-1]
+        gradients[0][:-1] += settings.sparsity * first / np.sqrt(same_feature @ first**2 / n_inputs + 1e-12)
         gradients[-1] *= settings.absorb_main_effects
         momenta = [0.9 * momentum + 0.1 * gradient for momentum, gradient in zip(momenta, gradients)]
         energies = [0.999 * energy + 0.001 * gradient**2 for energy, gradient in zip(energies, gradients)]

@@ -49,7 +49,7 @@ def gbm_challenger_review(
     steps = metrics.roc_steps(scored, ["glm", "gbm"], "claim_count", "exposure_years")
     comparison = metrics.compare_models(steps, "glm", "gbm")
     verdict = comparison.withColumnRenamed("n_rows", "n_test").select(
-        F.lit(test_year).alias("test_year"), F.lit(fit.n_train).cast("long").alias("n_train"), "*"
+        F.lit(test_year).cast("int").alias("test_year"), F.lit(fit.n_train).cast("long").alias("n_train"), "*"
     )
     verdict = run.publish("comparison", verdict)
     challenger.save(spark, run.path("challenger"))

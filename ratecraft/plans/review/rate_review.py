@@ -13,7 +13,7 @@ from ratecraft.operators import conformal, metrics, validation
 from ratecraft.operators.boosting import Trial, boost, boost_one
 from ratecraft.operators.families import Response
 from ratecraft.operators.growing import BoostSettings
-from ratecraft.operators.guards import require_all
+from ratecraft.operators.guards import GateFailed, require_all
 from ratecraft.operators.pricing import Limits, optimise
 from ratecraft.operators.relativities import level_relativities
 from ratecraft.operators.shapley import with_attributions
@@ -79,8 +79,10 @@ class RateReview:
     def ingest(self) -> dict:
         """Store the raw and feature tables. The latest accident year is kept for testing."""
         versions = write_feature_table(self.run, self.data_dir)
-        *training_years, test_year = accident_years(feature_table(self.run).read()) or [None]
-        return versions | {"training_years": training_years, "test_year": test_year}
+        years = accident_years(feature_table(self.run).read())
+        if not years or years[0] > years[-1] - 2:
+            raise GateFailed(f"A review needs accident years to train, calibrate and test on, but has only {years}")
+        return versions | {"training_years": years[:-1], "test_year": years[-1]}
 
     def tune(self) -> dict:
         """Choose each model's settings on the last of its own training years, so the test year stays unseen."""
