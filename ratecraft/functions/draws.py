@@ -44,11 +44,14 @@ def _scramble(bits: np.ndarray) -> np.ndarray:
 
 
 def bootstrap_weights(hashes: np.ndarray, replicates: int) -> np.ndarray:
-    """Poisson(1) weights, one row per hash and one column per resample. Each weight uses 16 random bits."""
+    """Poisson(1) counts as bytes, one row per hash and one column per resample. Each uses 16 random bits."""
     steps = np.arange(1, (replicates + 3) // 4 + 1, dtype=np.uint64) * _INCREMENT
-    bits = _scramble(hashes.astype(np.uint64)[:, None] + steps).view(np.uint16)[:, :replicates]
     slots_per_count = np.diff(np.rint(np.multiply(_POISSON_CDF, 2**16)), prepend=0).astype(int)
-    return np.repeat(np.arange(len(_POISSON_CDF), dtype=float), slots_per_count)[bits]
+    count_of_bits = np.repeat(np.arange(len(_POISSON_CDF), dtype=np.uint8), slots_per_count)
+    # Small pieces stay in the processor's cache.
+    pieces = np.array_split(hashes.astype(np.uint64), 1 + len(hashes) * len(steps) // 20_000)
+    counts = [count_of_bits.take(_scramble(piece[:, None] + steps).view(np.uint16)) for piece in pieces]
+    return np.concatenate(counts)[:, :replicates]
 
 
 def shuffled_positions(positions: np.ndarray, size: int, shuffles: np.ndarray, seed: int = DEFAULT_SEED) -> np.ndarray:
@@ -57,16 +60,23 @@ def shuffled_positions(positions: np.ndarray, size: int, shuffles: np.ndarray, s
     A Feistel network permutes a slightly larger range, and results that fall outside are fed
     through again (Black and Rogaway, 2002). No task has to hold a whole permutation.
     """
-    half = np.uint64(max(2, ((size - 1).bit_length() + 1) // 2))
-    mask = np.uint64(2 ** int(half) - 1)
-    keys = np.tile(_scramble((shuffles.astype(np.uint64) + np.uint64(seed << 32)) * _INCREMENT), len(positions))
-    result = np.repeat(positions.astype(np.uint64), len(shuffles))
-    pending = np.arange(result.size)
-    while pending.size:
-        left, right, key = result[pending] >> half, result[pending] & mask, keys[pending]
+    half = max(4, ((size - 1).bit_length() + 1) // 2)
+    if half > 16:
+        raise ValueError(f"At most 2**32 positions can be shuffled, not {size}")
+    first, second = (np.uint32(multiplier & np.uint64(0xFFFFFFFF)) for multiplier in _MULTIPLIERS)
+
+    def permute(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        left, right = values >> half, values & (2**half - 1)
         for _ in range(6):
-            key = key + _INCREMENT
-            left, right = right, left ^ (_scramble(right + key) & mask)
-        result[pending] = (left << half) | right
-        pending = pending[result[pending] >= size]
+            keys = keys * second + first
+            mixed = (right + keys) * first
+            left, right = right, left ^ ((mixed ^ (mixed >> 15)) * second >> (32 - half))
+        return (left << half) | right
+
+    keys = _scramble((shuffles.astype(np.uint64) + np.uint64(seed << 32)) * _INCREMENT).astype(np.uint32)
+    result = permute(positions.astype(np.uint32)[:, None], keys).ravel()
+    outside = np.flatnonzero(result >= size)
+    while outside.size:
+        result[outside] = moved = permute(result[outside], keys[outside % len(keys)])
+        outside = outside[moved >= size]
     return result.astype(np.int64).reshape(len(positions), len(shuffles))

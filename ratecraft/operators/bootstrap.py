@@ -69,7 +69,8 @@ def _condense(scores: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np
     scores stay apart because their ties may continue in another batch or partition.
     """
     scores, starts = np.unique(scores, return_index=True)
-    stretches = np.add.reduceat(stretches, starts)
+    if len(scores) < len(stretches):
+        stretches = np.add.reduceat(stretches, starts)
     if len(scores) <= 3:
         return scores, stretches
     x, y, bulge = stretches[1:-1].transpose(1, 0, 2)
@@ -78,15 +79,25 @@ def _condense(scores: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np
     return scores[[0, 1, -1]], np.array([stretches[0], [width, rise, area - width * rise / 2], stretches[-1]])
 
 
+def _steps(rows: pd.DataFrame, replicates: int) -> tuple[np.ndarray, np.ndarray]:
+    """The straight stretches of sorted rows. Inner scores without any rise run together into one."""
+    scores, starts, step = np.unique(rows["score"], return_index=True, return_inverse=True)
+    apart = np.bincount(step, rows["y"] != 0) > 0
+    apart[[0, -1]] = True
+    begins = apart | np.roll(apart, 1)
+    weights = np.ones((replicates + 1, len(rows)), np.uint8)
+    weights[1:] = bootstrap_weights(rows["bits"].to_numpy(), replicates).T
+    sides, starts = np.ascontiguousarray(rows[["x", "y"]].to_numpy().T), starts[begins]
+    stretches = np.array([np.add.reduceat(sides * resample, starts, axis=1) for resample in weights]).T
+    return scores[begins], np.pad(stretches, [(0, 0), (0, 1), (0, 0)])
+
+
 def _resampled_stretches(replicates: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     curves: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
         for group, rows in batch.groupby("group"):
-            weights = np.hstack([np.ones((len(rows), 1)), bootstrap_weights(rows["bits"].to_numpy(), replicates)])
-            scores, starts = np.unique(rows["score"], return_index=True)
-            x, y = (np.add.reduceat(weights * rows[[axis]].to_numpy(), starts) for axis in "xy")
-            curve = scores, np.stack([x, y, np.zeros_like(x)], axis=1)
-            curves[group] = _condense(*(map(np.concatenate, zip(curves[group], curve)) if group in curves else curve))
+            curve = _condense(*_steps(rows, replicates))
+            curves[group] = _condense(*map(np.concatenate, zip(curves[group], curve))) if group in curves else curve
     for group, curve in curves.items():
         for score, (x, y, bulge) in zip(*curve):
             stretch = {"score": score, "x": x, "y": y, "bulge": bulge}

@@ -134,7 +134,7 @@ def _train(input_features: Sequence[str], settings: NetworkSettings, member: int
         (deviance, held_out_deviance, information), *gradients = measured
         history.append((float(deviance), float(held_out_deviance)))
         # The untrained network has no path to its output and so ranks nothing; it is never the one kept.
-        if epoch == 1 or held_out_deviance < history[best_epoch][1]:
+        if epoch == 1 or held_out_deviance < history[best_epoch][1] - 1e-6:
             best, best_epoch = weights, epoch
         if epoch - best_epoch >= settings.patience:
             break

@@ -45,7 +45,8 @@ def running_totals(
         return sliced.select(*by, *order, *sums, *sums_over(group, order, "before"))
     slice_totals = sliced.groupBy(*group, "_slice").agg(*(F.sum(name).alias(name) for name in sums))
     offsets = slice_totals.select(*by, "_slice", *sums_over(group, ["_slice"], "offset"))
-    within = sliced.select("*", *sums_over([*by, "_slice"], order, "within")[: len(sums)])
+    one_per_task = sliced.repartitionById(n_partitions(sliced), "_slice")
+    within = one_per_task.select("*", *sums_over(["_slice", *by], order, "within")[: len(sums)])
     return join_groups(within, offsets, [*by, "_slice"]).select(
         *by,
         *order,
@@ -106,7 +107,8 @@ def quantile_edges(
 
     ``count`` is the number of rows that each row stands for, when they are already aggregated.
     """
-    totals = running_totals(rows.where(F.col(value).isNotNull()), [value], by, None if count is None else {"n": count})
+    count = F.lit(1) if count is None else count
+    totals = running_totals(rows.where(F.col(value).isNotNull() & (count > 0)), [value], by, {"n": count})
     return totals.groupBy(*by).agg(F.array(*(quantile(value, k / n_bins) for k in range(1, n_bins))).alias("edges"))
 
 

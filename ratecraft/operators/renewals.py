@@ -1,6 +1,8 @@
 """Pricing single renewals under the equivalent new business price (ENBP), and proving compliance with it."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import clip
@@ -26,23 +28,17 @@ def with_best_renewal_price(offers: DataFrame, n_prices: int = 50) -> DataFrame:
     An offer renews with ``base_prob`` at its ``offer_price``, and ``cate`` is the change in that
     probability per unit of log price. Ties go to the lowest price, and the ceiling beats the floor.
     """
-    floor, ceiling = F.least("tech_prem", "enbp"), F.col("enbp")
-
-    def probability(price: Column) -> Column:
-        return F.least(F.greatest(F.col("base_prob") + F.col("cate") * F.log(price / F.col("offer_price")), F.lit(0.0)), F.lit(1.0))
-
-    def profit(price: Column) -> Column:
-        return (price - F.col("tech_prem")) * probability(price)
-
-    def candidate(step: Column) -> Column:
-        return F.when(step == n_prices - 1, ceiling).otherwise(floor + (ceiling - floor) * step / (n_prices - 1))
-
-    profits = F.transform(F.sequence(F.lit(0), F.lit(n_prices - 1)), lambda step: profit(candidate(step)))
-    price = F.col("optimal_price")
-    return (
-        offers.withColumn("_profits", profits)
-        .withColumn("_best", F.array_position("_profits", F.array_max("_profits")) - 1)
-        .withColumn("optimal_price", candidate(F.col("_best")))
-        .withColumns({"renewal_prob": probability(price), "expected_profit": profit(price), "enbp_headroom": ceiling - price})
-        .drop("_profits", "_best")
-    )
+    inputs = ["tech_prem", "enbp", "offer_price", "base_prob", "cate"]
+
+    # Spark interprets functions over arrays element by element, which is far slower than one array operation per batch.
+    @F.pandas_udf("optimal_price double, renewal_prob double, expected_profit double, enbp_headroom double")
+    def best(batch: pd.DataFrame) -> pd.DataFrame:
+        cost, ceiling, offered, base, slope = batch[inputs].to_numpy().T
+        prices = np.linspace(np.minimum(cost, ceiling), ceiling, n_prices)
+        chances = np.clip(base + slope * np.log(prices / offered), 0, 1)
+        profits = (prices - cost) * chances
+        chosen = profits.argmax(axis=0), np.arange(len(batch))
+        results = {"optimal_price": prices[chosen], "renewal_prob": chances[chosen], "expected_profit": profits[chosen]}
+        return pd.DataFrame(results | {"enbp_headroom": ceiling - prices[chosen]})
+
+    return offers.withColumn("_best", best(F.struct(*inputs))).select(*offers.columns, "_best.*")

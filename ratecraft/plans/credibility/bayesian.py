@@ -14,7 +14,7 @@ from ratecraft.operators.nested import fit_nested
 from ratecraft.operators.posterior import central_bounds
 from ratecraft.plans.credibility.classical import DISTRICT
 from ratecraft.plans.inputs import exposed_policies, sector_totals
-from ratecraft.session import materialise, small_frame, spread
+from ratecraft.session import materialise, small_frame
 from ratecraft.sources.factor_csv import write_csv
 from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import read_table
@@ -24,7 +24,9 @@ THIN_EXPOSURE = 100
 
 def _districts(by_sector: DataFrame, sectors: DataFrame) -> DataFrame:
     totals = F.sum("claims").alias("claims"), F.sum("exposure").alias("exposure")
-    return materialise(by_sector.join(sectors, "postcode_sector").groupBy(DISTRICT, "postcode_area").agg(*totals))
+    districts = by_sector.join(sectors, "postcode_sector").groupBy(DISTRICT, "postcode_area").agg(*totals)
+    # A district is a few bytes but much arithmetic, so the districts are spread over all cores.
+    return materialise(districts.repartition(sectors.sparkSession.sparkContext.defaultParallelism, DISTRICT))
 
 
 def _district_experience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,7 @@ def predictive_check(spark: SparkSession, data_dir: str) -> DataFrame:
     n, total, ratio, n_thin = districts.agg(
         F.count("*"), F.sum("claims"), F.try_divide(F.var_pop("claims"), F.avg("claims")), F.count_if(is_thin)
     ).first()
-    totals, squares, covered = PooledModel.fit(districts).replicate(materialise(spread(districts)), DISTRICT, is_thin)
+    totals, squares, covered = PooledModel.fit(districts).replicate(districts, DISTRICT, is_thin)
     p_total = float(np.mean(totals >= total)) if n else None
     p_ratio = float(np.mean(squares / np.maximum(totals, 1) - totals / n >= ratio - 1e-9)) if total else None
     row = n, total or 0, ratio, p_total, p_ratio, n_thin, covered / n_thin if n_thin else None
@@ -111,7 +113,7 @@ def predictive_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poisson against negative binomial district counts, by leave-one-out fit. Within two standard errors is a tie."""
-    districts = materialise(spread(_district_experience(spark, data_dir)))
+    districts = _district_experience(spark, data_dir)
     scores = districts.select(
         PooledModel.fit(districts).held_out_log_probability().alias("poisson"),
         PooledModel.fit(districts, negative_binomial=True).held_out_log_probability().alias("negbin"),

@@ -45,7 +45,9 @@ class Run:
 
     def publish(self, name: str, rows: DataFrame, **stamps: object) -> DataFrame:
         """Overwrite a table with stamped rows, and return them as stored, without the stamps."""
-        self.stamp(rows, **stamps).write.mode("overwrite").parquet(self.path(name))
+        stamped = self.stamp(rows, **stamps)
+        # A few summary rows would otherwise become one file per core.
+        (stamped.hint("rebalance") if rows.isLocal() else stamped).write.mode("overwrite").parquet(self.path(name))
         return self.read(name, rows.schema)
 
     def log(self, name: str, rows: DataFrame, **stamps: object) -> DataFrame:
