@@ -14,7 +14,7 @@ from ratecraft.session import create_session
 
 
 def parse_options(job: catalogue.Job, assignments: Sequence[str]) -> dict[str, object]:
-    """Read ``name=value`` options. A value is a date, JSON or text; a JSON object changes fields of a settings object."""
+    """Read ``name=value`` options. A value is a date, JSON or text; a JSON object updates a settings object."""
     parameters = dict(list(inspect.signature(job).parameters.items())[2:])
     options: dict[str, object] = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
@@ -35,7 +35,9 @@ def parse_options(job: catalogue.Job, assignments: Sequence[str]) -> dict[str, o
 def main(arguments: Sequence[str] | None = None) -> None:
     """List the jobs, or run one and show or store its result."""
     jobs = catalogue.jobs()
-    parser = argparse.ArgumentParser(prog="ratecraft", description="Run a pricing job. Without arguments, list the jobs.")
+    parser = argparse.ArgumentParser(
+        prog="ratecraft", description="Run a pricing job. Without arguments, list the jobs."
+    )
     parser.add_argument("job", nargs="?", choices=sorted(jobs), metavar="JOB")
     parser.add_argument("data_dir", nargs="?", metavar="DATA_DIR", help="the folder of input tables")
     parser.add_argument("options", nargs="*", metavar="name=value", help="options of the job, such as out_dir")

@@ -154,7 +154,8 @@ def _start(trial: Trial, grid: Grid, family: LogLink, totals: Sequence[Sequence[
     if not n_train:
         return BoostedFit(trial, grid, 0.0, 0, int(n_valid), valid_weight, [], failure="no training rows")
     intercept = family.link(total / weight)
-    deviances = [float(2 * (family.loss(valid_weight, valid_total, intercept) - least_loss) / valid_weight)] if n_valid else []
+    excess_loss = float(family.loss(valid_weight, valid_total, intercept) - least_loss)
+    deviances = [2 * excess_loss / valid_weight] if n_valid else []
     return BoostedFit(trial, grid, intercept, int(n_train), int(n_valid), valid_weight, deviances)
 
 

@@ -1,4 +1,4 @@
-"""Poisson bootstraps. Each task adds up its own rows for every resample, so rows are never copied or shuffled per resample."""
+"""Poisson bootstraps. Each task adds up its own rows for every resample, so rows are never copied per resample."""
 
 from collections.abc import Iterator, Sequence
 from functools import partial

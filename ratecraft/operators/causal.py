@@ -81,8 +81,8 @@ class Effect:
         estimated = rows.withColumn(name, self.design.linear_predictor(self.coefficients))
         return _with_bounds(estimated, name, standard_error(self._inputs()))
 
-    def per_group(self, rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-        """Each group's mean effect with 95% bounds. Its rows share their estimation error, which does not average out."""
+    def per_group(self, rows: DataFrame, by: Sequence[str], name: str, size: str = "n_rows") -> DataFrame:
+        """Each group's size and mean effect, with 95% bounds. Its rows share their error, which does not cancel."""
 
         @F.pandas_udf("array<double>")
         def error_sources(batch: pd.DataFrame) -> pd.Series:
@@ -95,9 +95,9 @@ class Effect:
         groups = (
             cells.select(*by, "count", name, F.posexplode("errors").alias("source", "error"))
             .groupBy(*by, "source")
-            .agg(weighted_mean(name, "count").alias(name), weighted_mean("error", "count").alias("error"))
+            .agg(F.sum("count").alias(size), *(weighted_mean(each, "count").alias(each) for each in (name, "error")))
             .groupBy(*by)
-            .agg(F.max(name).alias(name), F.sqrt(F.sum(F.col("error") ** 2)).alias("se"))
+            .agg(F.max(size).alias(size), F.max(name).alias(name), F.sqrt(F.sum(F.col("error") ** 2)).alias("se"))
         )
         return _with_bounds(groups, name, F.col("se")).drop("se")
 
@@ -148,7 +148,10 @@ def cross_fit(rows: DataFrame, designs: Sequence[Design]) -> list[CrossFit]:
         mean_square = max(float(squared_errors) / n_rows, 0.0)
         residual_variance = max(mean_square - float(errors / n_rows) ** 2, 0.0)
         fits[number] = replace(
-            fit, treatment_variance=treatment_variance, residual_variance=residual_variance, mean_squared_error=mean_square
+            fit,
+            treatment_variance=treatment_variance,
+            residual_variance=residual_variance,
+            mean_squared_error=mean_square,
         )
     return fits
 

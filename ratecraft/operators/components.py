@@ -41,7 +41,8 @@ def _merge_locally(depth: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
 
 
 def _roots(edges: DataFrame, depth: int = 0) -> DataFrame:
-    merged = materialise(edges.repartitionByRange("node", "neighbour").mapInPandas(partial(_merge_locally, depth), edges.schema))
+    nearby = edges.repartitionByRange("node", "neighbour")
+    merged = materialise(nearby.mapInPandas(partial(_merge_locally, depth), edges.schema))
     if n_partitions(merged) <= 1:
         return merged.toDF("node", "root")
     roots = merged.groupBy("node").agg(F.min("neighbour").alias("root"))

@@ -33,7 +33,7 @@ class Design:
         bases: Mapping[str, str] | None = None,
         base_weight: Column | None = None,
     ) -> "Design":
-        """Find the levels. A base is the one named in ``bases``, else the heaviest by ``base_weight``, else the first."""
+        """Find the levels. A base comes from ``bases``, else is the heaviest by ``base_weight``, else the first."""
         levels = {}
         for name, weights in level_weights(rows, factors, base_weight).items():
             base = (bases or {}).get(name)

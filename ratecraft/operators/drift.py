@@ -62,7 +62,8 @@ def stability_by_bin(cells: DataFrame, value: str, by: Sequence[str]) -> DataFra
     current = F.col("is_current")
     binned = with_quantile_bin(cells, value, "bin_no", by, N_BINS, F.when(~current, F.col("n_rows")))
     per_bin = binned.groupBy(*by, "bin_no").agg(
-        F.sum(F.when(~current, F.col("weight"))).alias("reference"), F.sum(F.when(current, F.col("weight"))).alias("current")
+        F.sum(F.when(~current, F.col("weight"))).alias("reference"),
+        F.sum(F.when(current, F.col("weight"))).alias("current"),
     )
     groups = per_bin.groupBy(*by).agg(
         F.map_from_entries(F.collect_list(F.struct("bin_no", F.struct(*PERIODS)))).alias("bins"),

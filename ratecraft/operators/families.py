@@ -15,7 +15,7 @@ _SMALLEST_MEAN = 1e-12
 
 @dataclass(frozen=True)
 class LogLink:
-    """A Tweedie distribution with a log link. Power 1 is Poisson and power 2 is Gamma.
+    """A Tweedie distribution with a log link. Power 0 is squared loss, 1 is Poisson and 2 is Gamma.
 
     The methods take cells: their summed ``weight``, their weighted ``total`` outcome and their
     linear predictor ``eta``.
@@ -70,8 +70,8 @@ class LogLink:
         return y ** (2 - self.power) / ((2 - self.power) * (self.power - 1))
 
     def curvature(self, fitted: np.ndarray, observed: np.ndarray) -> np.ndarray:
-        """The second derivative of the loss, from the two ``sides``."""
-        return (2 - self.power) * fitted + (self.power - 1) * observed
+        """The second derivative of the loss, from the two ``sides``; its expectation where it could be negative."""
+        return fitted if self.power < POISSON else (2 - self.power) * fitted + (self.power - 1) * observed
 
     def derivatives(self, weight: np.ndarray, total: np.ndarray, eta: np.ndarray) -> tuple[np.ndarray, ...]:
         """The score, the observed information and the expected information."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators.design import Design
-from ratecraft.operators.families import Family, LogitLink, LogLink, Response
+from ratecraft.operators.families import Family, LogLink, LogitLink, Response
 from ratecraft.operators.passes import Search, in_lockstep, passes_over
 from ratecraft.session import materialise, small_frame
 from ratecraft.sources import files
@@ -168,7 +168,8 @@ def _derivatives(family: Family, trials: list[tuple[Design, np.ndarray]], batch:
         score, observed, expected = family.derivatives(weight, total, eta)
         hessian = (matrix.T * observed) @ matrix
         information = (matrix.T * expected) @ matrix if family.has_dispersion else hessian
-        parts += [np.array([family.loss(weight, total, eta).sum(), pearson.sum()]), score @ matrix, hessian, information]
+        misfit = np.array([family.loss(weight, total, eta).sum(), pearson.sum()])
+        parts += [misfit, score @ matrix, hessian, information]
     return parts
 
 

@@ -140,7 +140,9 @@ class Grower:
             splits.append(self.grid.bins.on_codes(name, self.grid.chosen[name][position]))
             gains.append(best_gain)
             self.proven[name][self.grid.chosen[name][position]] = best_gain / 2**depth
-        leaf_score, leaf_curvature, rows = (np.bincount(leaf, s, 2 ** len(splits)) for s in (score, curvature, self.n_rows))
+        leaf_score, leaf_curvature, rows = (
+            np.bincount(leaf, s, 2 ** len(splits)) for s in (score, curvature, self.n_rows)
+        )
         newton_step = np.clip(leaf_score / (leaf_curvature + self.penalty), -_LARGEST_NEWTON_STEP, _LARGEST_NEWTON_STEP)
         values = self.settings.learning_rate * newton_step
         self.eta += values[leaf]

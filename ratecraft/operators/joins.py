@@ -18,8 +18,10 @@ _HOT_PARTS = 2000
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table's uncompressed size against ``spark.ratecraft.broadcastBytes``."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    texts = [f"`{n}`" if kind == "string" else f"to_json(`{n}`)" for n, kind in table.dtypes if kind == "string" or "<" in kind]
-    row_bytes = " + ".join([f"{16 + 8 * len(table.columns)}", *(f"coalesce(octet_length({text}), 0)" for text in texts)])
+    texts = [f"`{name}`" for name, kind in table.dtypes if kind in ("string", "binary")]
+    texts += [f"to_json(`{name}`)" for name, kind in table.dtypes if kind.startswith(("array", "map", "struct"))]
+    fixed_bytes = 16 + 8 * len(table.columns)
+    row_bytes = " + ".join([str(fixed_bytes), *(f"coalesce(octet_length({text}), 0)" for text in texts)])
     return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
 
 

@@ -17,7 +17,9 @@ from ratecraft.session import materialise
 PROMOTE_FROM_LIFT, KEEP_UP_TO_LIFT = 0.03, 0.01
 
 
-def lorenz_steps(rows: DataFrame, score: str, x: Column, y: Column, by: Sequence[str] = (), **sums: Column) -> DataFrame:
+def lorenz_steps(
+    rows: DataFrame, score: str, x: Column, y: Column, by: Sequence[str] = (), **sums: Column
+) -> DataFrame:
     """Running totals of ``x`` and ``y`` over the distinct scores, which are the corners of a Lorenz curve."""
     return running_totals(rows, [score], by, {"x": x.cast("double"), "y": y.cast("double")} | sums)
 

@@ -16,11 +16,11 @@ from ratecraft.operators.hierarchical import ALPHA_PRIOR_SCALE, SIGMA_PRIOR_SCAL
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.posterior import (
     MAX_REFINEMENTS,
-    SETTLED_WITHIN,
     Axis,
     GridPosterior,
     explore,
     first_stand_ins,
+    has_settled,
     refine_stand_ins,
 )
 from ratecraft.session import materialise
@@ -49,7 +49,7 @@ def fit_nested(groups: DataFrame, group: str, parent: str) -> NestedFit:
         model = _GaussianModel(state.select(*groups.columns, "precision", "observation"), parent, centre)
         posterior = explore(model.log_density, axes, _GRID_SIZE)
         state, axes = materialise(refine_stand_ins(model.marginals(posterior))), posterior.axes
-        settled = (state.agg(F.max("movement")).first()[0] or 0) < SETTLED_WITHIN
+        settled = has_settled(state)
         if settled:
             break
     sigmas = posterior.mean("parent_sigma"), posterior.mean("group_sigma")
@@ -118,7 +118,7 @@ class _GaussianModel:
         return self.groups.select("*", (F.col("observation") - self.centre).alias("level"), spreads)
 
     def _parents(self, parent_sigma: np.ndarray, group_sigma: np.ndarray) -> DataFrame:
-        """Per parent and grid point: the ``level`` its groups suggest, with what ``weight``, and how well they agree."""
+        """Per parent and grid point: the ``level`` its groups suggest, their ``weight``, and how well they agree."""
         weight, level = 1 / (1 / F.col("precision") + F.col("group_variance")), F.col("level")
         scatter = F.sum(weight * level * level) - F.sum(weight * level) ** 2 / F.sum(weight)
         return (

@@ -6,6 +6,7 @@ weighs both (Tsang et al., 2018). Training is full-batch over rating cells: an e
 that adds up the gradients of the whole ensemble.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +25,9 @@ from ratecraft.operators.passes import Search, in_lockstep, passes_over
 # A network's weights: one matrix per layer, whose last row is the bias, and then the linear bypass.
 Weights = list[np.ndarray]
 
+# The sparsity penalty grows over this many epochs. At once, it would empty the first layer before anything is learned.
+_WARM_UP_EPOCHS = 50
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -124,9 +128,9 @@ def _train(input_features: Sequence[str], settings: NetworkSettings, member: int
     # Every feature starts with the same weight norm, so that many levels alone do not raise its rank.
     same_feature = np.equal.outer(input_features, input_features)
     n_inputs = same_feature.sum(axis=1, keepdims=True)
-    weights[0][:-1] /= np.sqrt(n_inputs)
+    weights[0][:-1] *= np.sqrt(6 / n_inputs)
     momenta, energies = [0.0] * len(weights), [0.0] * len(weights)
-    history, best, best_epoch = [], weights, 0
+    history, best, best_deviance, last_gain = [], weights, math.inf, 0
     for epoch in range(settings.max_epochs + 1):
         measured = yield weights
         if not measured:
@@ -134,14 +138,16 @@ def _train(input_features: Sequence[str], settings: NetworkSettings, member: int
         (deviance, held_out_deviance, information), *gradients = measured
         history.append((float(deviance), float(held_out_deviance)))
         # The untrained network has no path to its output and so ranks nothing; it is never the one kept.
-        if epoch == 1 or held_out_deviance < history[best_epoch][1] - 1e-6:
-            best, best_epoch = weights, epoch
-        if epoch - best_epoch >= settings.patience:
+        if epoch > 0 and held_out_deviance < best_deviance:
+            best, best_deviance = weights, held_out_deviance
+        if held_out_deviance < history[last_gain][1] - 1e-6:
+            last_gain = epoch
+        if epoch - last_gain >= settings.patience:
             break
         # In units of the score's standard deviation, pure noise pulls equally hard at any size of book.
         gradients = [gradient / np.sqrt(max(information, 1.0)) for gradient in gradients]
-        first = weights[0][:-1]
-        gradients[0][:-1] += settings.sparsity * first / np.sqrt(same_feature @ first**2 / n_inputs + 1e-12)
+        first, pull = weights[0][:-1], settings.sparsity * min(1.0, epoch / _WARM_UP_EPOCHS)
+        gradients[0][:-1] += pull * first / np.sqrt(same_feature @ first**2 / n_inputs + 1e-12)
         gradients[-1] *= settings.absorb_main_effects
         momenta = [0.9 * momentum + 0.1 * gradient for momentum, gradient in zip(momenta, gradients)]
         energies = [0.999 * energy + 0.001 * gradient**2 for energy, gradient in zip(energies, gradients)]

@@ -133,6 +133,12 @@ class Solution:
         inputs = F.struct(*(value.alias(name) for name, value in self.limits.inputs().items()))
         return best_price(inputs) if self.feasible else F.lit(None).cast("double")
 
+    def apply(self, book: DataFrame) -> DataFrame:
+        """Add each policy's ``new_premium`` and ``expected_demand``, under this scenario's ``elasticity``."""
+        priced = book.withColumns({"new_premium": self.price(), "elasticity": F.col(self.limits.elasticity)})
+        demand = DEMAND_MODELS[self.limits.demand_model].column(F.col("new_premium"))
+        return priced.withColumn("expected_demand", demand)
+
 
 def portfolio_results(price: Column, demand: Column) -> list[Column]:
     """Aggregates: expected ``profit``, ``gwp``, ``loss_ratio`` and the ``retention`` of renewals."""
@@ -279,7 +285,9 @@ class _DualSearch:
         multipliers = self._multipliers(self.pressure, self.log_value)
         upwards, downwards = max(self.pressure, 0.0), max(-self.pressure, 0.0)
         profit_weight = max(1 - upwards * self.limits.max_loss_ratio - downwards, _TOLERANCE)
-        worths = {"loss_ratio": upwards * gwp, "gwp": downwards, "retention": multipliers.retention_value * self.n_renewals}
+        worths = {
+            "loss_ratio": upwards * gwp, "gwp": downwards, "retention": multipliers.retention_value * self.n_renewals
+        }
         return Solution(
             self.limits,
             self.converged,

@@ -13,7 +13,8 @@ PENNY = 0.01
 def with_enbp_audit(offers: DataFrame, price: str, ceiling: str = "enbp") -> DataFrame:
     """Add ``margin``, ``compliant``, ``at_ceiling`` and ``pct_above``; all null without a positive ceiling."""
     margin = F.col("margin")
-    return offers.withColumn("margin", F.when(F.col(ceiling) > 0, F.round(F.col(ceiling) - F.col(price), 6))).withColumns(
+    headroom = F.when(F.col(ceiling) > 0, F.round(F.col(ceiling) - F.col(price), 6))
+    return offers.withColumn("margin", headroom).withColumns(
         {
             "compliant": margin >= -PENNY,
             "at_ceiling": F.abs(margin) <= PENNY,
@@ -22,12 +23,15 @@ def with_enbp_audit(offers: DataFrame, price: str, ceiling: str = "enbp") -> Dat
     )
 
 
-def with_best_renewal_price(offers: DataFrame, n_prices: int = 50) -> DataFrame:
+def with_best_renewal_price(offers: DataFrame, objective: str = "profit", n_prices: int = 50) -> DataFrame:
     """Add the most profitable of evenly spaced prices from ``tech_prem`` to ``enbp``, and what it should yield.
 
     An offer renews with ``base_prob`` at its ``offer_price``, and ``cate`` is the change in that
     probability per unit of log price. Ties go to the lowest price, and the ceiling beats the floor.
+    With ``objective="retention"`` the price most likely to renew is taken instead.
     """
+    if objective not in ("profit", "retention"):
+        raise ValueError(f"The objective is 'profit' or 'retention', not {objective!r}")
     inputs = ["tech_prem", "enbp", "offer_price", "base_prob", "cate"]
 
     # Spark interprets functions over arrays element by element, which is far slower than one array operation per batch.
@@ -37,7 +41,7 @@ def with_best_renewal_price(offers: DataFrame, n_prices: int = 50) -> DataFrame:
         prices = np.linspace(np.minimum(cost, ceiling), ceiling, n_prices)
         chances = np.clip(base + slope * np.log(prices / offered), 0, 1)
         profits = (prices - cost) * chances
-        chosen = profits.argmax(axis=0), np.arange(len(batch))
+        chosen = (profits if objective == "profit" else chances).argmax(axis=0), np.arange(len(batch))
         results = {"optimal_price": prices[chosen], "renewal_prob": chances[chosen], "expected_profit": profits[chosen]}
         return pd.DataFrame(results | {"enbp_headroom": ceiling - prices[chosen]})
 

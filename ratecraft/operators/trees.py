@@ -47,21 +47,19 @@ class TreeEnsemble:
         """Load a model from its table, which has one tree per row."""
         if (table.agg(F.sum(F.size("leaf_values"))).first()[0] or 0) > MAX_LEAVES:
             raise ValueError(f"A model may have at most {MAX_LEAVES} leaves")
-        rows = sorted(table.collect(), key=lambda row: row.tree_id)
-        return cls([Tree([Split(*s) for s in r.splits], np.array(r.leaf_values), np.array(r.leaf_weights)) for r in rows])
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TreeEnsemble":
-        """Read a saved model."""
-        return cls.from_table(spark.read.schema(SCHEMAS["boosted_trees"]).parquet(path))
+        trees = [
+            Tree([Split(*split) for split in row.splits], np.array(row.leaf_values), np.array(row.leaf_weights))
+            for row in sorted(table.collect(), key=lambda row: row.tree_id)
+        ]
+        return cls(trees)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model in the layout of the ``boosted_trees`` table, so that it can take that table's place."""
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model in the layout of the ``boosted_trees`` table, so that a saved one can take that table's place."""
         rows = [
             (number, [split._asdict() for split in tree.splits], tree.leaf_values, tree.leaf_weights)
             for number, tree in enumerate(self.trees)
         ]
-        small_frame(spark, rows, SCHEMAS["boosted_trees"]).hint("rebalance").write.mode("overwrite").parquet(path)
+        return small_frame(spark, rows, SCHEMAS["boosted_trees"])
 
     @property
     def features(self) -> list[str]:

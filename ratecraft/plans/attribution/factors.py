@@ -5,18 +5,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import band, map_levels, present
+from ratecraft.functions.columns import band, map_levels, positive, present
 from ratecraft.operators import relativities
+from ratecraft.operators.boosting import boost_with_early_stopping
 from ratecraft.operators.design import CONTINUOUS
 from ratecraft.operators.families import Response
 from ratecraft.operators.glm import fit_glm
 from ratecraft.operators.guards import require_all
 from ratecraft.operators.shapley import with_attributions
-from ratecraft.operators.tariffs import parity
+from ratecraft.operators.tariffs import LEVEL, parity
+from ratecraft.operators.trees import TreeEnsemble
 from ratecraft.plans.inputs import RATING_FEATURES, approved_model, convicted, exposed_policies, in_rated_area
 from ratecraft.session import small_frame
-from ratecraft.sources.factor_csv import read_factor_csv, write_factor_csv
+from ratecraft.sources.factor_csv import as_factor_csv, read_factor_csv
 from ratecraft.sources.outputs import Run
+from ratecraft.sources.tables import read_table
 
 AGE_CUTS = (22, 25, 30, 40, 55, 70)
 AGE_MIDPOINTS = {"17-21": 19, "22-24": 23, "25-29": 27, "30-39": 34, "40-54": 47, "55-69": 62, "70+": 75}
@@ -55,12 +58,31 @@ def attribution_relativity_release(
     table = relativities.level_relativities(explained, _levels() | {"conviction_points": convicted()}, BASES)
     table = run.publish("relativities", table, model_name="approved_frequency", n_policies=n_policies)
     rated = table.dropna(subset="relativity")
-    write_factor_csv(rated, run.path("rating_engine_import"))
-    round_trip = parity(rated, read_factor_csv(spark, run.path("rating_engine_import")).fillna("", "factor_level"))
-    require_all(round_trip, F.abs(F.col("our_relativity") - F.col("vendor_relativity")) < 1e-4, "their value in the CSV")
+    exported = run.export("rating_engine_import", as_factor_csv(rated))
+    round_trip = parity(rated, read_factor_csv(spark, exported).fillna("", "factor_level"))
+    require_all(
+        round_trip, F.abs(F.col("our_relativity") - F.col("vendor_relativity")) < 1e-4, "their value in the CSV"
+    )
     return table
 
 
+def boosted_premium_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pure premium factors from boosted models: the approved frequency model's times a new severity model's."""
+    claims = read_table(spark, data_dir, "motor_policies").where(positive("claim_count", "incurred"))
+    cost_model = boost_with_early_stopping(claims, Response.severity(), RATING_FEATURES, "policy_id")
+
+    def factors(name: str, rows: DataFrame, model: TreeEnsemble, weight: str) -> DataFrame:
+        explained = with_attributions(rows, model, list(_levels()))
+        table = relativities.level_relativities(explained, _levels(), BASES, weight)
+        return table.select(*LEVEL, F.col("relativity").alias(name))
+
+    frequency = factors(
+        "frequency", exposed_policies(spark, data_dir), approved_model(spark, data_dir), "exposure_years"
+    )
+    both = frequency.join(factors("severity", claims, cost_model, "claim_count"), LEVEL, "left")
+    return both.withColumn("pure_premium", F.col("frequency") * F.col("severity"))
+
+
 def attribution_curve_loess(spark: SparkSession, data_dir: str, *, feature: str = "driver_age") -> DataFrame:
     """The model's age effect, smoothed into a 100-point relativity curve."""
     explained = with_attributions(exposed_policies(spark, data_dir), approved_model(spark, data_dir), [feature])

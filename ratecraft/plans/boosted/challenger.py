@@ -52,7 +52,7 @@ def gbm_challenger_review(
         F.lit(test_year).cast("int").alias("test_year"), F.lit(fit.n_train).cast("long").alias("n_train"), "*"
     )
     verdict = run.publish("comparison", verdict)
-    challenger.save(spark, run.path("challenger"))
+    run.publish("challenger", challenger.to_table(spark))
     run.record("challenger", settings=asdict(settings), **verdict.first().asDict())
     return verdict
 
@@ -72,13 +72,15 @@ def _assess_severity(run: Run, training: DataFrame, test: DataFrame) -> None:
         run.record("severity_errors", skipped="the training years have no claim costs")
         return
     model = boost_with_early_stopping(training.where(has_cost), Response.severity(), FEATURES, "policy_id")
-    model.save(run.spark, run.path("severity_model"))
+    run.publish("severity_model", model.to_table(run.spark))
     scored = test.where(has_cost).withColumn("sev_pred", model.predict())
     run.record("severity_errors", **metrics.cost_errors(scored, "sev_pred", "claim_count", "incurred").first().asDict())
 
 
 def _explain_disagreement(run: Run, scored: DataFrame) -> None:
-    deciles = run.publish("double_lift", metrics.double_lift_table(scored, "glm", "gbm", "claim_count", "exposure_years"))
+    deciles = run.publish(
+        "double_lift", metrics.double_lift_table(scored, "glm", "gbm", "claim_count", "exposure_years")
+    )
     in_top_decile = F.col("gbm") / F.col("glm") >= deciles.agg(F.max("lowest_ratio")).first()[0]
     segment = F.when(in_top_decile, "top_decile").otherwise("rest")
     run.publish("top_decile_profile", segment_profile(scored, segment, {f"mean_{n}": F.col(n) for n in NUMBERS}))

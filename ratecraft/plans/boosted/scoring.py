@@ -35,7 +35,8 @@ def batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None
         .withColumn("freq_pred", approved_model(spark, data_dir).predict())
         .select("batch_date", "policy_id", "accident_year", "freq_pred", expected.alias("expected_claims"))
     )
-    return run.replace_partitions("scores", scores, ["batch_date"]).where(is_accepted)
+    run.replace_partitions("scores", scores, "batch_date")
+    return run.read("scores", "batch_date", scores.schema.toDDL()).where(is_accepted)
 
 
 def guard_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

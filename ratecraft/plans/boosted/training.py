@@ -5,18 +5,24 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import positive
-from ratecraft.functions.draws import DEFAULT_SEED
+from ratecraft.functions.columns import one_row_each, positive
+from ratecraft.functions.deviance import GAMMA, TWEEDIE
+from ratecraft.functions.draws import DEFAULT_SEED, uniform
 from ratecraft.operators import validation
-from ratecraft.operators.boosting import boost, boost_one, boost_with_early_stopping
-from ratecraft.operators.families import Response
+from ratecraft.operators.boosting import Trial, boost, boost_one, boost_with_early_stopping
+from ratecraft.operators.families import LogLink, Response
 from ratecraft.operators.growing import BoostSettings
+from ratecraft.operators.metrics import cost_errors
 from ratecraft.operators.splits import walk_forward_folds
 from ratecraft.plans.inputs import RATING_FEATURES, accident_years, exposed_policies, latest_year
 from ratecraft.plans.policies.preparation import MODEL_FEATURES, modelled, with_model_features
+from ratecraft.session import small_frame
 from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import read_table
 
+SEVERITY_FEATURES = ("region_code", *RATING_FEATURES)
+SEVERITY_LOSSES = {"gamma": GAMMA, "tweedie": TWEEDIE, "squared": 0.0}
+
 
 def boost_frequency(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: BoostSettings = BoostSettings()
@@ -25,7 +31,7 @@ def boost_frequency(
     policies = exposed_policies(spark, data_dir)
     is_test = F.col("accident_year") == latest_year(policies)
     model = boost_one(policies.where(~is_test), Response.frequency(), RATING_FEATURES, settings).model()
-    model.save(spark, Run.start(spark, "boost_frequency", out_dir).path("model"))
+    Run.start(spark, "boost_frequency", out_dir).publish("model", model.to_table(spark))
     return policies.withColumn("freq_rate", model.predict()).select(
         "policy_id",
         is_test.alias("is_test"),
@@ -40,9 +46,9 @@ def boost_severity(
     """Train Gamma boosted trees on the claims before the latest accident year, save them, and score every policy."""
     policies = read_table(spark, data_dir, "motor_policies")
     is_training = positive("claim_count", "incurred") & (F.col("accident_year") < latest_year(policies))
-    features = ["region_code", *RATING_FEATURES]
-    model = boost_with_early_stopping(policies.where(is_training), Response.severity(), features, "policy_id", settings)
-    model.save(spark, Run.start(spark, "boost_severity", out_dir).path("model"))
+    claims = policies.where(is_training)
+    model = boost_with_early_stopping(claims, Response.severity(), SEVERITY_FEATURES, "policy_id", settings)
+    Run.start(spark, "boost_severity", out_dir).publish("model", model.to_table(spark))
     return policies.select("policy_id", is_training.alias("is_training"), model.predict().alias("sev_pred"))
 
 
@@ -57,6 +63,39 @@ def walk_forward_cv(
     return validation.fold_table(spark, folds, fits)
 
 
+def validation_optimism(spark: SparkSession, data_dir: str, *, settings: BoostSettings = BoostSettings()) -> DataFrame:
+    """How much better the frequency model looks on a random fifth of the book than on the latest year held out.
+
+    A random split lets the model see the years it is tested on. ``optimism_pct`` is the share by
+    which that lowers its deviance below the one to expect in use.
+    """
+    policies = exposed_policies(spark, data_dir)
+    is_latest, is_drawn = F.col("accident_year") == latest_year(policies), uniform("policy_id", "split") < 0.2
+    trials = {"latest_year": Trial([0, 1], [2, 3], settings), "random": Trial([0, 2], [1, 3], settings)}
+    part = 2 * is_latest.cast("int") + is_drawn.cast("int")
+    fits = boost(policies, Response.frequency(), RATING_FEATURES, part, list(trials.values()))
+    rows = [(name, fit.n_train, fit.n_valid, fit.baseline_deviance, fit.deviance) for name, fit in zip(trials, fits)]
+    schema = "held_out string, n_train bigint, n_valid bigint, baseline_deviance double, deviance double"
+    optimism = 100 * (1 - F.try_divide("deviance", F.lit(fits[0].deviance)))
+    return small_frame(spark, rows, schema).withColumn("optimism_pct", optimism)
+
+
+def severity_loss_comparison(
+    spark: SparkSession, data_dir: str, *, settings: BoostSettings = BoostSettings()
+) -> DataFrame:
+    """The latest year's errors of boosted severity models trained under Gamma, Tweedie and squared loss."""
+    claims = read_table(spark, data_dir, "motor_policies").where(positive("claim_count", "incurred"))
+    is_test = F.col("accident_year") == latest_year(claims)
+
+    def predictions(loss: str) -> dict[str, object]:
+        response = Response(LogLink(SEVERITY_LOSSES[loss]), "incurred", "claim_count")
+        model = boost_with_early_stopping(claims.where(~is_test), response, SEVERITY_FEATURES, "policy_id", settings)
+        return {"loss": loss, "sev_pred": model.predict()}
+
+    scored = claims.where(is_test).select("*", one_row_each(map(predictions, SEVERITY_LOSSES)))
+    return cost_errors(scored, "sev_pred", "claim_count", "incurred", ["loss"])
+
+
 def tune_frequency_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, n_trials: int = 20, seed: int = DEFAULT_SEED
 ) -> DataFrame:

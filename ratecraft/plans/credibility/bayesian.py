@@ -12,10 +12,10 @@ from ratecraft.operators.guards import GateFailed
 from ratecraft.operators.hierarchical import PooledModel
 from ratecraft.operators.nested import fit_nested
 from ratecraft.operators.posterior import central_bounds
-from ratecraft.plans.credibility.classical import DISTRICT
+from ratecraft.plans.credibility.classical import DISTRICT, credible_frequency, district_years
 from ratecraft.plans.inputs import exposed_policies, sector_totals
 from ratecraft.session import materialise, small_frame
-from ratecraft.sources.factor_csv import write_csv
+from ratecraft.sources.factor_csv import as_csv
 from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def credibility_release(
     )
     run = Run.start(spark, "credibility_release", out_dir, run_date)
     estimates = run.publish("district_estimates", estimates, model_name="hierarchical_poisson")
-    write_csv(estimates, run.path("district_estimates_csv"))
+    run.export("district_estimates_csv", as_csv(estimates))
     unplaced = run.publish("unknown_sectors", by_sector.join(sectors, "postcode_sector", "left_anti"))
     run.record(
         "fit",
@@ -76,6 +76,21 @@ def credibility_release(
     return estimates
 
 
+def credibility_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's Bühlmann-Straub rate beside its hierarchical one, to see where the simpler method is enough."""
+    policies, sectors = exposed_policies(spark, data_dir), read_table(spark, data_dir, "sectors")
+    districts, estimate = _districts(sector_totals(policies), sectors), F.col("estimate")
+    classical = credible_frequency(district_years(policies, sectors)).select(DISTRICT, "credibility", estimate)
+    pooled = PooledModel.fit(districts).with_rates(districts)
+    return pooled.join(classical, DISTRICT).select(
+        *(DISTRICT, "claims", "exposure", "credibility"),
+        estimate.alias("classical_rate"),
+        "posterior_rate",
+        (100 * (estimate / F.col("posterior_rate") - 1)).alias("pct_difference"),
+        estimate.between(F.col("lower_90"), F.col("upper_90")).alias("within_bounds"),
+    )
+
+
 def nested_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """District claim rates that borrow strength first from their postcode area, and then from the portfolio."""
     fit = fit_nested(_district_experience(spark, data_dir), DISTRICT, "postcode_area")
@@ -96,7 +111,7 @@ def nested_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def predictive_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether claims redrawn from the hierarchical model match the real ones in total, in spread and in thin districts."""
+    """Whether claims redrawn from the hierarchical model match the real total, spread and thin districts."""
     districts = _district_experience(spark, data_dir)
     is_thin = F.round("exposure", 9) < THIN_EXPOSURE
     n, total, ratio, n_thin = districts.agg(

@@ -15,18 +15,22 @@ DISTRICT = "postcode_district"
 MIN_CELL_EXPOSURE = 0.5
 
 
-def _district_years(spark: SparkSession, data_dir: str, policies: DataFrame | None = None, **more: str) -> DataFrame:
+def district_years(policies: DataFrame, sectors: DataFrame, **more: str) -> DataFrame:
     """Exposure, claims and further sums per district and accident year, leaving out negligible cells."""
-    policies = exposed_policies(spark, data_dir) if policies is None else policies
     sums = {"exposure": "exposure_years", "claims": "claim_count"} | more
     # Adding up by sector first keeps a crowded sector out of the join.
     by_sector = policies.groupBy("postcode_sector", "accident_year").agg(*(F.sum(v).alias(n) for n, v in sums.items()))
-    located = by_sector.join(read_table(spark, data_dir, "sectors"), "postcode_sector")
+    located = by_sector.join(sectors, "postcode_sector")
     cells = located.groupBy(DISTRICT, "accident_year").agg(*(F.sum(name).alias(name) for name in sums))
     return cells.where(F.round("exposure", 9) > MIN_CELL_EXPOSURE)
 
 
-def _credible_frequency(cells: DataFrame) -> DataFrame:
+def _district_years(spark: SparkSession, data_dir: str, **more: str) -> DataFrame:
+    return district_years(exposed_policies(spark, data_dir), read_table(spark, data_dir, "sectors"), **more)
+
+
+def credible_frequency(cells: DataFrame) -> DataFrame:
+    """The credible claim frequency of each district in ``district_years``."""
     rates = credible_means(cells, DISTRICT, F.col("claims") / F.col("exposure"), F.col("exposure"))
     return rates.withColumnsRenamed({"weight": "exposure", "n_periods": "n_years"})
 
@@ -35,13 +39,14 @@ def buhlmann_straub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend each district's claim frequency with the portfolio's, on the linear and on the log scale."""
     cells = materialise(_district_years(spark, data_dir))
     logged = credible_means(cells, DISTRICT, on_log_scale(F.col("claims") / F.col("exposure")), F.col("exposure"))
-    linear = _credible_frequency(cells).drop("raw_between_variance")
+    linear = credible_frequency(cells).drop("raw_between_variance")
     return linear.join(logged.select(DISTRICT, F.exp("estimate").alias("log_estimate")), DISTRICT)
 
 
 def residual_credibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """District multipliers for the live models: the credible part of actual over expected claims."""
-    cells = _district_years(spark, data_dir, frequency_scored(spark, data_dir), expected="expected_claims")
+    sectors = read_table(spark, data_dir, "sectors")
+    cells = district_years(frequency_scored(spark, data_dir), sectors, expected="expected_claims")
     return credible_means(cells, DISTRICT, F.col("claims") / F.col("expected"), F.col("exposure")).select(
         DISTRICT,
         F.col("weight").alias("exposure"),
@@ -56,7 +61,7 @@ def credibility_pure_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = materialise(_district_years(spark, data_dir, incurred="incurred"))
     costed = cells.where((F.col("claims") > 0) & (F.col("incurred") > 0))
     parts = {
-        "freq": _credible_frequency(cells),
+        "freq": credible_frequency(cells),
         "sev": credible_means(costed, DISTRICT, F.col("incurred") / F.col("claims"), F.col("claims")),
     }
     frequency, severity = (
@@ -75,7 +80,7 @@ def credibility_pure_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_deviation(spark: SparkSession, data_dir: str, *, limit: float = 1.15) -> DataFrame:
     """Flag districts whose credible frequency is more than a factor of ``limit`` from their territory band's."""
     bands = read_table(spark, data_dir, "sectors").groupBy(DISTRICT).agg(F.min("area_band").alias("area_band"))
-    rates = _credible_frequency(_district_years(spark, data_dir)).join(bands.fillna("Unknown"), DISTRICT)
+    rates = credible_frequency(_district_years(spark, data_dir)).join(bands.fillna("Unknown"), DISTRICT)
     districts = materialise(rates.select(DISTRICT, "area_band", "exposure", "estimate"))
     means = districts.groupBy("area_band").agg(weighted_mean("estimate", "exposure").alias("band_mean"))
     ratio = F.try_divide("estimate", "band_mean")
@@ -85,7 +90,7 @@ def band_deviation(spark: SparkSession, data_dir: str, *, limit: float = 1.15) -
 
 def top_districts(spark: SparkSession, data_dir: str, *, size: int = 10) -> DataFrame:
     """The riskiest, safest, thinnest and most heavily shrunk districts, as four ranked lists."""
-    rates = _credible_frequency(_district_years(spark, data_dir)).select(DISTRICT, "exposure", "observed", "estimate")
+    rates = credible_frequency(_district_years(spark, data_dir)).select(DISTRICT, "exposure", "observed", "estimate")
     orders = {
         "highest": -F.col("estimate"),
         "lowest": F.col("estimate"),
@@ -106,7 +111,7 @@ def credibility_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     is_latest = F.col("accident_year") == latest_year(cells)
     truths = cells.where(is_latest).select(DISTRICT, (F.col("claims") / F.col("exposure")).alias("truth"))
     estimators = {"raw": "observed", "portfolio": "grand_mean", "credibility": "estimate"}
-    compared = _credible_frequency(cells.where(~is_latest)).join(truths, DISTRICT)
+    compared = credible_frequency(cells.where(~is_latest)).join(truths, DISTRICT)
     stacked = compared.select(
         band(F.round("exposure", 9), [50, 200, 1000], [1, 2, 3, 4]).alias("tier"),
         "truth",

@@ -15,7 +15,11 @@ BREAKDOWNS = {"total": [], "area": ["area_band"], "age": ["age_band"], "area_age
 def actual_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual over expected claims per model, with exact 95% bounds: in total, by area, by age and by both."""
     age_band = band("driver_age", [25, 40, 60], ["17-24", "25-39", "40-59", "60+"])
-    banded = frequency_scored(spark, data_dir).withColumn("age_band", age_band).fillna("Unknown", BREAKDOWNS["area_age"])
+    banded = (
+        frequency_scored(spark, data_dir)
+        .withColumn("age_band", age_band)
+        .fillna("Unknown", BREAKDOWNS["area_age"])
+    )
     sums = {"exposure": "exposure_years", "actual": "claim_count", "expected": "expected_claims"}
     cells = banded.groupBy("model_name", *BREAKDOWNS["area_age"]).agg(*(F.sum(v).alias(n) for n, v in sums.items()))
     totals = breakdowns(cells, BREAKDOWNS, "breakdown", *(F.sum(name).alias(name) for name in sums), by=["model_name"])
@@ -25,7 +29,9 @@ def actual_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_test(spark: SparkSession, data_dir: str, *, replicates: int = 999) -> DataFrame:
     """Whether each model predicts the right total of claims in each accident year, by bootstrap bounds on A/E."""
     scored = frequency_scored(spark, data_dir)
-    ratios = ratio_with_bounds(scored, F.col("claim_count"), F.col("expected_claims"), "policy_id", MODEL_YEAR, replicates)
+    ratios = ratio_with_bounds(
+        scored, F.col("claim_count"), F.col("expected_claims"), "policy_id", MODEL_YEAR, replicates
+    )
     balanced = F.lit(1).between(F.col("lower_ci"), F.col("upper_ci"))
     return ratios.withColumnRenamed("ratio", "balance_ratio").withColumn("balanced", balanced)
 

@@ -21,7 +21,12 @@ def champion_challenger(spark: SparkSession, data_dir: str, out_dir: str | None
 def gini_lorenz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lorenz Ginis per model and year: claims against exposure by frequency, and losses against policies by premium."""
     curves = [
-        {"curve": "frequency_gini", "score": F.col("freq_pred"), "x": F.col("exposure_years"), "y": F.col("claim_count")},
+        {
+            "curve": "frequency_gini",
+            "score": F.col("freq_pred"),
+            "x": F.col("exposure_years"),
+            "y": F.col("claim_count"),
+        },
         {"curve": "loss_gini", "score": F.col("point"), "x": 1.0, "y": F.col("actual")},
     ]
     stacked = premium_scored(spark, data_dir).select(*MODEL_YEAR, one_row_each(curves))

@@ -1,11 +1,12 @@
 """The selections of the input tables that several jobs share, so that they all work on the same rows."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import flag, positive
+from ratecraft.functions.columns import band, flag, positive
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.ordering import at_greatest
 from ratecraft.operators.trees import TreeEnsemble
@@ -15,6 +16,13 @@ AREA_BANDS = ("A", "B", "C", "D", "E", "F")
 MODEL_YEAR = ("model_name", "accident_year")
 RATING_FEATURES = ("area_band", "ncd_years", "conviction_points", "vehicle_group", "driver_age", "annual_mileage")
 
+# The column behind each banded feature, and where it is cut. A value on a cut goes up.
+BANDS = {
+    "age_band": ("driver_age", (22, 26, 35, 50, 70)),
+    "vehicle_band": ("vehicle_group", (11, 21, 31, 41)),
+    "mileage_band": ("annual_mileage", (8_000, 15_000, 25_000)),
+}
+
 # The last days of the two periods that drift checks compare, unless they are given others.
 REFERENCE_END, CURRENT_END = date(2023, 11, 30), date(2024, 12, 31)
 
@@ -34,6 +42,14 @@ def convicted() -> Column:
     return flag(F.col("conviction_points") > 0)
 
 
+def labelled_bands() -> dict[str, Column]:
+    """The banded features, with labels such as 'under 22', '22-25' and '70+'."""
+    return {
+        name: band(source, cuts, [f"under {cuts[0]}", *(f"{a}-{b - 1}" for a, b in pairwise(cuts)), f"{cuts[-1]}+"])
+        for name, (source, cuts) in BANDS.items()
+    }
+
+
 def accident_years(policies: DataFrame) -> list[int]:
     """The accident years present, ascending."""
     return sorted(year for (year,) in policies.select("accident_year").distinct().collect())
@@ -81,9 +97,11 @@ def approved_model(spark: SparkSession, data_dir: str) -> TreeEnsemble:
 
 
 def sector_totals(policies: DataFrame) -> DataFrame:
-    """``n_policies``, ``claims`` and ``exposure`` per postcode sector. Join these, not policies: a sector can be crowded."""
+    """``n_policies``, ``claims`` and ``exposure`` per sector. Join these, not policies: a sector can be crowded."""
     return policies.groupBy("postcode_sector").agg(
-        F.count("*").alias("n_policies"), F.sum("claim_count").alias("claims"), F.sum("exposure_years").alias("exposure")
+        F.count("*").alias("n_policies"),
+        F.sum("claim_count").alias("claims"),
+        F.sum("exposure_years").alias("exposure"),
     )
 
 

@@ -79,7 +79,9 @@ def interaction_detection_run(
 
     pairs = _ranking(spark, networks).join(tests.drop("p_value"), PAIR)
     pairs = run.publish("interactions", _with_suggestions(pairs, "strength_rank", n_suggested))
-    suggested = [tuple(pair) for pair in pairs.where("suggested").orderBy("strength_rank").select(*PAIR).take(n_suggested)]
+    suggested = [
+        tuple(pair) for pair in pairs.where("suggested").orderBy("strength_rank").select(*PAIR).take(n_suggested)
+    ]
     (refitted,) = fit_glms(cells, response.family, [base.design.crossed(*suggested)]) if suggested else [base]
     run.record("model_comparison", suggested=suggested, base=base.summary(), refitted=refitted.summary())
     refitted.save(spark, run.path("refitted_model.json"))
@@ -119,8 +121,12 @@ def consensus_interaction_shortlist(
     base, tests = pair_tests(cells, response)
     by_network = _ranking(spark, train_networks(cells, base, settings)).toDF(*PAIR, "network_strength", "network_rank")
     names = [map_levels(side, BANDED_NAMES) for side in PAIR]
-    by_trees = shapley_interactions(spark, data_dir).select(F.least(*names), F.greatest(*names), "strength", "strength_rank")
+    by_trees = shapley_interactions(spark, data_dir).select(
+        F.least(*names), F.greatest(*names), "strength", "strength_rank"
+    )
     pairs = by_network.join(by_trees.toDF(*PAIR, "shapley_strength", "shapley_rank"), PAIR)
     pairs = pairs.withColumn("mean_rank", (F.col("network_rank") + F.col("shapley_rank")) / 2)
     ranked = top(pairs, [F.col("mean_rank"), F.col("network_rank")], tests.count(), "consensus_rank")
-    return _with_suggestions(ranked.join(tests.select(*PAIR, "p_value", "recommended"), PAIR), "consensus_rank", n_suggested)
+    return _with_suggestions(
+        ranked.join(tests.select(*PAIR, "p_value", "recommended"), PAIR), "consensus_rank", n_suggested
+    )

@@ -5,17 +5,25 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import band, present
+from ratecraft.functions.columns import present
 from ratecraft.functions.distributions import chi_square_tail
 from ratecraft.operators.design import Design
 from ratecraft.operators.experience import pair_spreads
 from ratecraft.operators.families import Response
-from ratecraft.operators.glm import Glm, fit_glms, rating_cells
-from ratecraft.plans.inputs import convicted, exposed_policies, frequency_scored, in_rated_area, latest_year
+from ratecraft.operators.glm import Glm, fit_glm, fit_glms, rating_cells
+from ratecraft.plans.inputs import (
+    convicted,
+    exposed_policies,
+    frequency_scored,
+    in_rated_area,
+    labelled_bands,
+    latest_year,
+)
 from ratecraft.session import small_frame
 
 FACTORS = ("area_band", "age_band", "vehicle_band", "mileage_band")
 NUMBERS = ("ncd_years", "convicted")
+BASES = {"area_band": "A", "age_band": "35-49", "vehicle_band": "11-20", "mileage_band": "8000-14999"}
 CHOSEN_PAIRS = (("age_band", "vehicle_band"), ("ncd_years", "convicted"))
 SIGNIFICANCE = 0.05
 
@@ -25,14 +33,7 @@ LOWEST_TEST_RATE = 0.0001
 
 def with_bands(policies: DataFrame) -> DataFrame:
     """Add the banded features among which interactions are sought."""
-    return policies.withColumns(
-        {
-            "age_band": band("driver_age", [22, 26, 35, 50, 70]),
-            "vehicle_band": band("vehicle_group", [11, 21, 31, 41]),
-            "mileage_band": band("annual_mileage", [8_000, 15_000, 25_000]),
-            "convicted": convicted(),
-        }
-    )
+    return policies.withColumns(labelled_bands() | {"convicted": convicted()})
 
 
 def fully_banded(policies: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def glm_with_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     policies = policies.withColumn("is_test", F.col("accident_year") == latest_year(policies))
     cells = rating_cells(policies, response, FACTORS, NUMBERS, keep=["is_test"])
     training = cells.where("not is_test")
-    design = Design.learn(training, FACTORS, NUMBERS)
+    design = Design.learn(training, FACTORS, NUMBERS, BASES)
     models = fit_glms(training, response.family, [design, design.crossed(*CHOSEN_PAIRS)])
     rates = [F.greatest(model.predict(), F.lit(LOWEST_TEST_RATE)) for model in models]
     losses = (rate * F.col("weight") - F.col("total") * F.log(rate) - F.col("least_loss") for rate in rates)
@@ -85,3 +86,9 @@ def glm_with_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     schema = "variant string, n_parameters int, train_deviance double, test_deviance double, aic double, bic double"
     return small_frame(spark, rows, schema)
+
+
+def interaction_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factor table of the frequency model with the chosen interactions, whose cells multiply the main effects."""
+    policies = fully_banded(exposed_policies(spark, data_dir))
+    return fit_glm(policies, Response.frequency(), FACTORS, NUMBERS, CHOSEN_PAIRS, BASES).factor_table(spark)

@@ -70,7 +70,9 @@ def coverage_drift(
     start = F.col("policy_start")
     scored = premium_scored(spark, data_dir).where(start.isNotNull())
     month = F.trunc(start, "month").alias("month_start")
-    rows = materialise(scored.select("policy_id", start, month, "actual", "point", ErrorScore().column().alias("score")))
+    rows = materialise(
+        scored.select("policy_id", start, month, "actual", "point", ErrorScore().column().alias("score"))
+    )
     calibration = conformal.calibrate(rows.where(F.year(start) == calibration_year), levels=[0.9])
     later = rows.where(start >= date(calibration_year + 1, 1, 1))
     recent_q = F.coalesce("recent_q", F.lit(float("inf")))

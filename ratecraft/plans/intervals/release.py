@@ -34,7 +34,7 @@ def conformal_interval_release(
     parts = split_in_order(policies.select(*order, actual, *FEATURES), order, PARTS)
     training, past, recent = (parts.where(F.col("part") == part) for part in PARTS)
     unweighted = Response.pure_premium("actual", F.lit(1.0))
-    boost_with_early_stopping(training, unweighted, FEATURES, "policy_id").save(spark, run.path("model"))
+    run.publish("model", boost_with_early_stopping(training, unweighted, FEATURES, "policy_id").to_table(spark))
     return recalibrate_intervals(run, past, recent)
 
 
@@ -43,7 +43,7 @@ def recalibrate_intervals(run: Run, calibration_rows: DataFrame, policies: DataF
 
     Both inputs have the model's features and the ``actual`` pure premium.
     """
-    point = TreeEnsemble.load(run.spark, run.path("model")).predict()
+    point = TreeEnsemble.from_table(run.read("model")).predict()
     calibration = conformal.calibrate(calibration_rows.withColumn("point", point))
     run.record("calibration", **asdict(calibration))
     scored = materialise(policies.select("policy_id", "actual", point.alias("point")))

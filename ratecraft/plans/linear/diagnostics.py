@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from ratecraft.functions.deviance import deviance_residual
 from ratecraft.functions.distributions import chi_square_tail, normal_quantile
 from ratecraft.operators.design import Design
+from ratecraft.operators.experience import totals_by_level, with_ae_ratio
 from ratecraft.operators.families import Response
+from ratecraft.operators.features import fill_with_mean
 from ratecraft.operators.glm import fit_glms, rating_cells
 from ratecraft.operators.ordering import quantile_curve, running_totals
+from ratecraft.plans.inputs import exposed_policies, in_rated_area, labelled_bands
 from ratecraft.plans.linear.models import BASES, fit_frequency, rateable
-from ratecraft.session import small_frame
+from ratecraft.session import small_frame, union_all
 from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import read_table
 
@@ -68,3 +71,36 @@ def nested_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [(n + 1, m.n_parameters, m.deviance, m.aic, m.bic, drops[n]) for n, m in enumerate(models)]
     schema = "model_no int, n_parameters int, deviance double, aic double, bic double, deviance_drop double"
     return small_frame(spark, rows, schema).withColumn("p_value", chi_square_tail("deviance_drop", F.lit(1)))
+
+
+def glm_actual_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequency model's A/E by level, with exact 95% bounds, for features that it lacks or treats as a line.
+
+    Its own factors balance by construction. A level that is ``misfit`` points to a missing term.
+    """
+    policies = rateable(read_table(spark, data_dir, "motor_policies"))
+    expected = fit_frequency(policies).predict() * F.col("exposure_years")
+    features = ["age_band", "vehicle_band", "mileage_band", "region_code", "accident_year"]
+    banded = policies.withColumn("expected", expected).withColumns(labelled_bands())
+    totals = totals_by_level(
+        banded, features, F.sum("claim_count").alias("actual"), F.sum("expected").alias("expected")
+    )
+    return with_ae_ratio(totals).withColumn("misfit", (F.col("ci_lower") > 1) | (F.col("ci_upper") < 1))
+
+
+def missing_value_strategies(spark: SparkSession, data_dir: str, *, feature: str = "vehicle_group") -> DataFrame:
+    """The frequency factors under three treatments of a missing number: drop the row, use the mean, or also flag it."""
+    factors, indicator, response = ["area_band", "ncd_years"], f"{feature}_missing", Response.frequency()
+    policies = exposed_policies(spark, data_dir).where(in_rated_area() & F.col("ncd_years").between(0, 5))
+    filled = fill_with_mean(policies, [feature]).dropna(subset=feature)
+    cells = rating_cells(filled, response, factors, [feature, indicator])
+    levels = Design.learn(cells, factors, bases=BASES).levels
+    plain, flagged = Design(levels, [feature]), Design(levels, [feature, indicator])
+    models = fit_glms(cells.where(~F.col(indicator)), response.family, [plain])
+    models += fit_glms(cells, response.family, [plain, flagged])
+    return union_all(
+        model.factor_table(spark).select(
+            F.lit(name).alias("strategy"), F.lit(model.n_rows).cast("long").alias("n_rows"), "*"
+        )
+        for name, model in zip(["drop", "mean", "mean_with_indicator"], models)
+    )

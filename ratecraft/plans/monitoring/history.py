@@ -8,7 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratecraft.operators.joins import lookup
 from ratecraft.operators.ordering import latest
+from ratecraft.session import materialise
 from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import read_table
 
@@ -28,7 +30,9 @@ def recalibration_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A period breaches when the bounds of its A/E exclude 1. One breach may be chance; two in a row are not.
     """
-    runs = _final_runs(spark, data_dir, "ae_ratio", "ae_ci_lower", "ae_ci_upper", "gini_ref", "gini_cur", "gini_p_value")
+    runs = _final_runs(
+        spark, data_dir, "ae_ratio", "ae_ci_lower", "ae_ci_upper", "gini_ref", "gini_cur", "gini_p_value"
+    )
     so_far = Window.partitionBy("model_name").orderBy("period_end")
     breaches = F.coalesce((F.col("ae_ci_lower") > 1) | (F.col("ae_ci_upper") < 1), F.lit(False))
     last_clear = F.max(F.when(breaches, 0).otherwise(F.col("period_no"))).over(so_far)
@@ -48,7 +52,10 @@ def recalibration_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitoring_alerts(spark: SparkSession, data_dir: str, *, today: date | None = None) -> DataFrame:
-    """The last week's runs that need attention; a REFIT of the last three days is urgent. Today is the log's last day."""
+    """The last week's runs that need attention; a REFIT of the last three days is urgent.
+
+    ``today`` defaults to the last run date in the log.
+    """
     log = read_table(spark, data_dir, "monitoring_log")
     now = F.lit(today or log.agg(F.max("run_date")).first()[0]).cast("date")
     day, recommendation = F.col("run_date"), F.col("recommendation")
@@ -65,22 +72,25 @@ def monitoring_trend(spark: SparkSession, data_dir: str, *, n_periods: int = 12)
 
 
 def breach_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each period that called for action or was followed by one, beside the recalibrations effective on its last day."""
+    """Each period that called for action or led to one, beside the recalibrations effective on its last day."""
     entries = read_table(spark, data_dir, "recalibrations").withColumnRenamed("effective_from", "period_end")
-    return (
-        _final_runs(spark, data_dir, "recommendation", "ae_ratio")
-        .join(entries, PERIOD, "left")
-        .where(F.col("recalibration_id").isNotNull() | (F.col("recommendation") != "NO_ACTION"))
-        .select(*PERIOD, "recalibration_id", "recommendation", "ae_ratio", "recalibration_factor", "reason", "applied_by")
+    runs = materialise(_final_runs(spark, data_dir, "recommendation", "ae_ratio"))
+    # An outer join from the periods could not split a period that has very many entries.
+    answered = lookup(entries, runs, PERIOD, "inner")
+    unanswered = runs.where("recommendation != 'NO_ACTION'").join(
+        entries.select(PERIOD).distinct(), PERIOD, "left_anti"
+    )
+    return answered.unionByName(unanswered, allowMissingColumns=True).select(
+        *PERIOD, "recalibration_id", "recommendation", "ae_ratio", "recalibration_factor", "reason", "applied_by"
     )
 
 
 def annual_evidence_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each model's yearly record of monitoring outcomes and recalibrations, and the periods behind it."""
     run, by = Run.start(spark, "annual_evidence_pack", out_dir), ["model_name", "report_year"]
-    periods = _final_runs(spark, data_dir, *_TREND_MEASURES, "score_psi").withColumn("report_year", F.year("period_end"))
+    periods = _final_runs(spark, data_dir, *_TREND_MEASURES, "score_psi")
     outcomes = (
-        run.publish("period_history", periods)
+        run.publish("period_history", periods.withColumn("report_year", F.year("period_end")))
         .groupBy(*by)
         .agg(
             F.count("*").alias("n_periods"),

@@ -28,7 +28,7 @@ def gini_test(scored: DataFrame) -> DataFrame:
 def score_psi(
     spark: SparkSession, data_dir: str, *, reference_end: date = REFERENCE_END, current_end: date = CURRENT_END
 ) -> DataFrame:
-    """Each model's population stability index, bin by bin: how its exposure has moved across reference score deciles."""
+    """Each model's population stability index, bin by bin: how exposure has moved across its score deciles."""
     scored = in_periods(frequency_scored(spark, data_dir), reference_end, current_end)
     bins = drift.score_stability(scored, "freq_pred", "exposure_years", MODEL)
     return bins.withColumn("band", Thresholds().stability_band("psi"))
@@ -47,6 +47,6 @@ def feature_csi(
 def gini_drift(
     spark: SparkSession, data_dir: str, *, reference_end: date = REFERENCE_END, current_end: date = CURRENT_END
 ) -> DataFrame:
-    """Whether each model ranks risks differently now. One standard error counts, since a miss costs more than a look."""
+    """Whether each model ranks risks differently now. One standard error counts: a miss costs more than a look."""
     tested = gini_test(in_periods(frequency_scored(spark, data_dir), reference_end, current_end))
     return tested.withColumn("significant", Thresholds().gini_band("p_value") != "green")

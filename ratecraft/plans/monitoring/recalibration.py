@@ -22,7 +22,11 @@ _ENTRY = [*MODEL, "effective_from", "recalibration_id", "recalibration_factor"]
 def active_factor_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjust each newest prediction by the factor that was in force when its policy started, or by 1 without one."""
     starts = read_table(spark, data_dir, "motor_policies").select("policy_id", "policy_start")
-    dated = latest_predictions(spark, data_dir).select("policy_id", *MODEL, "freq_pred").join(starts, "policy_id", "left")
+    dated = (
+        latest_predictions(spark, data_dir)
+        .select("policy_id", *MODEL, "freq_pred")
+        .join(starts, "policy_id", "left")
+    )
     entries = read_table(spark, data_dir, "recalibrations").select(*_ENTRY)
     corrected = latest(entries, [*MODEL, "effective_from"], ["recalibration_id"])
     factor = F.coalesce("recalibration_factor", F.lit(1.0))
@@ -49,7 +53,11 @@ def recalibration_run(
     The entry is recorded only after the written predictions are confirmed to balance.
     """
     run = Run.start(spark, "recalibration_run", out_dir, run_date)
-    predictions = latest_predictions(spark, data_dir).where(positive("freq_pred")).select("policy_id", *MODEL, "freq_pred")
+    predictions = (
+        latest_predictions(spark, data_dir)
+        .where(positive("freq_pred"))
+        .select("policy_id", *MODEL, "freq_pred")
+    )
     evidence = in_periods(exposed_policies(spark, data_dir), reference_end, current_end).where("is_current")
 
     def actual_over_expected(rates: DataFrame, rate: str) -> DataFrame:
@@ -65,7 +73,9 @@ def recalibration_run(
         .join(actual_over_expected(predictions, "freq_pred").withColumnRenamed("ratio", "new_factor"), MODEL, "left")
         .fillna(1.0)
     )
-    corrected = lookup(predictions, factors, MODEL).withColumn("recalibrated_freq", F.col("freq_pred") * F.col("new_factor"))
+    corrected = lookup(predictions, factors, MODEL).withColumn(
+        "recalibrated_freq", F.col("freq_pred") * F.col("new_factor")
+    )
     corrected = run.publish("recalibrated_predictions", corrected.drop("freq_pred"))
     balance = actual_over_expected(corrected, "recalibrated_freq")
     require_all(balance, F.abs(F.col("ratio") - 1) < 1e-6, "as many expected as actual claims")

@@ -12,8 +12,7 @@ from ratecraft.operators.experience import with_ae_ratio
 from ratecraft.plans.inputs import CURRENT_END, frequency_scored, in_periods
 from ratecraft.plans.monitoring.measures import MODEL, MONITORED_FEATURES, gini_test
 from ratecraft.session import materialise
-from ratecraft.sources import files
-from ratecraft.sources.outputs import Run
+from ratecraft.sources.outputs import Run, current_folders
 
 CURRENT_PERIOD_MONTHS = 13
 _BACKFILL_SCHEMA = """model_name string, period_end date, reference_date date, reference_n bigint, current_n bigint,
@@ -88,13 +87,25 @@ def monthly_monitoring_run(
     measures = (
         levels.join(gini_test(scored).withColumnRenamed("p_value", "gini_p_value"), MODEL)
         .join(features.groupBy(*MODEL).agg(F.max("csi").alias("max_csi")), MODEL)
-        .select(*MODEL, "reference_n", "current_n", "ae_ratio", "gini_ref", "gini_cur", "gini_p_value", "score_psi", "max_csi")
+        .select(
+            *MODEL,
+            "reference_n",
+            "current_n",
+            "ae_ratio",
+            "gini_ref",
+            "gini_cur",
+            "gini_p_value",
+            "score_psi",
+            "max_csi",
+        )
     )
     summary = run.log("monitoring_log", with_recommendation(measures, thresholds), **stamps)
     run.log("alerts", summary.where(F.col("recommendation") != "NO_ACTION"), **stamps)
-    by_feature = features.groupBy(*MODEL).agg(F.map_from_entries(F.collect_list(F.struct("feature", "csi"))).alias("csi"))
+    by_feature = features.groupBy(*MODEL).agg(
+        F.map_from_entries(F.collect_list(F.struct("feature", "csi"))).alias("csi")
+    )
     reports = run.stamp(summary.join(by_feature, MODEL), **stamps)
-    reports.write.mode("overwrite").partitionBy(*MODEL).json(run.path(f"reports/run_id={run.run_id}"))
+    run.export(f"reports/run_id={run.run_id}", reports.write.partitionBy(*MODEL).format("json"))
     return summary
 
 
@@ -114,14 +125,16 @@ def monitoring_backfill(
     run = Run.start(spark, "monitoring_backfill", out_dir)
     n_months = 12 * (last_month.year - first_month.year) + last_month.month - first_month.month + 1
     months = [month_end(first_month, later) for later in range(n_months)]
-    logged = files.list_names(spark, run.path("monitoring_log"))
+    logged = current_folders(spark, run.path("monitoring_log_by_month"), "period_end")
     if missing := [month for month in months if f"period_end={month}" not in logged]:
         scored = frequency_scored(spark, data_dir).withColumn("start_month", F.last_day("policy_start"))
-        periods = one_row_each({"period_end": m, "reference_date": month_end(m, -CURRENT_PERIOD_MONTHS)} for m in missing)
+        periods = one_row_each(
+            {"period_end": m, "reference_date": month_end(m, -CURRENT_PERIOD_MONTHS)} for m in missing
+        )
         cells = _score_cells(scored, "start_month").select("*", periods).where("start_month <= period_end")
         cells = cells.withColumn("is_current", F.col("start_month") > F.col("reference_date"))
         results = _level_and_stability(cells, [*MODEL, "period_end", "reference_date"])
         results = results.withColumn("ae_ratio", F.col("actual") / F.col("expected"))
         results = results.withColumnsRenamed({"actual": "actual_claims", "expected": "expected_claims"})
-        run.replace_partitions("monitoring_log", results, ["period_end"])
-    return run.read("monitoring_log", _BACKFILL_SCHEMA).where(F.col("period_end").isin(months))
+        run.replace_partitions("monitoring_log_by_month", results, "period_end")
+    return run.read("monitoring_log_by_month", "period_end", _BACKFILL_SCHEMA).where(F.col("period_end").isin(months))

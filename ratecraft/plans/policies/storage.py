@@ -86,7 +86,7 @@ def apply_feed(run: Run, policies: DataFrame, feed: DataFrame) -> VersionedTable
     pending = feed.where(~F.col("batch_date").isin(list(batch_dates(table).values())))
     screened = screen_feed(pending, POLICY_KEY, POLICY_REQUIRED, "batch_date")
     rejected = screened.where(F.col("reject_reason").isNotNull())
-    run.replace_partitions("quarantine", rejected, ["batch_date"])
+    run.replace_partitions("quarantine", rejected, "batch_date")
 
     accepted = screened.where(F.col("reject_reason").isNull()).drop("reject_reason")
     changes = materialise(rows_after_each_batch(table.read(), accepted, POLICY_KEY, POLICY_MOVEMENTS, "batch_date"))

@@ -25,7 +25,9 @@ def demand_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit, premium, loss ratio and retention at 80% to 120% of technical price, under both demand models."""
     book = read_table(spark, data_dir, "pricing_book").where(_responds_to_price() & (F.col("p_demand") < 1))
     price = F.col("technical_price") * (F.col("price_pct") / 100)
-    demands = one_row_each({"demand_model": name, "demand": model.column(price)} for name, model in DEMAND_MODELS.items())
+    demands = one_row_each(
+        {"demand_model": name, "demand": model.column(price)} for name, model in DEMAND_MODELS.items()
+    )
     return (
         book.withColumn("price_pct", F.explode(F.sequence(F.lit(80), F.lit(120), F.lit(5))))
         .select("*", demands)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.functions.columns import band
 from ratecraft.operators.demand import DEMAND_MODELS
 from ratecraft.operators.guards import require_all
 from ratecraft.operators.pricing import Limits, Solution, optimise, portfolio_results
@@ -35,9 +36,8 @@ def rate_action_release(
 
 
 def publish_rate_action(run: Run, book: DataFrame, solution: Solution) -> DataFrame:
-    """Check a solution against the renewal ceiling, write its prices, compliance table and audit, and return the prices."""
+    """Check a solution against the renewal ceiling, then write and return its prices, with their audit."""
     limits, price = solution.limits, F.col("new_premium")
-    demand = DEMAND_MODELS[limits.demand_model].column
     floor, ceiling = limits.price_bounds()
     results = {
         "min_price": F.least(floor, ceiling),
@@ -45,12 +45,11 @@ def publish_rate_action(run: Run, book: DataFrame, solution: Solution) -> DataFr
         "bounds_conflict": floor > ceiling,
         "feasible": F.lit(solution.feasible),
         "new_premium": price,
-        "expected_demand": demand(price),
+        "expected_demand": F.col("expected_demand"),
         "rate_change_pct": 100 * (price / F.col("current_premium") - 1),
         "enbp_binding": F.when(price.isNotNull(), F.col("renewal_flag") & (F.abs(price - F.col("enbp")) <= PENNY)),
     }
-    priced = book.where(can_be_priced()).withColumns({"new_premium": solution.price(), "elasticity": F.col(limits.elasticity)})
-    priced = materialise(priced.withColumns(results))
+    priced = materialise(solution.apply(book.where(can_be_priced())).withColumns(results))
     prices = priced.select("policy_id", *results)
     if solution.feasible:
         renewals = with_enbp_audit(priced.where("renewal_flag").select("policy_id", price, "enbp"), "new_premium")
@@ -61,7 +60,31 @@ def publish_rate_action(run: Run, book: DataFrame, solution: Solution) -> DataFr
         run.publish("rate_changes_by_channel", price_changes(priced, F.col("current_premium"), price, ["channel"]))
     run.publish("unpriced_policies", book.where(~can_be_priced()))
     today = F.col("current_premium")
-    baseline = priced.agg(*portfolio_results(today, demand(today))).first().asDict()
+    baseline = priced.agg(*portfolio_results(today, DEMAND_MODELS[limits.demand_model].column(today))).first().asDict()
     audit = {"feasible": solution.feasible, "binding_limits": list(solution.shadow_prices), "baseline": baseline}
     run.record(f"pricing_audit/{run.run_id}", **audit, **asdict(solution))
     return prices
+
+
+def cross_subsidy(spark: SparkSession, data_dir: str, *, limits: Limits = Limits()) -> DataFrame:
+    """Who pays for the optimised prices: the markup, rate change and share of profit by channel and tenure.
+
+    Optimising on elasticity loads loyal, direct customers most, which a check on fairness has to see.
+    There are no rows if the limits cannot be met.
+    """
+    book = read_table(spark, data_dir, "pricing_book").where(can_be_priced())
+    (solution,) = optimise(book, [limits])
+    price, renewal = F.col("new_premium"), F.col("renewal_flag")
+    tenure = F.when(renewal, band("tenure", [3, 6], ["under 3", "3 to under 6", "6+"])).otherwise("new business")
+    priced = solution.apply(book).where(F.lit(solution.feasible))
+    return (
+        priced.groupBy("channel", tenure.alias("tenure_band"))
+        .agg(
+            F.count("*").alias("n_policies"),
+            F.avg(100 * (price / F.col("technical_price") - 1)).alias("mean_markup_pct"),
+            F.avg(100 * (price / F.col("current_premium") - 1)).alias("mean_change_pct"),
+            F.count_if(renewal & (F.abs(price - F.col("enbp")) <= PENNY)).alias("n_at_enbp"),
+            *portfolio_results(price, F.col("expected_demand")),
+        )
+        .withColumn("profit_share", F.try_divide("profit", F.lit(solution.profit)))
+    )

@@ -95,10 +95,15 @@ def scenario_sensitivity(spark: SparkSession, data_dir: str, *, limits: Limits =
         **{name: replace(limits, elasticity=name) for name in ELASTICITY_SCENARIOS},
     }
     solutions = optimise(book, list(scenarios.values()))
-    breaches = book.where("renewal_flag").agg(*(F.count_if(s.price() - F.col("enbp") > PENNY) for s in solutions)).first()
+    breaches = (
+        book.where("renewal_flag")
+        .agg(*(F.count_if(s.price() - F.col("enbp") > PENNY) for s in solutions))
+        .first()
+    )
     rows = [
         (name, s.feasible, s.profit, s.loss_ratio, s.retention, n_above if s.feasible else None)
         for name, s, n_above in zip(scenarios, solutions, breaches)
     ]
-    schema = "scenario string, feasible boolean, profit double, loss_ratio double, retention double, n_above_enbp bigint"
+    schema = """scenario string, feasible boolean, profit double, loss_ratio double, retention double,
+        n_above_enbp bigint"""
     return small_frame(spark, rows, schema)

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import band, clip, positive
+from ratecraft.functions.columns import band, clip, one_row_each, positive
 from ratecraft.operators import causal
 from ratecraft.operators.design import Design
 from ratecraft.operators.experience import NORMAL_95
@@ -95,12 +95,24 @@ def dml_cate(spark: SparkSession, data_dir: str) -> DataFrame:
 def elasticity_surface(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price sensitivity by no-claims years, channel and age band, with the effect of a 10% rise."""
     study, by = _Study.of(spark, data_dir), ["ncd_years", "channel", "age_band"]
-    volumes = study.offers.groupBy(*by).agg(F.count("*").alias("n_offers"), F.avg("renewed").alias("renewal_rate"))
-    surface = volumes.join(study.customer_effects().per_group(study.offers, by, "mean_effect"), by)
-    surface = surface.withColumn("effect_at_10pct", F.col("mean_effect") * math.log(1.1))
+    rates = study.offers.groupBy(*by).agg(F.avg("renewed").alias("renewal_rate"))
+    effects = study.customer_effects().per_group(study.offers, by, "mean_effect", "n_offers")
+    surface = effects.join(rates, by).select(
+        *by,
+        *("n_offers", "renewal_rate", "mean_effect", "lower_ci", "upper_ci"),
+        (F.col("mean_effect") * math.log(1.1)).alias("effect_at_10pct"),
+    )
     return Run.start(spark, "elasticity_surface", out_dir).publish("elasticity_surface", surface)
 
 
+def elasticity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price sensitivity with 95% bounds for each level of each customer characteristic, one at a time."""
+    study = _Study.of(spark, data_dir)
+    levels = one_row_each({"feature": name, "factor_level": F.col(name).cast("string")} for name in study.design.levels)
+    segments = study.offers.select("*", levels)
+    return study.customer_effects().per_group(segments, ["feature", "factor_level"], "mean_effect", "n_offers")
+
+
 def demand_curve(spark: SparkSession, data_dir: str, *, reach: float = 0.25, n_points: int = 50) -> DataFrame:
     """Renewal rate and profit per policy across uniform price changes, from the average effect."""
     study = _Study.of(spark, data_dir, "offer_price", "tech_prem")
@@ -126,7 +138,12 @@ def demand_curve(spark: SparkSession, data_dir: str, *, reach: float = 0.25, n_p
 
 
 def renewal_pricing_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date | None = None,
+    objective: str = "profit",
 ) -> DataFrame:
     """Publish each customer's most profitable renewal price under the new business ceiling.
 
@@ -144,7 +161,8 @@ def renewal_pricing_run(
     average, effects = causal.estimate_effects(study.rows, [(fit, causal.CONSTANT), (fit, study.design)])
     base_prob = 0.8 * F.col("renewed") + 0.2 * study.offers.agg(F.avg("renewed")).first()[0]
     offers = effects.per_row(study.offers.where(positive(*money)), "cate")
-    priced = materialise(with_best_renewal_price(offers.select("offer_id", *money, base_prob.alias("base_prob"), "cate")))
+    offers = offers.select("offer_id", *money, base_prob.alias("base_prob"), "cate")
+    priced = materialise(with_best_renewal_price(offers, objective))
     audited = with_enbp_audit(priced.select("offer_id", "optimal_price", "enbp"), "optimal_price")
     require_all(audited, F.col("compliant"), "a price within the equivalent new business price")
 

@@ -1,5 +1,6 @@
 """The full rate review, as a sequence of stages that can be resumed."""
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -56,7 +57,7 @@ def rate_review(
     run = Run.start(spark, "rate_review", out_dir, run_date)
     review = RateReview(run, data_dir, n_trials, limits, facts={})
     try:
-        for stage in (review.ingest, review.tune, review.train, review.score, review.explain, review.bound, review.gate, review.price):
+        for stage in review.stages():
             review.facts |= run.stage(stage.__name__, stage)
     except Exception as error:
         review.facts["failure"] = f"{type(error).__name__}: {error}"
@@ -76,6 +77,10 @@ class RateReview:
     limits: Limits
     facts: dict
 
+    def stages(self) -> list[Callable[[], dict]]:
+        """The stages in order."""
+        return [self.ingest, self.tune, self.train, self.score, self.explain, self.bound, self.gate, self.price]
+
     def ingest(self) -> dict:
         """Store the raw and feature tables. The latest accident year is kept for testing."""
         versions = write_feature_table(self.run, self.data_dir)
@@ -107,17 +112,25 @@ class RateReview:
         severity = boost_one(rows, response, MODEL_FEATURES, settings["severity"])
 
         folder = f"models/{self.run.run_id}"
-        FeatureSpec.load(spark, self.run.path("feature_spec.json")).save(spark, self.run.path(f"{folder}/feature_spec.json"))
-        frequency.model().save(spark, self.run.path(f"{folder}/frequency"))
-        severity.model().save(spark, self.run.path(f"{folder}/severity"))
+        specification = FeatureSpec.load(spark, self.run.path("feature_spec.json"))
+        specification.save(spark, self.run.path(f"{folder}/feature_spec.json"))
+        self.run.publish(f"{folder}/frequency", frequency.model().to_table(spark))
+        self.run.publish(f"{folder}/severity", severity.model().to_table(spark))
         model_ids = {f"{name}_model": f"{folder}/{name}" for name in sets}
-        return model_ids | {"n_training_rows": frequency.n_train, "mean_cv_deviance": validation.mean_deviance(fold_fits)}
+        return model_ids | {
+            "n_training_rows": frequency.n_train, "mean_cv_deviance": validation.mean_deviance(fold_fits)
+        }
 
     def score(self) -> dict:
         """Predict the test year and measure both models on it."""
-        predictions = (self._model("frequency").predict().alias("freq_pred"), self._model("severity").predict().alias("sev_pred"))
-        scored = self._features([self.facts["test_year"]]).select(*POLICY_KEY, *POLICY_MOVEMENTS, *predictions)
-        scored = materialise(scored)
+        scored = materialise(
+            self._features([self.facts["test_year"]]).select(
+                *POLICY_KEY,
+                *POLICY_MOVEMENTS,
+                self._model("frequency").predict().alias("freq_pred"),
+                self._model("severity").predict().alias("sev_pred"),
+            )
+        )
         require_all(scored, positive(F.col("freq_pred") * F.col("sev_pred")), "a positive, finite pure premium")
         self.run.publish("test_year_scores", scored)
         measures = scored.agg(
@@ -130,8 +143,10 @@ class RateReview:
 
     def explain(self) -> dict:
         """Turn the frequency model into relativities, each feature's largest level being its base."""
-        explained = with_attributions(self._features(self.facts["training_years"]), self._model("frequency"), MODEL_FEATURES)
-        self.run.publish("relativities", level_relativities(explained, {n: F.col(n) for n in MODEL_FEATURES}, bases=None))
+        policies = self._features(self.facts["training_years"])
+        explained = with_attributions(policies, self._model("frequency"), MODEL_FEATURES)
+        levels = {name: F.col(name) for name in MODEL_FEATURES}
+        self.run.publish("relativities", level_relativities(explained, levels, bases=None))
         return {}
 
     def bound(self) -> dict:
@@ -171,7 +186,8 @@ class RateReview:
     def log_audit(self) -> DataFrame:
         """Log everything known so far as this run's audit row."""
         tuned = {name: value for name, value in self.facts.items() if name.endswith("_settings")}
-        known = self.facts | {"settings": files.to_json({"n_trials": self.n_trials, "limits": asdict(self.limits)} | tuned)}
+        settings = {"n_trials": self.n_trials, "limits": asdict(self.limits)} | tuned
+        known = self.facts | {"settings": files.to_json(settings)}
         schema = f"{AUDIT_SCHEMA}, {_PROVENANCE_SCHEMA}"
         row = [known.get(name) for name in StructType.fromDDL(schema).names]
         return self.run.log("audit_log", small_frame(self.run.spark, [row], schema))
@@ -180,7 +196,7 @@ class RateReview:
         return feature_table(self.run).read(self.facts["feature_version"]).where(F.col("accident_year").isin(years))
 
     def _model(self, name: str) -> TreeEnsemble:
-        return TreeEnsemble.load(self.run.spark, self.run.path(self.facts[f"{name}_model"]))
+        return TreeEnsemble.from_table(self.run.read(self.facts[f"{name}_model"]))
 
     def _training_sets(self) -> dict[str, tuple[DataFrame, Response, list[int]]]:
         """Each model's rows, response and years. Severity leaves the year before the test year for calibration."""
@@ -193,4 +209,6 @@ class RateReview:
 
 
 def _with_cost(policies: DataFrame) -> DataFrame:
-    return policies.where(positive("claim_count", "incurred")).withColumn("severity", F.col("incurred") / F.col("claim_count"))
+    return policies.where(positive("claim_count", "incurred")).withColumn(
+        "severity", F.col("incurred") / F.col("claim_count")
+    )

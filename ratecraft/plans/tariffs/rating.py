@@ -46,5 +46,7 @@ def pure_premium_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest frequency times severity factors, rebased to the book's mean and to its largest level."""
     newest = {m: at_greatest(_factors_of(spark, data_dir, m), "model_version") for m in ("frequency", "severity")}
     combined = tariffs.combine(newest).where(F.col("feature").isin(*RISK_FEATURES))
-    volumes = totals_by_level(exposed_policies(spark, data_dir), RISK_FEATURES, F.sum("exposure_years").alias("exposure"))
+    volumes = totals_by_level(
+        exposed_policies(spark, data_dir), RISK_FEATURES, F.sum("exposure_years").alias("exposure")
+    )
     return tariffs.rebase(combined.join(volumes, tariffs.LEVEL, "left").fillna(0.0, "exposure"), "combined")

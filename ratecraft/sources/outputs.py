@@ -1,15 +1,20 @@
-"""Everything that one run of a job writes: result tables, logs and JSON records."""
+"""Everything that one run of a job writes: result tables, logs, exports and JSON records.
+
+An output is overwritten by writing a new ``write=N`` folder inside it. The newest finished write is
+the current one. Readers therefore keep the old prices until the new ones are complete, a failed
+write changes nothing, and nothing is ever deleted.
+"""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratecraft.session import fresh_folder
+from ratecraft.session import fresh_folder, small_frame
 from ratecraft.sources import files
 
 logger = logging.getLogger("ratecraft")
@@ -19,7 +24,7 @@ logger = logging.getLogger("ratecraft")
 class Run:
     """One run of a job and the folder it writes to.
 
-    A run is identified by its job and date. A retry therefore has the same id, and replaces what
+    A run is identified by its job and date. A retry therefore has the same id, and supersedes what
     the failed attempt logged instead of logging twice.
     """
 
@@ -32,7 +37,9 @@ class Run:
     def start(cls, spark: SparkSession, job: str, out_dir: str | None = None, run_date: date | None = None) -> "Run":
         """Begin a run, by default dated today and in a new folder under ``spark.checkpoint.dir``."""
         run_date = run_date or date.today()
-        return cls(spark, (out_dir or fresh_folder(spark, job)).rstrip("/"), run_date, f"{job}-{run_date}")
+        run = cls(spark, (out_dir or fresh_folder(spark, job)).rstrip("/"), run_date, f"{job}-{run_date}")
+        logger.info("%s writes to %s", run.run_id, run.folder)
+        return run
 
     def path(self, name: str) -> str:
         """Where the output of that name lives."""
@@ -43,29 +50,31 @@ class Run:
         stamps = {"run_date": self.run_date} | stamps
         return rows.withColumns({name: F.lit(value) for name, value in stamps.items() if name not in rows.columns})
 
+    def export(self, name: str, writer: DataFrameWriter) -> str:
+        """Overwrite an output in any format, and return the folder that now holds it."""
+        numbers = [int(entry.removeprefix("write=")) for entry in _entries(self.spark, self.path(name), "write")]
+        folder = f"{self.path(name)}/write={max(numbers, default=0) + 1:06d}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
+        return folder
+
     def publish(self, name: str, rows: DataFrame, **stamps: object) -> DataFrame:
         """Overwrite a table with stamped rows, and return them as stored, without the stamps."""
         stamped = self.stamp(rows, **stamps)
         # A few summary rows would otherwise become one file per core.
-        (stamped.hint("rebalance") if rows.isLocal() else stamped).write.mode("overwrite").parquet(self.path(name))
-        return self.read(name, rows.schema)
+        folder = self.export(name, (stamped.hint("rebalance") if rows.isLocal() else stamped).write.format("parquet"))
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def log(self, name: str, rows: DataFrame, **stamps: object) -> DataFrame:
         """Append stamped rows to a log that is partitioned by run, and return them as stored."""
         return self.publish(f"{name}/run_id={self.run_id}", rows, **stamps)
 
-    def replace_partitions(self, name: str, rows: DataFrame, by: Sequence[str], **stamps: object) -> DataFrame:
-        """Replace only the partitions that ``rows`` has values for, and return the whole table."""
-        writer = self.stamp(rows, **stamps).write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(name))
-        return self.read(name, rows.schema)
+    def replace_partitions(self, name: str, rows: DataFrame, by: str, **stamps: object) -> None:
+        """Overwrite only the partitions that ``rows`` has values for, all or none of them."""
+        self.export(name, self.stamp(rows, **stamps).write.partitionBy(by).format("parquet"))
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """Read a table or log: the columns of ``schema``, or else every column that any run has written."""
-        if schema is None:
-            return self.spark.read.option("mergeSchema", True).parquet(self.path(name))
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+    def read(self, name: str, by: str | None = None, schema: str | None = None) -> DataFrame:
+        """``read_output`` for one of this folder's tables or logs."""
+        return read_output(self.spark, self.path(name), by, schema)
 
     def record(self, name: str, **facts: object) -> None:
         """Keep a few figures or settings as ``<name>.json``, and report them to the ``ratecraft`` logger."""
@@ -82,3 +91,33 @@ class Run:
         if not files.exists(self.spark, marker):
             files.write_json(self.spark, marker, work())
         return files.read_json(self.spark, marker)
+
+
+def _entries(spark: SparkSession, folder: str, column: str) -> list[str]:
+    return [entry for entry in files.list_names(spark, folder) if entry.startswith(f"{column}=")]
+
+
+def current_folders(spark: SparkSession, path: str, by: str | None = None) -> dict[str, str]:
+    """The folders that make up an output now: one per run of a log, one per value of ``by``, or else just one."""
+    current = {}
+    for run in _entries(spark, path, "run_id"):
+        current |= {run: folder for folder in current_folders(spark, f"{path}/{run}").values()}
+    for write in _entries(spark, path, "write"):
+        if files.exists(spark, f"{path}/{write}/_SUCCESS"):
+            parts = _entries(spark, f"{path}/{write}", by) if by else [""]
+            current |= {part: f"{path}/{write}/{part}" for part in parts}
+    return current
+
+
+def read_output(spark: SparkSession, path: str, by: str | None = None, schema: str | None = None) -> DataFrame:
+    """The current rows of a table or log. ``by`` names the column of a table whose partitions are replaced singly.
+
+    Without a ``schema`` it has every column that any run has written, and must exist.
+    """
+    folders, reader = list(current_folders(spark, path, by).values()), spark.read.option("basePath", path)
+    if schema is not None:
+        rows = reader.schema(schema).parquet(*folders) if folders else small_frame(spark, [], schema)
+        return rows.select(*StructType.fromDDL(schema).names)
+    if not folders:
+        raise FileNotFoundError(f"Nothing has been written to {path}")
+    return reader.option("mergeSchema", True).parquet(*folders).drop("write")

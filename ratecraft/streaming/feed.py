@@ -13,7 +13,9 @@ from ratecraft.sources.tables import SCHEMAS
 from ratecraft.sources.versioned import VersionedTable
 
 
-def read_events(spark: SparkSession, path: str, event_types: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
+def read_events(
+    spark: SparkSession, path: str, event_types: Sequence[str], files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the timed events of some types from a file or a folder of arriving files, with their UTC ``event_date``.
 
     A redelivered event counts once however late it comes. That rules out a watermark: every id seen
@@ -26,7 +28,10 @@ def read_events(spark: SparkSession, path: str, event_types: Sequence[str], file
     events = reader.parquet(path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
     wanted = events.where(F.col("event_time").isNotNull() & F.col("event_type").isin(*event_types))
     columns = ["event_id", "event_type", "model_name", "freq_pred", "exposure_years"]
-    return wanted.select(*columns, utc_day("event_time").alias("event_date")).dropDuplicates(["event_id"])
+    dated = wanted.select(*columns, utc_day("event_time").alias("event_date"))
+    # Streaming deduplication has no map-side step, so a storm of copies of one event would all land in one task.
+    thinned = dated.mapInPandas(lambda batches: (batch.drop_duplicates("event_id") for batch in batches), dated.schema)
+    return thinned.dropDuplicates(["event_id"])
 
 
 def result_table(run: Run) -> VersionedTable:

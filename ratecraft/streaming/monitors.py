@@ -83,8 +83,10 @@ def _frozen_reference(run: Run, data_dir: str) -> DataFrame:
         scores = latest_predictions(run.spark, data_dir).where(positive("freq_pred"))
         scores = materialise(scores.groupBy("model_name", "freq_pred").count())
         edges = quantile_edges(scores, "freq_pred", ["model_name"], N_BINS, F.col("count"))
-        bins = lookup(scores, edges, ["model_name"]).groupBy("model_name", "edges", _bin_no()).agg(F.sum("count").alias("count"))
-        table.overwrite(bins.groupBy("model_name", "edges").agg(_by_bin().alias("reference"), F.sum("count").alias("n_reference")))
+        binned = lookup(scores, edges, ["model_name"])
+        bins = binned.groupBy("model_name", "edges", _bin_no()).agg(F.sum("count").alias("count"))
+        sizes = _by_bin().alias("reference"), F.sum("count").alias("n_reference")
+        table.overwrite(bins.groupBy("model_name", "edges").agg(*sizes))
     return table.read()
 
 
@@ -127,7 +129,9 @@ def stream_daily_psi(
 
     def indices(bins: DataFrame) -> DataFrame:
         days = bins.groupBy(*MODEL_DAY).agg(
-            _by_bin().alias("quotes"), F.sum("count").alias("n_quotes"), (F.sum("scores") / F.sum("count")).alias("mean_score")
+            _by_bin().alias("quotes"),
+            F.sum("count").alias("n_quotes"),
+            (F.sum("scores") / F.sum("count")).alias("mean_score"),
         )
         psi = F.aggregate(F.sequence(F.lit(1), F.lit(N_BINS)), F.lit(0.0), add_bin).alias("psi")
         scored = days.join(reference, "model_name").select(*MODEL_DAY, "n_quotes", "mean_score", psi)

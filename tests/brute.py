@@ -29,7 +29,9 @@ def poisson_cdf(count: int, mean: float) -> float:
 def chi_square_tail(statistic: float, degrees: int) -> float:
     """The upper tail, by the recurrence on degrees of freedom."""
     half, odd = statistic / 2, degrees % 2
-    terms = (math.exp((k + odd / 2) * math.log(half) - half - math.lgamma(k + odd / 2 + 1)) for k in range(degrees // 2))
+    terms = (
+        math.exp((k + odd / 2) * math.log(half) - half - math.lgamma(k + odd / 2 + 1)) for k in range(degrees // 2)
+    )
     return odd * math.erfc(math.sqrt(half)) + math.fsum(terms)
 
 
@@ -40,10 +42,16 @@ def deviances(y: Sequence[float], mu: Sequence[float], power: float = 1) -> np.n
         return 2 * (y * np.log(np.where(y > 0, y, 1) / np.where(y > 0, mu, 1)) - y + mu)
     if power == 2:
         return 2 * (y / mu - 1 - np.log(y / mu))
-    return 2 * (y ** (2 - power) / (1 - power) / (2 - power) - y * mu ** (1 - power) / (1 - power) + mu ** (2 - power) / (2 - power))
+    return 2 * (
+        y ** (2 - power) / (1 - power) / (2 - power)
+        - y * mu ** (1 - power) / (1 - power)
+        + mu ** (2 - power) / (2 - power)
+    )
 
 
-def model_matrix(rows: pd.DataFrame, factors: Sequence[str], numbers: Sequence[str], pairs: Sequence = ()) -> pd.DataFrame:
+def model_matrix(
+    rows: pd.DataFrame, factors: Sequence[str], numbers: Sequence[str], pairs: Sequence = ()
+) -> pd.DataFrame:
     """Indicators around each factor's first level, numbers and products, with ``(feature, level)`` columns."""
     terms = {("intercept", "base"): np.ones(len(rows))}
     for name in factors:
@@ -131,5 +139,8 @@ def shapley(worths: dict[frozenset, np.ndarray], features: Sequence[str]) -> pd.
     n = len(features)
     weight = [math.factorial(size) * math.factorial(n - size - 1) / math.factorial(n) for size in range(n)]
     return pd.DataFrame(
-        {f"phi_{f}": sum(weight[len(s)] * (worths[s | {f}] - worths[s]) for s in worths if f not in s) for f in features}
+        {
+            f"phi_{f}": sum(weight[len(s)] * (worths[s | {f}] - worths[s]) for s in worths if f not in s)
+            for f in features
+        }
     )

@@ -68,8 +68,14 @@ def _days(start: date, offsets: np.ndarray) -> list[date]:
 
 
 def _sectors(random: np.random.Generator) -> pd.DataFrame:
-    sectors = grid_sectors(6, 9).query("grid_col != 6 and not (grid_col > 6 and grid_row in (2, 3))").reset_index(drop=True)
-    pieces = {"coordinates": [[square(0, 0)], [square(0, 0)[:2] + square(0, 0)[1:], square(9, 9)]], "type": "MultiPolygon"}
+    sectors = (
+        grid_sectors(6, 9)
+        .query("grid_col != 6 and not (grid_col > 6 and grid_row in (2, 3))")
+        .reset_index(drop=True)
+    )
+    pieces = {
+        "coordinates": [[square(0, 0)], [square(0, 0)[:2] + square(0, 0)[1:], square(9, 9)]], "type": "MultiPolygon"
+    }
     # Outlines that are in several pieces, missing, deliberately unreadable, or copies of another.
     outlines = {0: json.dumps(pieces), 9: None, 18: '{"type": "Polygon", "coord', 19: '{"type": "Polygon", "coord'}
     for position, outline in (outlines | {30: sectors.boundary[31], 2: sectors.boundary[31]}).items():
@@ -152,7 +158,9 @@ def _events(random: np.random.Generator, n: int = 500) -> pd.DataFrame:
         "event_id": range(n),
         "event_time": times,
         "ingest_time": times,
-        "event_type": random.choice(["quote", "quote", "exposure", "exposure", "exposure", "claim", "CLAIM", "heartbeat"], n),
+        "event_type": random.choice(
+            ["quote", "quote", "exposure", "exposure", "exposure", "claim", "CLAIM", "heartbeat"], n
+        ),
         "model_name": random.choice([*MODELS, "unscored"], n, p=[0.6, 0.3, 0.05, 0.05]),
         "freq_pred": random.integers(0, 60, n) / 128,
         "exposure_years": random.choice([1.0, 1.0, 0.5, 0.0], n),
@@ -189,7 +197,11 @@ def _book(random: np.random.Generator, n: int = 300) -> pd.DataFrame:
         "elasticity": random.choice([-6, -4.5, -3, -2, -1.3, -1.0, -0.6, 0.0], n),
         "enbp": renewal * technical * random.uniform(0.98, 1.3, n),
     }
-    required = {"renewal_flag": renewal, "technical_price": technical, "expected_loss_cost": technical * random.uniform(0.7, 0.8, n)}
+    required = {
+        "renewal_flag": renewal,
+        "technical_price": technical,
+        "expected_loss_cost": technical * random.uniform(0.7, 0.8, n),
+    }
     return _with_nulls(random, pd.DataFrame({"policy_id": map(str, range(n))} | required | optional), *optional)
 
 
@@ -209,14 +221,18 @@ def _monitoring_log(random: np.random.Generator, n: int = 160) -> pd.DataFrame:
         "run_date": [end + timedelta(days=int(lag)) for end, lag in zip(ends, random.choice([1, 2, 6, 9], n))],
         "model_name": random.choice(MODELS, n),
         "period_end": ends,
-        "recommendation": random.choice(["NO_ACTION", "MONITOR_CLOSELY", "RECALIBRATE", "REFIT", "INVESTIGATE", "refit"], n),
+        "recommendation": random.choice(
+            ["NO_ACTION", "MONITOR_CLOSELY", "RECALIBRATE", "REFIT", "INVESTIGATE", "refit"], n
+        ),
         "ae_ratio": ratio,
     }
     return _with_repeats(_with_nulls(random, pd.DataFrame(runs | optional), *optional))
 
 
 def _recalibrations(random: np.random.Generator, n: int = 30) -> pd.DataFrame:
-    days = [date(2023, 2, 28), date(2023, 6, 10), date(2023, 6, 20), date(2023, 6, 30), date(2024, 3, 31), date(2025, 2, 1)]
+    days = [
+        date(2023, 2, 28), date(2023, 6, 10), date(2023, 6, 20), date(2023, 6, 30), date(2024, 3, 31), date(2025, 2, 1)
+    ]
     entries = {
         "recalibration_id": random.permutation(n),
         "model_name": random.choice(["core", "plus", "other"], n),
@@ -229,7 +245,9 @@ def _recalibrations(random: np.random.Generator, n: int = 30) -> pd.DataFrame:
 
 
 def _trees(random: np.random.Generator) -> pd.DataFrame:
-    thresholds = [("driver_age", 24), ("driver_age", 60.5), ("ncd_years", 2), ("vehicle_group", 30), ("annual_mileage", 9000)]
+    thresholds = [
+        ("driver_age", 24), ("driver_age", 60.5), ("ncd_years", 2), ("vehicle_group", 30), ("annual_mileage", 9000)
+    ]
     splits = [{"feature": name, "threshold": float(value)} for name, value in thresholds]
     splits += [{"feature": "area_band", "category": band} for band in "AD"]
     return pd.DataFrame(
@@ -269,14 +287,20 @@ def _factor_tables(random: np.random.Generator) -> pd.DataFrame:
 
 
 def _vendor_files(factors: pd.DataFrame) -> pd.DataFrame:
-    awkward = ["area_band,A,n/a,", "", 'area_band,"A",1.0004,0.1', "area_band,B,0,", "area_band,C,NaN,", '"a,b",c,1,', "stray"]
+    awkward = [
+        "area_band,A,n/a,", "", 'area_band,"A",1.0004,0.1', "area_band,B,0,", "area_band,C,NaN,", '"a,b",c,1,', "stray"
+    ]
     return pd.DataFrame(
         {
             "file_name": f"{model}_{version}.csv",
             "model_name": model,
             "model_version": version,
             "csv_text": ("\r\n" if version == 2 else "\n").join(
-                ["Factor,Level,Relativity,SE", *awkward, *(f"{r.feature},{r.factor_level},{r.relativity}," for r in rows.itertuples())]
+                [
+                    "Factor,Level,Relativity,SE",
+                    *awkward,
+                    *(f"{r.feature},{r.factor_level},{r.relativity}," for r in rows.itertuples()),
+                ]
             ),
         }
         for (model, version), rows in factors.groupby(["model_name", "model_version"])

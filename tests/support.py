@@ -8,10 +8,12 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratecraft.operators.trees import TreeEnsemble
+from ratecraft.sources.outputs import read_output
 from ratecraft.sources.tables import SCHEMAS, table_path
 
 
@@ -29,6 +31,16 @@ def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(table_path(data_dir, name))
 
 
+def written(path: Path) -> pd.DataFrame:
+    """The current rows of a job's output table or log."""
+    return read_output(SparkSession.active(), str(path)).toPandas()
+
+
+def saved_model(path: Path) -> TreeEnsemble:
+    """A boosted model that a job has saved."""
+    return TreeEnsemble.from_table(read_output(SparkSession.active(), str(path)))
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping] | pd.DataFrame) -> str:
     """Write input tables from partial rows. Columns that are left out are null."""
     folder.mkdir(parents=True, exist_ok=True)

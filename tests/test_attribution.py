@@ -26,7 +26,9 @@ def worths(odd):
 @pytest.fixture(scope="module")
 def explained(odd, worths):
     rows = read_pandas(odd, "motor_policies").join(brute.shapley(worths, RATING_FEATURES))
-    bands = pd.cut(rows.driver_age, [-np.inf, *factors.AGE_CUTS, np.inf], right=False, labels=list(factors.AGE_MIDPOINTS))
+    bands = pd.cut(
+        rows.driver_age, [-np.inf, *factors.AGE_CUTS, np.inf], right=False, labels=list(factors.AGE_MIDPOINTS)
+    )
     return rows.assign(age_band=bands.astype(object))
 
 
@@ -38,7 +40,9 @@ def exposed(explained):
 def level_rows(rows, feature, level):
     if feature == "conviction_points":
         return rows[rows[feature] > 0 if level == "1" else rows[feature] <= 0]
-    return rows[rows["age_band" if feature == "driver_age" else feature] == (int(level) if feature == "ncd_years" else level)]
+    return rows[
+        rows["age_band" if feature == "driver_age" else feature] == (int(level) if feature == "ncd_years" else level)
+    ]
 
 
 def mean_phi(rows, feature):
@@ -61,11 +65,18 @@ def test_interventional_values(spark, odd, tmp_path):
     trees, policies = read_pandas(odd, "boosted_trees"), read_pandas(odd, "motor_policies")[:40]
     own, other = policies.loc[policies.index.repeat(40)].reset_index(), pd.concat([policies] * 40).reset_index()
     worths = {
-        known: brute.path_worth(trees, other.assign(**{n: own[n] for n in known}), RATING_FEATURES).reshape(40, 40).mean(axis=1)
+        known: brute.path_worth(trees, other.assign(**{n: own[n] for n in known}), RATING_FEATURES)
+        .reshape(40, 40)
+        .mean(axis=1)
         for known in brute.subsets(RATING_FEATURES)
     }
     data = write_tables(tmp_path, motor_policies=policies, boosted_trees=trees)
-    found = explanations.shapley_values_interventional(spark, data).toPandas().set_index("policy_id").loc[policies.policy_id]
+    found = (
+        explanations.shapley_values_interventional(spark, data)
+        .toPandas()
+        .set_index("policy_id")
+        .loc[policies.policy_id]
+    )
     assert found[PHI].to_numpy() == approx(brute.shapley(worths, RATING_FEATURES).to_numpy())
     assert found.base_value.to_numpy() == approx(worths[frozenset()])
 
@@ -74,7 +85,9 @@ def test_interaction_strengths(spark, odd, worths):
     table = explanations.shapley_interactions(spark, odd).toPandas()
     for a, b, strength, _ in table.itertuples(index=False):
         value = sum(
-            math.factorial(len(s)) * math.factorial(4 - len(s)) / 240 * (worths[s | {a, b}] - worths[s | {a}] - worths[s | {b}] + worths[s])
+            math.factorial(len(s)) * math.factorial(4 - len(s)) / 240 * (
+                worths[s | {a, b}] - worths[s | {a}] - worths[s | {b}] + worths[s]
+            )
             for s in worths
             if not s & {a, b}
         )
@@ -84,7 +97,12 @@ def test_interaction_strengths(spark, odd, worths):
 
 
 def test_importance_drift(spark, odd, explained):
-    table = explanations.attribution_importance_drift(spark, odd).toPandas().set_index("feature").loc[list(RATING_FEATURES)]
+    table = (
+        explanations.attribution_importance_drift(spark, odd)
+        .toPandas()
+        .set_index("feature")
+        .loc[list(RATING_FEATURES)]
+    )
     dated = explained.dropna(subset="policy_start")
     is_current = dated.policy_start > date(2023, 11, 30)
     for period, rows in {"reference": dated[~is_current], "current": dated[is_current]}.items():
@@ -99,7 +117,9 @@ def test_proxy_correlation(spark, odd, as_if_large, explained):
     rows = explained.merge(read_pandas(odd, "sectors"), on="postcode_sector").dropna(subset="deprivation_score")
     for row in explanations.proxy_correlation(spark, odd).collect():
         both = rows[[f"phi_{row.feature}", "deprivation_score"]].round(9)
-        expected = (None, None) if row.feature == "conviction_points" else (both.corr().iat[0, 1], both.rank().corr().iat[0, 1])
+        expected = (None, None) if row.feature == "conviction_points" else (
+            both.corr().iat[0, 1], both.rank().corr().iat[0, 1]
+        )
         assert row[1:] == approx((len(rows), *expected, False))
 
 
@@ -107,15 +127,26 @@ def test_relativity_release(spark, odd, exposed, tmp_path):
     table = factors.attribution_relativity_release(spark, odd, str(tmp_path)).collect()
     assert len(table) == exposed[["area_band", "ncd_years", "age_band"]].nunique().sum() + 2
     for row in table:
-        rows, base = (level_rows(exposed, row.feature, level) for level in (row.factor_level, factors.BASES[row.feature]))
+        rows, base = (
+            level_rows(exposed, row.feature, level) for level in (row.factor_level, factors.BASES[row.feature])
+        )
         gap = mean_phi(rows, row.feature) - mean_phi(base, row.feature)
-        margin = 0 if rows.equals(base) else 1.96 * math.hypot(*(side[f"phi_{row.feature}"].sem() for side in (rows, base)))
+        margin = 0 if rows.equals(base) else 1.96 * math.hypot(
+            *(side[f"phi_{row.feature}"].sem() for side in (rows, base))
+        )
         bounds = np.exp([gap, gap - margin, gap + margin])
-        assert row[2:] == approx((len(rows), rows.exposure_years.sum(), mean_phi(rows, row.feature), *bounds, len(rows) < 30))
+        assert row[2:] == approx(
+            (len(rows), rows.exposure_years.sum(), mean_phi(rows, row.feature), *bounds, len(rows) < 30)
+        )
 
 
 def test_nothing_is_released_if_a_feature_has_no_attribution(spark, odd, tmp_path):
-    tree = {"tree_id": 0, "splits": [{"feature": "vehicle_age", "threshold": 5.0}], "leaf_values": [0, 1], "leaf_weights": [1, 1]}
+    tree = {
+        "tree_id": 0,
+        "splits": [{"feature": "vehicle_age", "threshold": 5.0}],
+        "leaf_values": [0, 1],
+        "leaf_weights": [1, 1],
+    }
     data = write_tables(tmp_path, motor_policies=read_pandas(odd, "motor_policies")[:20], boosted_trees=[tree])
     with pytest.raises(GateFailed):
         factors.attribution_relativity_release(spark, data, str(tmp_path / "out"))
@@ -131,28 +162,50 @@ def test_loess_curve(spark, odd, as_if_large, exposed):
         reach = np.sort(gap.abs())[math.ceil(0.3 * len(rows)) - 1]
         weight = rows.exposure_years * (1 - (gap.abs() / reach).clip(upper=1) ** 3) ** 3
         smoothed = np.polyfit(gap, rows.phi_driver_age, 1, w=np.sqrt(weight))[1]
-        assert (point.smoothed, point.relativity) == approx((smoothed, math.exp(smoothed - mean_phi(rows, "driver_age"))))
+        assert (point.smoothed, point.relativity) == approx(
+            (smoothed, math.exp(smoothed - mean_phi(rows, "driver_age")))
+        )
 
 
 def test_monotone_curves(spark, odd, exposed):
     for feature, curve in factors.attribution_curve_isotonic(spark, odd).toPandas().groupby("feature"):
         rows = exposed.dropna(subset=feature)
-        steps = rows.assign(total=rows[f"phi_{feature}"] * rows.exposure_years).groupby(feature)[["total", "exposure_years"]].sum()
+        weighted = rows.assign(total=rows[f"phi_{feature}"] * rows.exposure_years)
+        steps = weighted.groupby(feature)[["total", "exposure_years"]].sum()
         fitted = brute.isotonic(steps.total, steps.exposure_years)
-        expected = [steps.index, steps.exposure_years, steps.total / steps.exposure_years, fitted, np.exp(fitted - mean_phi(rows, feature))]
+        expected = [
+            steps.index,
+            steps.exposure_years,
+            steps.total / steps.exposure_years,
+            fitted,
+            np.exp(fitted - mean_phi(rows, feature)),
+        ]
         assert curve.drop(columns="feature").sort_values("feature_value").to_numpy().T == approx(np.array(expected))
 
 
 def test_linear_and_boosted_factors_side_by_side(spark, odd, exposed):
     numbers = ["ncd_years", "vehicle_group", "driver_age"]
     rows = exposed[exposed.area_band.isin(list("ABCDEF"))].dropna(subset=["conviction_points", *numbers])
-    effects = brute.poisson_glm(rows.assign(convicted=rows.conviction_points > 0), ["area_band"], ["convicted", *numbers]).coefficients
+    effects = brute.poisson_glm(
+        rows.assign(convicted=rows.conviction_points > 0), ["area_band"], ["convicted", *numbers]
+    ).coefficients
     table = factors.compare_model_factors(spark, odd).collect()
     assert len(table) == 6 + 7 + 7
     for feature, level, linear, boosted in table:
         if feature == "area_band":
             effect = effects.get((feature, level), 0)
         else:
-            effect = effects[feature, "continuous"] * (int(level) if feature == "ncd_years" else factors.AGE_MIDPOINTS[level] - 34)
+            effect = effects[feature, "continuous"] * (
+                int(level) if feature == "ncd_years" else factors.AGE_MIDPOINTS[level] - 34
+            )
         own, base = (mean_phi(level_rows(rows, feature, each), feature) for each in (level, factors.BASES[feature]))
         assert (linear, boosted) == approx((math.exp(effect), math.exp(own - base)))
+
+
+def test_a_planted_severity_effect_multiplies_the_frequency_factor(spark, odd, exposed, tmp_path):
+    policies = read_pandas(odd, "motor_policies")
+    policies["incurred"] = policies.claim_count * np.where(policies.area_band == "D", 3000.0, 1000.0)
+    data = write_tables(tmp_path, motor_policies=policies, boosted_trees=read_pandas(odd, "boosted_trees"))
+    found = factors.boosted_premium_relativities(spark, data).where("factor_level = 'D'").first()
+    own, base = (mean_phi(level_rows(exposed, "area_band", level), "area_band") for level in "DA")
+    assert found[2:] == approx((math.exp(own - base), 3, 3 * math.exp(own - base)), rel=1e-3)

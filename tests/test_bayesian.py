@@ -8,7 +8,8 @@ from pytest import approx
 
 from ratecraft.operators.posterior import Axis, explore
 from ratecraft.plans.credibility import bayesian
-from tests.support import read_pandas
+from ratecraft.plans.credibility.classical import buhlmann_straub
+from tests.support import assert_same_rows, read_pandas
 
 SIGMAS = np.arange(0.01, 1.3, 0.02)
 SIGMA_PRIOR = np.exp(-((SIGMAS / 0.3) ** 2) / 2)
@@ -20,7 +21,8 @@ class Districts:
     def __init__(self, data_dir):
         policies = read_pandas(data_dir, "motor_policies").query("exposure_years > 0")
         located = policies.merge(read_pandas(data_dir, "sectors"), on="postcode_sector")
-        totals = located.groupby(["postcode_district", "postcode_area"])[["claim_count", "exposure_years"]].sum().reset_index()
+        by_district = located.groupby(["postcode_district", "postcode_area"], as_index=False)
+        totals = by_district[["claim_count", "exposure_years"]].sum()
         self.data_dir, self.names, self.areas = data_dir, totals.postcode_district, totals.postcode_area.to_numpy()
         self.claims, self.exposure = totals.claim_count.to_numpy(), totals.exposure_years.to_numpy()
         offsets = np.arange(-3.5, 3.5, 0.01)
@@ -46,7 +48,9 @@ class Districts:
         """Geometric mean, 5th and 95th percentile and standard deviation of the rates under each column."""
         masses, rates = masses / masses.sum(axis=0), np.exp(self.log_rates)
         bounds = [np.interp([0.05, 0.95], column.cumsum() - column / 2, rates) for column in masses.T]
-        return np.array([np.exp(self.log_rates @ masses), *np.transpose(bounds), np.sqrt(rates**2 @ masses - (rates @ masses) ** 2)])
+        return np.array(
+            [np.exp(self.log_rates @ masses), *np.transpose(bounds), np.sqrt(rates**2 @ masses - (rates @ masses) ** 2)]
+        )
 
 
 def normalised(log_weights):
@@ -60,7 +64,9 @@ def districts(request):
 
 
 def test_the_grid_finds_a_narrow_peak_outside_its_first_range():
-    posterior = explore(lambda x, y: -(((x - 7) / 0.01) ** 2 + (y / 0.2) ** 2) / 2, {"x": Axis(0, 1), "y": Axis(0, 9, least=0)}, 15)
+    posterior = explore(
+        lambda x, y: -(((x - 7) / 0.01) ** 2 + (y / 0.2) ** 2) / 2, {"x": Axis(0, 1), "y": Axis(0, 9, least=0)}, 15
+    )
     assert posterior.converged
     assert (posterior.mean("x"), posterior.mean("y")) == approx((7, 0.2 * math.sqrt(2 / math.pi)), abs=0.002)
 
@@ -69,8 +75,15 @@ def test_pooled_rates(spark, districts):
     each, log_posterior = districts.pooled()
     weights = normalised(log_posterior)
     masses = districts.likelihoods() * np.tensordot(districts.kernels, weights[..., None] / each, axes=([0, 1], [0, 1]))
-    found = bayesian.credibility_release(spark, districts.data_dir).toPandas().set_index("postcode_district").loc[districts.names]
-    assert found[["posterior_rate", "lower_90", "upper_90", "posterior_sd"]].to_numpy().T == approx(districts.summaries(masses), rel=0.02)
+    found = (
+        bayesian.credibility_release(spark, districts.data_dir)
+        .toPandas()
+        .set_index("postcode_district")
+        .loc[districts.names]
+    )
+    assert found[["posterior_rate", "lower_90", "upper_90", "posterior_sd"]].to_numpy().T == approx(
+        districts.summaries(masses), rel=0.02
+    )
     assert found.grand_rate.to_numpy() == approx(math.exp(weights.sum(axis=0) @ districts.log_rates), rel=0.002)
     assert found.shrinkage.between(0, 1).all()
 
@@ -86,8 +99,15 @@ def test_nested_rates(spark, districts):
     area_masses = of_area * (kernels.transpose(0, 2, 1)[:, None] @ (weights[..., None] / given_alpha)).sum(axis=0)
     masses = likelihoods * np.tensordot(kernels, area_masses[..., area_of] / of_district, axes=([0, 1], [0, 1]))
 
-    found = bayesian.nested_rates(spark, districts.data_dir).toPandas().set_index("postcode_district").loc[districts.names]
-    assert found[["posterior_rate", "lower_90", "upper_90"]].to_numpy().T == approx(districts.summaries(masses)[:3], rel=0.04)
+    found = (
+        bayesian.nested_rates(spark, districts.data_dir)
+        .toPandas()
+        .set_index("postcode_district")
+        .loc[districts.names]
+    )
+    assert found[["posterior_rate", "lower_90", "upper_90"]].to_numpy().T == approx(
+        districts.summaries(masses)[:3], rel=0.04
+    )
     assert found.area_rate.to_numpy() == approx(districts.summaries(area_masses.sum(axis=0))[0][area_of], rel=0.02)
     sigmas = weights.sum(axis=(1, 2)) @ SIGMAS[::2], weights.sum(axis=(0, 2)) @ SIGMAS[::2]
     assert (found.sigma_area.iloc[0], found.sigma_district.iloc[0]) == approx(sigmas, abs=0.02)
@@ -106,7 +126,9 @@ def test_predictive_check(spark, districts):
     found = bayesian.predictive_check(spark, districts.data_dir).first()
     assert (*found[:3], found.n_thin) == approx((len(claims), claims.sum(), claims.var() / claims.mean(), thin.sum()))
     assert found.p_total == approx(np.mean(replicates.sum(axis=1) >= claims.sum()), abs=0.05)
-    assert found.p_vmr == approx(np.mean(replicates.var(axis=1) / replicates.mean(axis=1) >= found.observed_vmr), abs=0.05)
+    assert found.p_vmr == approx(
+        np.mean(replicates.var(axis=1) / replicates.mean(axis=1) >= found.observed_vmr), abs=0.05
+    )
     assert found.thin_coverage == approx(((low <= claims) & (claims <= high))[thin].mean(), abs=0.02 + 1 / thin.sum())
 
 
@@ -117,7 +139,9 @@ def test_leave_one_out_comparison(spark, districts):
         for shape, log_prior in zip(shapes, log_priors):
             each, log_posterior = districts.pooled(shape)
             whole.append(log_prior + np.logaddexp.reduce(log_posterior, axis=None))
-            without.append(log_prior + np.logaddexp.reduce((log_posterior[..., None] - np.log(each)).reshape(-1, each.shape[2])))
+            without.append(
+                log_prior + np.logaddexp.reduce((log_posterior[..., None] - np.log(each)).reshape(-1, each.shape[2]))
+            )
         return np.logaddexp.reduce(whole) - np.logaddexp.reduce(without)
 
     shapes = np.arange(0.15, 9, 0.3)
@@ -125,4 +149,15 @@ def test_leave_one_out_comparison(spark, districts):
     found = bayesian.compare_count_models(spark, districts.data_dir).first()
     assert (found.poisson_elpd, found.negbin_elpd) == approx((poisson.sum(), negbin.sum()), rel=0.005)
     assert found.diff_se == approx(math.sqrt(len(poisson) * (poisson - negbin).var()), rel=0.05)
-    assert found.winner == ("tie" if abs(found.elpd_diff) <= 2 * found.diff_se else "poisson" if found.elpd_diff > 0 else "negbin")
+    assert found.winner == (
+        "tie" if abs(found.elpd_diff) <= 2 * found.diff_se else "poisson" if found.elpd_diff > 0 else "negbin"
+    )
+
+
+def test_the_method_comparison_shows_both_published_rates(spark, odd):
+    compared = bayesian.credibility_method_comparison(spark, odd)
+    published = buhlmann_straub(spark, odd).join(bayesian.credibility_release(spark, odd), "postcode_district")
+    columns = "postcode_district", "classical_rate", "posterior_rate"
+    assert_same_rows(
+        compared.select(*columns), published.withColumnRenamed("estimate", "classical_rate").select(*columns)
+    )

@@ -13,13 +13,12 @@ from ratecraft.operators.binning import Bins
 from ratecraft.operators.boosting import Trial, boost
 from ratecraft.operators.families import LogLink, Response
 from ratecraft.operators.growing import BoostSettings
-from ratecraft.operators.trees import TreeEnsemble
 from ratecraft.plans.boosted import training
 from ratecraft.plans.boosted.challenger import gbm_challenger_review
 from ratecraft.plans.boosted.scoring import batch_scoring
 from ratecraft.plans.inputs import RATING_FEATURES, exposed_policies
 from tests import brute
-from tests.support import assert_same_rows, read_pandas, write_tables
+from tests.support import assert_same_rows, read_pandas, saved_model, write_tables, written
 
 FEW_TREES = BoostSettings(n_trees=6, tree_depth=3, learning_rate=0.3, l2_penalty=2.0)
 
@@ -27,7 +26,9 @@ FEW_TREES = BoostSettings(n_trees=6, tree_depth=3, learning_rate=0.3, l2_penalty
 @pytest.fixture(scope="module")
 def rows():
     random = np.random.default_rng(3)
-    table = pd.DataFrame({"age": random.integers(0, 9, 600).astype(float), "area": random.choice(["a", "b", "c", None], 600)})
+    table = pd.DataFrame(
+        {"age": random.integers(0, 9, 600).astype(float), "area": random.choice(["a", "b", "c", None], 600)}
+    )
     table["age"] = table.age.mask(random.random(600) < 0.1)
     mean = np.exp(0.8 * (table.age > 5) * (table.area == "b") + 0.7 * table.age.isna())
     return table.assign(w=random.uniform(0.5, 2, 600), y=random.gamma(2, mean / 2), part=np.arange(600) % 3, constant=1)
@@ -39,14 +40,18 @@ def boost_rows(rows, trains, power, settings):
     y, w = rows.y.to_numpy(), (rows.w * trains).to_numpy()
     mu = np.full(len(rows), np.average(y, weights=w))
     for _ in range(settings.n_trees):
-        score, curvature = w * (y - mu) * mu ** (1 - power), w * ((2 - power) * mu + (power - 1) * y) * mu ** (1 - power)
+        score, curvature = w * (y - mu) * mu ** (1 - power), w * (
+            (2 - power) * mu + (power - 1) * y
+        ) * mu ** (1 - power)
 
         def steps(leaves):
             return np.bincount(leaves, score) / (np.bincount(leaves, curvature) + settings.l2_penalty)
 
         leaf = np.zeros(len(rows), int)
         for _ in range(settings.tree_depth):
-            leaf = max((2 * leaf + split.to_numpy() for split in splits), key=lambda leaves: steps(leaves)[leaves] @ score)
+            leaf = max(
+                (2 * leaf + split.to_numpy() for split in splits), key=lambda leaves: steps(leaves)[leaves] @ score
+            )
         mu = mu * np.exp(settings.learning_rate * steps(leaf)[leaf])
     return mu
 
@@ -65,9 +70,13 @@ def test_histograms_give_the_same_trees_as_rows(spark, as_if_large, rows, power)
 def test_a_grid_too_small_for_all_splits_still_finds_them_and_tracks_the_deviance(spark, rows):
     frame, response = spark.createDataFrame(rows), Response.severity(F.col("y") * F.col("w"), "w")
     trials = [Trial([0, 1], [2], replace(FEW_TREES, n_trees=20, learning_rate=0.1))]
-    coarse, fine = (boost(frame, response, ["age", "area"], F.col("part"), trials, grid_cells=size)[0] for size in (9, 99))
+    coarse, fine = (
+        boost(frame, response, ["age", "area"], F.col("part"), trials, grid_cells=size)[0] for size in (9, 99)
+    )
     predicted = [mean for (mean,) in frame.select(coarse.model().predict()).collect()]
-    assert coarse.deviance == approx(np.average(brute.deviances(rows.y, predicted, 2), weights=rows.w * (rows.part == 2)))
+    assert coarse.deviance == approx(
+        np.average(brute.deviances(rows.y, predicted, 2), weights=rows.w * (rows.part == 2))
+    )
     assert coarse.deviance < min(1.02 * fine.deviance, coarse.baseline_deviance)
 
 
@@ -75,7 +84,8 @@ def test_failed_trials_are_recorded_and_the_rest_go_on(spark, rows):
     trials = [Trial([0], [1], replace(FEW_TREES, learning_rate=1e9)), Trial([7], [1]), Trial([0], [1], FEW_TREES)]
     fits = boost(spark.createDataFrame(rows), Response.frequency("y", "w"), ["age"], F.col("part"), trials)
     table = validation.trial_table(spark, fits).collect()
-    assert [(row.failure is None, row.deviance is not None, row.is_best) for row in table] == [(False,) * 3] * 2 + [(True,) * 3]
+    outcomes = [{row.failure is None, row.deviance is not None, row.is_best} for row in table]
+    assert outcomes == [{False}, {False}, {True}]
 
 
 def test_bins_are_bounded_and_follow_the_quantiles(spark):
@@ -91,9 +101,10 @@ def test_frequency_model_beats_a_constant_on_the_held_out_year(spark, large, tmp
     train, test = policies[~policies.is_test], policies[policies.is_test]
     constant = train.claim_count.sum() / train.exposure_years.sum() * test.exposure_years
     assert train.expected_claims.sum() == approx(train.claim_count.sum(), rel=0.005)
-    assert brute.deviances(test.claim_count, test.expected_claims).sum() < 0.95 * brute.deviances(test.claim_count, constant).sum()
+    own, baseline = (brute.deviances(test.claim_count, mean).sum() for mean in (test.expected_claims, constant))
+    assert own < 0.95 * baseline
     assert policies.groupby(list(RATING_FEATURES), dropna=False).freq_rate.nunique().max() == 1
-    reloaded = exposed_policies(spark, large).select(TreeEnsemble.load(spark, str(tmp_path / "model")).predict())
+    reloaded = exposed_policies(spark, large).select(saved_model(tmp_path / "model").predict())
     assert (reloaded.toPandas().iloc[:, 0] == predicted.freq_rate).all()
 
 
@@ -107,10 +118,17 @@ def test_the_held_out_year_has_no_say(spark, odd, tmp_path, job):
 
 
 def test_severity_model_is_balanced_and_beats_a_constant(spark, medium):
-    rows = training.boost_severity(spark, medium).where("is_training").toPandas().merge(read_pandas(medium, "motor_policies"))
+    rows = (
+        training.boost_severity(spark, medium)
+        .where("is_training")
+        .toPandas()
+        .merge(read_pandas(medium, "motor_policies"))
+    )
     cost, claims = rows.incurred / rows.claim_count, rows.claim_count
     assert np.average(cost / rows.sev_pred, weights=claims) == approx(1, abs=0.1)
-    assert brute.deviances(cost, rows.sev_pred, 2) @ claims < brute.deviances(cost, np.average(cost, weights=claims), 2) @ claims
+    assert brute.deviances(cost, rows.sev_pred, 2) @ claims < brute.deviances(
+        cost, np.average(cost, weights=claims), 2
+    ) @ claims
 
 
 def test_walk_forward_folds_are_scored_on_their_own_year(spark, odd):
@@ -118,7 +136,9 @@ def test_walk_forward_folds_are_scored_on_their_own_year(spark, odd):
     folds = training.walk_forward_cv(spark, odd, settings=FEW_TREES).toPandas()
     assert list(zip(folds.train_end_year, folds.valid_year)) == [(2020, 2022), (2021, 2023), (2022, 2024)]
     for fold in folds.itertuples():
-        train, valid = policies[policies.accident_year <= fold.train_end_year], policies[policies.accident_year == fold.valid_year]
+        train, valid = policies[policies.accident_year <= fold.train_end_year], policies[
+            policies.accident_year == fold.valid_year
+        ]
         constant = train.claim_count.sum() / train.exposure_years.sum() * valid.exposure_years
         baseline = brute.deviances(valid.claim_count, constant).sum() / valid.exposure_years.sum()
         assert (fold.n_train, fold.n_valid, fold.baseline_deviance) == approx((len(train), len(valid), baseline))
@@ -131,7 +151,7 @@ def test_tuning_finds_settings_that_beat_a_constant(spark, medium, tmp_path):
     assert len(trials.drop_duplicates(list(ranges))) == 20
     assert all(trials[name].between(*bounds).all() and trials[name].nunique() > 3 for name, bounds in ranges.items())
     assert trials.deviance[trials.is_best].item() == trials.deviance.min() < trials.baseline_deviance.min()
-    assert set(pd.read_parquet(tmp_path / "setting_influence").setting) == set(ranges)
+    assert set(written(tmp_path / "setting_influence").setting) == set(ranges)
 
 
 def test_the_feature_behind_the_claims_is_the_most_important(spark, odd):
@@ -145,21 +165,40 @@ def test_challenger_review(spark, odd, tmp_path):
     policies = policies[policies.area_band.isin(list("ABCDEF"))]
     train, test = policies.query("accident_year < 2024"), policies.query("accident_year == 2024")
     review = gbm_challenger_review(spark, odd, str(tmp_path), n_trials=2).first()
-    challenger = TreeEnsemble.load(spark, str(tmp_path / "challenger")).predict()
+    challenger = saved_model(tmp_path / "challenger").predict()
     rates = {
-        "glm": np.exp(brute.model_matrix(test, factors, numbers) @ brute.poisson_glm(train, factors, numbers).coefficients),
+        "glm": np.exp(
+            brute.model_matrix(test, factors, numbers) @ brute.poisson_glm(train, factors, numbers).coefficients
+        ),
         "gbm": test.policy_id.map(dict(exposed_policies(spark, odd).select("policy_id", challenger).collect())),
     }
     assert review[:3] == (2024, len(train), len(test))
     for model, rate in rates.items():
-        deviance = brute.deviances(test.claim_count, rate.to_numpy() * test.exposure_years).sum() / test.exposure_years.sum()
-        assert review[f"{model}_deviance"] == approx(deviance)
+        deviance = brute.deviances(test.claim_count, rate.to_numpy() * test.exposure_years).sum()
+        assert review[f"{model}_deviance"] == approx(deviance / test.exposure_years.sum())
         assert review[f"{model}_gini"] == approx(brute.lorenz_gini(rate, test.claim_count == 0, test.claim_count > 0))
-    written = {path.name for path in tmp_path.iterdir()}
-    assert written >= {"validation_folds", "tuning_trials", "feature_importance", "double_lift", "severity_errors.json"}
+    outputs = {path.name for path in tmp_path.iterdir()}
+    assert outputs >= {"validation_folds", "tuning_trials", "feature_importance", "double_lift", "severity_errors.json"}
 
 
 def test_scoring_a_batch_again_replaces_its_rows(spark, odd, tmp_path):
     first = batch_scoring(spark, odd, str(tmp_path)).toArrow()
     assert_same_rows(batch_scoring(spark, odd, str(tmp_path)), first)
-    assert list(pd.read_parquet(tmp_path / "violations").level) == ["G"]
+    assert list(written(tmp_path / "violations").level) == ["G"]
+
+
+def test_a_random_split_hides_a_shift_in_the_latest_year(spark, medium):
+    found = {row.held_out: row for row in training.validation_optimism(spark, medium, settings=FEW_TREES).collect()}
+    years = read_pandas(medium, "motor_policies").query("exposure_years > 0").accident_year
+    assert (found["latest_year"].n_valid, found["latest_year"].optimism_pct) == ((years == years.max()).sum(), 0)
+    assert found["random"].n_train + found["random"].n_valid == len(years)
+    assert found["random"].n_valid == approx(len(years) / 5, rel=0.05)
+    assert found["random"].optimism_pct > 0
+
+
+def test_every_severity_loss_learns_a_planted_effect(spark, odd, tmp_path):
+    policies = read_pandas(odd, "motor_policies")
+    policies["incurred"] = policies.claim_count * np.where(policies.vehicle_group > 25, 3000.0, 1000.0)
+    errors = training.severity_loss_comparison(spark, write_tables(tmp_path, motor_policies=policies)).collect()
+    assert {row.loss for row in errors} == {"gamma", "tweedie", "squared"}
+    assert max(row.rmse for row in errors) < 10

@@ -37,7 +37,9 @@ def test_running_totals(spark, layout, skewed):
     assert len(found) == len(skewed.drop_duplicates(["g", "x"]))
     for step in found.itertuples():
         group = skewed[skewed.g.isin([step.g])]
-        assert (step.n, step.n_before, step.n_total) == ((group.x == step.x).sum(), (group.x < step.x).sum(), len(group))
+        assert (step.n, step.n_before, step.n_total) == (
+            (group.x == step.x).sum(), (group.x < step.x).sum(), len(group)
+        )
         assert (step.w_before, step.w_total) == approx((group.w[group.x < step.x].sum(), group.w.sum()))
 
 
@@ -65,7 +67,9 @@ def test_walk_forward_folds_leave_a_gap():
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_neither_loses_nor_repeats_rows(spark, layout, skewed, how):
     table = {"hot": 1, None: 2, "unused": 3}
-    found = lookup(spark.createDataFrame(skewed), small_frame(spark, table.items(), "g string, v int"), ["g"], how).collect()
+    found = lookup(
+        spark.createDataFrame(skewed), small_frame(spark, table.items(), "g string, v int"), ["g"], how
+    ).collect()
     kept = skewed if how == "left" else skewed[skewed.g.isin(table) != (how == "left_anti")]
     assert sorted(row.id for row in found) == list(kept.id)
     assert all(row.v == table.get(row.g) for row in found if "v" in row)
@@ -91,7 +95,9 @@ def test_isotonic_fit(spark, as_if_large, skewed, slice_size):
     found = isotonic_fit(spark.createDataFrame(rows), "x", F.col("y"), F.col("w"), ["g"], slice_size).toPandas()
     for group in set(rows.g):
         steps = rows[rows.g.isin([group])].groupby("x")[["y", "w"]].sum()
-        assert found[found.g.isin([group])].sort_values("x").fitted.to_numpy() == approx(brute.isotonic(steps.y, steps.w))
+        assert found[found.g.isin([group])].sort_values("x").fitted.to_numpy() == approx(
+            brute.isotonic(steps.y, steps.w)
+        )
 
 
 def test_one_heavy_violator_is_pooled_across_slices(spark):

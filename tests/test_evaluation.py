@@ -11,6 +11,7 @@ from ratecraft.operators.metrics import decompose_deviance
 from ratecraft.plans.evaluation import accuracy
 from ratecraft.plans.evaluation.ranking import champion_challenger
 from tests import brute
+from tests.support import written
 
 
 def test_actual_vs_expected(spark, odd):
@@ -23,23 +24,30 @@ def test_actual_vs_expected(spark, odd):
         expected = rows.groupby(["model_name", *keys])[["exposure_years", "claim_count", "expected"]].sum()
         assert list(found.index) == list(expected.index)
         assert found[["exposure", "actual", "expected"]].to_numpy() == approx(expected.to_numpy())
-    assert [brute.poisson_cdf(r.actual, r.ci_upper * r.expected) for r in table.itertuples()] == approx([0.025] * len(table))
+    tails = [brute.poisson_cdf(row.actual, row.ci_upper * row.expected) for row in table.itertuples()]
+    assert tails == approx([0.025] * len(table))
 
 
 def test_lift_table(spark, odd, as_if_large):
     table = accuracy.lift_table(spark, odd).toPandas().set_index(["model_name", "decile"]).sort_index()
     for model, rows in brute.scored(odd).groupby("model_name"):
         edges = np.quantile(rows.freq_pred, np.arange(1, 10) / 10).round(12)
-        deciles = rows.groupby(1 + edges.searchsorted(rows.freq_pred, "right"))[["exposure_years", "claim_count", "expected"]].sum()
+        deciles = rows.groupby(1 + edges.searchsorted(rows.freq_pred, "right"))[
+            ["exposure_years", "claim_count", "expected"]
+        ].sum()
         chi2 = ((deciles.claim_count - deciles.expected) ** 2 / deciles.expected).sum()
         assert list(table.loc[model].index) == list(deciles.index)
         assert table.loc[model][["exposure", "actual", "expected"]].to_numpy() == approx(deciles.to_numpy())
-        assert table.loc[model].p_value.to_numpy() == approx(max(brute.chi_square_tail(chi2, len(deciles)), 1e-12), abs=0, rel=1e-6)
+        assert table.loc[model].p_value.to_numpy() == approx(
+            max(brute.chi_square_tail(chi2, len(deciles)), 1e-12), abs=0, rel=1e-6
+        )
 
 
 def test_murphy_decomposition(spark, odd, as_if_large):
     table = accuracy.murphy_decomposition(spark, odd).toPandas().set_index(["model_name", "accident_year"])
-    groups = {key: rows for key, rows in brute.scored(odd).groupby(["model_name", "accident_year"]) if rows.claim_count.any()}
+    groups = {
+        key: rows for key, rows in brute.scored(odd).groupby(["model_name", "accident_year"]) if rows.claim_count.any()
+    }
     assert set(table.index) == set(groups)
     for key, rows in groups.items():
         y, exposure, rate = rows.claim_count, rows.exposure_years, rows.freq_pred
@@ -53,7 +61,9 @@ def test_murphy_decomposition(spark, odd, as_if_large):
 def test_the_verdict_tells_a_wrong_level_from_a_wrong_shape(spark):
     truth = np.array([0.05, 0.1, 0.2, 0.4])
     predictions = {"OK": truth, "RECALIBRATE": 0.7 * truth, "REFIT": truth[::-1]}
-    rows = pd.concat(pd.DataFrame({"case": case, "rate": rate, "y": 1000 * truth, "w": 1000.0}) for case, rate in predictions.items())
+    rows = pd.concat(
+        pd.DataFrame({"case": case, "rate": rate, "y": 1000 * truth, "w": 1000.0}) for case, rate in predictions.items()
+    )
     verdicts = decompose_deviance(spark.createDataFrame(rows), "rate", "y", "w", ["case"]).select("case", "verdict")
     assert dict(verdicts.collect()) == {case: case for case in predictions}
 
@@ -67,7 +77,9 @@ def test_balance_bounds_match_resampling_with_replacement(spark, odd, as_if_larg
         if rows.claim_count.sum() >= 30:
             drawn = np.random.default_rng(0).integers(len(rows), size=(20_000, len(rows)))
             ratios = rows.claim_count.to_numpy()[drawn].sum(axis=1) / rows.expected.to_numpy()[drawn].sum(axis=1)
-            assert [found.lower_ci, found.upper_ci] == approx(np.quantile(ratios, [0.025, 0.975]), abs=0.4 * ratios.std())
+            assert [found.lower_ci, found.upper_ci] == approx(
+                np.quantile(ratios, [0.025, 0.975]), abs=0.4 * ratios.std()
+            )
 
 
 def test_resampled_ginis_are_exact_when_ties_span_batches_and_partitions(spark, odd, as_if_large):
@@ -80,8 +92,14 @@ def test_resampled_ginis_are_exact_when_ties_span_batches_and_partitions(spark,
 
 
 def test_the_written_roc_points_enclose_the_reported_area(spark, odd, tmp_path):
-    reported = champion_challenger(spark, odd, str(tmp_path)).where("model_name = 'core' and accident_year = 2024").first()
-    points = pd.read_parquet(tmp_path / "roc_points").query("model_name == 'core' and accident_year == 2024 and model == 'champion'")
+    reported = (
+        champion_challenger(spark, odd, str(tmp_path))
+        .where("model_name = 'core' and accident_year = 2024")
+        .first()
+    )
+    points = written(tmp_path / "roc_points").query(
+        "model_name == 'core' and accident_year == 2024 and model == 'champion'"
+    )
     points = points.sort_values("threshold", ascending=False)
     area = np.trapezoid([0, *points.true_positive_rate], [0, *points.false_positive_rate])
     assert reported.champion_gini == approx(2 * area - 1)

@@ -44,7 +44,11 @@ def test_unit_deviance(spark, power):
 
 
 def test_chi_square_tail(spark):
-    cases = [(degrees * share, degrees) for degrees in (1, 2, 5, 10, 25, 301, 20_000) for share in (0.01, 0.9, 1.02, 1.6, 9.0)]
+    cases = [
+        (degrees * share, degrees)
+        for degrees in (1, 2, 5, 10, 25, 301, 20_000)
+        for share in (0.01, 0.9, 1.02, 1.6, 9.0)
+    ]
     rows = small_frame(spark, [*cases, (3.0, 0), (None, 1)], "statistic double, degrees int")
     found = [p for (p,) in rows.select(distributions.chi_square_tail("statistic", "degrees")).collect()]
     assert found[:-2] == approx([max(brute.chi_square_tail(*case), 1e-12) for case in cases], rel=1e-9, abs=0)
@@ -53,7 +57,9 @@ def test_chi_square_tail(spark):
 
 def test_poisson_bounds_leave_the_stated_probability_outside(spark):
     counts = [0, 1, 2, 7, 216, 21_600]
-    for count, (lower, upper) in zip(counts, evaluate(spark, counts, F.struct(*distributions.poisson_bounds("x")), "long")):
+    for count, (lower, upper) in zip(
+        counts, evaluate(spark, counts, F.struct(*distributions.poisson_bounds("x")), "long")
+    ):
         assert brute.poisson_cdf(count, upper) == approx(0.025, rel=1e-8)
         assert lower == 0 if count == 0 else brute.poisson_cdf(count - 1, lower) == approx(0.975, rel=1e-9)
 
@@ -65,7 +71,9 @@ def test_gamma_quantile_is_continuous_where_the_method_changes():
 
 def test_normal_functions(spark):
     assert evaluate(spark, [1.96, -1.96], distributions.two_sided_normal_tail("x")) == approx([0.04999579] * 2)
-    assert evaluate(spark, [0.0, 0.3, None], distributions.normal_quantile("x")) == [None, NormalDist().inv_cdf(0.3), None]
+    assert evaluate(spark, [0.0, 0.3, None], distributions.normal_quantile("x")) == [
+        None, NormalDist().inv_cdf(0.3), None
+    ]
 
 
 def test_bootstrap_weights_are_independent_poisson_counts():

@@ -12,7 +12,7 @@ from ratecraft.operators.networks import NetworkSettings
 from ratecraft.plans.interactions import detection, testing
 from ratecraft.plans.interactions.testing import FACTORS, NUMBERS
 from tests import brute
-from tests.support import read_pandas, write_tables
+from tests.support import read_pandas, write_tables, written
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,7 @@ def banded(odd):
 
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
-    """Made-up policies: young drivers of powerful cars claim more often, and convicted drivers in two areas claim more."""
+    """Made-up policies: age interacts with vehicle group in frequency, and area with convictions in cost."""
     random, n = np.random.default_rng(11), 20_000
     rows = pd.DataFrame(
         {
@@ -45,8 +45,12 @@ def planted(spark, tmp_path_factory):
             "conviction_points": random.choice([0, 0, 3], n),
         }
     )
-    rows["claim_count"] = random.poisson(0.3 * np.exp((rows.driver_age < 35) * (rows.vehicle_group > 30) - 0.1 * rows.ncd_years))
-    rows["incurred"] = random.gamma(2 * rows.claim_count, 1000 + 2000 * (rows.area_band > "D") * (rows.conviction_points > 0))
+    rows["claim_count"] = random.poisson(
+        0.3 * np.exp((rows.driver_age < 35) * (rows.vehicle_group > 30) - 0.1 * rows.ncd_years)
+    )
+    rows["incurred"] = random.gamma(
+        2 * rows.claim_count, 1000 + 2000 * (rows.area_band > "D") * (rows.conviction_points > 0)
+    )
     splits = [{"feature": "driver_age", "threshold": 34.5}, {"feature": "vehicle_group", "threshold": 30.5}]
     tree = {"tree_id": 0, "splits": splits, "leaf_values": [0, 0, 1, 0], "leaf_weights": [1, 1, 1, 1]}
     return write_tables(tmp_path_factory.mktemp("planted"), motor_policies=rows, boosted_trees=[tree])
@@ -66,27 +70,34 @@ def test_every_pair_is_tested_as_by_a_refit_on_the_policies(spark, odd, banded):
 
 def test_chosen_interactions_in_and_out_of_sample(spark, odd, banded):
     found = {row.variant: row for row in testing.glm_with_interactions(spark, odd).collect()}
-    y, exposure, trains = banded.claim_count.to_numpy(), banded.exposure_years.to_numpy(), banded.accident_year.to_numpy() < 2024
+    y, exposure = banded.claim_count.to_numpy(), banded.exposure_years.to_numpy()
+    trains = banded.accident_year.to_numpy() < 2024
     for variant, pairs in {"base": (), "enhanced": testing.CHOSEN_PAIRS}.items():
         matrix = brute.model_matrix(banded, FACTORS, NUMBERS, pairs)
         fit = brute.glm(matrix[trains], y[trains], 1, offset=np.log(exposure[trains]))
         tested = brute.deviances(y, np.maximum(np.exp(matrix @ fit.coefficients), 0.0001) * exposure)[~trains].sum()
         k, deviance = np.linalg.matrix_rank(matrix[trains]), brute.deviances(y[trains], fit.mean).sum()
-        assert found[variant][1:] == approx((k, deviance, tested, deviance + 2 * k, deviance + k * math.log(trains.sum())))
+        assert found[variant][1:] == approx(
+            (k, deviance, tested, deviance + 2 * k, deviance + k * math.log(trains.sum()))
+        )
 
 
 @pytest.mark.parametrize("absorb_main_effects", [False, True])
 def test_the_planted_frequency_interaction_is_found_and_fitted(spark, planted, tmp_path, absorb_main_effects):
     settings = NetworkSettings(absorb_main_effects=absorb_main_effects)
-    pairs = detection.interaction_detection_run(spark, planted, str(tmp_path), settings=settings).toPandas().sort_values("strength_rank")
+    pairs = (
+        detection.interaction_detection_run(spark, planted, str(tmp_path), settings=settings)
+        .toPandas()
+        .sort_values("strength_rank")
+    )
     assert list(pairs.strength_rank) == list(range(1, 16)) and pairs.strength.is_monotonic_decreasing
     assert list(pairs.suggested) == [True] + [False] * 14
     comparison = json.loads((tmp_path / "model_comparison.json").read_text())
     assert comparison["suggested"] == [["age_band", "vehicle_band"]]
     assert comparison["base"]["deviance"] - comparison["refitted"]["deviance"] == approx(pairs.deviance_drop.iloc[0])
-    expected = pd.read_parquet(tmp_path / "expected_claims")[["base_expected_claims", "refitted_expected_claims"]]
+    expected = written(tmp_path / "expected_claims")[["base_expected_claims", "refitted_expected_claims"]]
     assert expected.sum().to_numpy() == approx(read_pandas(planted, "motor_policies").claim_count.sum())
-    for _, history in pd.read_parquet(tmp_path / "deviance_history").set_index("epoch").groupby("network_no"):
+    for _, history in written(tmp_path / "deviance_history").set_index("epoch").groupby("network_no"):
         assert history.train_deviance[0] + history.held_out_deviance[0] == approx(comparison["base"]["deviance"])
         assert history.index.max() == min(history.held_out_deviance.idxmin() + 30, 300)
 
@@ -99,7 +110,8 @@ def test_the_planted_severity_interaction_ranks_first(spark, planted):
 def test_the_consensus_shortlists_the_planted_pair(spark, planted):
     pairs = detection.consensus_interaction_shortlist(spark, planted).toPandas().sort_values("consensus_rank")
     assert list(pairs.consensus_rank) == list(range(1, 16)) and pairs.mean_rank.is_monotonic_increasing
-    assert pairs.loc[pairs.suggested, ["feature_a", "feature_b", "mean_rank"]].values.tolist() == [["age_band", "vehicle_band", 1]]
+    shortlist = pairs.loc[pairs.suggested, ["feature_a", "feature_b", "mean_rank"]]
+    assert shortlist.values.tolist() == [["age_band", "vehicle_band", 1]]
 
 
 def test_the_ranking_repeats_on_odd_rows_however_they_are_split(spark, odd, request):
@@ -109,3 +121,18 @@ def test_the_ranking_repeats_on_odd_rows_however_they_are_split(spark, odd, requ
     again = detection.severity_interaction_ranking(spark, odd, settings=settings).collect()
     assert [row[:2] for row in again] == [row[:2] for row in first]
     assert all(0 < row.strength < math.inf for row in first)
+
+
+def test_interaction_relativities_multiply_to_the_fitted_rates(spark, odd, banded):
+    relativity = {row[:2]: row.relativity for row in testing.interaction_relativities(spark, odd).collect()}
+    rates = brute.poisson_glm(banded, FACTORS, NUMBERS, testing.CHOSEN_PAIRS).mean / banded.exposure_years
+    young = banded.query("age_band == 0 and vehicle_band == 4 and mileage_band == 1")
+    levels = [("intercept", "base"), ("age_band", "under 22"), ("vehicle_band", "41+")]
+    shared = math.prod(relativity[level] for level in [*levels, ("age_band:vehicle_band", "under 22:41+")])
+    multiplied = (
+        young.area_band.map(lambda area: shared * relativity["area_band", area])
+        * relativity["ncd_years", "continuous"] ** young.ncd_years
+        * relativity["convicted", "continuous"] ** young.convicted
+        * relativity["ncd_years:convicted", "continuous:continuous"] ** (young.ncd_years * young.convicted)
+    )
+    assert len(young) and multiplied.to_numpy() == approx(rates[young.index].to_numpy())

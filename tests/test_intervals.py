@@ -4,19 +4,17 @@ import json
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pytest import approx
 
 from ratecraft.catalogue import equivalent_sql
 from ratecraft.operators.conformal import ErrorScore, calibrate, decile_coverage
-from ratecraft.operators.trees import TreeEnsemble
 from ratecraft.plans.inputs import exposed_policies
 from ratecraft.plans.intervals.coverage import calibration_size_study, coverage_drift
 from ratecraft.plans.intervals.release import conformal_interval_release
 from ratecraft.session import small_frame
 from tests import brute
-from tests.support import assert_same_rows, read_pandas, run_sql
+from tests.support import assert_same_rows, read_pandas, run_sql, saved_model, written
 
 
 def test_a_quantile_beyond_the_calibration_rows_is_infinite(spark):
@@ -62,16 +60,26 @@ def test_size_study_matches_real_resampling(spark, odd):
 
 def test_interval_release(spark, odd, tmp_path):
     published = conformal_interval_release(spark, odd, str(tmp_path)).toPandas().set_index("policy_id")
-    model = TreeEnsemble.load(spark, str(tmp_path / "model"))
+    model = saved_model(tmp_path / "model")
     points = exposed_policies(spark, odd).select("policy_id", model.predict().alias("point")).toPandas()
-    rows = read_pandas(odd, "motor_policies").query("incurred >= 0").merge(points).eval("actual = incurred / exposure_years")
+    rows = (
+        read_pandas(odd, "motor_policies")
+        .query("incurred >= 0")
+        .merge(points)
+        .eval("actual = incurred / exposure_years")
+    )
     rows = rows.sort_values(["accident_year", "policy_id"])
     first, second = 6 * len(rows) // 10, 8 * len(rows) // 10
     train, past, recent = rows[:first], rows[first:second], rows[second:]
-    assert brute.deviances(train.actual, train.point, 1.5).sum() < brute.deviances(train.actual, train.actual.mean(), 1.5).sum()
+    assert brute.deviances(train.actual, train.point, 1.5).sum() < brute.deviances(
+        train.actual, train.actual.mean(), 1.5
+    ).sum()
 
     scores = np.sort((past.actual - past.point).abs() / past.point**0.75)
-    upper = {pct: recent.point + scores[math.ceil((len(past) + 1) * pct / 100) - 1] * recent.point**0.75 for pct in (80, 90, 95)}
+    upper = {
+        pct: recent.point + scores[math.ceil((len(past) + 1) * pct / 100) - 1] * recent.point**0.75
+        for pct in (80, 90, 95)
+    }
     lower = (2 * recent.point - upper[90]).clip(lower=0)
     width = (upper[90] - lower) / recent.point
     floor = np.maximum(1.5 * recent.point, upper[80])
@@ -80,4 +88,4 @@ def test_interval_release(spark, odd, tmp_path):
     assert published.loc[recent.policy_id].to_numpy(float).T == approx(np.array(expected))
     assert recent.actual.between(lower, upper[90]).mean() == approx(0.9, abs=0.07)
     gate = json.loads((tmp_path / "coverage_gate.json").read_text())
-    assert gate["passed"] == pd.read_parquet(tmp_path / "coverage_log").gate_passed.all()
+    assert gate["passed"] == written(tmp_path / "coverage_log").gate_passed.all()

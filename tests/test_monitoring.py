@@ -4,22 +4,25 @@ import math
 from datetime import date
 
 import numpy as np
-import pandas as pd
 from pytest import approx
 
 from ratecraft.catalogue import equivalent_sql
 from ratecraft.plans.monitoring import measures, runs
 from ratecraft.plans.monitoring.recalibration import recalibration_run
 from ratecraft.session import small_frame
+from ratecraft.sources.outputs import current_folders
 from ratecraft.sources.versioned import VersionedTable
 from tests import brute
-from tests.support import assert_same_rows, read_pandas, run_sql
+from tests.support import assert_same_rows, read_pandas, run_sql, written
 
 
 def periods(data_dir):
     """Each model's reference and current rows, if it has both."""
     rows = brute.scored(data_dir).dropna(subset="policy_start")
-    split = {model: [part for _, part in own.groupby(own.policy_start > date(2023, 11, 30))] for model, own in rows.groupby("model_name")}
+    split = {
+        model: [part for _, part in own.groupby(own.policy_start > date(2023, 11, 30))]
+        for model, own in rows.groupby("model_name")
+    }
     return {model: parts for model, parts in split.items() if len(parts) == 2}
 
 
@@ -51,7 +54,9 @@ def test_gini_drift(spark, odd):
     assert set(found) == set(expected)
     for model in ("core", "plus"):
         row, parts = found[model], expected[model]
-        variances = [np.nanvar([gini(part.sample(frac=1, replace=True, random_state=n)) for n in range(600)]) for part in parts]
+        variances = [
+            np.nanvar([gini(part.sample(frac=1, replace=True, random_state=n)) for n in range(600)]) for part in parts
+        ]
         assert (row.gini_ref, row.gini_cur) == approx(tuple(map(gini, parts)))
         assert row.se == approx(math.sqrt(sum(variances)), rel=0.15)
         assert row.p_value == approx(math.erfc(abs(row.gini_change) / row.se / math.sqrt(2)))
@@ -68,21 +73,29 @@ def test_the_monthly_run_agrees_with_its_measures_and_logs_once(spark, odd, tmp_
         before, now = periods(odd)[row.model_name]
         assert row[1:4] == approx((len(before), len(now), now.claim_count.sum() / now.expected.sum()))
         assert (row.score_psi, row.max_csi) == approx((psi[row.model_name], csi[row.model_name]))
-    sizes = {name: len(pd.read_parquet(tmp_path / name)) for name in ("monitoring_log", "feature_stability_log", "alerts")}
-    assert list(sizes.values()) == [len(summary), 7 * len(summary), sum(row.recommendation != "NO_ACTION" for row in summary)]
-    assert spark.read.json(str(tmp_path / "reports")).count() == len(summary)
+    sizes = {
+        name: len(written(tmp_path / name)) for name in ("monitoring_log", "feature_stability_log", "alerts")
+    }
+    assert list(sizes.values()) == [
+        len(summary), 7 * len(summary), sum(row.recommendation != "NO_ACTION" for row in summary)
+    ]
+    assert spark.read.json(list(current_folders(spark, str(tmp_path / "reports")).values())).count() == len(summary)
 
 
 def test_a_backfill_resumes_without_touching_logged_months(spark, odd, tmp_path):
     runs.monitoring_backfill(spark, odd, str(tmp_path), first_month=date(2024, 3, 1), last_month=date(2024, 3, 1))
-    march = set(tmp_path.glob("monitoring_log/*/*.parquet"))
-    assert_same_rows(runs.monitoring_backfill(spark, odd, str(tmp_path)), run_sql(equivalent_sql(runs.monitoring_backfill), odd))
-    assert march == set(tmp_path.glob("monitoring_log/period_end=2024-03-31/*.parquet"))
+    (march,) = tmp_path.glob("*/*/period_end=*")
+    assert_same_rows(
+        runs.monitoring_backfill(spark, odd, str(tmp_path)), run_sql(equivalent_sql(runs.monitoring_backfill), odd)
+    )
+    assert list(tmp_path.glob("*/*/period_end=2024-03-31")) == [march]
 
 
 def test_a_retried_recalibration_adds_no_second_entry(spark, odd, tmp_path):
     for _ in range(2):
-        factors = dict(recalibration_run(spark, odd, str(tmp_path)).select("model_name", "new_factor").distinct().collect())
+        factors = dict(
+            recalibration_run(spark, odd, str(tmp_path)).select("model_name", "new_factor").distinct().collect()
+        )
     history = VersionedTable(spark, str(tmp_path / "recalibration_history")).read().toPandas()
     assert history.recalibration_id.is_unique and len(history) == len(read_pandas(odd, "recalibrations")) + len(factors)
     added = history[history.effective_from == date(2024, 12, 31)]

@@ -15,11 +15,11 @@ from ratecraft.operators.design import Design
 from ratecraft.operators.specification import FeatureSpec
 from ratecraft.plans.policies import preparation, quality, storage
 from ratecraft.session import small_frame
-from ratecraft.sources.outputs import Run
+from ratecraft.sources.outputs import Run, read_output
 from ratecraft.sources.tables import SchemaError, read_table, table_path
 from ratecraft.sources.versioned import UnknownVersion, VersionedTable
 from tests import brute
-from tests.support import assert_same_rows, read_pandas, write_tables
+from tests.support import assert_same_rows, read_pandas, write_tables, written
 
 # A policy made up for the tests.
 POLICY = {"policy_id": "P1", "accident_year": 2023, "exposure_years": 1.0, "claim_count": 0, "incurred": 0.0}
@@ -32,7 +32,9 @@ def test_versions_stay_readable_by_number_and_time(spark, tmp_path):
     between = datetime.now(UTC)
     table.upsert(small_frame(spark, [(2, "B"), (3, "c")], "k int, v string"))
     table.overwrite(table.read().where("k > 1"))
-    assert [dict(table.read(n).collect()) for n in range(3)] == [{1: "a", 2: "b"}, {1: "a", 2: "B", 3: "c"}, {2: "B", 3: "c"}]
+    assert [dict(table.read(n).collect()) for n in range(3)] == [
+        {1: "a", 2: "b"}, {1: "a", 2: "B", 3: "c"}, {2: "B", 3: "c"}
+    ]
     assert table.version_at(between) == 0
     assert [row.rows_written for row in table.history().collect()] == [2, 2, 2]
     with pytest.raises(UnknownVersion):
@@ -55,7 +57,19 @@ def test_a_retried_run_logs_once_and_a_log_may_gain_columns(spark, tmp_path):
     for day, stamps in ((1, {}), (2, {"note": "first try"}), (2, {"note": "retry"})):
         run = Run.start(spark, "job", str(tmp_path), date(2025, 1, day))
         run.log("log", spark.range(1), **stamps)
-    assert dict(run.read("log").select("run_date", "note").collect()) == {date(2025, 1, 1): None, date(2025, 1, 2): "retry"}
+    assert dict(run.read("log").select("run_date", "note").collect()) == {
+        date(2025, 1, 1): None, date(2025, 1, 2): "retry"
+    }
+
+
+def test_a_failed_overwrite_leaves_the_last_table_in_place(spark, tmp_path):
+    run = Run.start(spark, "job", str(tmp_path))
+    run.publish("prices", spark.range(3))
+    with pytest.raises(PySparkException):
+        run.publish("prices", spark.range(100).where(F.assert_true(F.col("id") < 90).isNull()))
+    assert run.read("prices").count() == 3
+    run.publish("prices", spark.range(0))
+    assert run.read("prices").count() == 0
 
 
 def test_loading_again_gives_the_same_audit_also_with_an_empty_version(spark, tmp_path):
@@ -90,13 +104,17 @@ def test_the_merge_survives_a_stop_and_a_replay(spark, odd, tmp_path, monkeypatc
     for _ in range(2):
         assert_same_rows(storage.bordereaux_merge(spark, odd, out), uninterrupted)
 
-    log = pd.read_parquet(tmp_path / "batch_log").sort_values("table_version")
+    log = written(tmp_path / "batch_log").sort_values("table_version")
     feed = read_pandas(odd, "bordereaux").drop_duplicates()
     assert list(log.n_inserted + log.n_updated + log.n_rejected) == list(feed.groupby("batch_date").size())
-    assert spark.read.parquet(f"{out}/quarantine").count() == log.n_rejected.sum()
+    assert read_output(spark, f"{out}/quarantine", "batch_date").count() == log.n_rejected.sum()
     folder = f"{out}/policies"
-    assert_same_rows(storage.policies_as_of(spark, folder, day=date(2025, 2, 27)), storage.policies_as_of(spark, folder, 1))
-    assert_same_rows(storage.policies_as_of(spark, folder, 0).drop("last_batch_date"), read_table(spark, odd, "motor_policies"))
+    assert_same_rows(
+        storage.policies_as_of(spark, folder, day=date(2025, 2, 27)), storage.policies_as_of(spark, folder, 1)
+    )
+    assert_same_rows(
+        storage.policies_as_of(spark, folder, 0).drop("last_batch_date"), read_table(spark, odd, "motor_policies")
+    )
 
 
 def test_features_are_built_from_a_source_with_other_names(spark, odd, tmp_path):
@@ -122,17 +140,24 @@ def test_a_specification_reports_each_kind_of_violation(spark):
 def test_a_saved_design_encodes_unseen_levels_as_the_base(spark, odd, tmp_path):
     preparation.encode_factors(spark, odd, str(tmp_path))
     design = Design(**json.loads((tmp_path / "design.json").read_text()))
-    new = small_frame(spark, [("G", "Newland", 30, 2)], "area_band string, region_code string, driver_age int, vehicle_group int")
-    assert dict(design.encode(new, []).collect()) == {"driver_age": 30, "vehicle_group": 2, "driver_age:vehicle_group": 60}
+    new = small_frame(
+        spark, [("G", "Newland", 30, 2)], "area_band string, region_code string, driver_age int, vehicle_group int"
+    )
+    assert dict(design.encode(new, []).collect()) == {
+        "driver_age": 30, "vehicle_group": 2, "driver_age:vehicle_group": 60
+    }
 
 
 def test_one_way_analysis(spark, odd):
-    policies, table = read_pandas(odd, "motor_policies").convert_dtypes(), quality.one_way_analysis(spark, odd).toPandas()
+    policies = read_pandas(odd, "motor_policies").convert_dtypes()
+    table = quality.one_way_analysis(spark, odd).toPandas()
     assert dict(table.groupby("feature").n_policies.sum()) == dict.fromkeys(quality.ONE_WAY_FACTORS, len(policies))
     for row in table.itertuples():
         levels = policies[row.feature].astype("string")
         rows = policies[levels.isna() if row.factor_level is None else levels == row.factor_level]
-        assert (row.exposure, row.claims, row.incurred) == approx(tuple(rows[["exposure_years", "claim_count", "incurred"]].sum()))
+        assert (row.exposure, row.claims, row.incurred) == approx(
+            tuple(rows[["exposure_years", "claim_count", "incurred"]].sum())
+        )
         assert row.severity == approx(row.incurred / row.claims if row.claims else math.nan, nan_ok=True)
         if row.exposure > 1e-6:
             assert brute.poisson_cdf(row.claims, row.freq_upper * row.exposure) == approx(0.025)
@@ -154,7 +179,9 @@ def test_the_sketched_profile_is_close_to_exact(spark, request, tables):
                 assert found is None
                 continue
             assert found in values
-            assert values.searchsorted(found) - slack <= percent / 100 * len(values) <= values.searchsorted(found, "right") + slack
+            assert values.searchsorted(found) - slack <= percent / 100 * len(values) <= values.searchsorted(
+                found, "right"
+            ) + slack
 
 
 def test_samples_have_the_right_sizes_and_ignore_the_order_of_rows(spark, medium, tmp_path):
@@ -166,7 +193,9 @@ def test_samples_have_the_right_sizes_and_ignore_the_order_of_rows(spark, medium
         assert part.is_test.mean() == approx(0.2, abs=2 * error)
         assert part.bootstrap_count.mean() == approx(1, abs=5 * error)
         assert (part.bootstrap_count == 0).mean() == approx(math.exp(-1), abs=2.5 * error)
-    read_table(spark, medium, "motor_policies").repartition(5).write.parquet(table_path(str(tmp_path), "motor_policies"))
+    read_table(spark, medium, "motor_policies").repartition(5).write.parquet(
+        table_path(str(tmp_path), "motor_policies")
+    )
     assert_same_rows(preparation.sample_policies(spark, str(tmp_path)), drawn)
 
 

@@ -5,7 +5,6 @@ import math
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -13,14 +12,16 @@ from pytest import approx
 from ratecraft.operators.pricing import Limits, compound_variance, optimise, safety_for, tweedie_variance
 from ratecraft.plans.pricing import scenarios
 from ratecraft.plans.pricing.book import can_be_priced
-from ratecraft.plans.pricing.release import rate_action_release
+from ratecraft.plans.pricing.release import cross_subsidy, rate_action_release
 from ratecraft.sources.tables import read_table
-from tests.support import read_pandas
+from tests.support import read_pandas, written
 
 
 def priceable(data_dir):
-    usable = "technical_price > 0 and expected_loss_cost > 0 and current_premium > 0 and p_demand > 0 and elasticity < 0"
-    return read_pandas(data_dir, "pricing_book").query(f"{usable} and (not renewal_flag or enbp > 0)")
+    usable = "technical_price > 0 and expected_loss_cost > 0 and current_premium > 0 and p_demand > 0"
+    return read_pandas(data_dir, "pricing_book").query(
+        f"{usable} and elasticity < 0 and (not renewal_flag or enbp > 0)"
+    )
 
 
 class PriceGrid:
@@ -55,7 +56,9 @@ class PriceGrid:
 
         def with_first(first):
             worth = profit + first * slack
-            return least(lambda second: (worth + second * kept).max(axis=0).sum() - second * limits.min_retention, 1e10) - first * limits.min_gwp
+            return least(
+                lambda second: (worth + second * kept).max(axis=0).sum() - second * limits.min_retention, 1e10
+            ) - first * limits.min_gwp
 
         return least(with_first, 1e4)
 
@@ -76,7 +79,9 @@ def least(convex, greatest):
 
 def test_safety_and_variances(spark):
     assert safety_for(0.9) == 3
-    variances = spark.range(1).select(tweedie_variance(F.lit(4.0), 1.2), compound_variance(F.lit(0.1), F.lit(3.0), F.lit(2.0), 2))
+    variances = spark.range(1).select(
+        tweedie_variance(F.lit(4.0), 1.2), compound_variance(F.lit(0.1), F.lit(3.0), F.lit(2.0), 2)
+    )
     assert tuple(variances.first()) == approx((9.6, 2.0))
 
 
@@ -124,7 +129,7 @@ def test_rate_action_release(spark, medium, tmp_path):
     audit = json.loads(next((tmp_path / "pricing_audit").glob("*.json")).read_text())
     assert audit["profit"] == approx((price - grid.cost) @ grid.demand(price))
     assert audit["loss_ratio"] <= 0.72 + 1e-8 and audit["retention"] >= 0.85 - 1e-8
-    assert len(pd.read_parquet(tmp_path / "unpriced_policies")) == len(read_pandas(medium, "pricing_book")) - len(book)
+    assert len(written(tmp_path / "unpriced_policies")) == len(read_pandas(medium, "pricing_book")) - len(book)
 
 
 def test_no_prices_are_published_when_the_limits_cannot_be_met(spark, odd, tmp_path):
@@ -143,7 +148,9 @@ def test_efficient_frontier(spark, request, tables):
     data = request.getfixturevalue(tables)
     frontier = scenarios.efficient_frontier(spark, data)
     for point in frontier.collect():
-        assert_best(point.profit, PriceGrid(priceable(data), Limits(min_retention=point.retention_floor)).profit_bound())
+        assert_best(
+            point.profit, PriceGrid(priceable(data), Limits(min_retention=point.retention_floor)).profit_bound()
+        )
     points = frontier.toPandas().sort_values("point_no").query("feasible")
     gained = 100 * points.retention.diff()
     costs = (-points.profit.diff() / gained).where(gained >= 0.001)
@@ -179,3 +186,13 @@ def test_scenario_sensitivity(spark, odd):
         assert_best(found[name].profit, grid.profit_bound())
     assert len(found) == 10
     assert [name for name, row in found.items() if row.n_above_enbp] == ["no_enbp"]
+
+
+def test_cross_subsidy_adds_up_the_published_prices(spark, odd):
+    table = cross_subsidy(spark, odd).toPandas()
+    priced = rate_action_release(spark, odd).toPandas().merge(priceable(odd))
+    assert (table.n_policies.sum(), table.n_at_enbp.sum()) == (len(priced), priced.enbp_binding.sum())
+    assert table.profit_share.sum() == approx(1)
+    loyal = priced.query("renewal_flag and channel == 'direct' and tenure >= 6")
+    found = table.query("channel == 'direct' and tenure_band == '6+'")
+    assert found.mean_change_pct.item() == approx(loyal.rate_change_pct.mean())

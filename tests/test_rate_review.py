@@ -4,19 +4,20 @@ import json
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pytest import approx
 
 from ratecraft.plans.review.rate_review import RateReview, rate_review
 from tests import brute
-from tests.support import read_pandas, write_tables
+from tests.support import read_pandas, write_tables, written
 
 
 def test_a_review_resumes_after_a_failure_and_rescales_a_model_whose_level_is_off(spark, odd, tmp_path, monkeypatch):
     policies = read_pandas(odd, "motor_policies")
     policies.loc[policies.accident_year == 2024, "claim_count"] += 1
-    data, out = write_tables(tmp_path / "data", motor_policies=policies, pricing_book=read_pandas(odd, "pricing_book")), tmp_path / "out"
+    data, out = write_tables(
+        tmp_path / "data", motor_policies=policies, pricing_book=read_pandas(odd, "pricing_book")
+    ), tmp_path / "out"
 
     def bound(review):
         raise RuntimeError("stopped for the test")
@@ -24,7 +25,7 @@ def test_a_review_resumes_after_a_failure_and_rescales_a_model_whose_level_is_of
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(RateReview, "bound", bound)
         rate_review(spark, data, str(out), n_trials=2)
-    partial, models = pd.read_parquet(out / "audit_log").iloc[0], set(out.glob("models/**/*.parquet"))
+    partial, models = written(out / "audit_log").iloc[0], set(out.glob("models/**/*.parquet"))
     assert "stopped for the test" in partial.failure and partial.test_year == 2024 and partial.verdict is None
 
     audit = rate_review(spark, data, str(out), n_trials=2).first()
@@ -32,18 +33,22 @@ def test_a_review_resumes_after_a_failure_and_rescales_a_model_whose_level_is_of
     used = policies.query("exposure_years > 0 and policy_status in ('in-force', 'expired')")
     sizes = [len(used.query(rows)) for rows in ("accident_year < 2024", "accident_year == 2024")]
     assert audit[:4] == (2024, *sizes, len(used.query("accident_year == 2023 and claim_count > 0 and incurred > 0")))
-    scores = pd.read_parquet(out / "test_year_scores").set_index("policy_id")
+    scores = written(out / "test_year_scores").set_index("policy_id")
     expected, claims = scores.freq_pred * scores.exposure_years, scores.query("claim_count > 0 and incurred > 0")
-    assert audit.test_deviance == approx(brute.deviances(scores.claim_count, expected).sum() / scores.exposure_years.sum())
-    assert audit.generalisation_gap == approx(audit.test_deviance - pd.read_parquet(out / "validation_folds").deviance.mean())
+    assert audit.test_deviance == approx(
+        brute.deviances(scores.claim_count, expected).sum() / scores.exposure_years.sum()
+    )
+    assert audit.generalisation_gap == approx(
+        audit.test_deviance - written(out / "validation_folds").deviance.mean()
+    )
     assert audit.sev_rmse == approx(math.sqrt(np.mean((claims.incurred / claims.claim_count - claims.sev_pred) ** 2)))
     assert audit.balance_ratio == approx(scores.claim_count.sum() / expected.sum())
 
     assert (audit.verdict, audit.stopped, audit.enbp_violations) == ("RECALIBRATE", False, 0)
     assert audit.expected_lr <= 0.72 + 1e-8 and audit.expected_retention >= 0.85 - 1e-8
-    published = pd.read_parquet(out / "pure_premiums").set_index("policy_id")
+    published = written(out / "pure_premiums").set_index("policy_id")
     assert published.freq_pred @ scores.exposure_years == approx(scores.claim_count.sum())
-    (logged,) = pd.read_parquet(out / "audit_log").itertuples()
+    (logged,) = written(out / "audit_log").itertuples()
     assert logged.failure is None and json.loads(logged.settings)["n_trials"] == 2
 
 

@@ -15,7 +15,7 @@ from ratecraft.plans.renewals.offers import decided_offers
 from ratecraft.session import materialise
 from ratecraft.sources.tables import read_table
 from tests import brute
-from tests.support import read_pandas, write_tables
+from tests.support import read_pandas, write_tables, written
 
 NEEDED = ["renewed", "log_price_change", "driver_age", "ncd_years", "vehicle_band", "region_code", "channel"]
 
@@ -50,14 +50,17 @@ def test_cross_fitting_equals_separate_fits_per_fold(spark, odd, as_if_large):
     design = Design.learn(offers, ["channel"], ["driver_age"])
     frame = materialise(causal.experiment(offers, "log_price_change", "renewed", "offer_id", design))
     rows = frame.toPandas()
-    x, residuals = brute.model_matrix(rows, ["channel"], ["driver_age"]).to_numpy(), rows[["treatment", "outcome"]].to_numpy(copy=True)
+    x = brute.model_matrix(rows, ["channel"], ["driver_age"]).to_numpy()
+    residuals = rows[["treatment", "outcome"]].to_numpy(copy=True)
     for fold in range(5):
         own = rows.fold == fold
         residuals[own] -= x[own] @ np.linalg.lstsq(x[~own], rows[["treatment", "outcome"]][~own])[0]
     d, y = residuals.T
     (fit,) = causal.cross_fit(frame, [design])
     (average,) = causal.estimate_effects(frame, [(fit, causal.CONSTANT)])
-    assert (fit.variation_fraction, fit.r_squared) == approx((d.var() / np.var(rows.treatment), 1 - np.mean(d**2) / np.var(rows.treatment)))
+    assert (fit.variation_fraction, fit.r_squared) == approx(
+        (d.var() / np.var(rows.treatment), 1 - np.mean(d**2) / np.var(rows.treatment))
+    )
     assert average.coefficients.item() == approx(d @ y / (d @ d))
     assert average.covariance.item() == approx(np.sum((d * (y - average.coefficients * d)) ** 2) / (d @ d) ** 2)
 
@@ -81,7 +84,8 @@ def test_customer_effects_and_their_surface(spark, planted):
     groups = rows.assign(width=rows.upper_ci - rows.lower_ci).groupby(["ncd_years", "channel", bands])
     surface = elasticity.elasticity_surface(spark, planted).toPandas().sort_values(["ncd_years", "channel", "age_band"])
     expected = [groups.size(), groups.renewed.mean(), groups.cate.mean(), groups.cate.mean() * math.log(1.1)]
-    assert surface[["n_offers", "renewal_rate", "mean_effect", "effect_at_10pct"]].to_numpy().T == approx(np.array(expected))
+    found = surface[["n_offers", "renewal_rate", "mean_effect", "effect_at_10pct"]]
+    assert found.to_numpy().T == approx(np.array(expected))
     assert ((surface.upper_ci - surface.lower_ci) / groups.width.mean().to_numpy()).between(0.8, 1.0).all()
 
 
@@ -96,7 +100,12 @@ def test_nothing_is_priced_when_risk_alone_sets_the_price_change(spark, tmp_path
 
 
 def test_demand_curve(spark, odd):
-    offers = read_pandas(odd, "renewal_offers").drop_duplicates().dropna(subset=NEEDED).query("offer_price > 0 and tech_prem > 0")
+    offers = (
+        read_pandas(odd, "renewal_offers")
+        .drop_duplicates()
+        .dropna(subset=NEEDED)
+        .query("offer_price > 0 and tech_prem > 0")
+    )
     effect = elasticity.dml_ate(spark, odd).where("confounder_set = 'full'").first().ate
     change = np.linspace(-0.25, 0.25, 50)
     rate = np.clip(offers.renewed.mean() + effect * np.log1p(change), 0, 1)
@@ -110,11 +119,30 @@ def test_each_renewal_gets_its_best_compliant_price(spark, odd, tmp_path):
     offers = read_pandas(odd, "renewal_offers").drop_duplicates().dropna(subset=NEEDED)
     for _ in range(2):
         priced = elasticity.renewal_pricing_run(spark, odd, str(tmp_path)).toPandas().merge(offers)
-    assert len(priced) == len(offers.query("tech_prem > 0 and enbp > 0")) == len(pd.read_parquet(tmp_path / "compliance_log"))
+    assert len(priced) == len(offers.query("tech_prem > 0 and enbp > 0")) == len(
+        written(tmp_path / "compliance_log")
+    )
     for row in priced.itertuples():
         prices = np.linspace(min(row.tech_prem, row.enbp), row.enbp, 50)
-        chances = np.clip(0.8 * row.renewed + 0.2 * offers.renewed.mean() + row.cate * np.log(prices / row.offer_price), 0, 1)
+        chances = np.clip(
+            0.8 * row.renewed + 0.2 * offers.renewed.mean() + row.cate * np.log(prices / row.offer_price), 0, 1
+        )
         profits = (prices - row.tech_prem) * chances
         best = profits.argmax()
-        assert (row.optimal_price, row.renewal_prob, row.expected_profit) == approx((prices[best], chances[best], profits[best]))
+        assert (row.optimal_price, row.renewal_prob, row.expected_profit) == approx(
+            (prices[best], chances[best], profits[best])
+        )
         assert row.enbp_headroom >= 0
+
+
+def test_segment_effects_follow_the_planted_gradient(spark, planted):
+    segments = elasticity.elasticity_by_segment(spark, planted).toPandas()
+    assert set(segments.groupby("feature").n_offers.sum()) == {40_000}
+    by_years = segments.query("feature == 'ncd_years'").sort_values("factor_level")
+    assert by_years.mean_effect.to_numpy() == approx(-1.4 + 0.2 * np.arange(6), abs=0.15)
+
+
+def test_the_retention_objective_offers_sensitive_customers_the_floor(spark, odd):
+    priced = elasticity.renewal_pricing_run(spark, odd, objective="retention").where("cate < 0").toPandas()
+    priced = priced.merge(read_pandas(odd, "renewal_offers").drop_duplicates())
+    assert len(priced) and (priced.optimal_price == np.minimum(priced.tech_prem, priced.enbp)).all()

@@ -25,7 +25,9 @@ def test_shuffled_files_and_a_crash_change_nothing(spark, odd, tmp_path, monkeyp
     data, out = tmp_path / "data", str(tmp_path / "out")
     write_tables(data, predictions=read_pandas(odd, "predictions"))
     events = pq.read_table(table_path(odd, "risk_events"))
-    first, second, last = (events.take(part) for part in np.array_split(np.random.default_rng(0).permutation(len(events)), 3))
+    first, second, last = (
+        events.take(part) for part in np.array_split(np.random.default_rng(0).permutation(len(events)), 3)
+    )
     deliver(data, first)
     deliver(data, second)
     overwrite = VersionedTable.overwrite

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from ratecraft.catalogue import equivalent_sql
-from ratecraft.operators.adjacency import nearest
 from ratecraft.operators.clustering import cluster_cuts
 from ratecraft.operators.components import both_ways, with_component
-from ratecraft.operators.field import Setting, TiledMap
+from ratecraft.operators.field import Field, scaling_factor
+from ratecraft.operators.fronts import Setting
+from ratecraft.operators.nearest import nearest
+from ratecraft.operators.tiling import TiledMap
 from ratecraft.plans.territory import bands, maps, rating
+from ratecraft.plans.territory.backtest import territory_backtest
 from tests import brute
 from tests.insurer import grid_sectors
-from tests.support import read_pandas, run_sql, write_tables
+from tests.support import read_pandas, run_sql, write_tables, written
 
 
 def queen(sectors):
@@ -35,7 +38,11 @@ def unit_smoothness(adjacency):
 def experience(data_dir):
     policies = read_pandas(data_dir, "motor_policies").query("exposure_years > 0")
     totals = policies.groupby("postcode_sector")[["claim_count", "exposure_years"]].sum()
-    sectors = read_pandas(data_dir, "sectors").join(totals, "postcode_sector").fillna({"claim_count": 0, "exposure_years": 0})
+    sectors = (
+        read_pandas(data_dir, "sectors")
+        .join(totals, "postcode_sector")
+        .fillna({"claim_count": 0, "exposure_years": 0})
+    )
     expected = sectors.exposure_years * sectors.claim_count.sum() / sectors.exposure_years.sum()
     return sectors.assign(expected=expected, log_oe=np.log((sectors.claim_count + 0.5) / (expected + 0.5)))
 
@@ -60,7 +67,11 @@ def exact_smoothing(adjacency, claims, exposure, covariates):
             fit = x @ design.T @ claims - np.exp(x @ design.T) @ exposure
             volume = np.linalg.slogdet(prior)[1] / 2 - np.log(np.diag(root)).sum()
             log_weights.append(fit + volume + ((noise**2).sum(axis=1) - (x @ prior * x).sum(axis=1)) / 2)
-            draws.append(np.column_stack([x[:, :n] - x[:, :n].mean(axis=1, keepdims=True), x[:, -1], np.tile([sigma, rho], (400, 1))]))
+            draws.append(
+                np.column_stack(
+                    [x[:, :n] - x[:, :n].mean(axis=1, keepdims=True), x[:, -1], np.tile([sigma, rho], (400, 1))]
+                )
+            )
     draws, weights = np.concatenate(draws), np.exp(np.concatenate(log_weights) - np.max(log_weights))
     means = np.average(draws, axis=0, weights=weights)
     bounds = np.quantile(draws[:, :n], [0.025, 0.975], axis=0, weights=weights, method="inverted_cdf")
@@ -92,9 +103,13 @@ def test_nearest_targets_with_ties_clumps_and_distant_seekers(spark):
     random = np.random.default_rng(0)
     spots = np.vstack([random.integers(-20, 20, (1500, 2)) * 2, random.integers(-3000, 3000, (500, 2))])
     seekers = np.vstack([random.integers(-45, 45, (60, 2)), random.integers(-90_000, 90_000, (20, 2))])
-    frames = (spark.createDataFrame(pd.DataFrame(xy, columns=["x", "y"]).reset_index(names="node")) for xy in (seekers, spots))
+    frames = (
+        spark.createDataFrame(pd.DataFrame(xy, columns=["x", "y"]).reset_index(names="node")) for xy in (seekers, spots)
+    )
     distances = ((seekers[:, None] - spots) ** 2).sum(axis=2)
-    assert sorted(map(tuple, nearest(*frames).collect())) == list(zip(range(80), distances.min(axis=1), distances.argmin(axis=1)))
+    assert sorted(map(tuple, nearest(*frames).collect())) == list(
+        zip(range(80), distances.min(axis=1), distances.argmin(axis=1))
+    )
 
 
 def test_elimination_over_several_levels_equals_the_dense_solution(spark, as_if_large):
@@ -104,9 +119,11 @@ def test_elimination_over_several_levels_equals_the_dense_solution(spark, as_if_
     adjacency[0, n - 1] = adjacency[n - 1, 0] = 1
     precision, observed, z = random.choice([0, 0.5, 30], n), random.normal(size=n), random.normal(size=n)
     areas = spark.createDataFrame(sectors.assign(precision=precision, observation=observed, z=z))
-    edges = spark.createDataFrame(pd.DataFrame(sectors.postcode_sector.to_numpy()[np.argwhere(adjacency)], columns=["node", "neighbour"]))
+    edges = spark.createDataFrame(
+        pd.DataFrame(sectors.postcode_sector.to_numpy()[np.argwhere(adjacency)], columns=["node", "neighbour"])
+    )
     tiled = TiledMap.build(areas, "postcode_sector", edges, leaf_bits=1)
-    field = tiled.field(areas.withColumn("covariates", F.array(F.lit(1.0), "z")))
+    field = Field.on(tiled, areas.withColumn("covariates", F.array(F.lit(1.0), "z")))
     settings = [Setting(0.5, 0.1, 0.25), Setting(2.0, 0.02, 0.75)]
 
     (smooth, scale), x, seen = unit_smoothness(adjacency), np.column_stack([np.ones(n), z]), precision > 0
@@ -121,7 +138,7 @@ def test_elimination_over_several_levels_equals_the_dense_solution(spark, as_if_
         variances = np.array([np.diag(prior - prior[:, seen] @ inverse @ prior[seen]) for prior in (total, effect)])
         raw += setting.weight * np.array([means, means**2 + variances])
 
-    assert field.root_level == 3 and tiled.scaling_factor() == approx(scale)
+    assert tiled.root_level == 3 and scaling_factor(tiled) == approx(scale)
     found_evidence, found_coefficients = field.evidence(settings)
     assert np.diff(found_evidence) == approx(np.diff(evidence)) and found_coefficients == approx(np.array(coefficients))
     found = field.marginals(settings).toPandas().set_index("postcode_sector").loc[sectors.postcode_sector]
@@ -138,10 +155,12 @@ def test_smoothing_with_a_covariate(spark, request, tables, tmp_path):
     sectors = experience(data)
     reach = np.linalg.matrix_power(queen(sectors) + np.eye(len(sectors)), len(sectors)) > 0
     mainland = sectors[reach[reach.sum(axis=1).argmax()]]
-    assert len(found) == len(mainland) == len(sectors) - len(pd.read_parquet(tmp_path / "sectors_outside_mainland"))
+    assert len(found) == len(mainland) == len(sectors) - len(written(tmp_path / "sectors_outside_mainland"))
     score, found = mainland.deprivation_score, found.loc[mainland.postcode_sector]
     z = ((score - score.mean()) / score.std(ddof=0)).fillna(0).to_numpy()
-    factors, shared = exact_smoothing(queen(mainland), mainland.claim_count.to_numpy(), mainland.exposure_years.to_numpy(), [z])
+    factors, shared = exact_smoothing(
+        queen(mainland), mainland.claim_count.to_numpy(), mainland.exposure_years.to_numpy(), [z]
+    )
     assert found.deprivation_z.to_numpy() == approx(z)
     assert found[["beta", "sigma", "rho"]].iloc[0].to_numpy() == approx(shared, abs=0.04)
     assert found.relativity.to_numpy() == approx(factors[0], rel=0.04)
@@ -150,9 +169,15 @@ def test_smoothing_with_a_covariate(spark, request, tables, tmp_path):
 
 def test_territory_rating(spark, odd, tmp_path):
     sectors, book = read_pandas(odd, "sectors").postcode_sector, read_pandas(odd, "motor_policies")
-    policies = book[book.postcode_sector.isin(sectors)].query("exposure_years > 0").dropna(subset=rating.BASE_MODEL_NUMBERS)
+    located = book[book.postcode_sector.isin(sectors)]
+    policies = located.query("exposure_years > 0").dropna(subset=rating.BASE_MODEL_NUMBERS)
     fitted = policies.assign(mean=brute.poisson_glm(policies, [], rating.BASE_MODEL_NUMBERS).mean)
-    totals = fitted.groupby("postcode_sector")[["claim_count", "mean"]].sum().reindex(sectors, fill_value=0).to_numpy().T
+    totals = (
+        fitted.groupby("postcode_sector")[["claim_count", "mean"]].sum()
+        .reindex(sectors, fill_value=0)
+        .to_numpy()
+        .T
+    )
     links = run_sql(equivalent_sql(maps.polygon_adjacency), odd).to_pandas()
     adjacency = pd.crosstab(links.postcode_sector, links.neighbour).loc[sectors, sectors].to_numpy(float)
     factors, _ = exact_smoothing(adjacency, *totals, [])
@@ -161,21 +186,29 @@ def test_territory_rating(spark, odd, tmp_path):
     assert found[["observed", "expected"]].to_numpy().T == approx(totals)
     assert found.ln_offset.sum() == approx(0, abs=1e-9) and found.relativity.to_numpy() == approx(factors[0], rel=0.04)
     assert found[["lower_95", "upper_95"]].to_numpy().T == approx(factors[1:], rel=0.12)
-    offsets = pd.read_parquet(tmp_path / "policy_offsets")
+    offsets = written(tmp_path / "policy_offsets")
     assert len(offsets) == len(book)
     assert offsets.ln_offset.to_numpy() == approx(offsets.postcode_sector.map(found.ln_offset).fillna(0).to_numpy())
     (graph,) = (tmp_path / "graphs").glob("*.json")
     assert json.loads(graph.read_text())["scaling_factor"] == approx(unit_smoothness(adjacency)[1])
     assert json.loads((tmp_path / "fit.json").read_text())["converged"]
 
+    stored_at = graph.stat().st_mtime_ns
+    rebased = rating.territory_rating_run(spark, odd, str(tmp_path), base_sector=sectors[3]).toPandas()
+    expected = rebased.postcode_sector.map(found.relativity / found.relativity[sectors[3]])
+    assert rebased.relativity.to_numpy() == approx(expected.to_numpy()) and graph.stat().st_mtime_ns == stored_at
+
 
 @pytest.mark.parametrize("tables", ["odd", "medium"])
 def test_morans_i(spark, request, tables):
     sectors = experience(request.getfixturevalue(tables))
     sectors = sectors[queen(sectors).any(axis=1)]
-    weights, z = queen(sectors) / queen(sectors).sum(axis=1, keepdims=True), (sectors.log_oe - sectors.log_oe.mean()).to_numpy()
+    weights, z = queen(sectors) / queen(sectors).sum(axis=1, keepdims=True), (
+        sectors.log_oe - sectors.log_oe.mean()
+    ).to_numpy()
     shuffled = np.random.default_rng(0).permuted(np.tile(z, (10_000, 1)), axis=1)
-    observed, others, centre = z @ weights @ z / (z @ z), (shuffled @ weights * shuffled).sum(axis=1) / (z @ z), -1 / (len(z) - 1)
+    observed, centre = z @ weights @ z / (z @ z), -1 / (len(z) - 1)
+    others = (shuffled @ weights * shuffled).sum(axis=1) / (z @ z)
     found = bands.morans_i(spark, request.getfixturevalue(tables)).first()
     assert found[:3] == approx((len(z), observed, centre))
     assert found.z_score == approx((observed - others.mean()) / others.std(), rel=0.08, abs=0.12)
@@ -194,8 +227,17 @@ def test_clusters_are_the_best_of_all_ranges(spark):
 
 
 def test_territory_bands(spark, odd):
-    found = bands.territory_bands(spark, odd).toPandas().merge(experience(odd), on="postcode_sector", suffixes=("", "_direct"))
+    found = (
+        bands.territory_bands(spark, odd)
+        .toPandas()
+        .merge(experience(odd), on="postcode_sector", suffixes=("", "_direct"))
+    )
     assert found.log_oe.to_numpy() == approx(found.log_oe_direct.to_numpy())
     assert set(found.band_no) == set(range(1, 9)) and found.sort_values("log_oe").band_no.is_monotonic_increasing
     totals = found.groupby("band_no")[["claim_count", "expected"]].transform("sum")
     assert found.band_relativity.to_numpy() == approx((totals.claim_count / totals.expected).to_numpy())
+
+
+def test_smoothing_predicts_the_next_year_best(spark, medium):
+    deviances = {row.method: row.deviance for row in territory_backtest(spark, medium).collect()}
+    assert min(deviances, key=deviances.get) == "smoothed" and len(deviances) == 4
