@@ -14,10 +14,10 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.operators.trees import Split
 from ratecraft.functions.draws import DEFAULT_SEED, uniform
 from ratecraft.operators.binning import Bins
 from ratecraft.operators.families import LogLink, Response
@@ -170,14 +170,19 @@ def _advance(cells: DataFrame, fits: list[BoostedFit], family: LogLink, grid_cel
         partial(_grow, orders, family, grid_cells), "fit int, growth binary, failure string"
     )
     for number, growth, failure in grown.collect():
-        fit = fits[number]
-        fit.failure = failure
-        if not failure:
-            trees, gains, loss_changes, fit.grid = pickle.loads(growth)
-            fit.trees += trees
-            fit.split_gains += gains
-            if fit.deviances:
-                fit.deviances += [fit.deviances[-1] + 2 * change / fit.valid_weight for change in loss_changes]
+        if failure:
+            fits[number].failure = failure
+        else:
+            _extend(fits[number], *pickle.loads(growth))
+
+
+def _extend(fit: BoostedFit, trees: list[tuple], next_splits: dict[str, list[int]]) -> None:
+    for splits, leaf_values, leaf_weights, gains, loss_change in trees:
+        fit.trees.append(Tree([Split(*split) for split in splits], leaf_values, leaf_weights))
+        fit.split_gains.append(gains)
+        if fit.deviances:
+            fit.deviances.append(fit.deviances[-1] + 2 * loss_change / fit.valid_weight)
+    fit.grid = Grid(fit.grid.bins, next_splits)
 
 
 def _trees_to_grow(fit: BoostedFit) -> int:
@@ -209,17 +214,20 @@ def _grow(
     for number, slots in pd.concat(batches).groupby("fit"):
         grid, settings, n_trees = orders[number]
         histogram = np.array([np.bincount(slots["slot"], slots[name], grid.n_slots) for name in STATISTICS])
-        trees, gains, loss_changes = [], [], []
+        growth = failure = None
         try:
             with np.errstate(over="raise", invalid="raise", divide="raise"):
                 grower = Grower(grid, np.asarray_chkfinite(histogram), family, settings)
-                loss = grower.validation_loss()
-                for _ in range(n_trees):
-                    tree, tree_gains = grower.grow()
-                    trees.append(tree)
-                    gains.append(tree_gains)
-                    loss_changes.append(grower.validation_loss() - loss)
-                growth, failure = cloudpickle.dumps((trees, gains, loss_changes, grower.next_grid(grid_cells))), None
+                growth = pickle.dumps((list(_plain_trees(grower, n_trees)), grower.next_grid(grid_cells).chosen))
         except (ArithmeticError, ValueError) as error:
-            growth, failure = None, f"{type(error).__name__}: {error}"
+            failure = f"{type(error).__name__}: {error}"
         yield pd.DataFrame({"fit": [number], "growth": [growth], "failure": [failure]})
+
+
+def _plain_trees(grower: Grower, n_trees: int) -> Iterator[tuple]:
+    """Grow trees, and give each as built-in values with its split gains and its change to the validation loss."""
+    loss = grower.validation_loss()
+    for _ in range(n_trees):
+        tree, gains = grower.grow()
+        previous, loss = loss, grower.validation_loss()
+        yield list(map(tuple, tree.splits)), tree.leaf_values, tree.leaf_weights, gains, loss - previous

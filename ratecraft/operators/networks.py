@@ -84,7 +84,7 @@ def train_networks(cells: DataFrame, base: Glm, settings: NetworkSettings = Netw
     with passes_over(encoded) as add_up:
         searches = [_train(input_features, settings, member) for member in range(settings.n_networks)]
 
-        def evaluate(ensemble: list[Weights]) -> list[list[np.ndarray] | None]:
+        def evaluate(ensemble: list[Weights]) -> list[list[np.ndarray]]:
             parts, size = add_up(partial(measure, ensemble)), len(ensemble[0]) + 1
             return [parts[member * size : (member + 1) * size] for member in range(len(ensemble))]
 
@@ -95,27 +95,26 @@ def _gradients(
     family: LogLink, factors: list[str], numbers: list[str], width: int, ensemble: list[Weights], batch: pd.DataFrame
 ) -> list[np.ndarray]:
     """Per network: its deviances and the information in its training cells, then the gradient of each matrix."""
-    inputs = np.zeros((len(batch), width), np.float32)
+    inputs = np.zeros((len(batch), width))
     np.put_along_axis(inputs, batch[factors].to_numpy(int), 1.0, axis=1)
     inputs[:, width - len(numbers) :] = batch[numbers]
     weight, total, held_out = (batch[name].to_numpy() for name in ("weight", "total", "held_out"))
     parts = []
-    for weights in ensemble:
-        *layers, bypass = (matrix.astype(np.float32) for matrix in weights)
+    for *layers, bypass in ensemble:
         signals = [inputs]
         for layer in layers[:-1]:
             signals.append(np.maximum(signals[-1] @ layer[:-1] + layer[-1], 0))
         eta = batch["offset"].to_numpy() + (signals[-1] @ layers[-1][:-1] + layers[-1][-1] + inputs @ bypass)[:, 0]
         deviance = 2 * (family.loss(weight, total, eta) - batch["least_loss"].to_numpy())
         score, _, information = family.derivatives(weight, total, eta)
-        error = (-score * ~held_out).astype(np.float32)[:, None]
+        error = (-score * ~held_out)[:, None]
         gradients = [inputs.T @ error]
         for signal, layer in zip(reversed(signals), reversed(layers)):
             gradients.append(np.vstack([signal.T @ error, error.sum(axis=0)]))
             if signal is not inputs:
                 error = (error @ layer[:-1].T) * (signal > 0)
         parts.append(np.array([deviance @ ~held_out, deviance @ held_out, information @ ~held_out]))
-        parts += [gradient.astype(float) for gradient in reversed(gradients)]
+        parts += reversed(gradients)
     return parts
 
 
@@ -147,7 +146,8 @@ def _train(input_features: Sequence[str], settings: NetworkSettings, member: int
         # In units of the score's standard deviation, pure noise pulls equally hard at any size of book.
         gradients = [gradient / np.sqrt(max(information, 1.0)) for gradient in gradients]
         first, pull = weights[0][:-1], settings.sparsity * min(1.0, epoch / _WARM_UP_EPOCHS)
-        gradients[0][:-1] += pull * first / np.sqrt(same_feature @ first**2 / n_inputs + 1e-12)
+        # The penalty is rounded off at 0. A sharp corner there would magnify the last digits of the sums.
+        gradients[0][:-1] += pull * first / np.sqrt(same_feature @ first**2 / n_inputs + 1e-4)
         gradients[-1] *= settings.absorb_main_effects
         momenta = [0.9 * momentum + 0.1 * gradient for momentum, gradient in zip(momenta, gradients)]
         energies = [0.999 * energy + 0.001 * gradient**2 for energy, gradient in zip(energies, gradients)]

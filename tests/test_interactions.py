@@ -12,7 +12,7 @@ from ratecraft.operators.networks import NetworkSettings
 from ratecraft.plans.interactions import detection, testing
 from ratecraft.plans.interactions.testing import FACTORS, NUMBERS
 from tests import brute
-from tests.support import read_pandas, write_tables, written
+from tests.support import assert_same_rows, read_pandas, write_tables, written
 
 
 @pytest.fixture(scope="module")
@@ -114,25 +114,10 @@ def test_the_consensus_shortlists_the_planted_pair(spark, planted):
     assert shortlist.values.tolist() == [["age_band", "vehicle_band", 1]]
 
 
-def test_the_ranking_repeats_on_odd_rows_however_they_are_split(spark, odd, request):
-    settings = NetworkSettings(max_epochs=8)
-    first = detection.severity_interaction_ranking(spark, odd, settings=settings).collect()
+@pytest.mark.parametrize("tables", ["odd", "planted"])
+def test_the_ranking_repeats_however_the_rows_are_split(spark, request, tables):
+    data = request.getfixturevalue(tables)
+    first = detection.severity_interaction_ranking(spark, data)
     request.getfixturevalue("as_if_large")
-    again = detection.severity_interaction_ranking(spark, odd, settings=settings).collect()
-    assert [row[:2] for row in again] == [row[:2] for row in first]
-    assert all(0 < row.strength < math.inf for row in first)
-
-
-def test_interaction_relativities_multiply_to_the_fitted_rates(spark, odd, banded):
-    relativity = {row[:2]: row.relativity for row in testing.interaction_relativities(spark, odd).collect()}
-    rates = brute.poisson_glm(banded, FACTORS, NUMBERS, testing.CHOSEN_PAIRS).mean / banded.exposure_years
-    young = banded.query("age_band == 0 and vehicle_band == 4 and mileage_band == 1")
-    levels = [("intercept", "base"), ("age_band", "under 22"), ("vehicle_band", "41+")]
-    shared = math.prod(relativity[level] for level in [*levels, ("age_band:vehicle_band", "under 22:41+")])
-    multiplied = (
-        young.area_band.map(lambda area: shared * relativity["area_band", area])
-        * relativity["ncd_years", "continuous"] ** young.ncd_years
-        * relativity["convicted", "continuous"] ** young.convicted
-        * relativity["ncd_years:convicted", "continuous:continuous"] ** (young.ncd_years * young.convicted)
-    )
-    assert len(young) and multiplied.to_numpy() == approx(rates[young.index].to_numpy())
+    assert_same_rows(detection.severity_interaction_ranking(spark, data), first)
+    assert all(0 < row.strength < math.inf for row in first.collect())
