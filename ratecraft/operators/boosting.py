@@ -17,13 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.operators.trees import Split
 from ratecraft.functions.draws import DEFAULT_SEED, uniform
 from ratecraft.operators.binning import Bins
 from ratecraft.operators.families import LogLink, Response
 from ratecraft.operators.growing import STATISTICS, BoostSettings, Grid, Grower
 from ratecraft.operators.passes import FEW_TASKS, add_parts
-from ratecraft.operators.trees import Tree, TreeEnsemble
+from ratecraft.operators.trees import Split, Tree, TreeEnsemble
 from ratecraft.session import held, materialise, n_partitions, spread
 
 GRID_CELLS = 16_384

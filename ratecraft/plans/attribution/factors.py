@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import band, map_levels, positive, present
+from ratecraft.functions.columns import band, map_levels, present
 from ratecraft.operators import relativities
 from ratecraft.operators.boosting import boost_with_early_stopping
 from ratecraft.operators.design import CONTINUOUS
@@ -15,7 +15,14 @@ from ratecraft.operators.guards import require_all
 from ratecraft.operators.shapley import with_attributions
 from ratecraft.operators.tariffs import LEVEL, parity
 from ratecraft.operators.trees import TreeEnsemble
-from ratecraft.plans.inputs import RATING_FEATURES, approved_model, convicted, exposed_policies, in_rated_area
+from ratecraft.plans.inputs import (
+    RATING_FEATURES,
+    approved_model,
+    claim_costs,
+    convicted,
+    exposed_policies,
+    in_rated_area,
+)
 from ratecraft.session import small_frame
 from ratecraft.sources.factor_csv import as_factor_csv, read_factor_csv
 from ratecraft.sources.outputs import Run
@@ -68,7 +75,7 @@ def attribution_relativity_release(
 
 def boosted_premium_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pure premium factors from boosted models: the approved frequency model's times a new severity model's."""
-    claims = read_table(spark, data_dir, "motor_policies").where(positive("claim_count", "incurred"))
+    claims = claim_costs(read_table(spark, data_dir, "motor_policies"), RATING_FEATURES)
     cost_model = boost_with_early_stopping(claims, Response.severity(), RATING_FEATURES, "policy_id")
 
     def factors(name: str, rows: DataFrame, model: TreeEnsemble, weight: str) -> DataFrame:

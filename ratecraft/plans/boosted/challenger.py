@@ -2,10 +2,10 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import positive, present
+from ratecraft.functions.columns import present
 from ratecraft.operators import metrics, validation
 from ratecraft.operators.boosting import boost, boost_one, boost_with_early_stopping
 from ratecraft.operators.experience import segment_profile
@@ -13,7 +13,7 @@ from ratecraft.operators.families import Response
 from ratecraft.operators.glm import fit_glm
 from ratecraft.operators.growing import BoostSettings
 from ratecraft.operators.splits import walk_forward_folds
-from ratecraft.plans.inputs import accident_years, exposed_policies, in_rated_area
+from ratecraft.plans.inputs import accident_years, claim_costs, exposed_policies, in_rated_area
 from ratecraft.session import materialise
 from ratecraft.sources.outputs import Run
 
@@ -41,7 +41,7 @@ def gbm_challenger_review(
     fit = boost_one(training, Response.frequency(), FEATURES, settings)
     challenger, benchmark = fit.model(), fit_glm(training, Response.frequency(), FACTORS, NUMBERS)
     run.publish("feature_importance", validation.importance_table(spark, fit))
-    _assess_severity(run, training, test)
+    _assess_severity(run, claim_costs(policies, FEATURES), F.col("accident_year") == test_year)
 
     rates = benchmark.predict().alias("glm"), challenger.predict().alias("gbm")
     scored = materialise(test.select(*NUMBERS, "claim_count", "exposure_years", *rates))
@@ -66,14 +66,10 @@ def _validate_and_tune(run: Run, training: DataFrame, years: list[int], n_trials
     return validation.best_settings(fits[len(folds) :])
 
 
-def _assess_severity(run: Run, training: DataFrame, test: DataFrame) -> None:
-    has_cost = positive("claim_count", "incurred")
-    if training.where(has_cost).isEmpty():
-        run.record("severity_errors", skipped="the training years have no claim costs")
-        return
-    model = boost_with_early_stopping(training.where(has_cost), Response.severity(), FEATURES, "policy_id")
+def _assess_severity(run: Run, claims: DataFrame, is_test: Column) -> None:
+    model = boost_with_early_stopping(claims.where(~is_test), Response.severity(), FEATURES, "policy_id")
     run.publish("severity_model", model.to_table(run.spark))
-    scored = test.where(has_cost).withColumn("sev_pred", model.predict())
+    scored = claims.where(is_test).withColumn("sev_pred", model.predict())
     run.record("severity_errors", **metrics.cost_errors(scored, "sev_pred", "claim_count", "incurred").first().asDict())
 
 

@@ -14,7 +14,7 @@ from ratecraft.operators.families import LogLink, Response
 from ratecraft.operators.growing import BoostSettings
 from ratecraft.operators.metrics import cost_errors
 from ratecraft.operators.splits import walk_forward_folds
-from ratecraft.plans.inputs import RATING_FEATURES, accident_years, exposed_policies, latest_year
+from ratecraft.plans.inputs import RATING_FEATURES, accident_years, claim_costs, exposed_policies, latest_year
 from ratecraft.plans.policies.preparation import MODEL_FEATURES, modelled, with_model_features
 from ratecraft.session import small_frame
 from ratecraft.sources.outputs import Run
@@ -84,7 +84,7 @@ def severity_loss_comparison(
     spark: SparkSession, data_dir: str, *, settings: BoostSettings = BoostSettings()
 ) -> DataFrame:
     """The latest year's errors of boosted severity models trained under Gamma, Tweedie and squared loss."""
-    claims = read_table(spark, data_dir, "motor_policies").where(positive("claim_count", "incurred"))
+    claims = claim_costs(read_table(spark, data_dir, "motor_policies"), SEVERITY_FEATURES)
     is_test = F.col("accident_year") == latest_year(claims)
 
     def predictions(loss: str) -> dict[str, object]:

@@ -1,5 +1,6 @@
 """The selections of the input tables that several jobs share, so that they all work on the same rows."""
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -10,6 +11,7 @@ from ratecraft.functions.columns import band, flag, positive
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.ordering import at_greatest
 from ratecraft.operators.trees import TreeEnsemble
+from ratecraft.session import materialise
 from ratecraft.sources.tables import read_table
 
 AREA_BANDS = ("A", "B", "C", "D", "E", "F")
@@ -32,6 +34,12 @@ def exposed_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "motor_policies").where(F.col("exposure_years") > 0)
 
 
+def claim_costs(policies: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The small part of the book that has claims with a cost, stored for the several reads that training needs."""
+    columns = ["policy_id", "accident_year", "claim_count", "incurred", *features]
+    return materialise(policies.where(positive("claim_count", "incurred")).select(*columns))
+
+
 def in_rated_area() -> Column:
     """Whether a policy's area band is exactly one of the tariff's."""
     return F.col("area_band").isin(*AREA_BANDS)

@@ -1,11 +1,13 @@
 """A shared Spark session, and the tables that tests read."""
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from ratecraft.operators.joins import BROADCAST_SETTING
 from ratecraft.session import create_session
@@ -20,6 +22,22 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(autouse=True)
+def only_plans_that_scale(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fail any test that stores or fetches a plan with a cross join or a row-at-a-time Python function."""
+
+    def checked(action: Callable) -> Callable:
+        def check_then_run(frame: DataFrame, *args, **kwargs):
+            plan = frame._jdf.queryExecution().executedPlan().toString()
+            assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+            return action(frame, *args, **kwargs)
+
+        return check_then_run
+
+    for name in ("checkpoint", "toArrow", "toPandas"):
+        monkeypatch.setattr(DataFrame, name, checked(getattr(DataFrame, name)))
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small data take the paths of large data: several partitions, several batches, and nothing broadcast."""
