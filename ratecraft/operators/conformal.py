@@ -161,21 +161,24 @@ def coverage_by_sample_size(
     steps = totals.withColumn("coverage", F.try_divide(F.col("tests_before") + F.col("tests"), "tests_total"))
     random = np.random.default_rng(seed)
 
-    def achieved(coverage: Column) -> Column:
-        return F.when(F.sum("tests") > 0, F.least(coverage, F.lit(1.0)))
-
     def of_resamples(size: int) -> Column:
         k = math.ceil(round((size + 1) * level, 9))
         spots = random.beta(k, size + 1 - k, samples).tolist() if k <= size else [1.0] * samples
-        return F.array(*(achieved(value_at("coverage", F.floor(spot * F.col("n_total")))) for spot in spots))
+        at_spots = ", ".join(f"min(if(n_before + n > {spot}d * n_total, coverage, null))" for spot in spots)
+        return F.expr(f"struct({size} as sample_size, array({at_spots}) as resamples)")
 
     wide = steps.agg(
-        achieved(conformal_quantile("coverage", level)).alias("full_coverage"),
-        *(of_resamples(size).alias(f"size_{size}") for size in sizes),
+        F.array(*map(of_resamples, sizes)).alias("sizes"),
+        conformal_quantile("coverage", level).alias("full_coverage"),
+        F.sum("tests").alias("n_tests"),
+    )
+    # A quantile beyond the calibration rows is infinite, and covers everything.
+    full, resampled = (
+        F.when(F.col("n_tests") > 0, F.least(name, F.lit(1.0))) for name in ("full_coverage", "coverage")
     )
     return (
-        wide.select("full_coverage", one_row_each({"sample_size": s, "each": F.col(f"size_{s}")} for s in sizes))
-        .withColumn("coverage", F.explode("each"))
-        .groupBy("sample_size", "full_coverage")
-        .agg(F.avg("coverage").alias("mean_coverage"), F.stddev_pop("coverage").alias("sd_coverage"))
+        wide.select("*", F.inline("sizes"))
+        .withColumn("coverage", F.explode("resamples"))
+        .groupBy("sample_size", full.alias("full_coverage"))
+        .agg(F.avg(resampled).alias("mean_coverage"), F.stddev_pop(resampled).alias("sd_coverage"))
     )

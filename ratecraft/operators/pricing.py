@@ -50,22 +50,22 @@ class Limits:
     elasticity: str = "elasticity"
     demand_model: str = "log_linear"
 
-    def price_bounds(self) -> tuple[Column, Column]:
-        """A policy's floor and ceiling. The floor can be the higher one, and then the ceiling wins."""
-        floor, ceiling = (F.col("current_premium") * (1 + sign * self.max_change) for sign in (-1, 1))
+    def price_bounds(self) -> tuple[str, str]:
+        """A policy's floor and ceiling, as SQL. The floor can be the higher one, and then the ceiling wins."""
+        floor, ceiling = (f"current_premium * {1 + sign * self.max_change}d" for sign in (-1, 1))
         if self.enbp_buffer is not None:
-            ceiling = F.least(ceiling, F.when(F.col("renewal_flag"), F.col("enbp") * (1 - self.enbp_buffer)))
-        return F.greatest(floor, "technical_price") if self.technical_floor else floor, ceiling
+            ceiling = f"least({ceiling}, if(renewal_flag, enbp * {1 - self.enbp_buffer}d, null))"
+        return f"greatest({floor}, technical_price)" if self.technical_floor else floor, ceiling
 
-    def inputs(self) -> dict[str, Column]:
-        """What the price of one policy depends on."""
+    def inputs(self) -> dict[str, str]:
+        """What the price of one policy depends on, as SQL."""
         floor, ceiling = self.price_bounds()
         return {
-            **{name: F.col(name) for name in ("technical_price", "expected_loss_cost", "p_demand", "renewal_flag")},
-            "elasticity": F.col(self.elasticity),
-            "min_price": F.least(floor, ceiling),
+            **{name: name for name in ("technical_price", "expected_loss_cost", "p_demand", "renewal_flag")},
+            "elasticity": f"`{self.elasticity}`",
+            "min_price": f"least({floor}, {ceiling})",
             "max_price": ceiling,
-            "claims_variance": F.col("claims_variance") if self.safety else F.lit(0.0),
+            "claims_variance": "claims_variance" if self.safety else "0d",
         }
 
 
@@ -130,8 +130,8 @@ class Solution:
         def best_price(batch: pd.DataFrame) -> pd.Series:
             return pd.Series(_prices({name: batch[name].to_numpy() for name in batch}, self.limits, self.multipliers))
 
-        inputs = F.struct(*(value.alias(name) for name, value in self.limits.inputs().items()))
-        return best_price(inputs) if self.feasible else F.lit(None).cast("double")
+        fields = ", ".join(f"{value} as {name}" for name, value in self.limits.inputs().items())
+        return best_price(F.expr(f"struct({fields})")) if self.feasible else F.lit(None).cast("double")
 
     def apply(self, book: DataFrame) -> DataFrame:
         """Add each policy's ``new_premium`` and ``expected_demand``, under this scenario's ``elasticity``."""
@@ -152,16 +152,15 @@ def portfolio_results(price: Column, demand: Column) -> list[Column]:
 
 
 def optimise(book: DataFrame, scenarios: Sequence[Limits]) -> list[Solution]:
-    """Solve every scenario over all policies of the book."""
-    inputs = {limits: limits.inputs() for limits in scenarios}
-    # Scenarios mostly share their inputs, and each distinct expression is stored once.
-    distinct = {str(value): value for columns in inputs.values() for value in columns.values()}
-    stored = {text: f"input_{number}" for number, text in enumerate(distinct)}
-    layouts = {limits: {name: stored[str(v)] for name, v in columns.items()} for limits, columns in inputs.items()}
+    """Solve every scenario over all policies of the book, which should be a scan or materialised."""
+    # Scenarios mostly share their inputs, and each distinct expression is held once.
+    distinct = sorted({value for limits in scenarios for value in limits.inputs().values()})
+    held_as = {value: f"input_{number}" for number, value in enumerate(distinct)}
+    layouts = {limits: {name: held_as[value] for name, value in limits.inputs().items()} for limits in scenarios}
     mean_cost, n_renewals = book.agg(F.avg("expected_loss_cost"), F.count_if("renewal_flag")).first()
     if mean_cost is None:
         return [Solution(limits, converged=True) for limits in scenarios]
-    with passes_over(spread(book.select(*(value.alias(stored[text]) for text, value in distinct.items())))) as add_up:
+    with passes_over(spread(book.selectExpr(*(f"{value} as {name}" for value, name in held_as.items())))) as add_up:
         searches = [_DualSearch(limits, mean_cost, n_renewals).solve() for limits in scenarios]
         return in_lockstep(searches, lambda requests: add_up(partial(_totals, layouts, requests)))
 

@@ -13,6 +13,7 @@ from ratecraft.operators.design import Design
 from ratecraft.operators.specification import FeatureSpec
 from ratecraft.operators.splits import with_fixed_sample
 from ratecraft.plans.inputs import exposed_policies, latest_year
+from ratecraft.session import spread
 from ratecraft.sources import files
 from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import POLICY_KEY, POLICY_MOVEMENTS, SCHEMAS, read_source, read_table, table_path
@@ -60,7 +61,7 @@ def write_feature_table(run: Run, data_dir: str, renames: Mapping[str, str] | No
     """Store the modelled policies, their features and the features' specification. Returns both table versions."""
     source = read_source(run.spark, table_path(data_dir, "motor_policies"), SCHEMAS["motor_policies"], renames)
     raw, table = VersionedTable(run.spark, run.path("raw"), ["accident_year"]), feature_table(run)
-    raw_version = raw.overwrite(modelled(source))
+    raw_version = raw.overwrite(spread(modelled(source)))
     built = with_model_features(raw.read(raw_version)).select(*POLICY_KEY, *FEATURE_COLUMNS, *POLICY_MOVEMENTS)
     feature_version = table.overwrite(built, raw_version=raw_version)
     FeatureSpec.record(table.read(feature_version), FEATURE_COLUMNS).save(run.spark, run.path("feature_spec.json"))

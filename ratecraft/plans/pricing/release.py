@@ -38,7 +38,7 @@ def rate_action_release(
 def publish_rate_action(run: Run, book: DataFrame, solution: Solution) -> DataFrame:
     """Check a solution against the renewal ceiling, then write and return its prices, with their audit."""
     limits, price = solution.limits, F.col("new_premium")
-    floor, ceiling = limits.price_bounds()
+    floor, ceiling = map(F.expr, limits.price_bounds())
     results = {
         "min_price": F.least(floor, ceiling),
         "max_price": ceiling,
