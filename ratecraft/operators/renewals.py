@@ -23,12 +23,15 @@ def with_enbp_audit(offers: DataFrame, price: str, ceiling: str = "enbp") -> Dat
     )
 
 
-def with_best_renewal_price(offers: DataFrame, objective: str = "profit", n_prices: int = 50) -> DataFrame:
+def with_best_renewal_price(
+    offers: DataFrame, objective: str = "profit", floor_loading: float = 1.0, n_prices: int = 50
+) -> DataFrame:
     """Add the most profitable of evenly spaced prices from ``tech_prem`` to ``enbp``, and what it should yield.
 
     An offer renews with ``base_prob`` at its ``offer_price``, and ``cate`` is the change in that
     probability per unit of log price. Ties go to the lowest price, and the ceiling beats the floor.
     With ``objective="retention"`` the price most likely to renew is taken instead.
+    ``floor_loading`` raises the lowest price to that multiple of ``tech_prem``.
     """
     if objective not in ("profit", "retention"):
         raise ValueError(f"The objective is 'profit' or 'retention', not {objective!r}")
@@ -38,7 +41,7 @@ def with_best_renewal_price(offers: DataFrame, objective: str = "profit", n_pric
     @F.pandas_udf("optimal_price double, renewal_prob double, expected_profit double, enbp_headroom double")
     def best(batch: pd.DataFrame) -> pd.DataFrame:
         cost, ceiling, offered, base, slope = batch[inputs].to_numpy().T
-        prices = np.linspace(np.minimum(cost, ceiling), ceiling, n_prices)
+        prices = np.linspace(np.minimum(floor_loading * cost, ceiling), ceiling, n_prices)
         chances = np.clip(base + slope * np.log(prices / offered), 0, 1)
         profits = (prices - cost) * chances
         chosen = (profits if objective == "profit" else chances).argmax(axis=0), np.arange(len(batch))

@@ -65,7 +65,8 @@ def recalibration_run(
         return rates.join(evidence, "policy_id").groupBy(*MODEL).agg(ratio.alias("ratio")).where("ratio > 0")
 
     history = read_table(spark, data_dir, "recalibrations")
-    in_force = latest(history.where(F.col("effective_from") <= current_end).select(*_ENTRY), MODEL, _ENTRY[1:3])
+    so_far = history.where(F.col("effective_from") <= current_end).select(*_ENTRY)
+    in_force = latest(so_far, MODEL, ["effective_from", "recalibration_id"])
     factors = materialise(
         predictions.select(*MODEL)
         .distinct()
@@ -73,9 +74,8 @@ def recalibration_run(
         .join(actual_over_expected(predictions, "freq_pred").withColumnRenamed("ratio", "new_factor"), MODEL, "left")
         .fillna(1.0)
     )
-    corrected = lookup(predictions, factors, MODEL).withColumn(
-        "recalibrated_freq", F.col("freq_pred") * F.col("new_factor")
-    )
+    rescaled = F.col("freq_pred") * F.col("new_factor")
+    corrected = lookup(predictions, factors, MODEL).withColumn("recalibrated_freq", rescaled)
     corrected = run.publish("recalibrated_predictions", corrected.drop("freq_pred"))
     balance = actual_over_expected(corrected, "recalibrated_freq")
     require_all(balance, F.abs(F.col("ratio") - 1) < 1e-6, "as many expected as actual claims")

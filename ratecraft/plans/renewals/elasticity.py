@@ -23,6 +23,7 @@ from ratecraft.session import materialise, small_frame
 from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import read_table
 
+MONEY = ("offer_price", "tech_prem", "enbp")
 LEFT_OUT = {"full": (), "no_channel": ("channel",), "no_channel_ncd": ("channel", "ncd_years")}
 _PRICES = """offer_id bigint, base_prob double, cate double, optimal_price double, renewal_prob double,
     expected_profit double, enbp_headroom double"""
@@ -55,6 +56,12 @@ class _Study:
         (effect,) = causal.estimate_effects(self.rows, [(self.cross_fit(), self.design)])
         return effect or causal.NO_EFFECT
 
+    def priceable(self, effects: causal.Effect, *more: str) -> DataFrame:
+        """The offers that can be repriced. Their chance to renew blends their own outcome with the book's."""
+        base_prob = 0.8 * F.col("renewed") + 0.2 * F.lit(self.offers.agg(F.avg("renewed")).first()[0])
+        offers = effects.per_row(self.offers.where(positive(*MONEY)), "cate")
+        return offers.select("offer_id", *more, *MONEY, base_prob.alias("base_prob"), "cate")
+
 
 def _with_bounds(average: causal.Effect | None) -> tuple[float | None, ...]:
     """The average effect, its standard error and its 95% bounds."""
@@ -137,6 +144,19 @@ def demand_curve(spark: SparkSession, data_dir: str, *, reach: float = 0.25, n_p
     return ranked.withColumn("is_best", (F.col("is_best") == 1) & F.col("profit_per_policy").isNotNull())
 
 
+def enbp_ceiling_binding(spark: SparkSession, data_dir: str, *, within: float = 1.0) -> DataFrame:
+    """By no-claims years and channel, how often the best renewal price is held down by the new business ceiling."""
+    study, by = _Study.of(spark, data_dir, *MONEY), ["ncd_years", "channel"]
+    priced = with_best_renewal_price(study.priceable(study.customer_effects(), *by))
+    return priced.groupBy(*by).agg(
+        F.count("*").alias("n_offers"),
+        F.avg((F.col("enbp_headroom") < within).cast("int")).alias("share_at_ceiling"),
+        F.avg("cate").alias("mean_effect"),
+        F.avg("enbp_headroom").alias("mean_headroom"),
+        F.avg("expected_profit").alias("mean_profit"),
+    )
+
+
 def renewal_pricing_run(
     spark: SparkSession,
     data_dir: str,
@@ -144,6 +164,7 @@ def renewal_pricing_run(
     *,
     run_date: date | None = None,
     objective: str = "profit",
+    floor_loading: float = 1.0,
 ) -> DataFrame:
     """Publish each customer's most profitable renewal price under the new business ceiling.
 
@@ -151,22 +172,18 @@ def renewal_pricing_run(
     written unless every price passes the compliance audit.
     """
     run = Run.start(spark, "renewal_pricing_run", out_dir, run_date)
-    money = ["offer_price", "tech_prem", "enbp"]
-    study = _Study.of(spark, data_dir, *money)
+    study = _Study.of(spark, data_dir, *MONEY)
     fit = study.cross_fit()
     if fit.r_squared is None or fit.r_squared > causal.MAX_R_SQUARED:
         run.record("stopped", reason="price changes are almost fully explained by risk", r_squared=fit.r_squared)
         return small_frame(spark, [], _PRICES)
 
     average, effects = causal.estimate_effects(study.rows, [(fit, causal.CONSTANT), (fit, study.design)])
-    base_prob = 0.8 * F.col("renewed") + 0.2 * study.offers.agg(F.avg("renewed")).first()[0]
-    offers = effects.per_row(study.offers.where(positive(*money)), "cate")
-    offers = offers.select("offer_id", *money, base_prob.alias("base_prob"), "cate")
-    priced = materialise(with_best_renewal_price(offers, objective))
+    priced = materialise(with_best_renewal_price(study.priceable(effects), objective, floor_loading))
     audited = with_enbp_audit(priced.select("offer_id", "optimal_price", "enbp"), "optimal_price")
     require_all(audited, F.col("compliant"), "a price within the equivalent new business price")
 
     estimates = dict(zip(["ate", "se", "lower_ci", "upper_ci"], _with_bounds(average)))
     run.record("average_effect", **estimates, n_rows=fit.n_rows, n_folds=causal.N_FOLDS, terms=study.design.features)
     run.log("compliance_log", audited)
-    return run.publish("renewal_prices", priced.drop(*money))
+    return run.publish("renewal_prices", priced.drop(*MONEY))

@@ -47,18 +47,24 @@ def rate_review(
     run_date: date | None = None,
     n_trials: int = 20,
     limits: Limits = Limits(),
+    redo_from: str | None = None,
 ) -> DataFrame:
     """Go from policies to tuned models, relativities, intervals and prices, and return the audit row.
 
-    Running it again with the same ``out_dir`` and ``run_date`` resumes after the last finished
-    stage. A model that needs refitting stops the review before any price is set. The audit row is
-    logged in every case, with whatever was known by then.
+    Running it again with the same ``out_dir``, ``run_date`` and settings resumes after the last
+    finished stage, or from the stage of ``RateReview`` that ``redo_from`` names. A model that needs
+    refitting stops the review before any price is set. The audit row is logged in every case, with
+    whatever was known by then.
     """
     run = Run.start(spark, "rate_review", out_dir, run_date)
-    review = RateReview(run, data_dir, n_trials, limits, facts={})
+    settings = {"data_dir": data_dir, "n_trials": n_trials, "limits": asdict(limits)}
+    review = RateReview(run, data_dir, n_trials, limits, facts={"review_settings": settings})
+    stages = {stage.__name__: stage for stage in review.stages()}
+    if redo_from is not None and redo_from not in stages:
+        raise ValueError(f"There is no stage {redo_from!r}; the stages are {list(stages)}")
     try:
-        for stage in review.stages():
-            review.facts |= run.stage(stage.__name__, stage)
+        for name, stage in stages.items():
+            review.facts |= run.stage(name, stage, given=review.facts, redo=name == redo_from)
     except Exception as error:
         review.facts["failure"] = f"{type(error).__name__}: {error}"
         raise
@@ -116,9 +122,10 @@ class RateReview:
         specification.save(spark, self.run.path(f"{folder}/feature_spec.json"))
         self.run.publish(f"{folder}/frequency", frequency.model().to_table(spark))
         self.run.publish(f"{folder}/severity", severity.model().to_table(spark))
-        model_ids = {f"{name}_model": f"{folder}/{name}" for name in sets}
-        return model_ids | {
-            "n_training_rows": frequency.n_train, "mean_cv_deviance": validation.mean_deviance(fold_fits)
+        return {
+            **{f"{name}_model": f"{folder}/{name}" for name in sets},
+            "n_training_rows": frequency.n_train,
+            "mean_cv_deviance": validation.mean_deviance(fold_fits),
         }
 
     def score(self) -> dict:
@@ -185,8 +192,7 @@ class RateReview:
 
     def log_audit(self) -> DataFrame:
         """Log everything known so far as this run's audit row."""
-        tuned = {name: value for name, value in self.facts.items() if name.endswith("_settings")}
-        settings = {"n_trials": self.n_trials, "limits": asdict(self.limits)} | tuned
+        settings = {name: value for name, value in self.facts.items() if name.endswith("_settings")}
         known = self.facts | {"settings": files.to_json(settings)}
         schema = f"{AUDIT_SCHEMA}, {_PROVENANCE_SCHEMA}"
         row = [known.get(name) for name in StructType.fromDDL(schema).names]
@@ -209,6 +215,5 @@ class RateReview:
 
 
 def _with_cost(policies: DataFrame) -> DataFrame:
-    return policies.where(positive("claim_count", "incurred")).withColumn(
-        "severity", F.col("incurred") / F.col("claim_count")
-    )
+    claims = policies.where(positive("claim_count", "incurred"))
+    return claims.withColumn("severity", F.col("incurred") / F.col("claim_count"))

@@ -8,7 +8,7 @@ write changes nothing, and nothing is ever deleted.
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -85,12 +85,18 @@ class Run:
         """Load what ``record`` kept."""
         return files.read_json(self.spark, self.path(f"{name}.json"))
 
-    def stage(self, name: str, work: Callable[[], dict]) -> dict:
-        """Do ``work`` and keep the figures it returns, unless this run has finished that stage before."""
-        marker = self.path(f"stages/{self.run_id}/{name}.json")
-        if not files.exists(self.spark, marker):
-            files.write_json(self.spark, marker, work())
-        return files.read_json(self.spark, marker)
+    def stage(self, name: str, work: Callable[[], dict], given: dict, redo: bool = False) -> dict:
+        """Do ``work`` and keep the figures it returns, unless this run already did it from the same ``given`` facts.
+
+        The figures include the time of finishing. Passing them on as given makes later stages repeat after this one.
+        """
+        marker, given_text = self.path(f"stages/{self.run_id}/{name}.json"), files.to_json(given)
+        finished = files.exists(self.spark, marker) and files.read_json(self.spark, marker)["given"] == given_text
+        if redo or not finished:
+            logger.info("%s starts stage %s", self.run_id, name)
+            found = work() | {f"{name}_finished_at": datetime.now(UTC)}
+            files.write_json(self.spark, marker, {"given": given_text, "found": found})
+        return files.read_json(self.spark, marker)["found"]
 
 
 def _entries(spark: SparkSession, folder: str, column: str) -> list[str]:

@@ -190,7 +190,7 @@ def test_linear_and_boosted_factors_side_by_side(spark, odd, exposed):
         rows.assign(convicted=rows.conviction_points > 0), ["area_band"], ["convicted", *numbers]
     ).coefficients
     table = factors.compare_model_factors(spark, odd).collect()
-    assert len(table) == 6 + 7 + 7
+    assert len(table) == rows[["area_band", "ncd_years", "age_band"]].nunique().sum()
     for feature, level, linear, boosted in table:
         if feature == "area_band":
             effect = effects.get((feature, level), 0)

@@ -62,6 +62,18 @@ def test_a_retried_run_logs_once_and_a_log_may_gain_columns(spark, tmp_path):
     }
 
 
+def test_stages_repeat_only_after_a_redo_or_a_change_of_settings(spark, tmp_path):
+    run = Run.start(spark, "job", str(tmp_path))
+
+    def stages_done(setting, redo=None):
+        facts, done = {"setting": setting}, []
+        for name in "abc":
+            facts |= run.stage(name, lambda: done.append(name) or {}, facts, name == redo)
+        return "".join(done)
+
+    assert [stages_done(1), stages_done(1), stages_done(1, redo="b"), stages_done(2)] == ["abc", "", "bc", "abc"]
+
+
 def test_a_failed_overwrite_leaves_the_last_table_in_place(spark, tmp_path):
     run = Run.start(spark, "job", str(tmp_path))
     run.publish("prices", spark.range(3))

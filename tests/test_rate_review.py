@@ -49,7 +49,7 @@ def test_a_review_resumes_after_a_failure_and_rescales_a_model_whose_level_is_of
     published = written(out / "pure_premiums").set_index("policy_id")
     assert published.freq_pred @ scores.exposure_years == approx(scores.claim_count.sum())
     (logged,) = written(out / "audit_log").itertuples()
-    assert logged.failure is None and json.loads(logged.settings)["n_trials"] == 2
+    assert logged.failure is None and json.loads(logged.settings)["review_settings"]["n_trials"] == 2
 
 
 def test_a_model_that_needs_refitting_sets_no_prices(spark, odd, tmp_path):

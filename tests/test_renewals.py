@@ -143,6 +143,18 @@ def test_segment_effects_follow_the_planted_gradient(spark, planted):
 
 
 def test_the_retention_objective_offers_sensitive_customers_the_floor(spark, odd):
-    priced = elasticity.renewal_pricing_run(spark, odd, objective="retention").where("cate < 0").toPandas()
+    priced = (
+        elasticity.renewal_pricing_run(spark, odd, objective="retention", floor_loading=1.05)
+        .where("cate < 0")
+        .toPandas()
+    )
     priced = priced.merge(read_pandas(odd, "renewal_offers").drop_duplicates())
-    assert len(priced) and (priced.optimal_price == np.minimum(priced.tech_prem, priced.enbp)).all()
+    assert len(priced) and (priced.optimal_price == np.minimum(1.05 * priced.tech_prem, priced.enbp)).all()
+
+
+def test_the_ceiling_report_summarises_the_published_prices(spark, odd):
+    offers, by = read_pandas(odd, "renewal_offers").drop_duplicates(), ["ncd_years", "channel"]
+    priced = elasticity.renewal_pricing_run(spark, odd).toPandas().merge(offers)
+    expected = priced.assign(bound=priced.enbp_headroom < 1).groupby(by)[["bound", "expected_profit"]].mean()
+    found = elasticity.enbp_ceiling_binding(spark, odd).toPandas().sort_values(by)
+    assert found[["share_at_ceiling", "mean_profit"]].to_numpy() == approx(expected.to_numpy())
