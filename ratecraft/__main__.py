@@ -44,8 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it")
     asked = parser.parse_intermixed_args(arguments)
     if not asked.job:
-        for name, job in sorted(jobs.items()):
-            print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:32} {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs.items())))
         return
     job = jobs[asked.job]
     if not asked.data_dir:

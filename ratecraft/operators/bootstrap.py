@@ -44,7 +44,7 @@ def ratio_with_bounds(
 ) -> DataFrame:
     """Per group: ``n_rows``, the ``ratio`` of two sums, and its 95% percentile bounds."""
     # Resampling costs far more than moving these narrow rows, so they are first spread evenly.
-    labelled = _labelled(rows, by, key, seed, top=top, bottom=bottom).repartition("bits")
+    labelled = _labelled(rows, by, key, seed, top=top, bottom=bottom).repartition("bits").sortWithinPartitions("group")
     sums = labelled.mapInPandas(
         partial(_resampled_sums, replicates), "group string, replicate int, n_rows long, top double, bottom double"
     )

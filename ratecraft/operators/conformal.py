@@ -93,8 +93,8 @@ def conformal_quantile(score: str, level: float) -> Column:
 def calibrate_each(rows: DataFrame, scores: Sequence[ErrorScore], levels: Sequence[float]) -> list[Calibration]:
     """Exact quantiles for several scores and coverage levels, from one read of the calibration rows."""
     stacked = rows.select(one_row_each({"number": n, "score": score.column()} for n, score in enumerate(scores)))
-    totals = running_totals(stacked, ["score"], ["number"])
-    per_score = totals.groupBy("number").agg(F.sum("n"), *(conformal_quantile("score", level) for level in levels))
+    totals = running_totals(stacked, ["score"], ["number"], around=levels)
+    per_score = totals.groupBy("number").agg(F.max("n_total"), *(conformal_quantile("score", p) for p in levels))
     found = {number: figures for number, *figures in per_score.collect()}
     results = (found.get(number, [0, *[math.inf] * len(levels)]) for number in range(len(scores)))
     return [Calibration(score, n_rows, dict(zip(levels, qs))) for score, (n_rows, *qs) in zip(scores, results)]

@@ -12,18 +12,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import bin_number
-from ratecraft.operators.joins import join_groups, lookup
+from ratecraft.operators.joins import lookup
 from ratecraft.session import materialise, n_partitions
 
 
 def running_totals(
-    rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), sums: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    by: Sequence[str] = (),
+    sums: Mapping[str, Column] | None = None,
+    around: Sequence[float] = (),
 ) -> DataFrame:
     """One row per group and distinct ``order`` value, nulls first.
 
     Each name in ``sums`` gives three columns: ``name`` for that value, ``name_before`` for all
     smaller values, and ``name_total`` for the group. Rows are counted under the name ``n``, unless
     ``sums`` says how many rows each one stands for.
+
+    A caller that only wants some quantiles lists their probabilities in ``around``. Slices that
+    cannot hold one of them then count towards the totals, but are neither sorted nor returned.
     """
     sums = {"n": F.lit(1)} | dict(sums or {})
     steps = rows.groupBy(*by, *order).agg(*(F.coalesce(F.sum(v), F.lit(0)).alias(name) for name, v in sums.items()))
@@ -31,29 +38,25 @@ def running_totals(
     sliced = materialise(
         steps.repartitionByRange(*by, *order).withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(0)})
     )
+    group, n_slices = by or ["_all"], n_partitions(sliced)
+    totals = {f"{name}_total": F.sum(name).over(Window.partitionBy(*group)) for name in sums}
+    if n_slices <= 1:
+        befores = {f"{name}_before": _sum_before(name, group, order) for name in sums}
+        return sliced.withColumns(befores | totals).drop("_slice", "_all")
 
-    def sums_over(group: Sequence[str], position: Sequence[str], before: str) -> list[Column]:
-        whole = Window.partitionBy(*group)
-        earlier = whole.orderBy(*position).rowsBetween(Window.unboundedPreceding, -1)
-        return [
-            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_{before}") for name in sums),
-            *(F.sum(name).over(whole).alias(f"{name}_total") for name in sums),
-        ]
-
-    group = by or ["_all"]
-    if n_partitions(sliced) <= 1:
-        return sliced.select(*by, *order, *sums, *sums_over(group, order, "before"))
-    slice_totals = sliced.groupBy(*group, "_slice").agg(*(F.sum(name).alias(name) for name in sums))
-    offsets = slice_totals.select(*by, "_slice", *sums_over(group, ["_slice"], "offset"))
-    one_per_task = sliced.repartitionById(n_partitions(sliced), "_slice")
-    within = one_per_task.select("*", *sums_over(["_slice", *by], order, "within")[: len(sums)])
-    return join_groups(within, offsets, [*by, "_slice"]).select(
-        *by,
-        *order,
-        *sums,
-        *(F.expr(f"{name}_offset + {name}_within as {name}_before") for name in sums),
-        *(f"{name}_total" for name in sums),
-    )
+    offsets = {f"{name}_offset": _sum_before(name, group, ["_slice"]) for name in sums}
+    slices = sliced.groupBy(*group, "_slice").agg(*(F.sum(name).alias(name) for name in sums))
+    slices = slices.withColumns(offsets | totals)
+    if around:
+        slices = slices.where(" or ".join(f"{p}d * n_total between n_offset - 2 and n_offset + n + 2" for p in around))
+    placed = lookup(sliced, slices.drop("_all", *sums), [*by, "_slice"], "inner").repartitionById(n_slices, "_slice")
+    befores = {f"{name}_before": F.col(f"{name}_offset") + _sum_before(name, ["_slice", *by], order) for name in sums}
+    return placed.withColumns(befores).select(*by, *order, *sums, *befores, *totals)
+
+
+def _sum_before(name: str, group: Sequence[str], order: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
 
 def share_of(count: Column, share: float) -> tuple[Column, Column]:
@@ -96,7 +99,7 @@ def quantile_curve(totals: DataFrame, value: str, n_points: int) -> DataFrame:
 
 def quantiles(rows: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Exact interpolated quantiles of the non-null values, one named column per probability."""
-    totals = running_totals(rows.where(F.col(value).isNotNull()), [value], by)
+    totals = running_totals(rows.where(F.col(value).isNotNull()), [value], by, around=list(probabilities.values()))
     return totals.groupBy(*by).agg(*(quantile(value, p).alias(name) for name, p in probabilities.items()))
 
 
@@ -108,8 +111,9 @@ def quantile_edges(
     ``count`` is the number of rows that each row stands for, when they are already aggregated.
     """
     count = F.lit(1) if count is None else count
-    totals = running_totals(rows.where(F.col(value).isNotNull() & (count > 0)), [value], by, {"n": count})
-    return totals.groupBy(*by).agg(F.array(*(quantile(value, k / n_bins) for k in range(1, n_bins))).alias("edges"))
+    shares = [k / n_bins for k in range(1, n_bins)]
+    totals = running_totals(rows.where(F.col(value).isNotNull() & (count > 0)), [value], by, {"n": count}, shares)
+    return totals.groupBy(*by).agg(F.array(*(quantile(value, share) for share in shares)).alias("edges"))
 
 
 def with_quantile_bin(

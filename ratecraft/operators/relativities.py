@@ -84,7 +84,7 @@ def loess_curve(
         F.min("x").alias("lowest"), F.max("x").alias("highest"), (F.sum("total") / F.sum("weight")).alias("mean")
     )
     step = (F.col("highest") - F.col("lowest")) * (F.col("point_no") - 1) / (n_points - 1)
-    around = (
+    gaps = (
         lookup(values, overall, ())
         .withColumn("point_no", F.explode(F.sequence(F.lit(1), F.lit(n_points))))
         .withColumn("feature_value", F.col("lowest") + step)
@@ -93,7 +93,7 @@ def loess_curve(
     )
     whole, remainder = share_of(F.col("n_total"), span)
     reaches = (
-        running_totals(around, ["distance"], ["point_no"], {"n": F.col("n_rows")})
+        running_totals(gaps, ["distance"], ["point_no"], {"n": F.col("n_rows")}, around=[span])
         .groupBy("point_no")
         .agg(value_at("distance", whole + F.ceil(remainder) - 1).alias("reach"))
     )
@@ -102,7 +102,7 @@ def loess_curve(
     y0, y1 = (F.sum(tricube * F.col("total") * F.col("gap") ** power) for power in range(2))
     at_point = F.when(F.count(tricube) >= 2, F.try_divide(w2 * y0 - w1 * y1, w0 * w2 - w1 * w1))
     return (
-        lookup(around, reaches, ["point_no"])
+        lookup(gaps, reaches, ["point_no"])
         .groupBy("point_no", "feature_value")
         .agg(at_point.alias("smoothed"), F.exp(at_point - F.max("mean")).alias("relativity"))
     )

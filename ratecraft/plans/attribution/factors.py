@@ -66,7 +66,7 @@ def attribution_relativity_release(
     table = run.publish("relativities", table, model_name="approved_frequency", n_policies=n_policies)
     rated = table.dropna(subset="relativity")
     exported = run.export("rating_engine_import", as_factor_csv(rated))
-    round_trip = parity(rated, read_factor_csv(spark, exported).fillna("", "factor_level"))
+    round_trip = parity(rated, read_factor_csv(spark, exported))
     require_all(
         round_trip, F.abs(F.col("our_relativity") - F.col("vendor_relativity")) < 1e-4, "their value in the CSV"
     )

@@ -28,7 +28,7 @@ def rate_action_release(
 ) -> DataFrame:
     """Price every policy for the highest profit within the loss ratio, retention, movement and renewal limits.
 
-    If no prices meet the limits, the rows show their bounds only, and just the audit is written.
+    If no prices meet the limits, the rows show their bounds only, and no prices are written.
     """
     book = read_table(spark, data_dir, "pricing_book")
     (solution,) = optimise(book.where(can_be_priced()), [limits])

@@ -49,6 +49,12 @@ def test_quantiles_are_exact(spark, layout, skewed):
         assert found == approx(np.quantile(skewed.x[skewed.g.isin([group])], list(probabilities.values())))
 
 
+def test_slices_that_cannot_hold_a_wanted_quantile_are_skipped(spark, as_if_large):
+    totals = ordering.running_totals(spark.range(1000), ["id"], around=[0.9])
+    assert totals.count() < 500
+    assert tuple(totals.agg(ordering.quantile("id", 0.9), F.max("n_total")).first()) == (899.1, 1000)
+
+
 def test_split_in_order_rounds_cuts_down(spark, layout, skewed):
     parts = split_in_order(spark.createDataFrame(skewed[:399]), ["x", "id"], {"a": 0.6, "b": 0.2, "c": 0.2}).toPandas()
     assert list(parts.sort_values(["x", "id"]).part) == ["a"] * 239 + ["b"] * 80 + ["c"] * 80

@@ -4,6 +4,7 @@ import inspect
 from datetime import date
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from ratecraft.__main__ import main, parse_options
@@ -33,7 +34,7 @@ def test_the_command_line_lists_describes_and_runs_jobs(spark, odd, tmp_path, ca
     printed = capsys.readouterr().out
     assert "rate_review" in printed and "alert_pct=5.0" in printed
     main(["daily_data_quality", odd, "alert_pct=100", f"out_dir={tmp_path}", "--save", str(tmp_path / "result")])
-    assert not written(tmp_path / "result").alert.any()
+    assert not pd.read_parquet(tmp_path / "result").alert.any()
     assert len(written(tmp_path / "quality_log")) == 36
 
 
