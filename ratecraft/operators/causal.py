@@ -7,7 +7,7 @@ folds and all confounder sets.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -19,7 +19,7 @@ from ratecraft.functions.columns import weighted_mean
 from ratecraft.functions.draws import DEFAULT_SEED, key_hash
 from ratecraft.operators.design import Design
 from ratecraft.operators.experience import NORMAL_95
-from ratecraft.operators.glm import independent_columns, scaled_inverse
+from ratecraft.operators.glm import check_sizes, independent_columns, scaled_inverse
 from ratecraft.operators.passes import sum_batches
 
 N_FOLDS = 5
@@ -133,27 +133,29 @@ def experiment(
 
 def cross_fit(rows: DataFrame, designs: Sequence[Design]) -> list[CrossFit]:
     """Fit treatment and outcome on each set of confounders. A fold's model is the whole minus that fold."""
+    check_sizes(designs)
     variance = F.when(F.max("treatment") > F.min("treatment"), F.var_pop("treatment")).otherwise(0.0)
     n_rows, treatment_variance = rows.agg(F.count("*"), variance).first()
-    fits = [CrossFit(design, np.zeros((N_FOLDS, len(design.terms), 2)), n_rows) for design in designs]
-    for number, folds in enumerate(sum_batches(rows, lambda batch: [_fold_products(d, batch) for d in designs])):
-        fit, errors, squared_errors = fits[number], 0.0, 0.0
-        for own, coefficients in zip(folds, fit.coefficients):
-            others = folds.sum(axis=0) - own
-            free = np.flatnonzero(independent_columns(others[:-2, :-2]))
-            if free.size:
-                coefficients[free] = scaled_inverse(others[np.ix_(free, free)]) @ others[free, -2:]
-            residual = np.concatenate([-coefficients[:, 0], [1, 0]])
-            errors, squared_errors = errors + own[0] @ residual, squared_errors + residual @ own @ residual
-        mean_square = max(float(squared_errors) / n_rows, 0.0)
-        residual_variance = max(mean_square - float(errors / n_rows) ** 2, 0.0)
-        fits[number] = replace(
-            fit,
-            treatment_variance=treatment_variance,
-            residual_variance=residual_variance,
-            mean_squared_error=mean_square,
-        )
-    return fits
+    if not n_rows:
+        return [CrossFit(design, np.zeros((N_FOLDS, len(design.terms), 2)), 0) for design in designs]
+    products = sum_batches(rows, lambda batch: [_fold_products(design, batch) for design in designs])
+    return [_from_products(design, folds, n_rows, treatment_variance) for design, folds in zip(designs, products)]
+
+
+def _from_products(design: Design, folds: np.ndarray, n_rows: int, treatment_variance: float) -> CrossFit:
+    """Solve from each fold's cross-products of the terms, the treatment and the outcome, in that order."""
+    coefficients, errors, squared_errors = np.zeros((N_FOLDS, len(design.terms), 2)), 0.0, 0.0
+    for fold, own in enumerate(folds):
+        others = folds.sum(axis=0) - own
+        free = np.flatnonzero(independent_columns(others[:-2, :-2]))
+        if free.size:
+            coefficients[fold, free] = scaled_inverse(others[np.ix_(free, free)]) @ others[free, -2:]
+        residual = np.concatenate([-coefficients[fold, :, 0], [1, 0]])
+        errors += own[0] @ residual
+        squared_errors += residual @ own @ residual
+    mean_square = max(float(squared_errors) / n_rows, 0.0)
+    residual_variance = max(mean_square - float(errors / n_rows) ** 2, 0.0)
+    return CrossFit(design, coefficients, n_rows, treatment_variance, residual_variance, mean_square)
 
 
 def _fold_products(design: Design, batch: pd.DataFrame) -> np.ndarray:

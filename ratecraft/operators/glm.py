@@ -120,8 +120,7 @@ def fit_glm(
 
 def fit_glms(cells: DataFrame, family: Family, designs: Sequence[Design]) -> list[Glm]:
     """Fit several designs to the same ``rating_cells``, sharing every pass."""
-    if max(len(design.terms) for design in designs) > MAX_TERMS:
-        raise ValueError(f"A model may have at most {MAX_TERMS} terms; merge sparse levels or use credibility")
+    check_sizes(designs)
     with passes_over(cells) as add_up:
         sums = add_up(lambda batch: [batch[["n_rows", "weight", "total", "least_loss"]].to_numpy(float).sum(axis=0)])
         if not sums:
@@ -134,6 +133,12 @@ def fit_glms(cells: DataFrame, family: Family, designs: Sequence[Design]) -> lis
         return in_lockstep([_newton(design, family, *map(float, sums[0])) for design in designs], evaluate)
 
 
+def check_sizes(designs: Sequence[Design]) -> None:
+    """Refuse designs whose terms-by-terms matrices would be too large to collect."""
+    if any(len(design.terms) > MAX_TERMS for design in designs):
+        raise ValueError(f"A model may have at most {MAX_TERMS} terms; merge sparse levels or use credibility")
+
+
 def independent_columns(gram: np.ndarray) -> np.ndarray:
     """Mark the columns of a model matrix that earlier columns do not span, given its Gram matrix."""
     rest, independent = gram.copy(), np.zeros(len(gram), bool)

@@ -118,17 +118,36 @@ def _gradients(
     return parts
 
 
+class _Adam:
+    """Gradient steps scaled by running moments of the gradient (Kingma and Ba, 2015)."""
+
+    def __init__(self, learning_rate: float, n_matrices: int):
+        self.learning_rate, self.n_steps = learning_rate, 0
+        self.means, self.squares = [0.0] * n_matrices, [0.0] * n_matrices
+
+    def step(self, weights: Weights, gradients: Weights) -> Weights:
+        self.n_steps += 1
+        self.means = [0.9 * mean + 0.1 * gradient for mean, gradient in zip(self.means, gradients)]
+        self.squares = [0.999 * square + 0.001 * gradient**2 for square, gradient in zip(self.squares, gradients)]
+        rate = self.learning_rate * np.sqrt(1 - 0.999**self.n_steps) / (1 - 0.9**self.n_steps)
+        return [w - rate * m / (np.sqrt(s) + 1e-6) for w, m, s in zip(weights, self.means, self.squares)]
+
+
+def _initial_weights(inputs_of_feature: np.ndarray, hidden: Sequence[int], random: np.random.Generator) -> Weights:
+    """Random hidden layers, and an output layer and bypass of zeros."""
+    sizes = [len(inputs_of_feature), *hidden]
+    layers = [random.uniform(-1, 1, (n_in + 1, n_out)) / np.sqrt(n_in) for n_in, n_out in pairwise(sizes)]
+    # Every feature starts with the same weight norm, so that many levels alone do not raise its rank.
+    layers[0][:-1] *= np.sqrt(6 / inputs_of_feature)
+    return [*layers, np.zeros((sizes[-1] + 1, 1)), np.zeros((sizes[0], 1))]
+
+
 def _train(input_features: Sequence[str], settings: NetworkSettings, member: int) -> Search:
     """Adam steps, until the held-out deviance has not improved for ``patience`` epochs."""
-    random = np.random.default_rng([settings.seed, member])
-    sizes = [len(input_features), *settings.hidden]
-    weights = [random.uniform(-1, 1, (n_in + 1, n_out)) / np.sqrt(n_in) for n_in, n_out in pairwise(sizes)]
-    weights += [np.zeros((sizes[-1] + 1, 1)), np.zeros((sizes[0], 1))]
-    # Every feature starts with the same weight norm, so that many levels alone do not raise its rank.
     same_feature = np.equal.outer(input_features, input_features)
     n_inputs = same_feature.sum(axis=1, keepdims=True)
-    weights[0][:-1] *= np.sqrt(6 / n_inputs)
-    momenta, energies = [0.0] * len(weights), [0.0] * len(weights)
+    weights = _initial_weights(n_inputs, settings.hidden, np.random.default_rng([settings.seed, member]))
+    optimiser = _Adam(settings.learning_rate, len(weights))
     history, best, best_deviance, last_gain = [], weights, math.inf, 0
     for epoch in range(settings.max_epochs + 1):
         measured = yield weights
@@ -149,8 +168,5 @@ def _train(input_features: Sequence[str], settings: NetworkSettings, member: int
         # The penalty is rounded off at 0. A sharp corner there would magnify the last digits of the sums.
         gradients[0][:-1] += pull * first / np.sqrt(same_feature @ first**2 / n_inputs + 1e-4)
         gradients[-1] *= settings.absorb_main_effects
-        momenta = [0.9 * momentum + 0.1 * gradient for momentum, gradient in zip(momenta, gradients)]
-        energies = [0.999 * energy + 0.001 * gradient**2 for energy, gradient in zip(energies, gradients)]
-        rate = settings.learning_rate * np.sqrt(1 - 0.999 ** (epoch + 1)) / (1 - 0.9 ** (epoch + 1))
-        weights = [w - rate * m / (np.sqrt(e) + 1e-6) for w, m, e in zip(weights, momenta, energies)]
+        weights = optimiser.step(weights, gradients)
     return TrainedNetwork(input_features, best, history)
