@@ -37,7 +37,8 @@ def bootstrap_count(key: ColumnOrName, seed: int = DEFAULT_SEED) -> Column:
     return band(uniform(key, "bootstrap", seed), _POISSON_CDF)
 
 
-def _scramble(bits: np.ndarray) -> np.ndarray:
+def scramble(bits: np.ndarray) -> np.ndarray:
+    """Map 64-bit numbers one to one onto numbers that look unrelated to them."""
     bits = (bits ^ (bits >> np.uint64(30))) * _MULTIPLIERS[0]
     bits = (bits ^ (bits >> np.uint64(27))) * _MULTIPLIERS[1]
     return bits ^ (bits >> np.uint64(31))
@@ -50,7 +51,7 @@ def bootstrap_weights(hashes: np.ndarray, replicates: int) -> np.ndarray:
     count_of_bits = np.repeat(np.arange(len(_POISSON_CDF), dtype=np.uint8), slots_per_count)
     # Small pieces stay in the processor's cache.
     pieces = np.array_split(hashes.astype(np.uint64), 1 + len(hashes) * len(steps) // 20_000)
-    counts = [count_of_bits.take(_scramble(piece[:, None] + steps).view(np.uint16)) for piece in pieces]
+    counts = [count_of_bits.take(scramble(piece[:, None] + steps).view(np.uint16)) for piece in pieces]
     return np.concatenate(counts)[:, :replicates]
 
 
@@ -73,7 +74,7 @@ def shuffled_positions(positions: np.ndarray, size: int, shuffles: np.ndarray, s
             left, right = right, left ^ ((mixed ^ (mixed >> 15)) * second >> (32 - half))
         return (left << half) | right
 
-    keys = _scramble((shuffles.astype(np.uint64) + np.uint64(seed << 32)) * _INCREMENT).astype(np.uint32)
+    keys = scramble((shuffles.astype(np.uint64) + np.uint64(seed << 32)) * _INCREMENT).astype(np.uint32)
     result = permute(positions.astype(np.uint32)[:, None], keys).ravel()
     outside = np.flatnonzero(result >= size)
     while outside.size:

@@ -1,8 +1,8 @@
 """Connected components by repeated local contraction (Łącki et al., 2018).
 
 Each task merges the nodes that its own edges connect. Nodes seen by several tasks tie those merged
-nodes together in a far smaller graph, which is treated the same way. The number of repeats grows
-with the logarithm of the graph's size, not with its diameter.
+nodes together in a far smaller graph, which is treated the same way until what is left is measured
+to fit one task. The number of repeats grows with the logarithm of the graph's size, not with its diameter.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import one_row_each
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import fits_broadcast, lookup
 from ratecraft.session import materialise, n_partitions
 
 
@@ -40,24 +40,24 @@ def _merge_locally(depth: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
     yield pd.DataFrame({"node": names[order], "neighbour": names[order][root]})
 
 
-def _roots(edges: DataFrame, depth: int = 0) -> DataFrame:
-    nearby = edges.repartitionByRange("node", "neighbour")
+def roots(edges: DataFrame, depth: int = 0) -> DataFrame:
+    """``node, root`` for every node of an edge; connected nodes have the same root. Edges come in both directions."""
+    edges = materialise(edges.select("node", "neighbour"))
+    last_level = fits_broadcast(edges)
+    nearby = edges.coalesce(1) if last_level else edges.repartitionByRange("node", "neighbour")
     merged = materialise(nearby.mapInPandas(partial(_merge_locally, depth), edges.schema))
-    if n_partitions(merged) <= 1:
+    if last_level or n_partitions(merged) <= 1:
         return merged.toDF("node", "root")
-    roots = merged.groupBy("node").agg(F.min("neighbour").alias("root"))
-    ties = merged.join(roots, "node").where("neighbour != root").select(F.col("root").alias("node"), "neighbour")
-    ties = materialise(both_ways(ties.distinct()))
-    if ties.isEmpty():
-        return roots
-    higher = _roots(ties, depth + 1).toDF("root", "higher")
-    return lookup(roots, higher, ["root"]).select("node", F.coalesce("higher", "root").alias("root"))
+    found = merged.groupBy("node").agg(F.min("neighbour").alias("root"))
+    ties = merged.join(found, "node").where("neighbour != root").select(F.col("root").alias("node"), "neighbour")
+    higher = roots(both_ways(ties.distinct()), depth + 1).toDF("root", "higher")
+    return materialise(lookup(found, higher, ["root"]).select("node", F.coalesce("higher", "root").alias("root")))
 
 
 def with_component(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, the least key that a node can reach, and ``component_size``. Edges come in both directions."""
-    roots = _roots(edges.select("node", "neighbour")).toDF(key, "_root")
-    rooted = materialise(nodes.join(roots, key, "left").withColumn("_root", F.coalesce("_root", key)))
+    linked = roots(edges).toDF(key, "_root")
+    rooted = materialise(nodes.join(linked, key, "left").withColumn("_root", F.coalesce("_root", key)))
     named = rooted.groupBy("_root").agg(F.min(key).alias("component"), F.count("*").alias("component_size"))
     return lookup(rooted, named, ["_root"]).drop("_root")
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import all_of
-from ratecraft.session import materialise
+from ratecraft.session import materialise, shuffle_partitions
 
 BROADCAST_SETTING = "spark.ratecraft.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# A key is hot when it holds more than one part in this many of all rows, so there are fewer hot keys than this.
-_HOT_PARTS = 2000
+# This many of the most crowded keys are salted. Any other key then holds less than one part in this many of all rows.
+_HOT_KEYS = 10_000
+_ROWS_PER_SALT = 250
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -47,6 +48,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return (_broadcast_join if fits_broadcast(table) else _salted_join)(rows, table, on, how)
 
 
+def lookup_unique(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` by a key that identifies a row, so that there are no hot keys to find."""
+    table = materialise(table)
+    return (_broadcast_join if fits_broadcast(table) else join_groups)(rows, table, on, how)
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, on: Sequence[str], count: str, how: str = "inner") -> DataFrame:
+    """Join rows back to the materialised totals of their groups, by keys that are never null.
+
+    The ``count`` column of the totals already tells which keys are hot, so salting them costs no further pass.
+    """
+    spread_rows, copies = _salted(rows, totals, totals.select(*on, F.col(count).alias("_rows")), on)
+    return spread_rows.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def lookup_levels(rows: DataFrame, table: DataFrame, features: Sequence[str], value: str) -> DataFrame:
     """Look each feature up, as text, in a ``feature, factor_level, <value>`` table. Adds ``<feature>_<value>``."""
     table = materialise(table)
@@ -63,18 +79,22 @@ def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: s
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    counts = materialise(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
-    rows_per_salt = (counts.agg(F.sum("_rows")).first()[0] or 0) // _HOT_PARTS + 1
-    hot = counts.select(*on, F.ceil(F.col("_rows") / rows_per_salt).alias("_salts")).where("_salts > 1")
+    counts = materialise(rows.groupBy(*on).agg(F.count("*").alias("_rows")).where(F.col("_rows") > _ROWS_PER_SALT))
+    return join_groups(*_salted(rows, table, counts, on), [*on, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, table: DataFrame, counts: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    n_salts = F.least(F.ceil(F.col("_rows") / _ROWS_PER_SALT), F.lit(shuffle_partitions(rows.sparkSession)))
+    crowded = counts.where(F.col("_rows") > _ROWS_PER_SALT).orderBy(F.desc("_rows"), *on).limit(_HOT_KEYS)
+    hot = F.broadcast(crowded.select(*on, n_salts.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_groups(side, F.broadcast(hot), on, "left").withColumn("_salt", salt).drop("_salts")
+        return join_groups(side, hot, on, "left").withColumn("_salt", salt).drop("_salts")
 
     # Every salt finds the same table row, so the result does not depend on which one a row gets.
-    spread_rows = salted(rows, F.pmod(F.spark_partition_id(), salts))
-    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_groups(spread_rows, copies, [*on, "_salt"], how).drop("_salt")
+    one_salt, every_salt = F.pmod(F.spark_partition_id(), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(rows, one_salt), salted(table, every_salt)
 
 
 def as_of(rows: DataFrame, entries: DataFrame, on: Sequence[str], day: str, effective: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Spark session defaults, the shared working folder, and ways to hold intermediate results."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -25,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_PLANNING = threading.Lock()
+
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Every job also runs in a session of your own."""
@@ -53,10 +57,36 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ratecraft/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, which cuts its lineage and outlives lost executors."""
+    """Compute ``frame`` once into the shared folder, which cuts its lineage and outlives lost executors.
+
+    Nothing can need the shuffles behind it again, so Spark is told to free their disk space at once.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with _PLANNING, configured(frame.sparkSession, _FREE_SHUFFLES):
+        planned = frame.select("*")
+    return planned.checkpoint()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def n_partitions(frame: DataFrame) -> int:

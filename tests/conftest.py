@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
 from ratecraft.operators.joins import BROADCAST_SETTING
-from ratecraft.session import create_session
+from ratecraft.session import configured, create_session
 from tests.insurer import odd_insurer
 from tests.support import write_tables
 
@@ -48,15 +48,8 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
         BROADCAST_SETTING: "0",
     }
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with configured(spark, settings):
+        yield
 
 
 def _scale(name: str) -> str:
