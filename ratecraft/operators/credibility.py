@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import correlation, weighted_mean
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import join_groups, lookup
 from ratecraft.session import materialise
 
 SMALLEST_RATE = 1e-9
@@ -44,7 +44,11 @@ def credible_means(cells: DataFrame, group: str, value: Column, weight: Column,
     )
     z = F.coalesce(w / (w + F.try_divide("within_variance", "between_variance")), F.lit(0.0))
     estimates = {"credibility": z, "estimate": z * observed + (1 - z) * F.col("grand_mean")}
-    return lookup(groups.drop("scatter"), structure, by).withColumns(estimates)
+    groups = groups.drop("scatter")
+    # A single flag gives at most three rows, which need no measuring.
+    by_flag = [kind for _, kind in groups.select(*by).dtypes] == ["boolean"]
+    joined = join_groups(groups, F.broadcast(structure), by) if by_flag else lookup(groups, structure, by)
+    return joined.withColumns(estimates)
 
 
 def on_log_scale(rate: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import present
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import lookup, lookup_unique
 from ratecraft.session import materialise
 
 
@@ -33,7 +33,7 @@ def rows_after_each_batch(
     one scan of the stored table, and a key's window holds at most one row per batch.
     """
     fixed = [name for name in accepted.columns if name not in (*key, *updated, batch)]
-    touched = lookup(stored, accepted.select(*key).distinct(), key, "left_semi")
+    touched = lookup_unique(stored, accepted.select(*key).distinct(), key, "left_semi")
     timeline = touched.select(*key, *updated, *fixed).unionByName(accepted, allowMissingColumns=True)
     in_order = Window.partitionBy(*key).orderBy(F.col(batch).asc_nulls_first())
     carried = {name: F.first(name).over(in_order) for name in fixed}

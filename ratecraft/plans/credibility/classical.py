@@ -37,10 +37,16 @@ def credible_frequency(cells: DataFrame) -> DataFrame:
 
 def buhlmann_straub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend each district's claim frequency with the portfolio's, on the linear and on the log scale."""
-    cells = materialise(_district_years(spark, data_dir))
-    logged = credible_means(cells, DISTRICT, on_log_scale(F.col("claims") / F.col("exposure")), F.col("exposure"))
-    linear = credible_frequency(cells).drop("raw_between_variance")
-    return linear.join(logged.select(DISTRICT, F.exp("estimate").alias("log_estimate")), DISTRICT)
+    rate, is_log = F.col("claims") / F.col("exposure"), F.col("is_log")
+    scales = one_row_each([{"is_log": False, "value": rate}, {"is_log": True, "value": on_log_scale(rate)}])
+    cells = _district_years(spark, data_dir).select(DISTRICT, "exposure", scales)
+    both = credible_means(cells, DISTRICT, F.col("value"), F.col("exposure"), ["is_log"])
+    both = both.withColumnsRenamed({"weight": "exposure", "n_periods": "n_years"})
+    linear = both.drop("is_log", DISTRICT, "raw_between_variance").columns
+    return both.groupBy(DISTRICT).agg(
+        *(F.max(F.when(~is_log, F.col(name))).alias(name) for name in linear),
+        F.exp(F.max(F.when(is_log, F.col("estimate")))).alias("log_estimate"),
+    )
 
 
 def residual_credibility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Spark session defaults, the shared working folder, and ways to hold intermediate results."""
 
+import gc
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -28,6 +30,7 @@ SESSION_DEFAULTS = {
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _PLANNING = threading.Lock()
+_STORED: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -78,10 +81,23 @@ def materialise(frame: DataFrame) -> DataFrame:
 
     Nothing can need the shuffles behind it again, so Spark is told to free their disk space at once.
     """
+    if frame in _STORED:
+        return frame
     shared_folder(frame.sparkSession)
     with _PLANNING, configured(frame.sparkSession, _FREE_SHUFFLES):
         planned = frame.select("*")
-    return planned.checkpoint()
+    stored = planned.checkpoint()
+    _STORED.add(stored)
+    return stored
+
+
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark's cleaner free the checkpoints that nothing refers to any more, before a step that needs the room.
+
+    The cleaner acts on garbage collection, which by itself may not happen for half an hour.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
