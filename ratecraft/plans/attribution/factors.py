@@ -26,7 +26,7 @@ from ratecraft.plans.inputs import (
 from ratecraft.session import small_frame
 from ratecraft.sources.factor_csv import as_factor_csv, read_factor_csv
 from ratecraft.sources.outputs import Run
-from ratecraft.sources.tables import read_table
+from ratecraft.sources.tables import input_state, read_table
 
 AGE_CUTS = (22, 25, 30, 40, 55, 70)
 AGE_MIDPOINTS = {"17-21": 19, "22-24": 23, "25-29": 27, "30-39": 34, "40-54": 47, "55-69": 62, "70+": 75}
@@ -50,7 +50,8 @@ def attribution_relativity_release(
     The validation is always logged. Nothing else is written unless the attributions cover every
     feature of the model and add up to every prediction.
     """
-    run = Run.start(spark, "attribution_relativity_release", out_dir, run_date)
+    inputs = input_state(spark, data_dir, "motor_policies", "boosted_trees")
+    run = Run.start(spark, "attribution_relativity_release", out_dir, run_date, inputs=inputs)
     model = approved_model(spark, data_dir)
     explained = with_attributions(exposed_policies(spark, data_dir), model, RATING_FEATURES)
     n_policies, error = explained.agg(F.count("*"), F.max(relativities.reconstruction_error(RATING_FEATURES))).first()

@@ -14,6 +14,7 @@ from ratecraft.operators.trees import TreeEnsemble
 from ratecraft.plans.inputs import exposed_policies
 from ratecraft.session import materialise
 from ratecraft.sources.outputs import Run
+from ratecraft.sources.tables import input_state
 
 FEATURES = ("driver_age", "vehicle_age", "vehicle_group", "ncd_years", "area_band", "region_code")
 PARTS = {"train": 0.6, "calibrate": 0.2, "publish": 0.2}
@@ -27,7 +28,8 @@ def conformal_interval_release(
     In time order, the first three fifths train a boosted Tweedie model and the fourth only
     calibrates it. Early stopping uses training rows alone, which keeps the coverage guarantee.
     """
-    run = Run.start(spark, "conformal_interval_release", out_dir, run_date)
+    inputs = input_state(spark, data_dir, "motor_policies")
+    run = Run.start(spark, "conformal_interval_release", out_dir, run_date, inputs=inputs)
     policies = exposed_policies(spark, data_dir).where(F.col("incurred") >= 0)
     actual = (F.col("incurred") / F.col("exposure_years")).alias("actual")
     order = ["accident_year", "policy_id"]

@@ -20,9 +20,9 @@ MONITORED_FEATURES = (
 )
 
 
-def gini_test(scored: DataFrame) -> DataFrame:
-    """The change in each model's Gini between the two periods."""
-    return drift.gini_change(scored, "freq_pred", "claim_count", "exposure_years", "policy_id", MODEL)
+def gini_test(scored: DataFrame, by: list[str] = MODEL) -> DataFrame:
+    """The change in each model's, or each group's, Gini between the two periods."""
+    return drift.gini_change(scored, "freq_pred", "claim_count", "exposure_years", "policy_id", by)
 
 
 def score_psi(

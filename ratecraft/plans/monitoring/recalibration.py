@@ -13,7 +13,7 @@ from ratecraft.plans.inputs import CURRENT_END, REFERENCE_END, exposed_policies,
 from ratecraft.plans.monitoring.measures import MODEL
 from ratecraft.session import materialise
 from ratecraft.sources.outputs import Run
-from ratecraft.sources.tables import read_table
+from ratecraft.sources.tables import input_state, read_table
 from ratecraft.sources.versioned import VersionedTable
 
 _ENTRY = [*MODEL, "effective_from", "recalibration_id", "recalibration_factor"]
@@ -52,7 +52,8 @@ def recalibration_run(
 
     The entry is recorded only after the written predictions are confirmed to balance.
     """
-    run = Run.start(spark, "recalibration_run", out_dir, run_date)
+    inputs = input_state(spark, data_dir, "motor_policies", "predictions")
+    run = Run.start(spark, "recalibration_run", out_dir, run_date, inputs=inputs, periods=[reference_end, current_end])
     predictions = (
         latest_predictions(spark, data_dir)
         .where(positive("freq_pred"))
@@ -87,7 +88,9 @@ def _record_factors(run: Run, history: DataFrame, factors: DataFrame, effective:
     table = VersionedTable(run.spark, run.path("recalibration_history"))
     if not table.exists():
         table.overwrite(history)
-    if any(version.notes.get("effective_from") == effective.isoformat() for version in table.versions()):
+    recorded = latest(table.read().where(F.col("effective_from") == effective), MODEL, ["recalibration_id"])
+    unchanged = F.abs(F.col("recalibration_factor") / F.col("new_factor") - 1) < 1e-12
+    if factors.join(recorded, MODEL, "left").where(~F.coalesce(unchanged, F.lit(False))).isEmpty():
         return
     last_id = table.read().agg(F.max("recalibration_id")).first()[0] or 0
     entries = with_position(factors, MODEL).select(

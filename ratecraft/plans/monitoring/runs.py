@@ -1,8 +1,9 @@
 """The scheduled monitoring jobs: the monthly check, and the backfill of past months."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import one_row_each
@@ -13,8 +14,15 @@ from ratecraft.plans.inputs import CURRENT_END, frequency_scored, in_periods
 from ratecraft.plans.monitoring.measures import MODEL, MONITORED_FEATURES, gini_test
 from ratecraft.session import materialise
 from ratecraft.sources.outputs import Run, current_folders
+from ratecraft.sources.tables import input_state
 
 CURRENT_PERIOD_MONTHS = 13
+DEFAULT_RUN_DATE = CURRENT_END + timedelta(days=1)
+GINI_MEASURES = ("gini_ref", "gini_cur", "gini_se", "gini_p_value")
+MEASURED_COLUMNS = (
+    *("policy_id", "is_current", "freq_pred", "exposure_years", "claim_count", "expected_claims"),
+    *MONITORED_FEATURES,
+)
 _BACKFILL_SCHEMA = """model_name string, period_end date, reference_date date, reference_n bigint, current_n bigint,
     actual_claims bigint, expected_claims double, ae_ratio double, score_psi double"""
 
@@ -25,12 +33,13 @@ def month_end(day: date, months_later: int = 0) -> date:
     return date(year, month + 1, 1) - timedelta(days=1)
 
 
-def _score_cells(scored: DataFrame, *keys: str) -> DataFrame:
+def score_cells(scored: DataFrame, *keys: str) -> DataFrame:
+    """Scored policies added up by model, the ``keys`` and predicted frequency."""
     sums = {"n_rows": F.lit(1), "weight": "exposure_years", "actual": "claim_count", "expected": "expected_claims"}
     return materialise(scored.groupBy(*MODEL, *keys, "freq_pred").agg(*(F.sum(v).alias(n) for n, v in sums.items())))
 
 
-def _level_and_stability(cells: DataFrame, by: list[str]) -> DataFrame:
+def level_and_stability(cells: DataFrame, by: list[str]) -> DataFrame:
     """Per group with both periods: their sizes, the current ``actual`` and ``expected`` claims, and ``score_psi``."""
     current = F.col("is_current")
     totals = cells.groupBy(*by).agg(
@@ -42,10 +51,24 @@ def _level_and_stability(cells: DataFrame, by: list[str]) -> DataFrame:
     return totals.join(indices.select(*by, F.col("psi").alias("score_psi")), by)
 
 
-def with_recommendation(measures: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Add ``overall_band``, the worst of the measures' bands, and the ``recommendation`` that follows."""
+def monitored_periods(run_date: date, reference_end: date | None, current_end: date | None) -> dict[str, date]:
+    """The last days of both periods. By default the current one is the 13 months before the month of ``run_date``."""
+    current_end = current_end or month_end(run_date, -1)
+    reference_end = reference_end or month_end(current_end, -CURRENT_PERIOD_MONTHS)
+    return {"reference_date": reference_end, "period_end": current_end}
+
+
+def drift_measures(scored: DataFrame, features: DataFrame, levels: DataFrame, by: list[str]) -> DataFrame:
+    """Per group with both periods, its measures side by side: from its ``levels``, ``features`` and Gini test."""
+    ginis = gini_test(scored, by).withColumnsRenamed({"se": "gini_se", "p_value": "gini_p_value"})
+    measures = levels.join(ginis, by).join(features.groupBy(*by).agg(F.max("csi").alias("max_csi")), by)
+    return measures.select(*by, "reference_n", "current_n", "ae_ratio", *GINI_MEASURES, "score_psi", "max_csi")
+
+
+def judgement(thresholds: Thresholds, indices: Sequence[str] = ("score_psi", "max_csi")) -> dict[str, Column]:
+    """``overall_band``, the worst of the measures' bands, and the ``recommendation`` that follows."""
     level, ranking = thresholds.ae_band("ae_ratio"), thresholds.gini_band("gini_p_value")
-    bands = F.array(level, ranking, thresholds.stability_band("score_psi"), thresholds.stability_band("max_csi"))
+    bands = F.array(level, ranking, *map(thresholds.stability_band, indices))
     any_red, any_amber = F.array_contains(bands, "red"), F.array_contains(bands, "amber")
     recommendation = (
         F.when((ranking == "red") & (F.col("gini_cur") < F.col("gini_ref")), "REFIT")
@@ -55,7 +78,12 @@ def with_recommendation(measures: DataFrame, thresholds: Thresholds = Thresholds
         .otherwise("NO_ACTION")
     )
     overall = F.when(any_red, "red").when(any_amber, "amber").otherwise("green")
-    return measures.withColumns({"overall_band": overall, "recommendation": recommendation})
+    return {"overall_band": overall, "recommendation": recommendation}
+
+
+def with_recommendation(measures: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Add the ``judgement`` of a frequency model's measures."""
+    return measures.withColumns(judgement(thresholds))
 
 
 def monthly_monitoring_run(
@@ -63,7 +91,7 @@ def monthly_monitoring_run(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    run_date: date = CURRENT_END + timedelta(days=1),
+    run_date: date = DEFAULT_RUN_DATE,
     reference_end: date | None = None,
     current_end: date | None = None,
     thresholds: Thresholds = Thresholds(),
@@ -73,32 +101,16 @@ def monthly_monitoring_run(
     Unless overridden, the current period is the 13 months before the month of ``run_date``, and
     the reference is everything earlier. Each model also gets a JSON report.
     """
-    run = Run.start(spark, "monthly_monitoring_run", out_dir, run_date)
-    current_end = current_end or month_end(run_date, -1)
-    reference_end = reference_end or month_end(current_end, -CURRENT_PERIOD_MONTHS)
-    stamps = {"reference_date": reference_end, "period_end": current_end}
-    scored = in_periods(frequency_scored(spark, data_dir), reference_end, current_end)
-    measured = ["policy_id", "is_current", "freq_pred", "exposure_years", "claim_count", "expected_claims"]
-    scored = materialise(scored.select(*MODEL, *measured, *MONITORED_FEATURES))
+    stamps = monitored_periods(run_date, reference_end, current_end)
+    inputs = input_state(spark, data_dir, "motor_policies", "predictions")
+    run = Run.start(spark, "monthly_monitoring_run", out_dir, run_date, inputs=inputs, thresholds=thresholds, **stamps)
+    scored = in_periods(frequency_scored(spark, data_dir), *stamps.values())
+    scored = materialise(scored.select(*MODEL, *MEASURED_COLUMNS))
 
     features = run.log("feature_stability_log", drift.feature_stability(scored, MONITORED_FEATURES, MODEL), **stamps)
-    levels = with_ae_ratio(_level_and_stability(_score_cells(scored, "is_current"), MODEL))
+    levels = with_ae_ratio(level_and_stability(score_cells(scored, "is_current"), MODEL))
     levels = run.log("actual_vs_expected_log", levels, **stamps)
-    measures = (
-        levels.join(gini_test(scored).withColumnRenamed("p_value", "gini_p_value"), MODEL)
-        .join(features.groupBy(*MODEL).agg(F.max("csi").alias("max_csi")), MODEL)
-        .select(
-            *MODEL,
-            "reference_n",
-            "current_n",
-            "ae_ratio",
-            "gini_ref",
-            "gini_cur",
-            "gini_p_value",
-            "score_psi",
-            "max_csi",
-        )
-    )
+    measures = drift_measures(scored, features, levels, MODEL).drop("gini_se")
     summary = run.log("monitoring_log", with_recommendation(measures, thresholds), **stamps)
     run.log("alerts", summary.where(F.col("recommendation") != "NO_ACTION"), **stamps)
     by_feature = features.groupBy(*MODEL).agg(
@@ -131,9 +143,9 @@ def monitoring_backfill(
         periods = one_row_each(
             {"period_end": m, "reference_date": month_end(m, -CURRENT_PERIOD_MONTHS)} for m in missing
         )
-        cells = _score_cells(scored, "start_month").select("*", periods).where("start_month <= period_end")
+        cells = score_cells(scored, "start_month").select("*", periods).where("start_month <= period_end")
         cells = cells.withColumn("is_current", F.col("start_month") > F.col("reference_date"))
-        results = _level_and_stability(cells, [*MODEL, "period_end", "reference_date"])
+        results = level_and_stability(cells, [*MODEL, "period_end", "reference_date"])
         results = results.withColumn("ae_ratio", F.col("actual") / F.col("expected"))
         results = results.withColumnsRenamed({"actual": "actual_claims", "expected": "expected_claims"})
         run.replace_partitions("monitoring_log_by_month", results, "period_end")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators.experience import one_way
 from ratecraft.operators.profiling import count_failures, exact_profile, sketched_profile
 from ratecraft.sources.outputs import Run
-from ratecraft.sources.tables import read_table
+from ratecraft.sources.tables import input_state, read_table
 
 NUMERIC_COLUMNS = (
     "exposure_years",
@@ -60,7 +60,8 @@ def daily_data_quality(
 ) -> DataFrame:
     """Count the rows of each accident year that fail each quality rule, log them, and alert above ``alert_pct``."""
     results = count_failures(read_table(spark, data_dir, target_table), quality_rules(), ["accident_year"], alert_pct)
-    run = Run.start(spark, f"quality_of_{target_table}", out_dir, run_date)
+    inputs = input_state(spark, data_dir, target_table)
+    run = Run.start(spark, f"quality_of_{target_table}", out_dir, run_date, inputs=inputs, alert_pct=alert_pct)
     return run.log(output_table, results, target_table=target_table)
 
 

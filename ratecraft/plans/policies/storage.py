@@ -1,5 +1,6 @@
 """Loading the policy table, merging the month-end feed into it, and reading its earlier states."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,7 @@ from ratecraft.sources.tables import (
     POLICY_MOVEMENTS,
     POLICY_REQUIRED,
     SCHEMAS,
+    input_state,
     read_source,
     read_table,
     require_values,
@@ -39,20 +41,25 @@ def policy_table_load(
     """Load the policies into a versioned table, and audit the table after each of the two writes.
 
     The first write replaces any earlier content with the years up to ``last_initial_year``, and the
-    second appends the rest. The result numbers them 1 and 2. A repeated load adds new stored
-    versions, so that old ones stay readable; the run log says which.
+    second appends the rest. The result numbers them 1 and 2. Another load adds new stored versions and
+    new rows of the run log, so that old ones stay readable. A retry of the latest load adds neither.
     """
-    run = Run.start(spark, "policy_table_load", out_dir, run_date)
+    inputs = input_state(spark, data_dir, "motor_policies")
+    run = Run.start(spark, "policy_table_load", out_dir, run_date, inputs=inputs, settings=[table_dir, last_initial_year])
     source = read_source(spark, table_path(data_dir, "motor_policies"), SCHEMAS["motor_policies"])
     require_values(source, *POLICY_REQUIRED)
     table = policy_table(spark, table_dir or run.path("policies"))
     if not table.exists():
         table.overwrite(source.limit(0))
-    first = table.overwrite(spread(source.where(F.col("accident_year") <= last_initial_year)))
-    second = table.append(spread(source.where(F.col("accident_year") > last_initial_year)))
+    newest = table.versions()[-1]
+    if newest.notes.get("run_id") == run.run_id:
+        first, second = newest.number - 1, newest.number
+    else:
+        first = table.overwrite(spread(source.where(F.col("accident_year") <= last_initial_year)))
+        second = table.append(spread(source.where(F.col("accident_year") > last_initial_year)), run_id=run.run_id)
     run.publish("history", table.history())
     audits = (_audit(table.read(stored), number, stored) for number, stored in enumerate([first, second], start=1))
-    return run.log("run_log", union_all(audits)).drop("stored_version")
+    return replace(run, run_id=f"{run.run_id}-v{second}").log("run_log", union_all(audits)).drop("stored_version")
 
 
 def _audit(policies: DataFrame, number: int, stored_version: int) -> DataFrame:

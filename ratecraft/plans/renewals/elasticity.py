@@ -21,7 +21,7 @@ from ratecraft.operators.renewals import with_best_renewal_price, with_enbp_audi
 from ratecraft.plans.renewals.offers import CONFOUNDING_FACTORS, decided_offers
 from ratecraft.session import materialise, small_frame
 from ratecraft.sources.outputs import Run
-from ratecraft.sources.tables import read_table
+from ratecraft.sources.tables import input_state, read_table
 
 MONEY = ("offer_price", "tech_prem", "enbp")
 LEFT_OUT = {"full": (), "no_channel": ("channel",), "no_channel_ncd": ("channel", "ncd_years")}
@@ -30,14 +30,15 @@ _PRICES = """offer_id bigint, base_prob double, cate double, optimal_price doubl
 
 
 @dataclass(frozen=True)
-class _Study:
+class Study:
     """The decided offers, and the terms through which the confounders may act on price, renewal and the effect."""
 
     offers: DataFrame
     design: Design
 
     @classmethod
-    def of(cls, spark: SparkSession, data_dir: str, *more: str) -> "_Study":
+    def of(cls, spark: SparkSession, data_dir: str, *more: str) -> "Study":
+        """Read and store the offers, with ``more`` columns beside those that the estimates need."""
         age_band = band("driver_age", [25, 35, 50, 65], ["17-24", "25-34", "35-49", "50-64", "65+"])
         offers = decided_offers(read_table(spark, data_dir, "renewal_offers"), *more)
         offers = materialise(offers.withColumn("age_band", age_band))
@@ -47,12 +48,15 @@ class _Study:
 
     @property
     def rows(self) -> DataFrame:
+        """The offers as the causal estimators read them."""
         return causal.experiment(self.offers, "log_price_change", "renewed", "offer_id", self.design)
 
     def cross_fit(self) -> causal.CrossFit:
+        """Out-of-fold predictions of price change and renewal from all confounders."""
         return causal.cross_fit(self.rows, [self.design])[0]
 
     def customer_effects(self) -> causal.Effect:
+        """The price effect as it varies with the confounders."""
         (effect,) = causal.estimate_effects(self.rows, [(self.cross_fit(), self.design)])
         return effect or causal.NO_EFFECT
 
@@ -63,7 +67,7 @@ class _Study:
         return offers.select("offer_id", *more, *MONEY, base_prob.alias("base_prob"), "cate")
 
 
-def _with_bounds(average: causal.Effect | None) -> tuple[float | None, ...]:
+def effect_with_bounds(average: causal.Effect | None) -> tuple[float | None, ...]:
     """The average effect, its standard error and its 95% bounds."""
     if average is None:
         return None, None, None, None
@@ -73,7 +77,7 @@ def _with_bounds(average: causal.Effect | None) -> tuple[float | None, ...]:
 
 def treatment_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that price changes vary enough, beyond what risk explains, for their effect to be estimated."""
-    fit = _Study.of(spark, data_dir).cross_fit()
+    fit = Study.of(spark, data_dir).cross_fit()
     row = fit.n_rows, fit.treatment_variance, fit.residual_variance, fit.variation_fraction, fit.r_squared, fit.is_weak
     schema = """n_rows bigint, price_variance double, residual_variance double, variation_fraction double,
         r_squared double, weak_treatment boolean"""
@@ -82,11 +86,11 @@ def treatment_variation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dml_ate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average effect of price on renewal, and how it shifts as confounders are left out."""
-    study = _Study.of(spark, data_dir)
+    study = Study.of(spark, data_dir)
     fits = causal.cross_fit(study.rows, [study.design.without(*names) for names in LEFT_OUT.values()])
     effects = causal.estimate_effects(study.rows, [(fit, causal.CONSTANT) for fit in fits])
     naive_slope = study.offers.agg(F.regr_slope("renewed", "log_price_change")).first()[0]
-    rows = [(name, fit.n_rows, naive_slope, *_with_bounds(e)) for name, fit, e in zip(LEFT_OUT, fits, effects)]
+    rows = [(name, fit.n_rows, naive_slope, *effect_with_bounds(e)) for name, fit, e in zip(LEFT_OUT, fits, effects)]
     schema = """confounder_set string, n_rows bigint, naive_slope double, ate double, se double, lower_ci double,
         upper_ci double"""
     return small_frame(spark, rows, schema)
@@ -94,14 +98,14 @@ def dml_ate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dml_cate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's own price sensitivity with 95% bounds, and whether it is significantly negative."""
-    study = _Study.of(spark, data_dir)
+    study = Study.of(spark, data_dir)
     effects = study.customer_effects().per_row(study.offers, "cate")
     return effects.select("offer_id", "cate", "lower_ci", "upper_ci", (F.col("upper_ci") < 0).alias("significant"))
 
 
 def elasticity_surface(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price sensitivity by no-claims years, channel and age band, with the effect of a 10% rise."""
-    study, by = _Study.of(spark, data_dir), ["ncd_years", "channel", "age_band"]
+    study, by = Study.of(spark, data_dir), ["ncd_years", "channel", "age_band"]
     rates = study.offers.groupBy(*by).agg(F.avg("renewed").alias("renewal_rate"))
     effects = study.customer_effects().per_group(study.offers, by, "mean_effect", "n_offers")
     surface = effects.join(rates, by).select(
@@ -114,7 +118,7 @@ def elasticity_surface(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def elasticity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price sensitivity with 95% bounds for each level of each customer characteristic, one at a time."""
-    study = _Study.of(spark, data_dir)
+    study = Study.of(spark, data_dir)
     levels = one_row_each({"feature": name, "factor_level": F.col(name).cast("string")} for name in study.design.levels)
     segments = study.offers.select("*", levels)
     return study.customer_effects().per_group(segments, ["feature", "factor_level"], "mean_effect", "n_offers")
@@ -122,13 +126,13 @@ def elasticity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_curve(spark: SparkSession, data_dir: str, *, reach: float = 0.25, n_points: int = 50) -> DataFrame:
     """Renewal rate and profit per policy across uniform price changes, from the average effect."""
-    study = _Study.of(spark, data_dir, "offer_price", "tech_prem")
+    study = Study.of(spark, data_dir, "offer_price", "tech_prem")
     (average,) = causal.estimate_effects(study.rows, [(study.cross_fit(), causal.CONSTANT)])
     means = study.offers.where(positive("offer_price", "tech_prem")).agg(
         F.avg("renewed").alias("base_rate"), F.avg("offer_price").alias("price"), F.avg("tech_prem").alias("cost")
     )
     change = -reach + 2 * reach * (F.col("point_no") - 1) / (n_points - 1)
-    effect = F.lit(_with_bounds(average)[0]).cast("double")
+    effect = F.lit(effect_with_bounds(average)[0]).cast("double")
     margin = F.col("price") * (1 + change) - F.col("cost")
     rate = clip(F.col("base_rate") + effect * F.log1p(change), 0.0, 1.0)
     curve = means.withColumn("point_no", F.explode(F.sequence(F.lit(1), F.lit(n_points)))).select(
@@ -146,7 +150,7 @@ def demand_curve(spark: SparkSession, data_dir: str, *, reach: float = 0.25, n_p
 
 def enbp_ceiling_binding(spark: SparkSession, data_dir: str, *, within: float = 1.0) -> DataFrame:
     """By no-claims years and channel, how often the best renewal price is held down by the new business ceiling."""
-    study, by = _Study.of(spark, data_dir, *MONEY), ["ncd_years", "channel"]
+    study, by = Study.of(spark, data_dir, *MONEY), ["ncd_years", "channel"]
     priced = with_best_renewal_price(study.priceable(study.customer_effects(), *by))
     return priced.groupBy(*by).agg(
         F.count("*").alias("n_offers"),
@@ -171,8 +175,9 @@ def renewal_pricing_run(
     Nothing is priced if price variation is too weak to estimate sensitivities, and no table is
     written unless every price passes the compliance audit.
     """
-    run = Run.start(spark, "renewal_pricing_run", out_dir, run_date)
-    study = _Study.of(spark, data_dir, *MONEY)
+    inputs = input_state(spark, data_dir, "renewal_offers")
+    run = Run.start(spark, "renewal_pricing_run", out_dir, run_date, inputs=inputs, settings=[objective, floor_loading])
+    study = Study.of(spark, data_dir, *MONEY)
     fit = study.cross_fit()
     if fit.r_squared is None or fit.r_squared > causal.MAX_R_SQUARED:
         run.record("stopped", reason="price changes are almost fully explained by risk", r_squared=fit.r_squared)
@@ -183,7 +188,7 @@ def renewal_pricing_run(
     audited = with_enbp_audit(priced.select("offer_id", "optimal_price", "enbp"), "optimal_price")
     require_all(audited, F.col("compliant"), "a price within the equivalent new business price")
 
-    estimates = dict(zip(["ate", "se", "lower_ci", "upper_ci"], _with_bounds(average)))
+    estimates = dict(zip(["ate", "se", "lower_ci", "upper_ci"], effect_with_bounds(average)))
     run.record("average_effect", **estimates, n_rows=fit.n_rows, n_folds=causal.N_FOLDS, terms=study.design.features)
     run.log("compliance_log", audited)
     return run.publish("renewal_prices", priced.drop(*MONEY))

@@ -12,7 +12,7 @@ from ratecraft.operators.ordering import sums_by_quantile_bin
 from ratecraft.operators.renewals import with_enbp_audit
 from ratecraft.operators.tariffs import price_changes
 from ratecraft.sources.outputs import Run
-from ratecraft.sources.tables import read_table
+from ratecraft.sources.tables import input_state, read_table
 
 CONFOUNDING_FACTORS = ("vehicle_band", "region_code", "channel")
 CONFOUNDING_NUMBERS = ("driver_age", "ncd_years")
@@ -54,7 +54,8 @@ def enbp_audit(
     model_version: str = "current",
 ) -> DataFrame:
     """Check every offer against its equivalent new business price, log the evidence, and count the breaches."""
-    run = Run.start(spark, "enbp_audit", out_dir, run_date)
+    inputs = input_state(spark, data_dir, "renewal_offers")
+    run = Run.start(spark, "enbp_audit", out_dir, run_date, inputs=inputs, model_version=model_version)
     offers = distinct_offers(read_table(spark, data_dir, "renewal_offers"), "offer_price", "enbp")
     audited = run.log("compliance_log", with_enbp_audit(offers, "offer_price"), model_version=model_version)
     counts = audited.agg(

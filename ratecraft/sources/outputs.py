@@ -5,8 +5,9 @@ the current one. Readers therefore keep the old prices until the new ones are co
 write changes nothing, and nothing is ever deleted.
 """
 
+import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -19,13 +20,16 @@ from ratecraft.sources import files
 
 logger = logging.getLogger("ratecraft")
 
+RUN_ID_SETTING = "spark.ratecraft.runId"
+
 
 @dataclass(frozen=True)
 class Run:
     """One run of a job and the folder it writes to.
 
-    A run is identified by its job and date. A retry therefore has the same id, and supersedes what
-    the failed attempt logged instead of logging twice.
+    A run is identified by its job, its date, its settings and the state of its input files. A retry
+    therefore has the same id, and supersedes what the failed attempt logged instead of logging twice,
+    while any other run adds rows of its own. A scheduler can name the run with ``spark.ratecraft.runId``.
     """
 
     spark: SparkSession
@@ -34,10 +38,17 @@ class Run:
     run_id: str
 
     @classmethod
-    def start(cls, spark: SparkSession, job: str, out_dir: str | None = None, run_date: date | None = None) -> "Run":
-        """Begin a run, by default dated today and in a new folder under ``spark.checkpoint.dir``."""
+    def start(
+        cls, spark: SparkSession, job: str, out_dir: str | None = None, run_date: date | None = None, **given: object
+    ) -> "Run":
+        """Begin a run, by default dated today and in a new folder under ``spark.checkpoint.dir``.
+
+        A job that keeps a log passes everything that it is ``given``: its settings, and the ``input_state``.
+        """
         run_date = run_date or date.today()
-        run = cls(spark, (out_dir or fresh_folder(spark, job)).rstrip("/"), run_date, f"{job}-{run_date}")
+        digest = hashlib.sha256(files.to_json(given).encode()).hexdigest()[:12]
+        run_id = f"{job}-{spark.conf.get(RUN_ID_SETTING, None) or f'{run_date}-{digest}'}"
+        run = cls(spark, (out_dir or fresh_folder(spark, job)).rstrip("/"), run_date, run_id)
         logger.info("%s writes to %s", run.run_id, run.folder)
         return run
 
@@ -68,9 +79,12 @@ class Run:
         """Append stamped rows to a log that is partitioned by run, and return them as stored."""
         return self.publish(f"{name}/run_id={self.run_id}", rows, **stamps)
 
-    def replace_partitions(self, name: str, rows: DataFrame, by: str, **stamps: object) -> None:
-        """Overwrite only the partitions that ``rows`` has values for, all or none of them."""
-        self.export(name, self.stamp(rows, **stamps).write.partitionBy(by).format("parquet"))
+    def replace_partitions(self, name: str, rows: DataFrame, by: str, withdrawn: Iterable[object] = ()) -> DataFrame:
+        """Overwrite the partitions that ``rows`` has, empty the ``withdrawn`` ones, and return the rows as stored."""
+        folder = self.export(name, self.stamp(rows).write.partitionBy(by).format("parquet"))
+        for value in withdrawn:
+            files.write_json(self.spark, f"{folder}/{by}={value}/_withdrawn.json", {"run_id": self.run_id})
+        return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
     def read(self, name: str, by: str | None = None, schema: str | None = None) -> DataFrame:
         """``read_output`` for one of this folder's tables or logs."""
@@ -89,8 +103,9 @@ class Run:
         """Do ``work`` and keep the figures it returns, unless this run already did it from the same ``given`` facts.
 
         The figures include the time of finishing. Passing them on as given makes later stages repeat after this one.
+        Runs share a folder's tables, so a stage that another run has done since counts as not done.
         """
-        marker, given_text = self.path(f"stages/{self.run_id}/{name}.json"), files.to_json(given)
+        marker, given_text = self.path(f"stages/{name}.json"), files.to_json([self.run_id, given])
         finished = files.exists(self.spark, marker) and files.read_json(self.spark, marker)["given"] == given_text
         if redo or not finished:
             logger.info("%s starts stage %s", self.run_id, name)
