@@ -1,6 +1,6 @@
 """Scoring with the approved model, behind checks on what goes in and what comes out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import clip
@@ -8,35 +8,52 @@ from ratecraft.operators.features import SMALLEST_EXPOSURE
 from ratecraft.operators.guards import inspect_batches, repair_batches
 from ratecraft.operators.specification import FeatureSpec
 from ratecraft.plans.inputs import RATING_FEATURES, approved_model
-from ratecraft.session import materialise
+from ratecraft.session import materialise, union_all
 from ratecraft.sources.outputs import Run
-from ratecraft.sources.tables import read_table, table_path
+from ratecraft.sources.tables import read_as_delivered, read_table
+
+_SCORED_COLUMNS = {
+    **dict.fromkeys(("exposure_years", *RATING_FEATURES), "double"),
+    **{"batch_date": "date", "policy_id": "string", "accident_year": "int", "area_band": "string"},
+}
 
 
 def batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score each incoming batch with the approved boosted model, unless it breaks the feature specification.
 
-    The specification is recorded from the policy table. A batch with a missing column, a column of
-    the wrong kind or an unseen level is refused whole, and its violations are written out. Scores
-    are stored per batch, so scoring a batch again replaces its rows.
+    The specification is recorded from the policy table. Every delivered file is checked under its own
+    schema. A batch with a missing column, a column of the wrong kind or an unseen level is refused
+    whole, and its violations are written out. Scores are stored per batch: scoring a batch again
+    replaces its rows, and refusing it withdraws them.
     """
     run = Run.start(spark, "batch_scoring", out_dir)
     spec_path = run.path("feature_spec.json")
     FeatureSpec.record(read_table(spark, data_dir, "motor_policies"), RATING_FEATURES).save(spark, spec_path)
-    as_delivered = spark.read.parquet(table_path(data_dir, "bordereaux"))
-    violations = run.publish("violations", FeatureSpec.load(spark, spec_path).violations(as_delivered, ["batch_date"]))
+    specification, deliveries = FeatureSpec.load(spark, spec_path), read_as_delivered(spark, data_dir, "bordereaux")
+    found = union_all(specification.violations(delivery, ["batch_date"]) for delivery in deliveries)
+    violations = run.publish("violations", found.groupBy(*found.columns[:-1]).agg(F.sum("n_rows").alias("n_rows")))
+    refused = [day for (day,) in violations.select("batch_date").distinct().collect()]
 
-    incoming = read_table(spark, data_dir, "bordereaux")
-    accepted = incoming.select("batch_date").distinct().subtract(violations.select("batch_date").distinct())
-    is_accepted = F.col("batch_date").isin([day for (day,) in accepted.collect()])
+    is_accepted = ~F.col("batch_date").isin(refused)
     expected = F.col("freq_pred") * clip("exposure_years", SMALLEST_EXPOSURE, float("inf"))
     scores = (
-        incoming.where(is_accepted)
+        union_all(map(_as_scored, deliveries))
+        .where(is_accepted)
         .withColumn("freq_pred", approved_model(spark, data_dir).predict())
         .select("batch_date", "policy_id", "accident_year", "freq_pred", expected.alias("expected_claims"))
     )
-    run.replace_partitions("scores", scores, "batch_date")
-    return run.read("scores", "batch_date", scores.schema.toDDL()).where(is_accepted)
+    return run.replace_partitions("scores", scores, "batch_date", withdrawn=refused)
+
+
+def _as_scored(delivery: DataFrame) -> DataFrame:
+    """The columns that scoring reads, in common types. What is missing or unreadable becomes null."""
+    kinds = dict(delivery.dtypes)
+
+    def read(name: str, kind: str) -> Column:
+        value = F.col(name) if name in kinds else F.lit(None)
+        return (value if kinds.get(name) == kind else value.cast("string").try_cast(kind)).alias(name)
+
+    return delivery.select(*(read(name, kind) for name, kind in _SCORED_COLUMNS.items()))
 
 
 def guard_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
