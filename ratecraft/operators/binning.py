@@ -8,13 +8,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.operators.experience import totals_by_level
+from ratecraft.operators.experience import MAX_LEVELS, totals_by_level
+from ratecraft.operators.growing import Slots
 from ratecraft.operators.ordering import running_totals
 from ratecraft.operators.specification import kind_of
 from ratecraft.operators.trees import Split
 
 # Every number is above this threshold, so splitting on it separates the nulls.
 _ANY_NUMBER = -sys.float_info.max
+MAX_CUTS = 64
 
 
 @dataclass(frozen=True)
@@ -22,14 +24,14 @@ class Bins:
     """Each feature's candidate splits.
 
     A number's code is how many of its ascending thresholds it passes. A category's code is its
-    position from 1. Nulls and unlisted categories have code 0.
+    position from 1. Nulls and categories unseen in training have code 0.
     """
 
     splits: Mapping[str, Sequence[Split]]
 
     @classmethod
-    def learn(cls, rows: DataFrame, features: Sequence[str], max_splits: int = 64) -> "Bins":
-        """Cut numbers at exact quantiles, or at every value if there are few, and list the commonest categories."""
+    def learn(cls, rows: DataFrame, features: Sequence[str], max_cuts: int = MAX_CUTS) -> "Bins":
+        """List every category, and cut numbers at ``max_cuts`` exact quantiles or at every value if there are fewer."""
         numeric = [name for name in features if kind_of(rows, name) == "numeric"]
         is_number, level = F.col("feature").isin(numeric), F.col("factor_level")
         counts = totals_by_level(rows, features, F.count("*").alias("rows")).where(is_number | level.isNotNull())
@@ -37,37 +39,39 @@ class Bins:
         totals = running_totals(ordered, ["order", "factor_level"], ["feature"], {"rows": F.col("rows")})
 
         def quantile_no(rows_so_far: Column) -> Column:
-            return F.floor(rows_so_far * max_splits / F.col("rows_total"))
+            return F.floor(rows_so_far * max_cuts / F.col("rows_total"))
 
         ends_bin = quantile_no(F.col("rows_before") + F.col("rows")) > quantile_no(F.col("rows_before"))
         is_cut = (F.col("n_before") + 1 < F.col("n_total")) & (
-            ends_bin | level.isNull() | (F.col("n_total") <= max_splits)
+            ends_bin | level.isNull() | (F.col("n_total") <= max_cuts)
         )
-        chosen = totals.where(F.when(is_number, is_cut).otherwise(F.col("n_before") < max_splits))
+        chosen = totals.where(~is_number | is_cut).select("feature", "n_before", "order", "factor_level")
+        found = chosen.limit(MAX_LEVELS + 1).collect()
+        if len(found) > MAX_LEVELS:
+            raise ValueError(f"{list(features)} have over {MAX_LEVELS} levels; merge the sparse ones first")
         splits: dict[str, list[Split]] = {name: [] for name in features}
-        for name, _, number, text in sorted(chosen.select("feature", "n_before", "order", "factor_level").collect()):
+        for name, _, number, text in sorted(found):
             threshold = _ANY_NUMBER if number is None else number
             splits[name].append(Split(name, threshold) if name in numeric else Split(name, category=text))
         return cls(splits)
 
     def codes(self) -> list[Column]:
         """The features' codes, under the features' own names."""
-        return [self._code(name).cast("short").alias(name) for name in self.splits]
-
-    def on_codes(self, feature: str, number: int) -> Split:
-        """A feature's numbered split, restated as a split on its code."""
-        is_category = self.splits[feature][number].threshold is None
-        return Split(feature, category=number + 1) if is_category else Split(feature, threshold=number)
-
-    def on_values(self, split: Split) -> Split:
-        """The inverse of ``on_codes``."""
-        return self.splits[split.feature][split.category - 1 if split.threshold is None else split.threshold]
-
-    def outcomes(self, feature: str) -> np.ndarray:
-        """Whether each code (row) passes each of the feature's splits (column), as 0 or 1."""
-        splits = self.splits[feature]
-        shape = len(splits) + 1, len(splits)
-        return np.eye(*shape, k=-1) if splits and splits[0].threshold is None else np.tri(*shape, k=-1)
+        return [self._code(name).cast("int").alias(name) for name in self.splits]
+
+    def candidates(self) -> list[Split]:
+        """All splits, numbered as in ``slots``."""
+        return [split for splits in self.splits.values() for split in splits]
+
+    def slots(self) -> Slots:
+        """Where each code lies in a histogram, and which codes pass each split."""
+        bounds = np.cumsum([0, *(len(splits) + 1 for splits in self.splits.values())])
+        passing = [
+            (feature, slot, slot + 1 if split.threshold is None else bounds[feature + 1])
+            for feature, splits in enumerate(self.splits.values())
+            for slot, split in enumerate(splits, start=bounds[feature] + 1)
+        ]
+        return Slots(list(self.splits), bounds, *np.array(passing, np.intp).reshape(-1, 3).T)
 
     def _code(self, feature: str) -> Column:
         splits = self.splits[feature]

@@ -1,14 +1,15 @@
-"""Gradient boosting for Poisson, Gamma and Tweedie responses, in at most seven passes over rating cells.
+"""Gradient boosting for Poisson, Gamma, Tweedie and 0/1 responses. MLlib has neither these losses nor an offset.
 
-MLlib's boosted trees have neither these losses nor an offset, and need a pass per level of every
-tree. Here one pass adds the loss up over a bounded grid of promising splits, which is enough to
-grow a whole run of trees exactly (see ``growing``). Folds and tuning trials share the passes, and
-each grows its trees in a task of its own.
+Rows are first added up into rating cells. Every level of every tree then chooses among all splits of all features,
+from sums per leaf, feature and bin (see ``growing``). Those sums take one Spark pass per level, which all folds and
+tuning trials share. Cells that are measured to fit a broadcast are instead sent to one task per trial, which spares
+the passes. Both ways give the same trees.
 """
 
 import math
 import pickle
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -18,39 +19,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.draws import DEFAULT_SEED, uniform
-from ratecraft.operators.binning import Bins
-from ratecraft.operators.families import LogLink, Response
-from ratecraft.operators.growing import STATISTICS, BoostSettings, Grid, Grower
-from ratecraft.operators.passes import FEW_TASKS, add_parts
-from ratecraft.operators.trees import Split, Tree, TreeEnsemble
-from ratecraft.session import held, materialise, n_partitions, spread
+from ratecraft.operators.binning import MAX_CUTS, Bins
+from ratecraft.operators.families import Family, Response
+from ratecraft.operators.growing import BoostSettings, CellSums, Slots, Trial, grow
+from ratecraft.operators.joins import fits_broadcast
+from ratecraft.operators.passes import Search, in_lockstep, passes_over
+from ratecraft.operators.trees import Tree, TreeEnsemble
+from ratecraft.session import materialise, spread
 
-GRID_CELLS = 16_384
-GROWING_PASSES = 6
-
-
-@dataclass(frozen=True)
-class Trial:
-    """One model to train: its settings, and the numbered parts of the data that train and validate it."""
-
-    train: Sequence[int]
-    valid: Sequence[int] = ()
-    settings: BoostSettings = BoostSettings()
+# After this many passes the cells are stored with their current predictions, so no pass replays many trees.
+_PASSES_PER_CHECKPOINT = 50
 
 
 @dataclass
 class BoostedFit:
-    """A trial's outcome. ``deviances`` are per unit of validation weight: first without trees, then after each one."""
+    """A trial's outcome. ``deviances`` are per unit of validation weight: first without trees, then after each one.
+
+    ``ae_ratio`` is the validation rows' actual total over the one that the whole model predicts.
+    """
 
     trial: Trial
-    grid: Grid
+    bins: Bins
     intercept: float
     n_train: int
     n_valid: int
     valid_weight: float
+    valid_total: float
     deviances: list[float]
     trees: list[Tree] = field(default_factory=list)
     split_gains: list[list[float]] = field(default_factory=list)
+    ae_ratio: float | None = None
     failure: str | None = None
 
     @property
@@ -77,12 +75,12 @@ class BoostedFit:
             return TreeEnsemble([Tree([], np.array([math.nan]), np.zeros(1))])
         if self.failure:
             raise ValueError(f"The model could not be trained: {self.failure}")
-        first, *rest = (t._replace(splits=list(map(self.grid.bins.on_values, t.splits))) for t in self.trees[:n_trees])
+        first, *rest = self.trees[:n_trees]
         return TreeEnsemble([first._replace(leaf_values=first.leaf_values + self.intercept), *rest])
 
     def importances(self) -> dict[str, float]:
         """Each feature's percentage of the loss reduction gained by all splits; all 0 if there is no split."""
-        gains = dict.fromkeys(self.grid.bins.splits, 0.0)
+        gains = dict.fromkeys(self.bins.splits, 0.0)
         for tree, tree_gains in zip(self.trees, self.split_gains):
             for split, gain in zip(tree.splits, tree_gains):
                 gains[split.feature] += gain
@@ -96,29 +94,26 @@ def boost(
     part: Column,
     trials: Sequence[Trial],
     patience: int | None = None,
-    grid_cells: int = GRID_CELLS,
+    max_cuts: int = MAX_CUTS,
 ) -> list[BoostedFit]:
     """Train every trial. ``part`` is an integer column, such as the accident year, that trials select rows by.
 
-    Text columns are categories, and nulls are allowed. A trial that cannot be trained records a
-    ``failure`` and does not stop the others. With ``patience``, training ends once no validated
-    trial has improved for that many trees.
+    Text columns are categories, all of whose levels are kept. A number is cut at up to ``max_cuts`` quantiles. Nulls
+    are allowed. A trial that cannot be trained records a ``failure`` and does not stop the others. With
+    ``patience``, a validated trial ends once it has not improved for that many trees.
     """
     if not trials:
         return []
-    bins = Bins.learn(rows.where(part.isin(sorted({p for t in trials for p in t.train}))), features)
+    bins = Bins.learn(rows.where(part.isin(sorted({p for t in trials for p in t.train}))), features, max_cuts)
     used = rows.where(part.isin(sorted({p for t in trials for p in (*t.train, *t.valid)})))
-    fits_whole = math.prod(len(splits) + 1 for splits in bins.splits.values()) <= grid_cells
-    grid = Grid(bins, {name: list(range(len(splits))) for name, splits in bins.splits.items() if fits_whole})
-    stored = materialise(response.cells(used, [*bins.codes(), part.alias("part")]).drop("squares"))
-    totals = stored.groupBy("part").sum("n_rows", "weight", "total", "least_loss").collect()
-    fits = [_start(trial, grid, response.family, totals) for trial in trials]
-    with held(stored if fits_whole else spread(stored)) as cells:
-        while growing := [f for f in fits if not f.failure and len(f.trees) < f.trial.settings.n_trees]:
-            _advance(cells, growing, response.family, grid_cells)
-            idle = [len(fit.trees) - fit.best_size for fit in growing if fit.deviances]
-            if patience and idle and min(idle) >= patience:
-                break
+    cells = materialise(response.cells(used, [*bins.codes(), part.alias("part")]).drop("squares"))
+    totals = cells.groupBy("part").sum("n_rows", "weight", "total", "least_loss").collect()
+    fits = [_start(trial, bins, response.family, totals) for trial in trials]
+    if trainable := [fit for fit in fits if not fit.failure]:
+        training = _Training([fit.trial for fit in trainable], bins.slots(), response.family, patience)
+        train = _trial_by_trial if fits_broadcast(cells) else _pass_by_pass
+        for fit, grown in zip(trainable, train(training, cells.drop("least_loss"), [f.intercept for f in trainable])):
+            _finish(fit, **grown)
     return fits
 
 
@@ -144,89 +139,106 @@ def boost_with_early_stopping(
     return whole.model(None if twin.failure else twin.best_size)
 
 
-def _start(trial: Trial, grid: Grid, family: LogLink, totals: Sequence[Sequence[float]]) -> BoostedFit:
+def _start(trial: Trial, bins: Bins, family: Family, totals: Sequence[Sequence[float]]) -> BoostedFit:
     def sums(parts: Sequence[int]) -> list[float]:
         return sum((np.array(row[1:]) for row in totals if row[0] in parts), np.zeros(4)).tolist()
 
     n_train, weight, total, _ = sums(trial.train)
     n_valid, valid_weight, valid_total, least_loss = sums(trial.valid)
     if not n_train:
-        return BoostedFit(trial, grid, 0.0, 0, int(n_valid), valid_weight, [], failure="no training rows")
+        return BoostedFit(trial, bins, 0.0, 0, int(n_valid), valid_weight, valid_total, [], failure="no training rows")
     intercept = family.link(total / weight)
     excess_loss = float(family.loss(valid_weight, valid_total, intercept) - least_loss)
     deviances = [2 * excess_loss / valid_weight] if n_valid else []
-    return BoostedFit(trial, grid, intercept, int(n_train), int(n_valid), valid_weight, deviances)
-
-
-def _advance(cells: DataFrame, fits: list[BoostedFit], family: LogLink, grid_cells: int) -> None:
-    """One pass: build every fit's histogram, and grow its next trees from it."""
-    schema = ", ".join(["fit int", "slot int", *(f"{name} double" for name in STATISTICS)])
-    orders = [(fit.grid, fit.trial.settings, _trees_to_grow(fit)) for fit in fits]
-    histograms = cells.mapInPandas(partial(_histograms, fits, family), schema)
-    if n_partitions(cells) > FEW_TASKS:
-        histograms = histograms.groupBy("fit", "slot").agg(*(F.sum(name).alias(name) for name in STATISTICS))
-    grown = histograms.repartitionById(len(fits), "fit").mapInPandas(
-        partial(_grow, orders, family, grid_cells), "fit int, growth binary, failure string"
-    )
-    for number, growth, failure in grown.collect():
-        if failure:
-            fits[number].failure = failure
-        else:
-            _extend(fits[number], *pickle.loads(growth))
-
-
-def _extend(fit: BoostedFit, trees: list[tuple], next_splits: dict[str, list[int]]) -> None:
-    for splits, leaf_values, leaf_weights, gains, loss_change in trees:
-        fit.trees.append(Tree([Split(*split) for split in splits], leaf_values, leaf_weights))
-        fit.split_gains.append(gains)
-        if fit.deviances:
-            fit.deviances.append(fit.deviances[-1] + 2 * loss_change / fit.valid_weight)
-    fit.grid = Grid(fit.grid.bins, next_splits)
-
-
-def _trees_to_grow(fit: BoostedFit) -> int:
-    """All remaining trees if the grid has every split, and none if it only serves to choose the first splits."""
-    n_trees = fit.trial.settings.n_trees
-    if fit.grid.is_complete:
-        return n_trees - len(fit.trees)
-    return min(math.ceil(n_trees / GROWING_PASSES), n_trees - len(fit.trees)) if fit.grid.n_cells > 1 else 0
-
-
-def _histograms(fits: list[BoostedFit], family: LogLink, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def histogram(fit: BoostedFit, batch: pd.DataFrame) -> np.ndarray:
-        eta = np.full(len(batch), fit.intercept)
-        for tree, leaf in zip(fit.trees, TreeEnsemble(fit.trees).leaves(batch)):
-            eta += tree.leaf_values.take(leaf)
-        sides = family.sides(batch["weight"].to_numpy(), batch["total"].to_numpy(), eta)
-        trains, validates = (np.isin(batch["part"], parts) for parts in (fit.trial.train, fit.trial.valid))
-        training = [trains * statistic for statistic in (batch["n_rows"].to_numpy(), *sides)]
-        return fit.grid.histogram(batch, training + [validates * side for side in sides])
-
-    for number, sums in enumerate(add_parts([histogram(fit, batch) for fit in fits] for batch in batches)):
-        slots = np.flatnonzero(sums.any(axis=0))
-        yield pd.DataFrame({"fit": number, "slot": slots} | dict(zip(STATISTICS, sums[:, slots])))
-
-
-def _grow(
-    orders: list[tuple[Grid, BoostSettings, int]], family: LogLink, grid_cells: int, batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    for number, slots in pd.concat(batches).groupby("fit"):
-        grid, settings, n_trees = orders[number]
-        histogram = np.array([np.bincount(slots["slot"], slots[name], grid.n_slots) for name in STATISTICS])
-        growth = failure = None
+    return BoostedFit(trial, bins, intercept, int(n_train), int(n_valid), valid_weight, valid_total, deviances)
+
+
+def _finish(fit: BoostedFit, trees: list, gains: list, rows: list, judged: list, diverged: bool) -> None:
+    if diverged:
+        fit.failure = f"the loss was no longer finite after {len(trees)} trees"
+        return
+    candidates = fit.bins.candidates()
+    fit.trees = [Tree([candidates[s] for s in splits], values, n) for (splits, values), n in zip(trees, rows)]
+    fit.split_gains = gains
+    if fit.n_valid:
+        losses, predicted = np.array(judged).T
+        fit.deviances = (fit.deviances[0] + 2 * (losses - losses[0]) / fit.valid_weight).tolist()
+        fit.ae_ratio = float(fit.valid_total / predicted[-1])
+
+
+@dataclass(frozen=True)
+class _Training:
+    """The numbered trials to grow. A request is a trial's number, its trees, and the splits of its next tree.
+
+    ``applied`` says how many of each trial's trees the cells' stored predictions already include.
+    """
+
+    trials: Sequence[Trial]
+    slots: Slots
+    family: Family
+    patience: int | None
+
+    def search(self, number: int) -> Search:
+        """``grow`` for one trial, with the trial's number on each request."""
+        trial = self.trials[number]
+        search, answer = grow(self.slots, trial.settings, self.patience if trial.valid else None), None
         try:
-            with np.errstate(over="raise", invalid="raise", divide="raise"):
-                grower = Grower(grid, np.asarray_chkfinite(histogram), family, settings)
-                growth = pickle.dumps((list(_plain_trees(grower, n_trees)), grower.next_grid(grid_cells).chosen))
-        except (ArithmeticError, ValueError) as error:
-            failure = f"{type(error).__name__}: {error}"
-        yield pd.DataFrame({"fit": [number], "growth": [growth], "failure": [failure]})
-
-
-def _plain_trees(grower: Grower, n_trees: int) -> Iterator[tuple]:
-    """Grow trees, and give each as built-in values with its split gains and its change to the validation loss."""
-    loss = grower.validation_loss()
-    for _ in range(n_trees):
-        tree, gains = grower.grow()
-        previous, loss = loss, grower.validation_loss()
-        yield list(map(tuple, tree.splits)), tree.leaf_values, tree.leaf_weights, gains, loss - previous
+            while True:
+                answer = yield number, *search.send(answer)
+        except StopIteration as finished:
+            return finished.value
+
+    def sums(self, batch: pd.DataFrame, number: int, applied: dict[int, int], trial: Trial | None = None) -> CellSums:
+        """A trial's view of a batch of cells."""
+        trial = trial or self.trials[number]
+        return CellSums(batch, f"eta_{number}", trial, self.slots, self.family, applied.get(number, 0))
+
+    def measure(self, applied: dict[int, int], requests: list[tuple], batch: pd.DataFrame) -> list[np.ndarray]:
+        """A batch's part of the answers to all requests, in one flat list."""
+        return [part for number, *asked in requests for part in self.sums(batch, number, applied).measure(*asked)]
+
+    def carry_forward(
+        self, applied: dict[int, int], requests: list[tuple], batches: Iterator[pd.DataFrame]
+    ) -> Iterator[pd.DataFrame]:
+        """The cells with all finished trees added to their predictions."""
+        for batch in batches:
+            for number, trees, _ in requests:
+                sums = self.sums(batch, number, applied, Trial(batch["part"].unique()))
+                sums.measure(trees, [])
+                batch[f"eta_{number}"] = sums.eta
+            yield batch
+
+
+def _pass_by_pass(training: _Training, cells: DataFrame, intercepts: Sequence[float]) -> list[dict]:
+    """Cells stay spread over the executors, with one column of predictions per trial."""
+    starts = {f"eta_{number}": F.lit(intercept) for number, intercept in enumerate(intercepts)}
+    cells, applied, n_passes = materialise(spread(cells).withColumns(starts)), {}, 0
+
+    def evaluate(requests: list[tuple]) -> list[list[np.ndarray]]:
+        nonlocal cells, add_up, applied, n_passes
+        sums = add_up(partial(training.measure, applied, requests))
+        n_passes += 1
+        if n_passes % _PASSES_PER_CHECKPOINT == 0:
+            cells = materialise(cells.mapInPandas(partial(training.carry_forward, applied, requests), cells.schema))
+            applied = {number: len(trees) for number, trees, _ in requests}
+            cache.close()
+            add_up = cache.enter_context(passes_over(cells))
+        return [sums[first : first + 3] for first in range(0, len(sums), 3)]
+
+    with ExitStack() as cache:
+        add_up = cache.enter_context(passes_over(cells))
+        return in_lockstep([training.search(number) for number in range(len(intercepts))], evaluate)
+
+
+def _trial_by_trial(training: _Training, cells: DataFrame, intercepts: Sequence[float]) -> list[dict]:
+    """Each trial's task gets a copy of the cells, which must have been measured to be small."""
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for number, own in pd.concat(batches).groupby("_trial"):
+            sums = training.sums(own.assign(**{f"eta_{number}": intercepts[number]}), number, {})
+            (grown,) = in_lockstep([training.search(number)], lambda asked: [sums.measure(*asked[0][1:])])
+            yield pd.DataFrame({"trial": [number], "grown": [pickle.dumps(grown)]})
+
+    copies = cells.withColumn("_trial", F.explode(F.sequence(F.lit(0), F.lit(len(intercepts) - 1))))
+    results = copies.repartitionById(len(intercepts), "_trial").mapInPandas(train, "trial int, grown binary")
+    return [pickle.loads(grown) for _, grown in sorted(results.collect())]

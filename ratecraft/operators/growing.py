@@ -1,18 +1,18 @@
-"""Growing symmetric trees from a histogram of the loss. ``boosting`` builds these histograms on Spark."""
+"""Newton boosting of symmetric trees from sums per leaf, feature and bin.
 
-import math
-from collections.abc import Mapping
+``grow`` says which sums it needs next and chooses splits from them. ``CellSums`` computes those sums over some of
+the rating cells. They add up across any division of the cells, so the trees do not depend on how the work is dealt.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from ratecraft.operators.binning import Bins
-from ratecraft.operators.families import LogLink
-from ratecraft.operators.trees import Tree
-
-# What a histogram holds per slot: training rows, and both sides of the score for training and validation rows.
-STATISTICS = ["n_rows", "fitted", "observed", "valid_fitted", "valid_observed"]
+from ratecraft.operators.families import Family
+from ratecraft.operators.passes import Search
 
 _LARGEST_NEWTON_STEP = 5.0
 
@@ -27,138 +27,140 @@ class BoostSettings:
     l2_penalty: float = 3.0
 
 
-class Grid:
-    """The cells into which some of each feature's splits cut the feature space.
+@dataclass(frozen=True)
+class Trial:
+    """One model to train: its settings, and the numbered parts of the data that train and validate it."""
+
+    train: Sequence[int]
+    valid: Sequence[int] = ()
+    settings: BoostSettings = BoostSettings()
+
+
+class Slots(NamedTuple):
+    """The bins of all features in a row. Feature f has those from ``bounds[f]`` up to ``bounds[f + 1]``.
 
-    A histogram has one slot per cell, followed by one slot per code of every feature. The cells
-    are all that trees using these splits need. The per-code slots show which splits to use next.
+    Candidate split s belongs to ``feature[s]``, and is passed by the slots from ``low[s]`` up to ``high[s]``.
     """
 
-    def __init__(self, bins: Bins, chosen: Mapping[str, list[int]]):
-        self.bins, self.chosen = bins, {name: chosen.get(name, []) for name in bins.splits}
-        self.outcomes, self.side_of_code = {}, {}
-        for name, numbers in self.chosen.items():
-            self.outcomes[name], self.side_of_code[name] = _sides(bins.outcomes(name)[:, numbers])
-        self.shape = tuple(len(outcomes) for outcomes in self.outcomes.values())
-        self.n_cells = math.prod(self.shape)
-        starts = self.n_cells + np.cumsum([0, *(len(sides) for sides in self.side_of_code.values())])
-        self.code_slots = {name: slice(start, end) for name, start, end in zip(self.chosen, starts, starts[1:])}
-        self.n_slots = int(starts[-1])
-
-    @property
-    def is_complete(self) -> bool:
-        """Whether the grid has every candidate split."""
-        return all(len(numbers) == len(self.bins.splits[name]) for name, numbers in self.chosen.items())
-
-    def histogram(self, codes: pd.DataFrame, statistics: list[np.ndarray]) -> np.ndarray:
-        """Add up per-row statistics by slot. The result has one line per statistic."""
-        cell = np.ravel_multi_index([sides[codes[name]] for name, sides in self.side_of_code.items()], self.shape)
-        slots = [cell, *(where.start + codes[name].to_numpy(int) for name, where in self.code_slots.items())]
-        return np.array([np.bincount(np.concatenate(slots), np.tile(s, len(slots)), self.n_slots) for s in statistics])
-
-
-def _sides(outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct patterns of outcomes, and each code's pattern. The last split passed identifies a pattern."""
-    last_passed = (outcomes * np.arange(1, outcomes.shape[1] + 1)).max(axis=1, initial=0)
-    _, first, side = np.unique(last_passed, return_index=True, return_inverse=True)
-    return outcomes[first], side
-
-
-def _split_gains(score: np.ndarray, curvature: np.ndarray, outcomes: np.ndarray, penalty: float) -> np.ndarray:
-    """The fall in loss from applying each split to all leaves, given leaves-by-bins sums."""
-    all_score, all_curvature = score.sum(axis=1, keepdims=True), curvature.sum(axis=1, keepdims=True)
-    passed_score, passed_curvature = score @ outcomes, curvature @ outcomes
-    passed = passed_score**2 / (passed_curvature + penalty)
-    failed = (all_score - passed_score) ** 2 / (all_curvature - passed_curvature + penalty)
-    # Single precision keeps rounding noise from deciding between equally good splits.
-    return (passed + failed - all_score**2 / (all_curvature + penalty)).sum(axis=0).astype(np.float32) / 2
+    names: Sequence[str]
+    bounds: np.ndarray
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
 
-def choose_grid(
-    bins: Bins, by_code: Mapping[str, np.ndarray], proven: Mapping[str, np.ndarray], penalty: float, max_cells: int
-) -> Grid:
-    """Fill a grid of at most ``max_cells`` with the splits that gain most for the cells they add.
+# A tree while training: the numbers of its candidate splits, and its leaf values.
+Grown = tuple[list[int], np.ndarray]
 
-    A split's gain is judged from each feature's score and curvature ``by_code``. Those cannot show
-    an interaction, so the gain that a split has lately ``proven`` inside trees counts as well.
-    """
-    chosen: dict[str, list[int]] = {name: [] for name in bins.splits}
-
-    def best_addition(name: str) -> tuple[float, int]:
-        outcomes, (score, curvature) = bins.outcomes(name), by_code[name]
-        _, side = _sides(outcomes[:, chosen[name]])
-        on_side = side == np.arange(side.max() + 1)[:, None]
-        gains = np.maximum(_split_gains(on_side * score, on_side * curvature, outcomes, penalty), proven[name])
-        gains[chosen[name]] = -np.inf
-        return gains.max() / math.log1p(1 / (len(chosen[name]) + 1)), int(gains.argmax())
-
-    offers = {name: best_addition(name) for name, splits in bins.splits.items() if splits}
-    while offers:
-        name = max(offers, key=offers.get)
-        _, number = offers.pop(name)
-        if math.prod(len(numbers) + 1 + (other == name) for other, numbers in chosen.items()) <= max_cells:
-            chosen[name] = sorted([*chosen[name], number])
-            if len(chosen[name]) < len(bins.splits[name]):
-                offers[name] = best_addition(name)
-    return Grid(bins, chosen)
-
-
-class Grower:
-    """Newton boosting on the occupied cells of one histogram.
-
-    A tree on the grid's splits moves all rows of a cell alike, so the cell's sums can be updated
-    exactly and the next tree needs no new pass over the rows.
-    """
 
-    def __init__(self, grid: Grid, histogram: np.ndarray, family: LogLink, settings: BoostSettings):
-        self.grid, self.family, self.settings, self.histogram = grid, family, settings, histogram
-        cells = np.flatnonzero(histogram[:, : grid.n_cells].any(axis=0))
-        self.n_rows, self.training, self.validation = histogram[0, cells], histogram[1:3, cells], histogram[3:, cells]
-        self.side = dict(zip(grid.chosen, map(np.ascontiguousarray, np.unravel_index(cells, grid.shape))))
-        self.eta = np.zeros(len(cells))
-        self.proven = {name: np.zeros(len(splits)) for name, splits in grid.bins.splits.items()}
-        self.penalty = max(settings.l2_penalty, 1e-6)
-
-    def grow(self) -> tuple[Tree, list[float]]:
-        """Add one tree, and return it with the gain of each of its splits."""
-        fitted, observed = self.family.sides(*self.training, self.eta)
-        score, curvature = observed - fitted, self.family.curvature(fitted, observed)
-        leaf, splits, gains = np.zeros(len(score), int), [], []
-        for depth in range(self.settings.tree_depth):
-            best_gain, best = 1e-9, None
-            for name, outcomes in self.grid.outcomes.items():
-                if len(outcomes) > 1:
-                    slot, n_slots = leaf * len(outcomes) + self.side[name], len(outcomes) << depth
-                    sums = (np.bincount(slot, s, n_slots).reshape(-1, len(outcomes)) for s in (score, curvature))
-                    offered = _split_gains(*sums, outcomes, self.penalty)
-                    if offered.max() > best_gain:
-                        best_gain, best = float(offered.max()), (name, int(offered.argmax()))
-            if best is None:
+def grow(slots: Slots, settings: BoostSettings, patience: int | None) -> Search:
+    """Yield the trees so far and the next tree's splits so far, and be sent ``CellSums.measure`` over all cells.
+
+    Returns the ``trees``, their splits' ``gains`` and leaves' ``rows``, the validation loss and predicted total
+    before the first tree and after each (``judged``), and whether the loss ``diverged``.
+    """
+    result = {"trees": [], "gains": [], "rows": [], "judged": [], "diverged": False}
+    trees, penalty, best_size = result["trees"], max(settings.l2_penalty, 1e-6), 1
+    while True:
+        histogram, last_rows, judged = yield trees, []
+        if not (np.isfinite(histogram).all() and np.isfinite(judged).all()):
+            return result | {"diverged": True}
+        result["judged"].append(judged)
+        if trees:
+            result["rows"].append(last_rows)
+            best_size = len(trees) if judged[0] < result["judged"][best_size][0] else best_size
+        if len(trees) == settings.n_trees or (patience and len(trees) - best_size >= patience):
+            return result
+
+        splits, gains, leaves = [], [], histogram[:, :, : slots.bounds[1]].sum(axis=2)
+        while len(splits) < settings.tree_depth and len(slots.low):
+            if splits:
+                histogram, _, _ = yield trees, splits
+            best, gain, parted = _best_split(histogram, leaves, slots, penalty)
+            if not gain > 1e-9:
                 break
-            name, position = best
-            leaf += (self.grid.outcomes[name][:, position].astype(int) << depth)[self.side[name]]
-            splits.append(self.grid.bins.on_codes(name, self.grid.chosen[name][position]))
-            gains.append(best_gain)
-            self.proven[name][self.grid.chosen[name][position]] = best_gain / 2**depth
-        leaf_score, leaf_curvature, rows = (
-            np.bincount(leaf, s, 2 ** len(splits)) for s in (score, curvature, self.n_rows)
+            splits, gains, leaves = [*splits, best], [*gains, gain], parted
+        newton_step = np.clip(leaves[0] / (leaves[1] + penalty), -_LARGEST_NEWTON_STEP, _LARGEST_NEWTON_STEP)
+        trees.append((splits, settings.learning_rate * newton_step))
+        result["gains"].append(gains)
+
+
+def _best_split(histogram: np.ndarray, leaves: np.ndarray, slots: Slots, penalty: float) -> tuple:
+    """Of all splits, the one that lowers the loss most when applied to every leaf: its gain and the new leaves."""
+
+    def merit(sums: np.ndarray) -> np.ndarray:
+        return (sums[0] * sums[0] / (np.abs(sums[1]) + penalty)).sum(axis=0)
+
+    running = histogram.cumsum(axis=2)
+    passed = running.take(slots.high - 1, axis=2) - running.take(slots.low - 1, axis=2)
+    failed = leaves[:, :, None] - passed
+    # Single precision keeps rounding noise from deciding between equally good splits.
+    gains = (merit(passed) + merit(failed) - merit(leaves)).astype(np.float32) / 2
+    best = int(gains.argmax())
+    return best, float(gains[best]), np.concatenate([failed[:, :, best], passed[:, :, best]], axis=1)
+
+
+class CellSums:
+    """One trial's view of some rating cells. It carries their predictions forward from one request to the next."""
+
+    def __init__(self, cells: pd.DataFrame, eta: str, trial: Trial, slots: Slots, family: Family, n_applied: int = 0):
+        training, validation = (cells[cells["part"].isin(parts)] for parts in (trial.train, trial.valid))
+        cells, self.n_train = pd.concat([training, validation]), len(training)
+        self.slots, self.family, self.n_applied = slots, family, n_applied
+        self.codes = [
+            cells[name].to_numpy(np.min_scalar_type(size)) for name, size in zip(slots.names, np.diff(slots.bounds))
+        ]
+        self.n_rows, self.weight, self.total, self.eta = (
+            cells[name].to_numpy(float, copy=True) for name in ("n_rows", "weight", "total", eta)
         )
-        newton_step = np.clip(leaf_score / (leaf_curvature + self.penalty), -_LARGEST_NEWTON_STEP, _LARGEST_NEWTON_STEP)
-        values = self.settings.learning_rate * newton_step
-        self.eta += values[leaf]
-        return Tree(splits, values, rows), gains
-
-    def validation_loss(self) -> float:
-        """The loss of the validation rows, up to a constant."""
-        return float(self.family.loss(*self.validation, self.eta).sum())
-
-    def next_grid(self, max_cells: int) -> Grid:
-        """Choose the next splits, moving each code's sums in proportion to those of its side of this grid."""
-        now, by_code = self.family.sides(*self.training, self.eta), {}
-        for name, slots in self.grid.code_slots.items():
-            n_sides = len(self.grid.outcomes[name])
-            before, after = ([np.bincount(self.side[name], s, n_sides) for s in sums] for sums in (self.training, now))
-            change = np.divide(after, np.maximum(before, np.finfo(float).tiny))
-            fitted, observed = self.histogram[1:3, slots] * change[:, self.grid.side_of_code[name]]
-            by_code[name] = observed - fitted, self.family.curvature(fitted, observed)
-        return choose_grid(self.grid.bins, by_code, self.proven, self.penalty, max_cells)
+        self.splits: list[int] | None = None
+
+    def measure(self, trees: Sequence[Grown], splits: list[int]) -> list[np.ndarray]:
+        """Score and curvature per leaf and slot; the last tree's rows per leaf; validation loss and predicted total."""
+        with np.errstate(all="ignore"):
+            if self.splits is None or len(trees) > self.n_applied:
+                self._begin_tree(trees)
+            for split in splits[len(self.splits) :]:
+                self._divide(split)
+        return [self.histogram, self.last_rows, self.judged]
+
+    def _begin_tree(self, trees: Sequence[Grown]) -> None:
+        self.last_rows = np.zeros(1)
+        for splits, values in trees[self.n_applied :]:
+            leaf = np.zeros(len(self.eta), np.min_scalar_type(len(values) - 1))
+            for split in reversed(splits):
+                leaf += leaf + self._passes(split)
+            self.eta += values.take(leaf)
+            self.last_rows = np.bincount(leaf[: self.n_train], self.n_rows[: self.n_train], len(values))
+        training, validation = zip(*(np.split(sums, [self.n_train]) for sums in (self.weight, self.total, self.eta)))
+        predicted = (validation[0] * self.family.mean(validation[2])).sum()
+        self.judged = np.array([self.family.loss(*validation).sum(), predicted])
+        self.derivatives = self.family.derivatives(*training)[:2]
+        self.n_applied, self.splits, self.leaf = len(trees), [], np.zeros(self.n_train, np.intp)
+        self.histogram = self._add_up(slice(self.n_train))
+
+    def _divide(self, split: int) -> None:
+        """Only the smaller side of the split is added up. The other side is what remains of each leaf."""
+        passes = self._passes(split)[: self.n_train]
+        passing = np.flatnonzero(passes)
+        few_pass = 2 * len(passing) <= self.n_train
+        smaller = self._add_up(passing if few_pass else np.flatnonzero(~passes))
+        sides = [self.histogram - smaller, smaller]
+        self.histogram = np.concatenate(sides if few_pass else sides[::-1], axis=1)
+        self.leaf[passing] += 2 ** len(self.splits)
+        self.splits.append(split)
+
+    def _passes(self, split: int) -> np.ndarray:
+        feature = self.slots.feature[split]
+        low, high = (int(edge[split] - self.slots.bounds[feature]) for edge in (self.slots.low, self.slots.high))
+        return (self.codes[feature] >= low) & (self.codes[feature] < high)
+
+    def _add_up(self, rows: np.ndarray | slice) -> np.ndarray:
+        n_leaves, leaf = 2 ** len(self.splits), self.leaf[rows]
+        derivatives = [values[rows] for values in self.derivatives]
+        histogram = np.empty((2, n_leaves, self.slots.bounds[-1]))
+        for codes, start, end in zip(self.codes, self.slots.bounds, self.slots.bounds[1:]):
+            place = leaf * (end - start) + codes[rows]
+            for sums, values in zip(histogram, derivatives):
+                sums[:, start:end] = np.bincount(place, values, n_leaves * (end - start)).reshape(n_leaves, -1)
+        return histogram

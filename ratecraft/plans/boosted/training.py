@@ -1,8 +1,11 @@
 """Training, validating and tuning boosted frequency and severity models."""
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import one_row_each, positive
@@ -63,6 +66,41 @@ def walk_forward_cv(
     return validation.fold_table(spark, folds, fits)
 
 
+def reporting_gap_validation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gap_months: Sequence[int] = (6, 12, 24),
+    settings: BoostSettings = BoostSettings(),
+) -> DataFrame:
+    """What it costs in accuracy to withhold the months whose claims are not fully reported yet.
+
+    Each of the last three years in which policies started is predicted by models that end so many months before it.
+    A gap is never shortened: where it leaves no claims to train on, there is no row.
+    """
+    start = F.col("policy_start")
+    policies = exposed_policies(spark, data_dir).where(start.isNotNull())
+    with_claim = F.when(positive("claim_count"), start)
+    years, first_claim = policies.agg(F.collect_set(F.year(start)), F.min(with_claim)).first()
+    folds = [
+        (year, gap, date(year + -gap // 12, -gap % 12 + 1, 1)) for year in sorted(years)[-3:] for gap in gap_months
+    ]
+    folds = [fold for fold in folds if first_claim and first_claim < fold[2]]
+
+    def validate(year: int, gap: int, train_before: date) -> tuple:
+        part = F.when(start < train_before, 0).when(F.year(start) == year, 1)
+        (fit,) = boost(policies, Response.frequency(), RATING_FEATURES, part, [Trial([0], [1], settings)])
+        return year, gap, train_before, fit.n_train, fit.n_valid, fit.baseline_deviance, fit.deviance, fit.ae_ratio
+
+    # Even a model's bins come from its own training rows alone, so the folds are separate jobs, run side by side.
+    with ThreadPoolExecutor(max(len(folds), 1)) as pool:
+        rows = list(pool.map(lambda fold: validate(*fold), folds))
+    schema = """valid_year int, gap_months int, train_before date, n_train bigint, n_valid bigint,
+        baseline_deviance double, deviance double, ae_ratio double"""
+    mean_deviance = F.avg("deviance").over(Window.partitionBy("gap_months"))
+    return small_frame(spark, rows, schema).withColumn("mean_deviance", mean_deviance)
+
+
 def validation_optimism(spark: SparkSession, data_dir: str, *, settings: BoostSettings = BoostSettings()) -> DataFrame:
     """How much better the frequency model looks on a random fifth of the book than on the latest year held out.
 

@@ -1,6 +1,7 @@
 """Boosting from histograms equals boosting on rows, and the trained models predict held-out years."""
 
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -8,15 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from ratecraft.operators import validation
+from ratecraft.operators import boosting, validation
 from ratecraft.operators.binning import Bins
-from ratecraft.operators.boosting import Trial, boost
+from ratecraft.operators.boosting import Trial, boost, boost_one
 from ratecraft.operators.families import LogLink, Response
 from ratecraft.operators.growing import BoostSettings
+from ratecraft.operators.joins import BROADCAST_SETTING
 from ratecraft.plans.boosted import training
 from ratecraft.plans.boosted.challenger import gbm_challenger_review
 from ratecraft.plans.boosted.scoring import batch_scoring
 from ratecraft.plans.inputs import RATING_FEATURES, exposed_policies
+from ratecraft.session import configured
+from ratecraft.sources.outputs import read_output
 from tests import brute
 from tests.support import assert_same_rows, read_pandas, saved_model, write_tables, written
 
@@ -34,9 +38,9 @@ def rows():
     return table.assign(w=random.uniform(0.5, 2, 600), y=random.gamma(2, mean / 2), part=np.arange(600) % 3, constant=1)
 
 
-def boost_rows(rows, trains, power, settings):
+def boost_rows(rows, trains, power, settings, splits=None):
     """Newton boosting that tries every split on the individual rows."""
-    splits = [rows.age > cut for cut in range(-1, 8)] + [rows.area == area for area in "abc"]
+    splits = splits or [rows.age > cut for cut in range(-1, 8)] + [rows.area == area for area in "abc"]
     y, w = rows.y.to_numpy(), (rows.w * trains).to_numpy()
     mu = np.full(len(rows), np.average(y, weights=w))
     for _ in range(settings.n_trees):
@@ -67,17 +71,25 @@ def test_histograms_give_the_same_trees_as_rows(spark, as_if_large, rows, power)
     assert all(tree.leaf_weights.sum() == 400 for tree in fit.trees)
 
 
-def test_a_grid_too_small_for_all_splits_still_finds_them_and_tracks_the_deviance(spark, rows):
-    frame, response = spark.createDataFrame(rows), Response.severity(F.col("y") * F.col("w"), "w")
-    trials = [Trial([0, 1], [2], replace(FEW_TREES, n_trees=20, learning_rate=0.1))]
-    coarse, fine = (
-        boost(frame, response, ["age", "area"], F.col("part"), trials, grid_cells=size)[0] for size in (9, 99)
-    )
-    predicted = [mean for (mean,) in frame.select(coarse.model().predict()).collect()]
-    assert coarse.deviance == approx(
-        np.average(brute.deviances(rows.y, predicted, 2), weights=rows.w * (rows.part == 2))
-    )
-    assert coarse.deviance < min(1.02 * fine.deviance, coarse.baseline_deviance)
+@pytest.mark.parametrize("broadcast_bytes", ["0", "10000000"])
+def test_every_tree_chooses_among_all_splits_of_a_large_space(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 7)
+    random, names = np.random.default_rng(4), list("abcde")
+    rows = pd.DataFrame(random.integers(0, 12, (20_000, 5)), columns=names).assign(w=1.0)
+    rows["y"] = random.poisson(np.exp(0.9 * (rows.a > 8) * (rows.b < 3) + 0.03 * rows.c - 0.2 * (rows.e == 0)))
+    frame = spark.createDataFrame(rows)
+    with configured(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        model = boost_one(frame, Response.frequency("y", "w"), names, FEW_TREES).model()
+    expected = boost_rows(rows, 1, 1.0, FEW_TREES, [rows[name] > cut for name in names for cut in range(11)])
+    assert frame.select(model.predict()).toPandas().iloc[:, 0].to_numpy() == approx(expected)
+
+
+def test_rare_levels_of_a_wide_factor_keep_their_own_risk(spark):
+    rates = [0.2] * 100 + [0.05, 0.5] * 10
+    regions = pd.DataFrame({"region": [f"r{n}" for n in range(120)], "w": 500.0, "y": np.multiply(rates, 500)})
+    frame = spark.createDataFrame(pd.concat([regions, regions[:100]]))
+    model = boost_one(frame, Response.frequency("y", "w"), ["region"], BoostSettings(100, 5, 0.3)).model()
+    assert [rate for (rate,) in frame.select(model.predict()).collect()][:120] == approx(rates, rel=0.02)
 
 
 def test_failed_trials_are_recorded_and_the_rest_go_on(spark, rows):
@@ -88,11 +100,11 @@ def test_failed_trials_are_recorded_and_the_rest_go_on(spark, rows):
     assert outcomes == [{False}, {False}, {True}]
 
 
-def test_bins_are_bounded_and_follow_the_quantiles(spark):
+def test_numbers_are_cut_at_quantiles_and_every_category_is_kept(spark):
     frame = spark.range(1000).select("id", F.least("id", F.lit(600)).cast("string").alias("name"))
-    splits = Bins.learn(frame, ["id", "name"], max_splits=4).splits
+    splits = Bins.learn(frame, ["id", "name"], max_cuts=4).splits
     assert [split.threshold for split in splits["id"]] == [249, 499, 749]
-    assert [split.category for split in splits["name"]] == ["600", "0", "1", "10"]
+    assert {split.category for split in splits["name"]} == set(map(str, range(601)))
 
 
 def test_frequency_model_beats_a_constant_on_the_held_out_year(spark, large, tmp_path):
@@ -187,6 +199,57 @@ def test_scoring_a_batch_again_replaces_its_rows(spark, odd, tmp_path):
     assert list(written(tmp_path / "violations").level) == ["G"]
 
 
+def test_each_delivered_file_is_checked_under_its_own_schema(spark, odd, tmp_path):
+    tables = {name: read_pandas(odd, name) for name in ("motor_policies", "boosted_trees")}
+    data = write_tables(tmp_path / "in", **tables)
+    sound = pd.DataFrame([dict.fromkeys(RATING_FEATURES, 3)]).assign(area_band="A", policy_id="p", exposure_years=1.0)
+    feed, out = tmp_path / "in/bordereaux.parquet", tmp_path / "out"
+    feed.mkdir()
+
+    def months_scored(**deliveries):
+        for month, (name, rows) in enumerate(deliveries.items(), start=1):
+            rows.assign(batch_date=date(2025, month, 1)).to_parquet(feed / f"{name}.parquet")
+        return sorted(row.batch_date.month for row in batch_scoring(spark, data, str(out)).collect())
+
+    assert months_scored(a=sound.drop(columns="driver_age"), b=sound, c=sound.assign(ncd_years="three")) == [2]
+    found = {(row.batch_date.month, row.feature, row.problem) for row in written(out / "violations").itertuples()}
+    assert found == {(1, "driver_age", "missing_column"), (3, "ncd_years", "wrong_kind")}
+    assert months_scored(a=sound, b=sound.drop(columns="driver_age")) == [1]
+    assert [row.batch_date.month for row in read_output(spark, str(out / "scores"), "batch_date").collect()] == [1]
+
+
+def test_a_reporting_gap_is_never_shortened(spark, odd):
+    policies = read_pandas(odd, "motor_policies").query("exposure_years > 0").dropna(subset="policy_start")
+    folds = training.reporting_gap_validation(spark, odd, gap_months=[6, 600], settings=FEW_TREES).collect()
+    assert sorted(fold[:3] for fold in folds) == [(year, 6, date(year - 1, 7, 1)) for year in (2022, 2023, 2024)]
+    for fold in folds:
+        train = policies[policies.policy_start < fold.train_before]
+        valid = policies[[start.year == fold.valid_year for start in policies.policy_start]]
+        constant = train.claim_count.sum() / train.exposure_years.sum() * valid.exposure_years
+        baseline = brute.deviances(valid.claim_count, constant).sum() / valid.exposure_years.sum()
+        assert fold[3:6] == approx((len(train), len(valid), baseline))
+        assert fold.mean_deviance == approx(np.mean([other.deviance for other in folds]))
+    exposed = exposed_policies(spark, odd)
+    earlier = exposed.where(F.col("policy_start") < fold.train_before)
+    alone = boost_one(earlier, Response.frequency(), RATING_FEATURES, FEW_TREES)
+    predicted = valid.policy_id.map(dict(exposed.select("policy_id", alone.model().predict()).collect()))
+    assert fold.ae_ratio == approx(valid.claim_count.sum() / (predicted @ valid.exposure_years))
+
+
+def test_on_a_large_book_folds_beat_a_constant_and_the_strongest_feature_ranks_high(spark, large):
+    folds = training.walk_forward_cv(spark, large).where("n_train >= 50000").collect()
+    assert folds and all(fold.deviance < fold.baseline_deviance for fold in folds)
+    policies = read_pandas(large, "motor_policies").query("exposure_years > 0")
+
+    def one_way_deviance(feature):
+        totals = policies.groupby(feature, dropna=False)[["claim_count", "exposure_years"]].transform("sum")
+        rates = np.maximum(totals.claim_count / totals.exposure_years, 1e-12)
+        return brute.deviances(policies.claim_count, rates * policies.exposure_years).sum()
+
+    ranked = training.feature_importance(spark, large).toPandas().feature.tolist()
+    assert min(ranked, key=one_way_deviance) in ranked[:3]
+
+
 def test_a_random_split_hides_a_shift_in_the_latest_year(spark, medium):
     found = {row.held_out: row for row in training.validation_optimism(spark, medium, settings=FEW_TREES).collect()}
     years = read_pandas(medium, "motor_policies").query("exposure_years > 0").accident_year
