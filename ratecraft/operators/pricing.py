@@ -9,7 +9,7 @@ A book has the columns of the ``pricing_book`` table.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -120,9 +120,14 @@ class Solution:
 
     @property
     def feasible(self) -> bool:
-        """Whether any prices meet the limits."""
+        """Whether prices were found that meet the limits."""
         return self.multipliers is not None
 
+    @property
+    def attainable(self) -> bool | None:
+        """Whether any prices meet the limits; None if the search ran out of steps before it could tell."""
+        return self.feasible if self.feasible or self.converged else None
+
     def price(self) -> Column:
         """Each policy's price; null if the scenario is infeasible."""
 
@@ -153,15 +158,31 @@ def portfolio_results(price: Column, demand: Column) -> list[Column]:
 
 def optimise(book: DataFrame, scenarios: Sequence[Limits]) -> list[Solution]:
     """Solve every scenario over all policies of the book, which should be a scan or materialised."""
+    solutions = _search_all(book, scenarios, _DualSearch.solve)
+    return solutions or [Solution(limits, converged=True) for limits in scenarios]
+
+
+def lowest_targets(book: DataFrame, scenarios: Sequence[Limits]) -> list[tuple[float | None, bool]]:
+    """Per scenario, the least ``max_loss_ratio`` that could be met, and whether its search converged.
+
+    The volume limit is ignored. There is no such target where the retention cannot be reached.
+    """
+    return _search_all(book, scenarios, _DualSearch.lowest_target) or [(None, True)] * len(scenarios)
+
+
+def _search_all(book: DataFrame, scenarios: Sequence[Limits], search: Callable[["_DualSearch"], Search]) -> list:
+    """Run one search per scenario in shared passes. An empty book gives no results."""
+    if not scenarios:
+        return []
     # Scenarios mostly share their inputs, and each distinct expression is held once.
     distinct = sorted({value for limits in scenarios for value in limits.inputs().values()})
     held_as = {value: f"input_{number}" for number, value in enumerate(distinct)}
     layouts = {limits: {name: held_as[value] for name, value in limits.inputs().items()} for limits in scenarios}
     mean_cost, n_renewals = book.agg(F.avg("expected_loss_cost"), F.count_if("renewal_flag")).first()
     if mean_cost is None:
-        return [Solution(limits, converged=True) for limits in scenarios]
+        return []
     with passes_over(spread(book.selectExpr(*(f"{value} as {name}" for value, name in held_as.items())))) as add_up:
-        searches = [_DualSearch(limits, mean_cost, n_renewals).solve() for limits in scenarios]
+        searches = [search(_DualSearch(limits, mean_cost, n_renewals)) for limits in scenarios]
         return in_lockstep(searches, lambda requests: add_up(partial(_totals, layouts, requests)))
 
 
@@ -195,7 +216,8 @@ class _DualSearch:
     """
 
     def __init__(self, limits: Limits, mean_cost: float, n_renewals: int):
-        self.limits, self.mean_cost, self.n_renewals = limits, mean_cost, n_renewals
+        self.scenario = self.limits = limits
+        self.mean_cost, self.n_renewals = mean_cost, n_renewals
         self.pressure, self.log_value, self.value_slope = 0.0, 0.0, 0.0
         self.deviation, self.converged = 1.0, True
         self.measured: list[Totals] = []
@@ -210,6 +232,19 @@ class _DualSearch:
         slack = min(self._volume_slack(self.measured[0]), self._loss_slack(self.measured[0]))
         return self._solution() if slack >= -100 * _TOLERANCE else Solution(self.limits, self.converged)
 
+    def lowest_target(self) -> Search:
+        """Press as hard as a target allows, and take the result as the next target (Dinkelbach, 1967)."""
+        if not (yield from self._keep_renewals(0.0)):
+            return None, self.converged
+        for _ in range(_MAX_STEPS):
+            target = self.limits.max_loss_ratio - self._loss_slack(self.measured[0])
+            self.limits = replace(self.limits, max_loss_ratio=target)
+            self.deviation = math.sqrt(self.measured[0].variance) or 1.0
+            yield from self._keep_renewals(1 / target)
+            if abs(gained := self._loss_slack(self.measured[0])) < 1e-7:
+                return target - gained, self.converged
+        return None, False
+
     def _meet_loss_ratio(self) -> Search:
         """The weight of a policy's risk depends on the book's standard deviation, so repeat until that settles."""
         greatest = 1 / self.limits.max_loss_ratio
@@ -247,7 +282,7 @@ class _DualSearch:
     def _probe_value(self, log_value: float) -> Search:
         self.log_value = log_value
         nudges = (0, 0), (_NUDGE, 0), (0, _NUDGE)
-        answers = yield self.limits, [self._multipliers(self.pressure + a, log_value + b) for a, b in nudges]
+        answers = yield self.scenario, [self._multipliers(self.pressure + a, log_value + b) for a, b in nudges]
         self.measured = [Totals(*answer) for answer in answers.tolist()]
         slack, by_pressure, by_value = self._with_slopes(self._retention_slack)
         self.value_slope = -by_pressure / by_value if log_value > 0 and by_value > 0 else 0.0

@@ -15,7 +15,7 @@ from ratecraft.operators.tariffs import price_changes
 from ratecraft.plans.pricing.book import can_be_priced
 from ratecraft.session import materialise
 from ratecraft.sources.outputs import Run
-from ratecraft.sources.tables import read_table
+from ratecraft.sources.tables import input_state, read_table
 
 
 def rate_action_release(
@@ -28,11 +28,14 @@ def rate_action_release(
 ) -> DataFrame:
     """Price every policy for the highest profit within the loss ratio, retention, movement and renewal limits.
 
-    If no prices meet the limits, the rows show their bounds only, and no prices are written.
+    If no prices meet the limits, the rows show their bounds only, and no prices are written. Nor are
+    they if the search has not converged; ``feasible`` is then null unless it had found valid prices.
     """
     book = read_table(spark, data_dir, "pricing_book")
     (solution,) = optimise(book.where(can_be_priced()), [limits])
-    return publish_rate_action(Run.start(spark, "rate_action_release", out_dir, run_date), book, solution)
+    inputs = input_state(spark, data_dir, "pricing_book")
+    run = Run.start(spark, "rate_action_release", out_dir, run_date, inputs=inputs, limits=limits)
+    return publish_rate_action(run, book, solution)
 
 
 def publish_rate_action(run: Run, book: DataFrame, solution: Solution) -> DataFrame:
@@ -43,7 +46,7 @@ def publish_rate_action(run: Run, book: DataFrame, solution: Solution) -> DataFr
         "min_price": F.least(floor, ceiling),
         "max_price": ceiling,
         "bounds_conflict": floor > ceiling,
-        "feasible": F.lit(solution.feasible),
+        "feasible": F.lit(solution.attainable).cast("boolean"),
         "new_premium": price,
         "expected_demand": F.col("expected_demand"),
         "rate_change_pct": 100 * (price / F.col("current_premium") - 1),
@@ -51,7 +54,7 @@ def publish_rate_action(run: Run, book: DataFrame, solution: Solution) -> DataFr
     }
     priced = materialise(solution.apply(book.where(can_be_priced())).withColumns(results))
     prices = priced.select("policy_id", *results)
-    if solution.feasible:
+    if solution.feasible and solution.converged:
         renewals = with_enbp_audit(priced.where("renewal_flag").select("policy_id", price, "enbp"), "new_premium")
         require_all(renewals, F.col("compliant"), "a price within the equivalent new business price")
         run.publish("enbp_compliance", renewals)
@@ -61,7 +64,7 @@ def publish_rate_action(run: Run, book: DataFrame, solution: Solution) -> DataFr
     run.publish("unpriced_policies", book.where(~can_be_priced()))
     today = F.col("current_premium")
     baseline = priced.agg(*portfolio_results(today, DEMAND_MODELS[limits.demand_model].column(today))).first().asDict()
-    audit = {"feasible": solution.feasible, "binding_limits": list(solution.shadow_prices), "baseline": baseline}
+    audit = {"feasible": solution.attainable, "binding_limits": list(solution.shadow_prices), "baseline": baseline}
     run.record(f"pricing_audit/{run.run_id}", **audit, **asdict(solution))
     return prices
 

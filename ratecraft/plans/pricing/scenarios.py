@@ -1,6 +1,6 @@
 """What the best attainable profit would be under other limits and assumptions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from statistics import median
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import clip
+from ratecraft.operators.demand import DEMAND_MODELS
+from ratecraft.operators.guards import GateFailed
 from ratecraft.operators.pricing import Limits, Solution, optimise, safety_for, tweedie_variance
 from ratecraft.operators.renewals import PENNY
 from ratecraft.plans.pricing.book import can_be_priced
@@ -20,6 +22,9 @@ from ratecraft.sources.tables import read_table
 # Assumed elasticities of a new customer: on a price comparison website, and elsewhere.
 ELASTICITY_SCENARIOS = {"low": (-1.2, -0.8), "medium": (-2.2, -1.3), "high": (-3.5, -2.0)}
 
+# The first value, last value and number of points of each swept limit.
+SWEEPS = {"gwp_min": (0.96, 1.03, 15), "lr_max": (0.68, 0.78, 12)}
+
 
 def frontier_scenarios(limits: Limits) -> list[Limits]:
     """The same limits at 15 retention floors from 0.80 to 0.97."""
@@ -36,13 +41,18 @@ def publish_frontier(run: Run, points: Sequence[Solution]) -> DataFrame:
             costs[number] = (points[before].profit - points[number].profit) / gained
     knee = next((number for number, cost in costs.items() if cost >= 2 * median(costs.values())), None)
     rows = [
-        (n + 1, p.limits.min_retention, p.feasible, p.profit, p.gwp, p.loss_ratio, p.retention, costs.get(n), n == knee)
-        for n, p in enumerate(points)
+        (n + 1, point.limits.min_retention, *_results(point), costs.get(n), n == knee, point.converged)
+        for n, point in enumerate(points)
     ]
     schema = """point_no int, retention_floor double, feasible boolean, profit double, gwp double, loss_ratio double,
-        retention double, profit_cost double, is_knee boolean"""
+        retention double, profit_cost double, is_knee boolean, converged boolean"""
     table = small_frame(run.spark, rows, schema)
-    return run.publish("efficient_frontier", table, max_loss_ratio=points[0].limits.max_loss_ratio)
+    return run.publish("efficient_frontier", table, max_loss_ratio=points[0].limits.max_loss_ratio).drop("converged")
+
+
+def _results(point: Solution) -> tuple:
+    """``feasible``, which is null and not false for a search that was cut short, and the book's results."""
+    return point.attainable, point.profit, point.gwp, point.loss_ratio, point.retention
 
 
 def efficient_frontier(
@@ -59,6 +69,41 @@ def efficient_frontier(
     return publish_frontier(run, optimise(book, frontier_scenarios(limits)))
 
 
+def volume_loss_ratio_frontier(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date | None = None,
+    sweeps: Mapping[str, Sequence[float]] = SWEEPS,
+    limits: Limits = Limits(),
+) -> DataFrame:
+    """The best profit at each premium volume floor and each loss ratio cap: what growth and tighter targets cost.
+
+    ``sweeps`` gives the first value, last value and number of points for 'gwp_min', a share of the premium at
+    today's prices, or for 'lr_max'. Unattainable points stay. The stored table also says which searches converged.
+    """
+    if unknown := set(sweeps) - set(SWEEPS):
+        raise ValueError(f"Only {list(SWEEPS)} can be swept, not {sorted(unknown)}")
+    book, today = read_table(spark, data_dir, "pricing_book").where(can_be_priced()), F.col("current_premium")
+    baseline = book.agg(F.sum(today * DEMAND_MODELS[limits.demand_model].column(today))).first()[0]
+    points = [
+        (sweep, number, value)
+        for sweep, extent in sweeps.items()
+        for number, value in enumerate(np.linspace(*extent).tolist(), start=1)
+    ]
+    changes = [
+        {"min_gwp": value * (baseline or 0)} if sweep == "gwp_min" else {"max_loss_ratio": value}
+        for sweep, _, value in points
+    ]
+    solutions = optimise(book, [replace(limits, **change) for change in changes])
+    rows = [(*point, baseline, *_results(solution), solution.converged) for point, solution in zip(points, solutions)]
+    schema = """sweep string, point_no int, limit_value double, baseline_gwp double, feasible boolean, profit double,
+        gwp double, loss_ratio double, retention double, converged boolean"""
+    run = Run.start(spark, "volume_loss_ratio_frontier", out_dir, run_date)
+    return run.publish("volume_loss_ratio_frontier", small_frame(spark, rows, schema)).drop("converged")
+
+
 def chance_constrained_pricing(
     spark: SparkSession, data_dir: str, *, confidence: float = 0.9, dispersion: float = 1.2
 ) -> DataFrame:
@@ -68,6 +113,8 @@ def chance_constrained_pricing(
     targets = np.linspace(0.68, 0.78, 12).tolist()
     scenarios = [Limits(target, safety=safety) for target in targets for safety in (0.0, safety_for(confidence))]
     solutions = optimise(book, scenarios)
+    if undecided := [solution.limits for solution in solutions if solution.attainable is None]:
+        raise GateFailed(f"The search did not converge, so these limits may or may not be attainable: {undecided}")
     pairs = list(zip(solutions[::2], solutions[1::2]))
     loadings = book.agg(*(100 * F.avg(safe.price() / plain.price() - 1) for plain, safe in pairs)).first()
     rows = [
@@ -101,7 +148,7 @@ def scenario_sensitivity(spark: SparkSession, data_dir: str, *, limits: Limits =
         .first()
     )
     rows = [
-        (name, s.feasible, s.profit, s.loss_ratio, s.retention, n_above if s.feasible else None)
+        (name, s.attainable, s.profit, s.loss_ratio, s.retention, n_above if s.feasible else None)
         for name, s, n_above in zip(scenarios, solutions, breaches)
     ]
     schema = """scenario string, feasible boolean, profit double, loss_ratio double, retention double,

@@ -9,12 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from ratecraft.operators.guards import GateFailed
 from ratecraft.operators.pricing import Limits, compound_variance, optimise, safety_for, tweedie_variance
 from ratecraft.plans.pricing import scenarios
 from ratecraft.plans.pricing.book import can_be_priced
+from ratecraft.plans.pricing.causal_action import causal_rate_action
+from ratecraft.plans.pricing.conversion import conversion_model
 from ratecraft.plans.pricing.release import cross_subsidy, rate_action_release
+from ratecraft.plans.pricing.volatility import claims_volatility_pricing
 from ratecraft.sources.tables import read_table
-from tests.support import read_pandas, written
+from tests import brute
+from tests.support import read_pandas, write_tables, written
+from tests.test_renewals import planted_offers
 
 
 def priceable(data_dir):
@@ -42,14 +48,14 @@ class PriceGrid:
             return 1 / (1 + (1 / p - 1) * np.exp(-elasticity * (prices / technical - 1) / (1 - p)))
         return p * (prices / technical) ** elasticity
 
-    def profit_bound(self, near=None):
+    def profit_bound(self, near=None, variance=None):
         """The least Lagrangian bound on profit. It is very negative when the limits cannot be met.
 
         A safety margin is replaced by its tangent at the prices ``near``, which only loosens the limit.
         """
         sold, limits, loaded = self.demand(self.prices), self.limits, self.cost
         if near is not None:
-            risk = 1.2 * self.cost**1.5 * self.demand(near)
+            risk = (1.2 * self.cost**1.5 if variance is None else variance) * self.demand(near)
             loaded = self.cost + limits.safety * risk / math.sqrt(risk @ self.demand(near))
         profit, kept = (self.prices - self.cost) * sold, self.share * sold
         slack = self.prices * sold if limits.min_gwp else (limits.max_loss_ratio * self.prices - loaded) * sold
@@ -196,3 +202,87 @@ def test_cross_subsidy_adds_up_the_published_prices(spark, odd):
     loyal = priced.query("renewal_flag and channel == 'direct' and tenure >= 6")
     found = table.query("channel == 'direct' and tenure_band == '6+'")
     assert found.mean_change_pct.item() == approx(loyal.rate_change_pct.mean())
+
+
+def test_volume_and_loss_ratio_sweeps(spark, small, tmp_path):
+    sweeps, book = {"gwp_min": (0.9, 1.3, 5), "lr_max": (0.6, 0.8, 3)}, priceable(small)
+    limits = Limits(max_loss_ratio=0.99, min_retention=0.8)
+    points = scenarios.volume_loss_ratio_frontier(spark, small, str(tmp_path), sweeps=sweeps, limits=limits).collect()
+    baseline = book.current_premium @ PriceGrid(book, limits).demand(book.current_premium.to_numpy())
+    assert {(point.sweep, point.feasible) for point in points} == {(s, ok) for s in sweeps for ok in (False, True)}
+    for point in points:
+        by_volume = point.sweep == "gwp_min"
+        change = {"min_gwp": point.limit_value * baseline} if by_volume else {"max_loss_ratio": point.limit_value}
+        assert point.baseline_gwp == approx(baseline)
+        assert_best(point.profit, PriceGrid(book, replace(limits, **change)).profit_bound())
+    assert written(tmp_path / "volume_loss_ratio_frontier").converged.all()
+
+
+def test_a_search_that_is_cut_short_is_not_called_unattainable(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr("ratecraft.operators.pricing._MAX_STEPS", 1)
+    assert {point.feasible for point in scenarios.efficient_frontier(spark, small).collect()} <= {True, None}
+    assert rate_action_release(spark, small, str(tmp_path), limits=Limits(0.99, 0.88)).first().feasible is None
+    assert not (tmp_path / "policy_prices").exists()
+    with pytest.raises(GateFailed, match="did not converge"):
+        scenarios.chance_constrained_pricing(spark, small)
+
+
+def test_volatility_targets_and_profits_meet_their_dual_bounds(spark, small, tmp_path):
+    limits, book = Limits(max_loss_ratio=0.95), priceable(small)
+    found = claims_volatility_pricing(spark, small, str(tmp_path), limits=limits).toPandas().sort_values("z")
+    costs = read_pandas(small, "motor_policies").query("claim_count == 1 and incurred > 0").incurred.clip(upper=1e5)
+    assert found.z.to_numpy() == approx([0.8416, 1.0364, 1.2816, 1.6449, 2, 2.3805, 3, 4.3589], abs=1e-4)
+    assert found[["severity_mean", "severity_variance"]].iloc[0].to_numpy() == approx([costs.mean(), costs.var()])
+    assert (found.feasible == (found.lowest_target <= 0.95)).all() and 0 < found.feasible.sum() < 8
+    assert (found.profit.notna() == found.feasible).all()
+    assert written(tmp_path / "claims_volatility_pricing").converged.all()
+
+    per_cost, row = costs.var() / costs.mean() + 1.2 * costs.mean(), found[found.feasible].iloc[-1]
+    frame = read_table(spark, small, "pricing_book").where(can_be_priced())
+    targets = [0.95, row.lowest_target + 1e-5, row.lowest_target - 1e-3]
+    cases = [replace(limits, max_loss_ratio=float(target), safety=float(row.z)) for target in targets]
+    frame = frame.withColumn("claims_variance", F.col("expected_loss_cost") * float(per_cost))
+    given, barely = optimise(frame, cases[:2])
+    best, safest = frame.select(given.price(), barely.price()).toPandas().to_numpy().T
+    variance = book.expected_loss_cost.to_numpy() * per_cost
+    assert row.profit == approx(PriceGrid(book, cases[0]).profit_bound(best, variance), rel=1e-3)
+    assert barely.feasible and PriceGrid(book, cases[2]).profit_bound(safest, variance) < 0
+
+
+def test_the_book_is_repriced_with_the_planted_elasticity(spark, small, tmp_path):
+    offers, limits, out = planted_offers(20_000, 0.2), Limits(0.99, 0.0), tmp_path / "out"
+    data = write_tables(tmp_path / "in", renewal_offers=offers, pricing_book=read_pandas(small, "pricing_book"))
+    book, prices = priceable(small), causal_rate_action(spark, data, str(out), limits=limits)
+    found = prices.toPandas().set_index("policy_id").loc[book.policy_id]
+    (estimate,) = set(found.elasticity_used[book.renewal_flag.to_numpy()])
+    assert estimate == approx(offers.effect.mean() / offers.renewed.mean(), rel=0.1)
+    grid = PriceGrid(book.assign(elasticity=book.elasticity.mask(book.renewal_flag, estimate)), limits)
+    both = found[["assumed_premium", "new_premium"]].to_numpy().T
+    old, new = (both - grid.cost) * grid.demand(both)
+    assert found.profit_gain.to_numpy() == approx(new - old, abs=1e-9) and found.profit_gain.sum() > 0
+    assert new.sum() == approx(grid.profit_bound(), rel=1e-4)
+    audit = json.loads(next((out / "pricing_audit").glob("*.json")).read_text())
+    assert (audit["assumed_prices"]["profit"], audit["new_prices"]["profit"]) == approx((old.sum(), new.sum()))
+    assert set(written(out / "policy_prices").estimate_run_id) == {audit["run_id"]}
+
+    write_tables(tmp_path / "in", renewal_offers=planted_offers(2_000, 0.001))
+    assert causal_rate_action(spark, data, str(out)).count() == 0
+
+
+def test_the_conversion_model_equals_a_fit_on_the_quotes(spark, small, tmp_path):
+    factors, numbers = ["vehicle_band", "region_code", "channel"], ["driver_age", "ncd_years"]
+    quotes = read_pandas(small, "new_business_quotes").drop_duplicates().dropna()
+    quotes = quotes.query("offer_price > 0 and tech_prem > 0 and market_premium > 0 and market_rank > 0")
+    prices = {
+        "log_loading": np.log(quotes.offer_price / quotes.tech_prem),
+        "log_market_ratio": np.log(quotes.offer_price / quotes.market_premium),
+        "log_rank": np.log(quotes.market_rank),
+    }
+    fit = brute.glm(brute.model_matrix(quotes.assign(**prices), factors, [*prices, *numbers]), quotes.bought, None)
+    found = conversion_model(spark, small, str(tmp_path)).toPandas().set_index(["feature", "factor_level"])
+    assert sorted(found.coefficient[found.se > 0]) == approx(sorted(fit.coefficients), abs=1e-5)
+    direct = quotes.bought[quotes.channel == "direct"]
+    assert found.loc["channel", "direct"].tolist()[:2] == [len(direct), direct.sum()]
+    assert found.loc["log_rank", "continuous"].tolist()[:2] == [len(quotes), quotes.bought.sum()]
+    assert found.loc["channel", "PCW"].tolist()[2:] == [0, 0, 1]
+    assert written(tmp_path / "conversion_chances").conversion_prob.sum() == approx(quotes.bought.sum())
