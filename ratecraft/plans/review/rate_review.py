@@ -29,14 +29,14 @@ from ratecraft.plans.pricing.scenarios import frontier_scenarios, publish_fronti
 from ratecraft.session import materialise, small_frame
 from ratecraft.sources import files
 from ratecraft.sources.outputs import Run
-from ratecraft.sources.tables import POLICY_KEY, POLICY_MOVEMENTS, read_table
+from ratecraft.sources.tables import POLICY_KEY, POLICY_MOVEMENTS, input_state, read_table
 
 AUDIT_SCHEMA = """test_year int, n_training_rows bigint, n_test_rows bigint, n_calibration_rows bigint,
     mean_cv_deviance double, test_deviance double, generalisation_gap double, sev_rmse double, min_coverage double,
     balance_ratio double, verdict string, stopped boolean, expected_lr double, expected_retention double,
     enbp_violations bigint"""
 _PROVENANCE_SCHEMA = """raw_version int, feature_version int, frequency_model string, severity_model string,
-    settings string, failure string"""
+    settings string, validation_note string, failure string"""
 
 
 def rate_review(
@@ -51,13 +51,14 @@ def rate_review(
 ) -> DataFrame:
     """Go from policies to tuned models, relativities, intervals and prices, and return the audit row.
 
-    Running it again with the same ``out_dir``, ``run_date`` and settings resumes after the last
+    Running it again with the same ``out_dir``, ``run_date``, settings and tables resumes after the last
     finished stage, or from the stage of ``RateReview`` that ``redo_from`` names. A model that needs
     refitting stops the review before any price is set. The audit row is logged in every case, with
     whatever was known by then.
     """
-    run = Run.start(spark, "rate_review", out_dir, run_date)
-    settings = {"data_dir": data_dir, "n_trials": n_trials, "limits": asdict(limits)}
+    inputs = input_state(spark, data_dir, "motor_policies", "pricing_book")
+    settings = {"data_dir": data_dir, "inputs": inputs, "n_trials": n_trials, "limits": asdict(limits)}
+    run = Run.start(spark, "rate_review", out_dir, run_date, **settings)
     review = RateReview(run, data_dir, n_trials, limits, facts={"review_settings": settings})
     stages = {stage.__name__: stage for stage in review.stages()}
     if redo_from is not None and redo_from not in stages:
@@ -110,7 +111,8 @@ class RateReview:
         spark, sets = self.run.spark, self._training_sets()
         settings = {name: BoostSettings(**self.facts[f"{name}_settings"]) for name in sets}
         rows, response, years = sets["frequency"]
-        folds = walk_forward_folds(years) or walk_forward_folds(years, gap=0, min_train=1)
+        # The last year chose the settings, so as a fold it would flatter them.
+        folds = walk_forward_folds(years[:-1])
         trials = [Trial(years, settings=settings["frequency"]), *validation.fold_trials(folds, settings["frequency"])]
         frequency, *fold_fits = boost(rows, response, MODEL_FEATURES, F.col("accident_year"), trials)
         self.run.publish("validation_folds", validation.fold_table(spark, folds, fold_fits))
@@ -126,6 +128,7 @@ class RateReview:
             **{f"{name}_model": f"{folder}/{name}" for name in sets},
             "n_training_rows": frequency.n_train,
             "mean_cv_deviance": validation.mean_deviance(fold_fits),
+            "validation_note": None if folds else "too few years for a fold with a gap for unreported claims",
         }
 
     def score(self) -> dict:
@@ -187,7 +190,9 @@ class RateReview:
         action, *frontier = optimise(book.where(can_be_priced()), [self.limits, *frontier_scenarios(self.limits)])
         publish_rate_action(self.run, book, action)
         publish_frontier(self.run, frontier)
-        violations = self.run.read("enbp_compliance").where("not compliant").count() if action.feasible else None
+        if not (action.feasible and action.converged):
+            return {}
+        violations = self.run.read("enbp_compliance").where("not compliant").count()
         return {"expected_lr": action.loss_ratio, "expected_retention": action.retention, "enbp_violations": violations}
 
     def log_audit(self) -> DataFrame:

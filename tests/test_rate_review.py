@@ -56,3 +56,13 @@ def test_a_model_that_needs_refitting_sets_no_prices(spark, odd, tmp_path):
     audit = rate_review(spark, odd, str(tmp_path), n_trials=1).first()
     assert audit[-5:] == ("REFIT", True, None, None, None)
     assert (tmp_path / "audit_log").exists() and not (tmp_path / "policy_prices").exists()
+
+
+def test_changed_tables_start_a_new_review_and_a_short_history_keeps_its_gap(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(RateReview, "stages", lambda review: [review.ingest, review.tune, review.train])
+    policies, book = read_pandas(odd, "motor_policies"), read_pandas(odd, "pricing_book")
+    for rows in (policies, policies.query("accident_year >= 2021")):
+        rate_review(spark, write_tables(tmp_path, motor_policies=rows, pricing_book=book), str(tmp_path), n_trials=1)
+    short, full = written(tmp_path / "audit_log").sort_values("n_training_rows").itertuples()
+    assert full.mean_cv_deviance > 0 and full.validation_note is None and full.frequency_model != short.frequency_model
+    assert math.isnan(short.mean_cv_deviance) and "too few years" in short.validation_note
