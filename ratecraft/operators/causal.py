@@ -199,3 +199,24 @@ def _score_products(requests: list[tuple[CrossFit, Design]], solutions: list, ba
         scores = regressors * (outcome - regressors @ solution)[:, None]
         products.append(scores.T @ scores)
     return products
+
+
+def slope_sums(rows: DataFrame, fit: CrossFit) -> DataFrame:
+    """Per combination of an ``experiment``'s factors: ``n_rows``, and the sums that ``slope_with_error`` needs."""
+
+    @F.pandas_udf("d double, y double")
+    def residuals(batch: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip("dy", fit.residuals(batch))))
+
+    terms = {"n_rows": "1", "outcome": "outcome"} | {p: " * ".join(p) for p in ("dd", "dy", "ddyy", "dddy", "dddd")}
+    adjusted = rows.withColumn("_residuals", residuals(F.struct(*rows.columns))).select("*", "_residuals.*")
+    return adjusted.groupBy(*fit.design.levels).agg(*(F.sum(F.expr(term)).alias(name) for name, term in terms.items()))
+
+
+def slope_with_error() -> list[Column]:
+    """Aggregates over ``slope_sums``: a group's own ``effect``, borrowing nothing from others, and its ``se``."""
+    effect = F.try_divide(F.sum("dy"), F.sum("dd"))
+    noise = F.sum("ddyy") - 2 * effect * F.sum("dddy") + effect**2 * F.sum("dddd")
+    # One row fits its own slope exactly, which rounding would hide.
+    noise = F.when((F.sum("n_rows") > 1) & (noise > 0), noise).otherwise(0.0)
+    return [effect.alias("effect"), F.try_divide(F.sqrt(noise), F.sum("dd")).alias("se")]

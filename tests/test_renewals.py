@@ -11,7 +11,9 @@ from pytest import approx
 from ratecraft.operators import causal
 from ratecraft.operators.design import Design
 from ratecraft.plans.renewals import elasticity
+from ratecraft.plans.renewals.interactions import elasticity_interactions
 from ratecraft.plans.renewals.offers import decided_offers
+from ratecraft.plans.renewals.retention import retention_model_release
 from ratecraft.session import materialise
 from ratecraft.sources.tables import read_table
 from tests import brute
@@ -158,3 +160,39 @@ def test_the_ceiling_report_summarises_the_published_prices(spark, odd):
     expected = priced.assign(bound=priced.enbp_headroom < 1).groupby(by)[["bound", "expected_profit"]].mean()
     found = elasticity.enbp_ceiling_binding(spark, odd).toPandas().sort_values(by)
     assert found[["share_at_ceiling", "mean_profit"]].to_numpy() == approx(expected.to_numpy())
+
+
+def test_a_sensitivity_of_two_characteristics_together_stands_out(spark, tmp_path):
+    offers = planted_offers(60_000, 0.2).assign(ncd_years=0)
+    effect = -0.3 - 1.2 * ((offers.driver_age < 25) & (offers.channel == "PCW"))
+    offers["renewed"] = np.random.default_rng(6).binomial(1, 0.5 + effect * offers.log_price_change)
+    found = elasticity_interactions(spark, write_tables(tmp_path, renewal_offers=offers)).toPandas()
+    assert (found.groupby(["feature_a", "feature_b"]).n_offers.sum() == len(offers)).tolist() == [True] * 10
+    top = found.loc[found.interaction.idxmin()]
+    assert top.tolist()[:4] == ["age_band", "channel", "17-24", "PCW"] and top.effect == approx(-1.5, abs=3 * top.se)
+    cell = offers[effect < -1]
+    d = cell.log_price_change - offers.log_price_change.mean()
+    noise = d * (cell.renewed - cell.renewed.mean() - top.effect * d)
+    assert top.se == approx(math.sqrt(noise @ noise) / (d @ d), rel=0.02)
+    for level in ("level_a", "level_b"):
+        sums = (found.interaction * found.n_offers).groupby([found.feature_a, found.feature_b, found[level]]).sum()
+        assert sums.abs().max() < 1e-6
+
+
+def test_boosted_retention_beats_price_alone_on_later_offers(spark, large, tmp_path):
+    offers = read_pandas(large, "renewal_offers").drop_duplicates()
+    found = retention_model_release(spark, large, str(tmp_path)).toPandas().merge(offers)
+    assert len(found) == len(offers) and found.renewal_prob.between(0, 1, inclusive="neither").all()
+    assert ((found.split == "undecided") == found.renewed.isna()).all()
+    assert found.query("split == 'train'").eval("renewal_prob - renewed").mean() == approx(0, abs=0.01)
+    train, test = (found[found.split == name].dropna(subset="log_price_change") for name in ("train", "test"))
+    assert train.renewal_date.max() < date(2024, 10, 1) <= test.renewal_date.min()
+    simple = brute.glm(brute.model_matrix(train, [], ["log_price_change"]), train.renewed, None).coefficients
+    by_price = 1 / (1 + np.exp(-brute.model_matrix(test, [], ["log_price_change"]) @ simple))
+    own, benchmark = (-np.log(np.where(test.renewed, p, 1 - p)).mean() for p in (test.renewal_prob, by_price))
+    assert own < benchmark and len(written(tmp_path / "model")) == 500
+
+
+def test_retention_needs_both_outcomes_to_learn_from(spark, tmp_path):
+    data = write_tables(tmp_path, renewal_offers=planted_offers(20, 0.2).assign(renewed=1))
+    assert [row.renewal_prob for row in retention_model_release(spark, data).collect()] == [None] * 20
