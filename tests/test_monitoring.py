@@ -4,16 +4,20 @@ import math
 from datetime import date
 
 import numpy as np
+import pandas as pd
 from pytest import approx
 
 from ratecraft.catalogue import equivalent_sql
+from ratecraft.operators.drift import Thresholds
 from ratecraft.plans.monitoring import measures, runs
 from ratecraft.plans.monitoring.recalibration import recalibration_run
+from ratecraft.plans.monitoring.segments import segment_monitoring_run
+from ratecraft.plans.monitoring.severity import severity_monitoring_run
 from ratecraft.session import small_frame
 from ratecraft.sources.outputs import current_folders
 from ratecraft.sources.versioned import VersionedTable
 from tests import brute
-from tests.support import assert_same_rows, read_pandas, run_sql, written
+from tests.support import assert_same_rows, read_pandas, run_sql, write_tables, written
 
 
 def periods(data_dir):
@@ -100,3 +104,40 @@ def test_a_retried_recalibration_adds_no_second_entry(spark, odd, tmp_path):
     assert history.recalibration_id.is_unique and len(history) == len(read_pandas(odd, "recalibrations")) + len(factors)
     added = history[history.effective_from == date(2024, 12, 31)]
     assert dict(zip(added.model_name, added.recalibration_factor)) == approx(factors)
+
+
+def two_period_book(folder, **columns):
+    """Made-up policies of one model, starting alternately in the reference and in the current period."""
+    rows = pd.DataFrame({"exposure_years": 1.0, "model_name": "m", "prediction_date": date(2024, 12, 31)} | columns)
+    starts = [date(2023, 12, 1) if number % 2 else date(2023, 11, 30) for number in rows.index]
+    rows = rows.assign(policy_id=rows.index.astype(str), policy_start=starts)
+    return write_tables(folder, motor_policies=rows, predictions=rows)
+
+
+def test_one_large_loss_moves_only_the_uncapped_severity(spark, tmp_path):
+    costs = {"claim_count": [1, 1, 2, 1], "incurred": [100.0, 100.0, 400.0, 5000.0], "sev_pred": [100.0, 100, 200, 200]}
+    row = severity_monitoring_run(spark, two_period_book(tmp_path / "in", **costs), str(tmp_path)).first()
+    psi = (1 / 2 - 1 / 3) * math.log(3 / 2) + (1 / 2 - 2 / 3) * math.log(3 / 4)
+    ginis = brute.lorenz_gini([100, 200], [1, 2], [100, 398]), brute.lorenz_gini([100, 200], [1, 1], [100, 199])
+    assert row[1:10] == approx((3, 2, 199, 5100 / 300, 498 / 500, 299 / 300, psi, *ginis))
+    assert row[-2:] == ("red", "RECALIBRATE") and len(written(tmp_path / "severity_alerts")) == 1
+    assert written(tmp_path / "capped_policies").policy_id.tolist() == ["3"]
+
+
+def test_segments_show_drift_that_cancels_in_the_whole_book(spark, tmp_path):
+    book = {
+        "driver_age": [24, 24, 25, 25] * 10 + [60, None],
+        "region_code": [None] * 42,
+        "claim_count": [2, 3, 2, 1] * 10 + [2, 2],
+    }
+    data = two_period_book(tmp_path / "in", freq_pred=2.0, **book)
+    lenient = {"age_band": {"25-39": Thresholds(ae_green=(0.5, 2.0))}}
+    found = segment_monitoring_run(spark, data, str(tmp_path), segment_thresholds=lenient).collect()
+    assert {row.segment: (*row[3:6], row.score_psi, row.max_csi, row.recommendation) for row in found} == {
+        "17-24": (10, 10, 1.5, 0, 0, "RECALIBRATE"),
+        "25-39": (10, 10, 0.5, 0, 0, "NO_ACTION"),
+        "Unknown": (21, 21, 1.0, 0, approx(0.2975, abs=1e-3), "INVESTIGATE"),
+    }
+    assert set(written(tmp_path / "segment_alerts").segment) == {"17-24", "Unknown"}
+    lone = written(tmp_path / "one_period_segments")
+    assert dict(zip(lone.segment, lone.only_in)) == {"60+": "reference", "Unknown": "current"}
