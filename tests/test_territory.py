@@ -99,6 +99,29 @@ def test_components_of_long_chains_and_a_star(spark, as_if_large):
     assert found == {node: (part.min(), len(part)) for part in parts for node in part}
 
 
+def test_outlines_around_one_point_are_counted_without_their_pairs(spark, tmp_path):
+    n = 20_000
+    wedges = [[[0, 0], [k, 9], [k + 1, 9], [0, 0]] for k in range(n)] + [[[5, 9], [5, 20], [4, 20], [5, 9]]]
+    outlines = [json.dumps({"type": "Polygon", "coordinates": [ring]}) for ring in wedges]
+    sectors = grid_sectors(1, n + 1).assign(boundary=outlines)
+    found = maps.graph_components(spark, write_tables(tmp_path / "all", sectors=sectors)).toPandas()
+    assert found.n_neighbours.value_counts().to_dict() == {n - 1: n - 2, n: 2, 2: 1}
+    assert set(zip(found.component_size, found.component_edges)) == {(n + 1, n * (n - 1) // 2 + 2)}
+    links = maps.polygon_adjacency(spark, write_tables(tmp_path / "some", sectors=sectors[:250])).toPandas()
+    assert links.link_type.value_counts().to_dict() == {"edge": 2 * 249, "corner": 248 * 249}
+
+
+def test_islands_are_eliminated_in_their_own_tiles(spark):
+    sectors = grid_sectors(125, 101)
+    n, hub = len(sectors), sectors.postcode_sector[0]
+    edges = both_ways(spark.createDataFrame(pd.DataFrame({"node": sectors.postcode_sector[1:], "neighbour": hub})))
+    tiled = TiledMap.build(spark.createDataFrame(sectors.drop(columns="boundary")), "postcode_sector", edges)
+    assert tiled.nodes.where("level > 0").count() == 1
+    # The diagonal of the pseudo-inverse of a star's Laplacian is known.
+    at_hub, at_island = (n - 1) / n**2, (n * n - n - 1) / n**2
+    assert scaling_factor(tiled) == approx(at_hub ** (1 / n) * at_island ** ((n - 1) / n))
+
+
 def test_nearest_targets_with_ties_clumps_and_distant_seekers(spark):
     random = np.random.default_rng(0)
     spots = np.vstack([random.integers(-20, 20, (1500, 2)) * 2, random.integers(-3000, 3000, (500, 2))])
@@ -226,6 +249,21 @@ def test_clusters_are_the_best_of_all_ranges(spark):
     assert cluster_cuts(frame, "x", 50) == sorted(set(values))[1:]
 
 
+def test_cuts_between_coarse_slivers_are_refined_on_all_values(spark):
+    values = pd.Series(np.random.default_rng(0).normal(size=300) + np.repeat([0, 4, 9], 100))
+    cuts = cluster_cuts(spark.createDataFrame(values.to_frame("x")), "x", 3, n_slivers=4)
+    means = values.groupby(np.digitize(values, cuts)).mean().to_numpy()
+    assert (np.abs(values.to_numpy()[:, None] - means).argmin(axis=1) == np.digitize(values, cuts)).all()
+
+
+def test_an_unconverged_fit_publishes_no_factors(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr("ratecraft.operators.smoothing.MAX_REFINEMENTS", 1)
+    monkeypatch.setattr("ratecraft.operators.posterior.SETTLED_WITHIN", 0)
+    assert rating.territory_rating_run(spark, odd, str(tmp_path)).count() == len(read_pandas(odd, "sectors"))
+    assert not json.loads((tmp_path / "fit.json").read_text())["converged"]
+    assert not list(tmp_path.glob("territory_factors*")) and not (tmp_path / "policy_offsets").exists()
+
+
 def test_territory_bands(spark, odd):
     found = (
         bands.territory_bands(spark, odd)
