@@ -13,15 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.functions.columns import clip
 from ratecraft.llm.minhash import Similarity
 from ratecraft.llm.words import bounds_of, portions, shingle_sets
 from ratecraft.operators.joins import join_totals
 from ratecraft.session import materialise, shuffle_partitions
 
 BLOCK_SHINGLES = 200_000
-# However short the texts, a block holds about this many at most.
-_BLOCK_DOCUMENTS = 1000
-# Up to this many blocks of strays, comparing them all costs less than ruling some out first.
+# A block holds about as many documents as an average task gets, but no fewer or more than these.
+_FEWEST_DOCUMENTS, _MOST_DOCUMENTS = 100, 1000
+# Up to this many of the largest blocks of strays, comparing them all costs less than ruling some out first.
 _FEW_BLOCKS = 4
 
 
@@ -38,7 +39,7 @@ def links_to_core(members: DataFrame, texts: DataFrame, similarity: Similarity,
 def all_links(members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Like ``links_to_core``, but blocks of strays also meet each other, so no link within a home is missed."""
     blocks = _count_blocks(members, block_shingles)
-    crowded = blocks.where(F.col("stray_blocks") > _FEW_BLOCKS)
+    crowded = blocks.where("crowded")
     if not crowded.isEmpty():
         hopeless = _too_distinctive(join_totals(members, crowded, ["home"], "n_members"), texts, similarity)
         members = materialise(members.join(hopeless, ["home", "node"], "anti"))
@@ -47,14 +48,18 @@ def all_links(members: DataFrame, texts: DataFrame, similarity: Similarity, bloc
 
 
 def _count_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    def blocks_for(wanted: Column) -> Column:
-        share = F.least(F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _BLOCK_DOCUMENTS)), F.lit(1.0))
+    per_task = members.count() // shuffle_partitions(members.sparkSession)
+    n_documents = min(max(per_task, _FEWEST_DOCUMENTS), _MOST_DOCUMENTS)
+
+    def blocks_for(wanted: Column, most: int) -> Column:
+        share = clip(F.col("n_shingles") / block_shingles, 1 / most, 1.0)
         return F.ceil(F.sum(F.when(wanted, share))).cast("int")
 
     blocks = members.groupBy("home").agg(
         F.count("*").alias("n_members"),
-        F.coalesce(blocks_for(F.col("core")), F.lit(1)).alias("core_blocks"),
-        blocks_for(~F.col("core")).alias("stray_blocks"),
+        F.coalesce(blocks_for(F.col("core"), n_documents), F.lit(1)).alias("core_blocks"),
+        blocks_for(~F.col("core"), n_documents).alias("stray_blocks"),
+        (blocks_for(~F.col("core"), _MOST_DOCUMENTS) > _FEW_BLOCKS).alias("crowded"),
     )
     return materialise(blocks.where("stray_blocks > 0"))
 
