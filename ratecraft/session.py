@@ -3,6 +3,7 @@
 import gc
 import tempfile
 import threading
+import time
 import uuid
 import weakref
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -97,6 +98,11 @@ def release_unused(spark: SparkSession) -> None:
     The cleaner acts on garbage collection, which by itself may not happen for half an hour.
     """
     gc.collect()
+    # Python tells the JVM about dropped references in the background, about once a second.
+    pending = getattr(spark.sparkContext._gateway._gateway_client, "finalizer_deque", None)
+    deadline = time.monotonic() + 5
+    while pending and time.monotonic() < deadline:
+        time.sleep(0.05)
     spark.sparkContext._jvm.System.gc()
 
 
