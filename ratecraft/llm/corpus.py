@@ -28,6 +28,16 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LABELS).parquet(table_path(data_dir, "labels"))
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of 2 MiB from now on, unless the session sets a size of its own.
+
+    Spark's default is 64 MiB, of which each task holds several copies outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(2**21))
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column, with null read as empty."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

@@ -81,7 +81,7 @@ def _uses(wording: Wording, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (batch[rows] for batch in batches for rows in portions(batch["text"], 2**22)):
+    for batch in (batch[rows] for batch in batches for rows in portions(batch["text"], 2**20)):
         wording = Wording(batch["text"])
         terms = wording.terms()
         rows, uses = _uses(wording, terms)

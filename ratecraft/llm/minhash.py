@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ratecraft.functions.draws import DEFAULT_SEED, scramble
-from ratecraft.llm.corpus import keyed_texts
+from ratecraft.llm.corpus import keyed_texts, send_small_batches
 from ratecraft.llm.words import BASE, ShingleSets, portions, shingle_sets, sums_between
 
 
@@ -60,6 +60,7 @@ def sketches(docs: DataFrame, similarity: Similarity, n_bands: int, band_hashes:
 
     A key stands for ``band_hashes`` values of the signature and for the band's number, whose parity is its last bit.
     """
+    send_small_batches(docs.sparkSession)
     schema = "doc_id long, version long, n_shingles long, digest binary, keys array<long>"
     return keyed_texts(docs).mapInArrow(partial(_sketch, similarity.shingle_words, n_bands, band_hashes), schema)
 

@@ -14,9 +14,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.corpus import whole_text
+from ratecraft.llm.corpus import send_small_batches, whole_text
 from ratecraft.llm.cutting_stock import Plan, plan_patterns
-from ratecraft.llm.tokens import encode_by_words, encode_texts, load, read_tokenizer, splits_at_words
+from ratecraft.llm.tokens import WordEncoder, encode_texts, load, read_tokenizer, splits_at_words
 from ratecraft.llm.words import bounds_of, ranges
 from ratecraft.operators.ordering import with_position
 from ratecraft.session import materialise, small_frame
@@ -36,8 +36,9 @@ def cut_into_pieces(
     if capacity < 1:
         raise ValueError(f"A sequence must hold at least one token, not {capacity}")
     definition = read_tokenizer(tokenizer_path)
-    encode = encode_by_words if splits_at_words(definition) else encode_texts
-    cut = partial(_cut, docs.sparkSession.sparkContext.broadcast(definition), encode, capacity, end_id)
+    shipped = docs.sparkSession.sparkContext.broadcast(definition.encode())
+    cut = partial(_cut, shipped, splits_at_words(definition), capacity, end_id)
+    send_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
@@ -88,12 +89,14 @@ def build_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0
 
 
 def _cut(
-    definition: Broadcast, encode, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    definition: Broadcast, by_words: bool, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = None
+    encode = None
     for batch in batches:
-        tokenizer = tokenizer or load(definition.value)
-        for rows, ids, n_ids in encode(tokenizer, batch["text"]):
+        if encode is None:
+            tokenizer = load(definition.value.decode())
+            encode = WordEncoder(tokenizer) if by_words else partial(encode_texts, tokenizer)
+        for rows, ids, n_ids in encode(batch["text"]):
             ended = np.insert(ids, np.cumsum(n_ids), end_id).astype("<u4", copy=False)
             n_pieces = n_ids // capacity + 1
             owners = np.repeat(np.arange(len(n_ids)), n_pieces)

@@ -1,7 +1,7 @@
 """Token ids of a batch of texts, exactly as the ``tokenizers`` library gives them.
 
-A byte-level tokenizer never merges across word boundaries, and most words recur. Each distinct word of a batch is
-therefore encoded once, which is several times faster than encoding the texts.
+A byte-level tokenizer never merges across word boundaries, and most words recur. A task therefore encodes each
+distinct word once and remembers it, which is several times faster than encoding the texts.
 """
 
 import json
@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ratecraft.llm.words import bounds_of, cut_at, portions, ranges, utf8
@@ -55,20 +56,47 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoded]:
     """Encode each text as a whole. This suits any tokenizer."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    for rows in portions(texts, 2**17):
+    for rows in portions(texts, 2**15):
         encodings = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         yield rows, np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
 
 
-def encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoded]:
-    """The same ids as ``encode_texts``, for a tokenizer that ``splits_at_words``."""
-    parts = [(rows, *_words(texts[rows])) for rows in portions(texts)]
-    coded = pa.chunked_array([words for _, words, _ in parts], pa.string()).dictionary_encode().combine_chunks()
-    word_ids, firsts, sizes = _encode_distinct(tokenizer, coded.dictionary)
-    codes = np.split(coded.indices.to_numpy(), np.cumsum([len(words) for _, words, _ in parts], dtype=np.int64))
-    for (rows, _, bounds), words in zip(parts, codes):
-        yield rows, word_ids[ranges(firsts[words], sizes[words])], np.diff(bounds_of(sizes[words])[bounds])
+class WordEncoder:
+    """Gives the same ids as ``encode_texts``, for a tokenizer that ``splits_at_words``.
+
+    The ids of word k are ``ids[bounds[k]:bounds[k + 1]]``. All are forgotten once they number ``max_ids``.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, max_ids: int = 3_000_000) -> None:
+        self.tokenizer, self.max_ids = tokenizer, max_ids
+        self._forget()
+
+    def __call__(self, texts: pa.Array) -> Iterator[Encoded]:
+        for rows in portions(texts, 2**20):
+            words, text_bounds = _words(texts[rows])
+            coded = words.dictionary_encode()
+            numbers = self._numbers_of(coded.dictionary).take(coded.indices)
+            firsts, sizes = self.bounds[numbers], self.bounds[numbers + 1] - self.bounds[numbers]
+            yield rows, self.ids[ranges(firsts, sizes)], np.diff(bounds_of(sizes)[text_bounds])
+
+    def _forget(self) -> None:
+        self.words, self.ids, self.bounds = [], np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _numbers_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word is remembered. New words are encoded and added."""
+        if len(self.ids) >= self.max_ids:
+            self._forget()
+        # Looking the remembered words up among the given ones keeps the hash table small.
+        places = pc.index_in(pa.chunked_array(self.words, pa.string()), distinct).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(places) + np.arange(len(new))
+        self.words.append(distinct.take(new))
+        ids, bounds = _encode_distinct(self.tokenizer, self.words[-1])
+        self.bounds, self.ids = np.append(self.bounds, len(self.ids) + bounds[1:]), np.append(self.ids, ids)
+        return numbers
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -89,8 +117,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_at(data, edges), np.searchsorted(edges, bounds)
 
 
-def _encode_distinct(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All ids of non-empty words laid end to end, and where each word's ids start and how many they are."""
+def _encode_distinct(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of non-empty words laid end to end, and the bounds of each word's ids."""
     data, bounds = utf8(words)
     # Neighbours that the splitter would part again are encoded in one call, up to 64 at a time.
     last, first = data[bounds[1:-1] - 1], data[bounds[1:-1]]
@@ -102,5 +130,4 @@ def _encode_distinct(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray,
     n_bytes = np.bincount(ids)
     used = np.flatnonzero(n_bytes)
     n_bytes[used] = [len(tokenizer.id_to_token(token)) for token in used.tolist()]
-    id_bounds = np.searchsorted(bounds_of(n_bytes[ids]), bounds)
-    return ids, id_bounds[:-1], np.diff(id_bounds)
+    return ids, np.searchsorted(bounds_of(n_bytes[ids]), bounds)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.draws import uniform
-from ratecraft.llm.corpus import KEY, LABELS, keyed_texts, whole_text
+from ratecraft.llm.corpus import KEY, LABELS, keyed_texts, send_small_batches, whole_text
 from ratecraft.llm.label_model import MAX_VOTERS, UNLABELLED, LabelModel, fit_label_model, logistic
 from ratecraft.llm.lexicons import mined_voters, surest_signs
 from ratecraft.llm.terms import Wording
@@ -28,7 +28,7 @@ from ratecraft.session import materialise, small_frame, spread, union_all
 
 THRESHOLD = 0.5
 
-_PORTION_BYTES = 2**21
+_PORTION_BYTES = 2**20
 _STEPS, _LEARNING_RATE, _L1, _L2 = 400, 0.3, 0.3, 0.01
 
 
@@ -82,6 +82,7 @@ def fit_toxicity(
     Labels that are null, not 0 or 1, or for no document are ignored. An id with both labels counts as toxic. Repeated
     rows all vote, and a null text is empty. With no documents, the model finds every text clean.
     """
+    send_small_batches(docs.sparkSession)
     known = _sampled_labels(small_frame(docs.sparkSession, [], LABELS) if labels is None else labels, training)
     texts = keyed_texts(docs).join(F.broadcast(known), "doc_id", "left").fillna(UNLABELLED, "label")
     labelled = spread(materialise(texts.where(F.col("label") != UNLABELLED).select("text", "label").distinct()))

@@ -72,7 +72,9 @@ def portions(texts: pa.Array, n_bytes: int = 2**19) -> Iterator[slice]:
     """Runs of whole texts of about ``n_bytes``, so that working arrays stay small whatever the batch size."""
     portion = bounds_of(pc.binary_length(texts).to_numpy() + 1)[:-1] // n_bytes
     firsts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
-    return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
+    yield from (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
+    # Workers are reused, and would otherwise hold their peak memory through all later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

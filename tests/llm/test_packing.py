@@ -18,7 +18,7 @@ from hypothesis import strategies as st
 from ratecraft.llm.cutting_stock import best_fillings, plan_patterns
 from ratecraft.llm.packing import assign_sequences, build_sequences, cut_into_pieces, pack_documents
 from ratecraft.llm.queries import packed_pieces
-from ratecraft.llm.tokens import encode_by_words, load, read_tokenizer, splits_at_words
+from ratecraft.llm.tokens import WordEncoder, load, read_tokenizer, splits_at_words
 from ratecraft.session import materialise, small_frame
 from tests.llm.corpora import documents, prose
 
@@ -31,6 +31,11 @@ def tokenizer():
     return load(read_tokenizer())
 
 
+@cache
+def forgetful_encoder():
+    return WordEncoder(tokenizer(), max_ids=2000)
+
+
 def ids_of(text):
     return [*tokenizer().encode(text or "", add_special_tokens=False).ids, 0]
 
@@ -45,7 +50,7 @@ def assert_gapless(pieces, capacity):
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(TEXTS, max_size=5))
 def test_encoding_distinct_words_gives_the_tokenizers_own_ids(texts):
-    portions = encode_by_words(tokenizer(), pa.array(texts, pa.string()))
+    portions = forgetful_encoder()(pa.array(texts, pa.string()))
     found = [part.tolist() for _, ids, sizes in portions for part in np.split(ids, np.cumsum(sizes)[:-1])]
     assert found == [ids_of(text)[:-1] for text in texts]
 
