@@ -15,7 +15,8 @@ UNLABELLED = -1
 
 _PRIOR_SHARE = 0.05
 _STEPS = 50
-_WEAKEST_DEPENDENCY = 0.2
+# The correlation from which two voters echo each other, and that from which they depend on each other at all.
+_ECHO, _DEPENDENCY = 0.8, 0.2
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -50,22 +51,28 @@ def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, l
     """Fit to ``counts`` of each pattern of votes and label. Labels are 0, 1 or ``UNLABELLED``, and none are needed.
 
     Dependencies are added one at a time, strongest first, with a new fit after each. Added all at once, they could
-    explain away the very agreement that reveals the class.
+    explain away the very agreement that reveals the class. Echoes are joined before any fit, which would otherwise
+    mistake their agreement for the class itself.
     """
     fired = _unpack(votes, len(leans))
     guess = logistic(np.log(_PRIOR_SHARE / (1 - _PRIOR_SHARE)) + fired @ leans)
     positive = np.where(labels == UNLABELLED, guess, labels)
     parents, trees = np.arange(len(leans)), np.arange(len(leans))
-    while True:
-        for _ in range(_STEPS):
-            model = _most_likely(fired, np.array([1 - positive, positive]) * counts, parents)
-            positive = model.posterior(votes, labels)
-        unexplained = np.abs(model.correlations) * (trees[:, None] != trees)
-        if unexplained.max() < _WEAKEST_DEPENDENCY:
-            return model
-        parent, child = np.unravel_index(unexplained.argmax(), unexplained.shape)
-        parents = _grafted(parents, child, parent)
-        trees[trees == trees[child]] = trees[parent]
+
+    def refit() -> LabelModel:
+        return _most_likely(fired, np.array([1 - positive, positive]) * counts, parents)
+
+    for n_steps, weakest in ((0, _ECHO), (_STEPS, _DEPENDENCY)):
+        while True:
+            for _ in range(n_steps):
+                positive = refit().posterior(votes, labels)
+            unexplained = np.abs(refit().correlations) * (trees[:, None] != trees)
+            if unexplained.max() < weakest:
+                break
+            parent, child = np.unravel_index(unexplained.argmax(), unexplained.shape)
+            parents = _grafted(parents, child, parent)
+            trees[trees == trees[child]] = trees[parent]
+    return refit()
 
 
 def _unpack(votes: np.ndarray, n_voters: int) -> np.ndarray:
