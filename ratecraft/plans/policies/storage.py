@@ -45,7 +45,7 @@ def policy_table_load(
     new rows of the run log, so that old ones stay readable. A retry of the latest load adds neither.
     """
     inputs = input_state(spark, data_dir, "motor_policies")
-    run = Run.start(spark, "policy_table_load", out_dir, run_date, inputs=inputs, settings=[table_dir, last_initial_year])
+    run = Run.start(spark, "policy_table_load", out_dir, run_date, given=[inputs, table_dir, last_initial_year])
     source = read_source(spark, table_path(data_dir, "motor_policies"), SCHEMAS["motor_policies"])
     require_values(source, *POLICY_REQUIRED)
     table = policy_table(spark, table_dir or run.path("policies"))

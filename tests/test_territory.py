@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from ratecraft.catalogue import equivalent_sql
+from ratecraft.operators.adjacency import grid_neighbours
 from ratecraft.operators.clustering import cluster_cuts
 from ratecraft.operators.components import both_ways, with_component
 from ratecraft.operators.field import Field, scaling_factor
 from ratecraft.operators.fronts import Setting
 from ratecraft.operators.nearest import nearest
+from ratecraft.operators.smoothing import smooth_rates
 from ratecraft.operators.tiling import TiledMap
 from ratecraft.plans.territory import bands, maps, rating
 from ratecraft.plans.territory.backtest import territory_backtest
@@ -190,6 +192,36 @@ def test_smoothing_with_a_covariate(spark, request, tables, tmp_path):
     assert found[["lower_95", "upper_95"]].to_numpy().T == approx(factors[1:], rel=0.12)
 
 
+def gaussian_smoothing(smooth, claims, fitted):
+    """Posterior means and deviations of the effects, with the Poisson likelihood made quadratic around ``fitted``."""
+    working, root = np.log(fitted) + claims / fitted - 1, np.sqrt(fitted)
+    log_weights, moments = [], []
+    for rho in np.sin((np.arange(12) + 0.5) * math.pi / 24) ** 2:
+        signal, directions = np.linalg.eigh(root[:, None] * (rho * smooth + (1 - rho) * np.eye(len(root))) * root)
+        scores, squares = directions.T @ (root * (working - working.mean())), directions**2
+        for sigma in np.arange(0.08, 0.2, 0.004):
+            kept = 1 - 1 / (1 + sigma**2 * signal)
+            mean = directions @ (kept * scores) / root
+            log_weights.append((np.log(1 - kept).sum() - (1 - kept) @ scores**2) / 2)
+            moments.append([mean, mean**2 + squares @ kept / fitted])
+    mean, square = np.average(moments, axis=0, weights=np.exp(log_weights - np.max(log_weights)))
+    return mean, np.sqrt(square - mean**2)
+
+
+def test_smoothing_a_map_of_over_a_thousand_areas(spark):
+    random, sectors = np.random.default_rng(2), grid_sectors(32, 32).drop(columns="boundary").assign(exposure=1000.0)
+    pattern = 0.2 * np.sin(sectors.grid_row / 4) + 0.1 * random.normal(size=len(sectors))
+    claims, (smooth, scale) = random.poisson(100 * np.exp(pattern)), unit_smoothness(queen(sectors))
+    first = np.exp(gaussian_smoothing(smooth / scale, claims, claims)[0])
+    mean, deviation = gaussian_smoothing(smooth / scale, claims, first * claims.sum() / first.sum())
+    margin = 1.96 * deviation
+
+    areas = spark.createDataFrame(sectors.assign(claims=claims))
+    fit = smooth_rates(areas, TiledMap.build(areas, maps.SECTOR, grid_neighbours(areas, maps.SECTOR)), scale)
+    found = fit.areas.orderBy(maps.SECTOR).select("relativity", "lower_95", "upper_95").toPandas().to_numpy().T
+    assert fit.converged and found == approx(np.exp([mean, mean - margin, mean + margin]), rel=0.02)
+
+
 def test_territory_rating(spark, odd, tmp_path):
     sectors, book = read_pandas(odd, "sectors").postcode_sector, read_pandas(odd, "motor_policies")
     located = book[book.postcode_sector.isin(sectors)]
