@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import all_of
@@ -16,14 +16,18 @@ _HOT_KEYS = 10_000
 _ROWS_PER_SALT = 250
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast, as set by ``spark.ratecraft.broadcastBytes``."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table's uncompressed size against ``spark.ratecraft.broadcastBytes``."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    """Measure a table's uncompressed size against the ``broadcast_limit``."""
     texts = [f"`{name}`" for name, kind in table.dtypes if kind in ("string", "binary")]
     texts += [f"to_json(`{name}`)" for name, kind in table.dtypes if kind.startswith(("array", "map", "struct"))]
     fixed_bytes = 16 + 8 * len(table.columns)
     row_bytes = " + ".join([str(fixed_bytes), *(f"coalesce(octet_length({text}), 0)" for text in texts)])
-    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
+    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= broadcast_limit(table.sparkSession)
 
 
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
