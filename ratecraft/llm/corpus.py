@@ -1,13 +1,15 @@
 """The document tables, what identifies a document, and how decisions about documents get back to their rows.
 
 Operators decide on narrow tables of ids and hashes. Only the exceptions, such as the documents to drop, are joined
-back, so texts stay where they were read whenever those exceptions are measured to be few.
+back, so texts stay where they were read whenever those exceptions are measured to be few. Beyond that, ``screening``
+sorts out the texts that have to be shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.operators.joins import lookup_unique
+from ratecraft.llm.screening import screen
+from ratecraft.operators.joins import fits_broadcast, join_groups
 from ratecraft.session import materialise
 from ratecraft.sources.tables import table_path
 
@@ -68,9 +70,19 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
+def join_exceptions(rows: DataFrame, exceptions: DataFrame, how: str) -> DataFrame:
+    """An inner, left, semi or anti join of keyed rows to a table that has at most one row per document."""
+    exceptions = materialise(exceptions)
+    if fits_broadcast(exceptions):
+        return join_groups(rows, F.broadcast(exceptions), KEY, how)
+    possible, unaffected = screen(rows, exceptions, KEY)
+    joined = join_groups(possible, exceptions.hint("merge"), KEY, how)
+    return joined if how in ("inner", "semi") else joined.unionByName(unaffected, allowMissingColumns=True)
+
+
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str = "left") -> DataFrame:
     """``keyed_rows`` joined to a table that has at most one row per document."""
-    return lookup_unique(keyed_rows(docs), decisions, KEY, how)
+    return join_exceptions(keyed_rows(docs), decisions, how)
 
 
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

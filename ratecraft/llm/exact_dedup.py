@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from ratecraft.llm.corpus import KEY, keep_once, keyed_texts
 from ratecraft.llm.quotient_filter import SCHEMA, QuotientFilter, build, entries, merge
+from ratecraft.llm.screening import screen
 from ratecraft.operators.joins import fits_broadcast, join_totals
 from ratecraft.session import materialise, shuffle_partitions
 
@@ -39,7 +40,9 @@ def exact_copies(docs: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
     if fits_broadcast(repeated):
         counted = texts.join(F.broadcast(repeated), "fingerprint", "left")
     else:
-        counted = join_totals(texts, repeated, ["fingerprint"], "n_rows", "left")
+        possible, single = screen(texts, repeated, ["fingerprint"])
+        counted = join_totals(possible, repeated, ["fingerprint"], "n_rows", "left")
+        counted = counted.unionByName(single, allowMissingColumns=True)
     suspect_text = F.when(F.col("n_rows") > 1, F.col("text")).alias("text")
     routed = materialise(counted.select(*KEY, F.sha2("text", 256).alias("text_sha256"), suspect_text))
 

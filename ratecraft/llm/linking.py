@@ -4,7 +4,7 @@
 2. Keys that only one node holds are dropped, and the rest are turned into buckets.
 3. The most typical node of each bucket leads it. Any two candidates therefore have a leader in common.
 4. Each node is verified against the leader that it meets most often. This connects nearly every group of copies.
-5. Wherever a leader and a follower are still apart, everyone around that leader is compared exactly.
+5. Wherever a leader and a follower are still apart, all who could be alike around that leader are compared exactly.
 
 Two documents thus end in one class whenever they share a bucket and are alike. No bucket is capped or skipped.
 """
@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.draws import uniform
-from ratecraft.llm.corpus import KEY, keyed_texts, seniority
+from ratecraft.llm.corpus import KEY, join_exceptions, keyed_texts, seniority
 from ratecraft.llm.minhash import Similarity
 from ratecraft.llm.verification import all_links, links_to_core
 from ratecraft.operators.components import both_ways, roots
-from ratecraft.operators.joins import join_totals, lookup_unique
+from ratecraft.operators.joins import join_totals
 from ratecraft.session import materialise
 
 # Adds one row per ``bucket`` to rows that have the array of a node's shared ``keys``.
@@ -39,7 +39,7 @@ def verified_classes(
     involved = follows.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
     candidates = materialise(nodes.join(involved, "node").select("node", "n_shingles", "first"))
     wanted = candidates.select("first.doc_id", "first.version", "node")
-    texts = lookup_unique(keyed_texts(docs), wanted, KEY, "inner").select("node", "text").dropDuplicates(["node"])
+    texts = join_exceptions(keyed_texts(docs), wanted, "inner").select("node", "text").dropDuplicates(["node"])
     components = _components(candidates.drop("first"), follows, materialise(texts), similarity, block_shingles)
 
     linked = candidates.join(components, "node").select("node", "root", "first")
