@@ -38,13 +38,16 @@ def links_to_core(members: DataFrame, texts: DataFrame, similarity: Similarity,
 
 def all_links(members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Like ``links_to_core``, but blocks of strays also meet each other, so no link within a home is missed."""
-    blocks = _count_blocks(members, block_shingles)
+    blocks, last_partner = _count_blocks(members, block_shingles), F.col("stray_blocks") - 1
     crowded = blocks.where("crowded")
-    if not crowded.isEmpty():
-        hopeless = _too_distinctive(join_totals(members, crowded, ["home"], "n_members"), texts, similarity)
-        members = materialise(members.join(hopeless, ["home", "node"], "anti"))
-        blocks = _count_blocks(members, block_shingles)
-    return _links(members, blocks, texts, similarity, last_partner=F.col("stray_blocks") - 1)
+    if crowded.isEmpty():
+        return _links(members, blocks, texts, similarity, last_partner)
+    judged = _prospects(join_totals(members, crowded, ["home"], "n_members"), texts, similarity)
+    members = materialise(members.join(judged, ["home", "node"], "left").fillna(False).where("not hopeless"))
+    # Outliers, like the core, need not meet each other. They meet the other strays, and then the core's other members.
+    settled = materialise(members.withColumn("core", F.expr("core or outlier")))
+    of_strays = _links(settled, _count_blocks(settled, block_shingles), texts, similarity, last_partner)
+    return of_strays.union(links_to_core(members.where("core != outlier"), texts, similarity, block_shingles))
 
 
 def _count_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -64,11 +67,13 @@ def _count_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     return materialise(blocks.where("stray_blocks > 0"))
 
 
-def _too_distinctive(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that provably have no link to another component of their home.
+def _prospects(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``home, node, hopeless, outlier``, from the shingles that a component shares with any other of its home.
 
-    A link needs the threshold's share of a text's shingles to occur in the other text. Counting the shingles that a
-    component shares with anyone at all clears, in linear time, the crowds that only have a template in common.
+    A text's other shingles are private, and a pair's union holds the private shingles of both texts. A ``hopeless``
+    text misses the threshold by its own alone. An ``outlier`` misses it with every text that has as many, so no two
+    outliers are alike (Xiao et al., 2008). A crowd that has only a template in common thus takes linear time, however
+    close to the threshold it comes.
     """
     worded = members.join(texts, "node").select("home", "component", "text")
     held = worded.mapInArrow(partial(_shingles, similarity.shingle_words), "home long, component long, shingle long")
@@ -79,7 +84,9 @@ def _too_distinctive(members: DataFrame, texts: DataFrame, similarity: Similarit
     shared = changes.groupBy("home", "component").agg(F.sum("change").alias("n_shared"), F.count("*").alias("n"))
     part, whole = similarity.ratio
     compared = join_totals(members, materialise(shared), ["home", "component"], "n")
-    return compared.where(F.col("n_shared") * whole < F.col("n_shingles") * part).select("home", "node")
+    size, overlap = F.col("n_shingles"), F.least("n_shared", "n_shingles")
+    hopeless, outlier = (overlap * whole < union * part for union in (size, 2 * size - overlap))
+    return compared.select("home", "node", hopeless.alias("hopeless"), outlier.alias("outlier"))
 
 
 def _shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

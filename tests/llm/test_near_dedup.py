@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratecraft.catalogue import equivalent_sql
+from ratecraft.llm import verification
 from ratecraft.llm.minhash import Similarity
 from ratecraft.llm.near_dedup import drop_near_copies, near_copies, table_keys, tensor_shape
 from ratecraft.llm.queries import near_duplicates
@@ -81,6 +82,28 @@ def test_strays_in_different_blocks_of_a_crowded_home_still_meet(spark):
     assert {tuple(sorted(link)) for link in links.collect()} == {(node, node + 50) for node in range(20)}
 
 
+def test_a_crowd_just_under_the_threshold_takes_linear_work_and_loses_no_link(spark, monkeypatch):
+    # With 15 words of its own a text is 0.76 like the others, and 0.83 like one with 5 words of its own.
+    n, template = 150, prose("template", 100)
+    homes = {0: {}, 1000: {1000: 5}, 2000: {2007: 5}}
+    own_words = {node: short.get(node, 15) for home, short in homes.items() for node in range(home, home + n)}
+    texts = [(node, f"{template} {prose(node, count)}") for node, count in own_words.items()]
+    members = [(node - node % 1000, node, node, node in homes, 96 + count) for node, count in own_words.items()]
+    members = small_frame(spark, members, "home long, node long, component long, core boolean, n_shingles long")
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(tile, *settings):
+        compared.add(len(tile))
+        return spanning_links(tile, *settings)
+
+    monkeypatch.setattr(verification, "spanning_links", counting)
+    labels = np.arange(3000)
+    for link in all_links(members, small_frame(spark, texts, "node long, text string"), Similarity(), 600).collect():
+        labels[np.isin(labels, labels[list(link)])] = labels[list(link)].min()
+    assert labels[list(own_words)].tolist() == [*range(n), *[1000] * n, *[2000] * n]
+    assert len(texts) <= compared.value + len(homes) < 3 * len(texts)
+
+
 def test_odd_rows_keep_one_of_each_class(spark):
     text, long = prose("text", 200), prose("long", 200_000)
     stay = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (6, "two words more")]
