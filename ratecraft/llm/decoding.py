@@ -16,6 +16,7 @@ from html import unescape
 from typing import NamedTuple
 
 import numpy as np
+import zstandard
 
 Span = tuple[int, int]
 
@@ -28,6 +29,18 @@ class Decoded(NamedTuple):
     source_span: Callable[[int, int], Span]
 
 
+class _Zstandard:
+    """A Zstandard frame, read like the standard library's streams. A few bytes give at most a few 128 KiB blocks."""
+
+    def __init__(self) -> None:
+        self.frame, self.eof, self.unused_data = zstandard.ZstdDecompressor().decompressobj(), False, b""
+
+    def decompress(self, data: memoryview, max_length: int) -> bytes:
+        content = self.frame.decompress(data)
+        self.eof, self.unused_data = self.frame.eof, self.frame.unused_data
+        return content[:max_length]
+
+
 # Ways to write one character: percent, backslash and HTML escapes, UTF-8 bytes, and wide or styled look-alikes.
 _ESCAPES = (
     r"%[0-9A-Fa-f]{2}|\\x[0-9A-Fa-f]{2}|[\\%]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}"
@@ -44,6 +57,8 @@ _FORMATS = {
     "zlib": ("\x78[\x01\\^\x9c\xda]", zlib.decompressobj),
     "bzip2": ("BZh[1-9]1AY&SY", bz2.BZ2Decompressor),
     "xz": ("\xfd7zXZ\x00", lzma.LZMADecompressor),
+    "zstd": ("[(]\xb5/\xfd", _Zstandard),
+    "zip": ("PK\x03\x04[\x00-\xff]{4}\x08\x00", partial(zlib.decompressobj, -15)),
 }
 
 # Twelve bytes, the shortest secret, take sixteen characters of base64.
@@ -117,12 +132,18 @@ def _inflated(text: str, max_bytes: int) -> Iterator[Decoded]:
     for encoding, (magic, opener) in _FORMATS.items():
         for header in re.finditer(magic, text):
             data = data or memoryview(text.encode("latin-1", "replace"))
-            content, n_read = _read_stream(opener(), data[header.start() :], max_bytes)
-            stream = header.start(), header.start() + n_read
+            first = _zip_entry_start(data, header.start()) if encoding == "zip" else header.start()
+            content, n_read = _read_stream(opener(), data[first:], max_bytes)
+            stream = header.start(), first + n_read
             if content:
                 yield Decoded(encoding, content.decode("latin-1"), lambda *_, stream=stream: stream)
 
 
+def _zip_entry_start(data: memoryview, header: int) -> int:
+    """An entry's header has 30 bytes, the last four of which give the lengths of the two fields that follow it."""
+    return header + 30 + sum(int.from_bytes(data[header + at : header + at + 2], "little") for at in (26, 28))
+
+
 def _read_stream(stream, data: memoryview, max_bytes: int) -> tuple[bytearray, int]:
     """Feed a stream in small steps, so that a damaged or cut-off one still gives what comes before the damage."""
     content, n_read = bytearray(), 0
@@ -130,7 +151,7 @@ def _read_stream(stream, data: memoryview, max_bytes: int) -> tuple[bytearray, i
         step = data[n_read : n_read + 16]
         try:
             content += stream.decompress(step, max_bytes - len(content))
-        except (zlib.error, lzma.LZMAError, OSError):
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
             break
         n_read += len(step) - len(stream.unused_data)
     return content, n_read

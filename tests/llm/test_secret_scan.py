@@ -4,13 +4,16 @@ import base64
 import bz2
 import gzip
 import hashlib
+import io
 import lzma
 import random
 import re
+import zipfile
 import zlib
 from urllib.parse import quote, quote_plus
 
 import pandas as pd
+import zstandard
 
 from ratecraft.llm import secret_scan
 from ratecraft.llm.decoding import Decoded
@@ -68,6 +71,7 @@ def test_each_encoding_is_unwrapped_and_mapped_to_its_place(spark):
         quote(zlib.compress(raw, 9)): ["escapes", "zlib"],
         b64(bz2.compress(raw)).rstrip("="): ["base64", "bzip2"],
         b64(lzma.compress(raw + b" " * 300)).rstrip("="): ["base64", "xz"],
+        quote(zstandard.compress(raw + b" password made up" * 20 + prose("filler", 300).encode())): ["escapes", "zstd"],
         b64(gzip.compress(b64(quote(ASSIGNED)).encode(), mtime=0)).rstrip("="): ["base64", "gzip", "base64", "escapes"],
     }
     found = findings_of(spark, [f"😀é {blob} end" for blob in hidden])
@@ -83,6 +87,21 @@ def test_a_span_inside_base64_covers_only_the_secret(spark):
     assert [(found[0], found[3]) for found in damaged] == [("access", ["base64", "gzip"])]
 
 
+def test_each_entry_of_a_zip_archive_is_scanned(spark):
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as entries:
+        for name, content in {"app.env": ASSIGNED, "notes/é.txt": prose("notes", 50), "key": ACCESS_KEY}.items():
+            entries.writestr(name, content)
+    (first, second), cut_off = findings_of(spark, [b64(archive.getvalue()), b64(archive.getvalue()[:27])])
+    assert (first[0], second[0]) == ("assign", "access") and first[3] == second[3] == ["base64", "zip"]
+    assert 0 == first[1] < first[2] < second[1] and not cut_off
+
+
+def test_a_zstandard_bomb_is_reported():
+    found = secret_scan.scan_layers(b64(zstandard.compress(b" " * 50_000_000)), max_expansion=4)
+    assert {one["kind"] for one in found} == {"unscanned"}
+
+
 def test_a_bomb_is_reported_and_random_data_is_not(spark):
     bomb = b64(gzip.compress(gzip.compress(b" " * 30_000_000)))
     exploding, noise = findings_of(spark, [f"{ASSIGNED} {bomb}", b64(random.Random(1).randbytes(60_000))])
