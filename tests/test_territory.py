@@ -137,9 +137,10 @@ def test_nearest_targets_with_ties_clumps_and_distant_seekers(spark):
     )
 
 
-def test_elimination_over_several_levels_equals_the_dense_solution(spark, as_if_large):
+@pytest.mark.parametrize("n_rows, max_level", [(7, 4), (11, 1)], ids=["merged tiles", "borders in blocks"])
+def test_elimination_over_several_levels_equals_the_dense_solution(spark, as_if_large, n_rows, max_level):
     random = np.random.default_rng(0)
-    sectors = grid_sectors(7, 19).drop([8, 9, 27, 60, 61]).reset_index(drop=True).eval("grid_row = grid_row - 3")
+    sectors = grid_sectors(n_rows, 19).drop([8, 9, 27, 60, 61]).reset_index(drop=True).eval("grid_row = grid_row - 3")
     adjacency, n = queen(sectors), len(sectors)
     adjacency[0, n - 1] = adjacency[n - 1, 0] = 1
     precision, observed, z = random.choice([0, 0.5, 30], n), random.normal(size=n), random.normal(size=n)
@@ -147,7 +148,7 @@ def test_elimination_over_several_levels_equals_the_dense_solution(spark, as_if_
     edges = spark.createDataFrame(
         pd.DataFrame(sectors.postcode_sector.to_numpy()[np.argwhere(adjacency)], columns=["node", "neighbour"])
     )
-    tiled = TiledMap.build(areas, "postcode_sector", edges, leaf_bits=1)
+    tiled = TiledMap.build(areas, "postcode_sector", edges, leaf_bits=1, max_level=max_level)
     field = Field.on(tiled, areas.withColumn("covariates", F.array(F.lit(1.0), "z")))
     settings = [Setting(0.5, 0.1, 0.25), Setting(2.0, 0.02, 0.75)]
 
