@@ -87,6 +87,33 @@ class BoostedFit:
         return {name: 100 * gain / (sum(gains.values()) or 1) for name, gain in gains.items()}
 
 
+@dataclass(frozen=True)
+class RatingCells:
+    """Rows binned and added up once, for any number of trainings. ``totals`` has one row per part."""
+
+    bins: Bins
+    family: Family
+    cells: DataFrame
+    totals: Sequence[Sequence[float]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, response: Response, bins: Bins, part: Column) -> "RatingCells":
+        """Add up the rows that have the same codes and ``part``."""
+        cells = materialise(response.cells(rows, [*bins.codes(), part.alias("part")]).drop("squares"))
+        totals = cells.groupBy("part").sum("n_rows", "weight", "total", "least_loss").collect()
+        return cls(bins, response.family, cells.drop("least_loss"), totals)
+
+    def boost(self, trials: Sequence[Trial], patience: int | None = None) -> list[BoostedFit]:
+        """Train every trial as ``boost`` does, without reading the rows again."""
+        fits = [_start(trial, self.bins, self.family, self.totals) for trial in trials]
+        if trainable := [fit for fit in fits if not fit.failure]:
+            training = _Training([fit.trial for fit in trainable], self.bins.slots(), self.family, patience)
+            train = _trial_by_trial if fits_broadcast(self.cells) else _pass_by_pass
+            for fit, grown in zip(trainable, train(training, self.cells, [fit.intercept for fit in trainable])):
+                _finish(fit, **grown)
+        return fits
+
+
 def boost(
     rows: DataFrame,
     response: Response,
@@ -106,15 +133,7 @@ def boost(
         return []
     bins = Bins.learn(rows.where(part.isin(sorted({p for t in trials for p in t.train}))), features, max_cuts)
     used = rows.where(part.isin(sorted({p for t in trials for p in (*t.train, *t.valid)})))
-    cells = materialise(response.cells(used, [*bins.codes(), part.alias("part")]).drop("squares"))
-    totals = cells.groupBy("part").sum("n_rows", "weight", "total", "least_loss").collect()
-    fits = [_start(trial, bins, response.family, totals) for trial in trials]
-    if trainable := [fit for fit in fits if not fit.failure]:
-        training = _Training([fit.trial for fit in trainable], bins.slots(), response.family, patience)
-        train = _trial_by_trial if fits_broadcast(cells) else _pass_by_pass
-        for fit, grown in zip(trainable, train(training, cells.drop("least_loss"), [f.intercept for f in trainable])):
-            _finish(fit, **grown)
-    return fits
+    return RatingCells.of(used, response, bins, part).boost(trials, patience)
 
 
 def boost_one(

@@ -21,13 +21,21 @@ def reconstruction_error(features: Sequence[str]) -> Column:
 
 
 def level_relativities(
-    rows: DataFrame, levels: Mapping[str, Column], bases: Mapping[str, str] | None, exposure: str = "exposure_years"
+    rows: DataFrame,
+    levels: Mapping[str, Column],
+    bases: Mapping[str, str] | None,
+    exposure: str = "exposure_years",
+    count: str | None = None,
 ) -> DataFrame:
     """Each level's exposure-weighted mean attribution, as a relativity to its feature's base, with 95% bounds.
 
-    ``levels`` gives each feature's level or band. Without ``bases``, the largest level is the base.
+    ``levels`` gives each feature's level or band. Without ``bases``, the largest level is the base. Policies with
+    equal features may come as one row, with their summed exposure and their number in ``count``.
     """
+    n_obs, total, squares = (F.sum(F.col("n") * factor) for factor in (1, F.col("phi"), F.col("phi") ** 2))
+    scatter = F.greatest(squares - total**2 / n_obs, F.lit(0.0))
     stacked = rows.select(
+        (F.col(count) if count else F.lit(1)).alias("n"),
         F.col(exposure).alias("weight"),
         one_row_each(
             {"feature": name, "factor_level": level.cast("string"), "phi": F.col(f"phi_{name}")}
@@ -38,10 +46,10 @@ def level_relativities(
         stacked.where(F.col("factor_level").isNotNull())
         .groupBy("feature", "factor_level")
         .agg(
-            F.count("*").alias("n_obs"),
+            n_obs.alias("n_obs"),
             F.sum("weight").alias("exposure"),
             weighted_mean("phi", "weight").alias("mean_attribution"),
-            (F.var_samp("phi") / F.count("*")).alias("variance"),
+            F.try_divide(scatter / n_obs, n_obs - 1).alias("variance"),
         )
     )
     candidates = means if bases is None else means.where(F.col("factor_level") == map_levels("feature", bases))

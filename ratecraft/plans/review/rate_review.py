@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql.types import StructType
 from ratecraft.functions.columns import positive
 from ratecraft.functions.deviance import GAMMA, deviance_per_exposure
 from ratecraft.operators import conformal, metrics, validation
-from ratecraft.operators.boosting import Trial, boost, boost_one
+from ratecraft.operators.binning import Bins
+from ratecraft.operators.boosting import RatingCells, Trial
 from ratecraft.operators.families import Response
 from ratecraft.operators.growing import BoostSettings
 from ratecraft.operators.guards import GateFailed, require_all
@@ -99,25 +101,24 @@ class RateReview:
     def tune(self) -> dict:
         """Choose each model's settings on the last of its own training years, so the test year stays unseen."""
         chosen = {}
-        for name, (rows, response, years) in self._training_sets().items():
-            trials = validation.tuning_trials(years, validation.search_settings(self.n_trials))
-            fits = boost(rows, response, MODEL_FEATURES, F.col("accident_year"), trials)
+        for name, (cells, years) in self._training_sets.items():
+            fits = cells.boost(validation.tuning_trials(years, validation.search_settings(self.n_trials)))
             self.run.publish(f"{name}_trials", validation.trial_table(self.run.spark, fits))
             chosen[f"{name}_settings"] = asdict(validation.best_settings(fits))
         return chosen
 
     def train(self) -> dict:
         """Fit and save both models, and validate the frequency settings on walk-forward folds in the same passes."""
-        spark, sets = self.run.spark, self._training_sets()
+        spark, sets = self.run.spark, self._training_sets
         settings = {name: BoostSettings(**self.facts[f"{name}_settings"]) for name in sets}
-        rows, response, years = sets["frequency"]
+        cells, years = sets["frequency"]
         # The last year chose the settings, so as a fold it would flatter them.
         folds = walk_forward_folds(years[:-1])
         trials = [Trial(years, settings=settings["frequency"]), *validation.fold_trials(folds, settings["frequency"])]
-        frequency, *fold_fits = boost(rows, response, MODEL_FEATURES, F.col("accident_year"), trials)
+        frequency, *fold_fits = cells.boost(trials)
         self.run.publish("validation_folds", validation.fold_table(spark, folds, fold_fits))
-        rows, response, _ = sets["severity"]
-        severity = boost_one(rows, response, MODEL_FEATURES, settings["severity"])
+        cells, years = sets["severity"]
+        (severity,) = cells.boost([Trial(years, settings=settings["severity"])])
 
         folder = f"models/{self.run.run_id}"
         specification = FeatureSpec.load(spark, self.run.path("feature_spec.json"))
@@ -154,9 +155,10 @@ class RateReview:
     def explain(self) -> dict:
         """Turn the frequency model into relativities, each feature's largest level being its base."""
         policies = self._features(self.facts["training_years"])
-        explained = with_attributions(policies, self._model("frequency"), MODEL_FEATURES)
+        alike = policies.groupBy(*MODEL_FEATURES).agg(F.sum("exposure_years").alias("years"), F.count("*").alias("n"))
+        explained = with_attributions(alike, self._model("frequency"), MODEL_FEATURES)
         levels = {name: F.col(name) for name in MODEL_FEATURES}
-        self.run.publish("relativities", level_relativities(explained, levels, bases=None))
+        self.run.publish("relativities", level_relativities(explained, levels, bases=None, exposure="years", count="n"))
         return {}
 
     def bound(self) -> dict:
@@ -209,16 +211,21 @@ class RateReview:
     def _model(self, name: str) -> TreeEnsemble:
         return TreeEnsemble.from_table(self.run.read(self.facts[f"{name}_model"]))
 
-    def _training_sets(self) -> dict[str, tuple[DataFrame, Response, list[int]]]:
-        """Each model's rows, response and years. Severity leaves the year before the test year for calibration."""
+    @cached_property
+    def _training_sets(self) -> dict[str, tuple[RatingCells, list[int]]]:
+        """Each model's cells and years. Severity leaves the year before the test year for calibration."""
         years = self.facts["training_years"]
         earlier = [year for year in years if year < self.facts["test_year"] - 1]
         return {
-            "frequency": (self._features(years), Response.frequency(), years),
-            "severity": (_with_cost(self._features(earlier)), Response.severity(), earlier),
+            "frequency": (_by_year(self._features(years), Response.frequency()), years),
+            "severity": (_by_year(_with_cost(self._features(earlier)), Response.severity()), earlier),
         }
 
 
+def _by_year(policies: DataFrame, response: Response) -> RatingCells:
+    return RatingCells.of(policies, response, Bins.learn(policies, MODEL_FEATURES), F.col("accident_year"))
+
+
 def _with_cost(policies: DataFrame) -> DataFrame:
     claims = policies.where(positive("claim_count", "incurred"))
     return claims.withColumn("severity", F.col("incurred") / F.col("claim_count"))

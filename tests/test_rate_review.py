@@ -7,9 +7,12 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from ratecraft.operators.shapley import with_attributions
+from ratecraft.plans.policies.preparation import MODEL_FEATURES, feature_table
 from ratecraft.plans.review.rate_review import RateReview, rate_review
+from ratecraft.sources.outputs import Run
 from tests import brute
-from tests.support import read_pandas, write_tables, written
+from tests.support import read_pandas, saved_model, write_tables, written
 
 
 def test_a_review_resumes_after_a_failure_and_rescales_a_model_whose_level_is_off(spark, odd, tmp_path, monkeypatch):
@@ -66,3 +69,22 @@ def test_changed_tables_start_a_new_review_and_a_short_history_keeps_its_gap(spa
     short, full = written(tmp_path / "audit_log").sort_values("n_training_rows").itertuples()
     assert full.mean_cv_deviance > 0 and full.validation_note is None and full.frequency_model != short.frequency_model
     assert math.isnan(short.mean_cv_deviance) and "too few years" in short.validation_note
+
+
+def test_on_a_large_book_the_model_beats_a_constant_and_relativities_equal_those_of_rows(spark, large, tmp_path):
+    audit = rate_review(spark, large, str(tmp_path)).first()
+    training = feature_table(Run.start(spark, "reading", str(tmp_path))).read().where("accident_year < 2024")
+    model = saved_model(tmp_path / written(tmp_path / "audit_log").frequency_model[0])
+    rows, scores = with_attributions(training, model, MODEL_FEATURES).toPandas(), written(tmp_path / "test_year_scores")
+    constant = rows.claim_count.sum() / rows.exposure_years.sum() * scores.exposure_years
+    assert audit.n_training_rows == len(rows) >= 100_000
+    assert audit.test_deviance < brute.deviances(scores.claim_count, constant).sum() / scores.exposure_years.sum()
+
+    regions = rows.eval("weighted = phi_region_code * exposure_years").groupby("region_code")
+    mean, error = regions.weighted.sum() / regions.exposure_years.sum(), regions.phi_region_code.sem()
+    base = regions.exposure_years.sum().idxmax()
+    found = written(tmp_path / "relativities").query("feature == 'region_code'").set_index("factor_level")
+    margin = 1.96 * np.hypot(error, error[base]) * (error.index != base)
+    assert found.n_obs.to_dict() == regions.size().to_dict()
+    assert found.relativity.to_dict() == approx(np.exp(mean - mean[base]).to_dict())
+    assert np.log(found.upper_ci / found.relativity).to_dict() == approx(margin.to_dict(), rel=1e-4)
