@@ -265,3 +265,8 @@ def test_every_severity_loss_learns_a_planted_effect(spark, odd, tmp_path):
     errors = training.severity_loss_comparison(spark, write_tables(tmp_path, motor_policies=policies)).collect()
     assert {row.loss for row in errors} == {"gamma", "tweedie", "squared"}
     assert max(row.rmse for row in errors) < 10
+
+
+def test_on_a_large_book_the_challenger_is_no_worse_than_the_linear_model(spark, large):
+    review = gbm_challenger_review(spark, large).first()
+    assert review.n_train >= 100_000 and review.gbm_deviance <= 1.005 * review.glm_deviance

@@ -89,3 +89,9 @@ def test_interval_release(spark, odd, tmp_path):
     assert recent.actual.between(lower, upper[90]).mean() == approx(0.9, abs=0.07)
     gate = json.loads((tmp_path / "coverage_gate.json").read_text())
     assert gate["passed"] == written(tmp_path / "coverage_log").gate_passed.all()
+
+
+def test_on_a_large_book_released_intervals_cover_about_nine_in_ten(spark, large):
+    published = conformal_interval_release(spark, large).toPandas()
+    assert len(published) >= 10_000
+    assert 0.82 <= published.actual.between(published.lower_bound, published.upper_bound).mean() <= 0.95
