@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.draws import DEFAULT_SEED, uniform
-from ratecraft.llm.corpus import KEY, keyed_rows, stored_size
+from ratecraft.llm.corpus import KEY, key_columns, keyed_rows, stored_size, with_decisions
 from ratecraft.operators.joins import join_groups, lookup
+from ratecraft.operators.ordering import with_position
 from ratecraft.session import materialise, shuffle_partitions, small_frame
 
 # A document with more copies than this has them made by several tasks.
@@ -76,20 +77,21 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = DEFAULT_SEED) -> Da
 
     Partitions follow each other in ``shuffle_key``, and are sorted by it, so written files read back in that order.
     """
-    sourced = lookup(keyed_rows(docs).withColumn("source", F.col("row.source").cast("string")), rates, ["source"])
-    n_copies = poisson_quantile(uniform(F.struct(*KEY), "copies", seed), F.col("rate"))
+    rows, identity = _numbered_repeats(docs), (*KEY, "repeat")
+    sourced = lookup(rows.withColumn("source", F.col("row.source").cast("string")), rates, ["source"])
+    n_copies = poisson_quantile(uniform(F.struct(*identity), "copies", seed), F.col("rate"))
     # A generator fixes the draw in a column, so that the filters below do not repeat it.
     drawn = sourced.withColumn("n_copies", F.explode(F.array(n_copies))).where("n_copies > 0")
     if not rates.where(F.col("rate") > _COPIES_PER_BUNDLE).isEmpty():
         firsts = F.sequence(F.lit(0), F.col("n_copies") - 1, F.lit(_COPIES_PER_BUNDLE))
         bundles = drawn.withColumn("first", F.explode(firsts))
-        later = bundles.where("first > 0").repartition(shuffle_partitions(docs.sparkSession), *KEY, "first")
+        later = bundles.where("first > 0").repartition(shuffle_partitions(docs.sparkSession), *identity, "first")
         bundles = bundles.where("first = 0").union(later)
     else:
         bundles = drawn.withColumn("first", F.lit(0))
     last = F.least(F.col("first") + _COPIES_PER_BUNDLE, F.col("n_copies")) - 1
     copies = bundles.withColumn("copy", F.explode(F.sequence("first", last)))
-    shuffle_key = uniform(F.struct(*KEY, "copy"), "order", seed).alias("shuffle_key")
+    shuffle_key = uniform(F.struct(*identity, "copy"), "order", seed).alias("shuffle_key")
     keyed = copies.select("row", "target_weight", "rate", "n_copies", "copy", shuffle_key)
     # The keys are uniform, so equal ranges of them are balanced and no pass is needed to sample boundaries.
     n_ranges = shuffle_partitions(docs.sparkSession)
@@ -107,6 +109,23 @@ def mix_sources(
     """The documents, with all their columns, repeated and shuffled so that sources have their target shares of bytes.
 
     The shares hold in expectation; see ``repetition_rates`` for the settings. Copies keep their ``doc_id``. Null ids
-    and null or empty texts are drawn like any others. Repeated rows draw the same count, and no rows give no rows.
+    and null or empty texts are drawn like any others. Each repeat of a row draws for itself. No rows give no rows.
     """
     return replicate(docs, repetition_rates(docs, weights, temperature, epochs), seed).select("row.*")
+
+
+def _numbered_repeats(docs: DataFrame) -> DataFrame:
+    """``keyed_rows`` with a ``repeat`` number that tells the rows of a repeated document apart, and is otherwise null.
+
+    Without it a crowd of equal rows would draw one count and one place in the order, and so land in a single task.
+    """
+    unnumbered = F.lit(None).cast("long")
+    # The ids alone rule out repeats in most tables, so that no text has to be read for this.
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return keyed_rows(docs).withColumn("repeat", unnumbered)
+    repeated = materialise(docs.groupBy(*key_columns()).count().where("count > 1").select(*KEY))
+    # Only rows that are equal in every column tie, and the origin lets a crowd of them spread over partitions.
+    order = {"content": F.xxhash64(F.col("row").cast("string")), "origin": F.spark_partition_id()}
+    ranked = with_position(materialise(with_decisions(docs, repeated, "semi").withColumns(order)), list(order))
+    single = with_decisions(docs, repeated, "anti").withColumn("repeat", unnumbered)
+    return single.unionByName(ranked.select(*KEY, "row", F.col("position").alias("repeat")))
