@@ -1,8 +1,9 @@
 """Reading the event feed exactly once, and keeping a result table up to date from it."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import utc_day
@@ -12,6 +13,35 @@ from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import SCHEMAS
 from ratecraft.sources.versioned import VersionedTable
 
+# Tables are written whole once in this many batches, which bounds the number of writes that a reader has to merge.
+_BATCHES_PER_FOLD = 16
+
+
+@dataclass(frozen=True)
+class Report:
+    """How daily totals become a result with at most one row per model and ``period``.
+
+    ``periods_of_day`` is the array of periods that an ``event_date`` counts towards. ``summarise`` gets the totals
+    once for each of them, and returns ``model_name`` and the period as its first two columns.
+    """
+
+    period: str
+    periods_of_day: Column
+    summarise: Callable[[DataFrame], DataFrame]
+
+    def whole(self, totals: DataFrame) -> DataFrame:
+        """The result for all periods."""
+        return self.summarise(self._by_period(totals))
+
+    def changes(self, totals: DataFrame, changed: DataFrame) -> DataFrame:
+        """The result for the periods that the ``changed`` totals count towards. One without a row has only its key."""
+        key = ["model_name", self.period]
+        touched = self._by_period(changed).select(*key).distinct()
+        return touched.join(self.summarise(self._by_period(totals).join(touched, key, "semi")), key, "left")
+
+    def _by_period(self, totals: DataFrame) -> DataFrame:
+        return totals.withColumn(self.period, F.explode(self.periods_of_day))
+
 
 def read_events(
     spark: SparkSession, path: str, event_types: Sequence[str], files_per_batch: int | None = None
@@ -34,32 +64,33 @@ def read_events(
     return thinned.dropDuplicates(["event_id"])
 
 
-def result_table(run: Run) -> VersionedTable:
-    """The table that a streaming job keeps up to date. Each batch commits one version of it."""
-    return VersionedTable(run.spark, run.path("results"))
+def read_results(spark: SparkSession, out_dir: str, version: int | None = None) -> DataFrame:
+    """The table that a streaming job keeps up to date, by default its latest version. Each batch commits one."""
+    path = f"{out_dir.rstrip('/')}/results"
+    model, period, *figures = VersionedTable(spark, path).written_rows().drop("table_version").columns
+    return VersionedTable(spark, path, key=(model, period)).read(version).dropna("all", subset=figures)
 
 
-def maintain(
-    run: Run,
-    totals: DataFrame,
-    keys: Sequence[str],
-    report: Callable[[DataFrame], DataFrame],
-    every: str | None = None,
-) -> DataFrame:
-    """Run a streaming aggregate, and after each batch store the ``report`` of all its totals so far.
+def maintain(run: Run, totals: DataFrame, keys: Sequence[str], report: Report, every: str | None = None) -> DataFrame:
+    """Run a streaming aggregate, and keep the ``report`` of all its totals so far in a stored table.
 
-    A batch delivers the new totals of the keys it touched, not increments, so replaying it after a
-    stop changes nothing. The job ends when it has caught up, unless ``every`` gives an interval such
-    as '5 minutes' at which to keep going.
+    A batch writes only the totals that it touched and the results that rest on them. These are new
+    values, not increments, so replaying a batch after a stop changes nothing. The job ends when it
+    has caught up, unless ``every`` gives an interval such as '5 minutes' at which to keep going.
     """
-    stored, results = VersionedTable(run.spark, run.path("totals")), result_table(run)
+    stored = VersionedTable(run.spark, run.path("totals"), key=keys)
+    results = VersionedTable(run.spark, run.path("results"))
     nothing = small_frame(run.spark, [], totals.schema.toDDL())
 
     def store(batch: DataFrame, batch_id: int) -> None:
         changed = materialise(batch)
-        unchanged = (stored.read() if stored.exists() else nothing).join(changed, list(keys), "left_anti")
-        stored.overwrite(unchanged.unionByName(changed).hint("rebalance"), batch_id=batch_id)
-        results.overwrite(report(stored.read()), batch_id=batch_id)
+        if batch_id % _BATCHES_PER_FOLD:
+            stored.upsert(changed.hint("rebalance"), batch_id=batch_id)
+            results.upsert(report.changes(stored.read(), changed), batch_id=batch_id)
+        else:
+            unchanged = (stored.read() if stored.exists() else nothing).join(changed, list(keys), "left_anti")
+            stored.overwrite(unchanged.unionByName(changed).hint("rebalance"), batch_id=batch_id)
+            results.overwrite(report.whole(stored.read()), batch_id=batch_id)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint"))
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -68,4 +99,4 @@ def maintain(
         query.awaitTermination()
     finally:
         query.stop()
-    return results.read() if results.exists() else report(nothing)
+    return read_results(run.spark, run.folder) if results.exists() else report.whole(nothing)

@@ -13,7 +13,7 @@ from ratecraft.session import materialise
 from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import table_path
 from ratecraft.sources.versioned import VersionedTable
-from ratecraft.streaming.feed import maintain, read_events
+from ratecraft.streaming.feed import Report, maintain, read_events
 
 MODEL_DAY = ["model_name", "event_date"]
 
@@ -44,12 +44,13 @@ def stream_weekly_ae(
     """Actual against expected claims per model and UTC week, with normal 95% bounds and a traffic light."""
 
     def weekly(days: DataFrame) -> DataFrame:
-        weeks = days.groupBy("model_name", F.trunc("event_date", "week").alias("week_start"))
+        weeks = days.groupBy("model_name", "week_start")
         totals = weeks.agg(*(F.sum(name).alias(name) for name in ("actual", "exposure", "expected")))
         return with_ae_ratio(totals, exact=False).withColumn("band", Thresholds().ae_band("ae_ratio"))
 
     run = Run.start(spark, "stream_weekly_ae", out_dir)
-    return maintain(run, _daily_claims(spark, data_dir, files_per_batch), MODEL_DAY, weekly, every)
+    report = Report("week_start", F.array(F.trunc("event_date", "week")), weekly)
+    return maintain(run, _daily_claims(spark, data_dir, files_per_batch), MODEL_DAY, report, every)
 
 
 def stream_breach_alerts(
@@ -66,14 +67,14 @@ def stream_breach_alerts(
     """
 
     def breaches(days: DataFrame) -> DataFrame:
-        windows = days.withColumn("window_end", F.explode(F.sequence("event_date", F.date_add("event_date", 6))))
-        totals = windows.groupBy("model_name", "window_end").agg(*(F.sum(n).alias(n) for n in ("actual", "expected")))
+        totals = days.groupBy("model_name", "window_end").agg(*(F.sum(n).alias(n) for n in ("actual", "expected")))
         breached = with_ae_ratio(totals).where((F.col("ci_lower") > 1) | (F.col("ci_upper") < 1))
         direction = F.when(F.col("ae_ratio") > 1, "HIGH").otherwise("LOW")
         return breached.drop("ci_lower", "ci_upper").withColumn("direction", direction)
 
     run = Run.start(spark, "stream_breach_alerts", out_dir)
-    return maintain(run, _daily_claims(spark, data_dir, files_per_batch), MODEL_DAY, breaches, every)
+    report = Report("window_end", F.sequence("event_date", F.date_add("event_date", 6)), breaches)
+    return maintain(run, _daily_claims(spark, data_dir, files_per_batch), MODEL_DAY, report, every)
 
 
 def _frozen_reference(run: Run, data_dir: str) -> DataFrame:
@@ -137,4 +138,4 @@ def stream_daily_psi(
         scored = days.join(reference, "model_name").select(*MODEL_DAY, "n_quotes", "mean_score", psi)
         return scored.withColumn("band", Thresholds().stability_band("psi"))
 
-    return maintain(run, counts, [*MODEL_DAY, "bin_no"], indices, every)
+    return maintain(run, counts, [*MODEL_DAY, "bin_no"], Report("event_date", F.array("event_date"), indices), every)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ratecraft.catalogue import equivalent_sql
 from ratecraft.sources.tables import table_path
 from ratecraft.sources.versioned import VersionedTable
+from ratecraft.streaming import feed
 from ratecraft.streaming.monitors import stream_breach_alerts, stream_daily_psi, stream_weekly_ae
 from tests.support import assert_same_rows, read_pandas, run_sql, write_tables
 
@@ -30,15 +31,15 @@ def test_shuffled_files_and_a_crash_change_nothing(spark, odd, tmp_path, monkeyp
     )
     deliver(data, first)
     deliver(data, second)
-    overwrite = VersionedTable.overwrite
+    upsert = VersionedTable.upsert
 
     def crash_between_the_two_tables(table, rows, **notes):
         if table.path.endswith("results") and notes["batch_id"] == 1:
             raise RuntimeError("stopped for the test")
-        return overwrite(table, rows, **notes)
+        return upsert(table, rows, **notes)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedTable, "overwrite", crash_between_the_two_tables)
+        patch.setattr(VersionedTable, "upsert", crash_between_the_two_tables)
         job(spark, str(data), out, files_per_batch=1)
     deliver(data, last)
     # The stored reference must outlive the predictions that it came from.
@@ -46,13 +47,35 @@ def test_shuffled_files_and_a_crash_change_nothing(spark, odd, tmp_path, monkeyp
     assert_same_rows(job(spark, str(data), out, files_per_batch=1), run_sql(equivalent_sql(job), odd))
 
 
-def test_late_claims_withdraw_an_alert(spark, tmp_path):
-    def arrive(events):
-        when = {"model_name": "core", "event_time": datetime(2024, 10, 1, 23, 30, tzinfo=UTC)}
-        staged = write_tables(tmp_path / "staged", risk_events=[when | event for event in events])
-        deliver(tmp_path, pq.read_table(table_path(staged, "risk_events")))
-        return stream_breach_alerts(spark, str(tmp_path), str(tmp_path / "out")).collect()
+def arrive(spark, folder, job, day, events):
+    when = {"model_name": "core", "event_time": datetime(2024, 10, day, 23, 30, tzinfo=UTC)}
+    staged = write_tables(folder / "staged", risk_events=[when | event for event in events])
+    deliver(folder, pq.read_table(table_path(staged, "risk_events")))
+    return job(spark, str(folder), str(folder / "out")).collect()
 
-    alerts = arrive([{"event_id": 0, "event_type": "exposure", "freq_pred": 0.5, "exposure_years": 10.0}])
+
+def exposure(event_id, years):
+    return {"event_id": event_id, "event_type": "exposure", "freq_pred": 0.5, "exposure_years": years}
+
+
+def claims(*event_ids):
+    return [{"event_id": event_id, "event_type": "claim"} for event_id in event_ids]
+
+
+def test_late_events_withdraw_an_alert_and_raise_it_again(spark, tmp_path):
+    alerts = arrive(spark, tmp_path, stream_breach_alerts, 1, [exposure(0, 10.0)])
     assert sorted((alert.window_end.day, alert.direction) for alert in alerts) == [(day, "LOW") for day in range(1, 8)]
-    assert arrive([{"event_id": number, "event_type": "claim"} for number in (1, 2, 3)]) == []
+    assert arrive(spark, tmp_path, stream_breach_alerts, 1, claims(1, 2, 3)) == []
+    again = arrive(spark, tmp_path, stream_breach_alerts, 6, claims(*range(4, 14)))
+    assert sorted((alert.window_end.day, alert.actual, alert.expected) for alert in again) == [(6, 13, 5), (7, 13, 5)]
+    assert sorted(feed.read_results(spark, str(tmp_path / "out"), version=0).collect()) == sorted(alerts)
+
+
+def test_a_batch_writes_only_what_it_touched_until_the_tables_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "_BATCHES_PER_FOLD", 3)
+    for day, events in [(1, [exposure(0, 4.0)]), (8, [exposure(1, 6.0)]), (2, claims(2)), (15, claims(3, 4))]:
+        weeks = arrive(spark, tmp_path, stream_weekly_ae, day, events)
+    assert {week.week_start.day: (week.actual, week.expected) for week in weeks} == {30: (1, 2), 7: (0, 3), 14: (2, 0)}
+    for name, written in {"totals": [1, 1, 1, 4], "results": [1, 1, 1, 3]}.items():
+        versions = VersionedTable(spark, str(tmp_path / "out" / name)).versions()
+        assert [version.rows_written for version in versions] == written
