@@ -255,6 +255,25 @@ def test_territory_rating(spark, odd, tmp_path):
     assert rebased.relativity.to_numpy() == approx(expected.to_numpy()) and graph.stat().st_mtime_ns == stored_at
 
 
+def test_a_rating_run_takes_in_thousands_of_sectors_without_outlines(spark, small, tmp_path):
+    mapped, (rows, cols) = read_pandas(small, "sectors"), np.divmod(np.arange(12_500), 125)
+    unmapped = {
+        "postcode_sector": [f"ZZ{row} {col}" for row, col in zip(rows, cols)],
+        "grid_row": rows,
+        "grid_col": mapped.grid_col.max() + 1 + cols,
+        "easting": int(mapped.easting.max()) + 1000 * (1 + cols),
+        "northing": int(mapped.northing.min()) + 1000 * rows,
+    }
+    sectors = pd.concat([mapped, pd.DataFrame(unmapped)], ignore_index=True)
+    data = write_tables(tmp_path / "data", sectors=sectors, motor_policies=read_pandas(small, "motor_policies"))
+    found = rating.territory_rating_run(spark, data, str(tmp_path / "out")).toPandas()
+    assert sorted(found.postcode_sector) == sorted(sectors.postcode_sector)
+    assert found.ln_offset.sum() == approx(0, abs=1e-6) and found.observed.sum() == approx(found.expected.sum())
+    assert found.relativity.between(found.lower_95, found.upper_95, inclusive="neither").all()
+    assert json.loads((tmp_path / "out" / "fit.json").read_text())["converged"]
+    assert len(written(tmp_path / "out" / "territory_factors")) == len(sectors)
+
+
 @pytest.mark.parametrize("tables", ["odd", "medium"])
 def test_morans_i(spark, request, tables):
     sectors = experience(request.getfixturevalue(tables))
