@@ -5,6 +5,8 @@ back, so texts stay where they were read whenever those exceptions are measured
 sorts out the texts that have to be shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,13 +72,13 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
-def join_exceptions(rows: DataFrame, exceptions: DataFrame, how: str) -> DataFrame:
+def join_exceptions(rows: DataFrame, exceptions: DataFrame, how: str, on: Sequence[str] = KEY) -> DataFrame:
     """An inner, left, semi or anti join of keyed rows to a table that has at most one row per document."""
     exceptions = materialise(exceptions)
     if fits_broadcast(exceptions):
-        return join_groups(rows, F.broadcast(exceptions), KEY, how)
-    possible, unaffected = screen(rows, exceptions, KEY)
-    joined = join_groups(possible, exceptions.hint("merge"), KEY, how)
+        return join_groups(rows, F.broadcast(exceptions), on, how)
+    possible, unaffected = screen(rows, exceptions, on)
+    joined = join_groups(possible, exceptions.hint("merge"), on, how)
     return joined if how in ("inner", "semi") else joined.unionByName(unaffected, allowMissingColumns=True)
 
 

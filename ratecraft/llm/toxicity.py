@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.draws import uniform
-from ratecraft.llm.corpus import KEY, LABELS, keyed_texts, send_small_batches, whole_text
+from ratecraft.llm.corpus import KEY, LABELS, join_exceptions, keyed_texts, send_small_batches, whole_text
 from ratecraft.llm.label_model import MAX_VOTERS, UNLABELLED, LabelModel, fit_label_model, logistic
 from ratecraft.llm.lexicons import mined_voters, surest_signs
 from ratecraft.llm.terms import Wording
 from ratecraft.llm.voters import ENGLISH_VOTERS, Voter, cast_votes
 from ratecraft.llm.words import portions
-from ratecraft.session import materialise, small_frame, spread, union_all
+from ratecraft.session import materialise, small_frame, spread
 
 THRESHOLD = 0.5
 
@@ -36,9 +36,10 @@ _STEPS, _LEARNING_RATE, _L1, _L2 = 400, 0.3, 0.3, 0.01
 class Training:
     """The bounds on what the classifier is fitted to. Voting, the label model and scoring cover all documents.
 
-    Up to ``max_labels`` labelled documents of each class are used, the classifier has the voters' terms and
-    ``n_terms`` more, and it is trained on up to ``max_rows`` documents with posterior labels. Both samples are drawn
-    by hash.
+    Every label counts towards the terms' precisions and the label model, so both see the classes' true shares. Up to
+    about ``max_labels`` toxic texts nominate terms for the lexicons, so that two nominations do not come easier in a
+    larger corpus. The classifier has the voters' terms and ``n_terms`` more, and it is trained on up to ``max_rows``
+    documents with posterior labels. Both samples are drawn by hash.
     """
 
     max_labels: int = 10_000
@@ -83,11 +84,11 @@ def fit_toxicity(
     rows all vote, and a null text is empty. With no documents, the model finds every text clean.
     """
     send_small_batches(docs.sparkSession)
-    known = _sampled_labels(small_frame(docs.sparkSession, [], LABELS) if labels is None else labels, training)
-    texts = keyed_texts(docs).join(F.broadcast(known), "doc_id", "left").fillna(UNLABELLED, "label")
+    known = _usable_labels(small_frame(docs.sparkSession, [], LABELS) if labels is None else labels)
+    texts = join_exceptions(keyed_texts(docs), known, "left", ["doc_id"]).fillna(UNLABELLED, "label")
     labelled = spread(materialise(texts.where(F.col("label") != UNLABELLED).select("text", "label").distinct()))
     signs = surest_signs(labelled, training.n_terms)
-    voters = (*voters, *mined_voters(labelled, signs))
+    voters = (*voters, *mined_voters(_nominators(labelled, training), signs))
     if not 1 <= len(voters) <= MAX_VOTERS:
         raise ValueError(f"The label model takes 1 to {MAX_VOTERS} voters, mined ones included, not {len(voters)}")
     terms = tuple(sorted({sign.term for sign in signs}.union(*(voter.terms for voter in voters))))
@@ -121,12 +122,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score(whole_text()) < THRESHOLD)
 
 
-def _sampled_labels(labels: DataFrame, training: Training) -> DataFrame:
-    usable = labels.select("doc_id", F.col("toxic").try_cast("int").alias("label")).where("label in (0, 1)").dropna()
-    unique = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
-    order = uniform("doc_id", "labels"), "doc_id"
-    classes = (unique.where(F.col("label") == label).orderBy(*order).limit(training.max_labels) for label in (0, 1))
-    return materialise(union_all(classes))
+def _usable_labels(labels: DataFrame) -> DataFrame:
+    typed = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").try_cast("int").alias("label"))
+    return typed.where("label in (0, 1)").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
+def _nominators(labelled: DataFrame, training: Training) -> DataFrame:
+    toxic = labelled.where("label = 1")
+    return toxic.where(uniform("text", "labels") * toxic.count() < training.max_labels)
 
 
 def _vote(voters: Sequence[Voter], terms: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

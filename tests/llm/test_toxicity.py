@@ -13,7 +13,8 @@ from ratecraft.llm.queries import toxicity_scores
 from ratecraft.llm.terms import Wording
 from ratecraft.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
 from ratecraft.llm.voters import ENGLISH_VOTERS, cast_votes
-from ratecraft.session import small_frame
+from ratecraft.operators.joins import BROADCAST_SETTING
+from ratecraft.session import configured, small_frame
 from tests.llm.corpora import documents, passed_through, prose
 
 
@@ -57,6 +58,23 @@ def test_slang_is_learned_from_a_bounded_sample_of_odd_labels(spark, as_if_large
     assert all(row.predicted == (row.doc_id % 5 == 0) for row in score_toxicity(docs, model).collect())
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["20000", "10000000"])
+def test_ordinary_words_raise_no_alarm_when_both_classes_outgrow_the_label_bound(spark, broadcast_bytes):
+    # Made up for the test: texts share a vocabulary with Zipf frequencies, and every ninth has a word of slang.
+    chance, vocabulary = np.random.default_rng(2), prose("shared", 3_000).split()
+    slang = [first + last for first in ("ba", "do", "fi", "su") for last in "bdfst"]
+    shares = 1 / np.arange(1, len(vocabulary) + 1)
+    words = chance.choice(vocabulary, (5_400, 150), p=shares / shares.sum())
+    texts = [" ".join(row[: chance.integers(30, 150)]) for row in words]
+    docs = documents(spark, [(n, text if n % 9 else f"{text} {slang[n % 20]}") for n, text in enumerate(texts)])
+    labels = small_frame(spark, [(n, int(n % 9 == 0)) for n in range(3_600)], "doc_id int, toxic int")
+    with configured(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        model = fit_toxicity(docs, labels, training=Training(max_labels=200))
+    held_out = score_toxicity(docs.where("doc_id >= 3600"), model).collect()
+    assert Counter((row.doc_id % 9 == 0, row.predicted) for row in held_out) == {(False, 0): 1_600, (True, 1): 200}
+    assert {term for voter in model.voters[len(ENGLISH_VOTERS) :] for term in voter.terms} == set(slang)
+
+
 def test_a_model_of_an_empty_table_finds_nothing(spark):
     model = fit_toxicity(documents(spark, []))
     assert score_toxicity(documents(spark, []), model).count() == 0
