@@ -12,7 +12,7 @@ from ratecraft.llm.corpus import read_documents, read_labels
 from ratecraft.llm.line_dedup import drop_shared_lines
 from ratecraft.llm.mixing import mix_sources
 from ratecraft.llm.near_dedup import drop_near_copies
-from ratecraft.llm.queries import packing_manifest
+from ratecraft.llm.packing import pack_documents
 from ratecraft.llm.toxicity import drop_toxic, fit_toxicity
 from ratecraft.session import fresh_folder
 
@@ -38,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, and so of every copy that mixing made, in sequences of 1,024."""
-    return packing_manifest(docs)
+    """Place the tokens of every row, and so of every copy that mixing made, in sequences of 1,024, ids included."""
+    return pack_documents(docs)
 
 
 STAGES = [

@@ -2,10 +2,13 @@
 
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ratecraft.llm.corpus import DOCUMENTS, LABELS
+from ratecraft.llm.packing import build_sequences
+from ratecraft.llm.tokens import load, read_tokenizer
 from ratecraft.session import materialise, small_frame
 from tests.llm.corpora import documents, passed_through, prose, tuples
 
@@ -36,6 +39,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert tuples(results[5].where("start = 0"), "doc_id") == Counter((doc_id,) for doc_id, _ in mixed.elements())
 
 
+def test_the_last_stage_writes_the_token_ids_of_every_document(spark, tmp_path):
+    texts, (name, stage) = {1: prose(1, 20), 2: prose(2, 900), 3: ""}, corpus_pipeline.STAGES[-1]
+    stage(spark, documents(spark, texts.items()), str(tmp_path)).write.parquet(str(tmp_path / name))
+    pieces, tokenizer = spark.read.parquet(str(tmp_path / name)), load(read_tokenizer(None))
+    written = {doc_id: [] for doc_id in texts}
+    for piece in pieces.orderBy("start").collect():
+        written[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert written == {doc_id: [*tokenizer.encode(text).ids, 0] for doc_id, text in texts.items()}
+    assert sum(row.n_tokens for row in build_sequences(pieces).collect()) == sum(map(len, written.values()))
+
+
 def test_a_run_over_an_empty_table_writes_every_stage(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("labels", LABELS)):
         small_frame(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
