@@ -17,6 +17,7 @@ from ratecraft.sources.tables import table_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
+BENCHMARK = "item_id bigint, text string"
 
 # ``version`` is a hash of the text. It only has to tell apart documents that share an id, or have none.
 KEY = ("doc_id", "version")
@@ -32,6 +33,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LABELS).parquet(table_path(data_dir, "labels"))
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``benchmark`` table: texts of the kind that a model will be judged on."""
+    return spark.read.schema(BENCHMARK).parquet(table_path(data_dir, "benchmark"))
+
+
 def send_small_batches(spark: SparkSession) -> None:
     """Send texts to Python in batches of 2 MiB from now on, unless the session sets a size of its own.
 

@@ -3,8 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm.corpus import KEY, key_columns, read_documents, read_labels, stored_size, whole_text, with_decisions
+from ratecraft.llm.corpus import (
+    KEY,
+    key_columns,
+    read_benchmark,
+    read_documents,
+    read_labels,
+    stored_size,
+    whole_text,
+    with_decisions,
+)
+from ratecraft.llm.divergence import audit_sources
 from ratecraft.llm.exact_dedup import exact_copies
+from ratecraft.llm.importance import Features, draw_by_weight, importance_weights
+from ratecraft.llm.language_id import fit_languages, identify_languages
 from ratecraft.llm.line_dedup import keep_bitmaps, kept_text
 from ratecraft.llm.minhash import Similarity
 from ratecraft.llm.mixing import repetition_rates, replicate
@@ -100,3 +112,29 @@ def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> D
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: its divergence from each other source, and the ten terms that it most overuses."""
+    return audit_sources(read_documents(spark, data_dir))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much likelier its words are in ``benchmark``, and its rank if it is in the tenth drawn."""
+    weighted = importance_weights(read_documents(spark, data_dir), read_benchmark(spark, data_dir), Features(longest=1))
+    return draw_by_weight(weighted).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the nearest language, its cosine, and the verdict, which is 'und' for a text too far from it.
+
+    A quarter of the ids is held out of the fit, so that accuracy can be measured.
+    """
+    docs, held_out = read_documents(spark, data_dir), (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("nearest").alias("lang_pred"),
+        F.col("cosine").alias("score"),
+        F.col("language").alias("lang_verdict"),
+    )

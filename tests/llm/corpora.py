@@ -5,6 +5,7 @@ import re
 import string
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -61,7 +62,9 @@ def shingles_of(text: str | None, width: int) -> set[tuple[str, ...]]:
 
 
 def over_documents(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB over a folder's documents."""
+    """Run a statement in DuckDB over a folder's documents and benchmark texts."""
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{data_dir}/documents.parquet'")
+        for name in ("documents", "benchmark"):
+            if Path(data_dir, f"{name}.parquet").exists():
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(statement))
