@@ -2,8 +2,8 @@
 
 Both are first predicted from the confounders by models that never saw the row (Chernozhukov et al.,
 2018). The effect is the slope between their residuals, and may itself vary with the confounders
-(Nie and Wager, 2021). Every step is least squares, so three passes of cross-products serve all
-folds and all confounder sets.
+(Nie and Wager, 2021). Under additive adjustment every step is least squares, so three passes of
+cross-products serve all folds and all confounder sets. Flexible adjustment adds random forests.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import weighted_mean
 from ratecraft.functions.draws import DEFAULT_SEED, key_hash
+from ratecraft.operators.crossfitting import Forest, with_out_of_fold
 from ratecraft.operators.design import Design
 from ratecraft.operators.experience import NORMAL_95
 from ratecraft.operators.glm import check_sizes, independent_columns, scaled_inverse
@@ -119,10 +120,17 @@ def _with_bounds(rows: DataFrame, name: str, error: Column) -> DataFrame:
 
 
 def experiment(
-    rows: DataFrame, treatment: str, outcome: str, key: str, design: Design, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    treatment: str,
+    outcome: str,
+    key: str,
+    design: Design,
+    seed: int = DEFAULT_SEED,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The columns that the estimators read: the design's features, ``treatment``, ``outcome`` and ``fold``."""
     return rows.select(
+        *keep,
         *(F.col(name).cast("string").alias(name) for name in design.levels),
         *design.numbers,
         F.col(treatment).cast("double").alias("treatment"),
@@ -201,16 +209,55 @@ def _score_products(requests: list[tuple[CrossFit, Design]], solutions: list, ba
     return products
 
 
+def adjusted(rows: DataFrame, design: Design, adjustment: str, forest: Forest = Forest()) -> DataFrame:
+    """Add to a stored ``experiment`` the out-of-fold residuals ``d`` of its treatment and ``y`` of its outcome.
+
+    'additive' adjustment is least squares on the design's terms. 'flexible' adjustment adds a random forest for the
+    curves and interactions that those leave. Trees alone would spend their depth on rebuilding the straight lines.
+    """
+    if adjustment not in ("additive", "flexible"):
+        raise ValueError(f"The adjustment is 'additive' or 'flexible', not {adjustment!r}")
+    (fit,) = cross_fit(rows, [design])
+    residuals = _with_residuals(rows, fit)
+    if not fit.treatment_variance:
+        return residuals.withColumn("d", F.lit(0.0))
+    if adjustment == "flexible":
+        per_target = zip(["treatment", "outcome"], fit.coefficients.transpose(2, 0, 1))
+        baselines = {target: [*map(design.linear_predictor, per_fold)] for target, per_fold in per_target}
+        differences = F.expr("treatment - predicted_treatment as d"), F.expr("outcome - predicted_outcome as y")
+        residuals = with_out_of_fold(rows, design.features, baselines, forest).select(*rows.columns, *differences)
+    # A treatment that the confounders fix leaves only rounding error, which must not pass for variation.
+    return residuals.withColumn("d", F.expr("if(abs(d) > 1e-9 * abs(treatment) + 1e-14, d, 0)"))
+
+
+def average_effect(residuals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group of ``adjusted`` rows: ``n_rows``, ``ate``, ``se``, 95% bounds, and ``treatment_mse``.
+
+    The effect is null where no variation of the treatment is left.
+    """
+    effect, error = slope_with_error()
+    totals = F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), F.sum("dd").alias("dd")
+    effects = _product_sums(residuals, by).groupBy(*by).agg(*totals, effect.alias("ate"), error)
+    bounded = _with_bounds(effects, "ate", F.col("se"))
+    return bounded.withColumn("treatment_mse", F.try_divide("dd", "n_rows")).drop("dd")
+
+
 def slope_sums(rows: DataFrame, fit: CrossFit) -> DataFrame:
     """Per combination of an ``experiment``'s factors: ``n_rows``, and the sums that ``slope_with_error`` needs."""
+    return _product_sums(_with_residuals(rows, fit), list(fit.design.levels))
+
 
+def _with_residuals(rows: DataFrame, fit: CrossFit) -> DataFrame:
     @F.pandas_udf("d double, y double")
     def residuals(batch: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(dict(zip("dy", fit.residuals(batch))))
 
+    return rows.withColumn("_residuals", residuals(F.struct(*rows.columns))).select(*rows.columns, "_residuals.*")
+
+
+def _product_sums(residuals: DataFrame, by: Sequence[str]) -> DataFrame:
     terms = {"n_rows": "1", "outcome": "outcome"} | {p: " * ".join(p) for p in ("dd", "dy", "ddyy", "dddy", "dddd")}
-    adjusted = rows.withColumn("_residuals", residuals(F.struct(*rows.columns))).select("*", "_residuals.*")
-    return adjusted.groupBy(*fit.design.levels).agg(*(F.sum(F.expr(term)).alias(name) for name, term in terms.items()))
+    return residuals.groupBy(*by).agg(*(F.sum(F.expr(term)).alias(name) for name, term in terms.items()))
 
 
 def slope_with_error() -> list[Column]:

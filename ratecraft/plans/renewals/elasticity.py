@@ -18,7 +18,7 @@ from ratecraft.operators.experience import NORMAL_95
 from ratecraft.operators.guards import require_all
 from ratecraft.operators.ordering import top
 from ratecraft.operators.renewals import with_best_renewal_price, with_enbp_audit
-from ratecraft.plans.renewals.offers import CONFOUNDING_FACTORS, decided_offers
+from ratecraft.plans.renewals.offers import CONFOUNDING_FACTORS, CONFOUNDING_NUMBERS, decided_offers
 from ratecraft.session import materialise, small_frame
 from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import input_state, read_table
@@ -46,11 +46,22 @@ class Study:
         factors = [*CONFOUNDING_FACTORS, "ncd_years", "age_band"]
         return cls(offers, Design.learn(offers, factors, ["driver_age"], base_weight=F.lit(1)))
 
+    @property
+    def confounders(self) -> Design:
+        """The confounders as they are, for models that find curves by themselves."""
+        return Design({name: self.design.levels[name] for name in CONFOUNDING_FACTORS}, CONFOUNDING_NUMBERS)
+
     @property
     def rows(self) -> DataFrame:
         """The offers as the causal estimators read them."""
         return causal.experiment(self.offers, "log_price_change", "renewed", "offer_id", self.design)
 
+    @property
+    def unbanded_rows(self) -> DataFrame:
+        """``rows`` for the ``confounders``, with each offer's id and age band beside them."""
+        columns = "log_price_change", "renewed", "offer_id"
+        return causal.experiment(self.offers, *columns, self.confounders, keep=["offer_id", "age_band"])
+
     def cross_fit(self) -> causal.CrossFit:
         """Out-of-fold predictions of price change and renewal from all confounders."""
         return causal.cross_fit(self.rows, [self.design])[0]
@@ -84,13 +95,22 @@ def treatment_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, [row], schema)
 
 
-def dml_ate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The average effect of price on renewal, and how it shifts as confounders are left out."""
+def dml_ate(spark: SparkSession, data_dir: str, *, flexible: bool = False) -> DataFrame:
+    """The average effect of price on renewal, and how it shifts as confounders are left out.
+
+    ``flexible`` adjusts for them by boosted trees, which is slower but also removes what they do jointly.
+    """
     study = Study.of(spark, data_dir)
-    fits = causal.cross_fit(study.rows, [study.design.without(*names) for names in LEFT_OUT.values()])
-    effects = causal.estimate_effects(study.rows, [(fit, causal.CONSTANT) for fit in fits])
+    if flexible:
+        designs = [study.confounders.without(*names) for names in LEFT_OUT.values()]
+        averages = (causal.average_effect(causal.adjusted(study.unbanded_rows, each, "flexible")) for each in designs)
+        estimates = [average.drop("treatment_mse").first() for average in averages]
+    else:
+        fits = causal.cross_fit(study.rows, [study.design.without(*names) for names in LEFT_OUT.values()])
+        effects = causal.estimate_effects(study.rows, [(fit, causal.CONSTANT) for fit in fits])
+        estimates = [(fit.n_rows, *effect_with_bounds(effect)) for fit, effect in zip(fits, effects)]
     naive_slope = study.offers.agg(F.regr_slope("renewed", "log_price_change")).first()[0]
-    rows = [(name, fit.n_rows, naive_slope, *effect_with_bounds(e)) for name, fit, e in zip(LEFT_OUT, fits, effects)]
+    rows = [(name, n_rows, naive_slope, *effect) for name, (n_rows, *effect) in zip(LEFT_OUT, estimates)]
     schema = """confounder_set string, n_rows bigint, naive_slope double, ate double, se double, lower_ci double,
         upper_ci double"""
     return small_frame(spark, rows, schema)
