@@ -43,6 +43,28 @@ class Report:
         return totals.withColumn(self.period, F.explode(self.periods_of_day))
 
 
+def arriving_events(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream every delivery of every event from a file or a folder of arriving files, the oldest files first."""
+    reader = spark.readStream.schema(SCHEMAS["risk_events"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The file source accepts a folder or a pattern, so a single file is given as a pattern that matches only it.
+    return reader.parquet(path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
+
+
+def thinned(events: DataFrame) -> DataFrame:
+    """Drop the copies of an event that arrive together.
+
+    Streaming deduplication has no map-side step, so a storm of copies would otherwise all land in one task.
+    """
+    return events.mapInPandas(lambda batches: (batch.drop_duplicates("event_id") for batch in batches), events.schema)
+
+
+def trigger_of(every: str | None) -> dict[str, object]:
+    """Keep going at an interval such as '5 minutes', or else stop on catching up."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 def read_events(
     spark: SparkSession, path: str, event_types: Sequence[str], files_per_batch: int | None = None
 ) -> DataFrame:
@@ -51,17 +73,10 @@ def read_events(
     A redelivered event counts once however late it comes. That rules out a watermark: every id seen
     stays in the state store, which is partitioned by id and should be RocksDB on a cluster.
     """
-    reader = spark.readStream.schema(SCHEMAS["risk_events"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source accepts a folder or a pattern, so a single file is given as a pattern that matches only it.
-    events = reader.parquet(path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
+    events = arriving_events(spark, path, files_per_batch)
     wanted = events.where(F.col("event_time").isNotNull() & F.col("event_type").isin(*event_types))
     columns = ["event_id", "event_type", "model_name", "freq_pred", "exposure_years"]
-    dated = wanted.select(*columns, utc_day("event_time").alias("event_date"))
-    # Streaming deduplication has no map-side step, so a storm of copies of one event would all land in one task.
-    thinned = dated.mapInPandas(lambda batches: (batch.drop_duplicates("event_id") for batch in batches), dated.schema)
-    return thinned.dropDuplicates(["event_id"])
+    return thinned(wanted.select(*columns, utc_day("event_time").alias("event_date"))).dropDuplicates(["event_id"])
 
 
 def read_results(spark: SparkSession, out_dir: str, version: int | None = None) -> DataFrame:
@@ -93,8 +108,7 @@ def maintain(run: Run, totals: DataFrame, keys: Sequence[str], report: Report, e
             results.overwrite(report.whole(stored.read()), batch_id=batch_id)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint"))
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).foreachBatch(store).start()
+    query = writer.trigger(**trigger_of(every)).foreachBatch(store).start()
     try:
         query.awaitTermination()
     finally:
