@@ -144,3 +144,15 @@ def shapley(worths: dict[frozenset, np.ndarray], features: Sequence[str]) -> pd.
             for f in features
         }
     )
+
+
+def snapped(points: np.ndarray, tolerance: float) -> dict[tuple, tuple]:
+    """Where each point goes: to the least one that a chain of steps within the tolerance reaches."""
+    points, targets = np.unique(points, axis=0), {}
+    for least in map(tuple, points.tolist()):
+        waiting = [least]
+        while waiting:
+            if (point := waiting.pop()) not in targets:
+                targets[point] = least
+                waiting += map(tuple, points[((points - point) ** 2).sum(axis=1) <= tolerance**2].tolist())
+    return targets
