@@ -4,11 +4,15 @@ A network multiplies the linear model's prediction by exp(output), starting from
 (Schelldorfer and Wüthrich, 2019). Two features can only interact through a first-layer unit that
 weighs both (Tsang et al., 2018). Training is full-batch over rating cells: an epoch is one pass
 that adds up the gradients of the whole ensemble.
+
+A curve that the linear model lacks is also something to learn, and the units that learn it lend their
+influence to every feature they happen to weigh. One small side network per feature takes such curves
+away. These are trained first, so whatever the main network then gains needs two features or more.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import combinations, pairwise
 
@@ -22,7 +26,7 @@ from ratecraft.operators.families import LogLink
 from ratecraft.operators.glm import Glm
 from ratecraft.operators.passes import Search, in_lockstep, passes_over
 
-# A network's weights: one matrix per layer, whose last row is the bias, and then the linear bypass.
+# A network's weights: one matrix per layer, whose last row is the bias, and then the side networks' two layers.
 Weights = list[np.ndarray]
 
 # The sparsity penalty grows over this many epochs. At once, it would empty the first layer before anything is learned.
@@ -31,7 +35,7 @@ _WARM_UP_EPOCHS = 50
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """``sparsity`` pulls a unit's unneeded features to 0. ``absorb_main_effects`` adds a linear bypass."""
+    """``sparsity`` pulls a unit's unneeded features to 0. ``absorb_main_effects`` adds the side networks."""
 
     hidden: Sequence[int] = (32, 16)
     n_networks: int = 3
@@ -40,16 +44,30 @@ class NetworkSettings:
     learning_rate: float = 0.02
     sparsity: float = 0.15
     absorb_main_effects: bool = False
+    side_units: int = 12
     seed: int = DEFAULT_SEED
 
 
 @dataclass(frozen=True)
 class TrainedNetwork:
-    """The weights with the best held-out deviance, and each epoch's training and held-out deviance."""
+    """The weights with the best held-out deviance, and each epoch's training and held-out deviance.
+
+    Up to ``side_epochs``, only the side networks were trained. ``pair_gains`` is the held-out deviance that is lost
+    when what two features do together is taken out of the network, and what each does alone is left in.
+    """
 
     input_features: Sequence[str]
     weights: Weights
     history: list[tuple[float, float]]
+    side_epochs: int = 0
+    pair_gains: dict[tuple[str, str], float] = field(default_factory=dict)
+
+    @property
+    def gains(self) -> tuple[float, float]:
+        """The held-out deviance that the side networks removed by themselves, and what the main network then did."""
+        held_out = [deviance for _, deviance in self.history] or [0.0]
+        additive = min(held_out[: self.side_epochs + 1])
+        return held_out[0] - additive, additive - min(held_out)
 
     @property
     def held_out_gain(self) -> float:
@@ -59,7 +77,7 @@ class TrainedNetwork:
 
     def pair_strengths(self) -> dict[tuple[str, str], float]:
         """Per alphabetical pair: over first-layer units, the weaker feature's weight times the unit's influence."""
-        first, *later = (layer[:-1] for layer in self.weights[:-1])
+        first, *later = (layer[:-1] for layer in self.weights[:-2])
         influence = np.ones(1)
         for layer in reversed(later):
             influence = np.abs(layer) @ influence
@@ -80,7 +98,8 @@ def train_networks(cells: DataFrame, base: Glm, settings: NetworkSettings = Netw
     scaled = (((F.col(n) - (mean or 0)) / (sd or 1)).alias(n) for n, (mean, sd) in zip(design.numbers, moments[1:]))
     offset = design.linear_predictor(base.coefficients).alias("offset")
     encoded = cells.select(*slots, *scaled, offset, "weight", "total", "least_loss", "held_out")
-    measure = partial(_gradients, base.family, list(design.levels), list(design.numbers), len(input_features))
+    encode = partial(_inputs, list(design.levels), list(design.numbers), len(input_features))
+    measure = partial(_gradients, base.family, encode)
     with passes_over(encoded) as add_up:
         searches = [_train(input_features, settings, member) for member in range(settings.n_networks)]
 
@@ -88,36 +107,74 @@ def train_networks(cells: DataFrame, base: Glm, settings: NetworkSettings = Netw
             parts, size = add_up(partial(measure, ensemble)), len(ensemble[0]) + 1
             return [parts[member * size : (member + 1) * size] for member in range(len(ensemble))]
 
-        return in_lockstep(searches, evaluate)
+        networks = in_lockstep(searches, evaluate)
+        neutral = np.array([1 / input_features.count(name) if name in design.levels else 0 for name in input_features])
+        ensemble, pairs = [network.weights for network in networks], list(combinations(sorted(design.features), 2))
+        gains = add_up(partial(_pair_gains, base.family, encode, np.array(input_features), neutral, ensemble))
+    gains = gains or np.zeros((len(networks), len(pairs)))
+    return [replace(network, pair_gains=dict(zip(pairs, own.tolist()))) for network, own in zip(networks, gains)]
 
 
-def _gradients(
-    family: LogLink, factors: list[str], numbers: list[str], width: int, ensemble: list[Weights], batch: pd.DataFrame
-) -> list[np.ndarray]:
-    """Per network: its deviances and the information in its training cells, then the gradient of each matrix."""
+def _inputs(factors: list[str], numbers: list[str], width: int, batch: pd.DataFrame) -> np.ndarray:
     inputs = np.zeros((len(batch), width))
     np.put_along_axis(inputs, batch[factors].to_numpy(int), 1.0, axis=1)
     inputs[:, width - len(numbers) :] = batch[numbers]
+    return inputs
+
+
+def _pair_gains(
+    family: LogLink, encode: Callable, owners: np.ndarray, neutral: np.ndarray, ensemble: list, batch: pd.DataFrame
+) -> list[np.ndarray]:
+    """A pair's joint part is the second difference of the output, as its features are set to neutral values."""
+    batch, names, parts = batch[batch["held_out"]], sorted(set(owners)), []
+    inputs, (weight, total, offset) = encode(batch), (batch[name].to_numpy() for name in ("weight", "total", "offset"))
+
+    def output(layers: Weights, *without: str) -> np.ndarray:
+        return _signals(np.where(np.isin(owners, without), neutral, inputs), layers)[-1][:, 0]
+
+    for weights in ensemble:
+        main = weights[:-2]
+        whole, singly = output(main), {name: output(main, name) for name in names}
+        eta = offset + whole + output(weights[-2:])
+        joint = (whole - singly[a] - singly[b] + output(main, a, b) for a, b in combinations(names, 2))
+        losses = np.array([family.loss(weight, total, eta - part).sum() for part in joint])
+        parts.append(2 * (losses - family.loss(weight, total, eta).sum()))
+    return parts
+
+
+def _gradients(family: LogLink, encode: Callable, ensemble: list[Weights], batch: pd.DataFrame) -> list[np.ndarray]:
+    """Per network: its deviances and the information in its training cells, then the gradient of each matrix."""
+    inputs = encode(batch)
     weight, total, held_out = (batch[name].to_numpy() for name in ("weight", "total", "held_out"))
     parts = []
-    for *layers, bypass in ensemble:
-        signals = [inputs]
-        for layer in layers[:-1]:
-            signals.append(np.maximum(signals[-1] @ layer[:-1] + layer[-1], 0))
-        eta = batch["offset"].to_numpy() + (signals[-1] @ layers[-1][:-1] + layers[-1][-1] + inputs @ bypass)[:, 0]
+    for weights in ensemble:
+        branches = [(layers, _signals(inputs, layers)) for layers in (weights[:-2], weights[-2:])]
+        eta = batch["offset"].to_numpy() + sum(signals[-1][:, 0] for _, signals in branches)
         deviance = 2 * (family.loss(weight, total, eta) - batch["least_loss"].to_numpy())
         score, _, information = family.derivatives(weight, total, eta)
-        error = (-score * ~held_out)[:, None]
-        gradients = [inputs.T @ error]
-        for signal, layer in zip(reversed(signals), reversed(layers)):
-            gradients.append(np.vstack([signal.T @ error, error.sum(axis=0)]))
-            if signal is not inputs:
-                error = (error @ layer[:-1].T) * (signal > 0)
         parts.append(np.array([deviance @ ~held_out, deviance @ held_out, information @ ~held_out]))
-        parts += reversed(gradients)
+        for layers, signals in branches:
+            parts += _backwards((-score * ~held_out)[:, None], layers, signals)
     return parts
 
 
+def _signals(inputs: np.ndarray, layers: Weights) -> list[np.ndarray]:
+    """What enters each layer, and the output."""
+    signals = [inputs]
+    for layer in layers[:-1]:
+        signals.append(np.maximum(signals[-1] @ layer[:-1] + layer[-1], 0))
+    return [*signals, signals[-1] @ layers[-1][:-1] + layers[-1][-1]]
+
+
+def _backwards(error: np.ndarray, layers: Weights, signals: list[np.ndarray]) -> Weights:
+    gradients = []
+    for signal, layer in zip(signals[-2::-1], layers[::-1]):
+        gradients.append(np.vstack([signal.T @ error, error.sum(axis=0)]))
+        if layer is not layers[0]:
+            error = (error @ layer[:-1].T) * (signal > 0)
+    return gradients[::-1]
+
+
 class _Adam:
     """Gradient steps scaled by running moments of the gradient (Kingma and Ba, 2015)."""
 
@@ -133,22 +190,35 @@ class _Adam:
         return [w - rate * m / (np.sqrt(s) + 1e-6) for w, m, s in zip(weights, self.means, self.squares)]
 
 
-def _initial_weights(inputs_of_feature: np.ndarray, hidden: Sequence[int], random: np.random.Generator) -> Weights:
-    """Random hidden layers, and an output layer and bypass of zeros."""
+def _initial_weights(
+    inputs_of_feature: np.ndarray, hidden: Sequence[int], side_wiring: np.ndarray, random: np.random.Generator
+) -> Weights:
+    """Random hidden layers, and output layers of zeros."""
     sizes = [len(inputs_of_feature), *hidden]
     layers = [random.uniform(-1, 1, (n_in + 1, n_out)) / np.sqrt(n_in) for n_in, n_out in pairwise(sizes)]
     # Every feature starts with the same weight norm, so that many levels alone do not raise its rank.
     layers[0][:-1] *= np.sqrt(6 / inputs_of_feature)
-    return [*layers, np.zeros((sizes[-1] + 1, 1)), np.zeros((sizes[0], 1))]
+    side = random.uniform(-1, 1, side_wiring.shape) * side_wiring
+    return [*layers, np.zeros((sizes[-1] + 1, 1)), side, np.zeros((side.shape[1] + 1, 1))]
+
+
+def _side_wiring(input_features: Sequence[str], settings: NetworkSettings) -> np.ndarray:
+    """Which inputs each side unit may weigh: those of its one feature, and the bias."""
+    units = np.repeat(sorted(set(input_features)), settings.side_units * settings.absorb_main_effects)
+    return np.vstack([np.equal.outer(input_features, units), np.ones(len(units), bool)])
 
 
 def _train(input_features: Sequence[str], settings: NetworkSettings, member: int) -> Search:
-    """Adam steps, until the held-out deviance has not improved for ``patience`` epochs."""
-    same_feature = np.equal.outer(input_features, input_features)
+    """Adam steps, until the held-out deviance has not improved for ``patience`` epochs.
+
+    Side networks first train alone, by the same rule and for at most a third of the epochs.
+    """
+    same_feature, wiring = np.equal.outer(input_features, input_features), _side_wiring(input_features, settings)
     n_inputs = same_feature.sum(axis=1, keepdims=True)
-    weights = _initial_weights(n_inputs, settings.hidden, np.random.default_rng([settings.seed, member]))
-    optimiser = _Adam(settings.learning_rate, len(weights))
-    history, best, best_deviance, last_gain = [], weights, math.inf, 0
+    weights = _initial_weights(n_inputs, settings.hidden, wiring, np.random.default_rng([settings.seed, member]))
+    main, side = _Adam(settings.learning_rate, len(weights) - 2), _Adam(settings.learning_rate, 2)
+    side_epochs = settings.max_epochs // 3 * settings.absorb_main_effects
+    history, best, best_deviance, lowest, last_gain = [], weights, math.inf, math.inf, 0
     for epoch in range(settings.max_epochs + 1):
         measured = yield weights
         if not measured:
@@ -156,17 +226,23 @@ def _train(input_features: Sequence[str], settings: NetworkSettings, member: int
         (deviance, held_out_deviance, information), *gradients = measured
         history.append((float(deviance), float(held_out_deviance)))
         # The untrained network has no path to its output and so ranks nothing; it is never the one kept.
-        if epoch > 0 and held_out_deviance < best_deviance:
+        if epoch > side_epochs and held_out_deviance < best_deviance:
             best, best_deviance = weights, held_out_deviance
-        if held_out_deviance < history[last_gain][1] - 1e-6:
-            last_gain = epoch
-        if epoch - last_gain >= settings.patience:
+        if held_out_deviance < lowest - 1e-6:
+            lowest, last_gain = held_out_deviance, epoch
+        if epoch < side_epochs and epoch - last_gain >= settings.patience:
+            side_epochs = epoch
+        if epoch - max(last_gain, side_epochs) >= settings.patience:
             break
         # In units of the score's standard deviation, pure noise pulls equally hard at any size of book.
-        gradients = [gradient / np.sqrt(max(information, 1.0)) for gradient in gradients]
-        first, pull = weights[0][:-1], settings.sparsity * min(1.0, epoch / _WARM_UP_EPOCHS)
-        # The penalty is rounded off at 0. A sharp corner there would magnify the last digits of the sums.
-        gradients[0][:-1] += pull * first / np.sqrt(same_feature @ first**2 / n_inputs + 1e-4)
-        gradients[-1] *= settings.absorb_main_effects
-        weights = optimiser.step(weights, gradients)
-    return TrainedNetwork(input_features, best, history)
+        *gradients, of_hidden, of_output = (gradient / np.sqrt(max(information, 1.0)) for gradient in gradients)
+        layers, side_layers = weights[:-2], weights[-2:]
+        if epoch >= side_epochs:
+            first, pull = layers[0][:-1], settings.sparsity * min(1.0, (epoch - side_epochs) / _WARM_UP_EPOCHS)
+            # The penalty is rounded off at 0. A sharp corner there would magnify the last digits of the sums.
+            gradients[0][:-1] += pull * first / np.sqrt(same_feature @ first**2 / n_inputs + 1e-4)
+            layers = main.step(layers, gradients)
+        if settings.absorb_main_effects:
+            side_layers = side.step(side_layers, [of_hidden * wiring, of_output])
+        weights = [*layers, *side_layers]
+    return TrainedNetwork(input_features, best, history, side_epochs)

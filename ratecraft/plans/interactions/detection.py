@@ -1,5 +1,6 @@
 """Finding interactions with networks trained on a linear model's residuals."""
 
+from collections.abc import Sequence
 from datetime import date
 from statistics import fmean
 
@@ -17,11 +18,13 @@ from ratecraft.operators.ordering import top
 from ratecraft.plans.attribution.explanations import shapley_interactions
 from ratecraft.plans.inputs import exposed_policies
 from ratecraft.plans.interactions.testing import FACTORS, NUMBERS, fully_banded, pair_tests
-from ratecraft.session import small_frame
+from ratecraft.session import materialise, small_frame, spread
 from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import read_table
 
 PAIR = ["feature_a", "feature_b"]
+# Held-out deviance that picking the luckiest epoch does not explain: a likelihood ratio of about 400.
+MIN_GAIN = 12.0
 
 # The banded feature that stands for each feature of the approved boosted model.
 BANDED_NAMES = {
@@ -34,10 +37,16 @@ BANDED_NAMES = {
 }
 
 
-def _cells(policies: DataFrame, response: Response, settings: NetworkSettings) -> DataFrame:
+def _cells(
+    policies: DataFrame,
+    response: Response,
+    settings: NetworkSettings,
+    factors: Sequence[str] = FACTORS,
+    numbers: Sequence[str] = NUMBERS,
+) -> DataFrame:
     """Rating cells that keep a random fifth of the policies apart, for early stopping."""
     marked = policies.withColumn("held_out", uniform("policy_id", "early stopping", settings.seed) < 0.2)
-    return rating_cells(marked, response, FACTORS, NUMBERS, keep=["held_out"])
+    return rating_cells(marked, response, factors, numbers, keep=["held_out"])
 
 
 def _ranking(spark: SparkSession, networks: list[TrainedNetwork]) -> DataFrame:
@@ -91,6 +100,34 @@ def interaction_detection_run(
     return pairs
 
 
+def unbanded_interaction_screen(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: NetworkSettings = NetworkSettings(absorb_main_effects=True),
+    min_gain: float = MIN_GAIN,
+) -> DataFrame:
+    """Look for interactions in claim frequency among the numbers as they are, with no bands chosen beforehand.
+
+    Side networks first learn each feature's own curve, and ``curve_gain`` is the held-out deviance that this removes.
+    ``interaction_gain`` is what the main networks remove beyond it, and ``pair_gain`` what they owe to one pair.
+    Weights rank the pairs even where there is nothing to find, so one is ``raised`` only if both reach ``min_gain``.
+    """
+    factors, numbers = ["area_band"], ["driver_age", "vehicle_group", "annual_mileage", *NUMBERS]
+    # Mileage to the nearest thousand keeps the number of cells from growing with the book.
+    rounded, response = F.round("annual_mileage", -3), Response.frequency()
+    policies = fully_banded(exposed_policies(spark, data_dir)).withColumn("annual_mileage", rounded)
+    cells = materialise(spread(_cells(policies, response, settings, factors, numbers)))
+    (base,) = fit_glms(cells, response.family, [Design.learn(cells, factors, numbers)])
+    networks = train_networks(cells, base, settings)
+    curve_gain, interaction_gain = map(fmean, zip(*(network.gains for network in networks)))
+    owed = {pair: fmean(network.pair_gains[pair] for network in networks) for pair in networks[0].pair_gains}
+    rows = [(*pair, gain, curve_gain, interaction_gain) for pair, gain in owed.items()]
+    schema = "feature_a string, feature_b string, pair_gain double, curve_gain double, interaction_gain double"
+    pairs = _ranking(spark, networks).join(small_frame(spark, rows, schema), PAIR)
+    return pairs.withColumn("raised", F.least("pair_gain", "interaction_gain") >= min_gain)
+
+
 def severity_interaction_ranking(
     spark: SparkSession, data_dir: str, *, settings: NetworkSettings = NetworkSettings()
 ) -> DataFrame:

@@ -121,3 +121,29 @@ def test_the_ranking_repeats_however_the_rows_are_split(spark, request, tables):
     request.getfixturevalue("as_if_large")
     assert_same_rows(detection.severity_interaction_ranking(spark, data), first)
     assert all(0 < row.strength < math.inf for row in first.collect())
+
+
+def test_the_planted_interaction_shows_in_the_factor_table(spark, planted):
+    table = testing.interaction_relativities(spark, planted).toPandas()
+    cells = table[table.feature == "age_band:vehicle_band"]
+    is_planted = cells.factor_level.str.fullmatch(r"(under 22|22-25|26-34):(31-40|41\+)")
+    assert is_planted.sum() == 6 and (cells.lower_ci[is_planted] > 1).all()
+    assert (abs(np.log(cells.relativity) - is_planted) < 3.5 * cells.se).all()
+
+
+@pytest.mark.parametrize(
+    "interaction, side_networks, raised",
+    [(0, False, []), (0, True, []), (1, True, [["annual_mileage", "vehicle_group"]])],
+    ids=["a curve alone misleads a plain network", "side networks absorb it", "and leave a real pair"],
+)
+def test_a_u_shaped_age_effect_is_no_interaction(spark, planted, tmp_path, interaction, side_networks, raised):
+    rows = read_pandas(planted, "motor_policies")[:12_000]
+    both = (rows.vehicle_group > 25) & (rows.annual_mileage > 16_000)
+    rate = 0.25 * np.exp(((rows.driver_age - 46) / 25) ** 2 + interaction * both)
+    data = write_tables(tmp_path, motor_policies=rows.assign(claim_count=np.random.default_rng(0).poisson(rate)))
+    settings = NetworkSettings(absorb_main_effects=side_networks, max_epochs=150, patience=15)
+    pairs = detection.unbanded_interaction_screen(spark, data, settings=settings).toPandas()
+    assert pairs.loc[pairs.raised, ["feature_a", "feature_b"]].values.tolist() == raised
+    assert pairs.strength_rank[pairs.raised].tolist() == [1] * interaction
+    assert (pairs.curve_gain[0] > 50) == side_networks
+    assert (pairs.interaction_gain[0] < detection.MIN_GAIN) == (side_networks and not interaction)
