@@ -9,8 +9,9 @@ from ratecraft.operators.guards import inspect_batches, repair_batches
 from ratecraft.operators.specification import FeatureSpec
 from ratecraft.plans.inputs import RATING_FEATURES, approved_model
 from ratecraft.session import materialise, union_all
+from ratecraft.sources.footers import read_as_delivered
 from ratecraft.sources.outputs import Run
-from ratecraft.sources.tables import read_as_delivered, read_table
+from ratecraft.sources.tables import read_table
 
 _SCORED_COLUMNS = {
     **dict.fromkeys(("exposure_years", *RATING_FEATURES), "double"),

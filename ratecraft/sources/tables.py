@@ -1,14 +1,11 @@
 """The input tables and their declared schemas. Table ``name`` lives at ``<data_dir>/<name>.parquet``."""
 
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratecraft.sources.files import is_folder
-
 POLICY_KEY = ("policy_id", "accident_year")
 POLICY_MOVEMENTS = ("exposure_years", "claim_count", "incurred")
 POLICY_REQUIRED = POLICY_KEY + POLICY_MOVEMENTS
@@ -81,19 +78,6 @@ def input_state(spark: SparkSession, data_dir: str, *names: str) -> str:
     return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or ""
 
 
-def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:
-    """A table's files under their own schemas: one DataFrame for each layout that they have. Only footers are read."""
-    context, layouts = spark.sparkContext, {}
-    apache, settings = context._jvm.org.apache, context._jsc.hadoopConfiguration()
-    read_footer, location = apache.parquet.hadoop.ParquetFileReader.readFooter, apache.hadoop.fs.Path
-    for file in sorted(map(unquote, read_table(spark, data_dir, name).inputFiles())):
-        schema = read_footer(settings, location(file)).getFileMetaData().getSchema().toString()
-        layouts.setdefault(schema, []).append(file)
-    path = table_path(data_dir, name)
-    reader = spark.read.option("basePath", path) if is_folder(spark, path) else spark.read
-    return [reader.parquet(*files) for files in layouts.values()] or [read_table(spark, data_dir, name)]
-
-
 def read_source(spark: SparkSession, path: str, schema: str, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Read another system's Parquet extract, map its column names to ours, and insist on the declared types."""
     source = spark.read.parquet(path).withColumnsRenamed(dict(renames or {}))
