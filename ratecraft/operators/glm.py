@@ -124,19 +124,19 @@ def fit_glms(cells: DataFrame, family: Family, designs: Sequence[Design]) -> lis
     with passes_over(cells) as add_up:
         sums = add_up(lambda batch: [batch[["n_rows", "weight", "total", "least_loss"]].to_numpy(float).sum(axis=0)])
         if not sums:
-            return [_without_data(design, family) for design in designs]
+            return [without_data(design, family) for design in designs]
 
         def evaluate(trials: list[tuple[Design, np.ndarray]]) -> list[list[np.ndarray]]:
             parts = add_up(partial(_derivatives, family, trials))
             return [parts[start : start + 4] for start in range(0, len(parts), 4)]
 
-        return in_lockstep([_newton(design, family, *map(float, sums[0])) for design in designs], evaluate)
+        return in_lockstep([newton_search(design, family, *map(float, sums[0])) for design in designs], evaluate)
 
 
 def check_sizes(designs: Sequence[Design]) -> None:
     """Refuse designs whose terms-by-terms matrices would be too large to collect."""
     if any(len(design.terms) > MAX_TERMS for design in designs):
-        raise ValueError(f"A model may have at most {MAX_TERMS} terms; merge sparse levels or use credibility")
+        raise ValueError(f"A model may have at most {MAX_TERMS} terms; a wider factor needs LevelledCells")
 
 
 def independent_columns(gram: np.ndarray) -> np.ndarray:
@@ -155,7 +155,8 @@ def scaled_inverse(information: np.ndarray) -> np.ndarray:
     return np.linalg.pinv(information / np.outer(scale, scale), 1e-14, hermitian=True) / np.outer(scale, scale)
 
 
-def _without_data(design: Design, family: Family) -> Glm:
+def without_data(design: Design, family: Family) -> Glm:
+    """The model of no rows: it has not converged, and predicts nothing."""
     size = len(design.terms)
     return Glm(design, family, [math.nan] * size, [None] * size, design.terms, 0, 0.0, 0.0, 0.0, False, 0)
 
@@ -167,21 +168,30 @@ def _derivatives(family: Family, trials: list[tuple[Design, np.ndarray]], batch:
         if encoded != (design.levels, design.numbers):
             encoded, columns = (design.levels, design.numbers), design.feature_columns(batch)
         matrix = design.matrix(batch, columns)
-        eta = np.clip(matrix @ coefficients, -100, 100)
-        mean = family.mean(eta)
-        pearson = (squares - 2 * mean * total + mean**2 * weight) / family.variance(eta)
-        score, observed, expected = family.derivatives(weight, total, eta)
-        hessian = (matrix.T * observed) @ matrix
-        information = (matrix.T * expected) @ matrix if family.has_dispersion else hessian
-        misfit = np.array([family.loss(weight, total, eta).sum(), pearson.sum()])
-        parts += [misfit, score @ matrix, hessian, information]
+        parts += cell_derivatives(family, matrix, np.clip(matrix @ coefficients, -100, 100), weight, total, squares)
     return parts
 
 
-def _newton(design: Design, family: Family, n_rows: float, weight: float, total: float, least_loss: float) -> Search:
+def cell_derivatives(
+    family: Family, matrix: np.ndarray, eta: np.ndarray, weight: np.ndarray, total: np.ndarray, squares: np.ndarray
+) -> list[np.ndarray]:
+    """Over some cells: their loss and Pearson statistic, score, observed information and expected information."""
+    mean = family.mean(eta)
+    pearson = (squares - 2 * mean * total + mean**2 * weight) / family.variance(eta)
+    score, observed, expected = family.derivatives(weight, total, eta)
+    hessian = (matrix.T * observed) @ matrix
+    information = (matrix.T * expected) @ matrix if family.has_dispersion else hessian
+    return [np.array([family.loss(weight, total, eta).sum(), pearson.sum()]), score @ matrix, hessian, information]
+
+
+def newton_search(
+    design: Design, family: Family, n_rows: float, weight: float, total: float, least_loss: float, label: object = None
+) -> Search:
+    """Yield the ``label``, by default the design, with coefficients, and be sent their ``cell_derivatives``."""
+    label = design if label is None else label
     coefficients = np.zeros(len(design.terms))
     coefficients[0] = family.link(total / weight)
-    (null_loss, pearson), score, hessian, information = yield design, coefficients
+    (null_loss, pearson), score, hessian, information = yield label, coefficients
     free = independent_columns(information)
     block = np.ix_(free, free)
     loss, last_gain, length = null_loss, math.inf, 1.0
@@ -194,7 +204,7 @@ def _newton(design: Design, family: Family, n_rows: float, weight: float, total:
         if converged:
             break
         trial = coefficients + length * step
-        (trial_loss, trial_pearson), *derivatives = yield design, trial
+        (trial_loss, trial_pearson), *derivatives = yield label, trial
         if trial_loss <= loss + 1e-12 * abs(loss):
             coefficients, loss, pearson, last_gain, length = trial, trial_loss, trial_pearson, gain, 1.0
             score, hessian, information = derivatives

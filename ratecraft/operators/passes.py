@@ -35,9 +35,30 @@ def _packed(total: list[np.ndarray]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"part": [pickle.dumps(total)]})
 
 
-def sum_batches(rows: DataFrame, measure: Measure, n_tasks: int | None = None) -> list[np.ndarray]:
-    """Apply ``measure`` to every Arrow batch of a scan or materialised frame, and add up the arrays it returns."""
-    parts = rows.mapInPandas(lambda batches: _packed(add_parts(map(measure, batches))), "part binary")
+def whole_groups(batches: Iterable[pd.DataFrame], group: str) -> Iterator[pd.DataFrame]:
+    """Cut batches that are in order of a column anew, so that none of its values is spread over two of them."""
+    carried: list[pd.DataFrame] = []
+    for batch in batches:
+        batch = pd.concat([*carried, batch], ignore_index=True)
+        last_begins = pd.factorize(batch[group], use_na_sentinel=False)[0].argmax()
+        carried = [batch[last_begins:]]
+        if last_begins:
+            yield batch[:last_begins]
+    yield from carried
+
+
+def sum_batches(
+    rows: DataFrame, measure: Measure, n_tasks: int | None = None, group: str | None = None
+) -> list[np.ndarray]:
+    """Apply ``measure`` to every Arrow batch of a scan or materialised frame, and add up the arrays it returns.
+
+    If the rows are partitioned and sorted by a ``group`` column, naming it gives batches of ``whole_groups``.
+    """
+
+    def measure_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _packed(add_parts(map(measure, whole_groups(batches, group) if group else batches)))
+
+    parts = rows.mapInPandas(measure_all, "part binary")
     n_tasks = n_partitions(rows) if n_tasks is None else n_tasks
     if n_tasks > FEW_TASKS:
         numbered = parts.withColumn("origin", F.spark_partition_id())
@@ -49,10 +70,10 @@ def sum_batches(rows: DataFrame, measure: Measure, n_tasks: int | None = None) -
 
 
 @contextmanager
-def passes_over(rows: DataFrame) -> Iterator[Callable[[Measure], list[np.ndarray]]]:
+def passes_over(rows: DataFrame, group: str | None = None) -> Iterator[Callable[[Measure], list[np.ndarray]]]:
     """Hold a scan or materialised frame on the executors, and yield a function that runs ``sum_batches`` over it."""
     with held(rows) as cached:
-        yield partial(sum_batches, cached, n_tasks=n_partitions(cached))
+        yield partial(sum_batches, cached, n_tasks=n_partitions(cached), group=group)
 
 
 def in_lockstep(searches: Sequence[Search], evaluate: Callable[[list], Sequence]) -> list:
