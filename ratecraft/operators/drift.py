@@ -90,17 +90,7 @@ def feature_stability(rows: DataFrame, features: Sequence[str], by: Sequence[str
 
     Numbers are binned at their reference deciles and text by value. Null is a bin of its own.
     """
-    group = [*by, "feature"]
-
-    def typed(name: str) -> dict[str, Column | str]:
-        number, level = (F.col(name), F.lit(None)) if kind_of(rows, name) == "numeric" else (F.lit(None), F.col(name))
-        return {"feature": name, "number": number.cast("double"), "level": level.cast("string")}
-
-    counts = materialise(
-        rows.select(*by, "is_current", one_row_each(map(typed, features)))
-        .groupBy(*group, "number", "level")
-        .agg(F.count_if(~F.col("is_current")).alias("reference"), F.count_if("is_current").alias("current"))
-    )
+    group, counts = [*by, "feature"], _value_counts(rows, features, by)
     bins = (
         lookup(counts, quantile_edges(counts, "number", group, N_BINS, F.col("reference")), group)
         .groupBy(*group, bin_number("number", "edges", N_BINS - 1).alias("bin_no"), "level")
@@ -122,6 +112,31 @@ def feature_stability(rows: DataFrame, features: Sequence[str], by: Sequence[str
     )
 
 
+def with_feature_bins(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Replace each numeric feature by the number of its bin in ``feature_stability``. Text is its own bin."""
+    numbers = [name for name in features if kind_of(rows, name) == "numeric"]
+    if not numbers:
+        return rows
+    edges = quantile_edges(_value_counts(rows, numbers, by), "number", [*by, "feature"], N_BINS, F.col("reference"))
+    columns = (F.max(F.when(F.col("feature") == name, F.col("edges"))).alias(f"_edges_{name}") for name in numbers)
+    bins = {name: bin_number(name, f"_edges_{name}", N_BINS - 1) for name in numbers}
+    return lookup(rows, edges.groupBy(*by).agg(*columns), by).withColumns(bins).select(*rows.columns)
+
+
+def _value_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group, ``feature`` and ``number`` or ``level``: the rows of each period."""
+
+    def typed(name: str) -> dict[str, Column | str]:
+        number, level = (F.col(name), F.lit(None)) if kind_of(rows, name) == "numeric" else (F.lit(None), F.col(name))
+        return {"feature": name, "number": number.cast("double"), "level": level.cast("string")}
+
+    return materialise(
+        rows.select(*by, "is_current", one_row_each(map(typed, features)))
+        .groupBy(*by, "feature", "number", "level")
+        .agg(F.count_if(~F.col("is_current")).alias("reference"), F.count_if("is_current").alias("current"))
+    )
+
+
 def gini_change(rows: DataFrame, rate: str, claims: str, exposure: str, key: str, by: Sequence[str]) -> DataFrame:
     """Per group with both periods: their exposure-weighted Ginis, and a bootstrap z-test of the change."""
     ginis = gini_with_variance(rows, F.col(rate), F.col(exposure), F.col(claims), key, [*by, "is_current"])
