@@ -1,17 +1,18 @@
 """Gradient boosting for Poisson, Gamma, Tweedie and 0/1 responses. MLlib has neither these losses nor an offset.
 
 Rows are first added up into rating cells. Every level of every tree then chooses among all splits of all features,
-from sums per leaf, feature and bin (see ``growing``). Those sums take one Spark pass per level, which all folds and
-tuning trials share. Cells that are measured to fit a broadcast are instead sent to one task per trial, which spares
-the passes. Both ways give the same trees.
+from sums per leaf, feature and bin (see ``growing``). Those sums take one Spark pass for every two levels, which all
+folds and tuning trials share. Cells that are measured to fit a broadcast are instead sent to one task per trial, which
+spares the passes, unless ``spark.ratecraft.spreadTraining`` is true. Both ways give the same trees.
 """
 
 import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 from ratecraft.functions.draws import DEFAULT_SEED, uniform
 from ratecraft.operators.binning import MAX_CUTS, Bins
 from ratecraft.operators.families import Family, Response
-from ratecraft.operators.growing import BoostSettings, CellSums, Slots, Trial, grow
+from ratecraft.operators.growing import BoostSettings, CellSums, Slots, Trial, grow, two_levels_a_pass
 from ratecraft.operators.joins import fits_broadcast
-from ratecraft.operators.passes import Search, in_lockstep, passes_over
+from ratecraft.operators.passes import Search, add_parts, in_lockstep, passes_over
 from ratecraft.operators.trees import Tree, TreeEnsemble
-from ratecraft.session import materialise, spread
+from ratecraft.session import materialise, n_partitions
 
+SPREAD_SETTING = "spark.ratecraft.spreadTraining"
+
+# A task with fewer cells than one block would spend longer starting than adding them up.
+_CELLS_PER_BLOCK = 2**15
 # After this many passes the cells are stored with their current predictions, so no pass replays many trees.
 _PASSES_PER_CHECKPOINT = 50
 
@@ -108,7 +113,8 @@ class RatingCells:
         fits = [_start(trial, self.bins, self.family, self.totals) for trial in trials]
         if trainable := [fit for fit in fits if not fit.failure]:
             training = _Training([fit.trial for fit in trainable], self.bins.slots(), self.family, patience)
-            train = _trial_by_trial if fits_broadcast(self.cells) else _pass_by_pass
+            always_spread = self.cells.sparkSession.conf.get(SPREAD_SETTING, "false").lower() == "true"
+            train = _pass_by_pass if always_spread or not fits_broadcast(self.cells) else _trial_by_trial
             for fit, grown in zip(trainable, train(training, self.cells, [fit.intercept for fit in trainable])):
                 _finish(fit, **grown)
         return fits
@@ -187,66 +193,81 @@ def _finish(fit: BoostedFit, trees: list, gains: list, rows: list, judged: list,
 
 @dataclass(frozen=True)
 class _Training:
-    """The numbered trials to grow. A request is a trial's number, its trees, and the splits of its next tree.
-
-    ``applied`` says how many of each trial's trees the cells' stored predictions already include.
-    """
+    """The numbered trials to grow. A request is a trial's number, its trees, and the splits of its next tree."""
 
     trials: Sequence[Trial]
     slots: Slots
     family: Family
     patience: int | None
 
-    def search(self, number: int) -> Search:
+    def search(self, number: int, in_passes: bool = False) -> Search:
         """``grow`` for one trial, with the trial's number on each request."""
         trial = self.trials[number]
         search, answer = grow(self.slots, trial.settings, self.patience if trial.valid else None), None
+        if in_passes:
+            search = two_levels_a_pass(search, self.slots, trial.settings.tree_depth)
         try:
             while True:
                 answer = yield number, *search.send(answer)
         except StopIteration as finished:
             return finished.value
 
-    def sums(self, batch: pd.DataFrame, number: int, applied: dict[int, int], trial: Trial | None = None) -> CellSums:
-        """A trial's view of a batch of cells."""
-        trial = trial or self.trials[number]
-        return CellSums(batch, f"eta_{number}", trial, self.slots, self.family, applied.get(number, 0))
-
-    def measure(self, applied: dict[int, int], requests: list[tuple], batch: pd.DataFrame) -> list[np.ndarray]:
-        """A batch's part of the answers to all requests, in one flat list."""
-        return [part for number, *asked in requests for part in self.sums(batch, number, applied).measure(*asked)]
-
-    def carry_forward(
-        self, applied: dict[int, int], requests: list[tuple], batches: Iterator[pd.DataFrame]
-    ) -> Iterator[pd.DataFrame]:
-        """The cells with all finished trees added to their predictions."""
-        for batch in batches:
-            for number, trees, _ in requests:
-                sums = self.sums(batch, number, applied, Trial(batch["part"].unique()))
+    def sums(self, cells: pd.DataFrame, number: int, trial: Trial | None = None) -> CellSums:
+        """A trial's view of some cells."""
+        return CellSums(cells, f"eta_{number}", trial or self.trials[number], self.slots, self.family)
+
+    def measure(self, requests: list[tuple], batch: pd.DataFrame) -> list[np.ndarray]:
+        """Some blocks' part of the answers to all requests, in one flat list."""
+
+        def answers(cells: pd.DataFrame) -> Iterator[np.ndarray]:
+            for number, trees, splits, looks_ahead in requests:
+                sums = self.sums(cells, number)
+                yield from sums.measure(trees, splits)
+                yield sums.pair_sums() if looks_ahead else np.zeros(0)
+
+        return add_parts(list(answers(pickle.loads(block))) for block in batch["block"])
+
+    def carry_forward(self, requests: list[tuple], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The blocks with all finished trees added to their predictions."""
+        for cells in (pickle.loads(block) for batch in batches for block in batch["block"]):
+            for number, trees, *_ in requests:
+                sums = self.sums(cells, number, Trial(cells["part"].unique()))
                 sums.measure(trees, [])
-                batch[f"eta_{number}"] = sums.eta
-            yield batch
+                cells[f"eta_{number}"] = sums.eta
+            yield from _in_blocks([cells])
+
+
+def _in_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pack cells into single values, which reach Python without being converted row by row."""
+    batches = iter(batches)
+    for first in batches:
+        cells = pd.concat([first, *islice(batches, 2 * _CELLS_PER_BLOCK // len(first))], ignore_index=True)
+        yield pd.DataFrame({"block": [pickle.dumps(cells)]})
 
 
 def _pass_by_pass(training: _Training, cells: DataFrame, intercepts: Sequence[float]) -> list[dict]:
-    """Cells stay spread over the executors, with one column of predictions per trial."""
+    """Cells stay spread over the executors, in blocks with one column of predictions per trial."""
+    most_tasks = max(cells.sparkSession.sparkContext.defaultParallelism, n_partitions(cells))
+    dealt = cells.repartition(min(most_tasks, max(cells.count() // _CELLS_PER_BLOCK, 2)))
     starts = {f"eta_{number}": F.lit(intercept) for number, intercept in enumerate(intercepts)}
-    cells, applied, n_passes = materialise(spread(cells).withColumns(starts)), {}, 0
+    blocks, applied, n_passes = materialise(dealt.withColumns(starts).mapInPandas(_in_blocks, "block binary")), {}, 0
 
     def evaluate(requests: list[tuple]) -> list[list[np.ndarray]]:
-        nonlocal cells, add_up, applied, n_passes
-        sums = add_up(partial(training.measure, applied, requests))
+        nonlocal blocks, add_up, applied, n_passes
+        # Tasks get only the trees that their stored predictions lack.
+        sent = [(number, trees[applied.get(number, 0) :], *rest) for number, trees, *rest in requests]
+        sums = add_up(partial(training.measure, sent))
         n_passes += 1
         if n_passes % _PASSES_PER_CHECKPOINT == 0:
-            cells = materialise(cells.mapInPandas(partial(training.carry_forward, applied, requests), cells.schema))
-            applied = {number: len(trees) for number, trees, _ in requests}
+            blocks = materialise(blocks.mapInPandas(partial(training.carry_forward, sent), blocks.schema))
+            applied = {number: len(trees) for number, trees, *_ in requests}
             cache.close()
-            add_up = cache.enter_context(passes_over(cells))
-        return [sums[first : first + 3] for first in range(0, len(sums), 3)]
+            add_up = cache.enter_context(passes_over(blocks))
+        return [sums[first : first + 4] for first in range(0, len(sums), 4)]
 
     with ExitStack() as cache:
-        add_up = cache.enter_context(passes_over(cells))
-        return in_lockstep([training.search(number) for number in range(len(intercepts))], evaluate)
+        add_up = cache.enter_context(passes_over(blocks))
+        return in_lockstep([training.search(number, in_passes=True) for number in range(len(intercepts))], evaluate)
 
 
 def _trial_by_trial(training: _Training, cells: DataFrame, intercepts: Sequence[float]) -> list[dict]:
@@ -254,7 +275,7 @@ def _trial_by_trial(training: _Training, cells: DataFrame, intercepts: Sequence[
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number, own in pd.concat(batches).groupby("_trial"):
-            sums = training.sums(own.assign(**{f"eta_{number}": intercepts[number]}), number, {})
+            sums = training.sums(own.assign(**{f"eta_{number}": intercepts[number]}), number)
             (grown,) = in_lockstep([training.search(number)], lambda asked: [sums.measure(*asked[0][1:])])
             yield pd.DataFrame({"trial": [number], "grown": [pickle.dumps(grown)]})
 

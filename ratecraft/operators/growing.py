@@ -6,6 +6,7 @@ the rating cells. They add up across any division of the cells, so the trees do
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ from ratecraft.operators.families import Family
 from ratecraft.operators.passes import Search
 
 _LARGEST_NEWTON_STEP = 5.0
+# Sums for pairs of bins are asked for only while a task's answer has at most this many, some 4 MB.
+_MAX_PAIR_SUMS = 2**18
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,10 @@ class Slots(NamedTuple):
     low: np.ndarray
     high: np.ndarray
 
+    def pairs(self) -> list[tuple[int, int, int, int]]:
+        """Every two features, and their numbers of bins."""
+        return [(a, b, n_a, n_b) for (a, n_a), (b, n_b) in combinations(enumerate(np.diff(self.bounds).tolist()), 2)]
+
 
 # A tree while training: the numbers of its candidate splits, and its leaf values.
 Grown = tuple[list[int], np.ndarray]
@@ -85,6 +92,40 @@ def grow(slots: Slots, settings: BoostSettings, patience: int | None) -> Search:
         result["gains"].append(gains)
 
 
+def two_levels_a_pass(search: Search, slots: Slots, tree_depth: int) -> Search:
+    """Run ``grow`` with fewer requests, each of which also says whether it wants ``CellSums.pair_sums``.
+
+    Sums per leaf and pair of bins hold the next level's histogram under every possible split, so that level needs no
+    request of its own.
+    """
+    n_pairs = sum(n_a * n_b for _, _, n_a, n_b in slots.pairs())
+    try:
+        trees, splits = next(search)
+        while True:
+            looks_ahead = len(splits) + 1 < tree_depth and n_pairs * 2 ** len(splits) <= _MAX_PAIR_SUMS
+            histogram, last_rows, judged, pair_sums = yield trees, splits, looks_ahead
+            trees, splits = search.send([histogram, last_rows, judged])
+            if looks_ahead and splits:
+                trees, splits = search.send([_divided(histogram, pair_sums, splits[-1], slots), last_rows, judged])
+    except StopIteration as finished:
+        return finished.value
+
+
+def _divided(histogram: np.ndarray, pair_sums: np.ndarray, split: int, slots: Slots) -> np.ndarray:
+    """The histogram after one more split."""
+    passes = np.zeros(slots.bounds[-1])
+    passes[slots.low[split] : slots.high[split]] = 1
+    passed, first = histogram * passes, 0
+    for a, b, n_a, n_b in slots.pairs():
+        table = pair_sums[:, :, first : first + n_a * n_b].reshape(2, -1, n_a, n_b)
+        of_a, of_b, first = slice(*slots.bounds[a : a + 2]), slice(*slots.bounds[b : b + 2]), first + n_a * n_b
+        if slots.feature[split] == a:
+            passed[:, :, of_b] = passes[of_a] @ table
+        elif slots.feature[split] == b:
+            passed[:, :, of_a] = table @ passes[of_b]
+    return np.concatenate([histogram - passed, passed], axis=1)
+
+
 def _best_split(histogram: np.ndarray, leaves: np.ndarray, slots: Slots, penalty: float) -> tuple:
     """Of all splits, the one that lowers the loss most when applied to every leaf: its gain and the new leaves."""
 
@@ -103,15 +144,14 @@ def _best_split(histogram: np.ndarray, leaves: np.ndarray, slots: Slots, penalty
 class CellSums:
     """One trial's view of some rating cells. It carries their predictions forward from one request to the next."""
 
-    def __init__(self, cells: pd.DataFrame, eta: str, trial: Trial, slots: Slots, family: Family, n_applied: int = 0):
-        training, validation = (cells[cells["part"].isin(parts)] for parts in (trial.train, trial.valid))
-        cells, self.n_train = pd.concat([training, validation]), len(training)
-        self.slots, self.family, self.n_applied = slots, family, n_applied
-        self.codes = [
-            cells[name].to_numpy(np.min_scalar_type(size)) for name, size in zip(slots.names, np.diff(slots.bounds))
-        ]
+    def __init__(self, cells: pd.DataFrame, eta: str, trial: Trial, slots: Slots, family: Family):
+        training, validation = (np.flatnonzero(np.isin(cells["part"], parts)) for parts in (trial.train, trial.valid))
+        used, self.n_train = np.concatenate([training, validation]), len(training)
+        self.slots, self.family, self.n_applied = slots, family, 0
+        sizes = zip(slots.names, np.diff(slots.bounds))
+        self.codes = [cells[name].to_numpy(np.min_scalar_type(size)).take(used) for name, size in sizes]
         self.n_rows, self.weight, self.total, self.eta = (
-            cells[name].to_numpy(float, copy=True) for name in ("n_rows", "weight", "total", eta)
+            cells[name].to_numpy(float).take(used) for name in ("n_rows", "weight", "total", eta)
         )
         self.splits: list[int] | None = None
 
@@ -124,6 +164,15 @@ class CellSums:
                 self._divide(split)
         return [self.histogram, self.last_rows, self.judged]
 
+    def pair_sums(self) -> np.ndarray:
+        """After ``measure``: score and curvature per leaf and pair of bins, for the ``Slots.pairs`` end to end."""
+        n_leaves, tables = 2 ** len(self.splits), []
+        for a, b, n_a, n_b in self.slots.pairs():
+            place = (self.leaf * n_a + self.codes[a][: self.n_train]) * n_b + self.codes[b][: self.n_train]
+            sums = [np.bincount(place, values, n_leaves * n_a * n_b) for values in self.derivatives]
+            tables.append(np.reshape(sums, (2, n_leaves, -1)))
+        return np.concatenate([np.zeros((2, n_leaves, 0)), *tables], axis=2)
+
     def _begin_tree(self, trees: Sequence[Grown]) -> None:
         self.last_rows = np.zeros(1)
         for splits, values in trees[self.n_applied :]:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from ratecraft.operators import boosting, validation
+from ratecraft.operators import boosting, passes, validation
 from ratecraft.operators.binning import Bins
 from ratecraft.operators.boosting import Trial, boost, boost_one
 from ratecraft.operators.families import LogLink, Response
@@ -84,6 +84,21 @@ def test_every_tree_chooses_among_all_splits_of_a_large_space(spark, monkeypatch
     assert frame.select(model.predict()).toPandas().iloc[:, 0].to_numpy() == approx(expected)
 
 
+def test_spread_training_takes_a_pass_for_two_levels_and_gives_the_same_trees(spark, odd, monkeypatch):
+    def predictions():
+        return training.boost_frequency(spark, odd, settings=BoostSettings(n_trees=8)).toArrow()
+
+    def counted(rows, measure, n_tasks, group):
+        tasks.append(n_tasks)
+        return sum_batches(rows, measure, n_tasks, group)
+
+    in_one_task, sum_batches, tasks = predictions(), passes.sum_batches, []
+    monkeypatch.setattr(passes, "sum_batches", counted)
+    with configured(spark, {boosting.SPREAD_SETTING: "true"}):
+        assert_same_rows(predictions(), in_one_task)
+    assert tasks == [2] * (8 * 3 + 1)
+
+
 def test_rare_levels_of_a_wide_factor_keep_their_own_risk(spark):
     rates = [0.2] * 100 + [0.05, 0.5] * 10
     regions = pd.DataFrame({"region": [f"r{n}" for n in range(120)], "w": 500.0, "y": np.multiply(rates, 500)})
