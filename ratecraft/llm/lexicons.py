@@ -1,28 +1,35 @@
 """Lexicons mined from labelled texts, for the languages and slang that no built-in list covers.
 
 Some terms mark a text as toxic wherever they occur. Others are also used harmlessly, and tell only where a text keeps
-coming back to them. Both uses of every term are measured.
+coming back to them. Both uses of every term are measured on all labels, and evidence alone decides which are kept.
+The candidates stay in a table, however many there are.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.llm.terms import STEM_LETTERS, Wording
 from ratecraft.llm.voters import Voter
 from ratecraft.llm.words import portions
-from ratecraft.operators.passes import sum_batches
+from ratecraft.operators.joins import lookup
+from ratecraft.session import materialise
+
+# A model goes to every task. One with more signs than this is refused, never cut short.
+MAX_SIGNS = 5_000_000
 
 _N_LEXICONS = 6
-_NOMINATIONS_PER_TEXT = 4
 # A term is used densely from this many occurrences and this share of a text's words.
 _DENSE_HITS, _DENSE_SHARE = 2, 0.005
+# Two toxic texts out of two reach the first precision, and four out of four the second.
+_TELLING, _SURE = 0.3, 0.5
+# A text nominates up to so many signs, of those that come this close to its best.
+_NOMINATIONS_PER_TEXT, _NOMINATION_MARGIN = 4, 0.3
+_USE = ["term", "dense"]
 
 
 class Sign(NamedTuple):
@@ -31,27 +38,35 @@ class Sign(NamedTuple):
     term: str
     dense: bool
     precision: float
+    nominations: int
 
 
-def surest_signs(labelled: DataFrame, n_signs: int) -> list[Sign]:
-    """The best signs of toxicity in rows of ``text, label``, ranked by the lower end of a Wilson interval."""
-    holders = labelled.mapInArrow(_count_holders, "term string, dense boolean, toxic long, n long")
-    totals = holders.groupBy("term", "dense").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-    precision = F.expr("(toxic + 2 - 2 * sqrt(toxic * (n - toxic) / n + 1)) / (n + 4)").alias("precision")
-    ranked = totals.where("toxic > 0").select("term", "dense", precision).orderBy(F.desc("precision"), "dense", "term")
-    return _without_idle([Sign(*row) for row in ranked.limit(n_signs).collect()])
-
+def mined_signs(labelled: DataFrame) -> list[Sign]:
+    """From rows of ``text, label``: every sign that is among the best explanations of a toxic text, the surest first.
 
-def mined_voters(labelled: DataFrame, signs: Sequence[Sign]) -> list[Voter]:
-    """Several small lexicons that can confirm each other, and voters that ask for repeated or dense hits.
-
-    Every rare word of a much-copied toxic text looks like a sign. Each toxic text therefore nominates only its best
-    signs, and the voters take those with two nominations that are more likely toxic than not.
+    Every rare word of a much-copied toxic text looks like a sign, and so do rare words by chance. Each toxic text
+    therefore nominates only its best ones. Every toxic text that has a telling sign keeps at least one.
     """
-    signs = [sign for sign in signs if sign.precision >= 0.5]
-    nominations = sum_batches(labelled.where("label = 1"), partial(_nominate, signs)) if signs else []
-    chosen = [sign for counts in nominations for sign, count in zip(signs, counts) if count >= 2]
-    sure, ambiguous = (tuple(sign.term for sign in chosen if sign.dense == dense) for dense in (False, True))
+    toxic = labelled.where("label = 1").select(F.xxhash64("text").alias("holder"), "text")
+    uses = toxic.mapInArrow(_list_uses, "holder long, term string, dense boolean")
+    best_first = Window.partitionBy("holder").orderBy(F.desc("precision"), "dense", "term")
+    is_close = F.col("precision") >= F.first("precision").over(best_first) - _NOMINATION_MARGIN
+    nominated = (F.row_number().over(best_first) <= _NOMINATIONS_PER_TEXT) & is_close
+    ballots = lookup(uses, _telling_uses(labelled), _USE, "inner").withColumn("nominated", nominated)
+    signs = materialise(ballots.where("nominated").groupBy(*_USE, "precision").count())
+    if (n_signs := signs.count()) > MAX_SIGNS:
+        raise ValueError(f"The labels show {n_signs} signs, but a model holds {MAX_SIGNS}; fit one per language")
+    return sorted(map(Sign._make, signs.collect()), key=lambda sign: (-sign.precision, sign.dense, sign.term))
+
+
+def sure_terms(signs: Sequence[Sign], dense: bool = False) -> tuple[str, ...]:
+    """The terms, of one kind of use, that two texts have nominated and that are more likely toxic than not."""
+    return tuple(s.term for s in signs if s.dense == dense and s.nominations >= 2 and s.precision >= _SURE)
+
+
+def mined_voters(signs: Sequence[Sign]) -> list[Voter]:
+    """Several small lexicons that can confirm each other, and voters that ask for repeated or dense hits."""
+    sure, ambiguous = sure_terms(signs), sure_terms(signs, dense=True)
     voters = [
         *(Voter(f"mined lexicon {part + 1}", 3, sure[part::_N_LEXICONS]) for part in range(_N_LEXICONS)),
         Voter("repeated mined terms", 3, sure, min_hits=2),
@@ -61,44 +76,41 @@ def mined_voters(labelled: DataFrame, signs: Sequence[Sign]) -> list[Voter]:
     return [voter for voter in voters if voter.terms]
 
 
-def _without_idle(signs: Sequence[Sign]) -> list[Sign]:
-    """Leave out a stem that tells no more than one of its words does, since it could only add harmless words."""
-    precisions = {sign[:2]: sign.precision for sign in signs}
-    idle = {
-        (stem, sign.dense)
-        for sign in signs
-        for stem in (f"{sign.term[:letters]}*" for letters in STEM_LETTERS)
-        if stem != sign.term and sign.precision == precisions.get((stem, sign.dense))
-    }
-    return [sign for sign in signs if sign[:2] not in idle]
-
+def _telling_uses(labelled: DataFrame) -> DataFrame:
+    """``term, dense, precision``, which is the lower end of a Wilson interval, wherever that is high enough to tell.
 
-def _uses(wording: Wording, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and the uses that they have: use 2k is any use of term k, and use 2k + 1 its dense use."""
-    rows, numbers, counts = wording.counts(terms)
-    dense = counts >= np.maximum(_DENSE_HITS, _DENSE_SHARE * wording.n_words[rows])
-    return np.concatenate([rows, rows[dense]]), np.concatenate([2 * numbers, 2 * numbers[dense] + 1])
+    A use must also double the odds that any labelled text has, or ordinary words would pass among balanced labels. A
+    stem that tells no more than one of its words does is left out, since it could only add harmless words.
+    """
+    holders = labelled.mapInArrow(_count_holders, "term string, dense boolean, toxic long, n long")
+    totals = holders.groupBy(*_USE).agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+    precision = F.expr("(toxic + 2 - 2 * sqrt(toxic * (n - toxic) / n + 1)) / (n + 4)").alias("precision")
+    base = labelled.agg(F.avg("label")).first()[0] or 0.0
+    raised = totals.where(F.col("toxic") >= F.col("n") * (2 * base / (1 + base)))
+    telling = materialise(raised.select(*_USE, precision).where(F.col("precision") >= _TELLING))
+    stems = F.array(*(F.concat(F.substring("term", 1, letters), F.lit("*")) for letters in STEM_LETTERS))
+    return telling.subtract(telling.select(F.explode(F.array_remove(stems, F.col("term"))), "dense", "precision"))
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
+    """Small batches, their terms, and rows with the uses that they have: 2k is any use of term k, 2k + 1 dense use."""
     for batch in (batch[rows] for batch in batches for rows in portions(batch["text"], 2**20)):
         wording = Wording(batch["text"])
         terms = wording.terms()
-        rows, uses = _uses(wording, terms)
+        rows, numbers, counts = wording.counts(terms)
+        dense = counts >= np.maximum(_DENSE_HITS, _DENSE_SHARE * wording.n_words[rows])
+        yield batch, terms, np.concatenate([rows, rows[dense]]), np.concatenate([2 * numbers, 2 * numbers[dense] + 1])
+
+
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, terms, rows, uses in _uses(batches):
         n, toxic = np.bincount(uses), np.bincount(uses, batch["label"].to_numpy()[rows]).astype(np.int64)
         seen = np.flatnonzero(n)
         signs = {"term": terms.take(seen // 2), "dense": seen % 2 == 1}
         yield pa.record_batch(signs | {"toxic": toxic[seen], "n": n[seen]})
 
 
-def _nominate(signs: Sequence[Sign], batch: pd.DataFrame) -> list[np.ndarray]:
-    texts, coded = pa.array(batch["text"], pa.string()), pa.array([sign.term for sign in signs]).dictionary_encode()
-    rank_of_use = np.full(2 * len(coded.dictionary), len(signs))
-    rank_of_use[2 * coded.indices.to_numpy() + [sign.dense for sign in signs]] = np.arange(len(signs))
-    nominations = np.zeros(len(signs) + 1, np.int64)
-    for portion in portions(texts):
-        rows, uses = _uses(Wording(texts[portion]), coded.dictionary)
-        rows, ranks = np.divmod(np.sort(rows << 32 | rank_of_use[uses]), 2**32)
-        place_in_text = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        nominations += np.bincount(ranks[place_in_text < _NOMINATIONS_PER_TEXT], minlength=len(nominations))
-    return [nominations[:-1]]
+def _list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, terms, rows, uses in _uses(batches):
+        signs = {"term": terms.take(uses // 2), "dense": uses % 2 == 1}
+        yield pa.record_batch({"holder": batch["holder"].take(rows)} | signs)

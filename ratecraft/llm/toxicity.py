@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from ratecraft.functions.draws import uniform
 from ratecraft.llm.corpus import KEY, LABELS, join_exceptions, keyed_texts, send_small_batches, whole_text
 from ratecraft.llm.label_model import MAX_VOTERS, UNLABELLED, LabelModel, fit_label_model, logistic
-from ratecraft.llm.lexicons import mined_voters, surest_signs
+from ratecraft.llm.lexicons import mined_signs, mined_voters, sure_terms
 from ratecraft.llm.terms import Wording
 from ratecraft.llm.voters import ENGLISH_VOTERS, Voter, cast_votes
 from ratecraft.llm.words import portions
@@ -34,38 +35,37 @@ _STEPS, _LEARNING_RATE, _L1, _L2 = 400, 0.3, 0.3, 0.01
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on what the classifier is fitted to. Voting, the label model and scoring cover all documents.
+    """The classifier is trained on up to ``max_rows`` documents with posterior labels, drawn by hash.
 
-    Every label counts towards the terms' precisions and the label model, so both see the classes' true shares. Up to
-    about ``max_labels`` toxic texts nominate terms for the lexicons, so that two nominations do not come easier in a
-    larger corpus. The classifier has the voters' terms and ``n_terms`` more, and it is trained on up to ``max_rows``
-    documents with posterior labels. Both samples are drawn by hash.
+    That is the only bound. Lexicons are mined from all labels, and votes, label model and scores cover all documents.
     """
 
-    max_labels: int = 10_000
     max_rows: int = 50_000
-    n_terms: int = 2_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log odds are linear in the logarithms of each term's count and density, and of the text's length."""
+    """Log odds are linear in the logarithms of each term's count and density, and of the text's length.
+
+    The ``pooled`` terms also count together as one more, so a sure term tells even if the training sample lacks it.
+    """
 
     terms: tuple[str, ...]
+    pooled: np.ndarray
     weights: np.ndarray
     voters: tuple[Voter, ...]
     label_model: LabelModel
 
     def score(self, text: Column) -> Column:
         """The chance that a whole text is toxic. A null text scores as the empty one."""
-        terms, weights = pa.array(self.terms, pa.string()), self.weights
+        terms, pooled, weights = pa.array(self.terms, pa.string()), self.pooled, self.weights
 
         @F.arrow_udf("double")
         def score_texts(texts: pa.Array) -> pa.Array:
             scores = np.empty(len(texts))
             for portion in portions(texts, _PORTION_BYTES):
                 wording = Wording(texts[portion])
-                rows, columns, values = _features(*wording.counts(terms), wording.n_words, len(terms))
+                rows, columns, values = _features(*wording.counts(terms), wording.n_words, pooled)
                 scores[portion] = logistic(np.bincount(rows, values * weights[columns]))
             return pa.array(scores)
 
@@ -87,11 +87,12 @@ def fit_toxicity(
     known = _usable_labels(small_frame(docs.sparkSession, [], LABELS) if labels is None else labels)
     texts = join_exceptions(keyed_texts(docs), known, "left", ["doc_id"]).fillna(UNLABELLED, "label")
     labelled = spread(materialise(texts.where(F.col("label") != UNLABELLED).select("text", "label").distinct()))
-    signs = surest_signs(labelled, training.n_terms)
-    voters = (*voters, *mined_voters(_nominators(labelled, training), signs))
+    signs = mined_signs(labelled)
+    voters = (*voters, *mined_voters(signs))
     if not 1 <= len(voters) <= MAX_VOTERS:
         raise ValueError(f"The label model takes 1 to {MAX_VOTERS} voters, mined ones included, not {len(voters)}")
     terms = tuple(sorted({sign.term for sign in signs}.union(*(voter.terms for voter in voters))))
+    pooled = pd.Index(terms).isin(sure_terms(signs))
 
     draw = uniform(F.struct(*KEY), "classifier")
     drawn = texts.select("text", "label", F.when(draw * docs.count() < training.max_rows, draw).alias("draw"))
@@ -104,8 +105,8 @@ def fit_toxicity(
     sample = voted.where("draw is not null").orderBy("draw").limit(training.max_rows).toArrow()
     posteriors = label_model.posterior(sample["votes"].to_numpy(), sample["label"].to_numpy())
     cells = pc.list_parent_indices(sample["terms"]), pc.list_flatten(sample["terms"]), pc.list_flatten(sample["counts"])
-    features = _features(*(column.to_numpy() for column in (*cells, sample["n_words"])), len(terms))
-    return ToxicityModel(terms, _fit_logistic(*features, posteriors, len(terms)), voters, label_model)
+    features = _features(*(column.to_numpy() for column in (*cells, sample["n_words"])), pooled)
+    return ToxicityModel(terms, pooled, _fit_logistic(*features, posteriors, len(terms) + 1), voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -127,11 +128,6 @@ def _usable_labels(labels: DataFrame) -> DataFrame:
     return typed.where("label in (0, 1)").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
-def _nominators(labelled: DataFrame, training: Training) -> DataFrame:
-    toxic = labelled.where("label = 1")
-    return toxic.where(uniform("text", "labels") * toxic.count() < training.max_labels)
-
-
 def _vote(voters: Sequence[Voter], terms: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every text's votes, and the term counts of those that were drawn for training."""
     for batch in (batch[rows] for batch in batches for rows in portions(batch["text"], _PORTION_BYTES)):
@@ -152,10 +148,12 @@ def _vote(voters: Sequence[Voter], terms: pa.Array, batches: Iterator[pa.RecordB
 
 
 def _features(
-    rows: np.ndarray, numbers: np.ndarray, counts: np.ndarray, n_words: np.ndarray, n_terms: int
+    rows: np.ndarray, numbers: np.ndarray, counts: np.ndarray, n_words: np.ndarray, pooled: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse matrix as rows, columns and values: the terms' counts, their densities, brevity, and a constant."""
-    every, hundreds = np.arange(len(n_words)), 1 + n_words / 100
+    every, hundreds, n_terms = np.arange(len(n_words)), 1 + n_words / 100, len(pooled) + 1
+    counts = np.append(counts, np.bincount(rows, counts * pooled[numbers], len(every)))
+    rows, numbers = np.append(rows, every), np.append(numbers, np.full(len(every), len(pooled)))
     columns = numbers, n_terms + numbers, np.full(len(every), 2 * n_terms), np.full(len(every), 2 * n_terms + 1)
     # Counts are on the larger scale, so the penalty prefers them wherever clean filler should not dilute a term.
     values = 2 * np.log1p(counts), np.log1p(3 * counts / hundreds[rows]), -np.log(hundreds), np.ones(len(every))

@@ -1,5 +1,7 @@
 """Voters, the label model and the toxicity classifier. The abusive texts are made up for the tests."""
 
+import math
+import re
 import zlib
 from collections import Counter
 
@@ -54,12 +56,12 @@ def test_slang_is_learned_from_a_bounded_sample_of_odd_labels(spark, as_if_large
     rows = [(n, prose(n, 42) if n % 5 else f"{prose(n, 40)} {slang[n % 4]} {slang[n // 4 % 4]}") for n in range(600)]
     labels = [*((n, int(n % 5 == 0)) for n in range(300)), (None, 1), (301, None), (302, 7), (0, 0), (9999, 1)]
     docs = documents(spark, rows)
-    model = fit_toxicity(docs, small_frame(spark, labels, "doc_id long, toxic int"), training=Training(40, 400))
+    model = fit_toxicity(docs, small_frame(spark, labels, "doc_id long, toxic int"), training=Training(400))
     assert all(row.predicted == (row.doc_id % 5 == 0) for row in score_toxicity(docs, model).collect())
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["20000", "10000000"])
-def test_ordinary_words_raise_no_alarm_when_both_classes_outgrow_the_label_bound(spark, broadcast_bytes):
+def test_ordinary_words_raise_no_alarm_when_both_classes_outgrow_the_sample(spark, broadcast_bytes):
     # Made up for the test: texts share a vocabulary with Zipf frequencies, and every ninth has a word of slang.
     chance, vocabulary = np.random.default_rng(2), prose("shared", 3_000).split()
     slang = [first + last for first in ("ba", "do", "fi", "su") for last in "bdfst"]
@@ -69,12 +71,38 @@ def test_ordinary_words_raise_no_alarm_when_both_classes_outgrow_the_label_bound
     docs = documents(spark, [(n, text if n % 9 else f"{text} {slang[n % 20]}") for n, text in enumerate(texts)])
     labels = small_frame(spark, [(n, int(n % 9 == 0)) for n in range(3_600)], "doc_id int, toxic int")
     with configured(spark, {BROADCAST_SETTING: broadcast_bytes}):
-        model = fit_toxicity(docs, labels, training=Training(max_labels=200))
+        model = fit_toxicity(docs, labels, training=Training(max_rows=1_800))
     held_out = score_toxicity(docs.where("doc_id >= 3600"), model).collect()
     assert Counter((row.doc_id % 9 == 0, row.predicted) for row in held_out) == {(False, 0): 1_600, (True, 1): 200}
     assert {term for voter in model.voters[len(ENGLISH_VOTERS) :] for term in voter.terms} == set(slang)
 
 
+@pytest.mark.parametrize("n_slang", [2_000, 20_000])
+def test_a_vocabulary_of_any_size_is_learned(spark, n_slang):
+    # Made up for the test: each word of slang is in ten labelled texts and one more, among as many clean texts.
+    ordinary = ", ".join(f"concat('w', pmod(hash(id, {place}), 500))" for place in range(8))
+    slang = f"if(id % 2 = 1, left(md5(string(id div 2 % {n_slang})), 9), 'harmless')"
+    docs = spark.range(22 * n_slang).selectExpr("id doc_id", f"concat_ws(' ', {ordinary}, {slang}) text")
+    labels = spark.range(20 * n_slang).selectExpr("id doc_id", "id % 2 toxic")
+    scores = score_toxicity(docs.where(f"doc_id >= {20 * n_slang}"), fit_toxicity(docs, labels)).toPandas()
+    assert scores.groupby(scores.doc_id % 2).predicted.mean().tolist() == pytest.approx([0, 1], abs=0.01)
+
+
+def test_scores_equal_a_plain_loop_over_words(spark):
+    slang = ["Blarg!", "snorfs, idiot", "snorfing"]
+    rows = [(n, f"{prose(n, 5 + n)} {slang[n % 3] * (n % 4 == 0)}") for n in range(120)]
+    docs = documents(spark, [*rows, (120, None), (121, "blarg " * 9)])
+    model = fit_toxicity(docs, small_frame(spark, [(n, int(n % 4 == 0)) for n in range(120)], "doc_id int, toxic int"))
+    assert {"blarg", "snor*"} <= set(np.array(model.terms)[model.pooled])
+    for (text,), found in zip(docs.select("text").collect(), score_toxicity(docs, model).collect(), strict=True):
+        words = re.findall(r"\w+", (text or "").lower())
+        forms = Counter([*words, *(f"{word[:size]}*" for word in words for size in (4, 6) if len(word) >= size)])
+        counts, hundreds = np.array([forms[term] for term in model.terms]), 1 + len(words) / 100
+        counts = np.append(counts, counts @ model.pooled)
+        features = [*2 * np.log1p(counts), *np.log1p(3 * counts / hundreds), -math.log(hundreds), 1]
+        assert found.score == pytest.approx(1 / (1 + math.exp(-model.weights @ features)))
+
+
 def test_a_model_of_an_empty_table_finds_nothing(spark):
     model = fit_toxicity(documents(spark, []))
     assert score_toxicity(documents(spark, []), model).count() == 0
