@@ -1,6 +1,9 @@
 """Decoders that peel one layer of encoding off a text, and remember where each decoded character came from.
 
 Binary data is carried as text with one character per byte, so that any layer can follow any other.
+
+Layers are kept small. Escapes are undone only in the stretch around them, and streams are inflated piece by piece.
+Both are cut only in quiet text, which shows no sign of an encoding, so whatever is nested in them stays whole.
 """
 
 import binascii
@@ -10,6 +13,8 @@ import re
 import sys
 import unicodedata
 import zlib
+from array import array
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
 from html import unescape
@@ -67,23 +72,43 @@ _BASE64_START = _BASE64 + "{16}"
 ENCODED = "|".join([_ESCAPES, f"[{_INVISIBLE}]", _BASE64_START, *(magic for magic, _ in _FORMATS.values())])
 
 # Forms write a space as a plus sign, but it means one only beside an escaped colon or equals sign.
-_ESCAPE = re.compile(rf"{_ESCAPES}|[{_INVISIBLE}]|\+(?=%3[AaDd])|\+(?<=%3[AaDd]\+)")
+_ESCAPE = re.compile(rf"{_ESCAPES}|[{_INVISIBLE}]+|\+(?=%3[AaDd])|\+(?<=%3[AaDd]\+)")
 # Mail and key files wrap base64 in lines of 60 characters or more.
 _BASE64_RUN = re.compile(rf"{_BASE64_START}{_BASE64}*(?:(?<={_BASE64}{{60}})\r?\n{_BASE64}+)*")
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
 
+COMPRESSIONS = frozenset(_FORMATS)
+_PIECE_BYTES = 2**22
+# Text is quiet where this many characters have no control code, no mark of an escape and no line of base64.
+_QUIET_CHARACTERS = 256
+_NOISE = re.compile(rf"[\x00-\x08\x0e-\x1f%&\\]|{_BASE64}{{60}}")
+_BETWEEN_TOKENS = re.compile("[^A-Za-z0-9+/_.=-]")
+
 
 def layers_under(text: str, max_bytes: int) -> Iterator[Decoded]:
-    """Everything that one step of decoding makes of a text. Inflating stops after ``max_bytes``."""
-    yield from _unescaped(text)
+    """Everything that one step of decoding makes of a text. A stream is inflated to at most ``max_bytes``."""
     yield from _from_base64(text)
     yield from _inflated(text, max_bytes)
+    yield from _unescaped(text)
+
+
+def _quiet_place(text: str, start: int, direction: int) -> int | None:
+    """The first gap between tokens beyond a quiet window, going forwards (1) or backwards (-1) from ``start``."""
+    for near in range(start, len(text) if direction > 0 else 0, direction * _QUIET_CHARACTERS):
+        far = near + direction * _QUIET_CHARACTERS
+        beyond = far + direction * _QUIET_CHARACTERS
+        if beyond >= 0 and not _NOISE.search(text, *sorted([near, beyond])):
+            if gap := _BETWEEN_TOKENS.search(text, *sorted([far, beyond])):
+                return gap.start()
+    return None
 
 
 def _plain(escape: str) -> str:
     """The character that an escape stands for: none if it is invisible, and the escape itself if it is invalid."""
+    if escape[0] in _INVISIBLE:
+        return ""
     if len(escape) == 1:
-        return "" if escape in _INVISIBLE else " " if escape == "+" else unicodedata.normalize("NFKC", escape)[:1]
+        return " " if escape == "+" else unicodedata.normalize("NFKC", escape)[:1]
     if escape[0] == "&":
         return unescape(escape)
     if escape[0] not in "%\\":
@@ -94,20 +119,48 @@ def _plain(escape: str) -> str:
     return chr(code) if code <= sys.maxunicode and not 0xD800 <= code <= 0xDFFF else escape
 
 
-def _unescaped(text: str) -> Iterator[Decoded]:
-    """All escapes are undone together, so that a text has one such layer under it and not one per order."""
-    begins, ends = np.ones((2, len(text)), bool)
+class _Stretch:
+    """A part of a text with its escapes undone. It remembers only where those were."""
 
-    def replace(match: re.Match) -> str:
-        plain = _plain(match[0])
-        begins[match.start() + len(plain) : match.end()] = False
-        ends[match.start() : match.end() - len(plain)] = False
-        return plain
+    def __init__(self, start: int) -> None:
+        self.parts: list[str] = []
+        # Per change, after an imagined one at the start: where it ends here and in the source, and its length here.
+        self.ends, self.source_ends, self.lengths = array("q", [0]), array("q", [start]), array("b", [0])
 
-    plain = _ESCAPE.sub(replace, text)
-    if plain and plain != text:
-        firsts, lasts = np.flatnonzero(begins).astype(np.int32), np.flatnonzero(ends).astype(np.int32)
-        yield Decoded("escapes", plain, lambda start, end: (int(firsts[start]), int(lasts[end - 1]) + 1))
+    def add(self, unchanged: str, plain: str, source_end: int) -> None:
+        self.parts.append(unchanged + plain)
+        self.ends.append(self.ends[-1] + len(self.parts[-1]))
+        self.source_ends.append(source_end)
+        self.lengths.append(len(plain))
+
+    def finish(self, rest: str) -> Decoded:
+        text, self.parts = "".join([*self.parts, rest]), []
+        return Decoded("escapes", text, self.source_span)
+
+    def source_span(self, start: int, end: int) -> Span:
+        """Invisible characters just outside a span are left out of it."""
+        before_start, before_end = (bisect_right(self.ends, place) - 1 for place in (start, end))
+        start += self.source_ends[before_start] - self.ends[before_start]
+        before_end -= self.ends[before_end] == end and not self.lengths[before_end]
+        return start, end + self.source_ends[before_end] - self.ends[before_end]
+
+
+def _unescaped(text: str) -> Iterator[Decoded]:
+    """All escapes of a stretch are undone together, so that it has one such layer under it and not one per order."""
+    stretch, done = None, 0
+    for match in _ESCAPE.finditer(text):
+        if (plain := _plain(match[0])) == match[0]:
+            continue
+        between = text[done : match.start()]
+        if stretch and len(between) > 4 * _QUIET_CHARACTERS and (end := _quiet_place(between, 0, 1)):
+            yield stretch.finish(between[:end])
+            stretch = None
+        if not stretch:
+            skipped = _quiet_place(between, len(between), -1) or 0
+            stretch, between = _Stretch(done + skipped), between[skipped:]
+        stretch.add(between, plain, done := match.end())
+    if stretch and (last := stretch.finish(text[done : _quiet_place(text, done, 1)])).text:
+        yield last
 
 
 def _from_base64(text: str) -> Iterator[Decoded]:
@@ -133,10 +186,25 @@ def _inflated(text: str, max_bytes: int) -> Iterator[Decoded]:
         for header in re.finditer(magic, text):
             data = data or memoryview(text.encode("latin-1", "replace"))
             first = _zip_entry_start(data, header.start()) if encoding == "zip" else header.start()
-            content, n_read = _read_stream(opener(), data[first:], max_bytes)
+            n_read = sum(used for _, used in _read_stream(opener(), data[first:], max_bytes))
             stream = header.start(), first + n_read
-            if content:
-                yield Decoded(encoding, content.decode("latin-1"), lambda *_, stream=stream: stream)
+            for piece in _in_pieces(content for content, _ in _read_stream(opener(), data[first:], max_bytes)):
+                yield Decoded(encoding, piece, lambda *_, stream=stream: stream)
+
+
+def _in_pieces(contents: Iterator[bytes]) -> Iterator[str]:
+    """Pieces of a few megabytes, each of which starts again before the last quiet text of the one before."""
+    pending, wanted = bytearray(), _PIECE_BYTES
+    for content in contents:
+        pending += content
+        if len(pending) >= wanted:
+            piece = pending.decode("latin-1")
+            if cut := _quiet_place(piece, len(piece), -1):
+                yield piece
+                del pending[:cut]
+            wanted = max(2 * len(pending), _PIECE_BYTES)
+    if pending:
+        yield pending.decode("latin-1")
 
 
 def _zip_entry_start(data: memoryview, header: int) -> int:
@@ -144,14 +212,15 @@ def _zip_entry_start(data: memoryview, header: int) -> int:
     return header + 30 + sum(int.from_bytes(data[header + at : header + at + 2], "little") for at in (26, 28))
 
 
-def _read_stream(stream, data: memoryview, max_bytes: int) -> tuple[bytearray, int]:
-    """Feed a stream in small steps, so that a damaged or cut-off one still gives what comes before the damage."""
-    content, n_read = bytearray(), 0
-    while n_read < len(data) and len(content) < max_bytes and not stream.eof:
-        step = data[n_read : n_read + 16]
+def _read_stream(stream, data: memoryview, max_bytes: int) -> Iterator[tuple[bytes, int]]:
+    """Content and the bytes used for it, in small steps, so that a damaged stream gives what precedes the damage."""
+    for first in range(0, len(data), 16):
+        step = data[first : first + 16]
         try:
-            content += stream.decompress(step, max_bytes - len(content))
+            content = stream.decompress(step, max_bytes)
         except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-            break
-        n_read += len(step) - len(stream.unused_data)
-    return content, n_read
+            return
+        yield content, len(step) - len(stream.unused_data)
+        max_bytes -= len(content)
+        if stream.eof or not max_bytes:
+            return

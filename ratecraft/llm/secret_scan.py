@@ -6,8 +6,9 @@ up. Findings are mapped back through the layers to code points of the document.
 
 import hashlib
 import re
-from collections import deque
-from collections.abc import Iterator
+import sys
+from collections import Counter
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from ratecraft.llm.corpus import whole_text
-from ratecraft.llm.decoding import ENCODED, Decoded, layers_under
+from ratecraft.llm.decoding import COMPRESSIONS, ENCODED, Decoded, Span, layers_under
 
 # By kind: a credential assigned to a telling name, a cloud access key id, and a long hexadecimal key.
 PATTERNS = {
@@ -30,16 +31,22 @@ PATTERNS = {
 _SHORTEST_VALUE = 6
 UNSCANNED = "unscanned"
 _KINDS = (*PATTERNS, UNSCANNED)
+# Twice what one layer of gzip, zlib or zip can reach.
+MAX_EXPANSION = 2048
+_LEAST_ALLOWANCE = 2**24
 
 _FINDINGS = "array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
 
 
 class _Layer(NamedTuple):
-    decoded: Decoded
+    """The way from a layer back to the document. It does not keep the layer's text."""
+
+    encoding: str
+    source_span: Callable[[int, int], Span] | None
     parent: "_Layer | None"
 
 
-def scan_secrets(docs: DataFrame, max_expansion: int = 256) -> DataFrame:
+def scan_secrets(docs: DataFrame, max_expansion: int | None = MAX_EXPANSION) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``findings``, ordered by start, kind and end.
 
     A finding has a ``kind``, the ``start`` and exclusive ``end`` of the match in code points of the original text,
@@ -47,14 +54,15 @@ def scan_secrets(docs: DataFrame, max_expansion: int = 256) -> DataFrame:
     texts have no findings. Each row is scanned by itself, so null ids and repeated rows need no rule. Other columns
     are ignored, and no rows give no rows.
 
-    Nesting may be of any depth. Against compression bombs, a document's layers may together be ``max_expansion``
-    times as long as the document, which counts as at least 65,536 characters. What lies beyond is not passed as
-    clean: it is reported as a finding of kind ``unscanned``.
+    Nesting may be of any depth. Against compression bombs, each outermost stream may inflate, with all streams inside
+    it, to ``max_expansion`` times the document's length, and at least to 16 MiB. That much is scanned, the stream is
+    reported as ``unscanned`` too, and the rest of the document is not affected. None switches the guard off. Memory
+    is a few times the longest run of encoded data, and does not grow with what is inflated or how deep escapes go.
     """
     return docs.select("doc_id", findings(whole_text(), max_expansion).alias("findings"))
 
 
-def findings(text: Column, max_expansion: int = 256) -> Column:
+def findings(text: Column, max_expansion: int | None = MAX_EXPANSION) -> Column:
     """The findings of ``scan_secrets`` for a column of non-null texts."""
     result_type = DataType.fromDDL(_FINDINGS)
     arrow_type = to_arrow_type(result_type)
@@ -81,41 +89,56 @@ def _matches(text: str) -> Iterator[tuple[str, int, int]]:
 def _in_document(layer: _Layer, start: int, end: int) -> tuple[int, int, list[str]]:
     encodings = []
     while layer.parent:
-        start, end = layer.decoded.source_span(start, end)
-        encodings.append(layer.decoded.encoding)
+        start, end = layer.source_span(start, end)
+        encodings.append(layer.encoding)
         layer = layer.parent
     return start, end, encodings[::-1]
 
 
-def scan_layers(document: str, max_expansion: int) -> list[dict]:
-    """The findings of one document, from working off its layers."""
-    allowance = max_expansion * max(len(document), 2**16)
+def scan_layers(document: str, max_expansion: int | None = MAX_EXPANSION) -> list[dict]:
+    """The findings of one document, from working off its layers depth first."""
+    allowance = sys.maxsize - 1 if max_expansion is None else max(max_expansion * len(document), _LEAST_ALLOWANCE)
     found: dict[tuple[int, int, int], list[str]] = {}
-    seen: set[tuple[bytes, int, int]] = set()
+    seen: set[tuple[bytes, Span]] = set()
+    inflated: Counter[Span] = Counter()
+    # Each entry is a layer, the next one under it, and the decoders that will give the others.
+    worklist: list[tuple[_Layer, Decoded, Iterator[Decoded]]] = []
 
     def report(layer: _Layer, kind: str, start: int, end: int) -> None:
         start, end, encodings = _in_document(layer, start, end)
-        # Layers are taken in order of depth, so the first sighting is the least hidden.
-        found.setdefault((start, _KINDS.index(kind), end), encodings)
+        place = start, _KINDS.index(kind), end
+        found[place] = min(found.get(place, encodings), encodings, key=len)
 
-    worklist = deque([_Layer(Decoded("", document, lambda start, end: (start, end)), None)])
-    while worklist:
-        layer = worklist.popleft()
-        text = layer.decoded.text
+    def list_next(layer: _Layer, decoders: Iterator[Decoded]) -> None:
+        # Looking one ahead lets go of a layer's text before the last layer under it is worked on.
+        if decoded := next(decoders, None):
+            worklist.append((layer, decoded, decoders))
+
+    def scan(layer: _Layer, text: str) -> None:
         for match in _matches(text):
             report(layer, *match)
-        for decoded in layers_under(text, allowance + 1):
-            if len(decoded.text) > allowance:
-                allowance = 0
+        list_next(layer, layers_under(text, allowance + 1))
+
+    scan(_Layer("", None, None), document)
+    while worklist:
+        parent, (encoding, text, source_span), decoders = worklist.pop()
+        layer = _Layer(encoding, source_span, parent)
+        start, end, encodings = _in_document(layer, 0, len(text))
+        # All that lies inside a stream has the place of the outermost one, and is given up with it.
+        place = start, end
+        exhausted = encoding in COMPRESSIONS and inflated[place] > allowance
+        if not exhausted or COMPRESSIONS.isdisjoint(encodings[:-1]):
+            list_next(parent, decoders)
+        if exhausted:
+            continue
+        if encoding in COMPRESSIONS:
+            inflated[place] += len(text)
+            if inflated[place] > allowance:
                 report(layer, UNSCANNED, 0, len(text))
-                break
-            allowance -= len(decoded.text)
-            child = _Layer(decoded, layer)
-            # The same content from the same place is a cycle, or a second way to a layer already listed.
-            identity = hashlib.sha256(decoded.text.encode()).digest(), *_in_document(child, 0, len(decoded.text))[:2]
-            if identity not in seen:
-                seen.add(identity)
-                worklist.append(child)
+        # The same content from the same place is a cycle, or a second way to a layer already scanned.
+        if (identity := (hashlib.sha256(text.encode()).digest(), place)) not in seen:
+            seen.add(identity)
+            scan(layer, text)
     return [
         {"kind": _KINDS[kind], "start": start, "end": end, "encodings": encodings}
         for (start, kind, end), encodings in sorted(found.items())

@@ -8,6 +8,7 @@ import io
 import lzma
 import random
 import re
+import tracemalloc
 import zipfile
 import zlib
 from urllib.parse import quote, quote_plus
@@ -15,7 +16,7 @@ from urllib.parse import quote, quote_plus
 import pandas as pd
 import zstandard
 
-from ratecraft.llm import secret_scan
+from ratecraft.llm import decoding, secret_scan
 from ratecraft.llm.decoding import Decoded
 from ratecraft.llm.queries import secret_findings
 from ratecraft.llm.secret_scan import scan_secrets
@@ -108,6 +109,44 @@ def test_a_bomb_is_reported_and_random_data_is_not(spark):
     assert [found[0] for found in exploding][:2] == ["assign", "unscanned"] and not noise
 
 
+def test_a_bomb_costs_only_what_lies_beyond_its_allowance():
+    blob = b64(gzip.compress(f"{ASSIGNED} {'filler ' * 3_000_000}{ACCESS_KEY}".encode()))
+    document = f"{blob} and then {b64(b64('0123456789abcdef' * 2))}"
+    guarded, unguarded = ({one["kind"] for one in secret_scan.scan_layers(document, most)} for most in (4, None))
+    assert guarded == {"assign", "unscanned", "hex"} and unguarded == {"assign", "access", "hex"}
+
+
+def test_nothing_is_lost_where_a_stream_is_cut_into_pieces(monkeypatch):
+    monkeypatch.setattr(decoding, "_PIECE_BYTES", 2_000)
+    inner = gzip.compress(f"{prose('inner', 900)} {ACCESS_KEY}".encode())
+    for hidden in (ACCESS_KEY.encode(), inner, base64.encodebytes(inner), quote(inner).encode()):
+        for n_words in range(255, 285, 2):
+            stream = zlib.compress(b" ".join([prose(0, n_words).encode(), hidden, prose(1, 600).encode()]))
+            assert [one["kind"] for one in secret_scan.scan_layers(b64(stream))] == ["access"]
+
+
+def test_deep_escapes_in_a_long_text_reach_their_fixpoint_in_little_memory():
+    before, hidden = prose("before", 35_000), ASSIGNED.replace("=", f"%{'25' * 299}3D")
+    document = f"{before} {hidden} {prose('after', 35_000)} {quote(ASSIGNED)}"
+    tracemalloc.start()
+    deep, shallow = (one for one in secret_scan.scan_layers(document) if one["kind"] == "assign")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (document[deep["start"] : deep["end"]], deep["encodings"]) == (hidden, ["escapes"] * 300)
+    assert document[shallow["start"] : shallow["end"]] == quote(ASSIGNED) and peak < 5 * len(document)
+
+
+def test_stretches_find_what_unescaping_the_whole_text_would(monkeypatch):
+    chance = random.Random(5)
+    hidden = [quote(ASSIGNED), quote(quote(b64(ACCESS_KEY))), "\u200b" + ACCESS_KEY + "\u200b", "ab12" * 70, "&amp;"]
+    hidden += [quote(zlib.compress(f"{prose(0, 200)} {ASSIGNED}".encode())), "token = " + "x." * 400, "%zz"]
+    parts = [f"{prose(number, chance.randint(0, 300))} {chance.choice(hidden)}" for number in range(360)]
+    texts = [" ".join(parts[first::30]) for first in range(30)]
+    in_stretches = list(map(secret_scan.scan_layers, texts))
+    monkeypatch.setattr(decoding, "_QUIET_CHARACTERS", 10**6)
+    assert in_stretches == list(map(secret_scan.scan_layers, texts))
+
+
 def test_decoders_that_go_in_circles_come_to_an_end(monkeypatch):
     def mirror(text, max_bytes):
         yield Decoded("mirror", text[::-1], lambda start, end: (len(text) - end, len(text) - start))
