@@ -5,6 +5,10 @@ stage and every intermediate corpus can be inspected. All stages but the last re
 Odd rows are treated as ``ratecraft.llm`` describes, and an empty table passes through all stages.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from ratecraft.llm.mixing import mix_sources
 from ratecraft.llm.near_dedup import drop_near_copies
 from ratecraft.llm.packing import pack_documents
 from ratecraft.llm.toxicity import drop_toxic, fit_toxicity
-from ratecraft.session import fresh_folder
+from ratecraft.sources.outputs import Run
+from ratecraft.sources.tables import input_state
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,13 +33,20 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Texts without words are copies of nothing."""
+    """Keep the smallest id of each group of near copies, once. Texts without words are copies of nothing.
+
+    Likeness is the library's default: 0.8 on five-word shingles. Of three or more copies, the stage before has already
+    left the shared lines in one, and the lines that the others have to themselves stay as short documents.
+    """
     return drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle documents, so that a source's share follows the square root of its size. Null is a source."""
-    return mix_sources(docs)
+    """Repeat and shuffle documents, so that a source's share follows the square root of its size. Null is a source.
+
+    A text that is null or blank, such as a copy that has lost all its lines, has nothing to train on and gets no copy.
+    """
+    return mix_sources(docs.where(F.col("text").rlike(r"\S")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +64,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing each under ``out_dir`` or a new folder in ``spark.checkpoint.dir``."""
-    folder = (out_dir or fresh_folder(spark, "corpus_pipeline")).rstrip("/")
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to ``documents``, writing each under ``out_dir`` or a new folder in ``spark.checkpoint.dir``.
+
+    A stopped run resumes after its last finished stage, if it is started again on the same day and unchanged inputs.
+    Any other run into the same folder adds new writes. ``read_output`` reads a stage's newest one.
+    """
+    job = Run.start(spark, "corpus_pipeline", out_dir, inputs=input_state(spark, sf_dir, "documents", "labels"))
+    docs, finished = read_documents(spark, sf_dir), {}
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        write = partial(_write_stage, job, name, partial(stage, spark, docs, sf_dir))
+        finished = replace(job, folder=job.path(name)).stage(name, write, given=finished)
+        docs = spark.read.parquet(finished["folder"])
     return docs
+
+
+def _write_stage(job: Run, name: str, stage: Callable[[], DataFrame]) -> dict[str, str]:
+    return {"folder": job.export(name, stage().write.format("parquet"))}
