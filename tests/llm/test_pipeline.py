@@ -1,8 +1,10 @@
 """The corpus pipeline from end to end. The abusive texts are made up for the test."""
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -56,3 +58,34 @@ def test_a_run_over_an_empty_table_writes_every_stage(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
     assert result.count() == 0 and result.columns[-2:] == ["sequence_id", "offset"]
     assert {folder.name for folder in (tmp_path / "out").iterdir()} == {name for name, _ in corpus_pipeline.STAGES}
+
+
+def test_of_five_copies_one_stays_whole_and_no_emptied_text_goes_on(spark, tmp_path):
+    text = "\n".join(prose(line, 12) for line in range(20))
+    rows = [*((number, text, "copies") for number in range(5)), (5, prose("other", 100_000), "bulk")]
+    docs = documents(spark, rows, "source string")
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        docs = materialise(stage(spark, docs, str(tmp_path)))
+    assert set(tuples(docs.where("source = 'copies'"), "doc_id", "text")) == {(4, text)}
+
+
+def test_a_stopped_run_resumes_and_new_input_starts_afresh(spark, tmp_path, monkeypatch):
+    def stage(name, spark, docs, sf_dir):
+        started.append(name)
+        if started == ["first", "second"]:
+            raise RuntimeError("stopped for the test")
+        return docs.withColumn("text", F.concat_ws(" ", "text", F.lit(name)))
+
+    def texts_after_adding(*texts):
+        for text in texts:
+            rows = small_frame(spark, [(1, text, None, None, None)], DOCUMENTS)
+            rows.write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+        return sorted(row.text for row in corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect())
+
+    started = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in ("first", "second")])
+    small_frame(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+    with pytest.raises(RuntimeError):
+        texts_after_adding("a")
+    assert texts_after_adding() == ["a first second"] and started == ["first", "second", "second"]
+    assert texts_after_adding("b") == ["a first second", "b first second"]
