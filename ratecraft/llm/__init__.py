@@ -10,5 +10,7 @@ All operators treat odd input alike, unless their own description says more:
 - Rows with the same id and text are one document, repeated. Reports give each repeat the same result.
 - Rows with the same id and different texts are different documents. A hash of the text breaks their ties.
 - Other columns are never read or overwritten, whatever their names. Reports leave them out; filters return them.
+- A long text is never cut short. Tasks work on a megabyte or so at a time, but on at least one whole text, and their
+  arrays take some ten to twenty times its bytes.
 - An empty table gives an empty result with the usual columns.
 """

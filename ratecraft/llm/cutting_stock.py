@@ -24,17 +24,14 @@ class Plan(NamedTuple):
     lower_bound: int
 
 
-def plan_patterns(
-    lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-6, max_pricings: int = 100
-) -> Plan:
+def plan_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-5) -> Plan:
     """Patterns that hold exactly ``demand[i]`` pieces of each of the distinct, ascending ``lengths``.
 
-    The linear program stops within one sequence and a share ``gap`` of its proven lower bound, or after
-    ``max_pricings`` knapsacks. Stopping early costs only padding: every piece is placed either way.
+    The linear program runs until it is within one sequence and a share ``gap`` of its proven lower bound.
     """
     if not len(lengths):
         return Plan(np.zeros((0, 0), np.int64), np.zeros(0, np.int64), 0)
-    patterns, uses, lower_bound = _relaxed_plan(lengths, demand, capacity, gap, max_pricings)
+    patterns, uses, lower_bound = _relaxed_plan(lengths, demand, capacity, gap)
     left, rounded = demand.astype(np.int64), np.zeros(len(uses), np.int64)
     # Round down, then up where the pieces are still there, taking the largest fractions first.
     for wanted in (np.floor(uses + _TOLERANCE), np.rint(uses)):
@@ -63,19 +60,19 @@ def best_fillings(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tup
     return values, patterns
 
 
-def _relaxed_plan(lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float, max_pricings: int) -> Plan:
+def _relaxed_plan(lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float) -> Plan:
     """The revised simplex method with one basic pattern per length, started from a greedy plan."""
     # Slightly uneven demands keep the method from stalling on ties.
     demand = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand))
     basis, uses = _greedy_plan(lengths, demand, capacity)
     inverse = np.linalg.inv(basis.T)
     lower_bound = np.floor(demand) @ lengths / capacity
-    for _ in range(max_pricings):
+    while True:
         prices = inverse.sum(axis=0)
         values, fillings = best_fillings(lengths, prices, capacity)
         # Prices scaled so that no pattern is worth more than one sequence give a lower bound (Farley, 1990).
         lower_bound = max(lower_bound, np.floor(demand) @ np.maximum(prices, 0) / values[-1])
-        if uses.sum() <= lower_bound * (1 + gap) + 1 or values[-1] < 1 + _TOLERANCE:
+        if uses.sum() <= math.ceil(lower_bound * (1 + gap)) + 1 or values[-1] < 1 + 2 * _TOLERANCE:
             break
         # One knapsack yields a candidate for every length: a piece of it, and the best filling of the rest.
         worth = prices + values[capacity - lengths]

@@ -20,6 +20,7 @@ from ratecraft.llm.tokens import WordEncoder, encode_texts, load, read_tokenizer
 from ratecraft.llm.words import bounds_of, ranges
 from ratecraft.operators.ordering import with_position
 from ratecraft.session import materialise, small_frame
+from ratecraft.sources.outputs import logger
 
 CAPACITY = 1024
 
@@ -48,8 +49,9 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Pieces of one length are ranked by a hash of their columns, which mixes sources and makes the result independent
     of partitioning. Equal pieces rank next to each other and are dealt to different sequences where their pattern
-    has several.
+    has several. Columns of those two names are replaced. How far the plan can be from the best one is logged.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     ranked = pieces.select(F.struct("*").alias("piece"), "length", F.xxhash64("*").alias("draw"))
     # The origin lets a crowd of equal pieces spread over partitions.
     ranked = materialise(ranked.withColumn("origin", F.spark_partition_id()))
@@ -60,6 +62,7 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"Every piece must have 1 to {capacity} tokens")
     schema = "length long, first long, n_places long, first_sequence long, n_sequences long, first_offset long"
     plan = plan_patterns(lengths, demand, capacity)
+    logger.info("Packed into %d sequences; no plan has fewer than %d", plan.uses.sum(), plan.lower_bound)
     places = small_frame(pieces.sparkSession, _places(lengths, demand, plan), schema)
 
     # The number of places is bounded by the capacity, not by the corpus.

@@ -118,3 +118,11 @@ def test_the_query_places_every_id_once_with_little_padding(spark, small):
         cuts = {start: ids[start : start + 1024] for start in range(0, len(ids), 1024)}
         expected |= {(doc.doc_id, start, len(cut), zlib.crc32(cut), len(ids)) for start, cut in cuts.items()}
     assert sorted(pieces.iloc[:, :5].itertuples(index=False, name=None)) == sorted(expected)
+
+
+def test_placed_pieces_can_be_placed_again_and_the_proven_gap_is_reported(spark, caplog):
+    pieces = small_frame(spark, [(n, 7, 7) for n in (6, 6, 4, 3)], "length long, offset long, sequence_id long")
+    with caplog.at_level("INFO", "ratecraft"):
+        placed = assign_sequences(pieces, capacity=10)
+    assert placed.columns == ["length", "sequence_id", "offset"] and placed.agg({"sequence_id": "max"}).first()[0] == 1
+    assert "2 sequences; no plan has fewer than 2" in caplog.text
