@@ -45,3 +45,14 @@ def test_the_query_matches_its_sql_and_checksums(spark, medium):
     assert_same_rows(result.drop_columns("text_crc32"), over_documents(statement, medium))
     joined = result.to_pandas().merge(pd.read_parquet(f"{medium}/documents.parquet"))
     assert joined.text_crc32.tolist() == [zlib.crc32(text.encode()) for text in joined.text]
+
+
+def test_the_query_equals_a_plain_prefix_sum(spark, small):
+    texts = pd.read_parquet(f"{small}/documents.parquet").set_index("doc_id").text.sort_index()
+    sizes = {doc_id: len(text.encode()) + 1 for doc_id, text in texts.items()}
+    expected, before, filled = {}, 0, Counter()
+    for doc_id, size in sizes.items():
+        shard = 16 * (2 * before + size) // (2 * sum(sizes.values()))
+        expected[doc_id], before = (shard, filled[shard]), before + size
+        filled[shard] += 1
+    assert {row.doc_id: (row.shard, row.slot) for row in balanced_shards(spark, small).collect()} == expected
