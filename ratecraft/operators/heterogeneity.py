@@ -1,4 +1,4 @@
-"""Testing a model of individual effects by sorted group effects (Chernozhukov, Demirer, Duflo and Fernández-Val, 2018).
+"""Testing a model of individual effects by sorted group effects (Chernozhukov et al., 2018).
 
 Rows are sorted by an effect that was predicted without them. If the model only fits noise, the groups' measured
 effects come out alike, however far apart the predictions are.

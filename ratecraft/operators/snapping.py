@@ -28,7 +28,8 @@ def snap_outlines(areas: DataFrame, key: str, tolerance: float, boundary: str =
     were open. A null or unreadable boundary becomes null, with zeros. Choose a tolerance below the spacing of the
     vertices along an outline, or their chain collapses to a point; ``max_move`` shows where that has happened.
     """
-    points = materialise(_points(areas.select(F.col(key).alias("node"), F.from_json(boundary, GEOMETRY).alias("shape"))))
+    shapes = areas.select(F.col(key).alias("node"), F.from_json(boundary, GEOMETRY).alias("shape"))
+    points = materialise(_points(shapes))
     moved = lookup(points, vertex_moves(points, tolerance), ["x", "y"])
     moved = moved.withColumn("to", F.coalesce("to", F.struct("x", "y"))).repartition("node")
     move = F.hypot(F.col("to.x") - F.col("x"), F.col("to.y") - F.col("y"))
@@ -38,7 +39,7 @@ def snap_outlines(areas: DataFrame, key: str, tolerance: float, boundary: str =
         F.count_if(move > 0).cast("int").alias("n_moved"),
         F.max(move).alias("max_move"),
     )
-    repaired = _as_geojson(moved).withColumnRenamed("text", boundary).join(counts, "node").withColumnRenamed("node", key)
+    repaired = _as_geojson(moved).join(counts, "node").withColumnsRenamed({"text": boundary, "node": key})
     return areas.select(key).join(repaired, key, "left").fillna(0, counts.columns[1:])
 
 

@@ -98,7 +98,7 @@ def treatment_variation(spark: SparkSession, data_dir: str) -> DataFrame:
 def dml_ate(spark: SparkSession, data_dir: str, *, flexible: bool = False) -> DataFrame:
     """The average effect of price on renewal, and how it shifts as confounders are left out.
 
-    ``flexible`` adjusts for them by boosted trees, which is slower but also removes what they do jointly.
+    ``flexible`` adds random forests to the adjustment, which is slower but also removes what they do jointly.
     """
     study = Study.of(spark, data_dir)
     if flexible:

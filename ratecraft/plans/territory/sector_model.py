@@ -33,8 +33,8 @@ def sector_glm_release(
     """Fit every postcode sector together with the rating factors, and publish the factor table.
 
     Fitted jointly, a sector gets no credit or blame for the drivers and cars that happen to be in it. Its coefficient
-    is pulled towards 0 as if by ``penalty`` claims at the book's rate. The penalty is the one whose fit on earlier years
-    best predicts the latest accident year. Sectors without policies have relativity 1.
+    is pulled towards 0 as if by ``penalty`` claims at the book's rate. The penalty is the one whose fit on earlier
+    years best predicts the latest accident year. Sectors without policies have relativity 1.
 
     The run writes each penalty's held-out deviance, and reports convergence and the rows left out. The table is
     returned in any case, but replaces the published one only if the fit has converged.

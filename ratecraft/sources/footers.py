@@ -16,7 +16,7 @@ from ratecraft.sources.tables import read_table, table_path
 
 _FILE = "_metadata.file_path"
 # A Parquet file ends with its footer, the footer's length in four little-endian bytes, and four bytes of magic.
-_FOOTER_LENGTH = " + ".join(f"bigint(conv(hex(substring(content, {at - 8}, 1)), 16, 10)) * {256**at}" for at in range(4))
+_FOOTER_LENGTH = " + ".join(f"bigint(conv(hex(substring(content, {k - 8}, 1)), 16, 10)) * {256**k}" for k in range(4))
 
 
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:

@@ -126,10 +126,10 @@ def _await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def _state_figures(query: StreamingQuery) -> dict[str, object]:
-    """The rows in state after each of the run's latest batches, and the events that those found behind the watermark."""
+    """The rows in state after each of the run's latest batches, and the events that they found behind the watermark."""
     batches = [batch.stateOperators for batch in query.recentProgress if batch.stateOperators]
-    ignored = (state.numRowsDroppedByWatermark for batch in batches for state in batch if state.operatorName == "dedupe")
+    deduplications = (state for batch in batches for state in batch if state.operatorName == "dedupe")
     return {
         "state_rows": [sum(state.numRowsTotal for state in batch) for batch in batches],
-        "ignored_after_close": sum(ignored),
+        "ignored_after_close": sum(state.numRowsDroppedByWatermark for state in deduplications),
     }

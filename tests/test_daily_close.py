@@ -29,8 +29,8 @@ def day(number):
 
 
 def event(event_id, happened, ingested=None, kind="claim", model="core"):
-    times = {"event_time": happened, "ingest_time": ingested or happened}
-    return {"event_id": event_id, "event_type": kind, "model_name": model, "freq_pred": 0.5, "exposure_years": 1} | times
+    timed = {"event_id": event_id, "event_time": happened, "ingest_time": ingested or happened}
+    return timed | {"event_type": kind, "model_name": model, "freq_pred": 0.5, "exposure_years": 1}
 
 
 def arrive(folder, events):
