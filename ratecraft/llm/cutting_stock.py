@@ -6,11 +6,17 @@ pattern, and a knapsack over its prices finds the patterns that would improve it
 """
 
 import math
+from collections import deque
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 _TOLERANCE = 1e-7
+# The search has converged when this many pricings in a row have together saved less than the allowed gap.
+_QUIET_PRICINGS = 100
+# Pricing all lengths tends to fill every candidate with the same few. In between, a random share of them is priced.
+_FULL_PRICING_EVERY, _PRICED_SHARE = 4, 0.3
 
 
 class Plan(NamedTuple):
@@ -24,17 +30,15 @@ class Plan(NamedTuple):
     lower_bound: int
 
 
-def plan_patterns(
-    lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-6, max_pricings: int = 100
-) -> Plan:
+def plan_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-6) -> Plan:
     """Patterns that hold exactly ``demand[i]`` pieces of each of the distinct, ascending ``lengths``.
 
-    The linear program stops within one sequence and a share ``gap`` of its proven lower bound, or after
-    ``max_pricings`` knapsacks. Stopping early costs only padding: every piece is placed either way.
+    The linear program runs until it is within one sequence and a share ``gap`` of its proven lower bound. Where that
+    bound is out of reach, it runs for as long as it keeps saving as much. Every piece is placed either way.
     """
     if not len(lengths):
         return Plan(np.zeros((0, 0), np.int64), np.zeros(0, np.int64), 0)
-    patterns, uses, lower_bound = _relaxed_plan(lengths, demand, capacity, gap, max_pricings)
+    patterns, uses, lower_bound = _relaxed_plan(lengths, demand, capacity, gap)
     left, rounded = demand.astype(np.int64), np.zeros(len(uses), np.int64)
     # Round down, then up where the pieces are still there, taking the largest fractions first.
     for wanted in (np.floor(uses + _TOLERANCE), np.rint(uses)):
@@ -63,19 +67,24 @@ def best_fillings(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tup
     return values, patterns
 
 
-def _relaxed_plan(lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float, max_pricings: int) -> Plan:
-    """The revised simplex method with one basic pattern per length, started from a greedy plan."""
+def _relaxed_plan(lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float) -> Plan:
+    """The revised simplex method with one basic pattern per length, started from the better of two simple plans."""
+    random = np.random.default_rng(0)
     # Slightly uneven demands keep the method from stalling on ties.
-    demand = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand))
-    basis, uses = _greedy_plan(lengths, demand, capacity)
+    uneven = demand + random.uniform(1e-5, 1e-4, len(demand))
+    starts = (start(lengths, uneven, capacity) for start in (_greedy_plan, _snug_plan))
+    basis, uses = min(starts, key=lambda plan: plan[1].sum())
     inverse = np.linalg.inv(basis.T)
-    lower_bound = np.floor(demand) @ lengths / capacity
-    for _ in range(max_pricings):
+    lower_bound, recent = demand @ lengths / capacity, deque([math.inf], _QUIET_PRICINGS + 1)
+    for number in count():
         prices = inverse.sum(axis=0)
-        values, fillings = best_fillings(lengths, prices, capacity)
-        # Prices scaled so that no pattern is worth more than one sequence give a lower bound (Farley, 1990).
-        lower_bound = max(lower_bound, np.floor(demand) @ np.maximum(prices, 0) / values[-1])
-        if uses.sum() <= lower_bound * (1 + gap) + 1 or values[-1] < 1 + _TOLERANCE:
+        share = _PRICED_SHARE if number % _FULL_PRICING_EVERY else 1
+        offered = np.maximum(prices, 0) * (random.random(len(lengths)) < share)
+        values, fillings = best_fillings(lengths, offered, capacity)
+        # Any prices, scaled so that no pattern is worth more than one sequence, give a lower bound (Farley, 1990).
+        lower_bound = max(lower_bound, demand @ offered / max(values[-1], _TOLERANCE))
+        recent.append(uses.sum())
+        if not min(uses.sum() - lower_bound, recent[0] - uses.sum()) > 1 + gap * lower_bound:
             break
         # One knapsack yields a candidate for every length: a piece of it, and the best filling of the rest.
         worth = prices + values[capacity - lengths]
@@ -127,3 +136,38 @@ def _greedy_plan(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> tupl
         patterns.append(pattern)
         uses.append(lasts.min())
     return np.array(patterns, np.int64).reshape(-1, len(lengths)), np.array(uses, demand.dtype)
+
+
+def _snug_plan(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """A basis for fractional demands in which the longest piece left gets the fullest possible sequence.
+
+    Its room is filled from the lengths with the most tokens left, which saves short pieces for the last gaps.
+    """
+    left, waiting = demand.copy(), np.arange(len(lengths))
+    patterns, uses = np.zeros((len(lengths), len(lengths)), np.int64), np.zeros(len(lengths))
+    for number, pattern in enumerate(patterns):
+        sizes = lengths[waiting]
+        fillable = _fillable(sizes, capacity)
+        pattern[waiting[-1]], room = 1, np.flatnonzero(fillable[: capacity - sizes[-1] + 1])[-1]
+        while room:
+            choices = waiting[(sizes <= room) & fillable[np.maximum(room - sizes, 0)]]
+            plenty = left[choices] * lengths[choices] / (pattern[choices] + 1)
+            piece = choices[-1 if lengths[choices[-1]] == room else plenty.argmax()]
+            pattern[piece] += 1
+            room -= lengths[piece]
+        held = np.flatnonzero(pattern)
+        lasts = left[held] / pattern[held]
+        left[held] -= lasts.min() * pattern[held]
+        uses[number], waiting = lasts.min(), waiting[waiting != held[lasts.argmin()]]
+    return patterns, uses
+
+
+def _fillable(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """For each room from 0 to ``capacity``, whether pieces of these lengths can fill it exactly."""
+    sums, within = 1, 2 ** (capacity + 1) - 1
+    for length in lengths.tolist():
+        if not sums >> length & 1:
+            while length <= capacity:
+                sums, length = (sums | sums << length) & within, 2 * length
+    packed = np.frombuffer(sums.to_bytes(capacity // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(packed, count=capacity + 1, bitorder="little").astype(bool)

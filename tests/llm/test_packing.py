@@ -87,6 +87,21 @@ def test_plans_place_every_piece_and_come_close_to_their_bound(most):
     assert demand @ lengths / 256 <= plan.lower_bound <= plan.uses.sum() <= plan.lower_bound * 1.001 + 4
 
 
+@pytest.mark.parametrize("n_pieces", [10**4, 10**6])
+def test_the_lengths_of_prose_are_packed_within_a_few_sequences_of_the_proven_bound(n_pieces):
+    tokens = np.random.default_rng(n_pieces).lognormal(5.8, 0.8, n_pieces).astype(int)
+    lengths, demand = np.unique(tokens % 1024 + 1, return_counts=True)
+    plan = plan_patterns(lengths, demand, 1024)
+    assert (plan.uses @ plan.patterns == demand).all() and (plan.patterns @ lengths <= 1024).all()
+    assert plan.lower_bound <= plan.uses.sum() <= plan.lower_bound + 4
+
+
+def test_pricing_goes_on_until_a_histogram_without_short_pieces_reaches_its_bound():
+    lengths = np.arange(100, 250)
+    plan = plan_patterns(lengths, np.random.default_rng(1).integers(3000, 4000, len(lengths)), 512)
+    assert plan.lower_bound <= plan.uses.sum() <= plan.lower_bound + 10
+
+
 def test_odd_rows_survive_a_round_trip_through_sequences(spark, as_if_large):
     rows = [(1, None), (2, ""), (None, "no id"), (4, prose("long", 20_000)), (5, " a" * 63), (6, " a" * 64)]
     rows += [(3, "a crowd of repeats")] * 100 + [(10 + number, prose(number, number)) for number in range(40)]
