@@ -1,10 +1,12 @@
 """Exact copies, found by counting quotient filters and confirmed byte by byte.
 
 1. Each partition counts the fingerprints of its texts in quotient filters, one per slab of the fingerprint space.
-2. The filters of a slab are merged. A text with a billion copies is one counter per partition.
+2. The filters of a slab are merged. A text with a billion copies is one counter per partition. This takes two levels,
+   first of coarse slabs and then of fine ones, so that filters stay well filled however many slabs there are.
 3. Only texts whose fingerprint was counted more than once are compared, so a collision costs time but no accuracy.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,9 +21,12 @@ from ratecraft.llm.corpus import KEY, keep_once, keyed_texts
 from ratecraft.llm.quotient_filter import SCHEMA, QuotientFilter, build, entries, merge
 from ratecraft.llm.screening import screen
 from ratecraft.operators.joins import fits_broadcast, join_totals
-from ratecraft.session import materialise, shuffle_partitions
+from ratecraft.session import materialise
 
-_SLABS_PER_PARTITION = 4
+# About the most fingerprints that a task merges at a time.
+SLAB_ROWS = 2**17
+
+_FILTERS = f"slab long, {SCHEMA}"
 
 
 def exact_copies(docs: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
@@ -57,31 +62,49 @@ def drop_exact_copies(docs: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
     return keep_once(docs, exact_copies(docs, fingerprint_bits))
 
 
-def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
-    """``fingerprint, n_rows`` for the values that a one-column table holds more than once."""
-    n_slabs = _SLABS_PER_PARTITION * shuffle_partitions(fingerprints.sparkSession)
-    schema = StructType.fromDDL(f"slab int, {SCHEMA}")
-    filters = fingerprints.mapInArrow(partial(_build_filters, n_slabs, to_arrow_schema(schema)), schema)
+def repeated_fingerprints(fingerprints: DataFrame, slab_rows: int = SLAB_ROWS) -> DataFrame:
+    """``fingerprint, n_rows`` for the values that a one-column table holds more than once.
+
+    A fingerprint's last digit in base ``fan_out`` names its coarse slab, and the last two its fine one. Partitions
+    form as many teams, so a team's part of a coarse slab is no larger than a whole fine slab.
+    """
+    fan_out = max(math.ceil(math.sqrt(fingerprints.count() / slab_rows)), 2)
+    schema = StructType.fromDDL(_FILTERS)
+    divide = partial(_filters_by_digit, fan_out, to_arrow_schema(schema))
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.concatenate([np.empty(0, np.int64), *(batch[0].to_numpy() for batch in batches)])
+        yield divide(0, *np.unique(seen, return_counts=True))
 
-    def merge_slab(table: pa.Table) -> pa.Table:
-        within_slab, counts = entries(merge(QuotientFilter(**row) for row in table.drop_columns("slab").to_pylist()))
-        repeated = within_slab[counts > 1] * n_slabs + table["slab"][0].as_py()
+    def merge_coarse(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([divide(table["slab"][0].as_py(), *_merged(table))])
+
+    def merge_fine(table: pa.Table) -> pa.Table:
+        (within_slab, counts), (coarse, fine) = _merged(table), divmod(table["slab"][0].as_py(), fan_out)
+        repeated = (within_slab[counts > 1] * fan_out + fine) * fan_out + coarse
         return pa.table({"fingerprint": repeated, "n_rows": counts[counts > 1]})
 
-    return filters.groupBy("slab").applyInArrow(merge_slab, "fingerprint long, n_rows long")
+    filters = fingerprints.mapInArrow(count_partition, schema).withColumn("team", F.spark_partition_id() % fan_out)
+    refined = filters.groupBy("slab", "team").applyInArrow(merge_coarse, schema)
+    return refined.groupBy("slab").applyInArrow(merge_fine, "fingerprint long, n_rows long")
 
 
-def _build_filters(n_slabs: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = np.concatenate([np.empty(0, np.int64), *(batch[0].to_numpy() for batch in batches)])
-    fingerprints, counts = np.unique(seen, return_counts=True)
-    within_slab, slabs = np.divmod(fingerprints, n_slabs)
-    order = np.argsort(slabs, kind="stable")
-    names, firsts = np.unique(slabs[order], return_index=True)
+def _filters_by_digit(
+    fan_out: int, schema: pa.Schema, slab: int, fingerprints: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """One filter for each last digit of sorted fingerprints. The digit moves to the end of the slab's number."""
+    within_slab, digits = np.divmod(fingerprints, fan_out)
+    order = np.argsort(digits, kind="stable")
+    names, firsts = np.unique(digits[order], return_index=True)
     filters = [
-        {"slab": slab} | build(within_slab[members], counts[members])._asdict()
-        for slab, members in zip(names.tolist(), np.split(order, firsts[1:]))
+        {"slab": slab * fan_out + digit} | build(within_slab[members], counts[members])._asdict()
+        for digit, members in zip(names.tolist(), np.split(order, firsts[1:]))
     ]
-    yield pa.RecordBatch.from_pylist(filters, schema)
+    return pa.RecordBatch.from_pylist(filters, schema)
+
+
+def _merged(filters: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return entries(merge(QuotientFilter(**row) for row in filters.select(QuotientFilter._fields).to_pylist()))
 
 
 def _verified(suspects: DataFrame) -> DataFrame:

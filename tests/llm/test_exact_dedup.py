@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratecraft.catalogue import equivalent_sql
-from ratecraft.llm.exact_dedup import drop_exact_copies, exact_copies
+from ratecraft.llm import exact_dedup
+from ratecraft.llm.exact_dedup import drop_exact_copies, exact_copies, repeated_fingerprints
 from ratecraft.llm.queries import exact_duplicates
 from ratecraft.llm.quotient_filter import build, entries, merge
+from ratecraft.session import configured
 from tests.llm.corpora import documents, over_documents, passed_through, prose, tuples
 from tests.support import assert_same_rows
 
@@ -42,6 +44,22 @@ def test_a_filter_does_not_store_quotients():
     assert 8 * sum(map(len, held[2:])) / len(fingerprints) < 18.1
 
 
+def test_filters_stay_well_filled_with_many_slabs_and_partitions(spark, monkeypatch):
+    n_filters = spark.sparkContext.accumulator(0)
+
+    def counting(fingerprints, counts):
+        n_filters.add(1)
+        return build(fingerprints, counts)
+
+    monkeypatch.setattr(exact_dedup, "build", counting)
+    values = spark.range(0, 60_000, 1, 20).selectExpr("shiftrightunsigned(xxhash64(if(id % 3 = 0, 0, id % 50021)), 16)")
+    expected = {value: n for value, n in Counter(values.toArrow()[0].to_pylist()).items() if n > 1}
+    with configured(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert dict(repeated_fingerprints(values, slab_rows=600).collect()) == expected
+    # Ten coarse filters per partition, then ten fine ones for each of ten teams and ten coarse slabs.
+    assert n_filters.value == 20 * 10 + 10**3
+
+
 def test_byte_verification_separates_colliding_fingerprints(spark, as_if_large):
     result = exact_copies(documents(spark, ROWS), fingerprint_bits=2)
     assert tuples(result, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == Counter(expected_groups())
