@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import clip
@@ -46,7 +46,7 @@ def all_links(members: DataFrame, texts: DataFrame, similarity: Similarity, bloc
     members = materialise(members.join(judged, ["home", "node"], "left").fillna(False).where("not hopeless"))
     # Outliers, like the core, need not meet each other. They meet the other strays, and then the core's other members.
     settled = materialise(members.withColumn("core", F.expr("core or outlier")))
-    of_strays = _links(settled, _count_blocks(settled, block_shingles), texts, similarity, last_partner)
+    of_strays = _links(*_thin_crowds(settled, texts, similarity, block_shingles), texts, similarity, last_partner)
     return of_strays.union(links_to_core(members.where("core != outlier"), texts, similarity, block_shingles))
 
 
@@ -60,6 +60,7 @@ def _count_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
 
     blocks = members.groupBy("home").agg(
         F.count("*").alias("n_members"),
+        F.count_if(~F.col("core")).alias("n_strays"),
         F.coalesce(blocks_for(F.col("core"), n_documents), F.lit(1)).alias("core_blocks"),
         blocks_for(~F.col("core"), n_documents).alias("stray_blocks"),
         (blocks_for(~F.col("core"), _MOST_DOCUMENTS) > _FEW_BLOCKS).alias("crowded"),
@@ -75,9 +76,7 @@ def _prospects(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     outliers are alike (Xiao et al., 2008). A crowd that has only a template in common thus takes linear time, however
     close to the threshold it comes.
     """
-    worded = members.join(texts, "node").select("home", "component", "text")
-    held = worded.mapInArrow(partial(_shingles, similarity.shingle_words), "home long, component long, shingle long")
-    held = materialise(held.distinct())
+    held = materialise(_held_shingles(members, texts, "component", similarity).distinct())
     holders = held.groupBy("home", "shingle").agg(F.count("*").alias("n"), F.min("component").alias("component"))
     private = holders.where("n = 1").select("home", "component", F.lit(-1).alias("change"))
     changes = held.select("home", "component", F.lit(1).alias("change")).union(private)
@@ -89,10 +88,59 @@ def _prospects(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return compared.select("home", "node", hopeless.alias("hopeless"), outlier.alias("outlier"))
 
 
-def _shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _thin_crowds(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    """Members and their blocks, with a crowded home replaced by its ``_rooms`` if fewer texts then go to tiles."""
+    blocks = _count_blocks(members, block_shingles)
+    crowded = blocks.where("crowded")
+    if crowded.isEmpty():
+        return members, blocks
+    rooms = _rooms(join_totals(members, crowded, ["home"], "n_members"), texts, similarity)
+    moved = materialise(members.join(rooms, ["home", "node"]).withColumns({"old": F.col("home"), "home": F.col("room")}))
+    n_sent = F.expr("n_members * stray_blocks + n_strays * (core_blocks - 1)")
+    by_room = _count_blocks(moved, block_shingles).join(moved.select("home", "old").distinct(), "home")
+    costs = crowded.select("home", n_sent.alias("saved")).union(by_room.select("old", -n_sent))
+    savings = costs.groupBy("home").agg(F.sum("saved").alias("saved")).where("saved > 0")
+    divided = materialise(crowded.join(savings, "home").select("home", "n_members"))
+    staying = join_totals(members, divided, ["home"], "n_members", "anti")
+    leaving = join_totals(moved, divided.withColumnRenamed("home", "old"), ["old"], "n_members", "semi")
+    thinned = materialise(staying.unionByName(leaving.select(staying.columns)))
+    return thinned, _count_blocks(thinned, block_shingles)
+
+
+def _rooms(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``home, node, room``: overlapping parts of each home, such that any two of its texts that are alike share one.
+
+    Rank a home's shingles from the rarest. The first one that two alike texts share is followed, in both, by the rest
+    of their overlap, so it lies in a short prefix of each (Chaudhuri et al., 2006). A room holds the texts with the
+    same shingle in that prefix. The shingles of one passage gather the same texts, and make a single room.
+    """
+    held = materialise(_held_shingles(members, texts, "node", similarity))
+    holders = materialise(held.groupBy("home", "shingle").agg(F.count("*").alias("n")))
+    from_commonest = Window.partitionBy("home", "node").orderBy(F.desc("n"), "shingle")
+    size = F.count("*").over(from_commonest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    part, whole = similarity.ratio
+    in_prefix = F.row_number().over(from_commonest).cast("long") * whole >= size * part
+    ranked = join_totals(held, holders, ["home", "shingle"], "n").withColumn("in_prefix", in_prefix)
+    prefixes = materialise(ranked.where("in_prefix and n > 1").select("home", "shingle", "node"))
+    company = F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("company")
+    gathered = prefixes.groupBy("home", "shingle").agg(*company).where("n > 1")
+    chosen = materialise(gathered.groupBy("home", "n", "company").agg(F.min("shingle").alias("shingle")))
+    room = F.xxhash64("home", "shingle").alias("room")
+    return join_totals(prefixes, chosen, ["home", "shingle"], "n").select("home", "node", room)
+
+
+def _held_shingles(members: DataFrame, texts: DataFrame, owner: str, similarity: Similarity) -> DataFrame:
+    worded = members.join(texts, "node").select("home", owner, "text")
+    schema = f"home long, {owner} long, shingle long"
+    return worded.mapInArrow(partial(_shingles, similarity.shingle_words, owner), schema)
+
+
+def _shingles(width: int, owner: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (batch[rows] for batch in batches for rows in portions(batch["text"])):
         sets = shingle_sets(batch["text"], width)
-        owners = {name: np.repeat(batch[name].to_numpy(), sets.sizes) for name in ("home", "component")}
+        owners = {name: np.repeat(batch[name].to_numpy(), sets.sizes) for name in ("home", owner)}
         yield pa.record_batch(owners | {"shingle": sets.hashes.view(np.int64)})
 
 

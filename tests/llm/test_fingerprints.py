@@ -3,9 +3,12 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from ratecraft.functions.draws import DEFAULT_SEED, scramble
 from ratecraft.llm.fingerprints import fingerprint, likeness, matching_documents
+from ratecraft.llm.words import shingle_sets
 from ratecraft.session import small_frame
 from tests.llm.corpora import documents, prose, shingles_of, tuples
 
@@ -23,6 +26,19 @@ def test_likeness_estimates_jaccard_as_well_as_independent_permutations_would(sp
     assert abs(errors.mean()) < 0.2 and 0.85 < errors.std() < 1.15
 
 
+def test_a_fingerprint_is_the_least_shingle_under_each_permutation(spark):
+    def hashed(shingle):
+        return shingle_sets(pa.array([" ".join(shingle)]), 5).hashes.item()
+
+    texts, n_hashes = [prose("long", 200), "Two words", "again " * 30, ""], 16
+    draws = scramble(scramble(np.full(32, DEFAULT_SEED, np.uint64)) + np.arange(32, dtype=np.uint64))
+    signed = small_frame(spark, zip(texts), "text string").select("text", fingerprint(F.col("text"), 5, n_hashes))
+    for text, found in signed.collect():
+        shingles = [hashed(shingle) for shingle in shingles_of(text, 5)]
+        for value, (a, b) in zip(found, draws.reshape(-1, 2).tolist(), strict=True):
+            assert value % 2**32 == min((((a | 1) * x + b) % 2**32 for x in shingles), default=2**32 - 1)
+
+
 def test_odd_texts(spark):
     head = prose("head", 100_000)
     pairs = [(None, ""), ("One  word", "one word"), ("", "a"), ("a", "b"), (head, f"{head} {prose('tail', 100_000)}")]

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -104,6 +105,33 @@ def test_a_crowd_just_under_the_threshold_takes_linear_work_and_loses_no_link(sp
     assert len(texts) <= compared.value + len(homes) < 3 * len(texts)
 
 
+def test_a_crowd_that_recombines_passages_takes_linear_work_and_loses_no_link(spark, monkeypatch):
+    def crowd(home, n):
+        """Every passage is in several texts, so hardly any shingle is private. Some texts have a twin."""
+        chance = random.Random(home)
+        mixes = [" ".join(prose((home, passage), 26) for passage in chance.sample(range(n), 4)) for _ in range(n)]
+        twins = [" ".join(text.split()[20 + number % 2 :]) for number, text in enumerate(mixes[: n // 5])]
+        return list(enumerate(mixes + twins, start=home))
+
+    crowds = {0: crowd(0, 150), 1000: crowd(1000, 300)}
+    rows = [row for own in crowds.values() for row in own]
+    members = [(node - node % 1000, node, node, node in crowds, len(shingles_of(text, 5))) for node, text in rows]
+    members = small_frame(spark, members, "home long, node long, component long, core boolean, n_shingles long")
+    compared = {home: spark.sparkContext.accumulator(0) for home in crowds}
+
+    def counting(tile, components, *settings):
+        compared[components[0] // 1000 * 1000].add(tile.nbytes)
+        return spanning_links(tile, components, *settings)
+
+    monkeypatch.setattr(verification, "spanning_links", counting)
+    labels = np.arange(2000)
+    for link in all_links(members, small_frame(spark, rows, "node long, text string"), Similarity(), 600).collect():
+        labels[np.isin(labels, labels[list(link)])] = labels[list(link)].min()
+    expected = {node: label for node, _, label, _ in classes_from_all_pairs(rows, 5)}
+    assert {node: labels[node] for node in expected} == expected and len(set(expected.values())) == len(rows) - 45
+    assert all(compared[home].value < 3 * sum(len(text.encode()) for _, text in own) for home, own in crowds.items())
+
+
 def test_odd_rows_keep_one_of_each_class(spark):
     text, long = prose("text", 200), prose("long", 200_000)
     stay = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (6, "two words more")]
@@ -116,3 +144,14 @@ def test_odd_rows_keep_one_of_each_class(spark):
 
 def test_the_query_matches_its_sql(spark, medium):
     assert_same_rows(near_duplicates(spark, medium), over_documents(equivalent_sql(near_duplicates), medium))
+
+
+def test_the_query_matches_all_pairs_of_four_word_shingles(spark, small):
+    rows = list(pd.read_parquet(f"{small}/documents.parquet")[["doc_id", "text"]].itertuples(index=False))
+    found = tuples(near_duplicates(spark, small), "doc_id", "n_shingles", "component_id", "kept")
+    assert found == classes_from_all_pairs(rows, 4)
+
+
+def test_an_empty_table(spark):
+    docs = documents(spark, [])
+    assert not passed_through(drop_near_copies(docs), docs)
