@@ -6,49 +6,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import correlation, weighted_mean
-from ratecraft.operators.joins import join_groups, lookup
-from ratecraft.session import materialise
 
 SMALLEST_RATE = 1e-9
 
 
-def credible_means(cells: DataFrame, group: str, value: Column, weight: Column, by: Sequence[str] = ()) -> DataFrame:
+def credible_means(cells: DataFrame, group: str, value: Column, weight: Column, **others: Column) -> DataFrame:
     """Shrink each group's weighted mean towards the overall one, as far as its own experience is noise.
 
-    ``cells`` has one row per group and period. Each value of ``by`` is a portfolio of its own.
-    The result has ``n_periods``, ``weight``, ``observed``, ``grand_mean``, ``within_variance``,
-    ``between_variance`` (and its ``raw_between_variance``, which can be negative), ``credibility``
-    and ``estimate``.
+    ``cells`` has one row per group and period. The result has ``n_periods``, ``weight``, ``observed``,
+    ``grand_mean``, ``within_variance``, ``between_variance`` (and its ``raw_between_variance``, which can be
+    negative), ``credibility`` and ``estimate``. Each of the ``others`` is a further value that is shrunk on its own
+    in the same pass, and names the column of its estimate.
     """
+    values = {"estimate": value} | others
+    weighted = cells.select(group, weight.cast("double").alias("_w"), *(x.alias(f"_{n}") for n, x in values.items()))
+    groups = weighted.groupBy(group).agg(
+        F.expr("int(count(*)) as n_periods"),
+        F.expr("sum(_w) as weight"),
+        *(F.expr(f"try_divide(sum(_w * _{name}), sum(_w)) as _{name}_mean") for name in values),
+        *(F.expr(f"{_scatter(f'_{name}', '_w')} as _{name}_scatter") for name in values),
+    )
+    # The one-row summary is a subquery, which reuses the groups' shuffles, so the cells are computed once.
+    portfolio = groups.agg(F.struct(*(F.expr(_structure(name)).alias(name) for name in values)))
 
-    def scatter(x: Column, w: Column) -> Column:
-        return F.when(F.max(x) > F.min(x), F.sum(w * x * x) - F.sum(w * x) ** 2 / F.sum(w)).otherwise(0.0)
+    def credibility(name: str) -> str:
+        ballast = f"try_divide(_all.{name}.within_variance, _all.{name}.between_variance)"
+        return f"coalesce(weight / (weight + {ballast}), 0)"
 
-    groups = materialise(
-        cells.groupBy(*by, group).agg(
-            F.count("*").cast("int").alias("n_periods"),
-            F.sum(weight).cast("double").alias("weight"),
-            weighted_mean(value, weight).alias("observed"),
-            scatter(value, weight).alias("scatter"),
-        )
-    )
-    w, observed, n_groups = F.col("weight"), F.col("observed"), F.count("*")
-    within = F.coalesce(F.try_divide(F.sum("scatter"), F.sum("n_periods") - n_groups), F.lit(0.0))
-    excess = scatter(observed, w) - (n_groups - 1) * within
-    between = F.when(n_groups > 1, excess / (F.sum(w) - F.sum(w * w) / F.sum(w))).otherwise(0.0)
-    structure = groups.groupBy(*by).agg(
-        weighted_mean(observed, w).alias("grand_mean"),
-        within.alias("within_variance"),
-        between.alias("raw_between_variance"),
-        F.greatest(between, F.lit(0.0)).alias("between_variance"),
-    )
-    z = F.coalesce(w / (w + F.try_divide("within_variance", "between_variance")), F.lit(0.0))
-    estimates = {"credibility": z, "estimate": z * observed + (1 - z) * F.col("grand_mean")}
-    groups = groups.drop("scatter")
-    # A single flag gives at most three rows, which need no measuring.
-    by_flag = [kind for _, kind in groups.select(*by).dtypes] == ["boolean"]
-    joined = join_groups(groups, F.broadcast(structure), by) if by_flag else lookup(groups, structure, by)
-    return joined.withColumns(estimates)
+    def estimate(name: str) -> str:
+        return f"{credibility(name)} * _{name}_mean + (1 - {credibility(name)}) * _all.{name}.grand_mean as {name}"
+
+    own = "n_periods", "weight", "_estimate_mean as observed", "_all.estimate.*"
+    shrunk = f"{credibility('estimate')} as credibility", *map(estimate, values)
+    return groups.withColumn("_all", portfolio.scalar()).selectExpr(f"`{group}`", *own, *shrunk)
+
+
+def _scatter(x: str, w: str) -> str:
+    """The weighted sum of squares about the mean, which is exactly 0 for equal values."""
+    return f"if(max({x}) > min({x}), sum({w} * {x} * {x}) - pow(sum({w} * {x}), 2) / sum({w}), 0)"
+
+
+def _structure(name: str) -> str:
+    """A value's overall mean and its variances within and between groups."""
+    within = f"coalesce(try_divide(sum(_{name}_scatter), sum(n_periods) - count(*)), 0)"
+    excess = f"{_scatter(f'_{name}_mean', 'weight')} - (count(*) - 1) * {within}"
+    between = f"if(count(*) > 1, ({excess}) / (sum(weight) - sum(weight * weight) / sum(weight)), 0)"
+    return f"""struct(try_divide(sum(weight * _{name}_mean), sum(weight)) as grand_mean, {within} as within_variance,
+        {between} as raw_between_variance, greatest({between}, 0) as between_variance)"""
 
 
 def on_log_scale(rate: Column) -> Column:

@@ -1,6 +1,6 @@
 """Bühlmann-Straub credibility for postcode districts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import band, one_row_each, weighted_mean
@@ -29,24 +29,17 @@ def _district_years(spark: SparkSession, data_dir: str, **more: str) -> DataFram
     return district_years(exposed_policies(spark, data_dir), read_table(spark, data_dir, "sectors"), **more)
 
 
-def credible_frequency(cells: DataFrame) -> DataFrame:
-    """The credible claim frequency of each district in ``district_years``."""
-    rates = credible_means(cells, DISTRICT, F.col("claims") / F.col("exposure"), F.col("exposure"))
+def credible_frequency(cells: DataFrame, **others: Column) -> DataFrame:
+    """The credible claim frequency of each district in ``district_years``, and the estimates of any ``others``."""
+    rates = credible_means(cells, DISTRICT, F.col("claims") / F.col("exposure"), F.col("exposure"), **others)
     return rates.withColumnsRenamed({"weight": "exposure", "n_periods": "n_years"})
 
 
 def buhlmann_straub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend each district's claim frequency with the portfolio's, on the linear and on the log scale."""
-    rate, is_log = F.col("claims") / F.col("exposure"), F.col("is_log")
-    scales = one_row_each([{"is_log": False, "value": rate}, {"is_log": True, "value": on_log_scale(rate)}])
-    cells = _district_years(spark, data_dir).select(DISTRICT, "exposure", scales)
-    both = credible_means(cells, DISTRICT, F.col("value"), F.col("exposure"), ["is_log"])
-    both = both.withColumnsRenamed({"weight": "exposure", "n_periods": "n_years"})
-    linear = both.drop("is_log", DISTRICT, "raw_between_variance").columns
-    return both.groupBy(DISTRICT).agg(
-        *(F.max(F.when(~is_log, F.col(name))).alias(name) for name in linear),
-        F.exp(F.max(F.when(is_log, F.col("estimate")))).alias("log_estimate"),
-    )
+    rate = F.col("claims") / F.col("exposure")
+    rates = credible_frequency(_district_years(spark, data_dir), log_estimate=on_log_scale(rate))
+    return rates.drop("raw_between_variance").withColumn("log_estimate", F.exp("log_estimate"))
 
 
 def residual_credibility(spark: SparkSession, data_dir: str) -> DataFrame:
