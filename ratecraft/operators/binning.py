@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators.experience import MAX_LEVELS, totals_by_level
 from ratecraft.operators.growing import Slots
+from ratecraft.operators.joins import lookup
 from ratecraft.operators.ordering import running_totals
 from ratecraft.operators.specification import kind_of
 from ratecraft.operators.trees import Split
+from ratecraft.session import small_frame
 
 # Every number is above this threshold, so splitting on it separates the nulls.
 _ANY_NUMBER = -sys.float_info.max
 MAX_CUTS = 64
+# Up to this many levels, searching their list for every row is quicker than a join.
+_FEW_LEVELS = 256
 
 
 @dataclass(frozen=True)
@@ -55,9 +59,22 @@ class Bins:
             splits[name].append(Split(name, threshold) if name in numeric else Split(name, category=text))
         return cls(splits)
 
-    def codes(self) -> list[Column]:
-        """The features' codes, under the features' own names."""
-        return [self._code(name).cast("int").alias(name) for name in self.splits]
+    def code_columns(self) -> list[str]:
+        """The names under which ``with_codes`` adds the features' codes."""
+        return [f"_code_{number}" for number in range(len(self.splits))]
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add the ``code_columns``. A category with many levels is joined to a table of its codes."""
+        codes = {}
+        for name, (feature, splits) in zip(self.code_columns(), self.splits.items()):
+            if len(splits) > _FEW_LEVELS and splits[0].threshold is None:
+                levels = enumerate((split.category for split in splits), start=1)
+                table = small_frame(rows.sparkSession, levels, f"{name} int, _level string")
+                rows = lookup(rows.withColumn("_level", F.col(feature).cast("string")), table, ["_level"]).drop("_level")
+                codes[name] = F.coalesce(name, F.lit(0))
+            else:
+                codes[name] = self._code(feature).cast("int")
+        return rows.withColumns(codes)
 
     def candidates(self) -> list[Split]:
         """All splits, numbered as in ``slots``."""

@@ -2,17 +2,15 @@
 
 Rows are first added up into rating cells. Every level of every tree then chooses among all splits of all features,
 from sums per leaf, feature and bin (see ``growing``). Those sums take one Spark pass for every two levels, which all
-folds and tuning trials share. Cells that are measured to fit a broadcast are instead sent to one task per trial, which
-spares the passes, unless ``spark.ratecraft.spreadTraining`` is true. Both ways give the same trees.
+folds and tuning trials share. Where the trials are at least as many as the tasks that the cells would fill, and the
+cells are measured to fit a broadcast, the work is divided by trial instead. Both ways give the same trees, and
+``spark.ratecraft.spreadTraining`` can ask for either.
 """
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,14 +22,15 @@ from ratecraft.operators.binning import MAX_CUTS, Bins
 from ratecraft.operators.families import Family, Response
 from ratecraft.operators.growing import BoostSettings, CellSums, Slots, Trial, grow, two_levels_a_pass
 from ratecraft.operators.joins import fits_broadcast
-from ratecraft.operators.passes import Search, add_parts, in_lockstep, passes_over
+from ratecraft.operators.passes import Search, in_lockstep
+from ratecraft.operators.resident import Block, ResidentBlocks
 from ratecraft.operators.trees import Tree, TreeEnsemble
 from ratecraft.session import materialise, n_partitions
 
 SPREAD_SETTING = "spark.ratecraft.spreadTraining"
 
-# A task with fewer cells than one block would spend longer starting than adding them up.
-_CELLS_PER_BLOCK = 2**15
+# A task with fewer cells than these would spend longer starting than adding them up.
+_CELLS_PER_TASK = 2**15
 # After this many passes the cells are stored with their current predictions, so no pass replays many trees.
 _PASSES_PER_CHECKPOINT = 50
 
@@ -104,7 +103,8 @@ class RatingCells:
     @classmethod
     def of(cls, rows: DataFrame, response: Response, bins: Bins, part: Column) -> "RatingCells":
         """Add up the rows that have the same codes and ``part``."""
-        cells = materialise(response.cells(rows, [*bins.codes(), part.alias("part")]).drop("squares"))
+        codes = [F.col(code).alias(feature) for code, feature in zip(bins.code_columns(), bins.splits)]
+        cells = materialise(response.cells(bins.with_codes(rows), [*codes, part.alias("part")]).drop("squares"))
         totals = cells.groupBy("part").sum("n_rows", "weight", "total", "least_loss").collect()
         return cls(bins, response.family, cells.drop("least_loss"), totals)
 
@@ -113,8 +113,7 @@ class RatingCells:
         fits = [_start(trial, self.bins, self.family, self.totals) for trial in trials]
         if trainable := [fit for fit in fits if not fit.failure]:
             training = _Training([fit.trial for fit in trainable], self.bins.slots(), self.family, patience)
-            always_spread = self.cells.sparkSession.conf.get(SPREAD_SETTING, "false").lower() == "true"
-            train = _pass_by_pass if always_spread or not fits_broadcast(self.cells) else _trial_by_trial
+            train = _pass_by_pass if _is_spread(self.cells, len(trainable)) else _trial_by_trial
             for fit, grown in zip(trainable, train(training, self.cells, [fit.intercept for fit in trainable])):
                 _finish(fit, **grown)
         return fits
@@ -212,61 +211,60 @@ class _Training:
         except StopIteration as finished:
             return finished.value
 
-    def sums(self, cells: pd.DataFrame, number: int, trial: Trial | None = None) -> CellSums:
+    def sums(self, cells: Block | pd.DataFrame, number: int, trial: Trial | None = None) -> CellSums:
         """A trial's view of some cells."""
         return CellSums(cells, f"eta_{number}", trial or self.trials[number], self.slots, self.family)
 
-    def measure(self, requests: list[tuple], batch: pd.DataFrame) -> list[np.ndarray]:
-        """Some blocks' part of the answers to all requests, in one flat list."""
-
-        def answers(cells: pd.DataFrame) -> Iterator[np.ndarray]:
-            for number, trees, splits, looks_ahead in requests:
-                sums = self.sums(cells, number)
-                yield from sums.measure(trees, splits)
-                yield sums.pair_sums() if looks_ahead else np.zeros(0)
-
-        return add_parts(list(answers(pickle.loads(block))) for block in batch["block"])
-
-    def carry_forward(self, requests: list[tuple], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The blocks with all finished trees added to their predictions."""
-        for cells in (pickle.loads(block) for batch in batches for block in batch["block"]):
-            for number, trees, *_ in requests:
-                sums = self.sums(cells, number, Trial(cells["part"].unique()))
-                sums.measure(trees, [])
-                cells[f"eta_{number}"] = sums.eta
-            yield from _in_blocks([cells])
+    def measure(self, requests: list[tuple], cells: Block) -> list[np.ndarray]:
+        """A block's part of the answers to all requests, in one flat list."""
+        answers = []
+        for number, trees, splits, looks_ahead in requests:
+            sums = self.sums(cells, number)
+            answers += [*sums.measure(trees, splits), sums.pair_sums() if looks_ahead else np.zeros(0)]
+        return answers
+
+    def carry_forward(self, requests: list[tuple], cells: Block) -> Block:
+        """The block with all finished trees added to its predictions."""
+        every_part, predictions = Trial(np.unique(cells["part"])), {}
+        for number, trees, *_ in requests:
+            sums = self.sums(cells, number, every_part)
+            sums.measure(trees, [])
+            predictions[f"eta_{number}"] = sums.eta
+        return cells | predictions
+
+
+def _n_tasks(cells: DataFrame) -> int:
+    """How many tasks the cells keep busy."""
+    most_tasks = max(cells.sparkSession.sparkContext.defaultParallelism, n_partitions(cells))
+    return min(most_tasks, math.ceil(cells.count() / _CELLS_PER_TASK))
 
 
-def _in_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pack cells into single values, which reach Python without being converted row by row."""
-    batches = iter(batches)
-    for first in batches:
-        cells = pd.concat([first, *islice(batches, 2 * _CELLS_PER_BLOCK // len(first))], ignore_index=True)
-        yield pd.DataFrame({"block": [pickle.dumps(cells)]})
+def _is_spread(cells: DataFrame, n_trials: int) -> bool:
+    """Whether the work is divided by cell. Unless the session chooses, the division with more tasks is taken."""
+    choice = cells.sparkSession.conf.get(SPREAD_SETTING, "auto").lower()
+    if choice not in ("auto", "true", "false"):
+        raise ValueError(f"{SPREAD_SETTING} must be auto, true or false, not {choice!r}")
+    wanted = _n_tasks(cells) > n_trials if choice == "auto" else choice == "true"
+    return wanted or not fits_broadcast(cells)
 
 
 def _pass_by_pass(training: _Training, cells: DataFrame, intercepts: Sequence[float]) -> list[dict]:
     """Cells stay spread over the executors, in blocks with one column of predictions per trial."""
-    most_tasks = max(cells.sparkSession.sparkContext.defaultParallelism, n_partitions(cells))
-    dealt = cells.repartition(min(most_tasks, max(cells.count() // _CELLS_PER_BLOCK, 2)))
     starts = {f"eta_{number}": F.lit(intercept) for number, intercept in enumerate(intercepts)}
-    blocks, applied, n_passes = materialise(dealt.withColumns(starts).mapInPandas(_in_blocks, "block binary")), {}, 0
+    dealt, applied, n_passes = cells.repartition(max(_n_tasks(cells), 2)).withColumns(starts), {}, 0
 
     def evaluate(requests: list[tuple]) -> list[list[np.ndarray]]:
-        nonlocal blocks, add_up, applied, n_passes
+        nonlocal applied, n_passes
         # Tasks get only the trees that their stored predictions lack.
         sent = [(number, trees[applied.get(number, 0) :], *rest) for number, trees, *rest in requests]
-        sums = add_up(partial(training.measure, sent))
+        sums = blocks.add_up(sent)
         n_passes += 1
         if n_passes % _PASSES_PER_CHECKPOINT == 0:
-            blocks = materialise(blocks.mapInPandas(partial(training.carry_forward, sent), blocks.schema))
+            blocks.advance(sent)
             applied = {number: len(trees) for number, trees, *_ in requests}
-            cache.close()
-            add_up = cache.enter_context(passes_over(blocks))
         return [sums[first : first + 4] for first in range(0, len(sums), 4)]
 
-    with ExitStack() as cache:
-        add_up = cache.enter_context(passes_over(blocks))
+    with ResidentBlocks(dealt, training.measure, training.carry_forward) as blocks:
         return in_lockstep([training.search(number, in_passes=True) for number in range(len(intercepts))], evaluate)
 
 

@@ -64,8 +64,7 @@ def with_out_of_fold(
     forest. The rows are read several times, so they should be stored.
     """
     bins = Bins.learn(rows, features, forest.max_cuts)
-    codes = {f"_code_{number}": code for number, code in enumerate(bins.codes())}
-    coded = rows.withColumns(codes)
+    codes, coded = bins.code_columns(), bins.with_codes(rows)
     remainders = (
         F.avg(F.col(target) - baseline).alias(f"_{target}_{fold}")
         for target, per_fold in baselines.items()
@@ -98,7 +97,7 @@ def with_out_of_fold(
     return union_all(scored[fold].drop("_features") for fold in sorted(folds))
 
 
-def _assembled(rows: DataFrame, codes: Mapping[str, Column], levels: Mapping[str, int]) -> DataFrame:
+def _assembled(rows: DataFrame, codes: Sequence[str], levels: Mapping[str, int]) -> DataFrame:
     """Replace the codes by the vector ``_features``, in which those that have ``levels`` are marked as categories."""
     for code, n_levels in levels.items():
         nominal = {"ml_attr": {"type": "nominal", "num_vals": n_levels}}

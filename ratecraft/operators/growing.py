@@ -4,7 +4,7 @@
 the rating cells. They add up across any division of the cells, so the trees do not depend on how the work is dealt.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
@@ -144,14 +144,14 @@ def _best_split(histogram: np.ndarray, leaves: np.ndarray, slots: Slots, penalty
 class CellSums:
     """One trial's view of some rating cells. It carries their predictions forward from one request to the next."""
 
-    def __init__(self, cells: pd.DataFrame, eta: str, trial: Trial, slots: Slots, family: Family):
+    def __init__(self, cells: Mapping | pd.DataFrame, eta: str, trial: Trial, slots: Slots, family: Family):
         training, validation = (np.flatnonzero(np.isin(cells["part"], parts)) for parts in (trial.train, trial.valid))
         used, self.n_train = np.concatenate([training, validation]), len(training)
         self.slots, self.family, self.n_applied = slots, family, 0
         sizes = zip(slots.names, np.diff(slots.bounds))
-        self.codes = [cells[name].to_numpy(np.min_scalar_type(size)).take(used) for name, size in sizes]
+        self.codes = [np.asarray(cells[name], np.min_scalar_type(size)).take(used) for name, size in sizes]
         self.n_rows, self.weight, self.total, self.eta = (
-            cells[name].to_numpy(float).take(used) for name in ("n_rows", "weight", "total", eta)
+            np.asarray(cells[name], float).take(used) for name in ("n_rows", "weight", "total", eta)
         )
         self.splits: list[int] | None = None
 
@@ -159,7 +159,7 @@ class CellSums:
         """Score and curvature per leaf and slot; the last tree's rows per leaf; validation loss and predicted total."""
         with np.errstate(all="ignore"):
             if self.splits is None or len(trees) > self.n_applied:
-                self._begin_tree(trees)
+                self._begin_tree(trees, splits)
             for split in splits[len(self.splits) :]:
                 self._divide(split)
         return [self.histogram, self.last_rows, self.judged]
@@ -173,21 +173,27 @@ class CellSums:
             tables.append(np.reshape(sums, (2, n_leaves, -1)))
         return np.concatenate([np.zeros((2, n_leaves, 0)), *tables], axis=2)
 
-    def _begin_tree(self, trees: Sequence[Grown]) -> None:
+    def _begin_tree(self, trees: Sequence[Grown], begun: list[int]) -> None:
         self.last_rows = np.zeros(1)
         for splits, values in trees[self.n_applied :]:
-            leaf = np.zeros(len(self.eta), np.min_scalar_type(len(values) - 1))
-            for split in reversed(splits):
-                leaf += leaf + self._passes(split)
+            leaf = self._leaves(splits)
             self.eta += values.take(leaf)
+        if len(trees) > self.n_applied:
             self.last_rows = np.bincount(leaf[: self.n_train], self.n_rows[: self.n_train], len(values))
         training, validation = zip(*(np.split(sums, [self.n_train]) for sums in (self.weight, self.total, self.eta)))
         predicted = (validation[0] * self.family.mean(validation[2])).sum()
         self.judged = np.array([self.family.loss(*validation).sum(), predicted])
         self.derivatives = self.family.derivatives(*training)[:2]
-        self.n_applied, self.splits, self.leaf = len(trees), [], np.zeros(self.n_train, np.intp)
+        self.n_applied, self.splits = len(trees), list(begun)
+        self.leaf = self._leaves(begun)[: self.n_train].astype(np.intp)
         self.histogram = self._add_up(slice(self.n_train))
 
+    def _leaves(self, splits: list[int]) -> np.ndarray:
+        leaf = np.zeros(len(self.eta), np.min_scalar_type(2 ** len(splits) - 1))
+        for split in reversed(splits):
+            leaf += leaf + self._passes(split)
+        return leaf
+
     def _divide(self, split: int) -> None:
         """Only the smaller side of the split is added up. The other side is what remains of each leaf."""
         passes = self._passes(split)[: self.n_train]

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from ratecraft.operators import boosting, passes, validation
+from ratecraft.operators import boosting, resident, validation
 from ratecraft.operators.binning import Bins
 from ratecraft.operators.boosting import Trial, boost, boost_one
 from ratecraft.operators.families import LogLink, Response
 from ratecraft.operators.growing import BoostSettings
 from ratecraft.operators.joins import BROADCAST_SETTING
+from ratecraft.operators.resident import ResidentBlocks
 from ratecraft.plans.boosted import training
 from ratecraft.plans.boosted.challenger import gbm_challenger_review
 from ratecraft.plans.boosted.scoring import batch_scoring
@@ -84,19 +85,60 @@ def test_every_tree_chooses_among_all_splits_of_a_large_space(spark, monkeypatch
     assert frame.select(model.predict()).toPandas().iloc[:, 0].to_numpy() == approx(expected)
 
 
-def test_spread_training_takes_a_pass_for_two_levels_and_gives_the_same_trees(spark, odd, monkeypatch):
+@pytest.fixture
+def tasks_by_pass(monkeypatch):
+    def counted(blocks, request):
+        tasks.append(blocks.n_tasks)
+        return add_up(blocks, request)
+
+    add_up, tasks = ResidentBlocks.add_up, []
+    monkeypatch.setattr(ResidentBlocks, "add_up", counted)
+    return tasks
+
+
+def test_spread_training_takes_a_pass_for_two_levels_and_gives_the_same_trees(spark, odd, tasks_by_pass):
     def predictions():
         return training.boost_frequency(spark, odd, settings=BoostSettings(n_trees=8)).toArrow()
 
-    def counted(rows, measure, n_tasks, group):
-        tasks.append(n_tasks)
-        return sum_batches(rows, measure, n_tasks, group)
-
-    in_one_task, sum_batches, tasks = predictions(), passes.sum_batches, []
-    monkeypatch.setattr(passes, "sum_batches", counted)
+    in_one_task = predictions()
     with configured(spark, {boosting.SPREAD_SETTING: "true"}):
         assert_same_rows(predictions(), in_one_task)
-    assert tasks == [2] * (8 * 3 + 1)
+    assert tasks_by_pass == [2] * (8 * 3 + 1)
+
+
+def test_work_is_divided_by_cell_or_by_trial_whichever_gives_more_tasks(spark, rows, monkeypatch, tasks_by_pass):
+    frame = spark.createDataFrame(rows)
+    cells = boosting.RatingCells.of(frame, Response.frequency("y", "w"), Bins.learn(frame, ["age", "area"]), F.lit(0))
+    monkeypatch.setattr(boosting, "_CELLS_PER_TASK", cells.cells.count() - 1)
+    trial = Trial([0], settings=replace(FEW_TREES, n_trees=1))
+    cells.boost([trial, trial])
+    with configured(spark, {boosting.SPREAD_SETTING: "false"}):
+        cells.boost([trial])
+    assert not tasks_by_pass
+    cells.boost([trial])
+    assert set(tasks_by_pass) == {2}
+
+
+def test_resident_blocks_outlive_their_cache_and_are_added_up_in_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(resident, "FEW_TASKS", 2)
+    numbers = spark.range(0, 1200, 1, 12).where("id < 1000")
+    with ResidentBlocks(
+        numbers, lambda scale, block: [scale * block["id"].sum()], lambda step, block: {"id": block["id"] + step}
+    ) as blocks:
+        assert blocks.add_up(1) == [499_500]
+        blocks.advance(0.5)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        assert blocks.add_up(2) == [1_000_000]
+
+
+def test_the_codes_of_a_wide_factor_are_looked_up_by_a_join(spark):
+    frame = spark.range(700).selectExpr("if(id = 0, null, concat('r', id)) as region")
+    bins = Bins.learn(frame.where("region != 'r5'"), ["region"])
+    coded = bins.with_codes(frame)
+    expected = {split.category: code for code, split in enumerate(bins.splits["region"], start=1)}
+    assert dict(coded.collect()) == expected | {None: 0, "r5": 0}
+    assert "array_position" not in coded._jdf.queryExecution().toString()
 
 
 def test_rare_levels_of_a_wide_factor_keep_their_own_risk(spark):
