@@ -97,7 +97,8 @@ def _thin_crowds(
     if crowded.isEmpty():
         return members, blocks
     rooms = _rooms(join_totals(members, crowded, ["home"], "n_members"), texts, similarity)
-    moved = materialise(members.join(rooms, ["home", "node"]).withColumns({"old": F.col("home"), "home": F.col("room")}))
+    moved = members.join(rooms, ["home", "node"]).withColumnRenamed("home", "old")
+    moved = materialise(moved.withColumnRenamed("room", "home"))
     n_sent = F.expr("n_members * stray_blocks + n_strays * (core_blocks - 1)")
     by_room = _count_blocks(moved, block_shingles).join(moved.select("home", "old").distinct(), "home")
     costs = crowded.select("home", n_sent.alias("saved")).union(by_room.select("old", -n_sent))
