@@ -70,7 +70,8 @@ class Bins:
             if len(splits) > _FEW_LEVELS and splits[0].threshold is None:
                 levels = enumerate((split.category for split in splits), start=1)
                 table = small_frame(rows.sparkSession, levels, f"{name} int, _level string")
-                rows = lookup(rows.withColumn("_level", F.col(feature).cast("string")), table, ["_level"]).drop("_level")
+                as_text = rows.withColumn("_level", F.col(feature).cast("string"))
+                rows = lookup(as_text, table, ["_level"]).drop("_level")
                 codes[name] = F.coalesce(name, F.lit(0))
             else:
                 codes[name] = self._code(feature).cast("int")
