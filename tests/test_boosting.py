@@ -119,6 +119,19 @@ def test_work_is_divided_by_cell_or_by_trial_whichever_gives_more_tasks(spark, r
     assert set(tasks_by_pass) == {2}
 
 
+@pytest.mark.parametrize("is_binary", [False, True])
+def test_unlike_trials_share_passes_and_equal_those_trained_alone(spark, rows, monkeypatch, is_binary):
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 4)
+    frame = spark.createDataFrame(rows.assign(high=(rows.y > 1).astype(int)))
+    response = Response.probability("high") if is_binary else Response.frequency("y", "w")
+    cells = boosting.RatingCells.of(frame, response, Bins.learn(frame, ["age", "area"]), F.col("part"))
+    trials = [Trial([0], [1], replace(FEW_TREES, n_trees=3, tree_depth=2)), Trial([0, 1], [2], FEW_TREES)]
+    with configured(spark, {boosting.SPREAD_SETTING: "true"}):
+        together = cells.boost(trials)
+    for shared, alone in zip(together, cells.boost(trials), strict=True):
+        assert [*shared.deviances, shared.ae_ratio] == approx([*alone.deviances, alone.ae_ratio])
+
+
 def test_resident_blocks_outlive_their_cache_and_are_added_up_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(resident, "FEW_TASKS", 2)
     numbers = spark.range(0, 1200, 1, 12).where("id < 1000")
