@@ -136,7 +136,7 @@ def fit_glms(cells: DataFrame, family: Family, designs: Sequence[Design]) -> lis
 def check_sizes(designs: Sequence[Design]) -> None:
     """Refuse designs whose terms-by-terms matrices would be too large to collect."""
     if any(len(design.terms) > MAX_TERMS for design in designs):
-        raise ValueError(f"A model may have at most {MAX_TERMS} terms; a wider factor needs LevelledCells")
+        raise ValueError(f"A model may have at most {MAX_TERMS} terms; wider ones need LevelledCells or WideCells")
 
 
 def independent_columns(gram: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ own iterative fits. They are also checkpointed to the shared folder, from which
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import islice
 from typing import Self
 
@@ -20,24 +21,28 @@ from ratecraft.session import shared_folder
 ROWS_PER_BLOCK = 2**16
 
 Block = dict[str, np.ndarray]
+Packer = Callable[[Iterable[pa.RecordBatch]], Iterator[Block]]
 
 
 class ResidentBlocks:
-    """A table of numbers without nulls, held in blocks for the length of a ``with`` statement.
+    """A table held in blocks for the length of a ``with`` statement.
 
     ``measure`` gives a block's part of the answer to a request, and ``update`` gives the block's next state. Both are
-    sent to each executor once, so a pass carries only its request.
+    sent to each executor once, so a pass carries only its request. ``pack`` turns a partition into blocks. Without
+    it, the table must be numbers without nulls, and a block has its columns.
     """
 
     def __init__(
         self,
         rows: DataFrame,
         measure: Callable[[object, Block], Sequence[np.ndarray]],
-        update: Callable[[object, Block], Block],
+        update: Callable[[object, Block], Block] | None = None,
+        pack: Packer | None = None,
     ):
         shared_folder(rows.sparkSession)
         self._work = rows.sparkSession.sparkContext.broadcast(_WithCode({"measure": measure, "update": update}))
-        self._blocks = _stored(rows.mapInArrow(_packed, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
+        packed = rows.mapInArrow(partial(_pickled, pack or _columns), "block binary")
+        self._blocks = _stored(packed.rdd.map(lambda row: pickle.loads(row.block)))
         self.n_tasks = self._blocks.getNumPartitions()
 
     def __enter__(self) -> Self:
@@ -78,12 +83,15 @@ def _stored(blocks: RDD) -> RDD:
     return blocks
 
 
-def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pickled(pack: Packer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"block": [pickle.dumps(block)]}) for block in pack(batches))
+
+
+def _columns(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     batches = filter(len, batches)
     for first in batches:
         table = pa.Table.from_batches([first, *islice(batches, ROWS_PER_BLOCK // len(first))])
-        block = {name: _narrowed(table[name].to_numpy()) for name in table.column_names}
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
+        yield {name: _narrowed(table[name].to_numpy()) for name in table.column_names}
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:
