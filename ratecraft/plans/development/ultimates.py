@@ -11,6 +11,7 @@ from ratecraft.operators import development
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.merging import screen_feed
 from ratecraft.operators.ordering import at_greatest
+from ratecraft.operators.reserving import reserves
 from ratecraft.plans.inputs import latest_predictions
 from ratecraft.session import materialise
 from ratecraft.sources.outputs import Run
@@ -99,6 +100,19 @@ def development_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("error_pct", F.expr("100 * try_divide(expected_movement - actual_movement, opening)"))
 
 
+def unreported_claims_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims and cost still to come per year of cohorts, and for the whole book (a null year), with their errors.
+
+    ``reserve`` is the chain ladder's. Where ``standard_error`` is a large part of a year's ultimate, the year is too
+    young to judge a model on. ``cape_cod_reserve`` assumes instead that all positive exposure ends at the same rate, so
+    a gap of several standard errors between the two says that the year's risk differs from the book's.
+    """
+    book = FollowedBook.of(spark, data_dir)
+    exposures = book.policies.groupBy("cohort").agg(F.expr("sum(greatest(exposure_years, 0)) as exposure"))
+    by_year = reserves(book.triangle, exposures, MEASURES, F.year("cohort"))
+    return by_year.withColumnRenamed("cohort_group", "cohort_year")
+
+
 def _left_out(spark: SparkSession, data_dir: str, book: FollowedBook) -> dict[str, object]:
     policies, feed = (read_table(spark, data_dir, name) for name in ("motor_policies", "bordereaux"))
     distinct = dict(book.feed.groupBy("reject_reason").count().collect())
