@@ -36,11 +36,20 @@ class Bins:
     @classmethod
     def learn(cls, rows: DataFrame, features: Sequence[str], max_cuts: int = MAX_CUTS) -> "Bins":
         """List every category, and cut numbers at ``max_cuts`` exact quantiles or at every value if there are fewer."""
+        return cls.learn_each(rows, features, [F.lit(True)], max_cuts)[0]
+
+    @classmethod
+    def learn_each(
+        cls, rows: DataFrame, features: Sequence[str], subsets: Sequence[Column], max_cuts: int = MAX_CUTS
+    ) -> list["Bins"]:
+        """``learn`` from each of several subsets of the rows, in one scan."""
         numeric = [name for name in features if kind_of(rows, name) == "numeric"]
         is_number, level = F.col("feature").isin(numeric), F.col("factor_level")
-        counts = totals_by_level(rows, features, F.count("*").alias("rows")).where(is_number | level.isNotNull())
+        counts = totals_by_level(rows, features, F.array(*map(F.count_if, subsets)).alias("counts"))
+        counts = counts.select("feature", level, F.posexplode("counts").alias("subset", "rows"))
+        counts = counts.where((F.col("rows") > 0) & (is_number | level.isNotNull()))
         ordered = counts.withColumn("order", F.when(is_number, level.cast("double")).otherwise(-F.col("rows")))
-        totals = running_totals(ordered, ["order", "factor_level"], ["feature"], {"rows": F.col("rows")})
+        totals = running_totals(ordered, ["order", "factor_level"], ["subset", "feature"], {"rows": F.col("rows")})
 
         def quantile_no(rows_so_far: Column) -> Column:
             return F.floor(rows_so_far * max_cuts / F.col("rows_total"))
@@ -49,15 +58,31 @@ class Bins:
         is_cut = (F.col("n_before") + 1 < F.col("n_total")) & (
             ends_bin | level.isNull() | (F.col("n_total") <= max_cuts)
         )
-        chosen = totals.where(~is_number | is_cut).select("feature", "n_before", "order", "factor_level")
-        found = chosen.limit(MAX_LEVELS + 1).collect()
-        if len(found) > MAX_LEVELS:
+        chosen = totals.where(~is_number | is_cut).select("subset", "feature", "n_before", "order", "factor_level")
+        found = chosen.limit(MAX_LEVELS * len(subsets) + 1).collect()
+        if len(found) > MAX_LEVELS * len(subsets):
             raise ValueError(f"{list(features)} have over {MAX_LEVELS} levels; merge the sparse ones first")
-        splits: dict[str, list[Split]] = {name: [] for name in features}
-        for name, _, number, text in sorted(found):
+        splits: list[dict[str, list[Split]]] = [{name: [] for name in features} for _ in subsets]
+        for subset, name, _, number, text in sorted(found):
             threshold = _ANY_NUMBER if number is None else number
-            splits[name].append(Split(name, threshold) if name in numeric else Split(name, category=text))
-        return cls(splits)
+            splits[subset][name].append(Split(name, threshold) if name in numeric else Split(name, category=text))
+        return list(map(cls, splits))
+
+    @classmethod
+    def merged(cls, several: Sequence["Bins"]) -> "Bins":
+        """The bins that have every split of some others."""
+        splits = {name: {split for bins in several for split in bins.splits[name]} for name in several[0].splits}
+        return cls({name: sorted(own) for name, own in splits.items()})
+
+    def recoding(self, finer: "Bins") -> dict[str, np.ndarray]:
+        """For each feature that ``finer`` bins code differently: the code here of each of theirs."""
+        tables = {}
+        for name, splits in self.splits.items():
+            if splits != finer.splits[name]:
+                codes = {split: code for code, split in enumerate(splits, start=1)}
+                table = np.array([0, *(codes.get(split, 0) for split in finer.splits[name])])
+                tables[name] = table if finer.splits[name][0].threshold is None else np.maximum.accumulate(table)
+        return tables
 
     def code_columns(self) -> list[str]:
         """The names under which ``with_codes`` adds the features' codes."""

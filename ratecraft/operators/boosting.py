@@ -9,7 +9,7 @@ cells are measured to fit a broadcast, the work is divided by trial instead. Bot
 
 import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -108,11 +108,18 @@ class RatingCells:
         totals = cells.groupBy("part").sum("n_rows", "weight", "total", "least_loss").collect()
         return cls(bins, response.family, cells.drop("least_loss"), totals)
 
-    def boost(self, trials: Sequence[Trial], patience: int | None = None) -> list[BoostedFit]:
-        """Train every trial as ``boost`` does, without reading the rows again."""
-        fits = [_start(trial, self.bins, self.family, self.totals) for trial in trials]
+    def boost(
+        self, trials: Sequence[Trial], patience: int | None = None, coarser: Sequence[Bins] = ()
+    ) -> list[BoostedFit]:
+        """Train every trial as ``boost`` does, without reading the rows again.
+
+        ``coarser`` gives each trial bins of its own, whose splits are among those of the cells.
+        """
+        own_bins = zip(trials, coarser or [self.bins] * len(trials), strict=True)
+        fits = [_start(trial, bins, self.family, self.totals) for trial, bins in own_bins]
         if trainable := [fit for fit in fits if not fit.failure]:
-            training = _Training([fit.trial for fit in trainable], self.bins.slots(), self.family, patience)
+            views = [(fit.trial, fit.bins.slots(), fit.bins.recoding(self.bins)) for fit in trainable]
+            training = _Training(*zip(*views), self.family, patience)
             train = _pass_by_pass if _is_spread(self.cells, len(trainable)) else _trial_by_trial
             for fit, grown in zip(trainable, train(training, self.cells, [fit.intercept for fit in trainable])):
                 _finish(fit, **grown)
@@ -141,6 +148,22 @@ def boost(
     return RatingCells.of(used, response, bins, part).boost(trials, patience)
 
 
+def boost_folds(
+    rows: DataFrame,
+    response: Response,
+    features: Sequence[str],
+    part: Column,
+    trials: Sequence[Trial],
+    max_cuts: int = MAX_CUTS,
+) -> list[BoostedFit]:
+    """``boost`` where even a trial's bins come from its own training rows alone. Scans and passes are still shared."""
+    if not trials:
+        return []
+    used = rows.where(part.isin(sorted({p for t in trials for p in (*t.train, *t.valid)})))
+    own_bins = Bins.learn_each(used, features, [part.isin(list(trial.train)) for trial in trials], max_cuts)
+    return RatingCells.of(used, response, Bins.merged(own_bins), part).boost(trials, coarser=own_bins)
+
+
 def boost_one(
     rows: DataFrame, response: Response, features: Sequence[str], settings: BoostSettings = BoostSettings()
 ) -> BoostedFit:
@@ -195,16 +218,17 @@ class _Training:
     """The numbered trials to grow. A request is a trial's number, its trees, and the splits of its next tree."""
 
     trials: Sequence[Trial]
-    slots: Slots
+    slots: Sequence[Slots]
+    recodings: Sequence[Mapping[str, np.ndarray]]
     family: Family
     patience: int | None
 
     def search(self, number: int, in_passes: bool = False) -> Search:
         """``grow`` for one trial, with the trial's number on each request."""
-        trial = self.trials[number]
-        search, answer = grow(self.slots, trial.settings, self.patience if trial.valid else None), None
+        trial, slots = self.trials[number], self.slots[number]
+        search, answer = grow(slots, trial.settings, self.patience if trial.valid else None), None
         if in_passes:
-            search = two_levels_a_pass(search, self.slots, trial.settings.tree_depth)
+            search = two_levels_a_pass(search, slots, trial.settings.tree_depth)
         try:
             while True:
                 answer = yield number, *search.send(answer)
@@ -213,7 +237,8 @@ class _Training:
 
     def sums(self, cells: Block | pd.DataFrame, number: int, trial: Trial | None = None) -> CellSums:
         """A trial's view of some cells."""
-        return CellSums(cells, f"eta_{number}", trial or self.trials[number], self.slots, self.family)
+        recoded = dict(cells) | {name: codes.take(cells[name]) for name, codes in self.recodings[number].items()}
+        return CellSums(recoded, f"eta_{number}", trial or self.trials[number], self.slots[number], self.family)
 
     def measure(self, requests: list[tuple], cells: Block) -> list[np.ndarray]:
         """A block's part of the answers to all requests, in one flat list."""

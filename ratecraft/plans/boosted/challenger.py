@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import present
 from ratecraft.operators import metrics, validation
-from ratecraft.operators.boosting import boost, boost_one, boost_with_early_stopping
+from ratecraft.operators.binning import Bins
+from ratecraft.operators.boosting import RatingCells, Trial, boost_with_early_stopping
 from ratecraft.operators.experience import segment_profile
 from ratecraft.operators.families import Response
 from ratecraft.operators.glm import fit_glm
@@ -37,8 +38,9 @@ def gbm_challenger_review(
     *training_years, test_year = accident_years(policies) or [None]
     training, test = (policies.where(F.col("accident_year").isin(years)) for years in (training_years, [test_year]))
 
-    settings = _validate_and_tune(run, training, training_years, n_trials)
-    fit = boost_one(training, Response.frequency(), FEATURES, settings)
+    cells = RatingCells.of(training, Response.frequency(), Bins.learn(training, FEATURES), F.col("accident_year"))
+    settings = _validate_and_tune(run, cells, training_years, n_trials)
+    (fit,) = cells.boost([Trial(training_years, settings=settings)])
     challenger, benchmark = fit.model(), fit_glm(training, Response.frequency(), FACTORS, NUMBERS)
     run.publish("feature_importance", validation.importance_table(spark, fit))
     _assess_severity(run, claim_costs(policies, FEATURES), F.col("accident_year") == test_year)
@@ -57,10 +59,10 @@ def gbm_challenger_review(
     return verdict
 
 
-def _validate_and_tune(run: Run, training: DataFrame, years: list[int], n_trials: int) -> BoostSettings:
+def _validate_and_tune(run: Run, cells: RatingCells, years: list[int], n_trials: int) -> BoostSettings:
     folds = walk_forward_folds(years)
     trials = validation.fold_trials(folds) + validation.tuning_trials(years, validation.search_settings(n_trials))
-    fits = boost(training, Response.frequency(), FEATURES, F.col("accident_year"), trials)
+    fits = cells.boost(trials)
     run.publish("validation_folds", validation.fold_table(run.spark, folds, fits[: len(folds)]))
     run.publish("tuning_trials", validation.trial_table(run.spark, fits[len(folds) :]))
     return validation.best_settings(fits[len(folds) :])

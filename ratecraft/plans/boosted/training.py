@@ -1,18 +1,17 @@
 """Training, validating and tuning boosted frequency and severity models."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import one_row_each, positive
+from ratecraft.functions.columns import band, one_row_each, positive
 from ratecraft.functions.deviance import GAMMA, TWEEDIE
 from ratecraft.functions.draws import DEFAULT_SEED, uniform
 from ratecraft.operators import validation
-from ratecraft.operators.boosting import Trial, boost, boost_one, boost_with_early_stopping
+from ratecraft.operators.boosting import Trial, boost, boost_folds, boost_one, boost_with_early_stopping
 from ratecraft.operators.families import LogLink, Response
 from ratecraft.operators.growing import BoostSettings
 from ratecraft.operators.metrics import cost_errors
@@ -87,14 +86,16 @@ def reporting_gap_validation(
     ]
     folds = [fold for fold in folds if first_claim and first_claim < fold[2]]
 
-    def validate(year: int, gap: int, train_before: date) -> tuple:
-        part = F.when(start < train_before, 0).when(F.year(start) == year, 1)
-        (fit,) = boost(policies, Response.frequency(), RATING_FEATURES, part, [Trial([0], [1], settings)])
-        return year, gap, train_before, fit.n_train, fit.n_valid, fit.baseline_deviance, fit.deviance, fit.ae_ratio
-
-    # Even a model's bins come from its own training rows alone, so the folds are separate jobs, run side by side.
-    with ThreadPoolExecutor(max(len(folds), 1)) as pool:
-        rows = list(pool.map(lambda fold: validate(*fold), folds))
+    # The calendar is cut wherever a fold's training or validation begins or ends. Part k ends at the k-th cut.
+    bounds = [(train_before, date(year, 1, 1), date(year + 1, 1, 1)) for year, _, train_before in folds]
+    cuts = sorted({day for days in bounds for day in days})
+    parts_before = ([cuts.index(day) + 1 for day in days] for days in bounds)
+    trials = [Trial(range(trained), range(first, last), settings) for trained, first, last in parts_before]
+    fits = boost_folds(policies, Response.frequency(), RATING_FEATURES, band(start, cuts), trials)
+    rows = [
+        (*fold, fit.n_train, fit.n_valid, fit.baseline_deviance, fit.deviance, fit.ae_ratio)
+        for fold, fit in zip(folds, fits)
+    ]
     schema = """valid_year int, gap_months int, train_before date, n_train bigint, n_valid bigint,
         baseline_deviance double, deviance double, ae_ratio double"""
     mean_deviance = F.avg("deviance").over(Window.partitionBy("gap_months"))

@@ -132,6 +132,21 @@ def test_unlike_trials_share_passes_and_equal_those_trained_alone(spark, rows, m
         assert [*shared.deviances, shared.ae_ratio] == approx([*alone.deviances, alone.ae_ratio])
 
 
+@pytest.mark.parametrize("is_spread", ["true", "false"])
+def test_folds_share_cells_and_passes_but_keep_their_own_bins(spark, rows, tasks_by_pass, is_spread):
+    shifted = rows.assign(age=rows.age + 3 * rows.part, area=rows.area.mask((rows.part == 0) & (rows.area == "a"), "c"))
+    frame, response, part = spark.createDataFrame(shifted), Response.frequency("y", "w"), F.col("part")
+    trials = [Trial([0], [1], FEW_TREES), Trial([9], [1], FEW_TREES), Trial([0, 1], [2], FEW_TREES)]
+    with configured(spark, {boosting.SPREAD_SETTING: is_spread}):
+        first, untrained, last = boosting.boost_folds(frame, response, ["age", "area"], part, trials, max_cuts=3)
+    assert untrained.failure and all(first.bins.splits[name] != last.bins.splits[name] for name in ("age", "area"))
+    assert len(tasks_by_pass) == (6 * 2 + 1 if is_spread == "true" else 0)
+    for shared in (first, last):
+        (alone,) = boost(frame, response, ["age", "area"], part, [shared.trial], max_cuts=3)
+        assert shared.bins == alone.bins
+        assert [*shared.deviances, shared.ae_ratio] == approx([*alone.deviances, alone.ae_ratio])
+
+
 def test_resident_blocks_outlive_their_cache_and_are_added_up_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(resident, "FEW_TASKS", 2)
     numbers = spark.range(0, 1200, 1, 12).where("id < 1000")
