@@ -86,6 +86,15 @@ def test_a_full_grid_has_the_known_edges_and_scaling_factor(spark, tmp_path):
     assert tuple(maps.graph_scaling_factor(spark, data).first()) == approx((100, 342, 0.2644), abs=5e-5)
 
 
+def test_a_map_wider_than_two_whole_tiles_has_the_dense_scaling_factor(spark, tmp_path):
+    height, width = 2, 1_100
+    within_one = (abs(np.arange(n)[:, None] - np.arange(n)) <= 1 for n in (height, width))
+    touching = np.kron(*within_one) - np.eye(height * width)
+    variances = np.diag(np.linalg.inv(np.diag(touching.sum(axis=1)) - touching + 1 / len(touching))) - 1 / len(touching)
+    found = maps.graph_scaling_factor(spark, write_tables(tmp_path, sectors=grid_sectors(height, width))).first()
+    assert tuple(found) == approx((len(touching), touching.sum() / 2, np.exp(np.log(variances).mean())))
+
+
 def test_a_single_sector_has_no_scaling_factor(spark, tmp_path):
     data = write_tables(tmp_path, sectors=grid_sectors(1, 3)[::2])
     assert tuple(maps.graph_scaling_factor(spark, data).first()) == (1, 0, None)
