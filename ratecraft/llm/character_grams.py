@@ -7,13 +7,15 @@ the one separator on each side of it.
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 # An odd multiplier with well-mixed bits: 2**32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# Counting takes some 80 bytes a character, so a longer text is counted this many characters at a time.
+_WINDOW = 2**18
 
 
 class Vectors(NamedTuple):
@@ -24,6 +26,13 @@ class Vectors(NamedTuple):
     bounds: np.ndarray
     n_letters: np.ndarray
 
+    @classmethod
+    def stacked(cls, several: Sequence["Vectors"]) -> "Vectors":
+        """The texts of all of them, in order."""
+        buckets, values, bounds, n_letters = zip(*several)
+        ends = np.concatenate([[0], *map(np.diff, bounds)]).cumsum()
+        return cls(np.concatenate(buckets), np.concatenate(values), ends, np.concatenate(n_letters))
+
     def each(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The buckets and values, text by text."""
         return ((self.buckets[start:end], self.values[start:end]) for start, end in pairwise(self.bounds.tolist()))
@@ -60,23 +69,42 @@ class Grams:
 
     def count(self, texts: Sequence[str]) -> Vectors:
         """How often each text has each bucket. A text without a letter has none."""
+        parts = []
+        for is_long, run in groupby(texts, lambda text: len(text) > _WINDOW):
+            parts += map(self._count_in_windows, run) if is_long else [self._count_at_once(list(run))]
+        return parts[0] if len(parts) == 1 else Vectors.stacked(parts)
+
+    def _count_at_once(self, texts: Sequence[str]) -> Vectors:
         codes, is_letter = _folded(f" {'  '.join(texts)} ")
         sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 2
         n_letters = np.add.reduceat(is_letter, np.cumsum(sizes) - sizes, dtype=np.int64)
         firsts = np.arange(len(texts) + 1, dtype=np.min_scalar_type(len(texts) << self.bits | 2**31)) << self.bits
         in_word, owners = (codes > 0) & np.repeat(n_letters > 0, sizes), np.repeat(firsts[:-1], sizes)
+        cells = [(owners[: len(buckets)] | buckets)[wanted] for buckets, wanted in self._by_length(codes, in_word)]
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        buckets = (cells & (self.n_buckets - 1)).astype(np.intp)
+        return Vectors(buckets, counts.astype(np.float32), np.searchsorted(cells, firsts), n_letters)
 
-        hashes, inner_letters, cells = np.zeros_like(codes), np.ones(len(codes), bool), []
+    def _count_in_windows(self, text: str) -> Vectors:
+        """An n-gram belongs to the window in which it starts, and may end beyond it."""
+        padded, counts, n_letters = f" {text} ", np.zeros(self.n_buckets, np.int64), 0
+        for start in range(0, len(padded), _WINDOW):
+            codes, is_letter = _folded(padded[start : start + _WINDOW + self.longest - 1])
+            n_letters += np.count_nonzero(is_letter[:_WINDOW])
+            own = [buckets[:_WINDOW][wanted[:_WINDOW]] for buckets, wanted in self._by_length(codes, codes > 0)]
+            counts += np.bincount(np.concatenate(own), minlength=self.n_buckets)
+        buckets = np.flatnonzero(counts * (n_letters > 0))
+        return Vectors(buckets, counts[buckets].astype(np.float32), np.array([0, len(buckets)]), np.array([n_letters]))
+
+    def _by_length(self, codes: np.ndarray, in_word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length: the bucket of the n-gram at every start, and whether it lies within a word."""
+        hashes, inner_letters = np.zeros_like(codes), np.ones(len(codes), bool)
         for last in range(min(self.longest, len(codes))):
             n_grams = len(codes) - last
             hashes = ((hashes ^ (hashes >> 15))[:n_grams] + codes[last:] + 1) * _MULTIPLIER
             if last > 1:
                 inner_letters = inner_letters[:n_grams] & in_word[last - 1 : -1]
-            wanted = inner_letters if last > 1 else in_word[:n_grams] | in_word[last:]
-            cells.append((owners[:n_grams] | (hashes >> (32 - self.bits)))[wanted])
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        buckets = (cells & (self.n_buckets - 1)).astype(np.intp)
-        return Vectors(buckets, counts.astype(np.float32), np.searchsorted(cells, firsts), n_letters)
+            yield hashes >> (32 - self.bits), inner_letters if last > 1 else in_word[:n_grams] | in_word[last:]
 
 
 def _folded(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -8,21 +8,22 @@ Fitting reads the labelled texts three times and shuffles only a bounded sample.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import map_levels
+from ratecraft.functions.columns import map_levels, one_row_each
 from ratecraft.functions.draws import DEFAULT_SEED, uniform
 from ratecraft.llm.character_grams import Grams, Vectors
 from ratecraft.llm.corpus import send_small_batches, whole_text
 from ratecraft.llm.words import bounds_of, portions
 from ratecraft.operators.passes import add_parts, sum_batches
+from ratecraft.session import small_frame
 
 UNDETERMINED = "und"
 # The centroids go to every task, so their size is checked before they are fitted.
@@ -35,6 +36,8 @@ _MAX_ITERATIONS = 25
 _PRECISION_SHORTFALL = 0.2
 # Usual cosines are found to one part in this many, for each doubling of a text's letters.
 _COSINE_STEPS, _LENGTH_CLASSES = 128, 32
+# A saved model has its rarities in row 0, and then a row per centroid.
+_SAVED = "number int, longest int, bits int, lang string, weights array<float>, usual_cosines array<double>"
 
 
 @dataclass(frozen=True)
@@ -72,6 +75,24 @@ class LanguageModel:
 
         return identify_texts(_readable(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a Parquet table, to a path that does not exist yet."""
+        rows = [(0, *astuple(self.grams), None, self.rarities, None)]
+        for number, (owner, centroid) in enumerate(zip(self.owners, self.centroids.T), start=1):
+            rows.append((number, *astuple(self.grams), self.languages[owner], centroid, self.usual_cosines[owner]))
+        small_frame(spark, rows, _SAVED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read a saved model, which judges every text exactly as the original does."""
+        table = spark.read.schema(_SAVED).parquet(path).toArrow().sort_by("number")
+        grams = Grams(table["longest"][0].as_py(), table["bits"][0].as_py())
+        weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(-1, grams.n_buckets)
+        usual_cosines = table["usual_cosines"].combine_chunks().flatten().to_numpy().reshape(-1, _LENGTH_CLASSES)
+        names = np.array(table["lang"].to_pylist()[1:], object)
+        languages, firsts, owners = np.unique(names, return_index=True, return_inverse=True)
+        return cls(grams, weights[0], tuple(languages), owners, weights[1:].T.copy(), usual_cosines[firsts])
+
     def _judge(self, counts: Vectors, tolerance: float) -> pd.DataFrame:
         names = np.array([*self.languages, UNDETERMINED], object)
         nearest, cosine, accepted = np.full(len(counts.n_letters), -1), 0.0, False
@@ -113,8 +134,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
     more than a share ``tolerance`` of the way to 1. Then it is 'und'. A text that is null or has no letter is 'und' in
     both columns, with cosine 0. Ties go to the first language by code point.
 
-    Each row is judged by itself, whatever its id. Other columns are ignored, and no rows give no rows. A task needs
-    about 80 bytes per character of its longest text.
+    Each row is judged by itself, whatever its id. Other columns are ignored, and no rows give no rows. The rows may be
+    a stream. Long texts are counted in windows, so a task needs a few copies of its longest text and some 20 MiB.
     """
     return docs.select("doc_id", model.identify(whole_text(), tolerance).alias("found")).select("doc_id", "found.*")
 
@@ -124,6 +145,27 @@ def keep_languages(docs: DataFrame, model: LanguageModel, wanted: Sequence[str],
     return docs.where(model.identify(whole_text(), tolerance)["language"].isin(list(wanted)))
 
 
+def accuracy_by_language(docs: DataFrame, model: LanguageModel, tolerance: float = 0.35) -> DataFrame:
+    """How the verdicts compare with the ``lang`` of rows that the model has not seen, to choose a ``tolerance`` by.
+
+    Each language that is a label or a verdict gets ``n_texts`` so labelled, of which ``n_right`` and ``n_rejected``,
+    and its ``n_verdicts``, ``precision`` and ``recall``. A share of no texts is null. Rows without a label are left
+    out, repeated rows all count, and a text without a letter counts as rejected.
+    """
+    labelled = docs.select(F.col("lang").cast("string").alias("label"), "text").dropna(subset="label")
+    judged = labelled.select("label", model.identify(whole_text(), tolerance)["language"].alias("verdict"))
+    sides = one_row_each({"lang": F.col(side), "is_label": side == "label"} for side in ("label", "verdict"))
+    counted = {
+        "n_texts": "is_label",
+        "n_right": "is_label and label = verdict",
+        "n_rejected": f"is_label and verdict = '{UNDETERMINED}'",
+        "n_verdicts": "not is_label",
+    }
+    pairs = judged.groupBy("label", "verdict").count().select("*", sides)
+    totals = pairs.groupBy("lang").agg(*(F.expr(f"sum(if({test}, count, 0)) {name}") for name, test in counted.items()))
+    return totals.selectExpr("*", "try_divide(n_right, n_verdicts) precision", "try_divide(n_right, n_texts) recall")
+
+
 def spherical_means(vectors: Vectors, n_buckets: int, n_clusters: int) -> np.ndarray:
     """Unit centroids of unit vectors, a row each and the largest cluster first (Dhillon and Modha, 2001).
 

@@ -3,17 +3,27 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pytest import approx
 
-from ratecraft.llm import language_id
+from ratecraft.llm import character_grams, language_id
 from ratecraft.llm.character_grams import Grams
-from ratecraft.llm.language_id import Clustering, fit_languages, identify_languages, keep_languages
+from ratecraft.llm.language_id import (
+    Clustering,
+    LanguageModel,
+    accuracy_by_language,
+    fit_languages,
+    identify_languages,
+    keep_languages,
+)
 from ratecraft.llm.queries import predicted_languages
 from tests.llm.corpora import documents, passed_through, tuples
 
@@ -69,6 +79,26 @@ def test_vectors_have_the_cosines_of_plain_tf_idf():
         assert product(found[a], found[b]) == approx(product(wanted[a], wanted[b]) / lengths, abs=1e-6)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aB語\u0301 7", max_size=20), min_size=1, max_size=5), st.integers(1, 5), st.integers(1, 8))
+def test_windows_count_exactly_what_whole_texts_do(texts, longest, window):
+    grams = Grams(longest, bits=10)
+    whole = grams.count(texts)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(character_grams, "_WINDOW", window)
+        assert all(map(np.array_equal, grams.count(texts), whole))
+
+
+def test_a_very_long_text_without_a_space_is_counted_in_bounded_memory():
+    text = "山川田中" * 5_000_000
+    tracemalloc.start()
+    counts = Grams().count([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counts.n_letters == [len(text)] and counts.values.sum(dtype=float) == 3 * len(text) + 1
+    assert peak < 2 * len(text) + 2**25
+
+
 def test_rarities_count_every_labelled_text_with_a_letter(training, model):
     texts = [text for _, text, lang in training if lang and lang != "mute"]
     holders = np.bincount(model.grams.count(texts).buckets, minlength=model.grams.n_buckets)
@@ -93,6 +123,30 @@ def test_distant_texts_are_rejected_and_odd_ones_undetermined(spark, model):
     assert passed_through(keep_languages(docs, model, ["south", "north"]), docs) == Counter(rows[24:])
 
 
+def test_a_saved_model_judges_a_stream_as_the_original_judges_the_table(spark, model, tmp_path):
+    docs = documents(spark, [(n, speech(tongue, -n, n)) for tongue in SYLLABLES for n in range(12)])
+    docs.write.parquet(str(tmp_path / "crawl"))
+    model.save(spark, str(tmp_path / "model"))
+    arriving = spark.readStream.schema("doc_id long, text string").parquet(str(tmp_path / "crawl"))
+    writer = identify_languages(arriving, LanguageModel.load(spark, str(tmp_path / "model"))).writeStream
+    query = writer.trigger(availableNow=True).start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "state"))
+    assert query.awaitTermination(120)
+    assert tuples(spark.read.parquet(str(tmp_path / "out")), "*") == tuples(identify_languages(docs, model), "*")
+
+
+def test_accuracy_counts_confusions_and_rejections(spark, model):
+    north, south, unknown = (speech(tongue, "unseen") for tongue in ("north", "south", "unknown"))
+    rows = [(1, north, "north"), (1, north, "north"), (2, south, "north"), (3, None, "north"), (4, south, "south")]
+    docs = documents(spark, [*rows, (5, unknown, "west"), (6, north, None)], "lang string")
+    assert {row.lang: row[1:] for row in accuracy_by_language(docs, model).collect()} == {
+        "north": (4, 2, 1, 2, 1.0, 0.5),
+        "south": (1, 1, 0, 2, 0.5, 1.0),
+        "west": (1, 0, 1, 0, None, 0.0),
+        "und": (0, 0, 0, 2, 0.0, None),
+    }
+    assert accuracy_by_language(docs.limit(0), model).isEmpty()
+
+
 def test_a_bounded_sample_gives_the_same_model_however_rows_are_split(spark, training, as_if_large):
     docs, clustering = documents(spark, training, "lang string"), Clustering(n_centroids=2, max_texts=15)
     first, second = (fit_languages(rows, clustering=clustering) for rows in (docs, docs.repartition(3)))
@@ -100,9 +154,11 @@ def test_a_bounded_sample_gives_the_same_model_however_rows_are_split(spark, tra
     assert np.array_equal(first.usual_cosines, second.usual_cosines)
 
 
-def test_a_model_of_an_empty_table_knows_no_language(spark):
+def test_a_model_of_an_empty_table_knows_no_language(spark, tmp_path):
     nothing = documents(spark, [], "lang string")
     model = fit_languages(nothing)
+    model.save(spark, str(tmp_path / "model"))
+    assert LanguageModel.load(spark, str(tmp_path / "model")).centroids.shape == model.centroids.shape
     assert identify_languages(nothing, model).count() == 0
     verdicts = identify_languages(documents(spark, [(1, "word")]), model)
     assert tuples(verdicts, "language", "nearest", "cosine") == {("und", "und", 0): 1}
