@@ -14,14 +14,14 @@ sums do not depend on their order. A word is a run of ASCII letters, digits and
 import math
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm.corpus import KEY, keyed_texts, send_small_batches, whole_text, with_decisions
@@ -29,6 +29,7 @@ from ratecraft.llm.words import bounds_of, portions
 from ratecraft.operators.ordering import share_of, with_position
 from ratecraft.operators.passes import sum_batches
 from ratecraft.session import materialise
+from ratecraft.sources import files
 
 _THOUSANDTHS = 1000
 _SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -78,6 +79,50 @@ class Features:
         return (checksums % self.n_buckets).astype(self.bucket_type).take(coded.indices.to_numpy())
 
 
+@dataclass(frozen=True)
+class ImportanceModel:
+    """The features per bucket of a target and of a corpus, for weighing documents that arrive later.
+
+    Counts add up, so a corpus can be counted batch by batch. Odd rows are treated as in ``importance_weights``.
+    """
+
+    features: Features
+    target: np.ndarray
+    corpus: np.ndarray
+
+    @classmethod
+    def fit(cls, docs: DataFrame, target: DataFrame, features: Features = Features()) -> "ImportanceModel":
+        """Count both tables' texts, in one scan each."""
+        return cls(features, _text_counts(target, features), _text_counts(docs, features))
+
+    def including(self, docs: DataFrame) -> "ImportanceModel":
+        """The model of the corpus with these rows added."""
+        return replace(self, corpus=self.corpus + _text_counts(docs, self.features))
+
+    def weigh(self, docs: DataFrame) -> DataFrame:
+        """The columns of ``importance_weights`` for a table or a stream, without a shuffle."""
+        return _weighed(_hashed(keyed_texts(docs), self.features), self)
+
+    def divergence(self, docs: DataFrame | None = None) -> float:
+        """The target's Kullback-Leibler divergence from some documents, by default the corpus, in nats.
+
+        A draw has served its purpose as far as its divergence is below that of the corpus.
+        """
+        counts = self.corpus if docs is None else _text_counts(docs, self.features)
+        wanted, found = ((each + 1) / (each + 1).sum() for each in (self.target, counts))
+        return float(wanted @ np.log(wanted / found))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as JSON."""
+        files.write_json(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ImportanceModel":
+        """Read a saved model."""
+        stored = files.read_json(spark, path)
+        return cls(Features(**stored["features"]), np.array(stored["target"]), np.array(stored["corpus"]))
+
+
 def importance_weights(docs: DataFrame, target: DataFrame, features: Features = Features()) -> DataFrame:
     """One row per input row: ``doc_id, version, n_words, n_features, weight``. Only the target's ``text`` is read.
 
@@ -87,15 +132,7 @@ def importance_weights(docs: DataFrame, target: DataFrame, features: Features =
     needs about fifteen times its longest text, for each n-gram length.
     """
     hashed = materialise(_hashed(keyed_texts(docs), features))
-    wanted = _bucket_counts(_hashed(target.select(whole_text().alias("text")), features), features)
-    gains = bucket_gains(wanted, _bucket_counts(hashed, features))
-
-    @F.pandas_udf("long")
-    def weigh(buckets: pd.Series, n_features: pd.Series) -> pd.Series:
-        running = bounds_of(gains.take(_unpacked(buckets, features)))
-        return pd.Series(np.diff(running[bounds_of(n_features.to_numpy())]))
-
-    return hashed.select(*KEY, "n_words", "n_features", weigh("buckets", "n_features").alias("weight"))
+    return _weighed(hashed, ImportanceModel(features, _text_counts(target, features), _bucket_counts(hashed, features)))
 
 
 def bucket_gains(target: np.ndarray, corpus: np.ndarray) -> np.ndarray:
@@ -144,6 +181,17 @@ def resample(
     return with_decisions(docs, ranked.where("rank is not null").select(*KEY).distinct(), "semi").select("row.*")
 
 
+def _weighed(hashed: DataFrame, model: ImportanceModel) -> DataFrame:
+    features, gains = model.features, bucket_gains(model.target, model.corpus)
+
+    @F.pandas_udf("long")
+    def weigh(buckets: pd.Series, n_features: pd.Series) -> pd.Series:
+        running = bounds_of(gains.take(_unpacked(buckets, features)))
+        return pd.Series(np.diff(running[bounds_of(n_features.to_numpy())]))
+
+    return hashed.select(*KEY, "n_words", "n_features", weigh("buckets", "n_features").alias("weight"))
+
+
 def _hashed(texts: DataFrame, features: Features) -> DataFrame:
     """The rows with ``n_words, n_features, buckets`` in place of their ``text``."""
     send_small_batches(texts.sparkSession)
@@ -165,6 +213,10 @@ def _unpacked(buckets: pd.Series, features: Features) -> np.ndarray:
     return np.frombuffer(b"".join(buckets), features.bucket_type)
 
 
+def _text_counts(docs: DataFrame, features: Features) -> np.ndarray:
+    return _bucket_counts(_hashed(docs.select(whole_text().alias("text")), features), features)
+
+
 def _bucket_counts(hashed: DataFrame, features: Features) -> np.ndarray:
     def count(batch: pd.DataFrame) -> list[np.ndarray]:
         return [np.bincount(_unpacked(batch["buckets"], features), minlength=features.n_buckets)]

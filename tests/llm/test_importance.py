@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ratecraft.catalogue import equivalent_sql
-from ratecraft.llm.importance import Features, draw_by_weight, importance_weights, resample
+from ratecraft.llm.importance import Features, ImportanceModel, draw_by_weight, importance_weights, resample
 from ratecraft.llm.queries import importance_draw
 from tests.llm.corpora import ascii_lower, documents, over_documents, passed_through, prose, tuples
 from tests.support import assert_same_rows
@@ -79,6 +79,30 @@ def test_the_draw_favours_the_target_and_keeps_all_columns(spark):
     assert passed_through(resample(docs, documents(spark, [(0, " ".join(topic * 20))])), docs) == Counter(rows[::10])
 
 
+def test_a_model_counted_batch_by_batch_and_saved_gives_the_plain_draw(spark, tmp_path):
+    rows = [(n, prose(n % 25, n)) for n in range(60)] + [(None, prose(3, 9)), (61, None)]
+    target, features, path = [(1, prose(7, 30))], Features(2, 501), str(tmp_path / "model.json")
+    model = ImportanceModel.fit(documents(spark, []), documents(spark, target), features)
+    model.including(documents(spark, rows[:20])).save(spark, path)
+    weighted = ImportanceModel.load(spark, path).including(documents(spark, rows[20:])).weigh(documents(spark, rows))
+    assert tuples(draw_by_weight(weighted, 0.25, 5), *COLUMNS) == plain_draw(rows, target, features, 0.25, 5)
+
+
+def test_a_stream_is_weighed_like_a_table_and_its_heavy_documents_lie_nearer_the_target(spark, tmp_path):
+    topic = prose("topic", 100).split()
+    docs = documents(spark, [(n, " ".join(topic[n : n + 30]) if n % 10 == 0 else prose(n, 30)) for n in range(80)])
+    target = documents(spark, [(0, " ".join(topic * 20))])
+    model = ImportanceModel.fit(docs, target)
+    docs.write.parquet(str(tmp_path / "crawl"))
+    writer = model.weigh(spark.readStream.schema("doc_id long, text string").parquet(f"{tmp_path}/crawl")).writeStream
+    query = writer.trigger(availableNow=True).start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "state"))
+    assert query.awaitTermination(120)
+    weighted = spark.read.parquet(str(tmp_path / "out"))
+    assert tuples(weighted, "*") == tuples(importance_weights(docs, target), "*")
+    heavy = docs.join(weighted.where("weight > 0"), "doc_id", "semi")
+    assert 0 == model.divergence(target) < model.divergence(heavy) < model.divergence()
+
+
 def test_an_empty_table_gives_no_rows(spark):
     nothing = documents(spark, [])
     assert passed_through(resample(nothing, nothing), nothing) == Counter()
