@@ -22,7 +22,9 @@ SCALE = 1_000_000_000
 _SOURCES_PER_BLOCK, _TERMS_PER_SLAB = 32, 4096
 
 
-def audit_sources(docs: DataFrame, min_documents: int = 10, n_terms: int = 10, smoothing: int = 2) -> DataFrame:
+def audit_sources(
+    docs: DataFrame, min_documents: int = 10, n_terms: int = 10, smoothing: int = 2, tallies: DataFrame | None = None
+) -> DataFrame:
     """``lang, source, part, item, value, rank`` for every language and source that occur together.
 
     In part 'pair', the items are all other sources of the language, and the value is the divergence from them: 0 for
@@ -33,8 +35,11 @@ def audit_sources(docs: DataFrame, min_documents: int = 10, n_terms: int = 10, s
     A null text, language or source is the empty one. Every row is a document, also a repeated one, and ids are not
     read. A source without terms is still compared, and in a language without frequent terms all divergences are 0.
     Other columns are ignored, and no rows give no rows.
+
+    A corpus that grows need not be read again. Keep each batch's ``term_tallies``, and pass them all as ``tallies``.
+    The documents then need only their ``lang`` and ``source``.
     """
-    tallies = term_tallies(docs)
+    tallies = term_tallies(docs) if tallies is None else tallies
     vocabulary = frequent_terms(tallies, min_documents)
     uses = materialise(uses_by_source(tallies, vocabulary))
     groups = materialise(_groups(docs, vocabulary, uses, smoothing))

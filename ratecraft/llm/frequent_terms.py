@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm.corpus import send_small_batches, whole_text
@@ -40,16 +40,23 @@ def group_columns() -> list[Column]:
     return [whole_text(name).alias(name) for name in GROUP]
 
 
-def term_tallies(docs: DataFrame) -> DataFrame:
-    """Partial counts of every term, a few rows of it per task, written without a shuffle to the shared folder.
+def term_tallies(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Partial counts of every term, a few rows of it per task, written without a shuffle to a new ``folder``.
+
+    The folder is by default a shared temporary one. Tallies of separate batches, read together, are those of the whole.
 
     ``credits`` are the documents credited to the term at each level, and ``uses`` are its occurrences in each of its
     ``sources``. A task works on some 32 MiB of counts at a time, and needs about fifteen times its longest text.
     """
     send_small_batches(docs.sparkSession)
-    folder = fresh_folder(docs.sparkSession, "term_tallies")
+    folder = folder or fresh_folder(docs.sparkSession, "term_tallies")
     docs.select(*group_columns(), whole_text().alias("text")).mapInArrow(_tally, _TALLIES).write.parquet(folder)
-    return docs.sparkSession.read.schema(_TALLIES).parquet(folder)
+    return read_tallies(docs.sparkSession, folder)
+
+
+def read_tallies(spark: SparkSession, *folders: str) -> DataFrame:
+    """What ``term_tallies`` has written to one or more folders."""
+    return spark.read.schema(_TALLIES).parquet(*folders)
 
 
 def surviving_prefixes(tallies: DataFrame, min_documents: int) -> Iterator[DataFrame]:

@@ -98,6 +98,15 @@ def test_tiles_and_screened_joins_change_nothing(spark, rows, as_if_large, monke
     assert found == plain_audit(rows, 4, 3)
 
 
+def test_the_kept_tallies_of_batches_give_the_audit_of_the_whole_without_its_texts(spark, rows, tmp_path):
+    batches = {str(tmp_path / f"batch{n}"): batch for n, batch in enumerate([rows[::2], rows[1::2], []])}
+    for folder, batch in batches.items():
+        frequent_terms.term_tallies(documents(spark, batch, GROUPED), folder)
+    docs = documents(spark, rows, GROUPED)
+    from_tallies = audit_sources(docs.select("lang", "source"), tallies=frequent_terms.read_tallies(spark, *batches))
+    assert_same_rows(from_tallies, audit_sources(docs))
+
+
 def test_shares_stay_exact_where_the_product_overflows(spark):
     counts = [(3, 7), (9_223_372_037, 27_670_116_112), (10**15 - 1, 10**15)]
     shares = small_frame(spark, counts, "uses long, total long").select(divergence._share("uses", "total"))
