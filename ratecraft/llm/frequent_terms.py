@@ -10,6 +10,7 @@ Adding up those credits gives a prefix's exact number of distinct documents, so
 A term is a run of ASCII letters and characters beyond ASCII, with A-Z lower-cased, as UTF-8 bytes.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.corpus import send_small_batches, whole_text
 from ratecraft.llm.screening import screen
-from ratecraft.llm.words import bounds_of, cut_at, portions, runs, utf8
+from ratecraft.llm.words import bounds_of, cut_at, portions, runs, utf8, windows
 from ratecraft.operators.joins import fits_broadcast, lookup
 from ratecraft.session import fresh_folder, materialise, union_all
 
@@ -30,8 +31,9 @@ TERM = ("lang", "term")
 
 # The bytes of a prefix at each level. A term is complete at the first level that is wider than it.
 _WIDTHS = [4 * 2**level for level in range(29)]
-_IN_TERM = np.array([code > 0x7F or chr(code).isalpha() for code in range(256)])
-_BYTES_PER_TALLY = 2**25
+_SEPARATOR = rb"[\x00-\x40\x5B-\x60\x7B-\x7F]"
+_IN_TERM = np.array([not re.match(_SEPARATOR, bytes([code])) for code in range(256)])
+_WINDOW_BYTES, _BYTES_PER_TALLY = 2**21, 2**25
 _TALLIES = "lang string, term binary, credits array<int>, n_uses long, sources array<string>, uses array<long>"
 
 
@@ -46,7 +48,8 @@ def term_tallies(docs: DataFrame, folder: str | None = None) -> DataFrame:
     The folder is by default a shared temporary one. Tallies of separate batches, read together, are those of the whole.
 
     ``credits`` are the documents credited to the term at each level, and ``uses`` are its occurrences in each of its
-    ``sources``. A task works on some 32 MiB of counts at a time, and needs about fifteen times its longest text.
+    ``sources``. A task works on some 32 MiB of counts at a time. A long text is read in windows of 2 MiB, so it
+    needs room only for a copy of itself and for each window's distinct terms.
     """
     send_small_batches(docs.sparkSession)
     folder = folder or fresh_folder(docs.sparkSession, "term_tallies")
@@ -102,17 +105,20 @@ def _matching(tallies: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending, n_bytes, n_texts = [], 0, 0
     for batch in (batch[rows] for batch in batches for rows in portions(batch["text"], 2**20)):
-        pending.append(_holdings(batch, n_texts))
-        n_bytes, n_texts = n_bytes + pending[-1].nbytes + len(batch), n_texts + len(batch)
+        data, bounds = utf8(pc.ascii_lower(batch["text"]))
+        # All windows of a text are added up together, so that it is credited only once.
+        for start, end in windows(data, _SEPARATOR, _WINDOW_BYTES):
+            pending.append(_holdings(batch, data[start:end], bounds.clip(start, end) - start, n_texts))
+            n_bytes += pending[-1].nbytes + len(batch)
+        n_texts += len(batch)
         if n_bytes >= _BYTES_PER_TALLY:
             yield from _added_up(pending)
             pending, n_bytes, n_texts = [], 0, 0
     yield from _added_up(pending)
 
 
-def _holdings(batch: pa.RecordBatch, first_number: int) -> pa.Table:
-    """One row per text and distinct term of it. Texts are numbered, and strings are dictionary codes."""
-    data, bounds = utf8(pc.ascii_lower(batch["text"]))
+def _holdings(batch: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, first_number: int) -> pa.Table:
+    """One row per text and distinct term of it in a window. Texts are numbered, and strings are dictionary codes."""
     inside = _IN_TERM.take(data)
     starts, ends = runs(inside, bounds)
     terms = cut_at(data[inside], bounds_of(ends - starts)).cast(pa.binary()).dictionary_encode()

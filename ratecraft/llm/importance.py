@@ -25,15 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm.corpus import KEY, keyed_texts, send_small_batches, whole_text, with_decisions
-from ratecraft.llm.words import bounds_of, portions
+from ratecraft.llm.words import bounds_of, portions, windows
 from ratecraft.operators.ordering import share_of, with_position
 from ratecraft.operators.passes import sum_batches
 from ratecraft.session import materialise
 from ratecraft.sources import files
 
 _THOUSANDTHS = 1000
-_SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
+_SEPARATOR = rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 _SENTINEL = b"\x00"
+_WINDOW_BYTES = 2**21
 
 
 @dataclass(frozen=True)
@@ -54,24 +55,27 @@ class Features:
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For non-null texts: each one's numbers of words and of features, and all features' buckets, text by text."""
-        lowered = pc.ascii_lower(texts).cast(pa.binary())
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], lowered), _SENTINEL)
-        offsets = bounds_of(pc.binary_length(lowered).to_numpy() + len(_SENTINEL))
-        # Every separator is one byte, so the pieces' sizes tell where they start.
-        pieces = pc.split_pattern_regex(joined, _SEPARATOR).values
-        sizes = pc.binary_length(pieces).to_numpy()
-        words, starts = pieces.filter(sizes > 0), bounds_of(sizes + 1)[:-1][sizes > 0]
-        owners = np.searchsorted(offsets, starts, "right") - 1
-
-        grams, rows, buckets = words, [owners], [self._buckets(words)]
+        n_words, n_features, buckets = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64), []
+        words, owners = pa.array([], pa.binary()), np.zeros(0, np.int64)
+        for new_words, new_owners in _words_by_window(texts):
+            # The last words of a window begin n-grams that end in the next one.
+            first = max(len(words) - self.longest + 1, 0)
+            words, owners = pa.concat_arrays([words[first:], new_words]), np.append(owners[first:], new_owners)
+            rows, found = self._ending_from(len(words) - len(new_words), words, owners)
+            n_words += np.bincount(new_owners, minlength=len(texts))
+            n_features += np.bincount(rows, minlength=len(texts))
+            buckets.append(found[np.argsort(rows, kind="stable")])
+        return n_words, n_features, np.concatenate(buckets)
+
+    def _ending_from(self, first: int, words: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text and bucket of every n-gram whose last word is number ``first`` or a later one."""
+        grams, rows, buckets = words, [owners[first:]], [self._buckets(words[first:])]
         for more in range(1, min(self.longest, len(words))):
             grams = pc.binary_join_element_wise(grams[:-1], words[more:], b" ")
-            within_one_text = owners[:-more] == owners[more:]
-            rows.append(owners[more:][within_one_text])
-            buckets.append(self._buckets(grams.filter(within_one_text)))
-        rows = np.concatenate(rows)
-        n_words, n_features = (np.bincount(each, minlength=len(texts)) for each in (owners, rows))
-        return n_words, n_features, np.concatenate(buckets)[np.argsort(rows, kind="stable")]
+            counts = (owners[:-more] == owners[more:]) & (np.arange(more, len(words)) >= first)
+            rows.append(owners[more:][counts])
+            buckets.append(self._buckets(grams.filter(counts)))
+        return np.concatenate(rows), np.concatenate(buckets)
 
     def _buckets(self, grams: pa.Array) -> np.ndarray:
         coded = grams.dictionary_encode()
@@ -128,8 +132,8 @@ def importance_weights(docs: DataFrame, target: DataFrame, features: Features =
 
     The weight is in thousandths of a natural logarithm, and higher for texts that are more like the target. Both
     distributions count all rows, repeated ones too, and one imagined feature per bucket. A null or empty text has no
-    features and weighs 0, and an empty target is uniform. Other columns are ignored, and no rows give no rows. A task
-    needs about fifteen times its longest text, for each n-gram length.
+    features and weighs 0, and an empty target is uniform. Other columns are ignored, and no rows give no rows. Long
+    texts are read in windows, so a task needs a few copies of its longest text, and some 30 MiB per n-gram length.
     """
     hashed = materialise(_hashed(keyed_texts(docs), features))
     return _weighed(hashed, ImportanceModel(features, _text_counts(target, features), _bucket_counts(hashed, features)))
@@ -200,6 +204,19 @@ def _hashed(texts: DataFrame, features: Features) -> DataFrame:
     return texts.mapInArrow(partial(_hash_batches, features), schema)
 
 
+def _words_by_window(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """One pass over the joined texts: their words, and the number of each one's text."""
+    listed = pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.binary()))
+    joined = pc.ascii_lower(pc.binary_join(listed, _SENTINEL).view(pa.string()))[0].as_buffer()
+    offsets = bounds_of(pc.binary_length(texts).to_numpy() + len(_SENTINEL))
+    for start, end in windows(joined, _SEPARATOR, _WINDOW_BYTES):
+        pieces = pc.split_pattern_regex(pa.array([joined[start:end].to_pybytes()]), _SEPARATOR).values
+        # Every separator is one byte, so the pieces' sizes tell where they start.
+        sizes = pc.binary_length(pieces).to_numpy()
+        starts = start + bounds_of(sizes + 1)[:-1][sizes > 0]
+        yield pieces.filter(sizes > 0), np.searchsorted(offsets, starts, "right") - 1
+
+
 def _hash_batches(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (batch[rows] for batch in batches for rows in portions(batch["text"], 2**20)):
         n_words, n_features, buckets = features.of(batch["text"])

@@ -4,6 +4,7 @@ A word is a run of anything but ASCII white space, with A-Z lower-cased. Arrays
 text ``i`` are ``bounds[i]:bounds[i + 1]``.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -77,6 +78,15 @@ def portions(texts: pa.Array, n_bytes: int = 2**19) -> Iterator[slice]:
     pa.default_memory_pool().release_unused()
 
 
+def windows(data: np.ndarray | pa.Buffer, separator: bytes, n_bytes: int) -> Iterator[tuple[int, int]]:
+    """At least one range of bytes. Each ends at the first match of the ``separator`` after ``n_bytes``, or with them."""
+    pattern, start = re.compile(separator), 0
+    while found := pattern.search(data, start + n_bytes):
+        yield start, found.start()
+        start = found.start()
+    yield start, len(data)
+
+
 def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the longest runs of marked bytes that do not cross from one text to the next."""
     joined = np.zeros(len(inside) + 1, bool)

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from ratecraft.catalogue import equivalent_sql
@@ -86,6 +88,29 @@ def test_each_level_counts_distinct_documents_and_extends_only_survivors(spark,
         assert tuples(level, "lang", "prefix", "n_documents", "complete") == expected
 
 
+def tallied(texts):
+    batch = pa.record_batch({"lang": ["en"] * len(texts), "source": ["web"] * len(texts), "text": texts})
+    return [tally for part in frequent_terms._tally(iter([batch])) for tally in part.to_pylist()]
+
+
+@pytest.mark.parametrize("window", [1, 7, 300])
+def test_a_text_in_several_windows_is_credited_once(rows, monkeypatch, window):
+    texts = ["", *(text for _, text, *_ in rows[:40]), "?", ""]
+    whole = tallied(texts)
+    monkeypatch.setattr(frequent_terms, "_WINDOW_BYTES", window)
+    assert tallied(texts) == whole != []
+
+
+def test_a_very_long_text_needs_no_working_arrays_of_its_own_length():
+    text = "so it is " * 6_000_000
+    tracemalloc.start()
+    tallies = tallied([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [(tally["credits"], tally["n_uses"]) for tally in tallies] == [([1], 6_000_000)] * 3
+    assert peak < len(text)
+
+
 def test_odd_rows_give_the_plain_audit(spark, rows):
     assert tuples(audit_sources(documents(spark, rows, GROUPED)), *COLUMNS) == plain_audit(rows, 10, 10)
 

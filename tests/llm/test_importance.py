@@ -3,9 +3,11 @@
 import hashlib
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -13,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ratecraft.catalogue import equivalent_sql
+from ratecraft.llm import importance
 from ratecraft.llm.importance import Features, ImportanceModel, draw_by_weight, importance_weights, resample
 from ratecraft.llm.queries import importance_draw
 from tests.llm.corpora import ascii_lower, documents, over_documents, passed_through, prose, tuples
@@ -55,6 +58,28 @@ def test_no_feature_crosses_from_one_text_to_the_next(texts, longest, n_buckets)
     assert buckets.tolist() == [bucket for text in texts for bucket in buckets_of(text, features)]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aB語 \x00-", max_size=30), min_size=1, max_size=5), st.integers(1, 4), st.integers(1, 9))
+def test_windows_find_exactly_the_features_of_whole_texts(texts, longest, window):
+    features = Features(longest, 999)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(importance, "_WINDOW_BYTES", window)
+        n_words, n_features, buckets = features.of(pa.array(texts))
+    assert n_words.tolist() == [len(words_of(text)) for text in texts]
+    found = np.split(buckets, n_features.cumsum()[:-1])
+    assert [sorted(own) for own in found] == [sorted(buckets_of(text, features)) for text in texts]
+
+
+def test_a_very_long_text_needs_no_working_arrays_of_its_own_length():
+    texts = pa.array(["so it is " * 3_000_000])
+    tracemalloc.start()
+    n_words, n_features, buckets = Features(2).of(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (n_words.item(), n_features.item()) == (9_000_000, 17_999_999)
+    assert peak < 2 * buckets.nbytes + 2**26
+
+
 @pytest.mark.parametrize("features, n_targets", [(Features(1), 4), (Features(3, 101), 4), (Features(), 0)])
 def test_odd_rows_are_weighed_and_drawn_as_by_a_plain_loop(spark, as_if_large, features, n_targets):
     rows = [(number, prose(number % 90, number % 40)) for number in range(-5, 150)]
