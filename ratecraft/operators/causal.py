@@ -80,7 +80,7 @@ class Effect:
             return pd.Series(np.linalg.norm(self._error_sources(batch), axis=1).round(10))
 
         estimated = rows.withColumn(name, self.design.linear_predictor(self.coefficients))
-        return _with_bounds(estimated, name, standard_error(self._inputs()))
+        return with_bounds(estimated, name, standard_error(self._inputs()))
 
     def per_group(self, rows: DataFrame, by: Sequence[str], name: str, size: str = "n_rows") -> DataFrame:
         """Each group's size and mean effect, with 95% bounds. Its rows share their error, which does not cancel."""
@@ -93,14 +93,7 @@ class Effect:
         cells = cells.withColumns(
             {name: self.design.linear_predictor(self.coefficients), "errors": error_sources(self._inputs())}
         )
-        groups = (
-            cells.select(*by, "count", name, F.posexplode("errors").alias("source", "error"))
-            .groupBy(*by, "source")
-            .agg(F.sum("count").alias(size), *(weighted_mean(each, "count").alias(each) for each in (name, "error")))
-            .groupBy(*by)
-            .agg(F.max(size).alias(size), F.max(name).alias(name), F.sqrt(F.sum(F.col("error") ** 2)).alias("se"))
-        )
-        return _with_bounds(groups, name, F.col("se")).drop("se")
+        return mean_effects(cells, by, name, size)
 
     def _inputs(self) -> Column:
         factors = (F.col(name).cast("string").alias(name) for name in self.design.levels)
@@ -115,10 +108,23 @@ class Effect:
 NO_EFFECT = Effect(CONSTANT, np.zeros(1), np.zeros((1, 1)))
 
 
-def _with_bounds(rows: DataFrame, name: str, error: Column) -> DataFrame:
+def with_bounds(rows: DataFrame, name: str, error: Column) -> DataFrame:
+    """Add 95% bounds ``lower_ci`` and ``upper_ci`` to an estimate with that standard error."""
     return rows.withColumns({"lower_ci": F.col(name) - NORMAL_95 * error, "upper_ci": F.col(name) + NORMAL_95 * error})
 
 
+def mean_effects(cells: DataFrame, by: Sequence[str], name: str, size: str) -> DataFrame:
+    """Group cells of ``count`` rows, whose effect moves by its ``errors`` with sources that all cells share."""
+    groups = (
+        cells.select(*by, "count", name, F.posexplode("errors").alias("source", "error"))
+        .groupBy(*by, "source")
+        .agg(F.sum("count").alias(size), *(weighted_mean(each, "count").alias(each) for each in (name, "error")))
+        .groupBy(*by)
+        .agg(F.max(size).alias(size), F.max(name).alias(name), F.sqrt(F.sum(F.col("error") ** 2)).alias("se"))
+    )
+    return with_bounds(groups, name, F.col("se")).drop("se")
+
+
 def experiment(
     rows: DataFrame,
     treatment: str,
@@ -238,7 +244,7 @@ def average_effect(residuals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     effect, error = slope_with_error()
     totals = F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), F.sum("dd").alias("dd")
     effects = _product_sums(residuals, by).groupBy(*by).agg(*totals, effect.alias("ate"), error)
-    bounded = _with_bounds(effects, "ate", F.col("se"))
+    bounded = with_bounds(effects, "ate", F.col("se"))
     return bounded.withColumn("treatment_mse", F.try_divide("dd", "n_rows")).drop("dd")
 
 

@@ -5,13 +5,16 @@ prices and its own loyalty. What they miss is then taken for an effect of price.
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import map_levels, one_row_each, present
 from ratecraft.operators import causal, heterogeneity
+from ratecraft.operators.causal_forest import Honesty
 from ratecraft.operators.crossfitting import Forest
 from ratecraft.operators.design import CONTINUOUS, Design
 from ratecraft.plans.renewals.elasticity import Study
@@ -44,6 +47,40 @@ def price_effect(
     return union_all(effect.select(F.lit(name).alias("adjustment"), "*") for name, effect in effects.items())
 
 
+def forest_elasticity_release(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date | None = None,
+    forest: Forest = Forest(),
+    honesty: Honesty = Honesty(),
+) -> DataFrame:
+    """Publish each customer's price sensitivity from a causal forest, beside the additive one of ``dml_cate``.
+
+    An offer ``departs`` if the ``additive_cate`` lies outside the forest's 95% bounds. Where those gather, an additive
+    surface misprices a segment. Also written are the mean effect, with bounds, for every two characteristics' pairs of
+    levels, and each characteristic's share in the variation found. If price never varies, all effects are 0.
+    """
+    run, study = Run.start(spark, "forest_elasticity_release", out_dir, run_date), Study.of(spark, data_dir)
+    residuals = study.residuals(forest)
+    grown = study.causal_forest(residuals, honesty)
+    average = causal.average_effect(residuals).first().asDict()
+    run.record("forest", **average, **asdict(honesty), importances=grown.importances() if grown else {})
+
+    effects, cell = grown or causal.NO_EFFECT, ["feature_1", "level_1", "feature_2", "level_2"]
+    pairs = (
+        dict(zip(cell, (one, F.col(one).cast("string"), other, F.col(other).cast("string"))))
+        for one, other in combinations(study.design.levels, 2)
+    )
+    segments = study.offers.select("*", one_row_each(pairs))
+    run.publish("segment_effects", effects.per_group(segments, cell, "mean_effect", "n_offers"))
+
+    both = effects.per_row(study.customer_effects().per_row(study.offers, "additive_cate"), "cate")
+    flags = "upper_ci < 0 as significant", "additive_cate", "additive_cate not between lower_ci and upper_ci as departs"
+    return run.publish("customer_effects", both.selectExpr("offer_id", "cate", "lower_ci", "upper_ci", *flags))
+
+
 def elasticity_heterogeneity_test(
     spark: SparkSession,
     data_dir: str,

@@ -5,6 +5,7 @@ misleads. Effects here are changes in renewal probability per unit of log price.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import band, clip, one_row_each, positive
 from ratecraft.operators import causal
+from ratecraft.operators.causal_forest import ForestEffect, Honesty, grow_causal_forest
+from ratecraft.operators.crossfitting import Forest
 from ratecraft.operators.design import Design
 from ratecraft.operators.experience import NORMAL_95
 from ratecraft.operators.guards import require_all
@@ -66,12 +69,22 @@ class Study:
         """Out-of-fold predictions of price change and renewal from all confounders."""
         return causal.cross_fit(self.rows, [self.design])[0]
 
-    def customer_effects(self) -> causal.Effect:
-        """The price effect as it varies with the confounders."""
+    def residuals(self, forest: Forest = Forest()) -> DataFrame:
+        """The ``unbanded_rows`` under flexible adjustment, stored."""
+        return materialise(causal.adjusted(self.unbanded_rows, self.confounders, "flexible", forest))
+
+    def causal_forest(self, residuals: DataFrame, honesty: Honesty = Honesty()) -> ForestEffect | None:
+        """The price effect as it varies with the confounders in any way, unless price never varies."""
+        return grow_causal_forest(residuals, self.confounders.features, "offer_id", honesty)
+
+    def customer_effects(self, flexible: bool = False) -> causal.Effect | ForestEffect:
+        """The price effect as it varies with the confounders: with each by itself, or if ``flexible``, also jointly."""
+        if flexible:
+            return self.causal_forest(self.residuals()) or causal.NO_EFFECT
         (effect,) = causal.estimate_effects(self.rows, [(self.cross_fit(), self.design)])
         return effect or causal.NO_EFFECT
 
-    def priceable(self, effects: causal.Effect, *more: str) -> DataFrame:
+    def priceable(self, effects: causal.Effect | ForestEffect, *more: str) -> DataFrame:
         """The offers that can be repriced. Their chance to renew blends their own outcome with the book's."""
         base_prob = 0.8 * F.col("renewed") + 0.2 * F.lit(self.offers.agg(F.avg("renewed")).first()[0])
         offers = effects.per_row(self.offers.where(positive(*MONEY)), "cate")
@@ -116,18 +129,26 @@ def dml_ate(spark: SparkSession, data_dir: str, *, flexible: bool = False) -> Da
     return small_frame(spark, rows, schema)
 
 
-def dml_cate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's own price sensitivity with 95% bounds, and whether it is significantly negative."""
+def dml_cate(spark: SparkSession, data_dir: str, *, flexible: bool = False) -> DataFrame:
+    """Each customer's own price sensitivity with 95% bounds, and whether it is significantly negative.
+
+    ``flexible`` takes it from a causal forest, which is slower but also finds what characteristics do jointly.
+    """
     study = Study.of(spark, data_dir)
-    effects = study.customer_effects().per_row(study.offers, "cate")
+    effects = study.customer_effects(flexible).per_row(study.offers, "cate")
     return effects.select("offer_id", "cate", "lower_ci", "upper_ci", (F.col("upper_ci") < 0).alias("significant"))
 
 
-def elasticity_surface(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Price sensitivity by no-claims years, channel and age band, with the effect of a 10% rise."""
+def elasticity_surface(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, flexible: bool = False
+) -> DataFrame:
+    """Price sensitivity by no-claims years, channel and age band, with the effect of a 10% rise.
+
+    ``flexible`` takes it from a causal forest, as in ``dml_cate``.
+    """
     study, by = Study.of(spark, data_dir), ["ncd_years", "channel", "age_band"]
     rates = study.offers.groupBy(*by).agg(F.avg("renewed").alias("renewal_rate"))
-    effects = study.customer_effects().per_group(study.offers, by, "mean_effect", "n_offers")
+    effects = study.customer_effects(flexible).per_group(study.offers, by, "mean_effect", "n_offers")
     surface = effects.join(rates, by).select(
         *by,
         *("n_offers", "renewal_rate", "mean_effect", "lower_ci", "upper_ci"),
@@ -189,26 +210,43 @@ def renewal_pricing_run(
     run_date: date | None = None,
     objective: str = "profit",
     floor_loading: float = 1.0,
+    flexible: bool = False,
 ) -> DataFrame:
     """Publish each customer's most profitable renewal price under the new business ceiling.
 
     Nothing is priced if price variation is too weak to estimate sensitivities, and no table is
-    written unless every price passes the compliance audit.
+    written unless every price passes the compliance audit. ``flexible`` takes the sensitivities
+    from a causal forest, as in ``dml_cate``.
     """
-    inputs = input_state(spark, data_dir, "renewal_offers")
-    run = Run.start(spark, "renewal_pricing_run", out_dir, run_date, inputs=inputs, settings=[objective, floor_loading])
+    inputs, settings = input_state(spark, data_dir, "renewal_offers"), [objective, floor_loading, flexible]
+    run = Run.start(spark, "renewal_pricing_run", out_dir, run_date, inputs=inputs, settings=settings)
     study = Study.of(spark, data_dir, *MONEY)
     fit = study.cross_fit()
-    if fit.r_squared is None or fit.r_squared > causal.MAX_R_SQUARED:
-        run.record("stopped", reason="price changes are almost fully explained by risk", r_squared=fit.r_squared)
+    r_squared, average, effects = (_flexible_effects if flexible else _additive_effects)(study, fit)
+    if effects is None or r_squared > causal.MAX_R_SQUARED:
+        run.record("stopped", reason="price changes are almost fully explained by risk", r_squared=r_squared)
         return small_frame(spark, [], _PRICES)
 
-    average, effects = causal.estimate_effects(study.rows, [(fit, causal.CONSTANT), (fit, study.design)])
     priced = materialise(with_best_renewal_price(study.priceable(effects), objective, floor_loading))
     audited = with_enbp_audit(priced.select("offer_id", "optimal_price", "enbp"), "optimal_price")
     require_all(audited, F.col("compliant"), "a price within the equivalent new business price")
 
-    estimates = dict(zip(["ate", "se", "lower_ci", "upper_ci"], effect_with_bounds(average)))
+    estimates = dict(zip(["ate", "se", "lower_ci", "upper_ci"], average))
     run.record("average_effect", **estimates, n_rows=fit.n_rows, n_folds=causal.N_FOLDS, terms=study.design.features)
     run.log("compliance_log", audited)
     return run.publish("renewal_prices", priced.drop(*MONEY))
+
+
+def _additive_effects(study: Study, fit: causal.CrossFit) -> tuple[float | None, Sequence, causal.Effect | None]:
+    """The share of price changes that risk explains, the average effect with its bounds, and each customer's."""
+    average, effects = causal.estimate_effects(study.rows, [(fit, causal.CONSTANT), (fit, study.design)])
+    return fit.r_squared, effect_with_bounds(average), effects
+
+
+def _flexible_effects(study: Study, fit: causal.CrossFit) -> tuple[float | None, Sequence, ForestEffect | None]:
+    """The same from forests, which may explain price changes that look free to an additive model."""
+    if not fit.treatment_variance:
+        return None, effect_with_bounds(None), None
+    residuals = study.residuals()
+    _, *average, squared_error = causal.average_effect(residuals).first()
+    return 1 - squared_error / fit.treatment_variance, average, study.causal_forest(residuals)
