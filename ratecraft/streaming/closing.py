@@ -5,9 +5,9 @@ Timely events are deduplicated and added up under a watermark, and a day's total
 Other events go to a quarantine, which needs no state. Both tables are Parquet sinks, which commit each batch once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,13 +44,16 @@ def stream_daily_close(
     """
     run = Run.start(spark, "stream_daily_close", out_dir)
     events = judged_events(arriving_events(spark, table_path(data_dir, "risk_events"), files_per_batch), grace_days)
-    tables = {
-        "closed_days": closed_days(events.where("reason is null"), grace_days).repartition("event_date"),
-        "quarantine": events.where("reason is not null"),
-    }
+    run_close(run, closed_days(events.where("reason is null"), grace_days), events.where("reason is not null"), every)
+    return read_daily_close(spark, run.folder)
+
+
+def run_close(run: Run, closed: DataFrame, quarantined: DataFrame, every: str | None) -> None:
+    """Append two streams to the run's ``closed_days`` and ``quarantine``, and record the size of the state."""
+    tables = {"closed_days": closed.repartition("event_date"), "quarantine": quarantined}
     queries = []
     try:
-        with configured(spark, _SLOWEST_WATERMARK):
+        with configured(run.spark, _SLOWEST_WATERMARK):
             for name, rows in tables.items():
                 writer = rows.writeStream.option("checkpointLocation", run.path(f"checkpoints/{name}"))
                 queries.append(writer.trigger(**trigger_of(every)).start(run.path(name), "parquet"))
@@ -59,29 +62,39 @@ def stream_daily_close(
         for query in queries:
             query.stop()
     run.record("progress", **_state_figures(queries[0]))
-    return read_daily_close(spark, run.folder)
 
 
 def judged_events(events: DataFrame, grace_days: int) -> DataFrame:
-    """Claims and usable exposure events, with their ``event_date``, and the ``reason`` why one cannot count, if any."""
-    kind, happened, ingested = F.col("event_type"), F.col("event_time"), F.col("ingest_time")
+    """Claims and usable exposure events, ``with_reason``."""
+    kind = F.col("event_type")
+    used = events.where((kind == "claim") | (kind == "exposure") & positive("freq_pred", "exposure_years"))
+    return with_reason(used, grace_days)
+
+
+def with_reason(events: DataFrame, grace_days: int) -> DataFrame:
+    """Add each event's ``event_date``, and the ``reason`` why it cannot count, if any."""
+    happened, ingested = F.col("event_time"), F.col("ingest_time")
     reason = (
         F.when(happened.isNull(), "no_event_time")
         .when(happened > ingested, "event_after_ingestion")
         .when(F.datediff(utc_day(ingested), utc_day(happened)) > grace_days, LATE)
     )
-    used = events.where((kind == "claim") | (kind == "exposure") & positive("freq_pred", "exposure_years"))
-    return used.withColumns({"event_date": utc_day(happened), "reason": reason})
+    return events.withColumns({"event_date": utc_day(happened), "reason": reason})
 
 
 def closed_days(timely: DataFrame, grace_days: int) -> DataFrame:
-    """From a stream of timely events: each day's ``actual`` and ``expected`` claims per model, as the day closes.
+    """The ``closed_totals`` of ``actual`` and ``expected`` claims."""
+    is_claim = F.col("event_type") == "claim"
+    expected = F.when(is_claim, 0.0).otherwise(F.col("freq_pred") * F.col("exposure_years"))
+    return closed_totals(timely, grace_days, {"actual": is_claim.cast("int"), "expected": expected})
+
+
+def closed_totals(timely: DataFrame, grace_days: int, terms: Mapping[str, Column]) -> DataFrame:
+    """From a stream of timely events: each day's sums of the ``terms`` per model, as the day closes.
 
     A row without a model says that all days up to its own are closed, also those that had no timely event.
     """
-    is_claim = F.col("event_type") == "claim"
-    expected = F.when(is_claim, 0.0).otherwise(F.col("freq_pred") * F.col("exposure_years"))
-    events = thinned(timely.select("event_id", *MODEL_DAY, is_claim.alias("is_claim"), expected.alias("expected")))
+    events = thinned(timely.select("event_id", *MODEL_DAY, *(term.alias(name) for name, term in terms.items())))
     # Spark drops what lies exactly on the watermark, which stops at midnights. So every event is put at noon.
     noon = F.timestamp_seconds((F.unix_date("event_date") + 0.5) * _DAY_SECONDS)
     totals = (
@@ -89,7 +102,7 @@ def closed_days(timely: DataFrame, grace_days: int) -> DataFrame:
         .withWatermark("noon", f"{grace_days} days")
         .dropDuplicates(["event_id", "noon"])
         .groupBy(*MODEL_DAY, "noon")
-        .agg(F.count_if("is_claim").alias("actual"), F.sum("expected").alias("expected"))
+        .agg(*(F.sum(name).alias(name) for name in terms))
     )
     # This second watermark is the slower one, and so decides. An event exactly on a deadline does not pass it.
     last_closed = F.date_sub(utc_day(F.timestamp_micros(F.unix_micros("event_time") - 1)), grace_days + 1)
@@ -104,13 +117,17 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/quarantine").distinct()
 
 
-def read_daily_close(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per model and closed day: the figures with which it closed, and the late events that have come so far."""
+def closed_and_late(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The totals of each closed day, and for each of its late events a row of zeros that has an ``event_type``."""
     closed = spark.read.parquet(f"{out_dir.rstrip('/')}/closed_days")
     is_closed = F.col("event_date") <= F.lit(closed.agg(F.max("event_date")).first()[0])
     late = read_quarantine(spark, out_dir).where((F.col("reason") == LATE) & is_closed).select(*MODEL_DAY, "event_type")
-    days = closed.dropna(subset="model_name").unionByName(late, allowMissingColumns=True).fillna(0)
-    return days.groupBy(*MODEL_DAY).agg(
+    return closed.dropna(subset="model_name").unionByName(late, allowMissingColumns=True).fillna(0)
+
+
+def read_daily_close(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per model and closed day: the figures with which it closed, and the late events that have come so far."""
+    return closed_and_late(spark, out_dir).groupBy(*MODEL_DAY).agg(
         F.sum("actual").alias("actual"),
         F.sum("expected").alias("expected"),
         F.try_divide(F.sum("actual"), F.sum("expected")).alias("ae_ratio"),

@@ -77,7 +77,7 @@ def stream_breach_alerts(
     return maintain(run, _daily_claims(spark, data_dir, files_per_batch), MODEL_DAY, report, every)
 
 
-def _frozen_reference(run: Run, data_dir: str) -> DataFrame:
+def frozen_reference(run: Run, data_dir: str) -> DataFrame:
     """Each model's score ``edges`` and its scores per bin, computed by the first run and then left alone."""
     table = VersionedTable(run.spark, run.path("reference_bins"))
     if not table.exists():
@@ -99,7 +99,8 @@ def _by_bin() -> Column:
     return F.map_from_entries(F.collect_list(F.struct("bin_no", "count")))
 
 
-def _with_edges(quotes: DataFrame, edges: DataFrame) -> DataFrame:
+def with_edges(quotes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give a stream of quotes their model's ``edges``. Those of other models are dropped."""
     if fits_broadcast(edges):
         return quotes.join(F.broadcast(edges), "model_name")
     copies = edges.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
@@ -116,10 +117,10 @@ def stream_daily_psi(
 ) -> DataFrame:
     """The stability index of each UTC day's quoted scores, against deciles frozen from the stored predictions."""
     run = Run.start(spark, "stream_daily_psi", out_dir)
-    reference = _frozen_reference(run, data_dir)
+    reference = frozen_reference(run, data_dir)
     quotes = read_events(spark, table_path(data_dir, "risk_events"), ["quote"], files_per_batch)
     counts = (
-        _with_edges(quotes.where(positive("freq_pred")), reference.select("model_name", "edges"))
+        with_edges(quotes.where(positive("freq_pred")), reference.select("model_name", "edges"))
         .groupBy(*MODEL_DAY, _bin_no())
         .agg(F.count("*").alias("count"), F.sum("freq_pred").alias("scores"))
     )
