@@ -13,6 +13,7 @@ from ratecraft.functions.columns import one_row_each
 from ratecraft.operators.adjacency import GEOMETRY, polygons
 from ratecraft.operators.components import both_ways, roots
 from ratecraft.operators.joins import lookup
+from ratecraft.operators.junctions import with_junctions
 from ratecraft.session import materialise
 
 # A cell's side as a share of the tolerance. Its diagonal is then shorter than that, and two sides are longer.
@@ -21,12 +22,16 @@ _LATER_CELLS = [(across, up) for across in range(3) for up in range(-2, 3) if (a
 _VERTICES_PER_BLOCK = 256
 
 
-def snap_outlines(areas: DataFrame, key: str, tolerance: float, boundary: str = "boundary") -> DataFrame:
+def snap_outlines(
+    areas: DataFrame, key: str, tolerance: float, boundary: str = "boundary", junctions: bool = False
+) -> DataFrame:
     """One row per area: its ``key``, its repaired GeoJSON ``boundary``, ``n_vertices``, ``n_moved`` and ``max_move``.
 
     The counts are of the area's distinct vertices before the repair. Rings keep their order and are closed if they
     were open. A null or unreadable boundary becomes null, with zeros. Choose a tolerance below the spacing of the
     vertices along an outline, or their chain collapses to a point; ``max_move`` shows where that has happened.
+
+    With ``junctions``, a straight stretch is also led through the snapped vertices within the tolerance of it.
     """
     shapes = areas.select(F.col(key).alias("node"), F.from_json(boundary, GEOMETRY).alias("shape"))
     points = materialise(_points(shapes))
@@ -39,7 +44,8 @@ def snap_outlines(areas: DataFrame, key: str, tolerance: float, boundary: str =
         F.count_if(move > 0).cast("int").alias("n_moved"),
         F.max(move).alias("max_move"),
     )
-    repaired = _as_geojson(moved).join(counts, "node").withColumnsRenamed({"text": boundary, "node": key})
+    drawn = with_junctions(moved, ["node", "type", "piece", "ring"], tolerance) if junctions else moved
+    repaired = _as_geojson(drawn).join(counts, "node").withColumnsRenamed({"text": boundary, "node": key})
     return areas.select(key).join(repaired, key, "left").fillna(0, counts.columns[1:])
 
 
