@@ -79,7 +79,7 @@ def portions(texts: pa.Array, n_bytes: int = 2**19) -> Iterator[slice]:
 
 
 def windows(data: np.ndarray | pa.Buffer, separator: bytes, n_bytes: int) -> Iterator[tuple[int, int]]:
-    """At least one range of bytes. Each ends at the first match of the ``separator`` after ``n_bytes``, or with them."""
+    """Ranges that cover the bytes. All but the last end at the first ``separator`` after ``n_bytes`` of their own."""
     pattern, start = re.compile(separator), 0
     while found := pattern.search(data, start + n_bytes):
         yield start, found.start()
