@@ -19,9 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.draws import DEFAULT_SEED, key_hash
+from ratecraft.operators import causal
 from ratecraft.operators.binning import Bins
 from ratecraft.operators.causal import mean_effects, with_bounds
+from ratecraft.operators.design import Design
+from ratecraft.operators.experience import NORMAL_95
 from ratecraft.operators.growing import Slots
+from ratecraft.operators.joins import join_groups
 from ratecraft.operators.passes import passes_over
 from ratecraft.session import materialise, spread
 
@@ -133,6 +137,47 @@ class ForestEffect:
         return dict(zip(self.bins.splits, (100 * self.gains / (self.gains.sum() or 1)).tolist()))
 
 
+@dataclass(frozen=True)
+class CorrectedEffect:
+    """An additive effect, and a forest for what it leaves. Trees alone would smooth away the weaker additive parts.
+
+    The forest learns from residuals that the additive terms cannot explain, so the two errors are taken as independent.
+    """
+
+    additive: causal.Effect
+    correction: ForestEffect
+
+    @classmethod
+    def fit(
+        cls, residuals: DataFrame, design: Design, features: Sequence[str], key: str, honesty: Honesty = Honesty()
+    ) -> "CorrectedEffect | None":
+        """Fit the terms of the ``design``, and then ``grow_causal_forest`` on the ``features``, if there is one."""
+        rows = causal.experiment(residuals, "d", "y", key, design)
+        (additive,) = causal.estimate_effects(rows, [(causal.cross_fit(rows, [causal.CONSTANT])[0], design)])
+        if additive is None:
+            return None
+        left = residuals.withColumn("y", F.col("y") - F.col("d") * design.linear_predictor(additive.coefficients))
+        correction = grow_causal_forest(left, features, key, honesty)
+        return correction and cls(additive, correction)
+
+    def per_row(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's effect, with 95% bounds ``lower_ci`` and ``upper_ci``."""
+        additive = self.additive.per_row(rows, "_additive").withColumnRenamed("upper_ci", "_upper")
+        return _added(self.correction.per_row(additive.drop("lower_ci"), name), name)
+
+    def per_group(self, rows: DataFrame, by: Sequence[str], name: str, size: str = "n_rows") -> DataFrame:
+        """Each group's size and mean effect, with 95% bounds."""
+        additive = self.additive.per_group(rows, by, "_additive").selectExpr(*by, "_additive", "upper_ci as _upper")
+        return _added(join_groups(self.correction.per_group(rows, by, name, size), additive, by), name)
+
+
+def _added(both: DataFrame, name: str) -> DataFrame:
+    """Add the estimate ``_additive``, whose bounds reach to ``_upper``, to the bounded one of that name."""
+    error = F.hypot(F.col("upper_ci") - F.col(name), F.col("_upper") - F.col("_additive")) / NORMAL_95
+    summed = both.withColumns({name: F.col(name) + F.col("_additive"), "_se": error})
+    return with_bounds(summed, name, F.col("_se")).drop("_additive", "_upper", "_se")
+
+
 def grow_causal_forest(
     residuals: DataFrame, features: Sequence[str], key: str, honesty: Honesty = Honesty(), seed: int = DEFAULT_SEED
 ) -> ForestEffect | None:

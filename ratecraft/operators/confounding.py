@@ -54,7 +54,7 @@ class Omission:
         return math.sqrt(min(outcome_share, 1) * treatment_share / (1 - treatment_share) * self.unexplained / self.dd)
 
     def robustness_value(self) -> float:
-        """The partial R², with both treatment and outcome, at which a missing confounder can explain the effect away."""
+        """The partial R², with treatment and outcome alike, at which a missing confounder explains the effect away."""
         if not self.unexplained:
             return 1.0 if self.dy else 0.0
         f_squared = self.dy * self.effect / self.unexplained
@@ -73,7 +73,8 @@ def omission_table(rows: DataFrame, design: Design, left_out: Mapping[str, Seque
     def products(batch: pd.DataFrame) -> list[np.ndarray]:
         return [residuals @ residuals.T for residuals in (fit.residuals(batch) for fit in fits)]
 
-    return {name: Omission(*own[np.triu_indices(2)].tolist()) for name, own in zip(left_out, sum_batches(rows, products))}
+    sums = zip(left_out, sum_batches(rows, products))
+    return {name: Omission(*own[np.triu_indices(2)].tolist()) for name, own in sums}
 
 
 @dataclass(frozen=True)

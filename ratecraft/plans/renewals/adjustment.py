@@ -56,17 +56,17 @@ def forest_elasticity_release(
     forest: Forest = Forest(),
     honesty: Honesty = Honesty(),
 ) -> DataFrame:
-    """Publish each customer's price sensitivity from a causal forest, beside the additive one of ``dml_cate``.
+    """Publish each customer's price sensitivity, from an additive model and a causal forest for what that misses.
 
-    An offer ``departs`` if the ``additive_cate`` lies outside the forest's 95% bounds. Where those gather, an additive
-    surface misprices a segment. Also written are the mean effect, with bounds, for every two characteristics' pairs of
-    levels, and each characteristic's share in the variation found. If price never varies, all effects are 0.
+    An offer ``departs`` if its ``additive_cate`` lies outside the 95% bounds. Where those gather, an additive surface
+    misprices a segment. Also written are the mean effect, with bounds, for every two characteristics' pairs of levels,
+    and each characteristic's share in what the forest found. If price never varies, all effects are 0.
     """
     run, study = Run.start(spark, "forest_elasticity_release", out_dir, run_date), Study.of(spark, data_dir)
     residuals = study.residuals(forest)
     grown = study.causal_forest(residuals, honesty)
     average = causal.average_effect(residuals).first().asDict()
-    run.record("forest", **average, **asdict(honesty), importances=grown.importances() if grown else {})
+    run.record("forest", **average, **asdict(honesty), importances=grown.correction.importances() if grown else {})
 
     effects, cell = grown or causal.NO_EFFECT, ["feature_1", "level_1", "feature_2", "level_2"]
     pairs = (
@@ -76,7 +76,9 @@ def forest_elasticity_release(
     segments = study.offers.select("*", one_row_each(pairs))
     run.publish("segment_effects", effects.per_group(segments, cell, "mean_effect", "n_offers"))
 
-    both = effects.per_row(study.customer_effects().per_row(study.offers, "additive_cate"), "cate")
+    additive = grown.additive if grown else causal.NO_EFFECT
+    offers = study.offers.withColumn("additive_cate", additive.design.linear_predictor(additive.coefficients))
+    both = effects.per_row(offers, "cate")
     flags = "upper_ci < 0 as significant", "additive_cate", "additive_cate not between lower_ci and upper_ci as departs"
     return run.publish("customer_effects", both.selectExpr("offer_id", "cate", "lower_ci", "upper_ci", *flags))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import band, clip, one_row_each, positive
 from ratecraft.operators import causal
-from ratecraft.operators.causal_forest import ForestEffect, Honesty, grow_causal_forest
+from ratecraft.operators.causal_forest import CorrectedEffect, Honesty
 from ratecraft.operators.crossfitting import Forest
 from ratecraft.operators.design import Design
 from ratecraft.operators.experience import NORMAL_95
@@ -73,18 +73,18 @@ class Study:
         """The ``unbanded_rows`` under flexible adjustment, stored."""
         return materialise(causal.adjusted(self.unbanded_rows, self.confounders, "flexible", forest))
 
-    def causal_forest(self, residuals: DataFrame, honesty: Honesty = Honesty()) -> ForestEffect | None:
+    def causal_forest(self, residuals: DataFrame, honesty: Honesty = Honesty()) -> CorrectedEffect | None:
         """The price effect as it varies with the confounders in any way, unless price never varies."""
-        return grow_causal_forest(residuals, self.confounders.features, "offer_id", honesty)
+        return CorrectedEffect.fit(residuals, self.design, self.confounders.features, "offer_id", honesty)
 
-    def customer_effects(self, flexible: bool = False) -> causal.Effect | ForestEffect:
+    def customer_effects(self, flexible: bool = False) -> causal.Effect | CorrectedEffect:
         """The price effect as it varies with the confounders: with each by itself, or if ``flexible``, also jointly."""
         if flexible:
             return self.causal_forest(self.residuals()) or causal.NO_EFFECT
         (effect,) = causal.estimate_effects(self.rows, [(self.cross_fit(), self.design)])
         return effect or causal.NO_EFFECT
 
-    def priceable(self, effects: causal.Effect | ForestEffect, *more: str) -> DataFrame:
+    def priceable(self, effects: causal.Effect | CorrectedEffect, *more: str) -> DataFrame:
         """The offers that can be repriced. Their chance to renew blends their own outcome with the book's."""
         base_prob = 0.8 * F.col("renewed") + 0.2 * F.lit(self.offers.agg(F.avg("renewed")).first()[0])
         offers = effects.per_row(self.offers.where(positive(*MONEY)), "cate")
@@ -132,7 +132,7 @@ def dml_ate(spark: SparkSession, data_dir: str, *, flexible: bool = False) -> Da
 def dml_cate(spark: SparkSession, data_dir: str, *, flexible: bool = False) -> DataFrame:
     """Each customer's own price sensitivity with 95% bounds, and whether it is significantly negative.
 
-    ``flexible`` takes it from a causal forest, which is slower but also finds what characteristics do jointly.
+    ``flexible`` adds a causal forest, which is slower but also finds what characteristics do jointly.
     """
     study = Study.of(spark, data_dir)
     effects = study.customer_effects(flexible).per_row(study.offers, "cate")
@@ -144,7 +144,7 @@ def elasticity_surface(
 ) -> DataFrame:
     """Price sensitivity by no-claims years, channel and age band, with the effect of a 10% rise.
 
-    ``flexible`` takes it from a causal forest, as in ``dml_cate``.
+    ``flexible`` adds a causal forest, as in ``dml_cate``.
     """
     study, by = Study.of(spark, data_dir), ["ncd_years", "channel", "age_band"]
     rates = study.offers.groupBy(*by).agg(F.avg("renewed").alias("renewal_rate"))
@@ -215,8 +215,8 @@ def renewal_pricing_run(
     """Publish each customer's most profitable renewal price under the new business ceiling.
 
     Nothing is priced if price variation is too weak to estimate sensitivities, and no table is
-    written unless every price passes the compliance audit. ``flexible`` takes the sensitivities
-    from a causal forest, as in ``dml_cate``.
+    written unless every price passes the compliance audit. ``flexible`` adds a causal forest
+    to the sensitivities, as in ``dml_cate``.
     """
     inputs, settings = input_state(spark, data_dir, "renewal_offers"), [objective, floor_loading, flexible]
     run = Run.start(spark, "renewal_pricing_run", out_dir, run_date, inputs=inputs, settings=settings)
@@ -243,7 +243,7 @@ def _additive_effects(study: Study, fit: causal.CrossFit) -> tuple[float | None,
     return fit.r_squared, effect_with_bounds(average), effects
 
 
-def _flexible_effects(study: Study, fit: causal.CrossFit) -> tuple[float | None, Sequence, ForestEffect | None]:
+def _flexible_effects(study: Study, fit: causal.CrossFit) -> tuple[float | None, Sequence, CorrectedEffect | None]:
     """The same from forests, which may explain price changes that look free to an additive model."""
     if not fit.treatment_variance:
         return None, effect_with_bounds(None), None

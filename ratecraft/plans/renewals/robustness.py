@@ -14,7 +14,8 @@ from ratecraft.plans.renewals.offers import CONFOUNDING_FACTORS, CONFOUNDING_NUM
 from ratecraft.session import materialise, small_frame
 
 # Each recorded confounder, and the features through which it acts.
-BENCHMARKS = {name: (name,) for name in (*CONFOUNDING_FACTORS, "ncd_years")} | {"driver_age": ("driver_age", "age_band")}
+BENCHMARKS = {name: (name,) for name in (*CONFOUNDING_FACTORS, "ncd_years")}
+BENCHMARKS["driver_age"] = ("driver_age", "age_band")
 
 _BOUNDS = """benchmark string, multiple double, treatment_share double, outcome_share double, ate double,
     ate_without double, bias_bound double, lowest_ate double, highest_ate double, sign_holds boolean,

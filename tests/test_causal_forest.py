@@ -110,6 +110,15 @@ def test_the_release_finds_what_the_additive_model_misses(spark, checkered, tmp_
     assert shares["driver_age"] + shares["channel"] > 85
 
 
+def test_an_additive_effect_keeps_its_weak_parts_and_hardly_any_offer_departs(spark, tmp_path):
+    offers, random = made_up_offers(20_000, spread=0.35), np.random.default_rng(1)
+    offers["effect"] += (offers.driver_age - 40) / 100
+    offers["renewed"] = (random.random(len(offers)) < 0.5 + offers.effect * offers.log_price_change).astype(int)
+    data = write_tables(tmp_path, renewal_offers=offers)
+    found = forest_elasticity_release(spark, data, forest=SHRUBS).toPandas().merge(offers)
+    assert found.departs.mean() < 0.05 and found.effect.between(found.lower_ci, found.upper_ci).mean() > 0.85
+
+
 def test_sensitivities_surface_and_prices_can_all_come_from_the_forest(spark, checkered, monkeypatch):
     offers, data = checkered
     residuals = Study.of(spark, data).residuals(SHRUBS)

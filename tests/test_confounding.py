@@ -21,7 +21,8 @@ def with_hidden_loyalty(n, hold):
     bulk = random.random(n) < age / 100
     rise = 0.05 * loyalty + hold * bulk + 0.001 * age + random.normal(0, 0.05, n)
     stays = 0.1 * loyalty - rise + 0.004 * age + random.normal(0, 0.2, n)
-    return pd.DataFrame({"offer_id": range(n), "age": age, "bulk": bulk, "rise": rise, "stays": stays, "loyalty": loyalty})
+    recorded = {"offer_id": range(n), "age": age, "bulk": bulk, "rise": rise, "stays": stays}
+    return pd.DataFrame(recorded | {"loyalty": loyalty})
 
 
 def residuals(rows, known, *targets):

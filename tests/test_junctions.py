@@ -57,5 +57,6 @@ def test_bricks_that_share_no_vertex_with_the_next_row_get_all_their_neighbours(
 
 
 def test_a_map_without_segments_has_no_junctions(spark):
-    points = small_frame(spark, [("dot", 0, {"x": 1.0, "y": 2.0})], "ring string, place int, to struct<x double, y double>")
+    schema = "ring string, place int, to struct<x double, y double>"
+    points = small_frame(spark, [("dot", 0, {"x": 1.0, "y": 2.0})], schema)
     assert junctions.with_junctions(points, ["ring"], 1).collect() == points.collect()
