@@ -1,31 +1,40 @@
 """Gradient boosting for Poisson, Gamma, Tweedie and 0/1 responses. MLlib has neither these losses nor an offset.
 
 Rows are first added up into rating cells. Every level of every tree then chooses among all splits of all features,
-from sums per leaf, feature and bin (see ``growing``). Those sums take one Spark pass for every two levels, which all
-folds and tuning trials share. Where the trials are at least as many as the tasks that the cells would fill, and the
-cells are measured to fit a broadcast, the work is divided by trial instead. Both ways give the same trees, and
-``spark.ratecraft.spreadTraining`` can ask for either.
+from sums per leaf, feature and bin (see ``growing``). Each trial gets its own cells, in which the parts that train it
+are merged. The sums take one Spark pass a level, which all folds and tuning trials share. Where the trials are at least
+as many as the tasks that the cells would fill, and each trial's cells are measured to fit a broadcast, the work is
+divided by trial instead. Both ways give the same trees, and ``spark.ratecraft.spreadTraining`` can ask for either.
 """
 
 import math
 import pickle
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.draws import DEFAULT_SEED, uniform
 from ratecraft.operators.binning import MAX_CUTS, Bins
 from ratecraft.operators.families import Family, Response
-from ratecraft.operators.growing import BoostSettings, CellSums, Slots, Trial, grow, two_levels_a_pass
-from ratecraft.operators.joins import fits_broadcast
+from ratecraft.operators.growing import (
+    BoostSettings,
+    CellSums,
+    Slots,
+    Trial,
+    grow,
+    n_pair_sums,
+    one_side_a_pass,
+    two_levels_a_pass,
+)
+from ratecraft.operators.joins import broadcast_limit
 from ratecraft.operators.passes import Search, in_lockstep
-from ratecraft.operators.resident import Block, ResidentBlocks
+from ratecraft.operators.resident import Block, ResidentBlocks, column_blocks, narrowed
 from ratecraft.operators.trees import Tree, TreeEnsemble
-from ratecraft.session import materialise, n_partitions
+from ratecraft.session import materialise, small_frame
 
 SPREAD_SETTING = "spark.ratecraft.spreadTraining"
 
@@ -33,6 +42,10 @@ SPREAD_SETTING = "spark.ratecraft.spreadTraining"
 _CELLS_PER_TASK = 2**15
 # After this many passes the cells are stored with their current predictions, so no pass replays many trees.
 _PASSES_PER_CHECKPOINT = 50
+# Sums for pairs of bins save passes, but are a hundred times larger. Only a training that sends this few uses them.
+_LOOK_AHEAD_BYTES = 2**26
+# What a task holds per cell beside its codes: rows, weight, total and prediction.
+_CELL_BYTES = 32
 
 
 @dataclass
@@ -119,9 +132,12 @@ class RatingCells:
         fits = [_start(trial, bins, self.family, self.totals) for trial, bins in own_bins]
         if trainable := [fit for fit in fits if not fit.failure]:
             views = [(fit.trial, fit.bins.slots(), fit.bins.recoding(self.bins)) for fit in trainable]
-            training = _Training(*zip(*views), self.family, patience)
-            train = _pass_by_pass if _is_spread(self.cells, len(trainable)) else _trial_by_trial
-            for fit, grown in zip(trainable, train(training, self.cells, [fit.intercept for fit in trainable])):
+            training = _Training(*zip(*views), [fit.intercept for fit in trainable], self.family, patience)
+            own = _TrialCells.of(self.cells, list(self.bins.splits), training.trials)
+            n_tasks = _n_tasks(self.cells)
+            is_spread = _is_spread(own, n_tasks)
+            results = _pass_by_pass(training, own, max(n_tasks, 2)) if is_spread else _trial_by_trial(training, own)
+            for fit, grown in zip(trainable, results):
                 _finish(fit, **grown)
         return fits
 
@@ -213,70 +229,154 @@ def _finish(fit: BoostedFit, trees: list, gains: list, rows: list, judged: list,
         fit.ae_ratio = float(fit.valid_total / predicted[-1])
 
 
+@dataclass(frozen=True)
+class _TrialCells:
+    """Each numbered ``_trial`` has ``sizes`` cells, which are told apart only by their codes and ``_is_valid``."""
+
+    cells: DataFrame
+    features: Sequence[str]
+    sizes: Sequence[int]
+
+    @classmethod
+    def of(cls, cells: DataFrame, features: Sequence[str], trials: Sequence[Trial]) -> "_TrialCells":
+        """Merge the parts, once for all trials that select the same ones."""
+        spark, selections = cells.sparkSession, [(frozenset(t.train), frozenset(t.valid)) for t in trials]
+        views = [selections.index(selection) for selection in selections]
+        roles = [(part, view, role) for view in set(views) for role in (0, 1) for part in selections[view][role]]
+        used = cells.join(F.broadcast(small_frame(spark, roles, "part long, _view int, _is_valid int")), "part")
+        sums = (F.sum(name).alias(name) for name in ("n_rows", "weight", "total"))
+        merged = materialise(used.groupBy("_view", "_is_valid", *features).agg(*sums))
+        sizes = dict(merged.groupBy("_view").count().collect())
+        numbers = F.broadcast(small_frame(spark, enumerate(views), "_trial int, _view int"))
+        return cls(merged.join(numbers, "_view").drop("_view"), features, [sizes[view] for view in views])
+
+    def fit_one_task(self) -> bool:
+        """Whether every trial's cells, as a task holds them, are within the ``broadcast_limit``."""
+        return max(self.sizes) * (_CELL_BYTES + len(self.features)) <= broadcast_limit(self.cells.sparkSession)
+
+    def dealt(self, n_tasks: int) -> DataFrame:
+        """Lay the trials end to end and cut them into equal shares, so that a task answers for few trials."""
+        edges = F.lit((np.cumsum([0, *self.sizes]) * n_tasks / sum(self.sizes)).tolist())
+        start, end = edges[F.col("_trial")], edges[F.col("_trial") + 1]
+        spot = F.pmod(F.xxhash64("_is_valid", *self.features), F.lit(2**20)) / 2**20
+        return self.cells.repartitionById(n_tasks, F.floor(start + spot * (end - start)).cast("int"))
+
+
 @dataclass(frozen=True)
 class _Training:
-    """The numbered trials to grow. A request is a trial's number, its trees, and the splits of its next tree."""
+    """The numbered trials to grow.
+
+    A request is a trial's number, its trees, the splits of its next tree, whether it wants sums for pairs of bins, and
+    the side of the last split that it wants, if only one.
+    """
 
     trials: Sequence[Trial]
     slots: Sequence[Slots]
     recodings: Sequence[Mapping[str, np.ndarray]]
+    intercepts: Sequence[float]
     family: Family
     patience: int | None
 
-    def search(self, number: int, in_passes: bool = False) -> Search:
-        """``grow`` for one trial, with the trial's number on each request."""
-        trial, slots = self.trials[number], self.slots[number]
-        search, answer = grow(slots, trial.settings, self.patience if trial.valid else None), None
-        if in_passes:
-            search = two_levels_a_pass(search, slots, trial.settings.tree_depth)
+    def search(self, number: int) -> Search:
+        """``grow`` for one trial."""
+        trial = self.trials[number]
+        return grow(self.slots[number], trial.settings, self.patience if trial.valid else None)
+
+    def requests(self, number: int, looks_ahead: bool) -> Search:
+        """``search`` in passes, with the trial's number on each request."""
+        search, slots, depth = self.search(number), self.slots[number], self.trials[number].settings.tree_depth
+        search, answer = two_levels_a_pass(search, slots, depth) if looks_ahead else one_side_a_pass(search, slots), None
         try:
             while True:
                 answer = yield number, *search.send(answer)
         except StopIteration as finished:
             return finished.value
 
-    def sums(self, cells: Block | pd.DataFrame, number: int, trial: Trial | None = None) -> CellSums:
-        """A trial's view of some cells."""
-        recoded = dict(cells) | {name: codes.take(cells[name]) for name, codes in self.recodings[number].items()}
-        return CellSums(recoded, f"eta_{number}", trial or self.trials[number], self.slots[number], self.family)
-
-    def measure(self, requests: list[tuple], cells: Block) -> list[np.ndarray]:
-        """A block's part of the answers to all requests, in one flat list."""
+    def look_ahead_bytes(self, n_tasks: int) -> int:
+        """About how much all tasks would send in the whole training, if it took two levels a pass."""
+        n_sums = (
+            trial.settings.n_trees * n_pair_sums(slots, level)
+            for trial, slots in zip(self.trials, self.slots)
+            for level in range(0, trial.settings.tree_depth - 1, 2)
+        )
+        return 16 * sum(n_sums) * self._tasks_per_trial(n_tasks)
+
+    def part_bytes(self, requests: list[tuple], n_tasks: int) -> int:
+        """About how much all tasks send in one pass."""
+        n_sums = sum(
+            self.slots[number].bounds[-1] * 2 ** (len(splits) - (side is not None))
+            for number, _, splits, _, side in requests
+        )
+        return 16 * n_sums * self._tasks_per_trial(n_tasks)
+
+    def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+        """Blocks of one trial each."""
+        for columns in column_blocks(batches):
+            yield from (self.block(columns, number) for number in np.unique(columns["_trial"]).tolist())
+
+    def block(self, columns: Block, number: int) -> Block:
+        """A trial's cells among some columns, in its own codes and as ``CellSums`` takes them."""
+        own, slots, recoding = columns["_trial"] == number, self.slots[number], self.recodings[number]
+        training, validation = (np.flatnonzero(own & (columns["_is_valid"] == role)) for role in (0, 1))
+        rows = np.concatenate([training, validation])
+        cells = {name: values.take(rows) for name, values in columns.items()}
+        cells |= {name: codes.take(cells[name]) for name, codes in recoding.items()}
+        total = cells["total"]
+        is_count = np.all((np.abs(total) < 2**31) & (total == np.floor(total)))
+        return {
+            "number": number,
+            "n_train": len(training),
+            "codes": [cells[name].astype(np.min_scalar_type(size)) for name, size in zip(slots.names, slots.sizes)],
+            "n_rows": cells["n_rows"],
+            "weight": cells["weight"],
+            "total": narrowed(total.astype(np.int64)) if is_count else total,
+            "eta": np.full(len(rows), self.intercepts[number]),
+        }
+
+    def sums(self, block: Block) -> CellSums:
+        """The view of a block."""
+        return CellSums(block, self.slots[block["number"]], self.family)
+
+    def measure(self, requests: list[tuple], block: Block) -> list[np.ndarray]:
+        """A block's part of the answers to all requests, in one flat list. It adds 0 to those of other trials."""
         answers = []
-        for number, trees, splits, looks_ahead in requests:
-            sums = self.sums(cells, number)
-            answers += [*sums.measure(trees, splits), sums.pair_sums() if looks_ahead else np.zeros(0)]
+        for number, trees, splits, looks_ahead, side in requests:
+            if number != block["number"]:
+                answers += [0.0] * 4
+            elif side is not None:
+                answers += [self.sums(block).side_sums(trees, splits, side), 0.0, 0.0, 0.0]
+            else:
+                sums = self.sums(block)
+                answers += [*sums.measure(trees, splits), sums.pair_sums() if looks_ahead else 0.0]
         return answers
 
-    def carry_forward(self, requests: list[tuple], cells: Block) -> Block:
+    def carry_forward(self, requests: list[tuple], block: Block) -> Block:
         """The block with all finished trees added to its predictions."""
-        every_part, predictions = Trial(np.unique(cells["part"])), {}
-        for number, trees, *_ in requests:
-            sums = self.sums(cells, number, every_part)
-            sums.measure(trees, [])
-            predictions[f"eta_{number}"] = sums.eta
-        return cells | predictions
+        sums = self.sums(block)
+        sums.apply(next((trees for number, trees, *_ in requests if number == block["number"]), []))
+        return block | {"eta": sums.eta}
+
+    def _tasks_per_trial(self, n_tasks: int) -> int:
+        return math.ceil((n_tasks - 1) / len(self.trials)) + 1
 
 
 def _n_tasks(cells: DataFrame) -> int:
-    """How many tasks the cells keep busy."""
-    most_tasks = max(cells.sparkSession.sparkContext.defaultParallelism, n_partitions(cells))
-    return min(most_tasks, math.ceil(cells.count() / _CELLS_PER_TASK))
+    """How many tasks the cells keep busy. A task reads block after block, so more than the cores would gain nothing."""
+    return min(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(cells.count() / _CELLS_PER_TASK))
 
 
-def _is_spread(cells: DataFrame, n_trials: int) -> bool:
+def _is_spread(own: _TrialCells, n_tasks: int) -> bool:
     """Whether the work is divided by cell. Unless the session chooses, the division with more tasks is taken."""
-    choice = cells.sparkSession.conf.get(SPREAD_SETTING, "auto").lower()
+    choice = own.cells.sparkSession.conf.get(SPREAD_SETTING, "auto").lower()
     if choice not in ("auto", "true", "false"):
         raise ValueError(f"{SPREAD_SETTING} must be auto, true or false, not {choice!r}")
-    wanted = _n_tasks(cells) > n_trials if choice == "auto" else choice == "true"
-    return wanted or not fits_broadcast(cells)
+    wanted = n_tasks > len(own.sizes) if choice == "auto" else choice == "true"
+    return wanted or not own.fit_one_task()
 
 
-def _pass_by_pass(training: _Training, cells: DataFrame, intercepts: Sequence[float]) -> list[dict]:
-    """Cells stay spread over the executors, in blocks with one column of predictions per trial."""
-    starts = {f"eta_{number}": F.lit(intercept) for number, intercept in enumerate(intercepts)}
-    dealt, applied, n_passes = cells.repartition(max(_n_tasks(cells), 2)).withColumns(starts), {}, 0
+def _pass_by_pass(training: _Training, own: _TrialCells, n_tasks: int) -> list[dict]:
+    """Cells stay spread over the executors, in blocks that hold one trial's cells and predictions."""
+    applied, n_passes = {}, 0
 
     def evaluate(requests: list[tuple]) -> list[list[np.ndarray]]:
         nonlocal applied, n_passes
@@ -289,19 +389,23 @@ def _pass_by_pass(training: _Training, cells: DataFrame, intercepts: Sequence[fl
             applied = {number: len(trees) for number, trees, *_ in requests}
         return [sums[first : first + 4] for first in range(0, len(sums), 4)]
 
-    with ResidentBlocks(dealt, training.measure, training.carry_forward) as blocks:
-        return in_lockstep([training.search(number, in_passes=True) for number in range(len(intercepts))], evaluate)
+    looks_ahead = training.look_ahead_bytes(n_tasks) <= _LOOK_AHEAD_BYTES
+    work = training.measure, training.carry_forward, training.pack, training.part_bytes
+    with ResidentBlocks(own.dealt(n_tasks), *work) as blocks:
+        return in_lockstep([training.requests(number, looks_ahead) for number in range(len(own.sizes))], evaluate)
 
 
-def _trial_by_trial(training: _Training, cells: DataFrame, intercepts: Sequence[float]) -> list[dict]:
-    """Each trial's task gets a copy of the cells, which must have been measured to be small."""
+def _trial_by_trial(training: _Training, own: _TrialCells) -> list[dict]:
+    """Each trial's task gets that trial's cells, which must have been measured to be small."""
 
-    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for number, own in pd.concat(batches).groupby("_trial"):
-            sums = training.sums(own.assign(**{f"eta_{number}": intercepts[number]}), number)
-            (grown,) = in_lockstep([training.search(number)], lambda asked: [sums.measure(*asked[0][1:])])
-            yield pd.DataFrame({"trial": [number], "grown": [pickle.dumps(grown)]})
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = list(column_blocks(batches))
+        columns = {name: np.concatenate([block.pop(name) for block in blocks]) for name in own_columns if blocks}
+        for number in np.unique(columns.get("_trial", [])).tolist():
+            sums = training.sums(training.block(columns, number))
+            (grown,) = in_lockstep([training.search(number)], lambda asked: [sums.measure(*asked[0])])
+            yield pa.record_batch({"trial": [number], "grown": [pickle.dumps(grown)]})
 
-    copies = cells.withColumn("_trial", F.explode(F.sequence(F.lit(0), F.lit(len(intercepts) - 1))))
-    results = copies.repartitionById(len(intercepts), "_trial").mapInPandas(train, "trial int, grown binary")
+    own_columns = own.cells.columns
+    results = own.cells.repartitionById(len(own.sizes), "_trial").mapInArrow(train, "trial long, grown binary")
     return [pickle.loads(grown) for _, grown in sorted(results.collect())]

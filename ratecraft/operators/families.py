@@ -50,6 +50,8 @@ class LogLink:
         They act as the weight and total of the same cell with ``eta`` reset to 0, so cells with
         different predictions can be added up.
         """
+        if self.power == POISSON:
+            return weight * np.exp(eta), total * 1.0
         return weight * np.exp((2 - self.power) * eta), total * np.exp((1 - self.power) * eta)
 
     def loss(self, weight: np.ndarray, total: np.ndarray, eta: np.ndarray) -> np.ndarray:

@@ -4,13 +4,13 @@
 the rating cells. They add up across any division of the cells, so the trees do not depend on how the work is dealt.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 from ratecraft.operators.families import Family
 from ratecraft.operators.passes import Search
@@ -18,6 +18,8 @@ from ratecraft.operators.passes import Search
 _LARGEST_NEWTON_STEP = 5.0
 # Sums for pairs of bins are asked for only while a task's answer has at most this many, some 4 MB.
 _MAX_PAIR_SUMS = 2**18
+# Features are added up together, by one joint code, while they have at most this many combinations of bins.
+_MAX_JOINT_BINS = 2**12
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,8 @@ class Trial:
     settings: BoostSettings = BoostSettings()
 
 
-class Slots(NamedTuple):
+@dataclass(frozen=True)
+class Slots:
     """The bins of all features in a row. Feature f has those from ``bounds[f]`` up to ``bounds[f + 1]``.
 
     Candidate split s belongs to ``feature[s]``, and is passed by the slots from ``low[s]`` up to ``high[s]``.
@@ -53,7 +56,28 @@ class Slots(NamedTuple):
 
     def pairs(self) -> list[tuple[int, int, int, int]]:
         """Every two features, and their numbers of bins."""
-        return [(a, b, n_a, n_b) for (a, n_a), (b, n_b) in combinations(enumerate(np.diff(self.bounds).tolist()), 2)]
+        return [(a, b, n_a, n_b) for (a, n_a), (b, n_b) in combinations(enumerate(self.sizes), 2)]
+
+    @cached_property
+    def sizes(self) -> list[int]:
+        """Each feature's number of bins."""
+        return np.diff(self.bounds).tolist()
+
+    @cached_property
+    def bundles(self) -> list[list[int]]:
+        """The features in groups that share a joint code."""
+        bundles: list[list[int]] = []
+        for feature in sorted(range(len(self.sizes)), key=self.sizes.__getitem__):
+            if not bundles or math.prod(self.sizes[f] for f in (*bundles[-1], feature)) > _MAX_JOINT_BINS:
+                bundles.append([])
+            bundles[-1].append(feature)
+        return bundles
+
+    @cached_property
+    def tests(self) -> list[tuple[int, int, bool]]:
+        """Per split: its feature, the least code that passes, and whether all higher codes pass too."""
+        is_open = self.high == self.bounds[self.feature + 1]
+        return list(zip(self.feature.tolist(), (self.low - self.bounds[self.feature]).tolist(), is_open.tolist()))
 
 
 # A tree while training: the numbers of its candidate splits, and its leaf values.
@@ -92,18 +116,40 @@ def grow(slots: Slots, settings: BoostSettings, patience: int | None) -> Search:
         result["gains"].append(gains)
 
 
+def one_side_a_pass(search: Search, slots: Slots) -> Search:
+    """Run ``grow`` on requests that also name the lighter side of the last split, for ``CellSums.side_sums``.
+
+    The other side is what remains of each leaf. That halves every answer, and spares most cells the pass.
+    """
+    try:
+        trees, splits = next(search)
+        while True:
+            if not splits:
+                histogram, last_rows, judged, _ = yield trees, splits, False, None
+            else:
+                feature, split = slots.feature[splits[-1]], splits[-1]
+                curvature = np.abs(histogram[1]).sum(axis=0)
+                passing = curvature[slots.low[split] : slots.high[split]].sum()
+                few_pass = bool(2 * passing <= curvature[slots.bounds[feature] : slots.bounds[feature + 1]].sum())
+                lighter, *_ = yield trees, splits, False, few_pass
+                sides = [histogram - lighter, lighter]
+                histogram = np.concatenate(sides if few_pass else sides[::-1], axis=1)
+            trees, splits = search.send([histogram, last_rows, judged])
+    except StopIteration as finished:
+        return finished.value
+
+
 def two_levels_a_pass(search: Search, slots: Slots, tree_depth: int) -> Search:
     """Run ``grow`` with fewer requests, each of which also says whether it wants ``CellSums.pair_sums``.
 
     Sums per leaf and pair of bins hold the next level's histogram under every possible split, so that level needs no
     request of its own.
     """
-    n_pairs = sum(n_a * n_b for _, _, n_a, n_b in slots.pairs())
     try:
         trees, splits = next(search)
         while True:
-            looks_ahead = len(splits) + 1 < tree_depth and n_pairs * 2 ** len(splits) <= _MAX_PAIR_SUMS
-            histogram, last_rows, judged, pair_sums = yield trees, splits, looks_ahead
+            looks_ahead = len(splits) + 1 < tree_depth and n_pair_sums(slots, len(splits)) <= _MAX_PAIR_SUMS
+            histogram, last_rows, judged, pair_sums = yield trees, splits, looks_ahead, None
             trees, splits = search.send([histogram, last_rows, judged])
             if looks_ahead and splits:
                 trees, splits = search.send([_divided(histogram, pair_sums, splits[-1], slots), last_rows, judged])
@@ -111,6 +157,11 @@ def two_levels_a_pass(search: Search, slots: Slots, tree_depth: int) -> Search:
         return finished.value
 
 
+def n_pair_sums(slots: Slots, level: int) -> int:
+    """How many leaves and pairs of bins a level has."""
+    return sum(n_a * n_b for _, _, n_a, n_b in slots.pairs()) * 2**level
+
+
 def _divided(histogram: np.ndarray, pair_sums: np.ndarray, split: int, slots: Slots) -> np.ndarray:
     """The histogram after one more split."""
     passes = np.zeros(slots.bounds[-1])
@@ -142,17 +193,15 @@ def _best_split(histogram: np.ndarray, leaves: np.ndarray, slots: Slots, penalty
 
 
 class CellSums:
-    """One trial's view of some rating cells. It carries their predictions forward from one request to the next."""
+    """Some of a trial's rating cells, of which the first ``n_train`` train it and the rest validate it.
+
+    It carries their predictions forward from one request to the next, and leaves the given arrays as they are.
+    """
 
-    def __init__(self, cells: Mapping | pd.DataFrame, eta: str, trial: Trial, slots: Slots, family: Family):
-        training, validation = (np.flatnonzero(np.isin(cells["part"], parts)) for parts in (trial.train, trial.valid))
-        used, self.n_train = np.concatenate([training, validation]), len(training)
+    def __init__(self, cells: Mapping, slots: Slots, family: Family):
         self.slots, self.family, self.n_applied = slots, family, 0
-        sizes = zip(slots.names, np.diff(slots.bounds))
-        self.codes = [np.asarray(cells[name], np.min_scalar_type(size)).take(used) for name, size in sizes]
-        self.n_rows, self.weight, self.total, self.eta = (
-            np.asarray(cells[name], float).take(used) for name in ("n_rows", "weight", "total", eta)
-        )
+        self.n_train, self.codes = cells["n_train"], list(cells["codes"])
+        self.n_rows, self.weight, self.total, self.eta = (cells[name] for name in ("n_rows", "weight", "total", "eta"))
         self.splits: list[int] | None = None
 
     def measure(self, trees: Sequence[Grown], splits: list[int]) -> list[np.ndarray]:
@@ -164,6 +213,25 @@ class CellSums:
                 self._divide(split)
         return [self.histogram, self.last_rows, self.judged]
 
+    def side_sums(self, trees: Sequence[Grown], splits: list[int], passes: bool) -> np.ndarray:
+        """Score and curvature per slot and leaf of the earlier splits, on one side of the last. Ends this view."""
+        rows = np.flatnonzero(self._passes(splits[-1])[: self.n_train] == passes)
+        self.codes, self.eta, self.splits = [c.take(rows) for c in self.codes], self.eta.take(rows), splits[:-1]
+        with np.errstate(all="ignore"):
+            self.apply(trees)
+            self.derivatives = self.family.derivatives(self.weight.take(rows), self.total.take(rows), self.eta)[:2]
+            self.leaf = self._leaves(self.splits).astype(np.intp)
+            return self._add_up(slice(len(rows)))
+
+    def apply(self, trees: Sequence[Grown]) -> np.ndarray | None:
+        """Add the trees that the predictions lack. Returns the cells' leaves in the last of those."""
+        leaf, self.eta = None, self.eta.copy()
+        for splits, values in trees[self.n_applied :]:
+            leaf = self._leaves(splits)
+            self.eta += values.take(leaf)
+        self.n_applied = len(trees)
+        return leaf
+
     def pair_sums(self) -> np.ndarray:
         """After ``measure``: score and curvature per leaf and pair of bins, for the ``Slots.pairs`` end to end."""
         n_leaves, tables = 2 ** len(self.splits), []
@@ -175,23 +243,21 @@ class CellSums:
 
     def _begin_tree(self, trees: Sequence[Grown], begun: list[int]) -> None:
         self.last_rows = np.zeros(1)
-        for splits, values in trees[self.n_applied :]:
-            leaf = self._leaves(splits)
-            self.eta += values.take(leaf)
-        if len(trees) > self.n_applied:
-            self.last_rows = np.bincount(leaf[: self.n_train], self.n_rows[: self.n_train], len(values))
+        if (leaf := self.apply(trees)) is not None:
+            self.last_rows = np.bincount(leaf[: self.n_train], self.n_rows[: self.n_train], len(trees[-1][1]))
         training, validation = zip(*(np.split(sums, [self.n_train]) for sums in (self.weight, self.total, self.eta)))
         predicted = (validation[0] * self.family.mean(validation[2])).sum()
         self.judged = np.array([self.family.loss(*validation).sum(), predicted])
         self.derivatives = self.family.derivatives(*training)[:2]
-        self.n_applied, self.splits = len(trees), list(begun)
+        self.splits = list(begun)
         self.leaf = self._leaves(begun)[: self.n_train].astype(np.intp)
         self.histogram = self._add_up(slice(self.n_train))
 
     def _leaves(self, splits: list[int]) -> np.ndarray:
         leaf = np.zeros(len(self.eta), np.min_scalar_type(2 ** len(splits) - 1))
         for split in reversed(splits):
-            leaf += leaf + self._passes(split)
+            leaf += leaf
+            leaf += self._passes(split).view(np.uint8)
         return leaf
 
     def _divide(self, split: int) -> None:
@@ -206,16 +272,26 @@ class CellSums:
         self.splits.append(split)
 
     def _passes(self, split: int) -> np.ndarray:
-        feature = self.slots.feature[split]
-        low, high = (int(edge[split] - self.slots.bounds[feature]) for edge in (self.slots.low, self.slots.high))
-        return (self.codes[feature] >= low) & (self.codes[feature] < high)
+        feature, code, is_open = self.slots.tests[split]
+        return self.codes[feature] >= code if is_open else self.codes[feature] == code
 
     def _add_up(self, rows: np.ndarray | slice) -> np.ndarray:
-        n_leaves, leaf = 2 ** len(self.splits), self.leaf[rows]
+        n_leaves, leaf, sizes = 2 ** len(self.splits), self.leaf[rows], self.slots.sizes
         derivatives = [values[rows] for values in self.derivatives]
         histogram = np.empty((2, n_leaves, self.slots.bounds[-1]))
-        for codes, start, end in zip(self.codes, self.slots.bounds, self.slots.bounds[1:]):
-            place = leaf * (end - start) + codes[rows]
-            for sums, values in zip(histogram, derivatives):
-                sums[:, start:end] = np.bincount(place, values, n_leaves * (end - start)).reshape(n_leaves, -1)
+        for bundle in self.slots.bundles:
+            # A joint table pays only if it has fewer entries than there are cells.
+            is_dense = n_leaves * math.prod(sizes[feature] for feature in bundle) < len(leaf)
+            for features in [bundle] if is_dense else [[feature] for feature in bundle]:
+                joint = self.codes[features[0]][rows]
+                for feature in features[1:]:
+                    joint = joint * np.uint16(sizes[feature]) + self.codes[feature][rows]
+                n_joint = math.prod(sizes[feature] for feature in features)
+                place = leaf * n_joint + joint
+                for sums, values in zip(histogram, derivatives):
+                    table = np.bincount(place, values, n_leaves * n_joint)
+                    for feature in features:
+                        table = table.reshape(n_leaves, sizes[feature], -1)
+                        sums[:, self.slots.bounds[feature] : self.slots.bounds[feature + 1]] = table.sum(axis=2)
+                        table = table.sum(axis=1)
         return histogram

@@ -19,6 +19,8 @@ from ratecraft.operators.passes import FEW_TASKS, add_parts
 from ratecraft.session import shared_folder
 
 ROWS_PER_BLOCK = 2**16
+# Parts that together have more bytes than this are worth a second stage, which adds them up on an executor.
+_DIRECT_BYTES = 2**18
 
 Block = dict[str, np.ndarray]
 Packer = Callable[[Iterable[pa.RecordBatch]], Iterator[Block]]
@@ -29,7 +31,8 @@ class ResidentBlocks:
 
     ``measure`` gives a block's part of the answer to a request, and ``update`` gives the block's next state. Both are
     sent to each executor once, so a pass carries only its request. ``pack`` turns a partition into blocks. Without
-    it, the table must be numbers without nulls, and a block has its columns.
+    it, the table must be numbers without nulls, and a block has its columns. ``part_bytes`` tells the size of all
+    tasks' parts of an answer, from the request and the number of tasks.
     """
 
     def __init__(
@@ -38,12 +41,13 @@ class ResidentBlocks:
         measure: Callable[[object, Block], Sequence[np.ndarray]],
         update: Callable[[object, Block], Block] | None = None,
         pack: Packer | None = None,
+        part_bytes: Callable[[object, int], int] | None = None,
     ):
         shared_folder(rows.sparkSession)
         self._work = rows.sparkSession.sparkContext.broadcast(_WithCode({"measure": measure, "update": update}))
-        packed = rows.mapInArrow(partial(_pickled, pack or _columns), "block binary")
+        packed = rows.mapInArrow(partial(_pickled, pack or column_blocks), "block binary")
         self._blocks = _stored(packed.rdd.map(lambda row: pickle.loads(row.block)))
-        self.n_tasks = self._blocks.getNumPartitions()
+        self.n_tasks, self._part_bytes = self._blocks.getNumPartitions(), part_bytes
 
     def __enter__(self) -> Self:
         return self
@@ -53,11 +57,13 @@ class ResidentBlocks:
         self._work.unpersist()
 
     def add_up(self, request: object) -> list[np.ndarray]:
-        """The sum of ``measure`` over all blocks. Many tasks' parts are combined on the executors first."""
+        """The sum of ``measure`` over all blocks. Many or large parts are combined on the executors first."""
         work = self._work
         parts = self._blocks.mapPartitions(lambda own: [add_parts(work.value["measure"](request, b) for b in own)])
         if self.n_tasks > FEW_TASKS:
             return parts.treeReduce(lambda *two: add_parts(filter(None, two)))
+        if self._part_bytes and self.n_tasks > 1 and self._part_bytes(request, self.n_tasks) > _DIRECT_BYTES:
+            parts = parts.repartition(1).mapPartitions(lambda own: [add_parts(filter(None, own))])
         return add_parts(filter(None, parts.collect()))
 
     def advance(self, request: object) -> None:
@@ -87,14 +93,15 @@ def _pickled(pack: Packer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
     return (pa.record_batch({"block": [pickle.dumps(block)]}) for block in pack(batches))
 
 
-def _columns(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+def column_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """Gather batches of numbers without nulls into blocks that have their columns."""
     batches = filter(len, batches)
     for first in batches:
         table = pa.Table.from_batches([first, *islice(batches, ROWS_PER_BLOCK // len(first))])
-        yield {name: _narrowed(table[name].to_numpy()) for name in table.column_names}
+        yield {name: narrowed(table[name].to_numpy()) for name in table.column_names}
 
 
-def _narrowed(values: np.ndarray) -> np.ndarray:
+def narrowed(values: np.ndarray) -> np.ndarray:
     """Counts and codes in the fewest bytes that hold them."""
     is_count = values.dtype.kind == "i" and values.min() >= 0
     return values.astype(np.min_scalar_type(values.max())) if is_count else values
