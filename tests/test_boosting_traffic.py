@@ -55,3 +55,15 @@ def test_tuning_trials_merge_their_years_and_send_no_sums_while_their_own_cells_
     for alone, spread in zip(by_trial, boost_years(spark, trials), strict=True):
         assert [tree.splits for tree in spread.trees] == [tree.splits for tree in alone.trees]
         assert [*spread.deviances, spread.ae_ratio] == approx([*alone.deviances, alone.ae_ratio], rel=1e-10)
+
+
+def test_a_task_answers_for_few_of_many_folds(spark, answers, monkeypatch):
+    def folds_by_task(blocks):
+        per_task.extend(blocks._blocks.mapPartitions(lambda own: [len({block["number"] for block in own})]).collect())
+        return blocks
+
+    per_task = []
+    monkeypatch.setattr(ResidentBlocks, "__enter__", folds_by_task)
+    monkeypatch.setattr(boosting, "_n_tasks", lambda cells: 4)
+    boost_years(spark, [Trial(range(last), [last], BoostSettings(n_trees=1)) for last in range(2, 6)])
+    assert per_task == [1] * 4
