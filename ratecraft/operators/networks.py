@@ -11,26 +11,28 @@ away. These are trained first, so whatever the main network then gains needs two
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.draws import DEFAULT_SEED
 from ratecraft.operators.families import LogLink
 from ratecraft.operators.glm import Glm
-from ratecraft.operators.passes import Search, in_lockstep, passes_over
+from ratecraft.operators.passes import Search, add_parts, in_lockstep
+from ratecraft.operators.resident import Block, ResidentBlocks, column_blocks, narrowed
 
 # A network's weights: one matrix per layer, whose last row is the bias, and then the side networks' two layers.
 Weights = list[np.ndarray]
 
 # The sparsity penalty grows over this many epochs. At once, it would empty the first layer before anything is learned.
 _WARM_UP_EPOCHS = 50
+# The main network takes this many cells at a time, so that its signals stay in the processor's cache.
+_CELLS_PER_STEP = 1024
 
 
 @dataclass(frozen=True)
@@ -98,80 +100,143 @@ def train_networks(cells: DataFrame, base: Glm, settings: NetworkSettings = Netw
     scaled = (((F.col(n) - (mean or 0)) / (sd or 1)).alias(n) for n, (mean, sd) in zip(design.numbers, moments[1:]))
     offset = design.linear_predictor(base.coefficients).alias("offset")
     encoded = cells.select(*slots, *scaled, offset, "weight", "total", "least_loss", "held_out")
-    encode = partial(_inputs, list(design.levels), list(design.numbers), len(input_features))
-    measure = partial(_gradients, base.family, encode)
-    with passes_over(encoded) as add_up:
+    passes = _Passes(base.family, list(design.levels), list(design.numbers), input_features, settings)
+    with ResidentBlocks(encoded, passes.measure, pack=passes.pack, part_bytes=passes.part_bytes) as blocks:
         searches = [_train(input_features, settings, member) for member in range(settings.n_networks)]
 
-        def evaluate(ensemble: list[Weights]) -> list[list[np.ndarray]]:
-            parts, size = add_up(partial(measure, ensemble)), len(ensemble[0]) + 1
-            return [parts[member * size : (member + 1) * size] for member in range(len(ensemble))]
+        def evaluate(requests: list[tuple[Weights, bool]]) -> list[list[np.ndarray]]:
+            parts, size = blocks.add_up(("gradients", requests)), len(requests[0][0]) + 1
+            return [parts[member * size : (member + 1) * size] for member in range(len(requests))]
 
         networks = in_lockstep(searches, evaluate)
-        neutral = np.array([1 / input_features.count(name) if name in design.levels else 0 for name in input_features])
-        ensemble, pairs = [network.weights for network in networks], list(combinations(sorted(design.features), 2))
-        gains = add_up(partial(_pair_gains, base.family, encode, np.array(input_features), neutral, ensemble))
+        pairs = list(combinations(sorted(design.features), 2))
+        gains = blocks.add_up(("pair gains", [(network.weights, True) for network in networks]))
     gains = gains or np.zeros((len(networks), len(pairs)))
     return [replace(network, pair_gains=dict(zip(pairs, own.tolist()))) for network, own in zip(networks, gains)]
 
 
-def _inputs(factors: list[str], numbers: list[str], width: int, batch: pd.DataFrame) -> np.ndarray:
-    inputs = np.zeros((len(batch), width))
-    np.put_along_axis(inputs, batch[factors].to_numpy(int), 1.0, axis=1)
-    inputs[:, width - len(numbers) :] = batch[numbers]
-    return inputs
-
-
-def _pair_gains(
-    family: LogLink, encode: Callable, owners: np.ndarray, neutral: np.ndarray, ensemble: list, batch: pd.DataFrame
-) -> list[np.ndarray]:
-    """A pair's joint part is the second difference of the output, as its features are set to neutral values."""
-    batch, names, parts = batch[batch["held_out"]], sorted(set(owners)), []
-    inputs, (weight, total, offset) = encode(batch), (batch[name].to_numpy() for name in ("weight", "total", "offset"))
-
-    def output(layers: Weights, *without: str) -> np.ndarray:
-        return _signals(np.where(np.isin(owners, without), neutral, inputs), layers)[-1][:, 0]
-
-    for weights in ensemble:
-        main = weights[:-2]
-        whole, singly = output(main), {name: output(main, name) for name in names}
-        eta = offset + whole + output(weights[-2:])
-        joint = (whole - singly[a] - singly[b] + output(main, a, b) for a, b in combinations(names, 2))
-        losses = np.array([family.loss(weight, total, eta - part).sum() for part in joint])
-        parts.append(2 * (losses - family.loss(weight, total, eta).sum()))
-    return parts
-
-
-def _gradients(family: LogLink, encode: Callable, ensemble: list[Weights], batch: pd.DataFrame) -> list[np.ndarray]:
-    """Per network: its deviances and the information in its training cells, then the gradient of each matrix."""
-    inputs = encode(batch)
-    weight, total, held_out = (batch[name].to_numpy() for name in ("weight", "total", "held_out"))
-    parts = []
-    for weights in ensemble:
-        branches = [(layers, _signals(inputs, layers)) for layers in (weights[:-2], weights[-2:])]
-        eta = batch["offset"].to_numpy() + sum(signals[-1][:, 0] for _, signals in branches)
-        deviance = 2 * (family.loss(weight, total, eta) - batch["least_loss"].to_numpy())
-        score, _, information = family.derivatives(weight, total, eta)
-        parts.append(np.array([deviance @ ~held_out, deviance @ held_out, information @ ~held_out]))
-        for layers, signals in branches:
-            parts += _backwards((-score * ~held_out)[:, None], layers, signals)
-    return parts
+@dataclass(frozen=True)
+class _Passes:
+    """What tasks compute on a block of cells that all train, or are all held out.
+
+    A block's ``table`` has the inputs of each distinct value of each feature, and ``places`` has, per feature, every
+    cell's row of it. A side network sees only one feature, so it runs on that table and not on the cells.
+    """
+
+    family: LogLink
+    factors: Sequence[str]
+    numbers: Sequence[str]
+    input_features: Sequence[str]
+    settings: NetworkSettings
+
+    def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+        for columns in column_blocks(batches):
+            for held_out in np.unique(columns["held_out"]):
+                own = columns["held_out"] == held_out
+                yield self._block({name: values[own] for name, values in columns.items()})
+
+    def measure(self, request: tuple[str, list[tuple[Weights, bool]]], block: Block) -> list[np.ndarray]:
+        """The answers for all networks, each given by its weights and whether its main network has begun to train."""
+        wanted, networks = request
+        places = block["places"].astype(np.intp)
+        inputs = np.zeros((places.shape[1], len(self.input_features)))
+        if any(has_begun for _, has_begun in networks):
+            values, slots = block["table"].sum(axis=1), np.abs(block["table"]).argmax(axis=1)
+            firsts = np.arange(0, inputs.size, inputs.shape[1])
+            for rows in places:
+                inputs.ravel()[firsts + slots.take(rows)] += values.take(rows)
+        block = block | {"places": places, "inputs": inputs}
+        if wanted == "pair gains":
+            return [self._pair_gains(block, weights) for weights, _ in networks]
+        return [part for network in networks for part in self._gradients(block, *network)]
+
+    def part_bytes(self, request: tuple[str, list[tuple[Weights, bool]]], n_tasks: int) -> int:
+        return n_tasks * sum(layer.nbytes for weights, _ in request[1] for layer in weights)
+
+    def _block(self, cells: Block) -> Block:
+        tables, places, owners = [], [], []
+        for name in (*self.factors, *self.numbers):
+            values, place = np.unique(cells[name], return_inverse=True)
+            is_slot = np.eye(len(self.input_features))
+            is_factor = name in self.factors
+            tables.append(is_slot[values] if is_factor else np.outer(values, is_slot[self.input_features.index(name)]))
+            places.append(place + len(owners))
+            owners += [self.input_features.index(name)] * len(values)
+        return {name: cells[name] for name in ("offset", "weight", "total")} | {
+            "table": np.vstack(tables),
+            "wired": _side_wiring(self.input_features, self.settings)[owners],
+            "places": narrowed(np.array(places)),
+            "least_loss": cells["least_loss"].sum(),
+            "held_out": cells["held_out"][0],
+        }
+
+    def _with_curves(self, block: Block, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
+        """The side networks' units for each row of the table, and the cells' offsets plus their output."""
+        first, last = weights[-2:]
+        units = np.maximum(block["table"] @ first[:-1] + first[-1], 0) * block["wired"]
+        return units, block["offset"] + last[-1] + (units @ last[:-1, 0]).take(block["places"]).sum(axis=0)
+
+    def _gradients(self, block: Block, weights: Weights, has_begun: bool) -> list[np.ndarray]:
+        """The deviances and the information in the training cells, then the gradient of each matrix."""
+        (units, eta), layers = self._with_curves(block, weights), weights[:-2]
+        weight, total, gradients = block["weight"], block["total"], [np.zeros_like(layer) for layer in weights]
+        for cells in _steps(len(eta) * has_begun):
+            signals = _signals(block["inputs"][cells], layers)
+            eta[cells] += signals[-1][:, 0]
+            if not block["held_out"]:
+                score, *_ = self.family.derivatives(weight[cells], total[cells], eta[cells])
+                gradients[:-2] = add_parts([gradients[:-2], _backwards(-score[:, None], layers, signals)])
+        deviance = 2 * (self.family.loss(weight, total, eta).sum() - block["least_loss"])
+        if block["held_out"]:
+            return [np.array([0, deviance, 0]), *gradients]
+        score, _, information = self.family.derivatives(weight, total, eta)
+        error = -sum(np.bincount(rows, score, len(units)) for rows in block["places"])
+        gradients[-2:] = _backwards(error[:, None], weights[-2:], [block["table"], units, None])
+        # Every cell has a row of the table for each feature, but meets the output's bias once.
+        gradients[-1][-1] = -score.sum()
+        return [np.array([deviance, 0, information.sum()]), *gradients]
+
+    def _pair_gains(self, block: Block, weights: Weights) -> np.ndarray:
+        """A pair's joint part is the second difference of the output, as its features are set to neutral values."""
+        owners, names = list(self.input_features), sorted(set(self.input_features))
+        neutral = np.array([1 / owners.count(name) if name in self.factors else 0 for name in owners])
+        gains, (_, offset) = np.zeros(math.comb(len(names), 2)), self._with_curves(block, weights)
+
+        def output(cells: slice, *without: str) -> np.ndarray:
+            inputs = np.where([owner in without for owner in owners], neutral, block["inputs"][cells])
+            return _signals(inputs, weights[:-2])[-1][:, 0]
+
+        for cells in _steps(len(offset) * block["held_out"]):
+            whole, singly = output(cells), {name: output(cells, name) for name in names}
+            weight, total, eta = block["weight"][cells], block["total"][cells], offset[cells] + whole
+            joint = (whole - singly[a] - singly[b] + output(cells, a, b) for a, b in combinations(names, 2))
+            losses = np.array([self.family.loss(weight, total, eta - part).sum() for part in joint])
+            gains += 2 * (losses - self.family.loss(weight, total, eta).sum())
+        return gains
+
+
+def _steps(n_cells: int) -> Iterator[slice]:
+    return (slice(first, first + _CELLS_PER_STEP) for first in range(0, n_cells, _CELLS_PER_STEP))
 
 
 def _signals(inputs: np.ndarray, layers: Weights) -> list[np.ndarray]:
     """What enters each layer, and the output."""
     signals = [inputs]
     for layer in layers[:-1]:
-        signals.append(np.maximum(signals[-1] @ layer[:-1] + layer[-1], 0))
+        signal = signals[-1] @ layer[:-1]
+        signal += layer[-1]
+        signal *= signal > 0
+        signals.append(signal)
     return [*signals, signals[-1] @ layers[-1][:-1] + layers[-1][-1]]
 
 
 def _backwards(error: np.ndarray, layers: Weights, signals: list[np.ndarray]) -> Weights:
-    gradients = []
+    gradients, ones = [], np.ones(len(error))
     for signal, layer in zip(signals[-2::-1], layers[::-1]):
-        gradients.append(np.vstack([signal.T @ error, error.sum(axis=0)]))
+        gradients.append(np.vstack([signal.T @ error, ones @ error]))
         if layer is not layers[0]:
-            error = (error @ layer[:-1].T) * (signal > 0)
+            error = np.dot(error, layer[:-1].T)
+            error *= signal > 0
     return gradients[::-1]
 
 
@@ -220,7 +285,9 @@ def _train(input_features: Sequence[str], settings: NetworkSettings, member: int
     side_epochs = settings.max_epochs // 3 * settings.absorb_main_effects
     history, best, best_deviance, lowest, last_gain = [], weights, math.inf, math.inf, 0
     for epoch in range(settings.max_epochs + 1):
-        measured = yield weights
+        # The main network's output is 0 until it trains, so it is left out of the pass.
+        has_begun = epoch >= side_epochs
+        measured = yield weights, has_begun
         if not measured:
             break
         (deviance, held_out_deviance, information), *gradients = measured
@@ -234,6 +301,8 @@ def _train(input_features: Sequence[str], settings: NetworkSettings, member: int
             side_epochs = epoch
         if epoch - max(last_gain, side_epochs) >= settings.patience:
             break
+        if epoch >= side_epochs and not has_begun:
+            _, *gradients = yield weights, True
         # In units of the score's standard deviation, pure noise pulls equally hard at any size of book.
         *gradients, of_hidden, of_output = (gradient / np.sqrt(max(information, 1.0)) for gradient in gradients)
         layers, side_layers = weights[:-2], weights[-2:]
