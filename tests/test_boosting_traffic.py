@@ -67,3 +67,19 @@ def test_a_task_answers_for_few_of_many_folds(spark, answers, monkeypatch):
     monkeypatch.setattr(boosting, "_n_tasks", lambda cells: 4)
     boost_years(spark, [Trial(range(last), [last], BoostSettings(n_trees=1)) for last in range(2, 6)])
     assert per_task == [1] * 4
+
+
+def test_large_parts_reach_the_driver_as_one_sum(spark, monkeypatch):
+    def counted(parts):
+        fetched.append(len(collected := collect(parts)))
+        return collected
+
+    collect, fetched, large = RDD.collect, [], resident._DIRECT_BYTES // 8
+    with ResidentBlocks(
+        spark.range(0, 100, 1, 4),
+        lambda size, block: [np.full(size, block["id"].sum())],
+        part_bytes=lambda size, n_tasks: 8 * size * n_tasks,
+    ) as blocks:
+        monkeypatch.setattr(RDD, "collect", counted)
+        assert all((blocks.add_up(size)[0] == 4950).all() for size in (1, large))
+    assert fetched == [4, 1]
