@@ -83,3 +83,8 @@ def test_large_parts_reach_the_driver_as_one_sum(spark, monkeypatch):
         monkeypatch.setattr(RDD, "collect", counted)
         assert all((blocks.add_up(size)[0] == 4950).all() for size in (1, large))
     assert fetched == [4, 1]
+
+
+def test_walk_forward_validation_brings_back_one_side_of_each_split(spark, odd, answers):
+    training.walk_forward_cv(spark, odd, settings=TWO_TREES)
+    assert 0 < max(answers) < ONE_SIDE
