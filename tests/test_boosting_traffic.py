@@ -88,3 +88,8 @@ def test_large_parts_reach_the_driver_as_one_sum(spark, monkeypatch):
 def test_walk_forward_validation_brings_back_one_side_of_each_split(spark, odd, answers):
     training.walk_forward_cv(spark, odd, settings=TWO_TREES)
     assert 0 < max(answers) < ONE_SIDE
+
+
+def test_the_severity_model_brings_back_one_side_of_each_split(spark, odd, answers):
+    training.boost_severity(spark, odd, settings=TWO_TREES)
+    assert 0 < max(answers) < ONE_SIDE
