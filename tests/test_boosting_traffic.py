@@ -93,3 +93,14 @@ def test_walk_forward_validation_brings_back_one_side_of_each_split(spark, odd,
 def test_the_severity_model_brings_back_one_side_of_each_split(spark, odd, answers):
     training.boost_severity(spark, odd, settings=TWO_TREES)
     assert 0 < max(answers) < ONE_SIDE
+
+
+@pytest.fixture
+def two_trees(monkeypatch):
+    """For jobs that take no settings."""
+    monkeypatch.setattr(boosting, "Trial", lambda train, valid=(), settings=None: Trial(train, valid, TWO_TREES))
+
+
+def test_the_premium_relativities_training_brings_back_one_side_of_each_split(spark, odd, answers, two_trees):
+    factors.boosted_premium_relativities(spark, odd)
+    assert 0 < max(answers) < ONE_SIDE
