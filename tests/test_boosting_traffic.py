@@ -109,3 +109,8 @@ def test_the_premium_relativities_training_brings_back_one_side_of_each_split(sp
 def test_the_optimism_study_brings_back_one_side_of_each_split(spark, odd, answers):
     training.validation_optimism(spark, odd, settings=TWO_TREES)
     assert 0 < max(answers) < ONE_SIDE
+
+
+def test_the_interval_model_brings_back_one_side_of_each_split(spark, odd, answers, two_trees):
+    release.conformal_interval_release(spark, odd)
+    assert 0 < max(answers) < ONE_SIDE
