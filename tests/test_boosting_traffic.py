@@ -114,3 +114,8 @@ def test_the_optimism_study_brings_back_one_side_of_each_split(spark, odd, answe
 def test_the_interval_model_brings_back_one_side_of_each_split(spark, odd, answers, two_trees):
     release.conformal_interval_release(spark, odd)
     assert 0 < max(answers) < ONE_SIDE
+
+
+def test_the_importance_model_brings_back_one_side_of_each_split(spark, odd, answers):
+    training.feature_importance(spark, odd, settings=TWO_TREES)
+    assert 0 < max(answers) < ONE_SIDE
