@@ -119,3 +119,8 @@ def test_the_interval_model_brings_back_one_side_of_each_split(spark, odd, answe
 def test_the_importance_model_brings_back_one_side_of_each_split(spark, odd, answers):
     training.feature_importance(spark, odd, settings=TWO_TREES)
     assert 0 < max(answers) < ONE_SIDE
+
+
+def test_the_frequency_model_brings_back_one_side_of_each_split(spark, odd, answers):
+    training.boost_frequency(spark, odd, settings=TWO_TREES)
+    assert 0 < max(answers) < ONE_SIDE
