@@ -14,7 +14,7 @@ from ratecraft.operators.nested import fit_nested
 from ratecraft.operators.posterior import central_bounds
 from ratecraft.plans.credibility.classical import DISTRICT, credible_frequency, district_years
 from ratecraft.plans.inputs import exposed_policies, sector_totals
-from ratecraft.session import materialise, small_frame
+from ratecraft.session import materialise, small_frame, spread
 from ratecraft.sources.factor_csv import as_csv
 from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import read_table
@@ -129,7 +129,7 @@ def predictive_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poisson against negative binomial district counts, by leave-one-out fit. Within two standard errors is a tie."""
     districts = _district_experience(spark, data_dir)
-    scores = districts.select(
+    scores = spread(districts).select(
         PooledModel.fit(districts).held_out_log_probability().alias("poisson"),
         PooledModel.fit(districts, negative_binomial=True).held_out_log_probability().alias("negbin"),
     )

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from ratecraft.operators import hierarchical
 from ratecraft.operators.posterior import Axis, explore
 from ratecraft.plans.credibility import bayesian
 from ratecraft.plans.credibility.classical import buhlmann_straub
@@ -161,3 +162,17 @@ def test_the_method_comparison_shows_both_published_rates(spark, odd):
     assert_same_rows(
         compared.select(*columns), published.withColumnRenamed("estimate", "classical_rate").select(*columns)
     )
+
+
+def test_many_groups_are_integrated_as_few_terms_on_all_cores_with_the_same_posterior(spark, monkeypatch):
+    def counted(terms, measure):
+        shapes.append((terms.count(), terms.rdd.getNumPartitions()))
+        return sum_batches(terms, measure)
+
+    sum_batches, shapes = hierarchical.sum_batches, []
+    monkeypatch.setattr(hierarchical, "sum_batches", counted)
+    groups = spark.range(0, 2_000, 1, 1).selectExpr("id % 11 as claims", "30 + id / 50 as exposure")
+    fitted = hierarchical.PooledModel.fit(groups).posterior
+    assert all(n_terms < 400 and n_tasks == spark.sparkContext.defaultParallelism for n_terms, n_tasks in shapes)
+    monkeypatch.setattr(hierarchical, "_likelihood_terms", lambda groups: groups.selectExpr("*", "1d as times"))
+    assert fitted.weights == approx(hierarchical.PooledModel.fit(groups).posterior.weights, abs=1e-5)
