@@ -18,7 +18,7 @@ from ratecraft.functions.draws import key_hash
 from ratecraft.operators.drift import with_feature_bins
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.metrics import gini, lorenz_steps
-from ratecraft.session import materialise, spread, union_all
+from ratecraft.session import materialise, materialise_unsized, spread, union_all
 
 N_FOLDS = 5
 DRIFT_ERRORS = 3
@@ -50,17 +50,14 @@ def classify_periods(
     bins = (F.xxhash64(name).alias(name) for name in features)
     binned = materialise(with_feature_bins(rows, features, by).select(key, *by, "is_current", fold, *bins))
     cell_key, learner = [*by, "fold", *features], [*by, "learner"]
-    cells = binned.groupBy(*cell_key).agg(F.count("*").alias("n"), F.count_if("is_current").alias("current"))
-    # Learner k has a copy of every cell, and those of fold k are empty for it.
-    copies = spread(materialise(cells)).withColumn("learner", F.explode(F.lit(list(range(N_FOLDS)))))
-    copies = copies.withColumns({name: F.expr(f"if(fold = learner, 0, {name})") for name in ("n", "current")})
+    copies = _learner_cells(binned, [*by, *features])
     base_odds = F.expr("ln((sum(current) + 0.5) / (sum(n - current) + 0.5)) as log_odds")
     state = lookup(copies, copies.groupBy(*learner).agg(base_odds), learner)
 
     candidates = [names for size in range(1, order + 1) for names in combinations(features, size)]
     entries, choices = F.array(*(F.xxhash64(*names) for names in candidates)), []
     for _ in range(n_rounds):
-        state = materialise(state)
+        state = materialise_unsized(state)
         table = materialise(_best_tables(state, entries, learner))
         choices.append(materialise(table.select(*learner, "candidate", "evidence").distinct()))
         placed = lookup(state, choices[-1], learner).withColumn("entry", F.get(entries, "candidate"))
@@ -68,7 +65,7 @@ def classify_periods(
         log_odds = clip(F.expr("log_odds + coalesce(step, 0)"), -_SUREST, _SUREST)
         state = stepped.withColumn("log_odds", log_odds).select(*state.columns)
 
-    chances = state.where("fold = learner").select(*cell_key, _chance().alias("p_current"))
+    chances = state.where("is_scored").withColumnRenamed("learner", "fold").select(*cell_key, _chance().alias("p_current"))
     combination = F.lit([":".join(names) for names in candidates])[F.col("candidate")].alias("combination")
     return PeriodClassifier(
         materialise(lookup(binned, chances, cell_key).select(key, *by, "is_current", "p_current")),
@@ -100,6 +97,18 @@ def density_ratio() -> Column:
     return F.expr("p_current / (1 - p_current) * n_reference / n_current")
 
 
+def _learner_cells(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per cell and ``learner``, which counts the other folds' rows. ``is_scored`` if its own fold has any."""
+
+    def counts(is_own: Column) -> Column:
+        n, current = F.count_if(~is_own), F.count_if(~is_own & F.col("is_current"))
+        return F.struct(n.alias("n"), current.alias("current"), F.bool_or(is_own).alias("is_scored"))
+
+    per_learner = F.array(*(counts(F.col("fold") == fold) for fold in range(N_FOLDS)))
+    cells = spread(materialise(binned.groupBy(*keys).agg(per_learner.alias("counts"))))
+    return cells.select(*keys, F.posexplode("counts").alias("learner", "own")).select(*keys, "learner", "own.*")
+
+
 def _chance() -> Column:
     return 1 / (1 + F.exp(-F.col("log_odds")))
 

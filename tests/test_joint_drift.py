@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pytest import approx
 
+from ratecraft.operators import joint_drift
 from ratecraft.operators.joint_drift import classify_periods, separation
 from ratecraft.plans.monitoring.joint import joint_drift_run
 from ratecraft.plans.monitoring.measures import MONITORED_FEATURES
@@ -97,3 +98,15 @@ def test_odd_rows_are_all_scored_and_a_retry_logs_once(spark, odd, tmp_path):
 
 def test_a_book_with_one_period_gives_no_rows(spark, odd):
     assert joint_drift_run(spark, odd, reference_end=date(2024, 12, 31), n_rounds=1).count() == 0
+
+
+def test_a_learner_holds_each_cell_once_however_many_folds_it_spans(spark, monkeypatch):
+    def counted(state, *rest):
+        sizes.append(tuple(state.agg(F.count("*"), F.sum("n")).first()))
+        return best_tables(state, *rest)
+
+    best_tables, sizes = joint_drift._best_tables, []
+    monkeypatch.setattr(joint_drift, "_best_tables", counted)
+    rows = spark.range(600).selectExpr("id", "0 model", "id % 5 = 0 is_current", "string(id % 2) a", "string(id % 3) b")
+    assert classify_periods(rows, "id", ["a", "b"], ["model"], n_rounds=1).scored.dropna().count() == 600
+    assert sizes == [(2 * 3 * joint_drift.N_FOLDS, 600 * (joint_drift.N_FOLDS - 1))]
