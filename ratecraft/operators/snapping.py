@@ -14,7 +14,7 @@ from ratecraft.operators.adjacency import GEOMETRY, polygons
 from ratecraft.operators.components import both_ways, roots
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.junctions import with_junctions
-from ratecraft.session import materialise
+from ratecraft.session import materialise, materialise_unsized
 
 # A cell's side as a share of the tolerance. Its diagonal is then shorter than that, and two sides are longer.
 _CELL_SIDE = 0.7
@@ -34,7 +34,7 @@ def snap_outlines(
     With ``junctions``, a straight stretch is also led through the snapped vertices within the tolerance of it.
     """
     shapes = areas.select(F.col(key).alias("node"), F.from_json(boundary, GEOMETRY).alias("shape"))
-    points = materialise(_points(shapes))
+    points = materialise_unsized(_points(shapes))
     moved = lookup(points, vertex_moves(points, tolerance), ["x", "y"])
     moved = moved.withColumn("to", F.coalesce("to", F.struct("x", "y"))).repartition("node")
     move = F.hypot(F.col("to.x") - F.col("x"), F.col("to.y") - F.col("y"))

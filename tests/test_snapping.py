@@ -62,3 +62,14 @@ def test_a_map_without_outlines_and_a_tolerance_of_nothing(spark):
     assert repair_boundaries(areas, 3).count() == 0
     with pytest.raises(ValueError, match="positive"):
         repair_boundaries(areas, 0)
+
+
+def test_vertices_are_not_taken_to_be_as_small_as_the_outlines_they_come_from(spark, monkeypatch):
+    def measured(vertices, tolerance):
+        estimates.append(int(str(vertices._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+        return vertices.selectExpr("x", "y", "struct(x, y) as to").limit(0)
+
+    estimates, outline = [], json.dumps({"type": "Polygon", "coordinates": [[[0, 0], [9, 0], [9, 9], [0, 0]]]})
+    monkeypatch.setattr(snapping, "vertex_moves", measured)
+    snapping.snap_outlines(small_frame(spark, [("a", outline)], "area string, boundary string"), "area", 3.0)
+    assert estimates[0] > 2**40
