@@ -65,7 +65,8 @@ def classify_periods(
         log_odds = clip(F.expr("log_odds + coalesce(step, 0)"), -_SUREST, _SUREST)
         state = stepped.withColumn("log_odds", log_odds).select(*state.columns)
 
-    chances = state.where("is_scored").withColumnRenamed("learner", "fold").select(*cell_key, _chance().alias("p_current"))
+    own_fold = state.where("is_scored").withColumnRenamed("learner", "fold")
+    chances = own_fold.select(*cell_key, _chance().alias("p_current"))
     combination = F.lit([":".join(names) for names in candidates])[F.col("candidate")].alias("combination")
     return PeriodClassifier(
         materialise(lookup(binned, chances, cell_key).select(key, *by, "is_current", "p_current")),
