@@ -1,16 +1,19 @@
 """Gradient boosting for Poisson, Gamma, Tweedie and 0/1 responses. MLlib has neither these losses nor an offset.
 
 Rows are first added up into rating cells. Every level of every tree then chooses among all splits of all features,
-from sums per leaf, feature and bin (see ``growing``). Each trial gets its own cells, in which the parts that train it
-are merged. The sums take one Spark pass a level, which all folds and tuning trials share. Where the trials are at least
-as many as the tasks that the cells would fill, and each trial's cells are measured to fit a broadcast, the work is
-divided by trial instead. Both ways give the same trees, and ``spark.ratecraft.spreadTraining`` can ask for either.
+from sums per leaf, feature and bin (see ``growing``). Trials that differ only in what validates them share a model,
+and each model gets its own cells, in which the parts that train it are merged. The sums take at most one Spark pass a
+level, which all models share and which reads no validation cells. Where the trials are at least as many as the tasks
+that the cells would fill, and each model's cells are measured to fit a broadcast, the work is divided by model instead.
+Both ways give the same trees, and ``spark.ratecraft.spreadTraining`` can ask for either.
 """
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +29,14 @@ from ratecraft.operators.growing import (
     Slots,
     Trial,
     grow,
+    judge,
+    merged_trees,
     n_pair_sums,
     one_side_a_pass,
     two_levels_a_pass,
 )
 from ratecraft.operators.joins import broadcast_limit
-from ratecraft.operators.passes import Search, in_lockstep
+from ratecraft.operators.passes import Search, add_parts, in_lockstep
 from ratecraft.operators.resident import Block, ResidentBlocks, column_blocks, narrowed
 from ratecraft.operators.trees import Tree, TreeEnsemble
 from ratecraft.session import materialise, small_frame
@@ -46,6 +51,11 @@ _PASSES_PER_CHECKPOINT = 50
 _LOOK_AHEAD_BYTES = 2**26
 # What a task holds per cell beside its codes: rows, weight, total and prediction.
 _CELL_BYTES = 32
+# Blocks this large are worth joint tables of bins even on one side of a split.
+_CELLS_PER_BLOCK = 2**17
+# Cells without a total need only half the sums. From this many on, that is worth a block of their own.
+_FEW_CELLS = 2**11
+_SUMS = ("n_rows", "weight", "total")
 
 
 @dataclass
@@ -57,6 +67,7 @@ class BoostedFit:
 
     trial: Trial
     bins: Bins
+    family: Family
     intercept: float
     n_train: int
     n_valid: int
@@ -130,15 +141,7 @@ class RatingCells:
         """
         own_bins = zip(trials, coarser or [self.bins] * len(trials), strict=True)
         fits = [_start(trial, bins, self.family, self.totals) for trial, bins in own_bins]
-        if trainable := [fit for fit in fits if not fit.failure]:
-            views = [(fit.trial, fit.bins.slots(), fit.bins.recoding(self.bins)) for fit in trainable]
-            training = _Training(*zip(*views), [fit.intercept for fit in trainable], self.family, patience)
-            own = _TrialCells.of(self.cells, list(self.bins.splits), training.trials)
-            n_tasks = _n_tasks(self.cells)
-            is_spread = _is_spread(own, n_tasks)
-            results = _pass_by_pass(training, own, max(n_tasks, 2)) if is_spread else _trial_by_trial(training, own)
-            for fit, grown in zip(trainable, results):
-                _finish(fit, **grown)
+        _train(self, fits, patience, sum(not fit.failure for fit in fits))
         return fits
 
 
@@ -208,84 +211,142 @@ def _start(trial: Trial, bins: Bins, family: Family, totals: Sequence[Sequence[f
 
     n_train, weight, total, _ = sums(trial.train)
     n_valid, valid_weight, valid_total, least_loss = sums(trial.valid)
+    sizes = int(n_train), int(n_valid), valid_weight, valid_total
     if not n_train:
-        return BoostedFit(trial, bins, 0.0, 0, int(n_valid), valid_weight, valid_total, [], failure="no training rows")
+        return BoostedFit(trial, bins, family, 0.0, *sizes, [], failure="no training rows")
     intercept = family.link(total / weight)
     excess_loss = float(family.loss(valid_weight, valid_total, intercept) - least_loss)
-    deviances = [2 * excess_loss / valid_weight] if n_valid else []
-    return BoostedFit(trial, bins, intercept, int(n_train), int(n_valid), valid_weight, valid_total, deviances)
-
-
-def _finish(fit: BoostedFit, trees: list, gains: list, rows: list, judged: list, diverged: bool) -> None:
-    if diverged:
-        fit.failure = f"the loss was no longer finite after {len(trees)} trees"
+    return BoostedFit(trial, bins, family, intercept, *sizes, [2 * excess_loss / valid_weight] if n_valid else [])
+
+
+def _train(cells: RatingCells, fits: Sequence[BoostedFit], patience: int | None, n_trials: int) -> None:
+    """Finish the fits that have training rows. Those that must get the same trees grow them once."""
+    alike = defaultdict(list)
+    for fit in fits:
+        if not fit.failure:
+            stopped_by = frozenset(fit.trial.valid if patience else ())
+            splits = tuple(fit.bins.candidates())
+            alike[frozenset(fit.trial.train), stopped_by, fit.trial.settings, fit.family, splits].append(fit)
+    if not alike:
+        return
+    training = _Training([_shared_model(own, cells.bins, patience) for own in alike.values()])
+    own = _ModelCells.of(cells.cells, list(cells.bins.splits), training.models)
+    n_tasks = _n_tasks(cells.cells)
+    is_spread = _is_spread(own, n_tasks, n_trials)
+    results = _pass_by_pass(training, own, max(n_tasks, 2)) if is_spread else _model_by_model(training, own)
+    for sharing, grown in zip(alike.values(), results, strict=True):
+        for role, fit in enumerate(sharing, start=1):
+            _finish(fit, role, **grown)
+
+
+def _finish(
+    fit: BoostedFit, role: int, trees: list, gains: list, rows: np.ndarray, judged: np.ndarray, diverged: bool
+) -> None:
+    not_finite = np.flatnonzero(~np.isfinite(judged[[0, role]]).all(axis=(0, 2)))
+    if diverged or len(not_finite):
+        fit.failure = f"the loss was no longer finite after {min(not_finite, default=len(trees))} trees"
         return
-    candidates = fit.bins.candidates()
-    fit.trees = [Tree([candidates[s] for s in splits], values, n) for (splits, values), n in zip(trees, rows)]
+    candidates, by_tree = fit.bins.candidates(), np.split(rows, np.cumsum([len(values) for _, values in trees]))
+    fit.trees = [Tree([candidates[s] for s in splits], values, n) for (splits, values), n in zip(trees, by_tree)]
     fit.split_gains = gains
     if fit.n_valid:
-        losses, predicted = np.array(judged).T
+        losses, predicted = judged[role].T
         fit.deviances = (fit.deviances[0] + 2 * (losses - losses[0]) / fit.valid_weight).tolist()
         fit.ae_ratio = float(fit.valid_total / predicted[-1])
 
 
 @dataclass(frozen=True)
-class _TrialCells:
-    """Each numbered ``_trial`` has ``sizes`` cells, which are told apart only by their codes and ``_is_valid``."""
+class _Model:
+    """Trees to grow. The parts in ``roles[0]`` train them, and those of each later role validate them for one trial."""
+
+    roles: Sequence[frozenset[int]]
+    settings: BoostSettings
+    family: Family
+    intercept: float
+    patience: int | None
+    slots: Slots
+    recoding: Mapping[str, np.ndarray]
+
+
+def _shared_model(fits: Sequence[BoostedFit], bins: Bins, patience: int | None) -> _Model:
+    """The model of some fits that must get the same trees, on cells coded by ``bins``."""
+    first, trial = fits[0], fits[0].trial
+    roles = [frozenset(trial.train), *(frozenset(fit.trial.valid) for fit in fits)]
+    coding = first.bins.slots(), first.bins.recoding(bins)
+    return _Model(roles, trial.settings, first.family, first.intercept, patience if trial.valid else None, *coding)
+
+
+@dataclass(frozen=True)
+class _ModelCells:
+    """Each numbered ``_model`` has ``sizes`` cells by ``_role``, which are told apart only by their codes."""
 
     cells: DataFrame
     features: Sequence[str]
-    sizes: Sequence[int]
+    sizes: Sequence[Sequence[int]]
 
     @classmethod
-    def of(cls, cells: DataFrame, features: Sequence[str], trials: Sequence[Trial]) -> "_TrialCells":
-        """Merge the parts, once for all trials that select the same ones."""
-        spark, selections = cells.sparkSession, [(frozenset(t.train), frozenset(t.valid)) for t in trials]
-        views = [selections.index(selection) for selection in selections]
-        roles = [(part, view, role) for view in set(views) for role in (0, 1) for part in selections[view][role]]
-        used = cells.join(F.broadcast(small_frame(spark, roles, "part long, _view int, _is_valid int")), "part")
-        sums = (F.sum(name).alias(name) for name in ("n_rows", "weight", "total"))
-        merged = materialise(used.groupBy("_view", "_is_valid", *features).agg(*sums))
-        sizes = dict(merged.groupBy("_view").count().collect())
-        numbers = F.broadcast(small_frame(spark, enumerate(views), "_trial int, _view int"))
-        return cls(merged.join(numbers, "_view").drop("_view"), features, [sizes[view] for view in views])
+    def of(cls, cells: DataFrame, features: Sequence[str], models: Sequence[_Model]) -> "_ModelCells":
+        """Merge the parts. A cell is shuffled once for that, however many models and roles select its part."""
+        views = list(dict.fromkeys(parts for model in models for parts in model.roles))
+        selected = (F.col("part").isin(sorted(parts)) for parts in views)
+        sums = (F.struct(*(F.sum(F.when(own, F.col(name))).alias(name) for name in _SUMS)) for own in selected)
+        merged = materialise(cells.groupBy(*features).agg(F.array(*sums).alias("_sums")))
+        counts = merged.agg(*(F.count(F.col("_sums")[view]["n_rows"]) for view in range(len(views)))).first()
+        uses = [(views.index(own), n, role) for n, model in enumerate(models) for role, own in enumerate(model.roles)]
+        numbers = F.broadcast(small_frame(cells.sparkSession, uses, "_view int, _model int, _role int"))
+        by_view = merged.select(*features, F.posexplode("_sums").alias("_view", "_sums"))
+        used = by_view.where(F.col("_sums.n_rows").isNotNull()).join(numbers, "_view")
+        sizes = [[counts[views.index(parts)] for parts in model.roles] for model in models]
+        return cls(used.select("_model", "_role", *features, "_sums.*"), features, sizes)
 
     def fit_one_task(self) -> bool:
-        """Whether every trial's cells, as a task holds them, are within the ``broadcast_limit``."""
-        return max(self.sizes) * (_CELL_BYTES + len(self.features)) <= broadcast_limit(self.cells.sparkSession)
+        """Whether every model's cells, as a task holds them, are within the ``broadcast_limit``."""
+        most = max(map(sum, self.sizes))
+        return most * (_CELL_BYTES + len(self.features)) <= broadcast_limit(self.cells.sparkSession)
 
     def dealt(self, n_tasks: int) -> DataFrame:
-        """Lay the trials end to end and cut them into equal shares, so that a task answers for few trials."""
-        edges = F.lit((np.cumsum([0, *self.sizes]) * n_tasks / sum(self.sizes)).tolist())
-        start, end = edges[F.col("_trial")], edges[F.col("_trial") + 1]
-        spot = F.pmod(F.xxhash64("_is_valid", *self.features), F.lit(2**20)) / 2**20
+        """Lay the models end to end and give each task as many training cells, so that it answers for few models."""
+        ends = np.cumsum([0, *(sizes[0] for sizes in self.sizes)])
+        edges = F.lit((ends * n_tasks / ends[-1]).tolist())
+        start, end = edges[F.col("_model")], edges[F.col("_model") + 1]
+        spot = F.pmod(F.xxhash64(*self.features), F.lit(2**20)) / 2**20
         return self.cells.repartitionById(n_tasks, F.floor(start + spot * (end - start)).cast("int"))
 
 
 @dataclass(frozen=True)
 class _Training:
-    """The numbered trials to grow.
+    """The numbered models to grow.
 
-    A request is a trial's number, its trees, the splits of its next tree, whether it wants sums for pairs of bins, and
-    the side of the last split that it wants, if only one.
+    A request for sums is a model's number, its trees, the splits that make the leaves, whether it wants sums for pairs
+    of bins, and the side of the last split that it wants, if only one. A request for a judgement is a model's number,
+    its trees, and whether they are finished.
     """
 
-    trials: Sequence[Trial]
-    slots: Sequence[Slots]
-    recodings: Sequence[Mapping[str, np.ndarray]]
-    intercepts: Sequence[float]
-    family: Family
-    patience: int | None
+    models: Sequence[_Model]
+    looks_ahead: bool = False
+
+    def run(self, numbers: Sequence[int], measure: Callable[[list], list], judge: Callable[[list], list]) -> list[dict]:
+        """Grow and judge some models, given functions that add up the methods of the same names over all blocks."""
+
+        def answers(add_up: Callable[[list], list], requests: list[tuple]) -> dict[int, list[np.ndarray]]:
+            sums = add_up(requests) if requests else []
+            return {number: sums[2 * place : 2 * place + 2] for place, (number, *_) in enumerate(requests)}
+
+        def evaluate(requests: list[tuple]) -> list:
+            found = answers(measure, [request for request in requests if request[2] is not None])
+            waiting = [(number, trees, False) for number, trees, splits, *_ in requests if splits is None]
+            found |= {number: judged[1, 1:, 0] for number, (_, judged) in answers(judge, waiting).items()}
+            return [found[number] for number, *_ in requests]
 
-    def search(self, number: int) -> Search:
-        """``grow`` for one trial."""
-        trial = self.trials[number]
-        return grow(self.slots[number], trial.settings, self.patience if trial.valid else None)
+        grown = in_lockstep([self.requests(number) for number in numbers], evaluate)
+        finals = answers(judge, [(number, own["trees"], True) for number, own in zip(numbers, grown)])
+        return [own | {"rows": rows, "judged": judged} for own, (rows, judged) in zip(grown, finals.values())]
 
-    def requests(self, number: int, looks_ahead: bool) -> Search:
-        """``search`` in passes, with the trial's number on each request."""
-        search, slots, depth = self.search(number), self.slots[number], self.trials[number].settings.tree_depth
-        search = two_levels_a_pass(search, slots, depth) if looks_ahead else one_side_a_pass(search, slots)
+    def requests(self, number: int) -> Search:
+        """``grow`` in passes, with the model's number on each request."""
+        model = self.models[number]
+        search, slots, depth = grow(model.slots, model.settings, model.patience), model.slots, model.settings.tree_depth
+        search = two_levels_a_pass(search, slots, depth) if self.looks_ahead else one_side_a_pass(search, slots)
         answer = None
         try:
             while True:
@@ -296,69 +357,102 @@ class _Training:
     def look_ahead_bytes(self, n_tasks: int) -> int:
         """About how much all tasks would send in the whole training, if it took two levels a pass."""
         n_sums = (
-            trial.settings.n_trees * n_pair_sums(slots, level)
-            for trial, slots in zip(self.trials, self.slots)
-            for level in range(0, trial.settings.tree_depth - 1, 2)
+            model.settings.n_trees * n_pair_sums(model.slots, level)
+            for model in self.models
+            for level in range(0, model.settings.tree_depth - 1, 2)
         )
-        return 16 * sum(n_sums) * self._tasks_per_trial(n_tasks)
+        return 16 * sum(n_sums) * self._tasks_per_model(n_tasks)
 
     def part_bytes(self, requests: list[tuple], n_tasks: int) -> int:
         """About how much all tasks send in one pass."""
         n_sums = sum(
-            self.slots[number].bounds[-1] * 2 ** (len(splits) - (side is not None))
+            self.models[number].slots.bounds[-1] * 2 ** (len(splits) - (side is not None))
             for number, _, splits, _, side in requests
         )
-        return 16 * n_sums * self._tasks_per_trial(n_tasks)
+        return 16 * n_sums * self._tasks_per_model(n_tasks)
 
     def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-        """Blocks of one trial each."""
+        """Blocks of one model and role each."""
+        pieces = defaultdict(list)
         for columns in column_blocks(batches):
-            yield from (self.block(columns, number) for number in np.unique(columns["_trial"]).tolist())
-
-    def block(self, columns: Block, number: int) -> Block:
-        """A trial's cells among some columns, in its own codes and as ``CellSums`` takes them."""
-        own, slots, recoding = columns["_trial"] == number, self.slots[number], self.recodings[number]
-        training, validation = (np.flatnonzero(own & (columns["_is_valid"] == role)) for role in (0, 1))
-        rows = np.concatenate([training, validation])
-        cells = {name: values.take(rows) for name, values in columns.items()}
+            numbers, roles = columns.pop("_model"), columns.pop("_role")
+            for number in np.flatnonzero(np.bincount(numbers)).tolist():
+                for role in np.flatnonzero(np.bincount(roles[numbers == number])).tolist():
+                    rows = np.flatnonzero((numbers == number) & (roles == role))
+                    pieces[number, role].append({name: values.take(rows) for name, values in columns.items()})
+                    if sum(len(piece["weight"]) for piece in pieces[number, role]) >= _CELLS_PER_BLOCK:
+                        yield self._block(number, role, pieces.pop((number, role)))
+        yield from (self._block(number, role, own) for (number, role), own in pieces.items())
+
+    def judge(self, requests: list[tuple], block: Block) -> list[np.ndarray]:
+        """A packed block's part of all judgements, by role, in one flat list. Training cells await finished trees."""
+        answers = []
+        for number, trees, is_finished in requests:
+            model = self.models[number]
+            rows, judged = 0.0, np.zeros((len(model.roles), len(trees) + 1, 2)) if number == block["number"] else 0.0
+            if number == block["number"] and (block["role"] or is_finished):
+                rows, judged[block["role"]] = judge(block, trees, model.intercept, model.slots, model.family)
+            answers += [rows, judged]
+        return answers
+
+    def start(self, block: Block) -> Iterator[Block]:
+        """What growing needs of a packed block: the codes and state of its training cells."""
+        if block["role"]:
+            return
+        model, has_total = self.models[block["number"]], block["total"] != 0
+        is_parted = np.count_nonzero(~has_total) >= _FEW_CELLS and has_total.any()
+        for rows in (has_total, ~has_total) if is_parted else [slice(None)]:
+            state = model.family.state(block["weight"][rows], block["total"][rows], model.intercept)
+            yield {"number": block["number"], "codes": [codes[rows] for codes in block["codes"]], "state": state}
+
+    def prepare(self, requests: list[tuple]) -> list[tuple]:
+        """Replace each request's trees by a function that merges them once, if any block needs them."""
+        return [(number, cache(partial(self._moves, number, trees)), *rest) for number, trees, *rest in requests]
+
+    def measure(self, prepared: list[tuple], block: Block) -> list[np.ndarray]:
+        """A started block's part of all sums, in one flat list. It adds 0 to those of other models."""
+        answers = []
+        with np.errstate(all="ignore"):
+            for number, moves, splits, looks_ahead, side in prepared:
+                if number != block["number"]:
+                    answers += [0.0, 0.0]
+                elif side is not None:
+                    answers += [self._sums(block).side(splits[-1], side).after(moves()).histogram(splits[:-1]), 0.0]
+                else:
+                    sums = self._sums(block).after(moves())
+                    answers += [sums.histogram(splits), sums.pair_sums(splits) if looks_ahead else 0.0]
+        return answers
+
+    def carry_forward(self, prepared: list[tuple], block: Block) -> Block:
+        """A started block with the requests' trees added to its state."""
+        with np.errstate(all="ignore"):
+            own = next((moves() for number, moves, *_ in prepared if number == block["number"]), [])
+            return block | {"state": self._sums(block).after(own).state}
+
+    def _block(self, number: int, role: int, pieces: Sequence[Block]) -> Block:
+        slots, recoding = self.models[number].slots, self.models[number].recoding
+        cells = {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
         cells |= {name: codes.take(cells[name]) for name, codes in recoding.items()}
         total = cells["total"]
         is_count = np.all((np.abs(total) < 2**31) & (total == np.floor(total)))
         return {
             "number": number,
-            "n_train": len(training),
+            "role": role,
             "codes": [cells[name].astype(np.min_scalar_type(size)) for name, size in zip(slots.names, slots.sizes)],
             "n_rows": cells["n_rows"],
             "weight": cells["weight"],
             "total": narrowed(total.astype(np.int64)) if is_count else total,
-            "eta": np.full(len(rows), self.intercepts[number]),
         }
 
-    def sums(self, block: Block) -> CellSums:
-        """The view of a block."""
-        return CellSums(block, self.slots[block["number"]], self.family)
-
-    def measure(self, requests: list[tuple], block: Block) -> list[np.ndarray]:
-        """A block's part of the answers to all requests, in one flat list. It adds 0 to those of other trials."""
-        answers = []
-        for number, trees, splits, looks_ahead, side in requests:
-            if number != block["number"]:
-                answers += [0.0] * 4
-            elif side is not None:
-                answers += [self.sums(block).side_sums(trees, splits, side), 0.0, 0.0, 0.0]
-            else:
-                sums = self.sums(block)
-                answers += [*sums.measure(trees, splits), sums.pair_sums() if looks_ahead else 0.0]
-        return answers
+    def _moves(self, number: int, trees: list) -> list[tuple]:
+        return [(splits, self.models[number].family.moves(steps)) for splits, steps in merged_trees(trees)]
 
-    def carry_forward(self, requests: list[tuple], block: Block) -> Block:
-        """The block with all finished trees added to its predictions."""
-        sums = self.sums(block)
-        sums.apply(next((trees for number, trees, *_ in requests if number == block["number"]), []))
-        return block | {"eta": sums.eta}
+    def _sums(self, block: Block) -> CellSums:
+        model = self.models[block["number"]]
+        return CellSums(block["codes"], block["state"], model.slots, model.family)
 
-    def _tasks_per_trial(self, n_tasks: int) -> int:
-        return math.ceil((n_tasks - 1) / len(self.trials)) + 1
+    def _tasks_per_model(self, n_tasks: int) -> int:
+        return math.ceil((n_tasks - 1) / len(self.models)) + 1
 
 
 def _n_tasks(cells: DataFrame) -> int:
@@ -366,47 +460,56 @@ def _n_tasks(cells: DataFrame) -> int:
     return min(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(cells.count() / _CELLS_PER_TASK))
 
 
-def _is_spread(own: _TrialCells, n_tasks: int) -> bool:
+def _is_spread(own: _ModelCells, n_tasks: int, n_trials: int) -> bool:
     """Whether the work is divided by cell. Unless the session chooses, the division with more tasks is taken."""
     choice = own.cells.sparkSession.conf.get(SPREAD_SETTING, "auto").lower()
     if choice not in ("auto", "true", "false"):
         raise ValueError(f"{SPREAD_SETTING} must be auto, true or false, not {choice!r}")
-    wanted = n_tasks > len(own.sizes) if choice == "auto" else choice == "true"
+    wanted = n_tasks > n_trials if choice == "auto" else choice == "true"
     return wanted or not own.fit_one_task()
 
 
-def _pass_by_pass(training: _Training, own: _TrialCells, n_tasks: int) -> list[dict]:
-    """Cells stay spread over the executors, in blocks that hold one trial's cells and predictions."""
+def _pass_by_pass(training: _Training, own: _ModelCells, n_tasks: int) -> list[dict]:
+    """Cells stay spread over the executors, in blocks of one model each."""
     applied, n_passes = {}, 0
 
-    def evaluate(requests: list[tuple]) -> list[list[np.ndarray]]:
-        nonlocal applied, n_passes
-        # Tasks get only the trees that their stored predictions lack.
+    def measure(requests: list[tuple]) -> list[np.ndarray]:
+        nonlocal n_passes
+        # Tasks get only the trees that their stored state lacks.
         sent = [(number, trees[applied.get(number, 0) :], *rest) for number, trees, *rest in requests]
-        sums = blocks.add_up(sent)
+        sums = started.add_up(sent)
         n_passes += 1
         if n_passes % _PASSES_PER_CHECKPOINT == 0:
-            blocks.advance(sent)
-            applied = {number: len(trees) for number, trees, *_ in requests}
-        return [sums[first : first + 4] for first in range(0, len(sums), 4)]
+            started.advance(sent)
+            applied.update({number: len(trees) for number, trees, *_ in requests})
+        return sums
 
-    looks_ahead = training.look_ahead_bytes(n_tasks) <= _LOOK_AHEAD_BYTES
-    work = training.measure, training.carry_forward, training.pack, training.part_bytes
-    with ResidentBlocks(own.dealt(n_tasks), *work) as blocks:
-        return in_lockstep([training.requests(number, looks_ahead) for number in range(len(own.sizes))], evaluate)
+    training = replace(training, looks_ahead=training.look_ahead_bytes(n_tasks) <= _LOOK_AHEAD_BYTES)
+    work = training.start, training.prepare, training.measure, training.carry_forward, training.part_bytes
+    with ResidentBlocks(own.dealt(n_tasks), training.judge, pack=training.pack) as packed:
+        with packed.derived(*work) as started:
+            return training.run(range(len(own.sizes)), measure, packed.add_up)
 
 
-def _trial_by_trial(training: _Training, own: _TrialCells) -> list[dict]:
-    """Each trial's task gets that trial's cells, which must have been measured to be small."""
+def _model_by_model(training: _Training, own: _ModelCells) -> list[dict]:
+    """Each model's task gets that model's cells, which must have been measured to be small."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = list(column_blocks(batches))
-        columns = {name: np.concatenate([block.pop(name) for block in blocks]) for name in own_columns if blocks}
-        for number in np.unique(columns.get("_trial", [])).tolist():
-            sums = training.sums(training.block(columns, number))
-            (grown,) = in_lockstep([training.search(number)], lambda asked: [sums.measure(*asked[0])])
-            yield pa.record_batch({"trial": [number], "grown": [pickle.dumps(grown)]})
-
-    own_columns = own.cells.columns
-    results = own.cells.repartitionById(len(own.sizes), "_trial").mapInArrow(train, "trial long, grown binary")
+        def measure(requests: list[tuple]) -> list[np.ndarray]:
+            nonlocal started, n_applied
+            ((number, trees, *rest),) = requests
+            if len(trees) > n_applied:
+                lacking, n_applied = training.prepare([(number, trees[n_applied:])]), len(trees)
+                started = [training.carry_forward(lacking, block) for block in started]
+            return add_parts(map(partial(training.measure, training.prepare([(number, [], *rest)])), started))
+
+        def judge(requests: list[tuple]) -> list[np.ndarray]:
+            return add_parts(training.judge(requests, block) for block in packed)
+
+        if packed := list(training.pack(batches)):
+            started, n_applied = [part for block in packed for part in training.start(block)], 0
+            (grown,) = training.run([packed[0]["number"]], measure, judge)
+            yield pa.record_batch({"model": [packed[0]["number"]], "grown": [pickle.dumps(grown)]})
+
+    results = own.cells.repartitionById(len(own.sizes), "_model").mapInArrow(train, "model long, grown binary")
     return [pickle.loads(grown) for _, grown in sorted(results.collect())]

@@ -1,6 +1,6 @@
 """Response distributions, and the rating cells that hold everything a fit needs to know about its rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,9 @@ from ratecraft.functions.deviance import GAMMA, POISSON, TWEEDIE
 
 _SMALLEST_MEAN = 1e-12
 
+# Arrays with a value per cell, from which its score and curvature follow.
+State = list[np.ndarray]
+
 
 @dataclass(frozen=True)
 class LogLink:
@@ -80,10 +83,31 @@ class LogLink:
         fitted, observed = self.sides(weight, total, eta)
         return observed - fitted, self.curvature(fitted, observed), fitted
 
+    def state(self, weight: np.ndarray, total: np.ndarray, eta: float) -> State:
+        """The least that boosting must keep of cells: their two ``sides``, or only the first if no cell has a total."""
+        fitted, observed = self.sides(weight, total, eta)
+        return [fitted, total if self.power == POISSON else observed] if total.any() else [fitted]
+
+    def moves(self, steps: np.ndarray) -> list[np.ndarray | None]:
+        """What adding ``steps`` to ``eta`` multiplies each side by; None for a side that stays as it is."""
+        return [np.exp(slope * steps) if slope else None for slope in (2 - self.power, 1 - self.power)]
+
+    def moved(self, state: State, moves: list[np.ndarray | None], leaf: np.ndarray) -> State:
+        """The ``state`` after each cell has made the move of its leaf."""
+        return [side if factors is None else side * factors.take(leaf) for side, factors in zip(state, moves)]
+
+    def newton_sums(self, state: State, add_up: Callable[..., np.ndarray]) -> np.ndarray:
+        """``add_up`` of score and curvature. Without totals, both are multiples of one sum."""
+        if len(state) == 1:
+            (fitted,) = add_up(*state)
+            return np.stack([-fitted, self.curvature(fitted, 0.0)])
+        fitted, observed = state
+        return add_up(observed - fitted, fitted if self.power == POISSON else self.curvature(fitted, observed))
+
 
 @dataclass(frozen=True)
 class LogitLink:
-    """A 0/1 outcome with a logit link. It has the methods of ``LogLink`` that a linear model needs."""
+    """A 0/1 outcome with a logit link. It has the methods of ``LogLink`` that linear and boosted models need."""
 
     has_dispersion = False
 
@@ -109,6 +133,19 @@ class LogitLink:
         information = weight * self.variance(eta)
         return total - weight * self.mean(eta), information, information
 
+    def state(self, weight: np.ndarray, total: np.ndarray, eta: float) -> State:
+        return [weight, total, np.full(len(weight), eta)]
+
+    def moves(self, steps: np.ndarray) -> list[np.ndarray]:
+        return [steps]
+
+    def moved(self, state: State, moves: list[np.ndarray], leaf: np.ndarray) -> State:
+        weight, total, eta = state
+        return [weight, total, eta + moves[0].take(leaf)]
+
+    def newton_sums(self, state: State, add_up: Callable[..., np.ndarray]) -> np.ndarray:
+        return add_up(*self.derivatives(*state)[:2])
+
 
 Family = LogLink | LogitLink
 

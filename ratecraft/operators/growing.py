@@ -2,17 +2,18 @@
 
 ``grow`` says which sums it needs next and chooses splits from them. ``CellSums`` computes those sums over some of
 the rating cells. They add up across any division of the cells, so the trees do not depend on how the work is dealt.
+Validation losses and the rows per leaf have no say in a split, and are left to ``judge``.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from itertools import combinations
 
 import numpy as np
 
-from ratecraft.operators.families import Family
+from ratecraft.operators.families import Family, State
 from ratecraft.operators.passes import Search
 
 _LARGEST_NEWTON_STEP = 5.0
@@ -20,6 +21,8 @@ _LARGEST_NEWTON_STEP = 5.0
 _MAX_PAIR_SUMS = 2**18
 # Features are added up together, by one joint code, while they have at most this many combinations of bins.
 _MAX_JOINT_BINS = 2**12
+# Trees are applied together, as one deeper tree, while they have at most this many different splits.
+_MAX_MERGED_SPLITS = 12
 
 
 @dataclass(frozen=True)
@@ -79,34 +82,46 @@ class Slots:
         is_open = self.high == self.bounds[self.feature + 1]
         return list(zip(self.feature.tolist(), (self.low - self.bounds[self.feature]).tolist(), is_open.tolist()))
 
+    def passes(self, codes: Sequence[np.ndarray], split: int) -> np.ndarray:
+        """Which cells pass a split, given their codes by feature."""
+        feature, code, is_open = self.tests[split]
+        return codes[feature] >= code if is_open else codes[feature] == code
+
+    def leaves(self, codes: Sequence[np.ndarray], splits: Sequence[int]) -> np.ndarray:
+        """Each cell's leaf under some splits."""
+        leaf = np.zeros(len(codes[0]), np.min_scalar_type(2 ** len(splits) - 1))
+        for split in reversed(splits):
+            leaf += leaf
+            leaf += self.passes(codes, split).view(np.uint8)
+        return leaf
+
 
 # A tree while training: the numbers of its candidate splits, and its leaf values.
 Grown = tuple[list[int], np.ndarray]
 
 
 def grow(slots: Slots, settings: BoostSettings, patience: int | None) -> Search:
-    """Yield the trees so far and the next tree's splits so far, and be sent ``CellSums.measure`` over all cells.
+    """Yield the trees so far and the next tree's splits so far, and be sent ``CellSums.histogram`` over all cells.
 
-    Returns the ``trees``, their splits' ``gains`` and leaves' ``rows``, the validation loss and predicted total
-    before the first tree and after each (``judged``), and whether the loss ``diverged``.
+    Whenever its ``patience`` may have run out, it yields None for the splits, and is sent the validation loss after
+    each tree. Returns the ``trees``, their splits' ``gains``, and whether the loss ``diverged``.
     """
-    result = {"trees": [], "gains": [], "rows": [], "judged": [], "diverged": False}
+    result = {"trees": [], "gains": [], "diverged": False}
     trees, penalty, best_size = result["trees"], max(settings.l2_penalty, 1e-6), 1
-    while True:
-        histogram, last_rows, judged = yield trees, []
-        if not (np.isfinite(histogram).all() and np.isfinite(judged).all()):
+    while len(trees) < settings.n_trees:
+        if patience and len(trees) - best_size >= patience:
+            losses = yield trees, None
+            best_size = 1 + int(np.argmin(losses))
+            if len(trees) - best_size >= patience or not np.isfinite(losses).all():
+                break
+        histogram = yield trees, []
+        if not np.isfinite(histogram).all():
             return result | {"diverged": True}
-        result["judged"].append(judged)
-        if trees:
-            result["rows"].append(last_rows)
-            best_size = len(trees) if judged[0] < result["judged"][best_size][0] else best_size
-        if len(trees) == settings.n_trees or (patience and len(trees) - best_size >= patience):
-            return result
 
         splits, gains, leaves = [], [], histogram[:, :, : slots.bounds[1]].sum(axis=2)
         while len(splits) < settings.tree_depth and len(slots.low):
             if splits:
-                histogram, _, _ = yield trees, splits
+                histogram = yield trees, splits
             best, gain, parted = _best_split(histogram, leaves, slots, penalty)
             if not gain > 1e-9:
                 break
@@ -114,27 +129,30 @@ def grow(slots: Slots, settings: BoostSettings, patience: int | None) -> Search:
         newton_step = np.clip(leaves[0] / (leaves[1] + penalty), -_LARGEST_NEWTON_STEP, _LARGEST_NEWTON_STEP)
         trees.append((splits, settings.learning_rate * newton_step))
         result["gains"].append(gains)
+    return result
 
 
 def one_side_a_pass(search: Search, slots: Slots) -> Search:
-    """Run ``grow`` on requests that also name the lighter side of the last split, for ``CellSums.side_sums``.
+    """Run ``grow`` on requests that also name the lighter side of the last split, for ``CellSums.side``.
 
     The other side is what remains of each leaf. That halves every answer, and spares most cells the pass.
     """
     try:
         trees, splits = next(search)
         while True:
+            if splits is None:
+                trees, splits = search.send((yield trees, None, False, None))
             if not splits:
-                histogram, last_rows, judged, _ = yield trees, splits, False, None
+                histogram, _ = yield trees, splits, False, None
             else:
                 feature, split = slots.feature[splits[-1]], splits[-1]
                 curvature = np.abs(histogram[1]).sum(axis=0)
                 passing = curvature[slots.low[split] : slots.high[split]].sum()
                 few_pass = bool(2 * passing <= curvature[slots.bounds[feature] : slots.bounds[feature + 1]].sum())
-                lighter, *_ = yield trees, splits, False, few_pass
+                lighter, _ = yield trees, splits, False, few_pass
                 sides = [histogram - lighter, lighter]
                 histogram = np.concatenate(sides if few_pass else sides[::-1], axis=1)
-            trees, splits = search.send([histogram, last_rows, judged])
+            trees, splits = search.send(histogram)
     except StopIteration as finished:
         return finished.value
 
@@ -148,11 +166,13 @@ def two_levels_a_pass(search: Search, slots: Slots, tree_depth: int) -> Search:
     try:
         trees, splits = next(search)
         while True:
+            if splits is None:
+                trees, splits = search.send((yield trees, None, False, None))
             looks_ahead = len(splits) + 1 < tree_depth and n_pair_sums(slots, len(splits)) <= _MAX_PAIR_SUMS
-            histogram, last_rows, judged, pair_sums = yield trees, splits, looks_ahead, None
-            trees, splits = search.send([histogram, last_rows, judged])
+            histogram, pair_sums = yield trees, splits, looks_ahead, None
+            trees, splits = search.send(histogram)
             if looks_ahead and splits:
-                trees, splits = search.send([_divided(histogram, pair_sums, splits[-1], slots), last_rows, judged])
+                trees, splits = search.send(_divided(histogram, pair_sums, splits[-1], slots))
     except StopIteration as finished:
         return finished.value
 
@@ -192,104 +212,98 @@ def _best_split(histogram: np.ndarray, leaves: np.ndarray, slots: Slots, penalty
     return best, float(gains[best]), np.concatenate([failed[:, :, best], passed[:, :, best]], axis=1)
 
 
-class CellSums:
-    """Some of a trial's rating cells, of which the first ``n_train`` train it and the rest validate it.
+def merged_trees(trees: Sequence[Grown]) -> Iterator[Grown]:
+    """Fewer, deeper trees whose leaf values add up to the same."""
+    splits, steps = [], np.zeros(1)
+    for own, values in trees:
+        if splits and len({*splits, *own}) > _MAX_MERGED_SPLITS:
+            yield splits, steps
+            splits, steps = [], np.zeros(1)
+        splits = list(dict.fromkeys([*splits, *own]))
+        steps = (steps + values.take(_coarser_leaves(splits, own)).reshape(-1, len(steps))).ravel()
+    if trees:
+        yield splits, steps
+
+
+def _coarser_leaves(splits: list[int], some: list[int]) -> np.ndarray:
+    """For each leaf under ``splits``, the leaf under ``some`` of them that it lies in."""
+    bits = np.arange(2 ** len(splits))[:, None] >> np.array([splits.index(split) for split in some], np.intp) & 1
+    return bits @ 2 ** np.arange(len(some))
 
-    It carries their predictions forward from one request to the next, and leaves the given arrays as they are.
+
+def judge(cells: Mapping, trees: Sequence[Grown], intercept: float, slots: Slots, family: Family) -> list[np.ndarray]:
+    """The training rows in all leaves end to end, and two sums before the first tree and after each.
+
+    Validation cells add their loss and predicted total. Training cells, whose ``role`` is 0, add only their last score
+    and curvature, which show whether the last tree diverged.
     """
+    weight, total, n_rows = (cells[name].astype(float, copy=False) for name in ("weight", "total", "n_rows"))
+    eta, rows, judged = np.full(len(weight), intercept), [np.zeros(0)], np.zeros((len(trees) + 1, 2))
+    with np.errstate(all="ignore"):
+        for size, (splits, values) in enumerate([([], np.zeros(1)), *trees]):
+            leaf = slots.leaves(cells["codes"], splits).astype(np.intp)
+            eta += values.take(leaf)
+            if cells["role"]:
+                judged[size] = family.loss(weight, total, eta).sum(), (weight * family.mean(eta)).sum()
+            elif size:
+                rows.append(np.bincount(leaf, n_rows, len(values)))
+        if not cells["role"]:
+            judged[-1] = [values.sum() for values in family.derivatives(weight, total, eta)[:2]]
+    return [0.0 if cells["role"] else np.concatenate(rows), judged]
 
-    def __init__(self, cells: Mapping, slots: Slots, family: Family):
-        self.slots, self.family, self.n_applied = slots, family, 0
-        self.n_train, self.codes = cells["n_train"], list(cells["codes"])
-        self.n_rows, self.weight, self.total, self.eta = (cells[name] for name in ("n_rows", "weight", "total", "eta"))
-        self.splits: list[int] | None = None
-
-    def measure(self, trees: Sequence[Grown], splits: list[int]) -> list[np.ndarray]:
-        """Score and curvature per leaf and slot; the last tree's rows per leaf; validation loss and predicted total."""
-        with np.errstate(all="ignore"):
-            if self.splits is None or len(trees) > self.n_applied:
-                self._begin_tree(trees, splits)
-            for split in splits[len(self.splits) :]:
-                self._divide(split)
-        return [self.histogram, self.last_rows, self.judged]
-
-    def side_sums(self, trees: Sequence[Grown], splits: list[int], passes: bool) -> np.ndarray:
-        """Score and curvature per slot and leaf of the earlier splits, on one side of the last. Ends this view."""
-        rows = np.flatnonzero(self._passes(splits[-1])[: self.n_train] == passes)
-        self.codes, self.eta, self.splits = [c.take(rows) for c in self.codes], self.eta.take(rows), splits[:-1]
-        with np.errstate(all="ignore"):
-            self.apply(trees)
-            self.derivatives = self.family.derivatives(self.weight.take(rows), self.total.take(rows), self.eta)[:2]
-            self.leaf = self._leaves(self.splits).astype(np.intp)
-            return self._add_up(slice(len(rows)))
-
-    def apply(self, trees: Sequence[Grown]) -> np.ndarray | None:
-        """Add the trees that the predictions lack. Returns the cells' leaves in the last of those."""
-        leaf, self.eta = None, self.eta.copy()
-        for splits, values in trees[self.n_applied :]:
-            leaf = self._leaves(splits)
-            self.eta += values.take(leaf)
-        self.n_applied = len(trees)
-        return leaf
 
-    def pair_sums(self) -> np.ndarray:
-        """After ``measure``: score and curvature per leaf and pair of bins, for the ``Slots.pairs`` end to end."""
-        n_leaves, tables = 2 ** len(self.splits), []
+@dataclass(frozen=True)
+class CellSums:
+    """Some of the rating cells that train a model: their codes by feature, and their ``state`` under its trees."""
+
+    codes: Sequence[np.ndarray]
+    state: State
+    slots: Slots
+    family: Family
+
+    def side(self, split: int, passes: bool) -> "CellSums":
+        """The cells on one side of a split."""
+        rows = np.flatnonzero(self.slots.passes(self.codes, split) == passes)
+        return replace(self, codes=[c.take(rows) for c in self.codes], state=[s.take(rows) for s in self.state])
+
+    def after(self, trees: Sequence[tuple[list[int], list]]) -> "CellSums":
+        """The cells after more trees, each given by its splits and the family's ``moves`` for its leaf values."""
+        state = self.state
+        for splits, moves in trees:
+            state = self.family.moved(state, moves, self.slots.leaves(self.codes, splits).astype(np.intp))
+        return replace(self, state=state)
+
+    def histogram(self, splits: list[int]) -> np.ndarray:
+        """Score and curvature per leaf and slot."""
+        return self.family.newton_sums(self.state, partial(self._by_slot, splits))
+
+    def pair_sums(self, splits: list[int]) -> np.ndarray:
+        """Score and curvature per leaf and pair of bins, for the ``Slots.pairs`` end to end."""
+        return self.family.newton_sums(self.state, partial(self._by_pair, splits))
+
+    def _by_pair(self, splits: list[int], *terms: np.ndarray) -> np.ndarray:
+        n_leaves, leaf, tables = 2 ** len(splits), self.slots.leaves(self.codes, splits).astype(np.intp), []
         for a, b, n_a, n_b in self.slots.pairs():
-            place = (self.leaf * n_a + self.codes[a][: self.n_train]) * n_b + self.codes[b][: self.n_train]
-            sums = [np.bincount(place, values, n_leaves * n_a * n_b) for values in self.derivatives]
-            tables.append(np.reshape(sums, (2, n_leaves, -1)))
-        return np.concatenate([np.zeros((2, n_leaves, 0)), *tables], axis=2)
-
-    def _begin_tree(self, trees: Sequence[Grown], begun: list[int]) -> None:
-        self.last_rows = np.zeros(1)
-        if (leaf := self.apply(trees)) is not None:
-            self.last_rows = np.bincount(leaf[: self.n_train], self.n_rows[: self.n_train], len(trees[-1][1]))
-        training, validation = zip(*(np.split(sums, [self.n_train]) for sums in (self.weight, self.total, self.eta)))
-        predicted = (validation[0] * self.family.mean(validation[2])).sum()
-        self.judged = np.array([self.family.loss(*validation).sum(), predicted])
-        self.derivatives = self.family.derivatives(*training)[:2]
-        self.splits = list(begun)
-        self.leaf = self._leaves(begun)[: self.n_train].astype(np.intp)
-        self.histogram = self._add_up(slice(self.n_train))
-
-    def _leaves(self, splits: list[int]) -> np.ndarray:
-        leaf = np.zeros(len(self.eta), np.min_scalar_type(2 ** len(splits) - 1))
-        for split in reversed(splits):
-            leaf += leaf
-            leaf += self._passes(split).view(np.uint8)
-        return leaf
-
-    def _divide(self, split: int) -> None:
-        """Only the smaller side of the split is added up. The other side is what remains of each leaf."""
-        passes = self._passes(split)[: self.n_train]
-        passing = np.flatnonzero(passes)
-        few_pass = 2 * len(passing) <= self.n_train
-        smaller = self._add_up(passing if few_pass else np.flatnonzero(~passes))
-        sides = [self.histogram - smaller, smaller]
-        self.histogram = np.concatenate(sides if few_pass else sides[::-1], axis=1)
-        self.leaf[passing] += 2 ** len(self.splits)
-        self.splits.append(split)
-
-    def _passes(self, split: int) -> np.ndarray:
-        feature, code, is_open = self.slots.tests[split]
-        return self.codes[feature] >= code if is_open else self.codes[feature] == code
-
-    def _add_up(self, rows: np.ndarray | slice) -> np.ndarray:
-        n_leaves, leaf, sizes = 2 ** len(self.splits), self.leaf[rows], self.slots.sizes
-        derivatives = [values[rows] for values in self.derivatives]
-        histogram = np.empty((2, n_leaves, self.slots.bounds[-1]))
+            place = (leaf * n_a + self.codes[a]) * n_b + self.codes[b]
+            sums = [np.bincount(place, values, n_leaves * n_a * n_b) for values in terms]
+            tables.append(np.reshape(sums, (len(terms), n_leaves, -1)))
+        return np.concatenate([np.zeros((len(terms), n_leaves, 0)), *tables], axis=2)
+
+    def _by_slot(self, splits: list[int], *terms: np.ndarray) -> np.ndarray:
+        n_leaves, leaf, sizes = 2 ** len(splits), self.slots.leaves(self.codes, splits), self.slots.sizes
+        histogram = np.empty((len(terms), n_leaves, self.slots.bounds[-1]))
         for bundle in self.slots.bundles:
             # A joint table pays only if it has fewer entries than there are cells.
             is_dense = n_leaves * math.prod(sizes[feature] for feature in bundle) < len(leaf)
             for features in [bundle] if is_dense else [[feature] for feature in bundle]:
-                joint = self.codes[features[0]][rows]
-                for feature in features[1:]:
-                    joint = joint * np.uint16(sizes[feature]) + self.codes[feature][rows]
-                n_joint = math.prod(sizes[feature] for feature in features)
-                place = leaf * n_joint + joint
-                for sums, values in zip(histogram, derivatives):
-                    table = np.bincount(place, values, n_leaves * n_joint)
+                n_places = n_leaves * math.prod(sizes[feature] for feature in features)
+                place = leaf.astype(np.min_scalar_type(n_places))
+                for feature in features:
+                    place *= sizes[feature]
+                    place += self.codes[feature]
+                place = place.astype(np.intp)
+                for sums, values in zip(histogram, terms):
+                    table = np.bincount(place, values, n_places)
                     for feature in features:
                         table = table.reshape(n_leaves, sizes[feature], -1)
                         sums[:, self.slots.bounds[feature] : self.slots.bounds[feature + 1]] = table.sum(axis=2)

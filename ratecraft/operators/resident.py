@@ -6,13 +6,15 @@ own iterative fits. They are also checkpointed to the shared folder, from which
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 from functools import partial
 from itertools import islice
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, cloudpickle
+from pyspark import RDD, Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 
 from ratecraft.operators.passes import FEW_TASKS, add_parts
@@ -44,10 +46,8 @@ class ResidentBlocks:
         part_bytes: Callable[[object, int], int] | None = None,
     ):
         shared_folder(rows.sparkSession)
-        self._work = rows.sparkSession.sparkContext.broadcast(_WithCode({"measure": measure, "update": update}))
         packed = rows.mapInArrow(partial(_pickled, pack or column_blocks), "block binary")
-        self._blocks = _stored(packed.rdd.map(lambda row: pickle.loads(row.block)))
-        self.n_tasks, self._part_bytes = self._blocks.getNumPartitions(), part_bytes
+        self._hold(packed.rdd.map(lambda row: pickle.loads(row.block)), part_bytes, measure=measure, update=update)
 
     def __enter__(self) -> Self:
         return self
@@ -56,10 +56,30 @@ class ResidentBlocks:
         self._blocks.unpersist()
         self._work.unpersist()
 
+    @contextmanager
+    def derived(
+        self,
+        convert: Callable[[Block], Iterable[Block]],
+        prepare: Callable[[object], object],
+        measure: Callable[[object, Block], Sequence[np.ndarray]],
+        update: Callable[[object, Block], Block],
+        part_bytes: Callable[[object, int], int],
+    ) -> Iterator[Self]:
+        """Hold what ``convert`` makes of each block too, for passes that need only a part of the table.
+
+        Each task turns a request into what ``measure`` and ``update`` take with one call of ``prepare``.
+        """
+        other = copy(self)
+        other._hold(self._blocks.flatMap(convert), part_bytes, prepare=prepare, measure=measure, update=update)
+        try:
+            yield other
+        finally:
+            other.__exit__()
+
     def add_up(self, request: object) -> list[np.ndarray]:
         """The sum of ``measure`` over all blocks. Many or large parts are combined on the executors first."""
-        work = self._work
-        parts = self._blocks.mapPartitions(lambda own: [add_parts(work.value["measure"](request, b) for b in own)])
+        measured = partial(_on_each_block, self._work, "measure", request)
+        parts = self._blocks.mapPartitions(lambda own: [add_parts(measured(own))])
         if self.n_tasks > FEW_TASKS:
             return parts.treeReduce(lambda *two: add_parts(filter(None, two)))
         if self._part_bytes and self.n_tasks > 1 and self._part_bytes(request, self.n_tasks) > _DIRECT_BYTES:
@@ -68,10 +88,14 @@ class ResidentBlocks:
 
     def advance(self, request: object) -> None:
         """Replace every block by its ``update``."""
-        work, before = self._work, self._blocks
-        self._blocks = _stored(before.map(lambda block: work.value["update"](request, block)))
+        before = self._blocks
+        self._blocks = _stored(before.mapPartitions(partial(_on_each_block, self._work, "update", request)))
         before.unpersist()
 
+    def _hold(self, blocks: RDD, part_bytes: Callable[[object, int], int] | None, **work: Callable | None) -> None:
+        self._work, self._blocks = blocks.context.broadcast(_WithCode(work)), _stored(blocks)
+        self.n_tasks, self._part_bytes = blocks.getNumPartitions(), part_bytes
+
 
 class _WithCode:
     """Unpickles as the given value. A plain broadcast names its functions, and so needs this package installed."""
@@ -83,6 +107,11 @@ class _WithCode:
         return pickle.loads, (self.pickled,)
 
 
+def _on_each_block(work: Broadcast, name: str, request: object, blocks: Iterable[Block]) -> Iterator:
+    prepared = work.value["prepare"](request) if "prepare" in work.value else request
+    return (work.value[name](prepared, block) for block in blocks)
+
+
 def _stored(blocks: RDD) -> RDD:
     blocks.cache().checkpoint()
     blocks.count()
