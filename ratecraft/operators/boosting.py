@@ -141,7 +141,7 @@ class RatingCells:
         """
         own_bins = zip(trials, coarser or [self.bins] * len(trials), strict=True)
         fits = [_start(trial, bins, self.family, self.totals) for trial, bins in own_bins]
-        _train(self, fits, patience, sum(not fit.failure for fit in fits))
+        _train(self, fits, patience)
         return fits
 
 
@@ -199,10 +199,29 @@ def boost_with_early_stopping(
     seed: int = DEFAULT_SEED,
 ) -> TreeEnsemble:
     """Train on all rows, keeping as many trees as suit a twin model judged on a fifth of them set aside."""
+    return boost_losses_with_early_stopping(rows, response, [response.family], features, key, settings, seed)[0]
+
+
+def boost_losses_with_early_stopping(
+    rows: DataFrame,
+    response: Response,
+    families: Sequence[Family],
+    features: Sequence[str],
+    key: str,
+    settings: BoostSettings = BoostSettings(),
+    seed: int = DEFAULT_SEED,
+) -> list[TreeEnsemble]:
+    """``boost_with_early_stopping`` under each family's loss. All of them share the scans, cells and passes."""
     set_aside = (uniform(key, "early stopping", seed) < 0.2).cast("int")
     trials = [Trial([0, 1], settings=settings), Trial([0], [1], settings)]
-    whole, twin = boost(rows, response, features, set_aside, trials, patience=50)
-    return whole.model(None if twin.failure else twin.best_size)
+    used = rows.where(set_aside.isNotNull())
+    cells, fits = RatingCells.of(used, response, Bins.learn(used, features), set_aside), []
+    for family in families:
+        by_part = replace(response, family=family).cells(used, [set_aside]).drop("squares")
+        totals = cells.totals if family == cells.family else by_part.collect()
+        fits += [_start(trial, cells.bins, family, totals) for trial in trials]
+    _train(cells, fits, patience=50)
+    return [whole.model(None if twin.failure else twin.best_size) for whole, twin in zip(fits[::2], fits[1::2])]
 
 
 def _start(trial: Trial, bins: Bins, family: Family, totals: Sequence[Sequence[float]]) -> BoostedFit:
@@ -219,7 +238,7 @@ def _start(trial: Trial, bins: Bins, family: Family, totals: Sequence[Sequence[f
     return BoostedFit(trial, bins, family, intercept, *sizes, [2 * excess_loss / valid_weight] if n_valid else [])
 
 
-def _train(cells: RatingCells, fits: Sequence[BoostedFit], patience: int | None, n_trials: int) -> None:
+def _train(cells: RatingCells, fits: Sequence[BoostedFit], patience: int | None) -> None:
     """Finish the fits that have training rows. Those that must get the same trees grow them once."""
     alike = defaultdict(list)
     for fit in fits:
@@ -232,6 +251,7 @@ def _train(cells: RatingCells, fits: Sequence[BoostedFit], patience: int | None,
     training = _Training([_shared_model(own, cells.bins, patience) for own in alike.values()])
     own = _ModelCells.of(cells.cells, list(cells.bins.splits), training.models)
     n_tasks = _n_tasks(cells.cells)
+    n_trials = sum(not fit.failure for fit in fits if fit.family == fits[0].family)
     is_spread = _is_spread(own, n_tasks, n_trials)
     results = _pass_by_pass(training, own, max(n_tasks, 2)) if is_spread else _model_by_model(training, own)
     for sharing, grown in zip(alike.values(), results, strict=True):

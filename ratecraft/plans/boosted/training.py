@@ -11,7 +11,14 @@ from ratecraft.functions.columns import band, one_row_each, positive
 from ratecraft.functions.deviance import GAMMA, TWEEDIE
 from ratecraft.functions.draws import DEFAULT_SEED, uniform
 from ratecraft.operators import validation
-from ratecraft.operators.boosting import Trial, boost, boost_folds, boost_one, boost_with_early_stopping
+from ratecraft.operators.boosting import (
+    Trial,
+    boost,
+    boost_folds,
+    boost_losses_with_early_stopping,
+    boost_one,
+    boost_with_early_stopping,
+)
 from ratecraft.operators.families import LogLink, Response
 from ratecraft.operators.growing import BoostSettings
 from ratecraft.operators.metrics import cost_errors
@@ -125,13 +132,12 @@ def severity_loss_comparison(
     """The latest year's errors of boosted severity models trained under Gamma, Tweedie and squared loss."""
     claims = claim_costs(read_table(spark, data_dir, "motor_policies"), SEVERITY_FEATURES)
     is_test = F.col("accident_year") == latest_year(claims)
-
-    def predictions(loss: str) -> dict[str, object]:
-        response = Response(LogLink(SEVERITY_LOSSES[loss]), "incurred", "claim_count")
-        model = boost_with_early_stopping(claims.where(~is_test), response, SEVERITY_FEATURES, "policy_id", settings)
-        return {"loss": loss, "sev_pred": model.predict()}
-
-    scored = claims.where(is_test).select("*", one_row_each(map(predictions, SEVERITY_LOSSES)))
+    families = [LogLink(power) for power in SEVERITY_LOSSES.values()]
+    models = boost_losses_with_early_stopping(
+        claims.where(~is_test), Response.severity(), families, SEVERITY_FEATURES, "policy_id", settings
+    )
+    predictions = ({"loss": loss, "sev_pred": model.predict()} for loss, model in zip(SEVERITY_LOSSES, models))
+    scored = claims.where(is_test).select("*", one_row_each(predictions))
     return cost_errors(scored, "sev_pred", "claim_count", "incurred", ["loss"])
 
 

@@ -11,9 +11,10 @@ from pytest import approx
 from ratecraft.operators import boosting
 from ratecraft.operators.binning import Bins
 from ratecraft.operators.boosting import RatingCells, Trial
-from ratecraft.operators.families import Response
+from ratecraft.operators.families import LogLink, Response
 from ratecraft.operators.growing import BoostSettings
 from ratecraft.operators.resident import ResidentBlocks
+from ratecraft.plans.boosted import training
 from ratecraft.session import configured
 from tests import brute
 from tests.test_boosting import boost_rows
@@ -72,3 +73,18 @@ def test_folds_that_train_alike_grow_one_model_from_its_training_cells_alone(row
     assert max(read[:-1]) < (len(FEATURES) + 9) * N_CELLS
     assert [fit.deviance for fit in fits] == approx([deviance_on_rows(rows, trial) for trial in trials], rel=1e-10)
     assert all(tree.leaf_weights.sum() == N_CELLS for fit in fits for tree in fit.trees)
+
+
+def test_the_severity_losses_share_their_passes(spark, odd, passes):
+    training.severity_loss_comparison(spark, odd, settings=BoostSettings(n_trees=1))
+    assert len(passes) == 5 + 1
+
+
+def test_losses_trained_together_equal_those_trained_alone(spark, rows, passes):
+    frame, families = spark.createDataFrame(rows.assign(y=rows.y + 0.5).reset_index()), [LogLink(2.0), LogLink(0.0)]
+    rest = FEATURES, "index", BoostSettings(n_trees=3, tree_depth=2)
+    together = boosting.boost_losses_with_early_stopping(frame, Response.severity("y", "w"), families, *rest)
+    for family, shared in zip(families, together, strict=True):
+        alone = boosting.boost_with_early_stopping(frame, Response(family, "y", "w"), *rest)
+        for tree, expected in zip(shared.trees, alone.trees, strict=True):
+            assert tree.splits == expected.splits and tree.leaf_values == approx(expected.leaf_values)
