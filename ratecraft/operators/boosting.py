@@ -39,14 +39,14 @@ from ratecraft.operators.joins import broadcast_limit
 from ratecraft.operators.passes import Search, add_parts, in_lockstep
 from ratecraft.operators.resident import Block, ResidentBlocks, column_blocks, narrowed
 from ratecraft.operators.trees import Tree, TreeEnsemble
-from ratecraft.session import materialise, small_frame
+from ratecraft.session import configured, materialise, small_frame
 
 SPREAD_SETTING = "spark.ratecraft.spreadTraining"
 
 # A task with fewer cells than these would spend longer starting than adding them up.
 _CELLS_PER_TASK = 2**15
 # After this many passes the cells are stored with their current predictions, so no pass replays many trees.
-_PASSES_PER_CHECKPOINT = 50
+_PASSES_PER_CHECKPOINT = 40
 # Sums for pairs of bins save passes, but are a hundred times larger. Only a training that sends this few uses them.
 _LOOK_AHEAD_BYTES = 2**26
 # What a task holds per cell beside its codes: rows, weight, total and prediction.
@@ -56,6 +56,8 @@ _CELLS_PER_BLOCK = 2**17
 # Cells without a total need only half the sums. From this many on, that is worth a block of their own.
 _FEW_CELLS = 2**11
 _SUMS = ("n_rows", "weight", "total")
+# The searches for all features' bins would be fused into one method, too long for the JVM to compile.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 @dataclass
@@ -128,7 +130,8 @@ class RatingCells:
     def of(cls, rows: DataFrame, response: Response, bins: Bins, part: Column) -> "RatingCells":
         """Add up the rows that have the same codes and ``part``."""
         codes = [F.col(code).alias(feature) for code, feature in zip(bins.code_columns(), bins.splits)]
-        cells = materialise(response.cells(bins.with_codes(rows), [*codes, part.alias("part")]).drop("squares"))
+        with configured(rows.sparkSession, _SHORT_METHODS):
+            cells = materialise(response.cells(bins.with_codes(rows), [*codes, part.alias("part")]).drop("squares"))
         totals = cells.groupBy("part").sum("n_rows", "weight", "total", "least_loss").collect()
         return cls(bins, response.family, cells.drop("least_loss"), totals)
 
@@ -248,8 +251,10 @@ def _train(cells: RatingCells, fits: Sequence[BoostedFit], patience: int | None)
             alike[frozenset(fit.trial.train), stopped_by, fit.trial.settings, fit.family, splits].append(fit)
     if not alike:
         return
-    training = _Training([_shared_model(own, cells.bins, patience) for own in alike.values()])
-    own = _ModelCells.of(cells.cells, list(cells.bins.splits), training.models)
+    models = [_shared_model(own, cells.bins, patience) for own in alike.values()]
+    largest = {"_model": len(models), "_role": len(fits)} | {name: len(own) for name, own in cells.bins.splits.items()}
+    training = _Training(models, _bit_fields(largest))
+    own = _ModelCells.of(cells.cells, training.fields, models)
     n_tasks = _n_tasks(cells.cells)
     n_trials = sum(not fit.failure for fit in fits if fit.family == fits[0].family)
     is_spread = _is_spread(own, n_tasks, n_trials)
@@ -296,40 +301,68 @@ def _shared_model(fits: Sequence[BoostedFit], bins: Bins, patience: int | None)
     return _Model(roles, trial.settings, first.family, first.intercept, patience if trial.valid else None, *coding)
 
 
+def _bit_fields(largest: Mapping[str, int]) -> dict[str, tuple[str, int, int]]:
+    """Place small numbers side by side in long columns: each gets a column, a first bit and a number of bits."""
+    fields, word, first = {}, 0, 0
+    for name, number in largest.items():
+        if first + number.bit_length() > 63:
+            word, first = word + 1, 0
+        fields[name] = f"_word{word}", first, number.bit_length()
+        first += number.bit_length()
+    return fields
+
+
 @dataclass(frozen=True)
 class _ModelCells:
-    """Each numbered ``_model`` has ``sizes`` cells by ``_role``, which are told apart only by their codes."""
+    """Each numbered ``_model`` has ``sizes`` cells by ``_role``, which are told apart only by their codes.
+
+    All of these are packed into ``words``, as every column costs time in shuffles and on the way to Python.
+    """
 
     cells: DataFrame
-    features: Sequence[str]
+    words: Sequence[str]
+    model: Column
+    n_features: int
     sizes: Sequence[Sequence[int]]
 
     @classmethod
-    def of(cls, cells: DataFrame, features: Sequence[str], models: Sequence[_Model]) -> "_ModelCells":
+    def of(cls, cells: DataFrame, fields: Mapping[str, tuple], models: Sequence[_Model]) -> "_ModelCells":
         """Merge the parts. A cell is shuffled once for that, however many models and roles select its part."""
+        (_, (head, _, model_bits)), _, *features = fields.items()
+        words = defaultdict(lambda: F.lit(0))
+        for name, (word, first, _) in features:
+            words[word] += F.shiftleft(F.col(name).cast("long"), first)
         views = list(dict.fromkeys(parts for model in models for parts in model.roles))
         selected = (F.col("part").isin(sorted(parts)) for parts in views)
         sums = (F.struct(*(F.sum(F.when(own, F.col(name))).alias(name) for name in _SUMS)) for own in selected)
-        merged = materialise(cells.groupBy(*features).agg(F.array(*sums).alias("_sums")))
+        merged = materialise(cells.withColumns(words).groupBy(*words).agg(F.array(*sums).alias("_sums")))
         counts = merged.agg(*(F.count(F.col("_sums")[view]["n_rows"]) for view in range(len(views)))).first()
-        uses = [(views.index(own), n, role) for n, model in enumerate(models) for role, own in enumerate(model.roles)]
-        numbers = F.broadcast(small_frame(cells.sparkSession, uses, "_view int, _model int, _role int"))
-        by_view = merged.select(*features, F.posexplode("_sums").alias("_view", "_sums"))
-        used = by_view.where(F.col("_sums.n_rows").isNotNull()).join(numbers, "_view")
         sizes = [[counts[views.index(parts)] for parts in model.roles] for model in models]
-        return cls(used.select("_model", "_role", *features, "_sums.*"), features, sizes)
+
+        uses = [
+            (views.index(parts), number + (role << model_bits))
+            for number, model in enumerate(models)
+            for role, parts in enumerate(model.roles)
+        ]
+        used = (
+            merged.select(*words, F.posexplode("_sums").alias("_view", "_sums"))
+            .where(F.col("_sums.n_rows").isNotNull())
+            .join(F.broadcast(small_frame(cells.sparkSession, uses, "_view int, _use long")), "_view")
+            .withColumn(head, F.col(head) + F.col("_use"))
+        )
+        number = (F.col(head) % 2**model_bits).cast("int")
+        return cls(used.select(*words, "_sums.*"), list(words), number, len(features), sizes)
 
     def fit_one_task(self) -> bool:
         """Whether every model's cells, as a task holds them, are within the ``broadcast_limit``."""
-        most = max(map(sum, self.sizes))
-        return most * (_CELL_BYTES + len(self.features)) <= broadcast_limit(self.cells.sparkSession)
+        return max(map(sum, self.sizes)) * (_CELL_BYTES + self.n_features) <= broadcast_limit(self.cells.sparkSession)
 
     def dealt(self, n_tasks: int) -> DataFrame:
         """Lay the models end to end and give each task as many training cells, so that it answers for few models."""
         ends = np.cumsum([0, *(sizes[0] for sizes in self.sizes)])
         edges = F.lit((ends * n_tasks / ends[-1]).tolist())
-        start, end = edges[F.col("_model")], edges[F.col("_model") + 1]
-        spot = F.pmod(F.xxhash64(*self.features), F.lit(2**20)) / 2**20
+        start, end = edges[self.model], edges[self.model + 1]
+        spot = F.pmod(F.xxhash64(*self.words), F.lit(2**20)) / 2**20
         return self.cells.repartitionById(n_tasks, F.floor(start + spot * (end - start)).cast("int"))
 
 
@@ -343,6 +376,7 @@ class _Training:
     """
 
     models: Sequence[_Model]
+    fields: Mapping[str, tuple[str, int, int]]
     looks_ahead: bool = False
 
     def run(self, numbers: Sequence[int], measure: Callable[[list], list], judge: Callable[[list], list]) -> list[dict]:
@@ -365,8 +399,11 @@ class _Training:
     def requests(self, number: int) -> Search:
         """``grow`` in passes, with the model's number on each request."""
         model = self.models[number]
-        search, slots, depth = grow(model.slots, model.settings, model.patience), model.slots, model.settings.tree_depth
-        search = two_levels_a_pass(search, slots, depth) if self.looks_ahead else one_side_a_pass(search, slots)
+        search = grow(model.slots, model.settings, model.patience)
+        if self.looks_ahead:
+            search = two_levels_a_pass(search, model.slots, model.settings.tree_depth)
+        else:
+            search = one_side_a_pass(search, model.slots, model.settings)
         answer = None
         try:
             while True:
@@ -395,7 +432,7 @@ class _Training:
         """Blocks of one model and role each."""
         pieces = defaultdict(list)
         for columns in column_blocks(batches):
-            numbers, roles = columns.pop("_model"), columns.pop("_role")
+            numbers, roles = self._unpacked(columns, "_model"), self._unpacked(columns, "_role")
             for number in np.flatnonzero(np.bincount(numbers)).tolist():
                 for role in np.flatnonzero(np.bincount(roles[numbers == number])).tolist():
                     rows = np.flatnonzero((numbers == number) & (roles == role))
@@ -452,6 +489,7 @@ class _Training:
     def _block(self, number: int, role: int, pieces: Sequence[Block]) -> Block:
         slots, recoding = self.models[number].slots, self.models[number].recoding
         cells = {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
+        cells |= {name: self._unpacked(cells, name) for name in slots.names}
         cells |= {name: codes.take(cells[name]) for name, codes in recoding.items()}
         total = cells["total"]
         is_count = np.all((np.abs(total) < 2**31) & (total == np.floor(total)))
@@ -464,6 +502,10 @@ class _Training:
             "total": narrowed(total.astype(np.int64)) if is_count else total,
         }
 
+    def _unpacked(self, columns: Block, name: str) -> np.ndarray:
+        word, first, n_bits = self.fields[name]
+        return (columns[word].astype(np.int64) >> first) & (2**n_bits - 1)
+
     def _moves(self, number: int, trees: list) -> list[tuple]:
         return [(splits, self.models[number].family.moves(steps)) for splits, steps in merged_trees(trees)]
 
@@ -531,5 +573,5 @@ def _model_by_model(training: _Training, own: _ModelCells) -> list[dict]:
             (grown,) = training.run([packed[0]["number"]], measure, judge)
             yield pa.record_batch({"model": [packed[0]["number"]], "grown": [pickle.dumps(grown)]})
 
-    results = own.cells.repartitionById(len(own.sizes), "_model").mapInArrow(train, "model long, grown binary")
+    results = own.cells.repartitionById(len(own.sizes), own.model).mapInArrow(train, "model long, grown binary")
     return [pickle.loads(grown) for _, grown in sorted(results.collect())]

@@ -23,6 +23,8 @@ _MAX_PAIR_SUMS = 2**18
 _MAX_JOINT_BINS = 2**12
 # Trees are applied together, as one deeper tree, while they have at most this many different splits.
 _MAX_MERGED_SPLITS = 12
+# A tree's first pass tells the cells apart by this many splits that it is likely to choose.
+_LIKELY_SPLITS = 3
 
 
 @dataclass(frozen=True)
@@ -132,18 +134,26 @@ def grow(slots: Slots, settings: BoostSettings, patience: int | None) -> Search:
     return result
 
 
-def one_side_a_pass(search: Search, slots: Slots) -> Search:
+def one_side_a_pass(search: Search, slots: Slots, settings: BoostSettings) -> Search:
     """Run ``grow`` on requests that also name the lighter side of the last split, for ``CellSums.side``.
 
-    The other side is what remains of each leaf. That halves every answer, and spares most cells the pass.
+    The other side is what remains of each leaf. That halves every answer, and spares most cells the pass. A tree's
+    first request is for the leaves of some likely splits: as long as the tree chooses among those, its exact sums are
+    already there. A wrong guess costs a request, and never changes a split.
     """
+    histogram = None
     try:
         trees, splits = next(search)
         while True:
             if splits is None:
                 trees, splits = search.send((yield trees, None, False, None))
             if not splits:
-                histogram, _ = yield trees, splits, False, None
+                likely = _likely_splits(histogram, trees[-1], slots, settings) if trees else []
+                foreseen, _ = yield trees, likely, False, None
+            if set(splits) <= set(likely):
+                histogram = np.zeros((2, 2 ** len(splits), slots.bounds[-1]))
+                with np.errstate(all="ignore"):
+                    np.add.at(histogram, (slice(None), _coarser_leaves(likely, splits)), foreseen)
             else:
                 feature, split = slots.feature[splits[-1]], splits[-1]
                 curvature = np.abs(histogram[1]).sum(axis=0)
@@ -157,6 +167,36 @@ def one_side_a_pass(search: Search, slots: Slots) -> Search:
         return finished.value
 
 
+def _likely_splits(histogram: np.ndarray, tree: Grown, slots: Slots, settings: BoostSettings) -> list[int]:
+    """Guess the next tree's first splits from the last tree and its last histogram."""
+    splits, values = tree
+    if not splits:
+        return []
+    with np.errstate(all="ignore"):
+        if histogram.shape[1] < len(values):
+            histogram = _roughly_divided(histogram, splits[-1], slots)
+        score, curvature = histogram
+        likely, histogram = [], np.stack([score - curvature * values[:, None], curvature]).sum(axis=1, keepdims=True)
+        for _ in range(min(_LIKELY_SPLITS, settings.tree_depth - 1)):
+            leaves = histogram[:, :, : slots.bounds[1]].sum(axis=2)
+            likely.append(_best_split(histogram, leaves, slots, max(settings.l2_penalty, 1e-6))[0])
+            histogram = _roughly_divided(histogram, likely[-1], slots)
+    return list(dict.fromkeys(likely))
+
+
+def _roughly_divided(histogram: np.ndarray, split: int, slots: Slots) -> np.ndarray:
+    """The histogram after one more split, if within each leaf its feature were independent of the others."""
+    feature = slots.feature[split]
+    own, passing = slice(*slots.bounds[feature : feature + 2]), slice(slots.low[split], slots.high[split])
+    whole, part = (histogram[:, :, some].sum(axis=2, keepdims=True) for some in (own, passing))
+    curvature = np.abs(whole[1]) + 1e-6
+    passed = histogram * (part[1] / curvature)
+    passed[0] += (part[0] - whole[0] * part[1] / curvature) * histogram[1] / curvature
+    passed[:, :, own] = 0
+    passed[:, :, passing] = histogram[:, :, passing]
+    return np.concatenate([histogram - passed, passed], axis=1)
+
+
 def two_levels_a_pass(search: Search, slots: Slots, tree_depth: int) -> Search:
     """Run ``grow`` with fewer requests, each of which also says whether it wants ``CellSums.pair_sums``.
 

@@ -88,3 +88,21 @@ def test_losses_trained_together_equal_those_trained_alone(spark, rows, passes):
         alone = boosting.boost_with_early_stopping(frame, Response(family, "y", "w"), *rest)
         for tree, expected in zip(shared.trees, alone.trees, strict=True):
             assert tree.splits == expected.splits and tree.leaf_values == approx(expected.leaf_values)
+
+
+def test_foreseen_splits_save_passes_and_change_no_tree(rows, cells, passes):
+    trial = Trial([0, 1], [2], BoostSettings(n_trees=12, tree_depth=4, learning_rate=0.1))
+    (fit,) = cells.boost([trial])
+    assert len(passes) <= 12 * 2
+    assert fit.deviance == approx(deviance_on_rows(rows, trial), rel=1e-10)
+
+
+def test_codes_too_wide_for_one_number_keep_their_features(spark):
+    random, names = np.random.default_rng(7), [f"x{number}" for number in range(24)]
+    wide = pd.DataFrame(random.integers(0, 6, (500, len(names))), columns=names).assign(w=random.uniform(1, 2, 500))
+    wide["y"] = random.poisson(np.exp(1.0 * (wide.x0 > 2) + 1.0 * (wide.x20 > 3) - 1.0 * (wide.x23 > 1)))
+    frame, settings = spark.createDataFrame(wide), BoostSettings(n_trees=4, tree_depth=3)
+    model = boosting.boost_one(frame, Response.frequency("y", "w"), names, settings).model()
+    splits = [wide[name] > cut for name in names for cut in range(5)]
+    expected = boost_rows(wide.assign(y=wide.y / wide.w), 1, 1.0, settings, splits)
+    assert [mean for (mean,) in frame.select(model.predict()).collect()] == approx(expected)
