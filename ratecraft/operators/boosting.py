@@ -223,7 +223,7 @@ def boost_losses_with_early_stopping(
         by_part = replace(response, family=family).cells(used, [set_aside]).drop("squares")
         totals = cells.totals if family == cells.family else by_part.collect()
         fits += [_start(trial, cells.bins, family, totals) for trial in trials]
-    _train(cells, fits, patience=50)
+    _train(cells, fits, patience=50, has_twins=True)
     return [whole.model(None if twin.failure else twin.best_size) for whole, twin in zip(fits[::2], fits[1::2])]
 
 
@@ -241,7 +241,7 @@ def _start(trial: Trial, bins: Bins, family: Family, totals: Sequence[Sequence[f
     return BoostedFit(trial, bins, family, intercept, *sizes, [2 * excess_loss / valid_weight] if n_valid else [])
 
 
-def _train(cells: RatingCells, fits: Sequence[BoostedFit], patience: int | None) -> None:
+def _train(cells: RatingCells, fits: Sequence[BoostedFit], patience: int | None, has_twins: bool = False) -> None:
     """Finish the fits that have training rows. Those that must get the same trees grow them once."""
     alike = defaultdict(list)
     for fit in fits:
@@ -253,7 +253,7 @@ def _train(cells: RatingCells, fits: Sequence[BoostedFit], patience: int | None)
         return
     models = [_shared_model(own, cells.bins, patience) for own in alike.values()]
     largest = {"_model": len(models), "_role": len(fits)} | {name: len(own) for name, own in cells.bins.splits.items()}
-    training = _Training(models, _bit_fields(largest))
+    training = _Training(models, _bit_fields(largest), has_twins)
     own = _ModelCells.of(cells.cells, training.fields, models)
     n_tasks = _n_tasks(cells.cells)
     n_trials = sum(not fit.failure for fit in fits if fit.family == fits[0].family)
@@ -372,11 +372,13 @@ class _Training:
 
     A request for sums is a model's number, its trees, the splits that make the leaves, whether it wants sums for pairs
     of bins, and the side of the last split that it wants, if only one. A request for a judgement is a model's number,
-    its trees, and whether they are finished.
+    its trees, and whether they are finished. With ``has_twins``, no model needs more trees than the one of its family
+    that stopped early.
     """
 
     models: Sequence[_Model]
     fields: Mapping[str, tuple[str, int, int]]
+    has_twins: bool
     looks_ahead: bool = False
 
     def run(self, numbers: Sequence[int], measure: Callable[[list], list], judge: Callable[[list], list]) -> list[dict]:
@@ -392,14 +394,16 @@ class _Training:
             found |= {number: judged[1, 1:, 0] for number, (_, judged) in answers(judge, waiting).items()}
             return [found[number] for number, *_ in requests]
 
-        grown = in_lockstep([self.requests(number) for number in numbers], evaluate)
+        stopped_at: dict[Family, int] = {}
+        grown = in_lockstep([self.requests(number, stopped_at) for number in numbers], evaluate)
         finals = answers(judge, [(number, own["trees"], True) for number, own in zip(numbers, grown)])
         return [own | {"rows": rows, "judged": judged} for own, (rows, judged) in zip(grown, finals.values())]
 
-    def requests(self, number: int) -> Search:
+    def requests(self, number: int, stopped_at: dict[Family, int]) -> Search:
         """``grow`` in passes, with the model's number on each request."""
         model = self.models[number]
-        search = grow(model.slots, model.settings, model.patience)
+        n_wanted = partial(stopped_at.get, model.family, model.settings.n_trees)
+        search = grow(model.slots, model.settings, model.patience, n_wanted)
         if self.looks_ahead:
             search = two_levels_a_pass(search, model.slots, model.settings.tree_depth)
         else:
@@ -409,6 +413,8 @@ class _Training:
             while True:
                 answer = yield number, *search.send(answer)
         except StopIteration as finished:
+            if self.has_twins and model.patience and not finished.value["diverged"]:
+                stopped_at[model.family] = len(finished.value["trees"])
             return finished.value
 
     def look_ahead_bytes(self, n_tasks: int) -> int:

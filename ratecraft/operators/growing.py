@@ -6,7 +6,7 @@ Validation losses and the rows per leaf have no say in a split, and are left to
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import combinations
@@ -102,19 +102,22 @@ class Slots:
 Grown = tuple[list[int], np.ndarray]
 
 
-def grow(slots: Slots, settings: BoostSettings, patience: int | None) -> Search:
+def grow(slots: Slots, settings: BoostSettings, patience: int | None, n_wanted: Callable[[], int]) -> Search:
     """Yield the trees so far and the next tree's splits so far, and be sent ``CellSums.histogram`` over all cells.
 
     Whenever its ``patience`` may have run out, it yields None for the splits, and is sent the validation loss after
-    each tree. Returns the ``trees``, their splits' ``gains``, and whether the loss ``diverged``.
+    each tree. ``n_wanted`` tells how many trees are of use, which may fall on the way. Returns the ``trees``, their
+    splits' ``gains``, and whether the loss ``diverged``.
     """
     result = {"trees": [], "gains": [], "diverged": False}
     trees, penalty, best_size = result["trees"], max(settings.l2_penalty, 1e-6), 1
-    while len(trees) < settings.n_trees:
+    while len(trees) < n_wanted():
         if patience and len(trees) - best_size >= patience:
             losses = yield trees, None
+            if not np.isfinite(losses).all():
+                return result | {"diverged": True}
             best_size = 1 + int(np.argmin(losses))
-            if len(trees) - best_size >= patience or not np.isfinite(losses).all():
+            if len(trees) - best_size >= patience:
                 break
         histogram = yield trees, []
         if not np.isfinite(histogram).all():

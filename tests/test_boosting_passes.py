@@ -106,3 +106,13 @@ def test_codes_too_wide_for_one_number_keep_their_features(spark):
     splits = [wide[name] > cut for name in names for cut in range(5)]
     expected = boost_rows(wide.assign(y=wide.y / wide.w), 1, 1.0, settings, splits)
     assert [mean for (mean,) in frame.select(model.predict()).collect()] == approx(expected)
+
+
+def test_no_sums_are_fetched_for_trees_that_early_stopping_has_ruled_out(spark, rows, passes):
+    noise = rows[::20].reset_index().assign(y=lambda some: np.random.default_rng(8).gamma(2, size=len(some)))
+    arguments = spark.createDataFrame(noise), Response.severity("y", "w"), FEATURES, "index", BoostSettings(300, 1, 0.5)
+    model = boosting.boost_with_early_stopping(*arguments)
+    assert len(passes) < len(model.trees) + 60 < 300
+    with configured(spark, {boosting.SPREAD_SETTING: "false"}):
+        alone = boosting.boost_with_early_stopping(*arguments)
+    assert [tree.splits for tree in model.trees] == [tree.splits for tree in alone.trees]
