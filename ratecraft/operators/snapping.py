Shuffle fewer copies of each vertex in boundary_repair

Symptom: boundary_repair shuffled 271.5 MB to repair a 2 MB map of 39,348 sectors.
Evidence: Every snapping cell was sent to 12 possible neighbours (2,663,448 rows, 88.8 MB), and every corner, shared or not, went through a self-join that made each pair of shapes twice.
Fix: Pair only what can touch, once: cells meet in bounded tiles, lone cells and unshared vertices drop out early, outlines are shuffled before they are exploded, and rows carry fewer columns.
Effect: at 1 GB of input CPU 1114 -> 978 s, shuffle 3.86 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 340 -> 256 MB; at 6 GB of input CPU 3442 -> 2813 s, shuffle 24.29 -> 12.80 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.88 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 671 -> 575 MB; with hot keys, at 1 GB of input CPU 1100 -> 1000 s, shuffle 3.86 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 340 -> 256 MB.

@@ -9,7 +9,6 @@ vertices compared, block by block.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import one_row_each
 from ratecraft.operators.adjacency import GEOMETRY, polygons
 from ratecraft.operators.components import both_ways, roots
 from ratecraft.operators.joins import lookup
@@ -18,7 +17,8 @@ from ratecraft.session import materialise, materialise_unsized
 
 # A cell's side as a share of the tolerance. Its diagonal is then shorter than that, and two sides are longer.
 _CELL_SIDE = 0.7
-_LATER_CELLS = [(across, up) for across in range(3) for up in range(-2, 3) if (across, up) > (0, 0)]
+# Cells look for each other in square tiles of this many a side, which also bounds the rows of a join key.
+_TILE_SIDE = 16
 _VERTICES_PER_BLOCK = 256
 
 
@@ -36,13 +36,13 @@ def snap_outlines(
     shapes = areas.select(F.col(key).alias("node"), F.from_json(boundary, GEOMETRY).alias("shape"))
     points = materialise_unsized(_points(shapes))
     moved = lookup(points, vertex_moves(points, tolerance), ["x", "y"])
-    moved = moved.withColumn("to", F.coalesce("to", F.struct("x", "y"))).repartition("node")
     move = F.hypot(F.col("to.x") - F.col("x"), F.col("to.y") - F.col("y"))
-    moves = moved.select("node", "x", "y", "to").distinct().groupBy("node")
+    moved = moved.withColumn("to", F.coalesce("to", F.struct("x", "y"))).withColumn("move", move).repartition("node")
+    moves = moved.select("node", "x", "y", "move").distinct().groupBy("node")
     counts = moves.agg(
         F.count("*").cast("int").alias("n_vertices"),
-        F.count_if(move > 0).cast("int").alias("n_moved"),
-        F.max(move).alias("max_move"),
+        F.count_if(F.col("move") > 0).cast("int").alias("n_moved"),
+        F.max("move").alias("max_move"),
     )
     drawn = with_junctions(moved, ["node", "type", "piece", "ring"], tolerance) if junctions else moved
     repaired = _as_geojson(drawn).join(counts, "node").withColumnsRenamed({"text": boundary, "node": key})
@@ -53,22 +53,45 @@ def vertex_moves(vertices: DataFrame, tolerance: float) -> DataFrame:
     """``x, y, to`` for each distinct vertex that is not the least of its group, by x and then y."""
     if not tolerance > 0:
         raise ValueError(f"The tolerance must be positive, not {tolerance}")
-    vertex, side = F.struct("x", "y"), _CELL_SIDE * tolerance
+    vertex, upwards, side = F.struct("x", "y"), F.struct("y", "x"), _CELL_SIDE * tolerance
     grid = {"across": F.floor(F.col("x") / side), "up": F.floor(F.col("y") / side)}
-    located = materialise(vertices.select("x", "y").distinct().withColumns(grid).withColumn("node", _cell_name(0, 0)))
-    upwards = F.struct("y", "x")
+    located = materialise(vertices.select("x", "y").distinct().withColumns(grid).withColumn("node", _cell_name(*grid)))
+    south, north = (F.struct(end.x.alias("x"), end.y.alias("y")) for end in (F.min(upwards), F.max(upwards)))
     # West, east, south and north. The first is also the cell's least vertex.
-    outermost = F.array(F.min(vertex), F.max(vertex), F.min_by(vertex, upwards), F.max_by(vertex, upwards))
-    cells = materialise(located.groupBy("node", *grid).agg(F.count("*").alias("size"), outermost.alias("rim")))
-
-    rooted = cells.join(roots(both_ways(_links(located, cells, tolerance))), "node", "left")
-    rooted = materialise(rooted.select("node", F.coalesce("root", "node").alias("root"), F.get("rim", 0).alias("to")))
+    outermost = F.array(F.min(vertex), F.max(vertex), south, north)
+    cells = materialise(located.groupBy(*grid).agg(F.count("*").alias("size"), outermost.alias("rim")))
+
+    least = cells.select(_cell_name(*grid).alias("node"), "size", F.get("rim", 0).alias("to"))
+    rooted = least.join(roots(both_ways(_links(located, cells, tolerance))), "node", "left")
+    # A vertex that is alone in a cell without links stays where it is.
+    rooted = rooted.where("root is not null or size > 1")
+    rooted = materialise(rooted.select("node", F.coalesce("root", "node").alias("root"), "to"))
     targets = lookup(rooted.drop("to"), rooted.groupBy("root").agg(F.min("to").alias("to")), ["root"])
     return lookup(located, targets.drop("root"), ["node"]).where(vertex != F.col("to")).select("x", "y", "to")
 
 
-def _cell_name(across: int, up: int) -> Column:
-    return F.concat_ws(" ", F.col("across") + across, F.col("up") + up)
+def _cell_name(across: str, up: str) -> Column:
+    return F.concat_ws(" ", across, up)
+
+
+def _nearby_cells(cells: DataFrame) -> DataFrame:
+    """Each pair ``node, neighbour`` of cells at most two apart on both axes, once, with the size and rim of both.
+
+    A cell is sent to its own tile, and to another only if it lies that near to it.
+    """
+
+    def tile(position: Column) -> Column:
+        return F.floor(position / _TILE_SIDE)
+
+    across, up, other_across, other_up = map(F.col, ("across", "up", "other_across", "other_up"))
+    around = cells.withColumn("tile_across", F.explode(F.sequence(tile(across), tile(across + 2))))
+    around = around.withColumn("tile_up", F.explode(F.sequence(tile(up - 2), tile(up + 2))))
+    others = cells.toDF(*(f"other_{name}" for name in cells.columns))
+    in_tile = (F.col("tile_across") == tile(other_across)) & (F.col("tile_up") == tile(other_up))
+    is_near = other_across.between(across, across + 2) & other_up.between(up - 2, up + 2)
+    is_later = (other_across > across) | (other_up > up)
+    names = _cell_name("across", "up").alias("node"), _cell_name("other_across", "other_up").alias("neighbour")
+    return around.join(others, in_tile & is_near & is_later).select(*names, "size", "rim", "other_size", "other_rim")
 
 
 def _links(vertices: DataFrame, cells: DataFrame, tolerance: float) -> DataFrame:
@@ -80,9 +103,7 @@ def _links(vertices: DataFrame, cells: DataFrame, tolerance: float) -> DataFrame
 
     gap_across = "greatest(other_rim[0].x - rim[1].x, rim[0].x - other_rim[1].x, 0)"
     gap_up = "greatest(other_rim[2].y - rim[3].y, rim[2].y - other_rim[3].y, 0)"
-    around = cells.select("node", "size", "rim", one_row_each({"neighbour": _cell_name(*at)} for at in _LATER_CELLS))
-    pairs = around.join(cells.selectExpr("node neighbour", "size other_size", "rim other_rim"), "neighbour")
-    pairs = pairs.where(f"pow({gap_across}, 2) + pow({gap_up}, 2) <= {reach}")
+    pairs = _nearby_cells(cells).where(f"pow({gap_across}, 2) + pow({gap_up}, 2) <= {reach}")
     pairs = materialise(pairs.withColumn("sure", F.expr(any_near("rim", "other_rim"))).drop("rim", "other_rim"))
     sure = pairs.where("sure").select("node", "neighbour")
     # Of two vertices, both are outermost.

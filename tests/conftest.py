@@ -12,7 +12,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from ratecraft.operators.joins import BROADCAST_SETTING
 from ratecraft.session import configured, create_session
 from tests.insurer import odd_insurer
-from tests.support import write_tables
+from tests.support import Shuffle, shuffles_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +52,24 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def shuffles(only_plans_that_scale: None, monkeypatch: pytest.MonkeyPatch) -> list[Shuffle]:
+    """Grows by the shuffles of every plan that the test stores or collects."""
+    found = []
+
+    def recorded(action: Callable) -> Callable:
+        def run_then_record(frame: DataFrame, *args, **kwargs):
+            result = action(frame, *args, **kwargs)
+            found.extend(shuffles_of(frame))
+            return result
+
+        return run_then_record
+
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(DataFrame, name, recorded(getattr(DataFrame, name)))
+    return found
+
+
 def _scale(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 

@@ -1,8 +1,9 @@
 """Helpers for comparing results and for building small input tables."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pandas as pd
@@ -52,6 +53,28 @@ def write_tables(folder: Path, **tables: Iterable[Mapping] | pd.DataFrame) -> st
     return str(folder)
 
 
+class Shuffle(NamedTuple):
+    """What one exchange of a plan carried."""
+
+    columns: list[str]
+    rows: int
+
+
+def shuffles_of(frame: DataFrame) -> Iterator[Shuffle]:
+    """The shuffles in the plan of a frame that has been computed."""
+    pending = [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        if name == "Exchange":
+            yield Shuffle(list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value())
+        elif name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += map(children.apply, range(children.size()))
+
+
 def _ordered(table: pa.Table) -> list[tuple]:
     exact_first = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.schema.types[i]))
 

@@ -1,12 +1,13 @@
 """Snapping equals grouping all pairs of vertices, and gives a jittered map the clean map's edges."""
 
 import json
+from collections import Counter
 
 import numpy as np
 import pytest
 from pytest import approx
 
-from ratecraft.operators import snapping
+from ratecraft.operators import adjacency, snapping
 from ratecraft.plans.territory.maps import polygon_adjacency, repair_boundaries
 from ratecraft.session import small_frame
 from tests import brute
@@ -73,3 +74,29 @@ def test_vertices_are_not_taken_to_be_as_small_as_the_outlines_they_come_from(sp
     monkeypatch.setattr(snapping, "vertex_moves", measured)
     snapping.snap_outlines(small_frame(spark, [("a", outline)], "area string, boundary string"), "area", 3.0)
     assert estimates[0] > 2**40
+
+
+def test_a_cell_is_not_shuffled_once_for_each_cell_around_it(spark, as_if_large, shuffles):
+    points = np.random.default_rng(3).uniform(-25, 25, (600, 2))
+    moves = snapping.vertex_moves(small_frame(spark, points.tolist(), "x double, y double"), 1.0).collect()
+    expected = {vertex: to for vertex, to in brute.snapped(points, 1.0).items() if to != vertex}
+    assert {(row.x, row.y): tuple(row.to) for row in moves} == expected
+    assert max(shuffle.rows for shuffle in shuffles) < 2 * len(points)
+
+
+def test_odd_outlines_touch_as_all_pairs_of_rows_do(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(adjacency, "_BLOCK", 2)
+    fan = [(f"fan {k}", [[0, 0], [9, k], [9, k + 1], [0, 0]]) for k in range(5)]
+    apart, dot = [[50, 50], [60, 50], [60, 60], [50, 50]], [[70, 70]]
+    rings = [*fan, fan[0], ("copy", fan[1][1]), (None, fan[2][1]), ("tip", [[9, 5], [20, 5], [20, 9], [9, 5]])]
+    rings += [("apart", apart), ("twin", apart), ("dot", dot), ("same dot", dot), ("alone", [[80, 80]]), ("empty", [])]
+    rows = [(name, json.dumps({"type": "Polygon", "coordinates": [ring]})) for name, ring in rings]
+    areas = small_frame(spark, [*rows, ("none", None)], "ward string, boundary string")
+    outlines = adjacency.Outlines.read(areas, "ward")
+
+    named = [(name, set(map(tuple, ring))) for name, ring in rings if name and ring]
+    shared = [(a, b, len(ours & theirs)) for a, ours in named for b, theirs in named if a != b and ours & theirs]
+    expected = Counter((a, b, "edge" if n_vertices > 1 else "corner") for a, b, n_vertices in shared)
+    assert Counter(map(tuple, outlines.neighbours().collect())) == expected
+    degrees = [(name, sum(bool(ours & theirs) for _, theirs in named) - 1) for name, ours in named]
+    assert sorted(map(tuple, outlines.degrees().collect())) == sorted(degrees)
