Add up alike policies before proxy_correlation ranks them

Symptom: proxy_correlation wrote 299 MB and read 473 MB of shuffle for 41 MB of input (2,000,000 policies).
Evidence: Each policy became six rows of a Shapley value and four sums. 5,928,961 of them (174 MB) were shuffled and read twice, and Pearson's sums went through the sort although they need no order.
Fix: Policies that no split of the model tells apart are added up first and explained once, and only the count and the rank sum go into the sort.
Effect: at 1 GB of input CPU 552 -> 469 s, shuffle 1.16 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 453 -> 185 MB; at 6 GB of input CPU 2447 -> 1677 s, shuffle 8.89 -> 5.23 GB, spill 0.01 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 841 -> 747 MB; with hot keys, at 1 GB of input CPU 535 -> 446 s, shuffle 1.15 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 453 -> 185 MB.

@@ -1,11 +1,11 @@
 """Measures of how well predictions rank and match outcomes, for any number of groups at once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import one_row_each
+from ratecraft.functions.columns import one_row_each, weighted_mean
 from ratecraft.functions.deviance import GAMMA, unit_deviance
 from ratecraft.functions.distributions import chi_square_tail
 from ratecraft.operators.families import Response
@@ -161,27 +161,43 @@ def decompose_deviance(rows: DataFrame, rate: str, claims: str, exposure: str, b
     )
 
 
-def correlations(rows: DataFrame, values: Mapping[str, Column], other: str) -> DataFrame:
+def correlations(
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    other: str,
+    cell: Sequence[Column] = (),
+    derive: Callable[[DataFrame], DataFrame] = lambda cells: cells,
+) -> DataFrame:
     """Per named ``feature``: ``n_rows`` and its exact ``pearson`` and ``spearman`` correlations with ``other``.
 
     Nothing may be null. The correlations are null if a side is constant.
+
+    Where the values depend only on a row's ``cell``, the rows of each cell are added up first. ``derive`` then adds
+    the columns that the values need, once per cell.
     """
 
-    def deviations(name: str) -> dict[str, Column]:
-        from_mean = F.when(F.col("n") < F.col("n_total"), F.col(name) - F.col("sum_total") / F.col("n_total"))
-        return {"pearson": from_mean, "spearman": mid_rank() - (F.col("n_total") + 1) / 2}
+    def coefficient(kind: str, own: Column) -> Column:
+        return F.try_divide(F.sum(own * F.col(kind)), F.sqrt(F.sum(F.col("n") * own * own) * squares[kind])).alias(kind)
 
-    others = running_totals(rows, [other], sums={"sum": F.col(other)}).withColumns(deviations(other))
-    kinds = ["pearson", "spearman"]
+    from_mean = F.when(F.col("n") < F.col("n_total"), F.col(other) - F.col("sum_total") / F.col("n_total"))
+    from_mean_rank = mid_rank() - (F.col("n_total") + 1) / 2
+    kinds = {"pearson": from_mean, "spearman": from_mean_rank}
+    others = running_totals(rows, [other], sums={"sum": F.col(other)}).withColumns(kinds)
     squares = others.agg(*(F.sum(F.col("n") * F.col(kind) ** 2).alias(kind) for kind in kinds)).first()
-    stacked = lookup(rows, others.select(other, *kinds), [other]).select(
-        *kinds, one_row_each({"feature": name, "value": value} for name, value in values.items())
-    )
-    totals = running_totals(stacked, ["value"], ["feature"], {"sum": F.col("value")} | {k: F.col(k) for k in kinds})
-    return totals.groupBy("feature").agg(
-        F.sum("n").alias("n_rows"),
-        *(
-            F.try_divide(F.sum(own * F.col(kind)), F.sqrt(F.sum(F.col("n") * own * own) * squares[kind])).alias(kind)
-            for kind, own in deviations("value").items()
-        ),
+    cells = lookup(rows, others.select(other, *kinds), [other]).withColumn("n", F.lit(1))
+    if cell:
+        cells = cells.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in ("n", *kinds)))
+    cells = materialise(derive(cells).select("n", *kinds, F.array(*values.values()).alias("values")))
+    each_value = one_row_each({"feature": name, "value": F.col("values")[k]} for k, name in enumerate(values))
+    stacked = cells.select("n", *kinds, each_value)
+
+    # Only ranks need the values in order, so Pearson's sums stay out of the sort.
+    means = stacked.groupBy("feature").agg(weighted_mean("value", "n").alias("mean"))
+    centred = lookup(stacked, means, ["feature"]).groupBy("feature")
+    by_value = centred.agg(coefficient("pearson", F.col("value") - F.col("mean")))
+    totals = running_totals(stacked, ["value"], ["feature"], {"n": F.col("n"), "spearman": F.col("spearman")})
+    by_rank = totals.groupBy("feature").agg(
+        F.sum("n").alias("n_rows"), (F.count("*") > 1).alias("varies"), coefficient("spearman", from_mean_rank)
     )
+    pearson = F.when(F.col("varies"), F.col("pearson")).alias("pearson")
+    return by_rank.join(by_value, "feature").select("feature", "n_rows", pearson, "spearman")

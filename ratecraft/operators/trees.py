@@ -4,6 +4,7 @@ A symmetric tree asks the same question at every node of a level, so a row's lea
 one bit per split.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.functions.columns import band
 from ratecraft.session import small_frame
 from ratecraft.sources.tables import SCHEMAS
 
@@ -72,6 +74,23 @@ class TreeEnsemble:
         columns = [F.col(name).cast("string" if name in as_text else "double").alias(name) for name in self.features]
         return columns or [F.lit(0).alias("constant")]
 
+    def cell(self) -> list[Column]:
+        """The ``inputs``, with one stand-in for all the values of a feature that no split tells apart.
+
+        A number becomes the least threshold that it does not exceed, and a category without a split becomes null.
+        """
+
+        def stand_in(name: str) -> Column:
+            splits = {split for tree in self.trees for split in tree.splits if split.feature == name}
+            if any(split.threshold is None for split in splits):
+                text = F.col(name).cast("string")
+                return F.when(text.isin([split.category for split in splits]), text)
+            cuts = sorted({split.threshold for split in splits if not math.isnan(split.threshold)})
+            # NaN passes no split, like null, but Spark would put it above every threshold.
+            return band(F.nanvl(F.col(name).cast("double"), F.lit(None)), cuts, [*cuts, math.inf], closed="right")
+
+        return [stand_in(name).alias(name) for name in self.features] or [F.lit(True).alias("constant")]
+
     def leaves(self, batch: pd.DataFrame) -> Iterator[np.ndarray]:
         """The leaf numbers of a batch of ``inputs``, tree by tree. Each distinct split is evaluated once."""
         outcomes: dict[Split, np.ndarray] = {}

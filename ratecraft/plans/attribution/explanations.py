@@ -1,6 +1,7 @@
 """What drives the approved boosted model's predictions."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +67,10 @@ def proxy_correlation(spark: SparkSession, data_dir: str, *, flag_above: float =
     scores = read_table(spark, data_dir, "sectors").select("postcode_sector", "deprivation_score").dropna()
     policies = read_table(spark, data_dir, "motor_policies").select("postcode_sector", *RATING_FEATURES)
     located = lookup(spread(policies), scores, ["postcode_sector"], "inner")
-    explained = with_attributions(located, approved_model(spark, data_dir), RATING_FEATURES)
-    # Nine decimals let values that differ only by rounding error share a rank.
-    values = {name: F.rint(F.col(f"phi_{name}") * 1e9) / 1e9 for name in RATING_FEATURES}
-    found = correlations(explained, values, "deprivation_score")
+    model = approved_model(spark, data_dir)
+    explain = partial(with_attributions, model=model, features=RATING_FEATURES)
+    # Nine decimals let values that differ only by rounding error share a rank. Their unit changes no correlation.
+    values = {name: F.rint(F.col(f"phi_{name}") * 1e9) for name in RATING_FEATURES}
+    found = correlations(located, values, "deprivation_score", model.cell(), explain)
     every_feature = small_frame(spark, zip(RATING_FEATURES), "feature string").join(found, "feature", "left")
     return every_feature.withColumn("flagged", F.abs("pearson") > flag_above).fillna({"n_rows": 0, "flagged": False})

@@ -9,8 +9,11 @@ import pytest
 from pytest import approx
 
 from ratecraft.operators.guards import GateFailed
+from ratecraft.operators.metrics import correlations
+from ratecraft.operators.trees import Split, Tree, TreeEnsemble
 from ratecraft.plans.attribution import explanations, factors
 from ratecraft.plans.inputs import RATING_FEATURES
+from ratecraft.session import small_frame
 from tests import brute
 from tests.support import read_pandas, write_tables
 
@@ -123,6 +126,46 @@ def test_proxy_correlation(spark, odd, as_if_large, explained):
         assert row[1:] == approx((len(rows), *expected, False))
 
 
+def test_policies_that_no_split_tells_apart_are_added_up_before_they_are_ranked(spark, odd, explained, shuffles):
+    explanations.proxy_correlation(spark, odd)
+    (cells,) = (shuffle for shuffle in shuffles if len(shuffle.columns) > len(RATING_FEATURES))
+    assert cells.rows < len(explained)
+    assert {len(shuffle.columns) for shuffle in shuffles if "value" in shuffle.columns} == {4}
+
+
+def test_a_cell_reaches_the_leaves_of_its_rows_also_for_odd_values(spark):
+    splits = [*(Split("x", cut) for cut in (-math.inf, 0.0, 2.5, math.inf, math.nan)), Split("band", None, "A")]
+    model = TreeEnsemble([Tree(splits, np.arange(64) / 64, np.ones(64))])
+    numbers = [None, math.nan, -math.inf, -3.0, -0.0, 0.0, 1.0, 2.5, 2.6, math.inf]
+    rows = [(f"{x} {band}", x, band) for x in numbers for band in ("A", "a", "", None)]
+    rows = small_frame(spark, rows, "name string, x double, band string")
+    cells = rows.select("name", *model.cell())
+    assert dict(cells.select("name", model.predict()).collect()) == dict(rows.select("name", model.predict()).collect())
+    assert cells.drop("name").distinct().count() == 5 * 2
+
+
+def test_correlations_of_repeated_rows_without_cells(spark):
+    table = pd.DataFrame({"x": [1.0, 1.0, 2.0, 9.0, 4.0], "y": [3.0, 3.0, 1.0, 8.0, 8.0], "flat": 0.1})
+    rows = small_frame(spark, table.to_numpy().tolist(), "x double, y double, flat double")
+    found = {row[0]: row[1:] for row in correlations(rows, {"x": rows.x, "flat": rows.flat}, "y").collect()}
+    expected = table.x.corr(table.y), table.x.rank().corr(table.y.rank())
+    assert found == {"x": approx((5, *expected)), "flat": (5, None, None)}
+
+
+@pytest.mark.parametrize("score, n_trees, n_rows", [(None, 8, 0), (0.1, 8, 3), (0.7, 1, 3)])
+def test_no_proxy_without_policies_or_with_a_constant_side(spark, odd, tmp_path, score, n_trees, n_rows):
+    homes = [("A", 20), ("A", 20), ("B", 70), (None, 30), ("unknown", None)]
+    scores = {"A": score, "B": score and 0.1, None: 0.5}
+    data = write_tables(
+        tmp_path,
+        motor_policies=[{"postcode_sector": sector, "driver_age": age} for sector, age in homes],
+        sectors=[{"postcode_sector": sector, "deprivation_score": value} for sector, value in scores.items()],
+        boosted_trees=read_pandas(odd, "boosted_trees")[:n_trees],
+    )
+    found = [row[1:] for row in explanations.proxy_correlation(spark, data).collect()]
+    assert found == [(n_rows, None, None, False)] * len(RATING_FEATURES)
+
+
 def test_relativity_release(spark, odd, exposed, tmp_path):
     table = factors.attribution_relativity_release(spark, odd, str(tmp_path)).collect()
     assert len(table) == exposed[["area_band", "ncd_years", "age_band"]].nunique().sum() + 2
