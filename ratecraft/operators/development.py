Match the feed to the book once in claims_development_run

Symptom: claims_development_run shuffled 98 MB for 60 MB of input (2,000,000 policies).
Evidence: The feed was shuffled with all 21 columns (22.1 MB) and twice more for its histories (9.6 MB). The book was joined to it three times, once by shuffling every policy key only to count unmatched rows (11.9 MB).
Fix: The feed travels narrow and meets the book once: its unused columns become one digest, one shuffle builds its histories, and the joined book is stored as Parquet in spark.checkpoint.dir for the later steps.
Effect: at 1 GB of input CPU 640 -> 596 s, shuffle 1.74 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.77 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1979 -> 1798 s, shuffle 10.51 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 4.76 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 654 -> 512 MB; with hot keys, at 1 GB of input CPU 614 -> 626 s, shuffle 1.74 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.77 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -22,14 +22,16 @@ def with_states(
     """Add ``states``: each row's measures in the ``opening`` month, then at the end of each month that changed them.
 
     ``changes`` has new values, at most one row per key and date; those for other keys are ignored. The measures
-    themselves are set to their latest values.
+    themselves are set to their latest values, and ``has_changes`` says whether ``changes`` has the row's key.
     """
     month = F.trunc(dated, "month").alias("month")
-    month_ends = changes.groupBy(*key, month).agg(F.max_by(F.struct(month, *measures), dated).alias("state"))
+    # One shuffle serves both groupings, and the calendar bounds a key's rows.
+    by_key = changes.repartition(*key)
+    month_ends = by_key.groupBy(*key, month).agg(F.max_by(F.struct(month, *measures), dated).alias("state"))
     histories = month_ends.groupBy(*key).agg(F.sort_array(F.collect_list("state")).alias("states"))
     first = F.struct(F.lit(opening).alias("month"), *measures)
     states = F.coalesce(F.concat(F.array(first), "states"), F.array(first))
-    followed = lookup_unique(rows, histories, key).withColumn("states", states)
+    followed = lookup_unique(rows, histories, key).withColumns({"states": states, "has_changes": F.isnotnull("states")})
     return followed.withColumns({name: F.element_at("states", -1)[name] for name in measures})
 
 

@@ -13,7 +13,7 @@ from ratecraft.operators.merging import screen_feed
 from ratecraft.operators.ordering import at_greatest
 from ratecraft.operators.reserving import reserves
 from ratecraft.plans.inputs import latest_predictions
-from ratecraft.session import materialise
+from ratecraft.session import fresh_folder, materialise
 from ratecraft.sources.outputs import Run
 from ratecraft.sources.tables import POLICY_KEY, POLICY_MOVEMENTS, POLICY_REQUIRED, read_table
 
@@ -27,17 +27,22 @@ class FollowedBook:
 
     Policies that the feed inserts are not followed, since they would pass for development. Valuations run from the
     month before the first batch to the month of the last, so without a batch nothing is followed.
+    ``changed`` has the keys of the followed policies that have an accepted feed row.
     """
 
     feed: DataFrame
     policies: DataFrame
     triangle: DataFrame
+    changed: DataFrame
 
     @classmethod
-    def of(cls, spark: SparkSession, data_dir: str) -> "FollowedBook":
-        """Screen the feed as ``bordereaux_merge`` does, and add up the triangle in one scan of the policies."""
+    def of(cls, spark: SparkSession, data_dir: str, stored: bool = False) -> "FollowedBook":
+        """Screen the feed as ``bordereaux_merge`` does, and add up the triangle in one scan of the policies.
+
+        A job that reads the policies several times has them ``stored``, so that they are joined to the feed only once.
+        """
         delivered = read_table(spark, data_dir, "bordereaux")
-        screened = screen_feed(delivered, POLICY_KEY, POLICY_REQUIRED, "batch_date")
+        screened = screen_feed(_details_digested(delivered), POLICY_KEY, POLICY_REQUIRED, "batch_date")
         feed = materialise(screened.select(*POLICY_REQUIRED, "batch_date", "reject_reason"))
         month = F.trunc("batch_date", "month")
         opening, last = feed.agg(F.add_months(F.min(month), -1), F.max(month)).first()
@@ -45,7 +50,14 @@ class FollowedBook:
         policies = policies.select(*POLICY_REQUIRED, F.trunc("policy_start", "month").alias("cohort"))
         accepted, opening, last = feed.where("reject_reason is null"), opening or date.max, last or date.max
         followed = development.with_states(policies, accepted, POLICY_KEY, POLICY_MOVEMENTS, "batch_date", opening)
-        return cls(feed, followed.drop("states"), materialise(development.triangle(followed, MEASURES, last)))
+        if stored:
+            # A checkpoint of the whole book would take many times the room of Parquet.
+            folder = fresh_folder(spark, "followed_policies")
+            followed.write.parquet(folder)
+            followed = spark.read.schema(followed.schema).parquet(folder)
+        triangle = materialise(development.triangle(followed, MEASURES, last))
+        changed = followed.where("has_changes").select(*POLICY_KEY)
+        return cls(feed, followed.drop("states", "has_changes"), triangle, changed)
 
 
 def claims_development_run(
@@ -62,7 +74,8 @@ def claims_development_run(
     from training, as in ``reporting_gap_validation``, or train on the run's ``developed_policies``. The run also writes
     both triangles with their link ratios, each live model's A/E before and after development, and what was left out.
     """
-    run, book = Run.start(spark, "claims_development_run", out_dir, run_date), FollowedBook.of(spark, data_dir)
+    run = Run.start(spark, "claims_development_run", out_dir, run_date)
+    book = FollowedBook.of(spark, data_dir, stored=True)
     run.record("left_out", **_left_out(spark, data_dir, book))
     ladder = development.chain_ladder(book.triangle, MEASURES)
     ladder = ladder.toDF("age_months", "n_cohorts", "count_link", "cost_link", "count_factor", "cost_factor")
@@ -113,11 +126,22 @@ def unreported_claims_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_year.withColumnRenamed("cohort_group", "cohort_year")
 
 
+def _details_digested(feed: DataFrame) -> DataFrame:
+    """The feed with one digest for the columns that only serve to tell a repeated row from a conflicting one."""
+    used = *POLICY_REQUIRED, "batch_date"
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    details = [F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in feed.dtypes if name not in used]
+    text = F.to_json(F.array(*(value.cast("string") for value in details)))
+    return feed.select(*used, F.unhex(F.sha2(text, 256)).alias("details"))
+
+
 def _left_out(spark: SparkSession, data_dir: str, book: FollowedBook) -> dict[str, object]:
     policies, feed = (read_table(spark, data_dir, name) for name in ("motor_policies", "bordereaux"))
     distinct = dict(book.feed.groupBy("reject_reason").count().collect())
     accepted = book.feed.where("reject_reason is null")
-    unmatched = accepted.join(policies.dropna(subset="policy_start"), list(POLICY_KEY), "anti")
+    # Following the book has already found the keys that match, unless no batch has a date and nothing was followed.
+    known = policies.dropna(subset="policy_start") if book.triangle.isEmpty() else book.changed
+    unmatched = accepted.join(known, list(POLICY_KEY), "anti")
     return {
         "policies_without_start": policies.where("policy_start is null").count(),
         "feed_rows_repeated": feed.count() - sum(distinct.values()),

@@ -14,7 +14,7 @@ from datetime import date
 import pytest
 from pytest import approx
 
-from ratecraft.plans.development.ultimates import claims_development_run, development_backtest
+from ratecraft.plans.development.ultimates import FollowedBook, claims_development_run, development_backtest
 from tests.support import read_pandas, write_tables, written
 
 # From each age on: the cohorts' totals a month later, over their totals then. A negative total gives 1.
@@ -85,3 +85,32 @@ def test_the_backtest_foretells_march_from_the_months_before(spark, worked):
 def test_without_batches_nothing_develops(spark, worked, tmp_path):
     data = write_tables(tmp_path, motor_policies=read_pandas(worked, "motor_policies"), bordereaux=[], predictions=[])
     assert claims_development_run(spark, data).count() == development_backtest(spark, data).count() == 0
+
+
+def test_the_feed_is_shuffled_narrow_and_joined_to_the_book_once(spark, worked, as_if_large, shuffles):
+    book = FollowedBook.of(spark, worked, stored=True)
+    assert max(len(shuffle.columns) for shuffle in shuffles) == 7
+    assert sorted(row.policy_id for row in book.changed.collect()) == list("abcd")
+    for reused in (book.policies, book.changed):
+        assert "Join" not in reused._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("day", [date(2025, 1, 31), None])
+def test_odd_feed_rows_and_repeated_policies_are_counted(spark, tmp_path, day):
+    policies = [row(policy_id, 1, 10) for policy_id in ("twice", "twice", "zero", "blank", "swap", "no date", None)]
+    feed = [
+        *(row("twice", 2, 20), row("unknown", 2, 20), row(None, 2, 20), row("no date", 2, 20, batch_date=None)),
+        *(row("zero", 2, 20, earned_premium=premium) for premium in (0.0, -0.0)),
+        *(row("blank", 2, 20, region_code=region) for region in ("", None)),
+        *(row("swap", 2, 20, driver_age=30), row("swap", 2, 20, vehicle_group=30)),
+    ]
+    data = write_tables(
+        tmp_path,
+        motor_policies=[each | {"policy_start": date(2024, 10, 1), "exposure_years": 1} for each in policies],
+        bordereaux=[{"batch_date": day, "exposure_years": 1} | each for each in feed],
+        predictions=[],
+    )
+    cohorts = claims_development_run(spark, data, str(tmp_path / "out")).collect()
+    assert [cohort.claims for cohort in cohorts] == ([3 * 2 + 4] if day else [])
+    left_out = json.loads((tmp_path / "out/left_out.json").read_text())
+    assert list(left_out.values())[1:] == [0, 1, {"conflicting_rows": 4, "missing_required_value": 1}, 1]
